@@ -1,0 +1,20 @@
+"""Lists of sector codes kept as one text, such as ``C31, F41``."""
+
+from sectorstats.functions.literals import quote
+
+_OUTER_WHITE_SPACE = quote(r"(?U)^\s+|\s+\z")
+
+
+def split_codes(text: str) -> str:
+    """The non-empty items of a list, stripped of white space."""
+    return f"array_remove(transform(split({text}, ','), item -> regexp_replace(item, {_OUTER_WHITE_SPACE}, '')), '')"
+
+
+def join_codes(codes: str) -> str:
+    """An array of codes as a list: distinct, sorted and joined by a comma and a space."""
+    return f"array_join(sort_array(array_distinct({codes})), ', ')"
+
+
+def tidy_codes(text: str) -> str:
+    """A hand-written list in its standard form."""
+    return join_codes(split_codes(text))

@@ -1,0 +1,37 @@
+"""Python values and names as Spark SQL text."""
+
+from collections.abc import Iterable, Mapping
+
+
+def quote(text: str) -> str:
+    """A string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def identifier(name: str) -> str:
+    """A column name, which may hold spaces, dots or brackets."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def double(number: float) -> str:
+    """A double literal; without the suffix Spark would read a decimal."""
+    return f"{float(number)!r}D"
+
+
+def array_of(codes: Iterable[str]) -> str:
+    """An array literal of texts."""
+    return f"CAST(array({', '.join(map(quote, codes))}) AS ARRAY<STRING>)"
+
+
+def one_of(value: str, codes: Iterable[str]) -> str:
+    """Whether the value is among the codes."""
+    listed = ", ".join(map(quote, codes))
+    return f"({value} IN ({listed}))" if listed else "false"
+
+
+def recode(value: str, mapping: Mapping[str, str], otherwise: str = "CAST(NULL AS STRING)") -> str:
+    """The text that the mapping gives to the value, else the expression ``otherwise``."""
+    if not mapping:
+        return otherwise
+    branches = " ".join(f"WHEN {quote(old)} THEN {quote(new)}" for old, new in mapping.items())
+    return f"CASE {value} {branches} ELSE {otherwise} END"

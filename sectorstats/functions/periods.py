@@ -1,0 +1,46 @@
+"""Periods are text: ``2023``, ``2023-07`` or ``2023-Q3``."""
+
+from sectorstats.functions.literals import quote
+
+_YEAR = "[0-9]{4}"
+_MONTH = "-(0[1-9]|1[0-2])"
+_QUARTER = "-Q[1-4]"
+
+
+def _is_exactly(period: str, pattern: str) -> str:
+    # "$" would let a trailing line break through.
+    whole = quote(rf"^{pattern}\z")
+    return f"({period} RLIKE {whole})"
+
+
+def is_year(period: str = "time_period") -> str:
+    """Whether the period is four digits and nothing else."""
+    return _is_exactly(period, _YEAR)
+
+
+def is_month(period: str = "time_period") -> str:
+    """Whether the period is a calendar month."""
+    return _is_exactly(period, _YEAR + _MONTH)
+
+
+def is_period(period: str = "time_period") -> str:
+    """Whether the period is a year, a month or a quarter."""
+    return _is_exactly(period, f"{_YEAR}({_MONTH}|{_QUARTER})?")
+
+
+def starts_with_year(period: str = "time_period") -> str:
+    """Whether the period starts with four digits, whatever follows."""
+    return f"({period} RLIKE '^{_YEAR}')"
+
+
+def year_of(period: str = "time_period") -> str:
+    """The year of a period that has passed one of the tests above."""
+    return f"try_cast(substring({period}, 1, 4) AS INT)"
+
+
+def month_number(period: str = "time_period") -> str:
+    """The first month of a year, quarter or month, counted from January of the year 0."""
+    return f"""({year_of(period)} * 12 + CASE
+        WHEN length({period}) = 4 THEN 0
+        WHEN substring({period}, 6, 1) = 'Q' THEN try_cast(substring({period}, 7, 1) AS INT) * 3 - 3
+        ELSE try_cast(substring({period}, 6, 2) AS INT) - 1 END)"""

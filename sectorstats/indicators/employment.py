@@ -1,0 +1,86 @@
+"""Indicators of employment."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
+
+from sectorstats.codes import CONSTRUCTION
+from sectorstats.functions import count_true
+from sectorstats.indicators.sector_figures import persons_by_sector, with_weight
+from sectorstats.operators.areas import only_members, rows_for_code
+from sectorstats.operators.reshape import AREA_YEAR, WEIGHTED, sector_column, sectors_of
+
+
+def female_share(employment_by_sex: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """Women as a percentage of the published total, over the sectors that have both and over construction alone."""
+    sectors = sectors_of(employment_by_sex)
+    values = ", ".join(sector_column(WEIGHTED, sector) for sector in sectors)
+    female, total = (
+        rows_for_code(employment_by_sex, "sex", code_labels, "sex", code).selectExpr(*AREA_YEAR, f"array({values}) AS {name}")
+        for code, name in (("F", "female"), ("T", "total"))
+    )
+    in_both = [f"female[{index}] + total[{index}] IS NOT NULL" for index in range(len(sectors))]
+
+    def comparable_sum(side: str) -> str:
+        return " + ".join(f"if({condition}, {side}[{index}], 0D)" for index, condition in enumerate(in_both))
+
+    narrow = sectors.index(CONSTRUCTION)
+    return female.join(total, list(AREA_YEAR)).selectExpr(
+        *AREA_YEAR,
+        f"{count_true(in_both)} AS n_sectors",
+        f"{comparable_sum('female')} AS women",
+        f"{comparable_sum('total')} AS persons",
+        "try_divide(women, persons) * 100 AS female_pct",
+        f"try_divide(female[{narrow}], total[{narrow}]) * 100 AS narrow_female_pct",
+    )
+
+
+def growth(cells: DataFrame, weights: DataFrame) -> DataFrame:
+    """Weighted employment against the year before, over the sectors that both years have.
+
+    ``volume_index`` holds the weights at last year's, so it shows the change in persons alone.
+    """
+    earlier = "lag(struct(year, persons, weight)) OVER (PARTITION BY geo, nace_code ORDER BY year)"
+    return (
+        with_weight(persons_by_sector(cells), weights, "persons_employed")
+        .selectExpr("*", f"{earlier} AS before")
+        .filter("before.year = year - 1")
+        .groupBy("geo", "year")
+        .agg(
+            expr("int(count(*)) AS n_sectors"),
+            expr("sum(persons * weight) AS total_now"),
+            expr("sum(before.persons * before.weight) AS total_before"),
+            expr("sum(persons * before.weight) AS at_old_weights"),
+        )
+        .selectExpr(
+            "* EXCEPT (at_old_weights)",
+            "try_divide(total_now, total_before) * 100 AS growth_index",
+            "try_divide(at_old_weights, total_before) * 100 AS volume_index",
+        )
+    )
+
+
+def specialisation(cells: DataFrame, areas: DataFrame, top: int = 10, min_persons: int = 10_000) -> DataFrame:
+    """Per year and sector the ``top`` members by the sector's share of their employment.
+
+    Areas with fewer than ``min_persons`` take no part. Spark keeps only each task's top rows before
+    it shuffles for the ranking, so no task receives all areas.
+    """
+    taking_part = (
+        only_members(persons_by_sector(cells), areas)
+        .selectExpr("* EXCEPT (n_rows)", "sum(persons) OVER (PARTITION BY geo, year) AS area_total")
+        .filter(f"area_total >= {min_persons}")
+    )
+    overall = (
+        taking_part.groupBy("year", "nace_code")
+        .agg(expr("sum(persons) AS persons"))
+        .selectExpr("year", "nace_code", "try_divide(persons, sum(persons) OVER (PARTITION BY year)) AS overall_share")
+    )
+    leaders = (
+        taking_part.filter("persons > 0")
+        .selectExpr("*", "try_divide(persons, area_total) AS area_share")
+        .selectExpr("*", "row_number() OVER (PARTITION BY year, nace_code ORDER BY area_share DESC, geo) AS place")
+        .filter(f"place <= {top}")
+    )
+    return leaders.join(overall, ["year", "nace_code"]).selectExpr(
+        "year", "nace_code", "place", "geo", "persons", "area_share", "try_divide(area_share, overall_share) AS location_quotient"
+    )

@@ -1,0 +1,28 @@
+"""Indicators of the monthly production index."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
+
+from sectorstats.functions import is_month, month_number
+from sectorstats.plans.catalog import PRODUCTION_INDEX
+
+
+def momentum(cells: DataFrame) -> DataFrame:
+    """Each month's index, its mean over the last twelve calendar months and its change over a year.
+
+    The frames run over month numbers, not rows, so an older month never stands in for a missing one.
+    """
+    months = "PARTITION BY geo, nace_code ORDER BY month_no"
+    last_twelve = f"OVER ({months} RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)"
+    year_before = f"max(index_value) OVER ({months} RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING)"
+    return (
+        cells.filter(f"{PRODUCTION_INDEX.cells.condition} AND obs_value IS NOT NULL AND {is_month()}")
+        .groupBy("geo", expr("nace_r2 AS nace_code"), "time_period")
+        .agg(expr("avg(obs_value) AS index_value"), expr(f"{month_number()} AS month_no"))
+        .selectExpr(
+            "* EXCEPT (month_no)",
+            f"int(count(*) {last_twelve}) AS n_months",
+            f"avg(index_value) {last_twelve} AS trailing_mean",
+            f"try_divide(index_value, {year_before}) * 100 AS yoy_index",
+        )
+    )

@@ -1,0 +1,42 @@
+"""Each member's latest figure on six indicators, and its standing among all members."""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from sectorstats.functions import quote
+from sectorstats.operators.areas import only_members, rows_for_code
+from sectorstats.operators.ordering import standing
+from sectorstats.plans import catalog
+from sectorstats.plans.dataset import Dataset
+
+# The datasets on the scorecard, each with the code that is shown of each of its breakdowns.
+SCORECARD = (
+    (catalog.HOURS_WORKED, {}),
+    (catalog.INVESTMENT_PER_PERSON, {}),
+    (catalog.ICT_USAGE, {}),
+    (catalog.DATA_ANALYTICS, {}),
+    (catalog.AI_USAGE, {"ai_usage": "E_AI_TANY"}),
+    (catalog.TRAINING_PARTICIPATION, {"sex": "T", "age": "Y18-74"}),
+)
+
+
+def scorecard(datasets: Mapping[str, DataFrame], areas: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """Per dataset and member the latest figure, with its place and the median among all members of that year."""
+
+    def figures(dataset: Dataset, shown: Mapping[str, str]) -> DataFrame:
+        rows = datasets[dataset.name]
+        for breakdown in dataset.breakdowns:
+            rows = rows_for_code(rows, breakdown.column, code_labels, breakdown.code_list, shown[breakdown.column])
+        # Rounding lets sums that differ only in their last bit tie.
+        figure = "round(unweighted_f, 8) AS figure"
+        return rows.selectExpr(f"{quote(dataset.name)} AS dataset", "country_code AS geo", "year", figure)
+
+    all_figures = only_members(reduce(DataFrame.union, (figures(*entry) for entry in SCORECARD)), areas)
+    return (
+        standing(all_figures, ["dataset", "year"], "figure", identity="geo")
+        .selectExpr("*", "max(year) OVER (PARTITION BY dataset, geo) AS latest_year")
+        .filter("year = latest_year")
+        .selectExpr("dataset", "geo", "year", "figure", "place", "group_size AS n_peers", "group_median AS peer_median")
+    )

@@ -1,0 +1,60 @@
+"""Indicators of turnover."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
+
+from sectorstats.codes import AGGREGATE_GEO, CONSTRUCTION, DIVISIONS
+from sectorstats.functions import one_of, percent, quote
+from sectorstats.indicators.sector_figures import (
+    ALL_TURNOVER,
+    SECTOR_KEY,
+    persons_by_sector,
+    turnover_by_sector,
+    with_weight,
+)
+from sectorstats.operators.areas import only_members
+from sectorstats.operators.slicing import yearly_values
+from sectorstats.plans.measures import GDP
+
+
+def turnover_shares(cells: DataFrame, areas: DataFrame) -> DataFrame:
+    """Members' turnover as a percentage of the published aggregate's and of their GDP.
+
+    Unlike the two share datasets, this counts no size class twice and gives construction as a ratio of sums.
+    """
+    counts_for = f"if({one_of('nace_r2', DIVISIONS)}, array(nace_r2, {quote(CONSTRUCTION)}), array(nace_r2))"
+    turnover = (
+        yearly_values(cells, ALL_TURNOVER)
+        .selectExpr("geo", "year", "obs_value", f"explode({counts_for}) AS nace_code")
+        .groupBy(*SECTOR_KEY)
+        .agg(expr("sum(obs_value) AS turnover"))
+    )
+    aggregate = turnover.filter(f"geo = {quote(AGGREGATE_GEO)}").selectExpr("year", "nace_code", "turnover AS whole")
+    gdp = yearly_values(cells, GDP).groupBy("geo", "year").agg(expr("max(obs_value) AS gdp"))
+    return (
+        only_members(turnover, areas)
+        .join(aggregate, ["year", "nace_code"], "left")
+        .join(gdp, ["geo", "year"], "left")
+        .selectExpr(
+            *SECTOR_KEY,
+            "turnover",
+            f"{percent('turnover', 'whole')} AS eu_share",
+            f"{percent('turnover', 'gdp')} AS gdp_share",
+        )
+    )
+
+
+def productivity(cells: DataFrame, areas: DataFrame, weights: DataFrame) -> DataFrame:
+    """Members' weighted turnover in euro per weighted person, over the sectors that have both figures."""
+    both = only_members(turnover_by_sector(cells).join(persons_by_sector(cells), list(SECTOR_KEY)), areas)
+    both = with_weight(both, weights, "turnover", "turnover_weight")
+    both = with_weight(both, weights, "persons_employed", "persons_weight")
+    return (
+        both.groupBy("geo", "year")
+        .agg(
+            expr("int(count(*)) AS n_sectors"),
+            expr("sum(turnover * turnover_weight) AS turnover"),
+            expr("sum(persons * persons_weight) AS persons"),
+        )
+        .selectExpr("*", "try_divide(turnover * 1000000, persons) AS eur_per_person")
+    )

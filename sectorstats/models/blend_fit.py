@@ -1,0 +1,46 @@
+"""Learning the coefficients of the extrapolation from history."""
+
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.functions import expr
+
+from sectorstats.functions import double, quote
+from sectorstats.models.weight_model import is_plausible
+from sectorstats.weights.shares import with_earlier_years
+
+
+def _solve(products: Row, n_lags: int) -> np.ndarray:
+    """Least squares from the sums of products; of several solutions, the shortest."""
+    gram = np.array([[products[f"p_{min(i, j)}_{max(i, j)}"] for j in range(n_lags + 1)] for i in range(n_lags + 1)])
+    return np.linalg.lstsq(gram[1:, 1:], gram[1:, 0], rcond=1e-13)[0]
+
+
+def fit_coefficients(shares: DataFrame, areas: DataFrame, n_lags: int = 3, min_cases: int = 10) -> DataFrame:
+    """Per weight type the coefficients that best predict a year's weight from the years before it.
+
+    Spark reduces the cases to one row of sums of products per type, from which the coefficients are
+    solved; a second pass measures their ``rmse`` on the cases.
+    """
+    lags = range(1, n_lags + 1)
+    weights = ["weight", *(f"weight_{lag}" for lag in lags)]
+    cases = with_earlier_years(shares, areas, lags).filter(" AND ".join(map(is_plausible, weights)))
+    pairs = combinations_with_replacement(range(len(weights)), 2)
+    sums = cases.groupBy("weight_type").agg(*(expr(f"sum({weights[i]} * {weights[j]}) AS p_{i}_{j}") for i, j in pairs))
+
+    solved = ", ".join(
+        f"{quote(row.weight_type)}, array({', '.join(map(double, _solve(row, n_lags)))})" for row in sums.collect()
+    )
+    coefficients = f"CAST(map({solved}) AS MAP<STRING, ARRAY<DOUBLE>>)[weight_type]"
+    error = "weight - " + " - ".join(f"coef_{lag} * weight_{lag}" for lag in lags)
+    return (
+        cases.selectExpr("*", *(f"{coefficients}[{lag - 1}] AS coef_{lag}" for lag in lags))
+        .groupBy("weight_type")
+        .agg(
+            expr("count(*) AS n_cases"),
+            *(expr(f"max(coef_{lag}) AS coef_{lag}") for lag in lags),
+            expr(f"sqrt(avg(pow({error}, 2))) AS rmse"),
+        )
+        .filter(f"n_cases >= {min_cases}")
+    )

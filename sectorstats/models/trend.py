@@ -1,0 +1,34 @@
+"""Log-linear trends of yearly series."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
+
+from sectorstats.codes import SERIES_KEY
+from sectorstats.functions import is_year, year_of
+
+
+def nowcast(cells: DataFrame, min_years: int = 4) -> DataFrame:
+    """Per series the yearly ``growth_factor`` of its positive values and its estimate for the next year.
+
+    The least-squares line comes from aggregates, so no series is ever held as a whole.
+    """
+    yearly = (
+        cells.filter(f"obs_value > 0 AND {is_year()}")
+        .groupBy(*SERIES_KEY, expr(f"{year_of()} AS year"))
+        .agg(expr("avg(obs_value) AS value"))
+    )
+    lines = yearly.groupBy(*SERIES_KEY).agg(
+        expr("int(count(*)) AS n_years"),
+        expr("max(year) + 1 AS next_year"),
+        expr("regr_slope(ln(value), year) AS slope"),
+        expr("avg(ln(value)) AS mean_log"),
+        expr("avg(year) AS mean_year"),
+        expr("if(min(value) = max(value), min(value), NULL) AS constant"),
+    )
+    return lines.filter(f"n_years >= {min_years}").selectExpr(
+        *SERIES_KEY,
+        "n_years",
+        "next_year",
+        "if(constant IS NULL, exp(slope), 1D) AS growth_factor",
+        "coalesce(constant, exp(mean_log + slope * (next_year - mean_year))) AS nowcast",
+    )

@@ -1,0 +1,83 @@
+"""Estimating the weights of sectors that an area doesn't report.
+
+Weights are close to a product of a sector's level and an area's level, so both are learned on
+logarithms. Where the area reports the sector in other years, the mean of those years is used instead.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
+
+from sectorstats.codes import HORIZONTAL_SECTORS
+from sectorstats.functions import quote
+from sectorstats.weights.shares import member_sums
+
+# An area's level is pulled towards the average as if it had this many further, average rows.
+_PRIOR_ROWS = 4
+
+# Whole series are held out, about one in five, so no test row has a training row of its own series.
+_HELD_OUT = "(length(geo) + int(substring(horizontal_code, 2))) % 5 = 0"
+
+
+def is_plausible(weight: str) -> str:
+    """Whether a sum of shares can be a weight; the last digit allows for float noise."""
+    return f"({weight} > 0 AND {weight} < 1.000000001D)"
+
+
+def _grid(shares: DataFrame, areas: DataFrame, weight_type: str) -> DataFrame:
+    """All sectors of each member and year that has a plausible weight, each as a train, test or missing row."""
+    columns = (expr(f"max(if(horizontal_code = '{sector}', weight, NULL)) AS {sector}") for sector in HORIZONTAL_SECTORS)
+    rows = ", ".join(f"{quote(sector)}, {sector}" for sector in HORIZONTAL_SECTORS)
+    kind = f"CASE WHEN actual IS NULL THEN 'missing' WHEN {_HELD_OUT} THEN 'test' ELSE 'train' END"
+    return (
+        member_sums(shares, areas, [weight_type])
+        .filter(is_plausible("weight"))
+        .groupBy("geo", "year")
+        .agg(*columns)
+        .selectExpr("geo", "year", f"stack({len(HORIZONTAL_SECTORS)}, {rows}) AS (horizontal_code, actual)")
+        .selectExpr("geo", "year", "horizontal_code", f"{kind} AS row_kind", "actual")
+    )
+
+
+def predict_weights(shares: DataFrame, areas: DataFrame, weight_type: str = "turnover") -> DataFrame:
+    """The ``predicted`` weight of every row of the grid, and its ``sector_mean`` as the yardstick.
+
+    Both are learned from the train rows alone, and are 0 if there is none at all.
+    """
+    rows = _grid(shares, areas, weight_type).selectExpr("*", "if(row_kind = 'train', actual, NULL) AS seen")
+    # A sector without train rows takes the mean of the other sectors; that window spans twelve rows.
+    sectors = (
+        rows.groupBy("horizontal_code")
+        .agg(expr("avg(ln(seen)) AS level"), expr("avg(seen) AS mean"))
+        .selectExpr(
+            "horizontal_code",
+            "coalesce(level, avg(level) OVER ()) AS sector_level",
+            "coalesce(mean, avg(mean) OVER (), 0D) AS sector_mean",
+        )
+    )
+    area = "OVER (PARTITION BY geo)"
+    area_level = f"coalesce(sum(ln(seen) - sector_level) {area}, 0D) / (count(seen) {area} + {_PRIOR_ROWS})"
+    other_years = "avg(ln(seen)) OVER (PARTITION BY geo, horizontal_code)"
+    estimate = f"exp(coalesce({other_years}, sector_level + area_level))"
+    return (
+        rows.join(sectors, "horizontal_code")
+        .selectExpr("*", f"{area_level} AS area_level")
+        .selectExpr(
+            "geo",
+            "year",
+            "horizontal_code",
+            "row_kind",
+            "actual",
+            # Rounding hides the last bits, which depend on the order of distributed sums.
+            f"round(least(coalesce({estimate}, 0D), 1D), 9) AS predicted",
+            "sector_mean",
+        )
+    )
+
+
+def held_out_errors(predictions: DataFrame) -> DataFrame:
+    """One row: the mean absolute error on the test rows, of the model and of the sector means."""
+    return predictions.filter("row_kind = 'test'").selectExpr(
+        "count(*) AS n_test_rows",
+        "avg(abs(predicted - actual)) AS model_mae",
+        "avg(abs(sector_mean - actual)) AS sector_mean_mae",
+    )

@@ -1,0 +1,67 @@
+"""What the landed cubes hold: codes that nothing knows, and cheap profiles."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
+
+from sectorstats.codes import SERIES_KEY
+from sectorstats.functions import dim_code, is_period, quote, recode
+
+# Per dimension, the code list that its codes must be in, as an expression; null where it isn't checked.
+_CODE_LIST_OF = {
+    "sex": "'sex'",
+    "age": recode("cube_code", {"trng_lfs_08b": "age_training"}, otherwise="'age'"),
+    "size_emp": "'size'",
+    "sizeclas": "'innovation_size'",
+    "isced11": "'education'",
+    "c_ctrl": "'control'",
+    "indic_is": recode("cube_code", {"isoc_r_ci_in_en2": "internet", "isoc_r_eb_ain2": "ai"}),
+}
+
+# 2^14 registers: a standard error of 0.8% in 8 kB per cube.
+_SKETCH_BITS = 14
+# Quantiles are off by at most one in this many ranks.
+QUANTILE_ACCURACY = 1000
+
+
+def unknown_codes(cells: DataFrame, geo_labels: DataFrame, sectors: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """Per cube and ``field`` each code that no list knows, with the rows and areas that have it.
+
+    All codes are counted first, in one scan, and only the counts are matched against the lists.
+    """
+    fields = [
+        "'geo', geo, concat('areas of ', cube_code)",
+        "'nace_r2', nace_r2, 'sectors'",
+        "'time_period', bad_period, 'periods'",
+        *(f"{quote(name)}, {dim_code(name)}, concat('list ', {listed})" for name, listed in _CODE_LIST_OF.items()),
+    ]
+    known = (
+        geo_labels.selectExpr("concat('areas of ', cube_code) AS known_in", "geo AS code")
+        .union(sectors.selectExpr("'sectors'", "nace_code"))
+        .union(code_labels.selectExpr("concat('list ', code_list)", "code"))
+    )
+    return (
+        cells.groupBy(*SERIES_KEY, expr(f"if({is_period()}, NULL, time_period) AS bad_period"))
+        .count()
+        .selectExpr("cube_code", "geo", "count", f"stack({len(fields)}, {', '.join(fields)}) AS (field, code, known_in)")
+        .filter("code IS NOT NULL AND known_in IS NOT NULL")
+        .groupBy("cube_code", "field", "code", "known_in")
+        .agg(expr("sum(count) AS n_rows"), expr("count(DISTINCT geo) AS n_geos"))
+        .join(known, ["known_in", "code"], "left_anti")
+        .select("cube_code", "field", "code", "n_rows", "n_geos")
+    )
+
+
+def profile_cubes(cells: DataFrame) -> DataFrame:
+    """Per cube exact row counts and estimated series, areas and quantiles; only sketches are shuffled."""
+
+    def about_as_many_as(columns: str) -> str:
+        return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({columns}), {_SKETCH_BITS}))"
+
+    profile = cells.groupBy("cube_code").agg(
+        expr("count(*) AS n_rows"),
+        expr("count(obs_value) AS n_values"),
+        expr(f"{about_as_many_as('dims, nace_r2, geo')} AS approx_series"),
+        expr(f"{about_as_many_as('geo')} AS approx_geos"),
+        expr(f"percentile_approx(obs_value, array(0.05, 0.5, 0.95), {QUANTILE_ACCURACY}) AS spread"),
+    )
+    return profile.selectExpr("* EXCEPT (spread)", "spread[0] AS p05", "spread[1] AS p50", "spread[2] AS p95")

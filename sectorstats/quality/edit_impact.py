@@ -1,0 +1,23 @@
+"""What pending weight edits would do to the published figures."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
+
+from sectorstats.indicators.sector_figures import persons_by_sector, with_weight
+from sectorstats.weights.edits import upsert
+from sectorstats.weights.lookup import weights_by_code
+
+
+def edit_impact(cells: DataFrame, matrix: DataFrame, edits: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per area and year the weighted employment under the matrix as stored and as edited.
+
+    Areas are matched by code, and no year is extrapolated.
+    """
+    figures = persons_by_sector(cells)
+    for name, version in (("before", matrix), ("after", upsert(matrix, edits, areas))):
+        figures = with_weight(figures, weights_by_code(version), "persons_employed", f"weight_{name}")
+    return figures.groupBy("geo", "year").agg(
+        expr("sum(persons * weight_before) AS total_before"),
+        expr("sum(persons * weight_after) AS total_after"),
+        expr("int(count_if(weight_before != weight_after)) AS sectors_changed"),
+    )

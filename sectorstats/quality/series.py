@@ -1,0 +1,49 @@
+"""Gaps and slips within single series.
+
+Repeated rows are merged before a series is looked at as a whole, so its size is bounded by the calendar.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
+
+from sectorstats.codes import CELL_KEY, SERIES_KEY
+from sectorstats.functions import double, is_year, year_of
+
+
+def coverage(cells: DataFrame) -> DataFrame:
+    """Per yearly series its filled and withheld years, its span and its longest run of unfilled years."""
+    longest_gap = "array_max(transform(filled, (year, index) -> coalesce(year - get(filled, index - 1) - 1, 0)))"
+    return (
+        cells.filter(is_year())
+        .selectExpr(*SERIES_KEY, "obs_value", f"{year_of()} AS year")
+        .groupBy(*SERIES_KEY)
+        .agg(
+            expr("sort_array(collect_set(if(obs_value IS NULL, NULL, year))) AS filled"),
+            expr("collect_set(if(obs_value IS NULL, year, NULL)) AS with_null"),
+        )
+        .selectExpr(
+            *SERIES_KEY,
+            "size(filled) AS n_filled",
+            "size(array_except(with_null, filled)) AS n_withheld",
+            "array_min(filled) AS first_year",
+            "array_max(filled) AS last_year",
+            f"{longest_gap} AS longest_gap",
+        )
+    )
+
+
+def outliers(cells: DataFrame, factor: float = 5.000001, min_cells: int = 4) -> DataFrame:
+    """The positive cells that are more than ``factor`` times above or below the exact median of their series.
+
+    A repeated cell counts once, with its greatest value.
+    """
+    series = f"OVER (PARTITION BY {', '.join(SERIES_KEY)})"
+    far_off = f"obs_value > {double(factor)} * series_median OR obs_value * {double(factor)} < series_median"
+    return (
+        cells.filter("obs_value > 0")
+        .groupBy(*CELL_KEY)
+        .agg(expr("max(obs_value) AS obs_value"))
+        .selectExpr("*", f"median(obs_value) {series} AS series_median", f"count(*) {series} AS n_cells")
+        .filter(f"n_cells >= {min_cells} AND ({far_off})")
+        .drop("n_cells")
+    )

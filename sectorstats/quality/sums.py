@@ -1,0 +1,103 @@
+"""Do published totals agree with their parts, and is anything counted twice?
+
+Where a cell is repeated, the checks take it once, with its greatest value.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
+
+from sectorstats.codes import CONSTRUCTION, DIVISIONS, TOTALS
+from sectorstats.functions import count_true, double, one_of, sum_present, total_or_absent
+from sectorstats.operators.slicing import Slice, yearly_values
+from sectorstats.operators.totals import under_totals
+
+# What the rounding of published parts can explain; the last digit keeps float noise off the border.
+_DIVISION_SLACK = 0.200000001
+_MEMBER_SLACK = 0.300000001
+_RELATIVE_SLACK = 0.01
+
+
+def _disagrees(parts_sum: str, slack: float) -> str:
+    return f"abs(published - {parts_sum}) > {double(slack)} + {double(_RELATIVE_SLACK)} * abs(published)"
+
+
+def check_construction(cells: DataFrame) -> DataFrame:
+    """Published construction beside the sum of its divisions, with a ``status`` for each cell."""
+    group = ["cube_code", "dims", "geo", "time_period"]
+    columns = {"published": CONSTRUCTION, **{division: division for division in DIVISIONS}}
+    status = f"""CASE
+        WHEN n_children = 0 THEN 'parent_only'
+        WHEN n_children < {len(DIVISIONS)} THEN 'incomplete'
+        WHEN published IS NULL THEN 'children_only'
+        WHEN {_disagrees("children_sum", _DIVISION_SLACK)} THEN 'differs'
+        ELSE 'agrees' END"""
+    return (
+        cells.filter(f"obs_value IS NOT NULL AND {one_of('nace_r2', columns.values())}")
+        .groupBy(*group)
+        .agg(*(expr(f"max(if(nace_r2 = '{sector}', obs_value, NULL)) AS {name}") for name, sector in columns.items()))
+        .selectExpr(
+            *group,
+            "published",
+            f"{sum_present(DIVISIONS)} AS children_sum",
+            f"{count_true(f'{division} IS NOT NULL' for division in DIVISIONS)} AS n_children",
+            f"{status} AS status",
+        )
+    )
+
+
+def check_totals(cells: DataFrame) -> DataFrame:
+    """The totals over sex, age or size class whose members are all present and add up to something else."""
+    numbers = range(1, max(len(total.members) for total in TOTALS.values()) + 1)
+    members = [f"member_{number}" for number in numbers]
+    return (
+        under_totals(cells.filter("obs_value IS NOT NULL"))
+        .groupBy("cube_code", expr("total_dims AS dims"), "nace_r2", "geo", "time_period", "dimension", "n_members")
+        .agg(
+            expr("max(if(member_no = 0, obs_value, NULL)) AS published"),
+            *(expr(f"max(if(member_no = {number}, obs_value, NULL)) AS member_{number}") for number in numbers),
+        )
+        .filter(f"{count_true(f'{member} IS NOT NULL' for member in members)} = n_members")
+        .selectExpr(f"* EXCEPT (n_members, {', '.join(members)})", f"{sum_present(members)} AS members_sum")
+        .filter(_disagrees("members_sum", _MEMBER_SLACK))
+    )
+
+
+def audit_double_counting(cells: DataFrame, summed: Slice) -> DataFrame:
+    """The figures of a dataset over this slice that add up several rows, and the dimensions to blame.
+
+    ``clean_value`` is the figure without size classes and repeats. A figure may add any number of
+    cells, so their codes are compared by aggregating per dimension, not by collecting them.
+    """
+    figure = ["geo", "year", "nace_code"]
+    per_cell = (
+        yearly_values(cells, summed)
+        .groupBy("geo", "year", expr("nace_r2 AS nace_code"), "dims")
+        .agg(
+            expr("count(*) AS n_rows"),
+            expr("sum(obs_value) AS summed_value"),
+            expr(f"if({total_or_absent('size_emp', TOTALS['size_emp'].code)}, max(obs_value), NULL) AS clean_value"),
+        )
+    )
+    # Every cell also has a null pair, so the group without a name holds the totals of the figure.
+    per_dimension = (
+        per_cell.selectExpr("*", "explode(array_append(array_remove(split(dims, ';'), ''), NULL)) AS pair")
+        .groupBy(*figure, expr("substring_index(pair, '=', 1) AS name"))
+        .agg(
+            expr("count(*) AS n_cells"),
+            expr("min(pair) != max(pair) AS codes_differ"),
+            *(expr(f"sum({total}) AS {total}") for total in ("n_rows", "summed_value", "clean_value")),
+        )
+    )
+    totals = ("n_rows", "n_cells", "summed_value", "clean_value")
+    varying = "filter(dimensions, d -> d.codes_differ OR d.n_cells < n_cells).name"
+    return (
+        per_dimension.groupBy(*figure)
+        .agg(
+            expr("collect_list(struct(name, n_cells, codes_differ)) AS dimensions"),
+            *(expr(f"max(if(name IS NULL, {total}, NULL)) AS {total}") for total in totals),
+        )
+        .filter("n_rows > 1")
+        .selectExpr(
+            *figure, "n_rows", "n_cells", f"array_join(sort_array({varying}), ',') AS varying_dims", "summed_value", "clean_value"
+        )
+    )

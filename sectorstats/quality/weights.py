@@ -1,0 +1,113 @@
+"""Checks of the stored matrix, of the shares behind it and of the extrapolation."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
+
+from sectorstats.codes import HORIZONTAL_SECTORS, SHARE_TYPES
+from sectorstats.functions import double, one_of, quote, tidy_codes
+from sectorstats.indicators.sector_figures import SECTOR_KEY, persons_by_sector
+from sectorstats.operators.areas import members, only_members
+from sectorstats.quality.cubes import QUANTILE_ACCURACY
+from sectorstats.weights.blend import STANDARD_BLEND, Blend
+from sectorstats.weights.lookup import WEIGHT_KEY, weights_by_code
+from sectorstats.weights.matrix import MATRIX_KEY
+from sectorstats.weights.shares import blended_shares, member_sums, share_years, with_earlier_years
+
+
+def audit_matrix(matrix: DataFrame, areas: DataFrame) -> DataFrame:
+    """One row per stored row and ``finding``, with a ``suggestion`` where the right text is known."""
+    findings = {
+        "null_weight": ("weight IS NULL", "NULL"),
+        "out_of_range": ("weight NOT BETWEEN 0 AND 1", "NULL"),
+        "unknown_sector": (f"{one_of('horizontal_code', HORIZONTAL_SECTORS)} IS NOT TRUE", "NULL"),
+        "unknown_country": ("area_name IS NULL", "NULL"),
+        "name_mismatch": ("area_name IS NOT NULL AND NOT country_name <=> area_name", "area_name"),
+        "shadowed": ("row_no > first_row_no", "NULL"),
+        "untidy_codes": ("primary_codes != tidy", "tidy"),
+    }
+    checks = ", ".join(f"{quote(name)}, {applies}, {suggestion}" for name, (applies, suggestion) in findings.items())
+    repeated_keys = (
+        matrix.groupBy(*MATRIX_KEY)
+        .agg(expr("min(row_no) AS first_row_no"), expr("count(*) AS n_rows"))
+        .filter("n_rows > 1")
+    )
+    return (
+        matrix.join(repeated_keys, list(MATRIX_KEY), "left")
+        .join(members(areas, "country_code"), "country_code", "left")
+        .selectExpr("*", f"{tidy_codes('primary_codes')} AS tidy")
+        .selectExpr("row_no", "weight_type", f"stack({len(findings)}, {checks}) AS (finding, applies, suggestion)")
+        .filter("applies")
+        .select("row_no", "finding", "weight_type", "suggestion")
+    )
+
+
+def drift(
+    matrix: DataFrame, shares: DataFrame, areas: DataFrame, tolerance: float = 0.010000001, blend: Blend = STANDARD_BLEND
+) -> DataFrame:
+    """The members' keys at which the stored matrix and the shares disagree, apart from the extrapolated year."""
+
+    def side(weights: DataFrame, name: str) -> DataFrame:
+        return weights.filter(f"year != {blend.target_year}").selectExpr(*WEIGHT_KEY, f"coalesce(weight, 0D) AS {name}")
+
+    stored = only_members(weights_by_code(matrix.filter(one_of("weight_type", SHARE_TYPES))), areas)
+    status = f"""CASE
+        WHEN stored_weight IS NULL THEN 'source_only'
+        WHEN source_weight IS NULL THEN 'stored_only'
+        WHEN abs(stored_weight - source_weight) > {double(tolerance)} THEN 'differs' END"""
+    both = side(stored, "stored_weight").join(side(member_sums(shares, areas), "source_weight"), list(WEIGHT_KEY), "full")
+    return (
+        both.withColumnRenamed("geo", "country_code")
+        .selectExpr(*MATRIX_KEY, f"{status} AS status", "stored_weight", "source_weight")
+        .filter("status IS NOT NULL")
+    )
+
+
+def employment_coverage(cells: DataFrame, shares: DataFrame, areas: DataFrame, blend: Blend = STANDARD_BLEND) -> DataFrame:
+    """The employment of each horizontal sector and year by the ``reason`` why it has a weight or has none."""
+    weights = blended_shares(shares, ["persons_employed"], blend).toDF(*SECTOR_KEY, "weight")
+    covered_years = ", ".join(map(str, [*share_years(shares), blend.target_year]))
+    reason = f"""CASE
+        WHEN area_name IS NULL THEN 'not_member'
+        WHEN year = {blend.target_year} THEN if(weight IS NULL, 'no_history', 'extrapolated')
+        WHEN year NOT IN ({covered_years}) THEN 'year_uncovered'
+        WHEN weight IS NULL THEN 'no_shares'
+        WHEN weight <= 0 THEN 'not_positive'
+        ELSE 'weighted' END"""
+    return (
+        persons_by_sector(cells)
+        .filter(one_of("nace_code", HORIZONTAL_SECTORS))
+        .join(weights, list(SECTOR_KEY), "left")
+        .join(members(areas), "geo", "left")
+        .groupBy("year", "nace_code", expr(f"{reason} AS reason"))
+        .agg(expr("sum(n_rows) AS n_rows"), expr("count(*) AS n_geos"), expr("sum(persons) AS persons"))
+    )
+
+
+def backtest(shares: DataFrame, areas: DataFrame, blend: Blend = STANDARD_BLEND) -> DataFrame:
+    """The mean absolute error of the blend, and of carrying the last weight forward, on years with known weights."""
+    earlier = [f"weight_{lag}" for lag in blend.lags]
+    carried = f"coalesce({', '.join(f'if({weight} > 0, {weight}, NULL)' for weight in earlier)})"
+    return (
+        with_earlier_years(shares, areas, blend.lags)
+        .filter(f"weight > 0 AND {carried} IS NOT NULL")
+        .groupBy("weight_type", "horizontal_code", "year")
+        .agg(
+            expr("count(*) AS n_cases"),
+            expr(f"avg(abs({blend.mean(earlier)} - weight)) AS blend_mae"),
+            expr(f"avg(abs({carried} - weight)) AS carry_mae"),
+        )
+    )
+
+
+def typical_ranges(shares: DataFrame, areas: DataFrame) -> DataFrame:
+    """Estimated deciles of the members' positive weights, per type, year and sector."""
+    return (
+        member_sums(shares, areas)
+        .filter("weight > 0")
+        .groupBy("weight_type", "year", "horizontal_code")
+        .agg(
+            expr("count(*) AS n_geos"),
+            expr(f"percentile_approx(weight, array(0.1, 0.5, 0.9), {QUANTILE_ACCURACY}) AS spread"),
+        )
+        .selectExpr("* EXCEPT (spread)", "spread[0] AS p10", "spread[1] AS p50", "spread[2] AS p90")
+    )

@@ -1,0 +1,49 @@
+"""The newest value of each cell, from a stream of cube answers."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
+
+from sectorstats.codes import CELL_KEY
+from sectorstats.session import cached, run_together
+from sectorstats.sources import jsonstat
+from sectorstats.storage import TableFolder
+from sectorstats.streaming.follow import LiveTable
+from sectorstats.streaming.state import GroupedTable, Ledger
+
+_NEWEST = "max(struct(received_at, response_id, cell_index, obs_value)) AS newest"
+
+
+def _newest_per_cell(versions: DataFrame) -> DataFrame:
+    # A document that lists a code twice gives a cell twice, which is still one version.
+    per_answer = versions.groupBy("cube_area", *CELL_KEY, "response_id").agg(
+        expr(_NEWEST), expr("max(n_versions) AS n_versions")
+    )
+    per_cell = per_answer.groupBy("cube_area", *CELL_KEY).agg(
+        expr("max(newest) AS newest"), expr("sum(n_versions) AS n_versions")
+    )
+    return per_cell.select("cube_area", *CELL_KEY, "newest.*", "n_versions")
+
+
+class NewestCells(LiveTable):
+    """The table ``newest_cells``; failed and malformed answers go to ``quarantined_answers``."""
+
+    def __init__(self, output: TableFolder, buckets: int):
+        self.table = GroupedTable(output, "newest_cells", ["cube_area"], buckets)
+        self.quarantine = GroupedTable(output, "quarantined_answers", ["response_id"], buckets)
+        self._ledger = Ledger(output, "decoded_answers", "response_id", self.table)
+
+    def merge(self, batch: DataFrame) -> None:
+        with cached(jsonstat.parse_documents(self._ledger.unseen(batch))) as documents:
+            notes, _ = run_together(
+                batch.sparkSession,
+                lambda: self._ledger.record(documents),
+                lambda: self.quarantine.merge(jsonstat.unusable_answers(documents), DataFrame.distinct),
+            )
+            # An answer covers one cube and a few areas, so it touches only a few such groups.
+            versions = jsonstat.decode_cells(documents).selectExpr(
+                "*", "xxhash64(cube_code, geo) AS cube_area", "1L AS n_versions"
+            )
+            self.table.merge(versions, _newest_per_cell, notes)
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(*CELL_KEY, "obs_value", "response_id", "n_versions")

@@ -1,0 +1,65 @@
+"""Weighted employment per area and year, kept current from a stream of revisions."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
+
+from sectorstats.functions import is_year, year_of
+from sectorstats.indicators.sector_figures import ALL_EMPLOYED, PERSONS, SECTOR_KEY, with_weight
+from sectorstats.operators.slicing import yearly_values
+from sectorstats.session import cached, run_together
+from sectorstats.storage import TableFolder
+from sectorstats.streaming.follow import LiveTable
+from sectorstats.streaming.state import GroupedTable
+
+_AREA_YEAR = ("geo", "year")
+_CELL = (*SECTOR_KEY, "dims")
+
+
+def _latest_per_cell(versions: DataFrame) -> DataFrame:
+    """A landed cell has no release time, so any revision beats it."""
+    latest = expr("max(struct(released_at, revision_id, persons)) AS latest")
+    return versions.groupBy(*_CELL).agg(latest).select(*_CELL, "latest.*")
+
+
+class EmploymentTotals(LiveTable):
+    """The table ``employment_totals``, and behind it ``employment_cells`` and ``employment_weights``.
+
+    A withdrawn cell stays with a null, so that an older revision that arrives later cannot revive it.
+    """
+
+    def __init__(self, output: TableFolder, buckets: int):
+        self._cells = GroupedTable(output, "employment_cells", _AREA_YEAR, buckets)
+        self._weights = output.table("employment_weights")
+        self.table = GroupedTable(output, "employment_totals", _AREA_YEAR, self._cells.buckets)
+
+    def start_from(self, observations: DataFrame, weights: DataFrame) -> None:
+        """Fill the tables from the landed cells, unless an earlier run has done so."""
+        if self.table.saved.exists():
+            return
+        landed = (
+            yearly_values(observations, ALL_EMPLOYED)
+            .withColumnRenamed("nace_r2", "nace_code")
+            .groupBy(*_CELL)
+            .agg(expr(f"sum({PERSONS}) AS persons"))
+            .selectExpr(*_CELL, "CAST(NULL AS TIMESTAMP_NTZ) AS released_at", "bigint(NULL) AS revision_id", "persons")
+        )
+        run_together(observations.sparkSession, lambda: self._cells.save(landed), lambda: self._weights.save(weights))
+        self.table.save(self._totals(self._cells.read()))
+
+    def merge(self, batch: DataFrame) -> None:
+        revisions = batch.filter(f"{ALL_EMPLOYED.condition} AND {is_year()}").selectExpr(
+            "geo", f"{year_of()} AS year", "nace_r2 AS nace_code", "dims", "released_at", "revision_id", f"{PERSONS} AS persons"
+        )
+        with cached(revisions):
+            touched = self._cells.touched_by(revisions)
+            if touched.buckets:
+                self._cells.replace(touched, _latest_per_cell(self._cells.rows_of(touched).unionByName(revisions)))
+                self.table.replace(touched, self._totals(self._cells.rows_of(touched)))
+
+    def _totals(self, cells: DataFrame) -> DataFrame:
+        by_sector = cells.filter("persons IS NOT NULL").groupBy(*SECTOR_KEY).agg(expr("sum(persons) AS persons"))
+        return (
+            with_weight(by_sector, self._weights.read(), "persons_employed")
+            .groupBy(*_AREA_YEAR)
+            .agg(expr("sum(persons * weight) AS total_weighted"), expr("sum(persons) AS total_unweighted"))
+        )

@@ -1,0 +1,34 @@
+"""Feeding a stream into a saved table."""
+
+from abc import ABC, abstractmethod
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from sectorstats.streaming.state import GroupedTable
+
+
+class LiveTable(ABC):
+    """A saved table together with the way in which arriving rows change it."""
+
+    table: GroupedTable
+
+    @abstractmethod
+    def merge(self, batch: DataFrame) -> None:
+        """Bring the table up to date with some arrivals, which it may have seen before."""
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def follow(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        """Start merging a stream, from where the last query on this table stopped."""
+        writer = stream.writeStream.foreachBatch(lambda batch, _: self.merge(batch))
+        writer = writer.option("checkpointLocation", f"{self.table.saved.path}/_checkpoint")
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Merge all that has arrived so far, and return the table."""
+        self.follow(stream, availableNow=True).awaitTermination()
+        if not self.table.saved.exists():
+            self.merge(stream.sparkSession.createDataFrame([], stream.schema))
+        return self.read()

@@ -1,0 +1,41 @@
+"""Counts of revisions per cube and release day, from a stream of revisions."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
+
+from sectorstats.session import cached
+from sectorstats.storage import TableFolder
+from sectorstats.streaming.follow import LiveTable
+from sectorstats.streaming.state import GroupedTable, Ledger
+
+_DAY = ("cube_code", "release_day")
+_LATE = "INTERVAL 24 HOURS"
+
+
+def _per_day(counts: DataFrame) -> DataFrame:
+    sums = (expr(f"sum({count}) AS {count}") for count in ("n_revisions", "n_withdrawn", "n_late"))
+    return counts.groupBy(*_DAY).agg(*sums, expr("max(max_delay_seconds) AS max_delay_seconds"))
+
+
+class ReleaseCounts(LiveTable):
+    """The table ``release_counts``. A revision counts once, on the day of its release, however late it comes."""
+
+    def __init__(self, output: TableFolder):
+        # A row per cube and day stays small, however many revisions there are.
+        self.table = GroupedTable(output, "release_counts", _DAY, buckets=1)
+        self._ledger = Ledger(output, "counted_revisions", "revision_id", self.table)
+
+    def merge(self, batch: DataFrame) -> None:
+        delay = "(received_at - released_at)"
+        revisions = self._ledger.unseen(batch).selectExpr(
+            "revision_id",
+            "cube_code",
+            "date(released_at) AS release_day",
+            "1L AS n_revisions",
+            "bigint(obs_value IS NULL) AS n_withdrawn",
+            f"bigint({delay} > {_LATE}) AS n_late",
+            f"bigint(floor(CAST(CAST({delay} AS INTERVAL SECOND) AS DECIMAL(19, 6)))) AS max_delay_seconds",
+        )
+        with cached(revisions.distinct()) as fresh:
+            notes = self._ledger.record(fresh)
+            self.table.merge(_per_day(fresh), _per_day, notes)

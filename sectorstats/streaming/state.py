@@ -1,0 +1,118 @@
+"""The saved tables that micro-batches merge into."""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from sectorstats.operators.distinct import distinct_values
+from sectorstats.session import cached
+from sectorstats.storage import TableFolder
+
+_BYTES_PER_BUCKET = 128 * 2**20
+_MIN_BUCKETS, _MAX_BUCKETS = 4, 4096
+
+# The ledger gets a folder per merge; this often they are rewritten as one.
+_LEDGER_FOLDERS = 32
+
+
+def buckets_for(expected_bytes: int) -> int:
+    """A number of buckets that suits a table of about this size."""
+    return max(_MIN_BUCKETS, min(_MAX_BUCKETS, expected_bytes // _BYTES_PER_BUCKET))
+
+
+@dataclass(frozen=True)
+class Touched:
+    """The groups that a batch changes, and the buckets that hold them."""
+
+    groups: DataFrame
+    buckets: list[int]
+
+
+class GroupedTable:
+    """A saved table that is updated group by group.
+
+    Groups, given by non-null columns, are hashed into buckets. An update rewrites only the buckets
+    that it touches, and shuffles only the groups that it changes. The number of buckets is fixed by
+    the first save.
+    """
+
+    def __init__(self, output: TableFolder, name: str, group: Sequence[str], buckets: int):
+        self.saved = output.table(name, partition_by="bucket")
+        self.group = list(group)
+        self.buckets = self.saved.notes().get("buckets", buckets)
+        self._bucket = f"int(pmod(xxhash64({', '.join(group)}), {self.buckets}))"
+
+    def read(self) -> DataFrame:
+        return self.saved.read().drop("bucket")
+
+    def touched_by(self, changes: DataFrame) -> Touched:
+        return Touched(changes.select(*self.group).distinct(), distinct_values(changes, self._bucket, self.buckets))
+
+    def rows_of(self, touched: Touched) -> DataFrame:
+        """The saved rows of the touched groups."""
+        return self._in_buckets(touched).join(touched.groups, self.group, "left_semi")
+
+    def save(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Replace the whole table."""
+        self.saved.save(self._bucketed(rows), self._with_layout(notes))
+
+    def replace(self, touched: Touched, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Replace the touched groups by these rows; a group without any is removed."""
+        neighbours = self._in_buckets(touched).join(touched.groups, self.group, "left_anti")
+        merged = self._bucketed(rows).unionByName(neighbours.selectExpr("*", f"{self._bucket} AS bucket"))
+        self.saved.replace_partitions(merged, touched.buckets, self._with_layout(notes))
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Mapping | None = None) -> None:
+        """Replace each changed group by what ``combine`` makes of its saved rows and the changes together."""
+        if not self.saved.exists():
+            self.save(combine(changes), notes)
+            return
+        with cached(changes):
+            touched = self.touched_by(changes)
+            self.replace(touched, combine(changes.unionByName(self.rows_of(touched), allowMissingColumns=True)), notes)
+
+    def _in_buckets(self, touched: Touched) -> DataFrame:
+        listed = ", ".join(map(str, touched.buckets))
+        return self.saved.read().filter(f"bucket IN ({listed})" if listed else "false").drop("bucket")
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        """The rebalance gives a bucket few files, yet spreads a large one over several tasks."""
+        return rows.selectExpr("*", f"{self._bucket} AS bucket").hint("rebalance", "bucket")
+
+    def _with_layout(self, notes: Mapping | None) -> dict:
+        return {**(notes or {}), "buckets": self.buckets}
+
+
+class Ledger:
+    """The ids that a table has counted, for merges that must not see a row twice.
+
+    Merges are numbered. The ids of one are written first, and count as seen only once the table
+    has committed that number in its notes. So a stop between the two writes loses and doubles nothing.
+    """
+
+    def __init__(self, output: TableFolder, name: str, id_column: str, counted_in: GroupedTable):
+        self._ids = output.table(name, partition_by="merge_no")
+        self._id_column = id_column
+        self._counted_in = counted_in
+
+    def _merges_done(self) -> int:
+        return self._counted_in.saved.notes().get("merges", 0)
+
+    def _seen(self, merges_done: int) -> DataFrame:
+        return self._ids.read().filter(f"merge_no <= {merges_done}")
+
+    def unseen(self, batch: DataFrame) -> DataFrame:
+        """The rows of a batch whose id has not been counted. Copies within the batch stay."""
+        done = self._merges_done()
+        return batch.join(self._seen(done), self._id_column, "left_anti") if done else batch
+
+    def record(self, rows: DataFrame) -> dict:
+        """Write the ids of the next merge, and return the notes with which the table has to commit it."""
+        done = self._merges_done()
+        ids = rows.selectExpr(self._id_column, f"{done + 1} AS merge_no")
+        if done and done % _LEDGER_FOLDERS == 0:
+            self._ids.save(ids.union(self._seen(done).selectExpr(self._id_column, f"{done} AS merge_no")))
+        else:
+            self._ids.replace_partitions(ids, [done + 1])
+        return {"merges": done + 1}

@@ -1,0 +1,36 @@
+"""The versions of every edited weight, from a stream of edits."""
+
+from pyspark.sql import DataFrame
+
+from sectorstats.operators.ordering import number_rows
+from sectorstats.storage import TableFolder, scratch_folder
+from sectorstats.streaming.follow import LiveTable
+from sectorstats.streaming.state import GroupedTable
+from sectorstats.weights.edits import resolve_edits
+from sectorstats.weights.matrix import MATRIX_KEY
+
+_EDIT = ("edit_id", *MATRIX_KEY, "weight", "edited_at")
+
+
+def _as_versions(edits: DataFrame, scratch: str) -> DataFrame:
+    """Number each key's distinct edits and link each to the next, without putting a key into one task."""
+    numbered = number_rows(edits.select(*_EDIT).distinct(), MATRIX_KEY, ["edited_at", "edit_id"], scratch)
+    versions = numbered.selectExpr(*_EDIT, "int(position) AS version")
+    successors = versions.selectExpr(*MATRIX_KEY, "version - 1 AS version", "edit_id AS replaced_by")
+    return versions.join(successors, [*MATRIX_KEY, "version"], "left")
+
+
+class WeightHistory(LiveTable):
+    """The table ``weight_history``. A late edit takes its place in the order and renumbers the later ones."""
+
+    def __init__(self, output: TableFolder, areas: DataFrame, buckets: int):
+        self.table = GroupedTable(output, "weight_history", MATRIX_KEY, buckets)
+        self._areas = areas
+
+    def merge(self, batch: DataFrame) -> None:
+        with scratch_folder(batch.sparkSession, "edits") as scratch:
+            self.table.merge(resolve_edits(batch, self._areas), lambda edits: _as_versions(edits, scratch))
+
+    def read(self) -> DataFrame:
+        history = self.table.read().select("edit_id", *MATRIX_KEY, "weight", "version", "replaced_by")
+        return history.withColumnRenamed("horizontal_code", "nace_code")
