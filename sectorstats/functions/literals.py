@@ -4,8 +4,8 @@ from collections.abc import Iterable, Mapping
 
 
 def quote(text: str) -> str:
-    """A string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. The brace is escaped too, or Spark would replace ``${name}`` by a setting."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def identifier(name: str) -> str:

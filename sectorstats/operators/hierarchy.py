@@ -59,7 +59,7 @@ def ancestor_paths(tree: DataFrame, node: str, parent: str) -> DataFrame:
         paths = passes.save(paths)
         if paths.filter("above IS NOT NULL").isEmpty():
             return paths.selectExpr(f"node AS {node}", "path")
-    raise ValueError(f"the chain of {parent} does not end")
+    raise ValueError(f"the values of {parent} form a cycle")
 
 
 def roll_up_tree(cells: DataFrame, sectors: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from sectorstats.storage import SavedTable, work_folder
 COPIES_PER_BUNDLE = 100_000
 
 # Spark names a file after the task that wrote it; the number may outgrow its five digits.
-_FILE_ORDER = "bigint(regexp_extract(_file, 'part-([0-9]+)', 1)), _file"
+_FILE_ORDER = "try_cast(regexp_extract(_file, '^part-([0-9]+)', 1) AS BIGINT), _file"
 
 
 def sort_copies(rows: DataFrame, order: Sequence[Column | str], bundle: int = COPIES_PER_BUNDLE) -> DataFrame:

@@ -15,6 +15,7 @@ from sectorstats.plans import catalog
 from sectorstats.plans.build import long_table, wide_table
 from sectorstats.plans.dataset import Breakdown, Dataset
 from sectorstats.plans.dataset_jobs import publish_dataset
+from sectorstats.plans.export import export_table
 from sectorstats.plans.fetch_plan import plan_requests
 from sectorstats.plans.full_run import full_run
 from sectorstats.plans.publish import DatasetStore
@@ -22,7 +23,6 @@ from sectorstats.plans.refresh import refresh_dataset
 from sectorstats.sources.requests import ENDPOINT, query_string
 from sectorstats.sources.tables import InputTables
 from sectorstats.storage import output_folder
-from sectorstats.storage.csv_export import CsvExport
 
 # A dataset outside the catalog. It lists no sectors, so each well-formed one that occurs gets columns.
 TRADE = Dataset(
@@ -93,10 +93,8 @@ def dataset_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dataset: Dataset = catalog.EMPLOYMENT_BY_AGE_SEX
 ) -> DataFrame:
     """Export a dataset as sorted CSV with display headers to ``csv/<name>``; returns a digest of each record."""
-    export = CsvExport(spark, f"{output_folder(spark, output_dir).path}/csv/{dataset.name}")
-    export.save(with_headers(wide_table(dataset, InputTables(spark, data_dir)).orderBy(*dataset.key)))
-
-    records = without_headers(export.read())
+    wide = wide_table(dataset, InputTables(spark, data_dir)).orderBy(*dataset.key)
+    records = without_headers(export_table(output_folder(spark, output_dir), dataset.name, wide).read())
     measures = dataset.measures
     is_empty = (f"{sector_column(measure, sector)} IS NULL" for sector in sectors_of(records) for measure in measures)
     totals = (f"total_{measure}" for measure in measures)

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from sectorstats.codes import CELL_KEY
+from sectorstats.functions import quote
 from sectorstats.operators.headers import with_headers, without_headers
 from sectorstats.plans.build import skipped_rows, wide_table
 from sectorstats.plans.dataset import Dataset, read_by_any
@@ -22,7 +23,7 @@ class DatasetStore:
 
     def __init__(self, output: TableFolder):
         self.folder = output.folder("datasets")
-        self.skipped_rows = output.table("skipped_rows", partition_by="dataset")
+        self._skipped = output.table("skipped_rows", partition_by="dataset")
 
     def names(self) -> list[str]:
         """The datasets that are completely saved."""
@@ -40,6 +41,10 @@ class DatasetStore:
     def read_all(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in self.names()}
 
+    def skipped_rows(self, name: str) -> DataFrame:
+        """The rows with a value that a dataset left out for their malformed period when it was published."""
+        return self._skipped.read().filter(f"dataset = {quote(name)}").drop("dataset")
+
     def save(self, dataset: Dataset, wide: DataFrame) -> DataFrame:
         """Save a dataset's rows, sorted by its key, and return them as read back."""
         wide = wide.orderBy(*dataset.key)
@@ -64,11 +69,11 @@ class DatasetStore:
             return self.save(dataset, wide_table(dataset, tables, weights))
 
         def report() -> None:
-            self.skipped_rows.replace_partitions(skipped_rows(datasets, tables["observations"]), names)
+            self._skipped.replace_partitions(skipped_rows(datasets, tables["observations"]), names)
 
         _, *saved = run_together(tables.spark, report, *(partial(build, dataset) for dataset in datasets))
-        if skipping := sorted(set(self.skipped_rows.partitions()) & set(names)):
-            log.warning("%s skipped rows with a malformed period; see %s", ", ".join(skipping), self.skipped_rows.path)
+        if skipping := sorted(set(self._skipped.partitions()) & set(names)):
+            log.warning("%s skipped rows with a malformed period; see %s", ", ".join(skipping), self._skipped.path)
         return dict(zip(names, saved))
 
 

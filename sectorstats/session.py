@@ -8,8 +8,11 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
+}
+
+SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The library gives no broadcast hints: labels and weights grow with the areas, so Spark picks
     # each join from measured sizes and splits the partitions of hot keys.
@@ -23,9 +26,16 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The jobs run on any session; these settings only make them faster."""
-    builder = SparkSession.builder.appName("sectorstats").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session. The jobs run on any session; ``SETTINGS`` only make them faster.
+
+    What is given in ``settings`` or to ``spark-submit`` takes priority over them.
+    """
+    builder = SparkSession.builder.appName("sectorstats").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:

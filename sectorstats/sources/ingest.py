@@ -11,7 +11,7 @@ from pyspark.sql.functions import expr
 
 from sectorstats.session import run_together
 from sectorstats.sources.requests import ENDPOINT, query_string
-from sectorstats.storage import TableFolder
+from sectorstats.storage import SavedTable, TableFolder
 
 # An answer means "queued" if it has one of these statuses and this word, in any letter case.
 QUEUED_STATUSES = (400, 413)
@@ -48,13 +48,18 @@ def decide_outcomes(requests: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def landed_answers(output: TableFolder) -> SavedTable:
+    """The bodies that have landed, by cube. The table can be decoded like ``cube_responses``."""
+    return output.table("landed", partition_by="cube_code")
+
+
 def ingest(requests: DataFrame, service: Service, output: TableFolder) -> DataFrame:
     """Ask the service for the requests that have not landed yet, and return the outcome of all.
 
-    Landed bodies are added to the table ``landed``, by cube; it can be decoded like
-    ``cube_responses``. ``failed_requests`` lists those that the next run will ask for again.
+    Each landed body is added once to ``landed_answers``. The table ``failed_requests`` lists the
+    requests that failed, with their status; the next run asks for them again.
     """
-    landed = output.table("landed", partition_by="cube_code")
+    landed = landed_answers(output)
     earlier = landed.read() if landed.exists() else None
     still_open = requests if earlier is None else requests.join(earlier, "request_id", "left_anti")
 

@@ -117,3 +117,12 @@ def scan_shares(files: DataFrame, output: TableFolder) -> DataFrame:
             lambda: output.table("refused_files").save(refused_files(files)),
         )
     return shares
+
+
+def shares_from_folder(folder: str, output: TableFolder) -> DataFrame:
+    """The shares in CSV files, to build a matrix from: here a file that lacks a column is an error."""
+    scanned = output.folder("share_files")
+    shares = scan_shares(read_share_folder(output.spark, folder), scanned)
+    if refused := scanned.read("refused_files").first():
+        raise ValueError(f"weight shares in {refused.file_name}: missing column {', '.join(refused.missing_columns)}")
+    return shares

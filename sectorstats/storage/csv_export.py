@@ -1,6 +1,6 @@
 """CSV exports for spreadsheet users."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from sectorstats.storage.versions import Versions
@@ -10,10 +10,16 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_LINE_END = "\n"
+
+
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """A strict reader for exported files. Fields may hold line breaks, so no file is split."""
+    # With a null marker that never occurs, only empty fields are null and "" stays an empty text.
+    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue="\0")
 
 
 class CsvExport:
@@ -37,13 +43,12 @@ class CsvExport:
         """Export rows, nulls as empty fields. Sorted rows stay in order across the files, taken by name."""
 
         def write(version: str) -> dict:
-            rows.write.options(**_DIALECT).csv(f"{self._versions.path}/{version}")
+            rows.write.options(**_DIALECT, lineSep=_LINE_END).csv(f"{self._versions.path}/{version}")
             return {"schema": rows.schema.jsonValue()}
 
         self._versions.add(write)
 
     def read(self) -> DataFrame:
-        """The exported rows with their column types. Fields may hold line breaks, so no file is split."""
-        # With a null marker that never occurs, only empty fields are null and "" stays an empty text.
-        reader = self.spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue="\0")
-        return reader.schema(StructType.fromJson(self._current()["schema"])).csv(self.folder())
+        """The exported rows with their column types."""
+        schema = StructType.fromJson(self._current()["schema"])
+        return csv_reader(self.spark).option("lineSep", _LINE_END).schema(schema).csv(self.folder())

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sectorstats.codes import ZERO_TYPE
 from sectorstats.functions import has_dim, is_year, quote, year_of
 from sectorstats.operators.areas import members
-from sectorstats.sources.share_csv import read_share_folder, scan_shares
+from sectorstats.sources.share_csv import shares_from_folder
 from sectorstats.sources.tables import InputTables
-from sectorstats.storage import TableFolder, output_folder
+from sectorstats.storage import output_folder
 from sectorstats.weights.apply import weigh_long
 from sectorstats.weights.edits import upsert
 from sectorstats.weights.gaps import inherit_from_ancestors, roll_forward
@@ -30,21 +30,12 @@ _TYPE_OF_CELL = f"""CASE
     ELSE '{ZERO_TYPE}' END"""
 
 
-def shares_from_csv(spark: SparkSession, csv_folder: str, output: TableFolder) -> DataFrame:
-    """The shares in CSV files, to build a matrix from: a file that lacks a column is an error here."""
-    reports = output.folder("share_files")
-    shares = scan_shares(read_share_folder(spark, csv_folder), reports)
-    if refused := reports.read("refused_files").first():
-        raise ValueError(f"weight shares in {refused.file_name}: missing column {', '.join(refused.missing_columns)}")
-    return shares
-
-
 def weight_matrix_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
     """Build the complete matrix from ``weight_shares``, or from the CSV files in ``csv_folder``, and save it."""
     tables, output = InputTables(spark, data_dir), output_folder(spark, output_dir)
-    shares = shares_from_csv(spark, csv_folder, output) if csv_folder else tables["weight_shares"]
+    shares = shares_from_folder(csv_folder, output) if csv_folder else tables["weight_shares"]
     return WeightStore(output).save(in_reading_order(build_matrix(shares, tables["areas"])), as_built=True)
 
 

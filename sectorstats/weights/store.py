@@ -1,10 +1,13 @@
 """The saved weight matrix."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import lit
 
 from sectorstats.functions import quote
+from sectorstats.operators.headers import without_headers
+from sectorstats.operators.ordering import number_csv_records
 from sectorstats.storage import TableFolder
+from sectorstats.storage.csv_export import csv_reader
 from sectorstats.weights.matrix import MATRIX_KEY, as_matrix, resolve_type
 
 
@@ -13,6 +16,14 @@ def in_reading_order(matrix: DataFrame) -> DataFrame:
     return matrix.orderBy(*MATRIX_KEY, *({"row_no"} & set(matrix.columns)))
 
 
+def read_edited_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """A matrix from ``*.parquet``, or from CSV files as they were exported; their record order ranks repeated keys."""
+    if path.rstrip("/").endswith(".parquet"):
+        return as_matrix(spark.read.parquet(path))
+    numbered = without_headers(number_csv_records(csv_reader(spark).option("enforceSchema", False).csv(path)))
+    return as_matrix(numbered.drop("row_no").withColumnRenamed("position", "row_no"))
+
+
 class WeightStore:
     """The table ``weight_matrix`` of an output folder, partitioned by weight type.
 

@@ -1,7 +1,7 @@
 """Comparing results with what is expected, whatever the order of the rows."""
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -29,8 +29,8 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in doubles_last])
 
 
-def assert_same_table(actual: pa.Table, expected: pa.Table, slack: Mapping[str, float] | None = None) -> None:
-    """Equal names, types and rows. Doubles may differ in their last digits, or by a column's ``slack``."""
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Equal names, types and rows. Doubles may differ in their last digits."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     actual, expected = _in_order(actual), _in_order(expected)
@@ -38,15 +38,16 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, slack: Mapping[str,
         found, wanted = actual[field.name], expected[field.name]
         assert found.is_null().equals(wanted.is_null()), f"the nulls of {field.name} differ"
         if pa.types.is_floating(field.type):
-            allowed = (slack or {}).get(field.name, 0) + 1e-12
-            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), 1e-10, allowed, err_msg=field.name)
+            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-10, atol=1e-12, err_msg=field.name)
         elif not found.equals(wanted):
             row = next(index for index in range(len(found)) if found[index] != wanted[index])
             assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str, slack: Mapping[str, float] | None = None) -> None:
-    assert_same_table(result.toArrow(), run_sql(statement, folder), slack)
+def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
+    expected = run_sql(statement, folder)
+    assert expected.num_rows > 0
+    assert_same_table(result.toArrow(), expected)
 
 
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
