@@ -45,6 +45,10 @@ DROPPED_TYPES = ("value_added", "Value Added", "other", "Other")
 SERIES_KEY = ("cube_code", "dims", "nace_r2", "geo")
 CELL_KEY = (*SERIES_KEY, "time_period")
 
+# The same columns for groupings that Spark sorts: it compares the first one fastest, so that should vary most.
+BY_SERIES = SERIES_KEY[::-1]
+BY_CELL = (*BY_SERIES, "time_period")
+
 
 class Total(NamedTuple):
     """The code of a dimension's published total and the codes that it covers."""

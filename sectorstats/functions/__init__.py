@@ -5,7 +5,7 @@ Each takes and returns Spark SQL expression text, so it fits ``selectExpr``, ``f
 """
 
 from sectorstats.functions.code_lists import join_codes, split_codes, tidy_codes
-from sectorstats.functions.dimensions import dim_code, has_dim, has_dims, total_or_absent, with_dim
+from sectorstats.functions.dimensions import dim_code, dim_code_or, has_dim, total_or_absent
 from sectorstats.functions.literals import array_of, double, identifier, one_of, quote, recode
 from sectorstats.functions.numbers import count_true, percent, round_half_even, sum_present
 from sectorstats.functions.periods import is_month, is_period, is_year, month_number, starts_with_year, year_of
@@ -14,9 +14,9 @@ __all__ = [
     "array_of",
     "count_true",
     "dim_code",
+    "dim_code_or",
     "double",
     "has_dim",
-    "has_dims",
     "identifier",
     "is_month",
     "is_period",
@@ -33,6 +33,5 @@ __all__ = [
     "sum_present",
     "tidy_codes",
     "total_or_absent",
-    "with_dim",
     "year_of",
 ]

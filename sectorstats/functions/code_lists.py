@@ -2,12 +2,12 @@
 
 from sectorstats.functions.literals import quote
 
-_OUTER_WHITE_SPACE = quote(r"(?U)^\s+|\s+\z")
+_WHITE_SPACE = quote("".join(filter(str.isspace, map(chr, range(0x3001)))))
 
 
 def split_codes(text: str) -> str:
     """The non-empty items of a list, stripped of white space."""
-    return f"array_remove(transform(split({text}, ','), item -> regexp_replace(item, {_OUTER_WHITE_SPACE}, '')), '')"
+    return f"array_remove(transform(split({text}, ','), item -> btrim(item, {_WHITE_SPACE})), '')"
 
 
 def join_codes(codes: str) -> str:

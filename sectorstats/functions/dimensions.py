@@ -1,9 +1,10 @@
 """Reading the ``dims`` column: ``name=code`` pairs, sorted by name and joined by ``;``."""
 
-from collections.abc import Mapping
-
 from sectorstats.functions.literals import quote
 
+# Stands for a missing dimension; no code can hold this character.
+ABSENT = "="
+
 
 def has_dim(name: str, code: str) -> str:
     """Whether ``dims`` holds exactly this pair. All four tests can be pushed into a Parquet scan."""
@@ -14,24 +15,20 @@ def has_dim(name: str, code: str) -> str:
     )
 
 
-def has_dims(pairs: Mapping[str, str]) -> str:
-    """Whether ``dims`` holds all of these pairs, beside any others."""
-    return "(" + (" AND ".join(has_dim(name, code) for name, code in pairs.items()) or "true") + ")"
+def dim_code_or(name: str, default: str = ABSENT) -> str:
+    """The code of one dimension, or ``default`` if the cell lacks it.
+
+    It is never null, so a join on it doesn't make Spark compute it a second time to filter out nulls.
+    """
+    with_default_first = f"concat({quote(f';{name}={default};')}, coalesce(dims, ''))"
+    return f"substring_index(substring_index({with_default_first}, {quote(f';{name}=')}, -1), ';', 1)"
 
 
 def dim_code(name: str) -> str:
     """The code of one dimension, null if the cell lacks it."""
-    padded, marker = "concat(';', dims)", quote(f";{name}=")
-    rest = f"substring_index({padded}, {marker}, -1)"
-    return f"CASE WHEN contains({padded}, {marker}) THEN substring_index({rest}, ';', 1) END"
+    return f"if(startswith(dims, {quote(f'{name}=')}) OR contains(dims, {quote(f';{name}=')}), {dim_code_or(name)}, NULL)"
 
 
 def total_or_absent(name: str, total: str) -> str:
     """Whether the cell is not broken down by this dimension."""
-    return f"(coalesce({dim_code(name)}, {quote(total)}) = {quote(total)})"
-
-
-def with_dim(name: str, old_code: str, new_code: str) -> str:
-    """``dims`` with one dimension's code exchanged. All three arguments are expressions."""
-    old, new = (f"concat(';', {name}, '=', {code}, ';')" for code in (old_code, new_code))
-    return f"btrim(replace(concat(';', dims, ';'), {old}, {new}), ';')"
+    return f"({dim_code_or(name, total)} = {quote(total)})"

@@ -14,8 +14,11 @@ def _is_exactly(period: str, pattern: str) -> str:
 
 
 def is_year(period: str = "time_period") -> str:
-    """Whether the period is four digits and nothing else."""
-    return _is_exactly(period, _YEAR)
+    """Whether the period is four digits and nothing else. Nearly all are settled before the pattern is tried."""
+    return f"""CASE
+        WHEN octet_length({period}) != 4 THEN false
+        WHEN try_cast({period} AS INT) >= 1000 THEN true
+        ELSE {_is_exactly(period, _YEAR)} END"""
 
 
 def is_month(period: str = "time_period") -> str:

@@ -7,17 +7,18 @@ from sectorstats.codes import CONSTRUCTION
 from sectorstats.functions import count_true
 from sectorstats.indicators.sector_figures import persons_by_sector, with_weight
 from sectorstats.operators.areas import only_members, rows_for_code
-from sectorstats.operators.reshape import AREA_YEAR, WEIGHTED, sector_column, sectors_of
+from sectorstats.operators.reshape import AREA_YEAR, WEIGHTED, sector_array, sectors_of
 
 
 def female_share(employment_by_sex: DataFrame, code_labels: DataFrame) -> DataFrame:
     """Women as a percentage of the published total, over the sectors that have both and over construction alone."""
     sectors = sectors_of(employment_by_sex)
-    values = ", ".join(sector_column(WEIGHTED, sector) for sector in sectors)
-    female, total = (
-        rows_for_code(employment_by_sex, "sex", code_labels, "sex", code).selectExpr(*AREA_YEAR, f"array({values}) AS {name}")
-        for code, name in (("F", "female"), ("T", "total"))
-    )
+
+    def values_for(code: str, name: str) -> DataFrame:
+        rows = rows_for_code(employment_by_sex, "sex", code_labels, "sex", code)
+        return rows.selectExpr(*AREA_YEAR, f"{sector_array(WEIGHTED, sectors)} AS {name}")
+
+    female, total = values_for("F", "female"), values_for("T", "total")
     in_both = [f"female[{index}] + total[{index}] IS NOT NULL" for index in range(len(sectors))]
 
     def comparable_sum(side: str) -> str:

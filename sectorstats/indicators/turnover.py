@@ -1,7 +1,7 @@
 """Indicators of turnover."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import broadcast, expr
 
 from sectorstats.codes import AGGREGATE_GEO, CONSTRUCTION, DIVISIONS
 from sectorstats.functions import one_of, percent, quote
@@ -29,11 +29,12 @@ def turnover_shares(cells: DataFrame, areas: DataFrame) -> DataFrame:
         .groupBy(*SECTOR_KEY)
         .agg(expr("sum(obs_value) AS turnover"))
     )
+    # One row per four-digit year and listed sector, whatever the size of the input.
     aggregate = turnover.filter(f"geo = {quote(AGGREGATE_GEO)}").selectExpr("year", "nace_code", "turnover AS whole")
     gdp = yearly_values(cells, GDP).groupBy("geo", "year").agg(expr("max(obs_value) AS gdp"))
     return (
         only_members(turnover, areas)
-        .join(aggregate, ["year", "nace_code"], "left")
+        .join(broadcast(aggregate), ["year", "nace_code"], "left")
         .join(gdp, ["geo", "year"], "left")
         .selectExpr(
             *SECTOR_KEY,

@@ -9,9 +9,9 @@ from sectorstats.models.clusters import cluster, describe_clusters, latest_mixes
 from sectorstats.models.raking import rake_employment
 from sectorstats.models.trend import nowcast
 from sectorstats.models.weight_model import held_out_errors, predict_weights
-from sectorstats.models.withheld import estimate_withheld, with_series_estimates
+from sectorstats.models.withheld import estimate_withheld
 from sectorstats.sources.tables import InputTables
-from sectorstats.storage import SavedTable, output_folder, scratch_folder
+from sectorstats.storage import materialized, output_folder, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ def area_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Each area's peer group, saved as ``area_clusters``; sizes and mean mixes go to ``cluster_means``."""
     output = output_folder(spark, output_dir)
     with scratch_folder(spark, "mixes") as scratch:
-        mixes = SavedTable(spark, scratch).save(latest_mixes(InputTables(spark, data_dir)["observations"]))
+        mixes = materialized(latest_mixes(InputTables(spark, data_dir)["observations"]), scratch)
         clustered = output.table("area_clusters").save(cluster(mixes, k))
     output.table("cluster_means").save(describe_clusters(clustered))
     return clustered.drop("mix")
@@ -54,7 +54,5 @@ def area_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def suppressed_cell_estimate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An estimate for every withheld cell, saved as ``estimated_cells``, so that totals need not be understated."""
     tables = InputTables(spark, data_dir)
-    with scratch_folder(spark, "series") as scratch:
-        cells = SavedTable(spark, scratch).save(with_series_estimates(tables["observations"]))
-        estimates = estimate_withheld(cells, tables["areas"], tables["sectors"])
-        return output_folder(spark, output_dir).table("estimated_cells").save(estimates)
+    estimates = estimate_withheld(tables["observations"], tables["areas"], tables["sectors"])
+    return output_folder(spark, output_dir).table("estimated_cells").save(estimates)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from sectorstats.codes import TOTALS
-from sectorstats.functions import array_of, dim_code, quote
+from sectorstats.functions import array_of, dim_code_or, quote
 from sectorstats.indicators.sector_figures import SECTOR_KEY
 from sectorstats.operators.slicing import yearly_values
 from sectorstats.plans.catalog import EMPLOYMENT_CELLS
@@ -56,8 +56,8 @@ def rake_employment(cells: DataFrame, sweeps: int = 20) -> DataFrame:
             "year",
             "nace_r2 AS nace_code",
             "obs_value",
-            f"array_position({array_of(_SEXES)}, {dim_code('sex')}) - 1 AS sex",
-            f"array_position({array_of(_AGES)}, {dim_code('age')}) - 1 AS age",
+            f"array_position({array_of(_SEXES)}, {dim_code_or('sex')}) - 1 AS sex",
+            f"array_position({array_of(_AGES)}, {dim_code_or('age')}) - 1 AS age",
         )
         .groupBy(*SECTOR_KEY)
         .agg(

@@ -5,7 +5,7 @@ logarithms. Where the area reports the sector in other years, the mean of those
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import broadcast, expr
 
 from sectorstats.codes import HORIZONTAL_SECTORS
 from sectorstats.functions import quote
@@ -44,7 +44,7 @@ def predict_weights(shares: DataFrame, areas: DataFrame, weight_type: str = "tur
     Both are learned from the train rows alone, and are 0 if there is none at all.
     """
     rows = _grid(shares, areas, weight_type).selectExpr("*", "if(row_kind = 'train', actual, NULL) AS seen")
-    # A sector without train rows takes the mean of the other sectors; that window spans twelve rows.
+    # Twelve rows, whatever the size of the input. A sector without train rows takes the mean of the others.
     sectors = (
         rows.groupBy("horizontal_code")
         .agg(expr("avg(ln(seen)) AS level"), expr("avg(seen) AS mean"))
@@ -59,7 +59,7 @@ def predict_weights(shares: DataFrame, areas: DataFrame, weight_type: str = "tur
     other_years = "avg(ln(seen)) OVER (PARTITION BY geo, horizontal_code)"
     estimate = f"exp(coalesce({other_years}, sector_level + area_level))"
     return (
-        rows.join(sectors, "horizontal_code")
+        rows.join(broadcast(sectors), "horizontal_code")
         .selectExpr("*", f"{area_level} AS area_level")
         .selectExpr(
             "geo",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from sectorstats.functions import identifier, quote
+from sectorstats.operators.joins import lookup_join
 
 
 def members(areas: DataFrame, geo: str = "geo") -> DataFrame:
@@ -21,10 +22,14 @@ def member_codes_by_name(areas: DataFrame, name: str) -> DataFrame:
     return members(areas).groupBy(expr(f"area_name AS {name}")).agg(expr("min(geo) AS member_code"))
 
 
-def name_areas(rows: DataFrame, geo_labels: DataFrame) -> DataFrame:
-    """Turn ``cube_code`` and ``geo`` into ``country_code`` and the name in that cube, else the code."""
+def name_areas(rows: DataFrame, geo_labels: DataFrame, may_be_hot: bool = True) -> DataFrame:
+    """Turn ``cube_code`` and ``geo`` into ``country_code`` and the name in that cube, else the code.
+
+    Rows that are aggregated to a few per area need no care for hot areas.
+    """
+    join = lookup_join if may_be_hot else DataFrame.join
     rest = [identifier(column) for column in rows.columns if column not in ("cube_code", "geo")]
-    labelled = rows.join(geo_labels, ["cube_code", "geo"], "left")
+    labelled = join(rows, geo_labels, ["geo", "cube_code"], "left")
     return labelled.selectExpr("geo AS country_code", "coalesce(geo_label, geo) AS country_name", *rest)
 
 
@@ -34,11 +39,11 @@ def label_codes(
     """Replace a column's codes by their labels. Rows with unlisted codes go, or stay with a null."""
     labels = code_labels.filter(f"code_list = {quote(code_list)}")
     labels = labels.selectExpr(f"code AS {identifier(column)}", "code_label")
-    labelled = rows.join(labels, column, "left" if keep_unlisted else "inner")
+    labelled = lookup_join(rows, labels, [column], "left" if keep_unlisted else "inner")
     return labelled.drop(column).withColumnRenamed("code_label", column)
 
 
 def rows_for_code(rows: DataFrame, column: str, code_labels: DataFrame, code_list: str, code: str) -> DataFrame:
     """The rows whose labelled column stands for this code."""
     label = code_labels.filter(f"code_list = {quote(code_list)} AND code = {quote(code)}")
-    return rows.join(label.selectExpr(f"code_label AS {identifier(column)}"), column, "left_semi")
+    return lookup_join(rows, label.selectExpr(f"code_label AS {identifier(column)}"), [column], "left_semi")

@@ -7,7 +7,8 @@ from pyspark.sql.functions import expr
 
 from sectorstats.codes import CONSTRUCTION, DIVISIONS
 from sectorstats.functions import identifier, one_of, quote
-from sectorstats.storage import SavedTable, work_folder
+from sectorstats.operators.joins import lookup_join, not_matching
+from sectorstats.storage import materialized
 
 # Each pass over a tree joins this often, and so makes the known paths this many times longer, plus one.
 _JOINS_PER_PASS = 4
@@ -16,9 +17,11 @@ _MAX_PASSES = 7
 
 
 def _children_summed(cells: DataFrame, parent: str, children: Sequence[str]) -> DataFrame:
+    """Children are added in their listed order, so that a sum on a rounding tie always falls the same way."""
     keys = [identifier(column) for column in cells.columns if column not in ("nace_r2", "obs_value")]
-    sums = cells.filter(one_of("nace_r2", children)).groupBy(*keys)
-    return sums.agg(expr(f"{quote(parent)} AS nace_r2"), expr("sum(obs_value) AS obs_value"))
+    total = sum_present([f"sum(if(nace_r2 = {quote(child)}, obs_value, NULL))" for child in children])
+    groups = cells.filter(one_of("nace_r2", children)).groupBy(*keys)
+    return groups.agg(expr(f"{quote(parent)} AS nace_r2"), expr(f"{total} AS obs_value"))
 
 
 def append_parent(cells: DataFrame, parent: str = CONSTRUCTION, children: Sequence[str] = DIVISIONS) -> DataFrame:
@@ -36,10 +39,11 @@ def consolidate_parent(cells: DataFrame, parent: str = CONSTRUCTION, children: S
     A cube that has a child anywhere gets the children's sums and loses all published rows of the
     parent, also where there is no child to replace them. Other cubes keep their published rows.
     """
-    others = cells.filter(f"nace_r2 IS NULL OR NOT {one_of('nace_r2', [parent, *children])}")
-    cubes_with_children = cells.filter(one_of("nace_r2", children)).select("cube_code").distinct()
-    published = cells.filter(f"nace_r2 = {quote(parent)}").join(cubes_with_children, "cube_code", "left_anti")
-    return others.unionByName(published).unionByName(_children_summed(cells, parent, children))
+    is_child = one_of("nace_r2", children)
+    with_children = cells.filter(is_child).selectExpr("cube_code", f"{quote(parent)} AS nace_r2")
+    displaced = materialized(with_children.distinct())
+    kept = not_matching(cells.filter(f"{is_child} IS NOT TRUE"), displaced, displaced.columns)
+    return kept.unionByName(_children_summed(cells, parent, children))
 
 
 def ancestor_paths(tree: DataFrame, node: str, parent: str) -> DataFrame:
@@ -48,7 +52,6 @@ def ancestor_paths(tree: DataFrame, node: str, parent: str) -> DataFrame:
     A path ends at a parent that is null or is no node. Paths are joined to paths, so the number of
     passes grows with the logarithm of the depth. Each pass is saved, which keeps the plan short.
     """
-    passes = SavedTable(tree.sparkSession, work_folder(tree.sparkSession, "paths"))
     paths = tree.selectExpr(f"{node} AS node", f"array({node}) AS path", f"{parent} AS above")
     for _ in range(_MAX_PASSES):
         onward = paths.toDF("above", "rest", "beyond")
@@ -56,7 +59,7 @@ def ancestor_paths(tree: DataFrame, node: str, parent: str) -> DataFrame:
             paths = paths.join(onward, "above", "left").selectExpr(
                 "node", "concat(path, coalesce(rest, array())) AS path", "beyond AS above"
             )
-        paths = passes.save(paths)
+        paths = materialized(paths)
         if paths.filter("above IS NOT NULL").isEmpty():
             return paths.selectExpr(f"node AS {node}", "path")
     raise ValueError(f"the values of {parent} form a cycle")
@@ -71,9 +74,9 @@ def roll_up_tree(cells: DataFrame, sectors: DataFrame) -> DataFrame:
     group = ["cube_code", "dims", "geo", "time_period"]
     paths = ancestor_paths(sectors, "nace_code", "parent_code").withColumnRenamed("nace_code", "nace_r2")
     published = cells.filter("obs_value IS NOT NULL").groupBy(*group, "nace_r2").agg(expr("sum(obs_value) AS value"))
-    replaced = f"flatten(collect_list(slice(path, 2, size(path))) OVER (PARTITION BY {', '.join(group)}))"
+    replaced = "flatten(collect_list(slice(path, 2, size(path))) OVER (PARTITION BY geo, time_period, dims, cube_code))"
     return (
-        published.join(paths, "nace_r2")
+        lookup_join(published, paths, ["nace_r2"])
         .selectExpr("*", f"NOT array_contains({replaced}, nace_r2) AS is_source")
         .selectExpr(*group, "value", "is_source", "posexplode(path) AS (steps_up, nace_code)")
         .groupBy(*group, "nace_code")

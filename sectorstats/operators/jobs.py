@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sectorstats.codes import BUSINESS_CUBES, CELL_KEY
 from sectorstats.functions import one_of
 from sectorstats.operators.annual import annual_means
+from sectorstats.operators.cube_tables import as_cube_table
 from sectorstats.operators.hierarchy import append_parent, consolidate_parent, roll_up_tree
 from sectorstats.operators.revisions import merge_revisions
 from sectorstats.operators.slicing import answer_requests
@@ -22,6 +23,11 @@ def dimension_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_requests(tables["cube_requests"], tables["observations"])
 
 
+def cube_table(spark: SparkSession, data_dir: str, cube: str = "lfsa_egan22d") -> DataFrame:
+    """One cube as a table with a column per dimension, for looking at it before defining a dataset."""
+    return as_cube_table(InputTables(spark, data_dir)["observations"], cube)
+
+
 def rollup_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cells with a value, and beside them construction as the sum of its divisions."""
     return append_parent(_filled_cells(spark, data_dir))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import desc, expr
 
-from sectorstats.storage import SavedTable, work_folder
+from sectorstats.operators.joins import lookup_join
+from sectorstats.storage import materialized
 
 # Equal rows go to one task in a sort, so they are dealt out in bundles of at most this many.
 COPIES_PER_BUNDLE = 100_000
@@ -14,20 +15,19 @@ COPIES_PER_BUNDLE = 100_000
 _FILE_ORDER = "try_cast(regexp_extract(_file, '^part-([0-9]+)', 1) AS BIGINT), _file"
 
 
+def spell_out_copies(rows: DataFrame) -> DataFrame:
+    """Repeat each row as often as its column ``copies`` says."""
+    return rows.selectExpr("*", "explode(array_repeat(0, int(copies))) AS _copy").drop("copies", "_copy")
+
+
 def sort_copies(rows: DataFrame, order: Sequence[Column | str], bundle: int = COPIES_PER_BUNDLE) -> DataFrame:
     """Sort rows that each stand for ``copies`` equal rows, and spell the copies out afterwards.
 
     Copies cross the network as counts, and even a row with very many is spread over several tasks.
     """
-    columns = [column for column in rows.columns if column != "copies"]
-    return (
-        rows.groupBy(*columns)
-        .agg(expr("sum(copies) AS copies"))
-        .selectExpr("*", f"explode(sequence(0L, copies - 1, {bundle}L)) AS _dealt")
-        .orderBy(*order, "_dealt")
-        .selectExpr(*columns, f"explode(array_repeat(0, int(least(copies - _dealt, {bundle})))) AS _copy")
-        .drop("_copy")
-    )
+    counted = rows.groupBy(*rows.drop("copies").columns).agg(expr("sum(copies) AS copies"))
+    bundles = counted.selectExpr("*", f"explode(sequence(0L, copies - 1, {bundle}L)) AS _dealt").orderBy(*order, "_dealt")
+    return spell_out_copies(bundles.selectExpr("* EXCEPT (copies, _dealt)", f"least(copies - _dealt, {bundle}) AS copies"))
 
 
 def number_across_files(rows: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -73,9 +73,7 @@ def number_rows(
 
     The rows are sorted into a table at ``scratch``, by default a new work folder, and numbered from there.
     """
-    spark = rows.sparkSession
-    in_order = SavedTable(spark, scratch or work_folder(spark, "sorted")).save(rows.orderBy(*group, *order))
-    return number_saved_rows(in_order, group)
+    return number_saved_rows(materialized(rows.orderBy(*group, *order), scratch), group)
 
 
 def standing(rows: DataFrame, group: Sequence[str], value: str, identity: str) -> DataFrame:
@@ -83,8 +81,8 @@ def standing(rows: DataFrame, group: Sequence[str], value: str, identity: str) -
 
     All three are exact and follow from the row numbers. ``identity`` tells the rows of a group apart.
     """
-    numbered = number_rows(rows, group, [desc(value), identity])
+    numbered = materialized(number_rows(rows, group, [desc(value), identity]))
     places = numbered.groupBy(*group, value).agg(expr("min(position) AS place"))
     middle = numbered.filter("position IN ((group_size + 1) DIV 2, group_size DIV 2 + 1)")
     medians = middle.groupBy(*group).agg(expr(f"avg({value}) AS group_median"))
-    return numbered.drop("position").join(places, [*group, value]).join(medians, list(group))
+    return lookup_join(lookup_join(numbered.drop("position"), places, [*group, value]), medians, group)

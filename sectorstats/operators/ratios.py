@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from sectorstats.functions import identifier, percent
+from sectorstats.operators.joins import lookup_join
 
 
 def percentages_of(parts: DataFrame, wholes: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -16,5 +17,5 @@ def percentages_of(parts: DataFrame, wholes: DataFrame, on: Sequence[str]) -> Da
     """
     distinct_wholes = wholes.groupBy(*on, expr("obs_value AS whole")).agg(expr("count(*) AS copies"))
     rest = [identifier(column) for column in parts.columns if column != "obs_value"]
-    shares = parts.join(distinct_wholes, list(on)).filter("obs_value != 0 OR whole != 0")
+    shares = lookup_join(parts, distinct_wholes, on).filter("obs_value != 0 OR whole != 0")
     return shares.selectExpr(*rest, f"{percent('obs_value', 'whole')} AS obs_value", "copies")

@@ -4,14 +4,14 @@ A wide table has its key columns, ``weighted_<sector>`` and ``unweighted_<sector
 standard sectors and then for any others, ``total_weighted``, ``total_unweighted`` and ``unit``.
 """
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from sectorstats.codes import CONSTRUCTION, DIVISIONS, WIDE_SECTORS
-from sectorstats.functions import identifier, one_of, quote, sum_present
+from sectorstats.functions import array_of, identifier, one_of, quote, sum_present
 from sectorstats.operators.distinct import distinct_values
 
 AREA_YEAR = ("country_code", "country_name", "year")
@@ -26,6 +26,16 @@ def sector_column(measure: str, sector: str) -> str:
     return identifier(f"{measure}_{sector.lower()}")
 
 
+def sector_array(measure: str, sectors: Sequence[str]) -> str:
+    """The weighted or unweighted values of these sectors as one array."""
+    return f"array({', '.join(sector_column(measure, sector) for sector in sectors)})"
+
+
+def if_unweighted(wide: DataFrame, expression: str, data_type: str = "DOUBLE") -> str:
+    """An expression over unweighted columns, or null for a wide table that was published without them."""
+    return expression if f"total_{UNWEIGHTED}" in wide.columns else f"CAST(NULL AS {data_type})"
+
+
 def sectors_of(wide: DataFrame) -> list[str]:
     """The sectors that a wide table has columns for."""
     prefix = f"{WEIGHTED}_"
@@ -107,37 +117,56 @@ def to_wide(
     return lay_out(pivot_sectors(long, key, sources, values), key, sources, unit, list(values))
 
 
-def _stack(tables: Mapping[str, DataFrame], values_of) -> DataFrame:
-    """Unite wide tables whose keys differ; their breakdowns become ``breakdown_1`` and so on."""
+def stack_datasets(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """Unite tables that differ only in their breakdown columns, which are given with each.
+
+    The names go into ``dataset``, the breakdowns into ``breakdown_1`` and so on, '' where there is none.
+    """
     if not tables:
         raise ValueError("there is no dataset to read")
-    breakdowns = {name: key_of(wide)[len(AREA_YEAR) :] for name, wide in tables.items()}
-    width = max(2, *map(len, breakdowns.values()))
+    width = max(2, *(len(breakdowns) for _, breakdowns in tables.values()))
+
+    def aligned(name: str, rows: DataFrame, breakdowns: Sequence[str]) -> DataFrame:
+        padded = [*map(identifier, breakdowns)] + ["''"] * (width - len(breakdowns))
+        numbered = (f"{column} AS breakdown_{number}" for number, column in enumerate(padded, 1))
+        rest = (column for column in rows.columns if column not in (*AREA_YEAR, *breakdowns))
+        return rows.selectExpr(f"{quote(name)} AS dataset", *AREA_YEAR, *numbered, *rest)
 
-    def aligned(name: str, wide: DataFrame) -> DataFrame:
-        columns = [identifier(column) for column in breakdowns[name]] + ["''"] * (width - len(breakdowns[name]))
-        numbered = [f"{column} AS breakdown_{number}" for number, column in enumerate(columns, 1)]
-        return wide.selectExpr(f"{quote(name)} AS dataset", *AREA_YEAR, *numbered, *values_of(wide), "unit")
+    return reduce(DataFrame.union, (aligned(name, *table) for name, table in tables.items()))
 
-    return reduce(DataFrame.union, (aligned(name, wide) for name, wide in tables.items()))
+
+def _stack_wide(tables: Mapping[str, DataFrame], values_of: Callable[[DataFrame], list[str]]) -> DataFrame:
+    def narrowed(wide: DataFrame) -> tuple[DataFrame, list[str]]:
+        key = key_of(wide)
+        return wide.selectExpr(*map(identifier, key), *values_of(wide), "unit"), key[len(AREA_YEAR) :]
+
+    return stack_datasets({name: narrowed(wide) for name, wide in tables.items()})
 
 
 def stack_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The row totals of several wide tables, given by name, in one table."""
-    return _stack(tables, lambda wide: ["total_weighted", f"{_or_null(wide, '`total_unweighted`')} AS total_unweighted"])
+
+    def totals(wide: DataFrame) -> list[str]:
+        return ["total_weighted", f"{if_unweighted(wide, 'total_unweighted')} AS total_unweighted"]
+
+    return _stack_wide(tables, totals)
 
 
 def stack_sectors(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Several wide tables, given by name, as one tidy table with a row per filled sector."""
 
-    def sector_rows(wide: DataFrame) -> Iterable[str]:
-        rows = [
-            f"{quote(sector)}, {sector_column(WEIGHTED, sector)}, {_or_null(wide, sector_column(UNWEIGHTED, sector))}"
-            for sector in sectors_of(wide)
-        ]
-        return [f"stack({len(rows)}, {', '.join(rows)}) AS (nace_code, weighted, unweighted)"]
+    def sector_arrays(wide: DataFrame) -> list[str]:
+        sectors = sectors_of(wide)
+        unweighted = if_unweighted(wide, sector_array(UNWEIGHTED, sectors), "ARRAY<DOUBLE>")
+        return [f"{array_of(sectors)} AS sectors", f"{sector_array(WEIGHTED, sectors)} AS w", f"{unweighted} AS u"]
 
-    return _stack(tables, sector_rows).filter("coalesce(unweighted, weighted) IS NOT NULL")
+    stacked = _stack_wide(tables, sector_arrays)
+    key = stacked.drop("sectors", "w", "u", "unit").columns
+    return (
+        stacked.selectExpr("*", "posexplode(sectors) AS (place, nace_code)")
+        .selectExpr(*key, "nace_code", "w[place] AS weighted", "u[place] AS unweighted", "unit")
+        .filter("coalesce(unweighted, weighted) IS NOT NULL")
+    )
 
 
 def value_cells(wide: DataFrame, n_key_columns: int) -> DataFrame:
@@ -147,7 +176,3 @@ def value_cells(wide: DataFrame, n_key_columns: int) -> DataFrame:
     key = map(identifier, wide.columns[:n_key_columns])
     stacked = wide.selectExpr(*key, f"stack({len(numbered)}, {cells}) AS (column_no, column_name, cell_value)")
     return stacked.filter("cell_value IS NOT NULL")
-
-
-def _or_null(wide: DataFrame, column: str) -> str:
-    return column if column in map(identifier, wide.columns) else "double(NULL)"

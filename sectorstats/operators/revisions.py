@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from sectorstats.codes import CELL_KEY
+from sectorstats.codes import BY_CELL, CELL_KEY
+from sectorstats.operators.joins import not_matching
 
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
     """Per cell the revision released last, then the one with the highest id. Arrival plays no role."""
     latest = expr("max(struct(released_at, revision_id, obs_value)) AS latest")
-    return revisions.groupBy(*CELL_KEY).agg(latest).select(*CELL_KEY, "latest.*")
+    return revisions.groupBy(*BY_CELL).agg(latest).select(*CELL_KEY, "latest.*")
 
 
 def merge_revisions(cells: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -18,11 +19,8 @@ def merge_revisions(cells: DataFrame, revisions: DataFrame) -> DataFrame:
     ``revisions`` is the whole feed so far. Merging it into the result again changes nothing.
     """
     winners = winning_revisions(revisions)
-    same_cell = " AND ".join(
-        f"cell.{column} {'<=>' if column == 'nace_r2' else '='} revised.{column}" for column in CELL_KEY
-    )
     earlier_revision = "revision_id" if "revision_id" in cells.columns else "bigint(NULL) AS revision_id"
-    untouched = cells.alias("cell").join(winners.alias("revised"), expr(same_cell), "left_anti")
+    untouched = not_matching(cells, winners, BY_CELL)
     return untouched.selectExpr(*CELL_KEY, "obs_value", earlier_revision).unionByName(
         winners.filter("obs_value IS NOT NULL").drop("released_at")
     )

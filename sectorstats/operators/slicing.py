@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 
 from sectorstats.codes import CELL_KEY
 from sectorstats.functions import has_dim, is_year, one_of, quote, year_of
+from sectorstats.operators.joins import lookup_join
 from sectorstats.sources.requests import FILTERS
+from sectorstats.storage import materialized
 
 # Dimensions that have a column of their own; all others are in ``dims``.
 _OWN_COLUMN = {"geo": "geo", "time": "time_period", "nace_r2": "nace_r2"}
@@ -86,8 +88,9 @@ def answer_requests(requests: DataFrame, cells: DataFrame) -> DataFrame:
     )
     filled = cells.filter("obs_value IS NOT NULL")
     for_named_areas = wanted.selectExpr("*", "explode(geos) AS geo")
-    for_all_areas = wanted.filter("size(geos) = 0").join(filled.select("cube_code", "geo").distinct(), "cube_code")
-    per_area = for_named_areas.unionByName(for_all_areas).drop("geos")
+    for_all_areas = lookup_join(filled.select("cube_code", "geo").distinct(), wanted.filter("size(geos) = 0"), ["cube_code"])
+    per_area = materialized(for_named_areas.unionByName(for_all_areas).drop("geos"))
+    candidates = lookup_join(filled, per_area, ["geo", "cube_code"])
 
     # A cell has one code per dimension, so it passes when as many of its pairs are wanted as
     # there are dimensions to satisfy.
@@ -95,4 +98,4 @@ def answer_requests(requests: DataFrame, cells: DataFrame) -> DataFrame:
         (size(periods) = 0 OR array_contains(periods, time_period))
         AND (size(sectors) = 0 OR array_contains(sectors, nace_r2))
         AND size(array_intersect(split(dims, ';'), pairs)) = n_dims"""
-    return filled.join(per_area, ["cube_code", "geo"]).filter(passes).select("request_id", *CELL_KEY, "obs_value")
+    return candidates.filter(passes).select("request_id", *CELL_KEY, "obs_value")

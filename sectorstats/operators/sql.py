@@ -54,6 +54,11 @@ SELECT request_id, {CELL}, obs_value
 FROM cube_requests LEFT JOIN wanted USING (request_id) JOIN cells USING (cube_code)
 WHERE n_dims IS NULL OR len(list_intersect(pairs, has)) = n_dims"""
 
+EMPLOYMENT_CUBE = f"""
+SELECT {", ".join(f"{dim(name)} AS {name}" for name in ("age", "freq", "partner", "sex", "unit"))},
+       nace_r2, geo, time_period AS time, obs_value AS value
+FROM {_FILLED} WHERE cube_code = 'lfsa_egan22d'"""
+
 PARENT_APPENDED = f"SELECT *, false AS derived FROM {_FILLED} UNION ALL SELECT *, true FROM ({_DIVISIONS_SUMMED})"
 
 PARENT_CONSOLIDATED = f"""

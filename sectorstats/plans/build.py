@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import asc_nulls_last, expr
 
 from sectorstats.codes import CELL_KEY, DIVISIONS, SHARE_TYPES
-from sectorstats.functions import dim_code, quote, year_of
+from sectorstats.functions import quote, year_of
 from sectorstats.operators.areas import label_codes, name_areas
 from sectorstats.operators.distinct import distinct_values
 from sectorstats.operators.hierarchy import append_parent
-from sectorstats.operators.ordering import sort_copies
+from sectorstats.operators.ordering import sort_copies, spell_out_copies
 from sectorstats.operators.reshape import (
-    AREA_YEAR,
     MAX_SECTORS,
     UNWEIGHTED,
     column_sources,
     lay_out,
     pivot_sectors,
     sector_column,
+    stack_datasets,
 )
-from sectorstats.plans.dataset import Dataset
+from sectorstats.plans.dataset import Dataset, names_where
 from sectorstats.sources.tables import InputTables
 from sectorstats.weights.apply import weigh_pivot
 from sectorstats.weights.matrix import resolve_type
@@ -38,7 +38,7 @@ def _measured(dataset: Dataset, cells: DataFrame, tables: InputTables, keep_unli
         "cube_code",
         "geo",
         f"{year_of()} AS year",
-        *(f"{dim_code(breakdown.dimension)} AS {breakdown.column}" for breakdown in dataset.breakdowns),
+        *(f"{breakdown.code} AS {breakdown.column}" for breakdown in dataset.breakdowns),
         "nace_r2 AS nace_code",
         "obs_value",
     )
@@ -51,20 +51,35 @@ def _measured(dataset: Dataset, cells: DataFrame, tables: InputTables, keep_unli
     return values
 
 
+def _long_rows(dataset: Dataset, tables: InputTables) -> DataFrame:
+    """The rows of ``long_table``, unsorted and with equal pairs of a share still counted in ``copies``."""
+    cells = _usable_cells(dataset, tables).select(*CELL_KEY, "obs_value")
+    listed = dataset.cells.sectors
+    if listed is None or not listed.isdisjoint(DIVISIONS):
+        cells = append_parent(cells)
+    named = name_areas(_measured(dataset, cells, tables, keep_unlisted=True), tables["geo_labels"])
+    return named.select(*dataset.key, "nace_code", "obs_value", "copies")
+
+
 def long_table(dataset: Dataset, tables: InputTables) -> DataFrame:
     """The unweighted dataset with a row per source row, sorted by area, year, sector and breakdowns.
 
     Construction is added as the sum of its divisions before the measure is taken, so a share of it is
     a true ratio of sums. Further dimensions are dropped without summing; unlisted codes have no label.
     """
-    cells = _usable_cells(dataset, tables).select(*CELL_KEY, "obs_value")
-    listed = dataset.cells.sectors
-    if listed is None or not listed.isdisjoint(DIVISIONS):
-        cells = append_parent(cells)
-    named = name_areas(_measured(dataset, cells, tables, keep_unlisted=True), tables["geo_labels"])
-    breakdowns = map(asc_nulls_last, dataset.key[len(AREA_YEAR) :])
-    rows = named.select(*dataset.key, "nace_code", "obs_value", "copies")
-    return sort_copies(rows, ["country_code", "year", "nace_code", *breakdowns, "obs_value"])
+    breakdowns = map(asc_nulls_last, dataset.breakdown_columns)
+    return sort_copies(_long_rows(dataset, tables), ["country_code", "year", "nace_code", *breakdowns, "obs_value"])
+
+
+def stacked_long_tables(datasets: Sequence[Dataset], tables: InputTables) -> DataFrame:
+    """The long tables of several datasets in one, unsorted, each row with its dataset's ``weight_type``."""
+
+    def with_type(dataset: Dataset) -> DataFrame:
+        weight_type = quote(resolve_type(dataset.weight_type))
+        return _long_rows(dataset, tables).selectExpr("*", f"{weight_type} AS weight_type")
+
+    stacked = stack_datasets({dataset.name: (with_type(dataset), dataset.breakdown_columns) for dataset in datasets})
+    return spell_out_copies(stacked)
 
 
 def own_weights(dataset: Dataset, tables: InputTables) -> DataFrame | None:
@@ -86,9 +101,9 @@ def wide_table(dataset: Dataset, tables: InputTables, weights: DataFrame | None
     values = _measured(dataset, _usable_cells(dataset, tables), tables)
     sectors = dataset.cells.sectors if dataset.has_fixed_columns else distinct_values(values, "nace_code", MAX_SECTORS)
     sources = column_sources(sectors)
-    pivot_key = ["cube_code", "geo", "year", *dataset.key[len(AREA_YEAR) :]]
+    pivot_key = ["cube_code", "geo", "year", *dataset.breakdown_columns]
     pivot = pivot_sectors(values, pivot_key, sources, {UNWEIGHTED: "obs_value * copies"})
-    pivot = name_areas(pivot, tables["geo_labels"])
+    pivot = name_areas(pivot, tables["geo_labels"], may_be_hot=False)
     if len(dataset.cells.cubes) > 1 and sources:
         columns = [sector_column(UNWEIGHTED, sector) for sector in sources]
         pivot = pivot.groupBy(*dataset.key).agg(*(expr(f"sum({column}) AS {column}") for column in columns))
@@ -103,9 +118,6 @@ def skipped_rows(datasets: Sequence[Dataset], cells: DataFrame) -> DataFrame:
     """The rows with a value that each ``dataset`` skips for a malformed period, found in one scan."""
     malformed = " OR ".join(dict.fromkeys(f"NOT {dataset.measure.valid_period}" for dataset in datasets))
     wanted = " OR ".join(dict.fromkeys(dataset.cells.condition for dataset in datasets))
-    skipped_by = ", ".join(
-        f"if({dataset.cells.condition} AND NOT {dataset.measure.valid_period}, {quote(dataset.name)}, NULL)"
-        for dataset in datasets
-    )
-    rows = cells.filter(f"({wanted}) AND obs_value IS NOT NULL AND ({malformed})")
-    return rows.selectExpr(f"explode(array_compact(array({skipped_by}))) AS dataset", *CELL_KEY, "obs_value")
+    skipped_by = {dataset.name: f"{dataset.cells.condition} AND NOT {dataset.measure.valid_period}" for dataset in datasets}
+    rows = cells.filter(f"({malformed}) AND ({wanted}) AND obs_value IS NOT NULL")
+    return rows.selectExpr(names_where(skipped_by), *CELL_KEY, "obs_value")

@@ -1,9 +1,10 @@
 """The definition of a dataset."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from sectorstats.codes import CONSTRUCTION, DIVISIONS, HORIZONTAL_SECTORS, ZERO_TYPE
+from sectorstats.functions import dim_code, dim_code_or, quote
 from sectorstats.operators.reshape import AREA_YEAR, UNWEIGHTED, WEIGHTED
 from sectorstats.operators.slicing import Slice
 from sectorstats.plans.measures import AS_PUBLISHED, Measure
@@ -21,6 +22,11 @@ class Breakdown:
     dimension: str
     code_list: str | None = None
 
+    @property
+    def code(self) -> str:
+        """The SQL expression for a cell's code."""
+        return dim_code_or(self.dimension) if self.code_list else dim_code(self.dimension)
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -38,9 +44,13 @@ class Dataset:
     with_unweighted: bool = True
     display_headers: bool = False
 
+    @property
+    def breakdown_columns(self) -> list[str]:
+        return [breakdown.column for breakdown in self.breakdowns]
+
     @property
     def key(self) -> list[str]:
-        return [*AREA_YEAR, *(breakdown.column for breakdown in self.breakdowns)]
+        return [*AREA_YEAR, *self.breakdown_columns]
 
     @property
     def measures(self) -> list[str]:
@@ -69,6 +79,12 @@ class Dataset:
         return replace(self, cells=self.cells.narrowed(**dims))
 
 
+def names_where(conditions: Mapping[str, str]) -> str:
+    """The SQL generator that gives a cell a row, with ``dataset``, for each name whose condition it meets."""
+    names = ", ".join(f"if({condition}, {quote(name)}, NULL)" for name, condition in conditions.items())
+    return f"explode(array_compact(array({names}))) AS dataset"
+
+
 def read_by_any(datasets: Sequence[Dataset]) -> str:
     """The SQL condition for the cells that one of these datasets reads."""
     return " OR ".join(dict.fromkeys(cells.condition for dataset in datasets for cells in dataset.slices))

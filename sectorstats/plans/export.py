@@ -10,7 +10,8 @@ from sectorstats.plans.publish import DatasetStore
 from sectorstats.session import run_together
 from sectorstats.storage import TableFolder
 from sectorstats.storage.csv_export import CsvExport
-from sectorstats.weights.store import WeightStore, in_reading_order
+from sectorstats.weights.matrix import MATRIX_KEY
+from sectorstats.weights.store import WeightStore
 
 
 def export_table(output: TableFolder, name: str, rows: DataFrame) -> CsvExport:
@@ -25,6 +26,6 @@ def export_output(output: TableFolder) -> dict[str, str]:
     tables = {name: wide.orderBy(*key_of(wide)) for name, wide in DatasetStore(output).read_all().items()}
     tables |= {f"indicators/{name}": rows for name, rows in output.folder("indicators").read_all().items()}
     if (weights := WeightStore(output)).exists():
-        tables["weight_matrix"] = in_reading_order(weights.load()).drop("row_no")
+        tables["weight_matrix"] = weights.load().orderBy(*MATRIX_KEY, "row_no").drop("row_no")
     exports = run_together(output.spark, *(partial(export_table, output, *table) for table in tables.items()))
     return {name: export.folder() for name, export in zip(tables, exports)}

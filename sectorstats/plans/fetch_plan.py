@@ -7,6 +7,7 @@ from pyspark.sql.functions import expr
 
 from sectorstats.functions import array_of, quote
 from sectorstats.plans.dataset import Dataset
+from sectorstats.session import spread
 
 # Trade cubes have this prefix and are served by the second endpoint.
 _COMEXT_PREFIX = "DS-"
@@ -46,7 +47,7 @@ def plan_requests(datasets: Sequence[Dataset], code_labels: DataFrame, areas: Da
     if areas is not None:
         names_areas = "exists(params, p -> p.dim = 'geo')"
         to_split = slices.filter(f"NOT {names_areas}").agg(expr("collect_list(struct(*))")).scalar()
-        per_area = areas.select("geo", to_split.alias("slices")).selectExpr("geo", "inline(slices)")
+        per_area = spread(areas.select("geo")).select("geo", to_split.alias("slices")).selectExpr("geo", "inline(slices)")
         with_area = "array_append(params, named_struct('dim', 'geo', 'code', geo)) AS params"
         slices = per_area.selectExpr("cube_code", "nace_codes", with_area).union(slices.filter(names_areas))
     return slices.selectExpr(

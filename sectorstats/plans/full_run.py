@@ -15,7 +15,7 @@ from sectorstats.sources.tables import InputTables
 from sectorstats.storage import TableFolder, scratch_folder
 from sectorstats.weights.lookup import no_weights, weights_by_name_or_code
 from sectorstats.weights.matrix import build_matrix, refresh_matrix
-from sectorstats.weights.store import WeightStore, in_reading_order
+from sectorstats.weights.store import WeightStore
 
 log = logging.getLogger(__name__)
 
@@ -43,13 +43,13 @@ def settle_weights(tables: InputTables, output: TableFolder, edited_matrix: Data
     if edited_matrix is None and store.exists() and not store.is_as_built():
         edited_matrix = store.load()
     if edited_matrix is not None:
-        refreshed = store.save(in_reading_order(refresh_matrix(edited_matrix)))
+        refreshed = store.save(refresh_matrix(edited_matrix))
         return weights_by_name_or_code(refreshed, order=["country_code IS NULL", "country_code"])
 
     if store.exists():
         built = store.load()
     elif "weight_shares" in tables:
-        built = store.save(in_reading_order(build_matrix(tables["weight_shares"], tables["areas"])), as_built=True)
+        built = store.save(build_matrix(tables["weight_shares"], tables["areas"]), as_built=True)
     else:
         log.warning("there is neither a weight matrix nor weight shares; horizontal sectors will weigh 0")
         return no_weights(tables.spark)

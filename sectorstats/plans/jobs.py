@@ -5,24 +5,27 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sectorstats.codes import SHARE_TYPES
 from sectorstats.functions import count_true, quote
 from sectorstats.indicators.processors import Processor
-from sectorstats.operators.headers import with_headers, without_headers
+from sectorstats.operators.headers import without_headers
 from sectorstats.operators.ordering import number_csv_records, number_saved_rows
-from sectorstats.operators.reshape import sector_column, sectors_of, stack_sectors, stack_totals, value_cells
+from sectorstats.operators.reshape import sector_column, sectors_of, stack_sectors, stack_totals, to_wide, value_cells
 from sectorstats.operators.slicing import Slice
 from sectorstats.plans import catalog
-from sectorstats.plans.build import long_table, wide_table
+from sectorstats.plans.build import long_table, stacked_long_tables, wide_table
 from sectorstats.plans.dataset import Breakdown, Dataset
 from sectorstats.plans.dataset_jobs import publish_dataset
 from sectorstats.plans.export import export_table
 from sectorstats.plans.fetch_plan import plan_requests
 from sectorstats.plans.full_run import full_run
-from sectorstats.plans.publish import DatasetStore
-from sectorstats.plans.refresh import refresh_dataset
+from sectorstats.plans.publish import DatasetStore, staged_by_cube
+from sectorstats.plans.refresh import refresh_dataset, revisions_per_dataset
 from sectorstats.sources.requests import ENDPOINT, query_string
 from sectorstats.sources.tables import InputTables
-from sectorstats.storage import output_folder
+from sectorstats.storage import materialized, output_folder, work_folder
+from sectorstats.weights.apply import weigh_by_shares, weigh_long
+from sectorstats.weights.shares import weights_from_shares
 
 # A dataset outside the catalog. It lists no sectors, so each well-formed one that occurs gets columns.
 TRADE = Dataset(
@@ -89,6 +92,22 @@ def standardize_long(
     return number_saved_rows(saved).selectExpr("position AS row_no", *saved.columns)
 
 
+def weighted_long_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All built-in datasets in long form with their weights; a missing weight is null here, not 0."""
+    tables = staged_by_cube(InputTables(spark, data_dir), catalog.DATASETS, work_folder(spark, "cells"))
+    types = [kind for kind in SHARE_TYPES if any(dataset.weight_type == kind for dataset in catalog.DATASETS)]
+    long = stacked_long_tables(catalog.DATASETS, tables)
+    return weigh_by_shares(long, tables["weight_shares"], tables["areas"], types, geo="country_code")
+
+
+def reshape_to_wide(spark: SparkSession, data_dir: str, dataset: Dataset = catalog.ENTERPRISES_BY_SIZE) -> DataFrame:
+    """A dataset's long table weighted and reshaped step by step, as a long table from any source can be."""
+    tables = InputTables(spark, data_dir)
+    weights = weights_from_shares(tables["weight_shares"], tables["areas"])
+    weighted = weigh_long(materialized(long_table(dataset, tables)), weights, dataset.weight_type, geo="country_code")
+    return to_wide(weighted, dataset.breakdown_columns, dataset.unit)
+
+
 def dataset_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dataset: Dataset = catalog.EMPLOYMENT_BY_AGE_SEX
 ) -> DataFrame:
@@ -115,6 +134,11 @@ def revision_refresh(
     return refresh_dataset(dataset, tables, output)
 
 
+def stale_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The built-in datasets whose cells have been revised, which a restart would reuse all the same."""
+    return revisions_per_dataset(catalog.DATASETS, InputTables(spark, data_dir)["cell_revisions"])
+
+
 def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests, one per slice and area, that fetch everything that the built-in datasets read."""
     tables = InputTables(spark, data_dir)

@@ -8,7 +8,8 @@ from pyspark.sql.functions import expr
 from sectorstats.codes import AGGREGATE_GEO
 from sectorstats.functions import is_year, quote, round_half_even, starts_with_year
 from sectorstats.operators.annual import YEARLY_MEAN
-from sectorstats.operators.areas import only_members
+from sectorstats.operators.areas import members, only_members
+from sectorstats.operators.joins import matching
 from sectorstats.operators.ratios import percentages_of
 from sectorstats.operators.slicing import Slice, yearly_values
 from sectorstats.sources.tables import InputTables
@@ -63,7 +64,7 @@ class ShareOfAggregate(Measure):
 
     def apply(self, values: DataFrame, tables: InputTables) -> DataFrame:
         aggregate = values.filter(f"geo = {quote(self.aggregate_geo)}")
-        return percentages_of(only_members(values, tables["areas"]), aggregate, ["year", "nace_code"])
+        return percentages_of(matching(values, members(tables["areas"]), ["geo"]), aggregate, ["year", "nace_code"])
 
 
 class ShareOfGdp(Measure):

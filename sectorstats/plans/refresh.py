@@ -1,16 +1,36 @@
 """Bringing a saved dataset up to date after source revisions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
 
 from sectorstats.functions import count_true, year_of
-from sectorstats.operators.reshape import UNWEIGHTED, WEIGHTED, sector_column, sectors_of
-from sectorstats.operators.revisions import merge_revisions
+from sectorstats.operators.joins import matching
+from sectorstats.operators.reshape import UNWEIGHTED, WEIGHTED, if_unweighted, sector_column, sectors_of
+from sectorstats.operators.revisions import merge_revisions, winning_revisions
 from sectorstats.plans.build import wide_table
-from sectorstats.plans.dataset import Dataset, read_by_any
+from sectorstats.plans.dataset import Dataset, names_where, read_by_any
 from sectorstats.plans.publish import DatasetStore
 from sectorstats.session import run_together
 from sectorstats.sources.tables import InputTables
-from sectorstats.storage import SavedTable, TableFolder, scratch_folder
+from sectorstats.storage import TableFolder, materialized, scratch_folder
+
+
+def revisions_per_dataset(datasets: Sequence[Dataset], revisions: DataFrame) -> DataFrame:
+    """For each dataset that reads a revised cell: how many, in how many areas, and the latest release."""
+    read_by = {dataset.name: read_by_any([dataset]) for dataset in datasets}
+    return (
+        winning_revisions(revisions.filter(read_by_any(datasets)))
+        .selectExpr("geo", "obs_value", "released_at", names_where(read_by))
+        .groupBy("dataset")
+        .agg(
+            expr("count(*) AS n_cells"),
+            expr("count_if(obs_value IS NULL) AS n_withdrawn"),
+            expr("count(DISTINCT geo) AS n_geos"),
+            expr("date(max(released_at)) AS last_release_day"),
+        )
+    )
 
 
 def changed_rows(dataset: Dataset, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -25,7 +45,7 @@ def changed_rows(dataset: Dataset, old: DataFrame, new: DataFrame) -> DataFrame:
             *dataset.key,
             f"array({values}) AS {name}",
             f"total_weighted AS {name}_weighted",
-            f"{'total_unweighted' if dataset.with_unweighted else 'double(NULL)'} AS {name}_unweighted",
+            f"{if_unweighted(wide, 'total_unweighted')} AS {name}_unweighted",
         )
 
     n_changed = count_true(f"NOT old[{index}] <=> new[{index}]" for index in range(len(sectors)))
@@ -54,13 +74,13 @@ def refresh_dataset(
     cells, revisions = (tables[name].filter(read_by_any([dataset])) for name in ("observations", "cell_revisions"))
     if dataset.measure.is_local and dataset.has_fixed_columns:
         revised = revisions.selectExpr("geo", f"{year_of()} AS year").distinct()
-        cells = cells.selectExpr("*", f"{year_of()} AS year").join(revised, ["geo", "year"], "left_semi")
+        cells = matching(cells.selectExpr("*", f"{year_of()} AS year"), revised, ["geo", "year"])
         revised = revised.withColumnRenamed("geo", "country_code")
         old, kept = (old.join(revised, revised.columns, how) for how in ("left_semi", "left_anti"))
 
     recomputed = wide_table(dataset, tables.replace(observations=merge_revisions(cells, revisions)), weights)
     with scratch_folder(tables.spark, "recomputed") as scratch:
-        new = SavedTable(tables.spark, scratch).save(recomputed)
+        new = materialized(recomputed, scratch)
         changes, _ = run_together(
             tables.spark,
             lambda: output.folder("changes").table(dataset.name).save(changed_rows(dataset, old, new)),

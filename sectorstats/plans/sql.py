@@ -1,12 +1,13 @@
 """What the dataset jobs return, stated independently in DuckDB SQL. The tests compare the two.
 
-Nothing here is taken from the catalog, so a slip in a definition shows. A dataset's statement reads
+Nothing here is taken from the catalog, so a slip in a definition shows. A dataset's statements read
 ``cells``, ``labels`` and ``weights``, which ``over`` binds.
 """
 
-from typing import NamedTuple
+from collections.abc import Callable
 
 from sectorstats.operators.sql import (
+    CELL,
     EXACT_MEAN,
     HAS_SIZE_CLASSES,
     HORIZONTAL,
@@ -24,168 +25,207 @@ from sectorstats.operators.sql import (
     sector_in,
 )
 from sectorstats.sources.sql import NEWEST_CELLS, NEWEST_LABELS
-from sectorstats.weights.sql import SHARE_WEIGHTS
+from sectorstats.weights.sql import BUILT_MATRIX, SHARE_WEIGHTS
 
 SECTORS = sorted(f"{HORIZONTAL} C31 F M71 N81".lower().split())
-_PERSONS = "round_even(obs_value * 1000, 0)"
+_ALL = " ".join(SECTORS).upper()
+_IS_CORE = sector_in("C31 F M71 N81", "sector")
 _SEX = ("sex", "sex")
+_INNOVATION_SIZE = ("sizeclas", "innovation_size")
 
 
-class Wide(NamedTuple):
-    statement: str
-    breakdowns: list[str]
+def over(statement: str, cells="FROM observations", labels="FROM geo_labels", weights=SHARE_WEIGHTS) -> str:
+    return f"WITH cells AS ({cells}), labels AS ({labels}), weights AS ({weights}) SELECT * FROM ({statement})"
 
 
-def over(statement: str, cells: str = "FROM observations", labels: str = "FROM geo_labels", weights: str = SHARE_WEIGHTS) -> str:
-    return f"WITH cells AS ({cells}), labels AS ({labels}), weights AS ({weights}) SELECT * FROM ({statement})"
+def _yearly(value: str = "obs_value") -> str:
+    """A measure: it turns the cells ``taken`` into cube_code, dims, nace_r2, geo, year and value."""
+    return f"SELECT cube_code, dims, nace_r2, geo, {YEAR} AS year, {value} AS value FROM taken WHERE {YEARLY_VALUE}"
 
 
-def _wide(values: str, unit: str, weight_type: str = "other", breakdowns: tuple[str, ...] = ()) -> Wide:
-    """Weight and pivot rows of cube_code, geo, year, the breakdowns, nace_r2 and value."""
-    key = ", ".join(["country_code", "country_name", "year", *breakdowns])
-    columns = ", ".join(
-        f"max({measure}) FILTER (sector = '{sector.upper()}') AS {measure}_{sector}"
-        for sector in SECTORS
-        for measure in ("weighted", "unweighted")
-    )
-    statement = f"""
-        WITH sums AS (
-            SELECT {key}, sector, sum(value) AS unweighted
-            FROM (SELECT *, geo AS country_code, coalesce(geo_label, geo) AS country_name, if({IS_DIVISION}, 'F', nace_r2) AS sector
-                  FROM ({values}) LEFT JOIN labels USING (cube_code, geo))
-            GROUP BY ALL),
-        weighted_sums AS (
-            SELECT sums.*, CASE WHEN {sector_in("C31 F M71 N81", "sector")} THEN unweighted
-                                WHEN weight != 0 THEN unweighted * weight ELSE 0 END AS weighted
-            FROM sums LEFT JOIN (FROM weights WHERE weight_type = '{weight_type}') w
-              ON w.geo = country_code AND w.year = sums.year AND horizontal_code = sector)
-        SELECT {key}, {columns}, sum(weighted) AS total_weighted, sum(unweighted) AS total_unweighted, '{unit}' AS unit
-        FROM weighted_sums GROUP BY {key}"""
-    return Wide(statement, list(breakdowns))
-
-
-def _plain(where: str, unit: str, weight_type: str = "other", value: str = "obs_value", **breakdowns: tuple[str, str]) -> Wide:
-    """A dataset of yearly values. A breakdown is given as column=(dimension, code list)."""
-    labels = "".join(
-        f""" JOIN (SELECT code, code_label AS {column} FROM code_labels WHERE code_list = '{code_list}') {column}_list
-               ON {column}_list.code = {dim(dimension)}"""
-        for column, (dimension, code_list) in breakdowns.items()
-    )
-    columns = ", ".join(["cube_code", "geo", "nace_r2", *breakdowns])
-    values = f"SELECT {columns}, {YEAR} AS year, {value} AS value FROM cells {labels} WHERE {where} AND {YEARLY_VALUE}"
-    return _wide(values, unit, weight_type, tuple(breakdowns))
+def _share_of(wholes: str, on: str) -> str:
+    return f"""
+        SELECT parts.* REPLACE (if(
+            whole = 0, sign(value) * 'inf'::DOUBLE,
+            round_even(value / nullif(whole, 0) * 100 * 10000, 0) / 10000) AS value)
+        FROM ({_yearly()} AND geo IN {MEMBERS}) parts
+        JOIN (SELECT *, {YEAR} AS year, obs_value AS whole FROM {wholes} AND {YEARLY_VALUE}) USING ({on})
+        WHERE NOT (parts.value = 0 AND whole = 0)"""
 
 
-def _cells(cube: str, pairs: str, sectors: str = "F") -> str:
-    return f"cube_code = '{cube}' AND {sector_in(sectors)} AND {holds(*pairs.split())}"
+_PERSONS = _yearly("round_even(obs_value * 1000, 0)")
+_MILLIONS = _yearly("round_even(obs_value / 1000 * 100, 0) / 100")
+_MEAN = f"""
+    SELECT cube_code, '' AS dims, nace_r2, geo, {YEAR} AS year, {EXACT_MEAN} AS value
+    FROM taken WHERE regexp_matches(time_period, '^[0-9]{{4}}') GROUP BY ALL"""
 
 
-def _turnover_share(wholes: str, on: str) -> Wide:
-    share = "if(whole = 0, sign(part) * 'inf'::DOUBLE, round_even(part / nullif(whole, 0) * 100 * 10000, 0) / 10000)"
-    values = f"""
-        SELECT parts.cube_code, parts.geo, year, parts.nace_r2, {share} AS value
-        FROM (SELECT *, {YEAR} AS year, obs_value AS part FROM cells WHERE {IS_TURNOVER} AND {YEARLY_VALUE} AND geo IN {MEMBERS}) parts
-        JOIN (SELECT *, {YEAR} AS year, obs_value AS whole FROM cells WHERE {wholes} AND {YEARLY_VALUE}) USING ({on})
-        WHERE NOT (part = 0 AND whole = 0)"""
-    return _wide(values, "Percentage", "turnover")
+class _Dataset:
+    """The statements of one dataset. A breakdown is given as column=(dimension, code list)."""
 
+    def __init__(self, where, unit, weight_type="other", measure=_yearly(), **breakdowns):
+        self.where, self.unit, self.weight_type = where, unit, weight_type
+        self.measure, self.breakdowns = measure, breakdowns
+
+    def _labelled(self, taken: str) -> str:
+        labels = "".join(
+            f", (SELECT code_label FROM code_labels WHERE code_list = '{listed}' AND code = {dim(name)}) AS {column}"
+            for column, (name, listed) in self.breakdowns.items()
+        )
+        return f"""
+            WITH given AS (SELECT {CELL}, obs_value FROM cells WHERE {self.where} AND obs_value IS NOT NULL),
+            taken AS ({taken})
+            SELECT geo AS country_code, coalesce(geo_label, geo) AS country_name, year, nace_r2, value {labels}
+            FROM ({self.measure}) LEFT JOIN labels USING (cube_code, geo)"""
+
+    def long(self) -> str:
+        rows = self._labelled(f"""
+            FROM given UNION ALL
+            SELECT cube_code, dims, 'F', geo, time_period, sum(division ORDER BY nace_r2)
+            FROM (SELECT {CELL}, sum(obs_value) AS division FROM given WHERE {IS_DIVISION} GROUP BY ALL)
+            GROUP BY ALL""")
+        return f"SELECT *, '{self.weight_type}' AS weight_type FROM ({rows})"
+
+    def wide(self) -> str:
+        key = ", ".join(["country_code", "country_name", "year", *self.breakdowns])
+        columns = ", ".join(
+            f"max({measure}) FILTER (sector = '{sector.upper()}') AS {measure}_{sector}"
+            for sector in SECTORS
+            for measure in ("weighted", "unweighted")
+        )
+        return f"""
+            WITH sums AS (
+                SELECT {key}, if({IS_DIVISION}, 'F', nace_r2) AS sector, sum(value) AS unweighted
+                FROM ({self._labelled("FROM given")}) WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL),
+            weighted_sums AS (
+                SELECT sums.*,
+                       CASE WHEN {_IS_CORE} THEN unweighted WHEN weight != 0 THEN unweighted * weight ELSE 0 END AS weighted
+                FROM sums LEFT JOIN (FROM weights WHERE weight_type = '{self.weight_type}') w
+                  ON w.geo = country_code AND w.year = sums.year AND horizontal_code = sector)
+            SELECT {key}, {columns},
+                   sum(weighted) AS total_weighted, sum(unweighted) AS total_unweighted, '{self.unit}' AS unit
+            FROM weighted_sums GROUP BY {key}"""
+
+
+def _cells(cube: str, pairs: str, sectors: str = "F") -> str:
+    return f"cube_code = '{cube}' AND {sector_in(sectors)} AND {holds(*pairs.split())}"
 
-_ALL = " ".join(SECTORS).upper()
-_YEARLY_PRODUCTION = f"""
-    SELECT cube_code, geo, {YEAR} AS year, nace_r2, {EXACT_MEAN} AS value FROM cells
-    WHERE {IS_PRODUCTION} AND obs_value IS NOT NULL AND regexp_matches(time_period, '^[0-9]{{4}}') GROUP BY ALL"""
+
+_FDI = "stk_flow=NI fdi_item=DI__D__F currency=MIO_EUR counterp=IMM entity=TOTAL partner=WRL_REST"
+_OF_ENTERPRISES = ("Percentage of enterprises", "enterprises")
+_OF_PERSONS = ("Persons", "persons_employed", _PERSONS)
 
 _DATASETS = {
-    "employment_by_sex": _plain(f"{IS_EMPLOYMENT} AND {holds('age=Y_GE15')}", "Persons", "persons_employed", _PERSONS, sex=_SEX),
-    "employment_by_age_sex": _plain(IS_EMPLOYMENT, "Persons", "persons_employed", _PERSONS, sex=_SEX, age=("age", "age")),
-    "turnover": _plain(IS_TURNOVER, "EUR million", "turnover"),
-    "enterprises_by_size": _plain(
+    "employment_by_sex": _Dataset(f"{IS_EMPLOYMENT} AND {holds('age=Y_GE15')}", *_OF_PERSONS, sex=_SEX),
+    "employment_by_age_sex": _Dataset(IS_EMPLOYMENT, *_OF_PERSONS, sex=_SEX, age=("age", "age")),
+    "turnover": _Dataset(IS_TURNOVER, "EUR million", "turnover"),
+    "enterprises_by_size": _Dataset(
         f"{HAS_SIZE_CLASSES} AND {holds('indic_sb=V11110')}", "Number", "enterprises", size_class=("size_emp", "size")
     ),
-    "training_participation": _plain(_cells("trng_lfs_08b", "unit=PC"), "Percentage", sex=_SEX, age=("age", "age_training")),
-    "rd_expenditure": _plain(_cells("rd_e_berdindr2", "unit=MIO_EUR", "C25 C28 C31 C33 F M71 M72 N77 N78 N81"), "EUR million"),
-    "hours_worked": _plain(_cells("lfsa_ewhun2", "unit=HR wstatus=EMP worktime=TOTAL age=Y_GE15 sex=T"), "Hours"),
-    "fdi_inward": _plain(
-        _cells("bop_fdi6_pos", "stk_flow=NI fdi_item=DI__D__F currency=MIO_EUR counterp=IMM entity=TOTAL partner=WRL_REST"),
-        "EUR million",
+    "training_participation": _Dataset(
+        _cells("trng_lfs_08b", "unit=PC"), "Percentage", sex=_SEX, age=("age", "age_training")
+    ),
+    "rd_expenditure": _Dataset(
+        _cells("rd_e_berdindr2", "unit=MIO_EUR", "C25 C28 C31 C33 F M71 M72 N77 N78 N81"), "EUR million"
+    ),
+    "hours_worked": _Dataset(_cells("lfsa_ewhun2", "unit=HR wstatus=EMP worktime=TOTAL age=Y_GE15 sex=T"), "Hours"),
+    "fdi_inward": _Dataset(_cells("bop_fdi6_pos", _FDI), "EUR million"),
+    "investment_per_person": _Dataset(
+        _cells("nama_10_cp_a21", "na_item=NCS_EMP asset10=N11N unit=I20"), "Index (2020=100)"
     ),
-    "investment_per_person": _plain(_cells("nama_10_cp_a21", "na_item=NCS_EMP asset10=N11N unit=I20"), "Index (2020=100)"),
-    "ip_investment": _plain(_cells("nama_10_a64_p5", "na_item=P51G asset10=N117G unit=CP_MEUR"), "EUR million"),
-    "education_level": _plain(
+    "ip_investment": _Dataset(_cells("nama_10_a64_p5", "na_item=P51G asset10=N117G unit=CP_MEUR"), "EUR million"),
+    "education_level": _Dataset(
         _cells("edat_lfs_9910", "unit=PC age=Y25-64"), "Percentage", sex=_SEX, education_level=("isced11", "education")
     ),
-    "temporary_employment": _plain(_cells("lfsa_etgan2", "age=Y_GE15 unit=THS_PER"), "Persons", value=_PERSONS, sex=_SEX),
-    "hazardous_waste": _plain(_cells("env_wasgen", "hazard=HAZ waste=TOTAL unit=T"), "Tonnes"),
-    "ict_usage": _plain(_cells("isoc_r_ci_cm_pn2", "unit=PC_EMP indic_is=P_IUSE size_emp=GE10"), "Percentage"),
-    "internet_access": _plain(
-        _cells("isoc_r_ci_in_en2", "unit=PC_ENT"), "Percentage of enterprises", internet_access=("indic_is", "internet")
+    "temporary_employment": _Dataset(_cells("lfsa_etgan2", "age=Y_GE15 unit=THS_PER"), *_OF_PERSONS, sex=_SEX),
+    "hazardous_waste": _Dataset(_cells("env_wasgen", "hazard=HAZ waste=TOTAL unit=T"), "Tonnes"),
+    "ict_usage": _Dataset(_cells("isoc_r_ci_cm_pn2", "unit=PC_EMP indic_is=P_IUSE size_emp=GE10"), "Percentage"),
+    "internet_access": _Dataset(
+        _cells("isoc_r_ci_in_en2", "unit=PC_ENT"), *_OF_ENTERPRISES, internet_access=("indic_is", "internet")
     ),
-    "ai_usage": _plain(_cells("isoc_r_eb_ain2", "unit=PC_ENT"), "Percentage of enterprises", ai_usage=("indic_is", "ai")),
-    "data_analytics": _plain(_cells("isoc_eb_dan2", "unit=PC_ENT indic_is=E_DAOWN"), "Percentage of enterprises"),
-    "innovation_expenditure": _plain(
+    "ai_usage": _Dataset(_cells("isoc_r_eb_ain2", "unit=PC_ENT"), *_OF_ENTERPRISES, ai_usage=("indic_is", "ai")),
+    "data_analytics": _Dataset(_cells("isoc_eb_dan2", "unit=PC_ENT indic_is=E_DAOWN"), *_OF_ENTERPRISES),
+    "innovation_expenditure": _Dataset(
         _cells("inn_cis13_exp", "unit=THS_EUR expend=INN", _ALL),
         "EUR million",
-        value="round_even(obs_value / 1000 * 100, 0) / 100",
-        size_class=("sizeclas", "innovation_size"),
+        measure=_MILLIONS,
+        size_class=_INNOVATION_SIZE,
     ),
-    "innovation_expenditure_pct": _plain(
+    "innovation_expenditure_pct": _Dataset(
         _cells("inn_cis13_exp", "unit=PC_EXP expend=INN", _ALL),
         "Percentage of total expenditure",
-        size_class=("sizeclas", "innovation_size"),
+        size_class=_INNOVATION_SIZE,
+    ),
+    "production_index": _Dataset(IS_PRODUCTION, "Index (2021=100)", measure=_MEAN),
+    "fats_value_added": _Dataset(
+        _cells("fats_activ", "indic_sbs=AV_MEUR", "C28 C33 F M72 N77"),
+        "EUR million",
+        controlling_country=("c_ctrl", "control"),
+    ),
+    "turnover_share_eu": _Dataset(
+        IS_TURNOVER, "Percentage", "turnover", _share_of("taken WHERE geo = 'EU27_2020'", "year, nace_r2")
     ),
-    "production_index": _wide(_YEARLY_PRODUCTION, "Index (2021=100)"),
-    "fats_value_added": _plain(
-        _cells("fats_activ", "indic_sbs=AV_MEUR", "C28 C33 F M72 N77"), "EUR million", controlling_country=("c_ctrl", "control")
+    "turnover_share_gdp": _Dataset(
+        IS_TURNOVER, "Percentage", "turnover", _share_of(f"cells WHERE {IS_GDP}", "geo, year")
     ),
-    "turnover_share_eu": _turnover_share(f"{IS_TURNOVER} AND geo = 'EU27_2020'", "year, nace_r2"),
-    "turnover_share_gdp": _turnover_share(IS_GDP, "geo, year"),
 }
 
-EMPLOYMENT_BY_SEX = over(_DATASETS["employment_by_sex"].statement)
-EMPLOYMENT_BY_AGE_SEX = over(_DATASETS["employment_by_age_sex"].statement)
-TURNOVER = over(_DATASETS["turnover"].statement)
-ENTERPRISES_BY_SIZE = over(_DATASETS["enterprises_by_size"].statement)
-TRAINING_PARTICIPATION = over(_DATASETS["training_participation"].statement)
-RD_EXPENDITURE = over(_DATASETS["rd_expenditure"].statement)
-HOURS_WORKED = over(_DATASETS["hours_worked"].statement)
-FDI_INWARD = over(_DATASETS["fdi_inward"].statement)
-INVESTMENT_PER_PERSON = over(_DATASETS["investment_per_person"].statement)
-IP_INVESTMENT = over(_DATASETS["ip_investment"].statement)
-EDUCATION_LEVEL = over(_DATASETS["education_level"].statement)
-TEMPORARY_EMPLOYMENT = over(_DATASETS["temporary_employment"].statement)
-HAZARDOUS_WASTE = over(_DATASETS["hazardous_waste"].statement)
-ICT_USAGE = over(_DATASETS["ict_usage"].statement)
-INTERNET_ACCESS = over(_DATASETS["internet_access"].statement)
-AI_USAGE = over(_DATASETS["ai_usage"].statement)
-DATA_ANALYTICS = over(_DATASETS["data_analytics"].statement)
-INNOVATION_EXPENDITURE = over(_DATASETS["innovation_expenditure"].statement)
-INNOVATION_EXPENDITURE_PCT = over(_DATASETS["innovation_expenditure_pct"].statement)
-PRODUCTION_INDEX = over(_DATASETS["production_index"].statement)
-FATS_VALUE_ADDED = over(_DATASETS["fats_value_added"].statement)
-TURNOVER_SHARE_EU = over(_DATASETS["turnover_share_eu"].statement)
-TURNOVER_SHARE_GDP = over(_DATASETS["turnover_share_gdp"].statement)
-
-
-def _stacked(values: str) -> str:
-    def aligned(name: str, wide: Wide) -> str:
-        first, second, *_ = *wide.breakdowns, "''", "''"
+EMPLOYMENT_BY_SEX = over(_DATASETS["employment_by_sex"].wide())
+EMPLOYMENT_BY_AGE_SEX = over(_DATASETS["employment_by_age_sex"].wide())
+TURNOVER = over(_DATASETS["turnover"].wide())
+ENTERPRISES_BY_SIZE = over(_DATASETS["enterprises_by_size"].wide())
+TRAINING_PARTICIPATION = over(_DATASETS["training_participation"].wide())
+RD_EXPENDITURE = over(_DATASETS["rd_expenditure"].wide())
+HOURS_WORKED = over(_DATASETS["hours_worked"].wide())
+FDI_INWARD = over(_DATASETS["fdi_inward"].wide())
+INVESTMENT_PER_PERSON = over(_DATASETS["investment_per_person"].wide())
+IP_INVESTMENT = over(_DATASETS["ip_investment"].wide())
+EDUCATION_LEVEL = over(_DATASETS["education_level"].wide())
+TEMPORARY_EMPLOYMENT = over(_DATASETS["temporary_employment"].wide())
+HAZARDOUS_WASTE = over(_DATASETS["hazardous_waste"].wide())
+ICT_USAGE = over(_DATASETS["ict_usage"].wide())
+INTERNET_ACCESS = over(_DATASETS["internet_access"].wide())
+AI_USAGE = over(_DATASETS["ai_usage"].wide())
+DATA_ANALYTICS = over(_DATASETS["data_analytics"].wide())
+INNOVATION_EXPENDITURE = over(_DATASETS["innovation_expenditure"].wide())
+INNOVATION_EXPENDITURE_PCT = over(_DATASETS["innovation_expenditure_pct"].wide())
+PRODUCTION_INDEX = over(_DATASETS["production_index"].wide())
+FATS_VALUE_ADDED = over(_DATASETS["fats_value_added"].wide())
+TURNOVER_SHARE_EU = over(_DATASETS["turnover_share_eu"].wide())
+TURNOVER_SHARE_GDP = over(_DATASETS["turnover_share_gdp"].wide())
+
+
+def _stacked(form: Callable[[_Dataset], str], values: str) -> str:
+    def aligned(name: str, dataset: _Dataset) -> str:
+        first, second, *_ = *dataset.breakdowns, "''", "''"
         return f"""
-            SELECT '{name}' AS dataset, country_code, country_name, year, {first} AS breakdown_1, {second} AS breakdown_2,
-                   {values}, unit
-            FROM ({wide.statement})"""
+            SELECT '{name}' AS dataset, country_code, country_name, year,
+                   {first} AS breakdown_1, {second} AS breakdown_2, {values}
+            FROM ({form(dataset)})"""
 
-    return " UNION ALL ".join(aligned(name, wide) for name, wide in _DATASETS.items())
+    return " UNION ALL ".join(aligned(*entry) for entry in _DATASETS.items())
 
 
-ROW_TOTALS = _stacked("total_weighted, total_unweighted")
+ROW_TOTALS = _stacked(_Dataset.wide, "total_weighted, total_unweighted, unit")
 
-TOTALS_FROM_ANSWERS = over(ROW_TOTALS, f"FROM ({NEWEST_CELLS}) WHERE geo IS NOT NULL AND time_period IS NOT NULL", NEWEST_LABELS)
+TOTALS_FROM_ANSWERS = over(
+    ROW_TOTALS, f"FROM ({NEWEST_CELLS}) WHERE geo IS NOT NULL AND time_period IS NOT NULL", NEWEST_LABELS
+)
+
+_SECTOR_VALUES = f"""
+    unnest({_ALL.split()}) AS nace_code,
+    unnest([{", ".join(f"weighted_{sector}" for sector in SECTORS)}]) AS weighted,
+    unnest([{", ".join(f"unweighted_{sector}" for sector in SECTORS)}]) AS unweighted, unit"""
 
-_SECTOR_ROWS = _stacked(f"""
-    unnest({_ALL.split()}) AS nace_code, unnest([{", ".join(f"weighted_{sector}" for sector in SECTORS)}]) AS weighted,
-    unnest([{", ".join(f"unweighted_{sector}" for sector in SECTORS)}]) AS unweighted""")
+TIDY_DATASETS = over(f"FROM ({_stacked(_Dataset.wide, _SECTOR_VALUES)}) WHERE unweighted IS NOT NULL")
 
-TIDY_DATASETS = over(f"FROM ({_SECTOR_ROWS}) WHERE unweighted IS NOT NULL")
+WEIGHTED_LONG_DATASETS = over(f"""
+SELECT l.* EXCLUDE (nace_r2),
+       CASE WHEN {sector_in("C31 F F41 F42 F43 M71 N81")} THEN 'full' ELSE 'horizontal' END AS sector_class,
+       if(sector_class = 'full', 1, m.weight) AS weight, obs_value * if(sector_class = 'full', 1, m.weight) AS weighted_value
+FROM ({_stacked(_Dataset.long, "nace_r2, nace_r2 AS nace_code, value AS obs_value, weight_type")}) l
+LEFT JOIN (SELECT *, horizontal_code AS nace_code FROM ({BUILT_MATRIX})) m
+    USING (weight_type, country_code, year, nace_code)""")
 
 EXPORTED_RECORDS = f"""
 SELECT row_number() OVER (ORDER BY country_code, country_name, year, sex, age) AS record_no,
@@ -193,29 +233,32 @@ SELECT row_number() OVER (ORDER BY country_code, country_name, year, sex, age) A
        2 * ({" + ".join(f"(unweighted_{sector} IS NULL)::INT" for sector in SECTORS)}) AS empty_fields
 FROM ({EMPLOYMENT_BY_AGE_SEX})"""
 
+_N_CHANGED = " + ".join(f"(old.unweighted_{sector} IS DISTINCT FROM new.unweighted_{sector})::INT" for sector in SECTORS)
+
 REVISED_ROWS = f"""
 SELECT country_code, country_name, year, sex, age,
        CASE WHEN old.unit IS NULL THEN 'inserted' WHEN new.unit IS NULL THEN 'deleted' ELSE 'updated' END AS action,
-       {" + ".join(f"(old.unweighted_{s} IS DISTINCT FROM new.unweighted_{s})::INT" for s in SECTORS)} AS sectors_changed,
+       {_N_CHANGED} AS sectors_changed,
        old.total_weighted AS old_weighted, new.total_weighted AS new_weighted,
        old.total_unweighted AS old_unweighted, new.total_unweighted AS new_unweighted
-FROM ({EMPLOYMENT_BY_AGE_SEX}) old FULL JOIN ({over(_DATASETS["employment_by_age_sex"].statement, REVISED_CELLS)}) new
+FROM ({EMPLOYMENT_BY_AGE_SEX}) old FULL JOIN ({over(_DATASETS["employment_by_age_sex"].wide(), REVISED_CELLS)}) new
 USING (country_code, country_name, year, sex, age)
 WHERE sectors_changed > 0"""
 
-LONG_ENTERPRISES = f"""
-WITH taken AS (
-    SELECT cube_code, dims, geo, time_period, nace_r2, obs_value FROM observations
-    WHERE {HAS_SIZE_CLASSES} AND {holds("indic_sb=V11110")} AND {YEARLY_VALUE}),
-labelled AS (
-    SELECT geo AS country_code, coalesce(geo_label, geo) AS country_name, {YEAR} AS year, code_label AS size_class,
-           nace_r2 AS nace_code, obs_value
-    FROM (FROM taken UNION ALL
-          SELECT cube_code, dims, geo, time_period, 'F', sum(obs_value) FROM taken WHERE {IS_DIVISION} GROUP BY ALL)
-    LEFT JOIN geo_labels USING (cube_code, geo)
-    LEFT JOIN (FROM code_labels WHERE code_list = 'size') ON code = {dim("size_emp")})
-SELECT row_number() OVER (ORDER BY country_code, year, nace_code, size_class NULLS LAST, obs_value) AS row_no, *
-FROM labelled"""
+_READERS = [*((name, dataset.where) for name, dataset in _DATASETS.items()), ("turnover_share_gdp", IS_GDP)]
+
+REVISIONS_PER_DATASET = f"""
+WITH winners AS (
+    FROM cell_revisions QUALIFY row_number() OVER (PARTITION BY {CELL} ORDER BY released_at DESC, revision_id DESC) = 1)
+SELECT dataset, count(*) AS n_cells, count(*) FILTER (obs_value IS NULL) AS n_withdrawn,
+       count(DISTINCT geo) AS n_geos, max(released_at)::DATE AS last_release_day
+FROM ({" UNION ALL ".join(f"SELECT '{name}' AS dataset, * FROM winners WHERE {where}" for name, where in _READERS)})
+GROUP BY dataset"""
+
+LONG_ENTERPRISES = over(f"""
+SELECT row_number() OVER (ORDER BY country_code, year, nace_r2, size_class NULLS LAST, value) AS row_no,
+       country_code, country_name, year, size_class, nace_r2 AS nace_code, value AS obs_value
+FROM ({_DATASETS["enterprises_by_size"].long()})""")
 
 TRADE_CELLS = f"""
 WITH taken AS (
@@ -225,9 +268,10 @@ WITH taken AS (
     WHERE cube_code = 'DS-900101' AND {holds("unit=MIO_EUR")} AND flow IS NOT NULL AND {YEARLY_VALUE}
       AND regexp_full_match(nace_r2, '[A-Z][0-9]*')),
 sums AS (
-    SELECT country_code, country_name, year, flow, if({IS_DIVISION}, 'F', nace_r2) AS sector, sum(obs_value) AS unweighted
+    SELECT country_code, country_name, year, flow, if({IS_DIVISION}, 'F', nace_r2) AS sector,
+           sum(obs_value) AS unweighted
     FROM taken WHERE nace_r2 != 'F' OR NOT EXISTS (FROM taken WHERE {IS_DIVISION}) GROUP BY ALL),
-paired AS (SELECT *, if({sector_in("C31 F M71 N81", "sector")}, unweighted, 0) AS weighted FROM sums),
+paired AS (SELECT *, if({_IS_CORE}, unweighted, 0) AS weighted FROM sums),
 layout AS (
     SELECT sector, 3 + 2 * row_number() OVER (ORDER BY NOT {sector_in(_ALL, "sector")}, sector) AS first_column,
            ' value for NACE code ' || if(sector = 'F', 'F(F41,F42,F43)', sector) AS suffix

@@ -6,8 +6,10 @@ Repeated rows are merged before a series is looked at as a whole, so its size is
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from sectorstats.codes import CELL_KEY, SERIES_KEY
+from sectorstats.codes import BY_SERIES, CELL_KEY, SERIES_KEY
 from sectorstats.functions import double, is_year, year_of
+from sectorstats.operators.joins import matching
+from sectorstats.storage import materialized
 
 
 def coverage(cells: DataFrame) -> DataFrame:
@@ -16,7 +18,7 @@ def coverage(cells: DataFrame) -> DataFrame:
     return (
         cells.filter(is_year())
         .selectExpr(*SERIES_KEY, "obs_value", f"{year_of()} AS year")
-        .groupBy(*SERIES_KEY)
+        .groupBy(*BY_SERIES)
         .agg(
             expr("sort_array(collect_set(if(obs_value IS NULL, NULL, year))) AS filled"),
             expr("collect_set(if(obs_value IS NULL, year, NULL)) AS with_null"),
@@ -35,12 +37,16 @@ def coverage(cells: DataFrame) -> DataFrame:
 def outliers(cells: DataFrame, factor: float = 5.000001, min_cells: int = 4) -> DataFrame:
     """The positive cells that are more than ``factor`` times above or below the exact median of their series.
 
-    A repeated cell counts once, with its greatest value.
+    A repeated cell counts once, with its greatest value. Only a series whose extremes lie that far
+    apart can have such a cell, so a cheap first pass spares nearly all series the median.
     """
-    series = f"OVER (PARTITION BY {', '.join(SERIES_KEY)})"
+    positive = cells.filter("obs_value > 0")
+    extremes = positive.groupBy(*BY_SERIES).agg(expr(f"max(obs_value) > {double(factor)} * min(obs_value) AS far_apart"))
+    suspects = materialized(extremes.filter("far_apart"))
+    series = f"OVER (PARTITION BY {', '.join(BY_SERIES)})"
     far_off = f"obs_value > {double(factor)} * series_median OR obs_value * {double(factor)} < series_median"
     return (
-        cells.filter("obs_value > 0")
+        matching(positive, suspects, BY_SERIES)
         .groupBy(*CELL_KEY)
         .agg(expr("max(obs_value) AS obs_value"))
         .selectExpr("*", f"median(obs_value) {series} AS series_median", f"count(*) {series} AS n_cells")

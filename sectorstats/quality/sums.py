@@ -51,13 +51,22 @@ def check_totals(cells: DataFrame) -> DataFrame:
     members = [f"member_{number}" for number in numbers]
     return (
         under_totals(cells.filter("obs_value IS NOT NULL"))
-        .groupBy("cube_code", expr("total_dims AS dims"), "nace_r2", "geo", "time_period", "dimension", "n_members")
+        .groupBy("cube_code", "total_dims", "nace_r2", "geo", "time_period", "dimension", "n_members")
         .agg(
             expr("max(if(member_no = 0, obs_value, NULL)) AS published"),
             *(expr(f"max(if(member_no = {number}, obs_value, NULL)) AS member_{number}") for number in numbers),
         )
         .filter(f"{count_true(f'{member} IS NOT NULL' for member in members)} = n_members")
-        .selectExpr(f"* EXCEPT (n_members, {', '.join(members)})", f"{sum_present(members)} AS members_sum")
+        .selectExpr(
+            "cube_code",
+            "btrim(total_dims, ';') AS dims",
+            "nace_r2",
+            "geo",
+            "time_period",
+            "dimension",
+            "published",
+            f"{sum_present(members)} AS members_sum",
+        )
         .filter(_disagrees("members_sum", _MEMBER_SLACK))
     )
 

@@ -7,11 +7,12 @@ from sectorstats.codes import HORIZONTAL_SECTORS, SHARE_TYPES
 from sectorstats.functions import double, one_of, quote, tidy_codes
 from sectorstats.indicators.sector_figures import SECTOR_KEY, persons_by_sector
 from sectorstats.operators.areas import members, only_members
+from sectorstats.operators.joins import lookup_join
 from sectorstats.quality.cubes import QUANTILE_ACCURACY
 from sectorstats.weights.blend import STANDARD_BLEND, Blend
 from sectorstats.weights.lookup import WEIGHT_KEY, weights_by_code
 from sectorstats.weights.matrix import MATRIX_KEY
-from sectorstats.weights.shares import blended_shares, member_sums, share_years, with_earlier_years
+from sectorstats.weights.shares import blended_shares, grid_years, member_sums, with_earlier_years
 
 
 def audit_matrix(matrix: DataFrame, areas: DataFrame) -> DataFrame:
@@ -31,9 +32,9 @@ def audit_matrix(matrix: DataFrame, areas: DataFrame) -> DataFrame:
         .agg(expr("min(row_no) AS first_row_no"), expr("count(*) AS n_rows"))
         .filter("n_rows > 1")
     )
+    ranked = lookup_join(matrix, repeated_keys, MATRIX_KEY, "left")
     return (
-        matrix.join(repeated_keys, list(MATRIX_KEY), "left")
-        .join(members(areas, "country_code"), "country_code", "left")
+        lookup_join(ranked, members(areas, "country_code"), ["country_code"], "left")
         .selectExpr("*", f"{tidy_codes('primary_codes')} AS tidy")
         .selectExpr("row_no", "weight_type", f"stack({len(findings)}, {checks}) AS (finding, applies, suggestion)")
         .filter("applies")
@@ -65,7 +66,7 @@ def drift(
 def employment_coverage(cells: DataFrame, shares: DataFrame, areas: DataFrame, blend: Blend = STANDARD_BLEND) -> DataFrame:
     """The employment of each horizontal sector and year by the ``reason`` why it has a weight or has none."""
     weights = blended_shares(shares, ["persons_employed"], blend).toDF(*SECTOR_KEY, "weight")
-    covered_years = ", ".join(map(str, [*share_years(shares), blend.target_year]))
+    covered_years = ", ".join(map(str, grid_years(shares, blend)))
     reason = f"""CASE
         WHEN area_name IS NULL THEN 'not_member'
         WHEN year = {blend.target_year} THEN if(weight IS NULL, 'no_history', 'extrapolated')

@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 _AT_START = {
     "spark.ui.enabled": "false",
+    # Datasets of one shape share their generated code; the default cache is too small for a full run.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # The library gives no broadcast hints: labels and weights grow with the areas, so Spark picks
-    # each join from measured sizes and splits the partitions of hot keys.
+    # Labels and weights grow with the areas, so their joins are best chosen from measured sizes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A cell takes about four bytes in Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.files.maxPartitionBytes": "32m",
@@ -55,3 +57,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal distinct rows out to all cores before each of them is multiplied; their own size would earn one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)

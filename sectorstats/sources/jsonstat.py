@@ -8,7 +8,7 @@ follows the size of the document and not that of the dense cube.
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from sectorstats.codes import CELL_KEY
+from sectorstats.codes import BY_CELL, CELL_KEY
 
 _ANSWER = ("response_id", "cube_code", "received_at")
 
@@ -33,12 +33,13 @@ _CODES = """transform(
             map_entries(try_cast(index AS MAP<STRING, DOUBLE>)),
             entry -> named_struct('position', entry.value, 'code', entry.key))).code))"""
 
-# The entries of ``value`` that have a plain number on both sides.
-_NUMBERED_VALUES = r"""transform(
-    filter(
-        map_entries(document.value),
-        entry -> entry.key RLIKE '^(0|[1-9][0-9]*)\\z' AND schema_of_variant(entry.value) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'),
-    entry -> named_struct('cell_index', try_cast(entry.key AS BIGINT), 'obs_value', double(entry.value)))"""
+# The entries of ``value`` whose key is the plain number of a combination and that hold a number.
+# Values are cast from their JSON text, as a direct cast would let "7" and true pass for numbers.
+_CELLS = r"""filter(
+    transform(map_entries(document.value), entry -> named_struct(
+        'cell_index', if(entry.key RLIKE '^(0|[1-9][0-9]*)\\z', try_cast(entry.key AS BIGINT), NULL),
+        'obs_value', if(is_variant_null(entry.value), NULL, try_cast(to_json(entry.value) AS DOUBLE)))),
+    cell -> cell.cell_index < n_combinations AND cell.obs_value IS NOT NULL)"""
 
 _LABELS = """transform_values(
     map_filter(try_element_at(document.dimension, 'geo').category.label, (geo, label) -> schema_of_variant(label) = 'STRING'),
@@ -74,7 +75,7 @@ def parse_documents(responses: DataFrame) -> DataFrame:
             "if(fault IS NULL, document.id, NULL) AS names",
             "if(fault IS NULL, codes, NULL) AS codes",
             "if(fault IS NULL, n_combinations, NULL) AS dense_cells",
-            f"if(fault IS NULL, filter({_NUMBERED_VALUES}, cell -> cell.cell_index < n_combinations), NULL) AS cells",
+            f"if(fault IS NULL, {_CELLS}, NULL) AS cells",
             f"if(fault IS NULL AND array_contains(document.id, 'geo'), {_LABELS}, NULL) AS labels",
         )
     )
@@ -116,10 +117,11 @@ def decode_cells(documents: DataFrame) -> DataFrame:
     # "worktime" is a breakdown, so a name that merely contains "time" is the last resort.
     time_names = ("lower(axis.name) = 'time'", "lower(axis.name) = 'time_period'", "contains(lower(axis.name), 'time')")
     in_dims = "axis.name NOT IN ('nace_r2', 'geo') AND NOT axis.name <=> time_axis.name"
+    as_pairs = "struct(axis.stride, transform(axis.codes, code -> concat(axis.name, '=', code)) AS codes)"
     # Cells are completed before they become rows, so that no row carries a copy of the code lists.
     cells = f"""transform(cells, cell -> named_struct(
         'cell_index', cell.cell_index,
-        'dims', array_join(transform(other_axes, axis -> concat(axis.name, '=', {code_on("axis")})), ';'),
+        'dims', array_join(transform(other_axes, axis -> {code_on("axis")}), ';'),
         'nace_r2', {code_on("sector_axis")},
         'geo', {code_on("geo_axis")},
         'time_period', {code_on("time_axis")},
@@ -133,7 +135,7 @@ def decode_cells(documents: DataFrame) -> DataFrame:
             f"""{first_axis("axis.name = 'geo'")} AS geo_axis""",
             f"coalesce({', '.join(map(first_axis, time_names))}) AS time_axis",
         )
-        .selectExpr("*", f"sort_array(filter(axes, axis -> {in_dims})) AS other_axes")
+        .selectExpr("*", f"transform(sort_array(filter(axes, axis -> {in_dims})), axis -> {as_pairs}) AS other_axes")
         .selectExpr(*_ANSWER, f"inline({cells})")
         .select("response_id", "cell_index", *CELL_KEY, "obs_value", "received_at")
     )
@@ -142,10 +144,10 @@ def decode_cells(documents: DataFrame) -> DataFrame:
 def newest_cells(decoded: DataFrame) -> DataFrame:
     """Each cell once, from the answer that was received last; slices overlap and get revised."""
     newest = expr("max(struct(received_at, response_id, cell_index, obs_value)) AS newest")
-    return decoded.groupBy(*CELL_KEY).agg(newest).select(*CELL_KEY, "newest.obs_value")
+    return decoded.groupBy(*BY_CELL).agg(newest).select(*CELL_KEY, "newest.obs_value")
 
 
 def newest_labels(labels: DataFrame) -> DataFrame:
     """Each cube's name for each area, from the answer that was received last."""
     newest = expr("max_by(geo_label, struct(received_at, response_id)) AS geo_label")
-    return labels.groupBy("cube_code", "geo").agg(newest)
+    return labels.groupBy("geo", "cube_code").agg(newest).select("cube_code", "geo", "geo_label")

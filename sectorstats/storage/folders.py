@@ -64,8 +64,11 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, where tables outlive a lost executor."""
-    return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path under ``spark.checkpoint.dir``, where tables outlive a lost executor.
+
+    All those of one application lie in one folder, which can be dropped once the application has ended.
+    """
+    return f"{_shared_root(spark)}/sectorstats-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager

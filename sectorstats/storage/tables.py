@@ -127,3 +127,12 @@ class TableFolder:
 def output_folder(spark: SparkSession, output_dir: str | None) -> TableFolder:
     """Where a job saves: the given folder, else a new one under ``spark.checkpoint.dir``."""
     return TableFolder(spark, output_dir or work_folder(spark, "output"))
+
+
+def materialized(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """The rows read back from a table at ``path``, by default a new work folder.
+
+    This cuts the lineage in a way that survives lost executors, and tells Spark the rows' real size.
+    """
+    spark = rows.sparkSession
+    return SavedTable(spark, path or work_folder(spark, "step")).save(rows)

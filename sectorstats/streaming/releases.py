@@ -36,6 +36,6 @@ class ReleaseCounts(LiveTable):
             f"bigint({delay} > {_LATE}) AS n_late",
             f"bigint(floor(CAST(CAST({delay} AS INTERVAL SECOND) AS DECIMAL(19, 6)))) AS max_delay_seconds",
         )
-        with cached(revisions.distinct()) as fresh:
+        with cached(revisions) as fresh:
             notes = self._ledger.record(fresh)
             self.table.merge(_per_day(fresh), _per_day, notes)

@@ -6,12 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from sectorstats.operators.distinct import distinct_values
+from sectorstats.operators.joins import matching, not_matching
 from sectorstats.session import cached
 from sectorstats.storage import TableFolder
 
 _BYTES_PER_BUCKET = 128 * 2**20
 _MIN_BUCKETS, _MAX_BUCKETS = 4, 4096
 
+# Up to this many buckets, every task may write a file to each.
+_FILES_PER_TASK = 8
+
 # The ledger gets a folder per merge; this often they are rewritten as one.
 _LEDGER_FOLDERS = 32
 
@@ -47,11 +51,11 @@ class GroupedTable:
         return self.saved.read().drop("bucket")
 
     def touched_by(self, changes: DataFrame) -> Touched:
-        return Touched(changes.select(*self.group).distinct(), distinct_values(changes, self._bucket, self.buckets))
+        return Touched(changes.select(*self.group), distinct_values(changes, self._bucket, self.buckets))
 
     def rows_of(self, touched: Touched) -> DataFrame:
         """The saved rows of the touched groups."""
-        return self._in_buckets(touched).join(touched.groups, self.group, "left_semi")
+        return matching(self._in_buckets(touched), touched.groups, self.group)
 
     def save(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Replace the whole table."""
@@ -59,7 +63,7 @@ class GroupedTable:
 
     def replace(self, touched: Touched, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Replace the touched groups by these rows; a group without any is removed."""
-        neighbours = self._in_buckets(touched).join(touched.groups, self.group, "left_anti")
+        neighbours = not_matching(self._in_buckets(touched), touched.groups, self.group)
         merged = self._bucketed(rows).unionByName(neighbours.selectExpr("*", f"{self._bucket} AS bucket"))
         self.saved.replace_partitions(merged, touched.buckets, self._with_layout(notes))
 
@@ -78,7 +82,8 @@ class GroupedTable:
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         """The rebalance gives a bucket few files, yet spreads a large one over several tasks."""
-        return rows.selectExpr("*", f"{self._bucket} AS bucket").hint("rebalance", "bucket")
+        bucketed = rows.selectExpr("*", f"{self._bucket} AS bucket")
+        return bucketed if self.buckets <= _FILES_PER_TASK else bucketed.hint("rebalance", "bucket")
 
     def _with_layout(self, notes: Mapping | None) -> dict:
         return {**(notes or {}), "buckets": self.buckets}
@@ -103,9 +108,9 @@ class Ledger:
         return self._ids.read().filter(f"merge_no <= {merges_done}")
 
     def unseen(self, batch: DataFrame) -> DataFrame:
-        """The rows of a batch whose id has not been counted. Copies within the batch stay."""
-        done = self._merges_done()
-        return batch.join(self._seen(done), self._id_column, "left_anti") if done else batch
+        """One row for each id of a batch that has not been counted."""
+        done, once = self._merges_done(), batch.dropDuplicates([self._id_column])
+        return once.join(self._seen(done), self._id_column, "left_anti") if done else once
 
     def record(self, rows: DataFrame) -> dict:
         """Write the ids of the next merge, and return the notes with which the table has to commit it."""

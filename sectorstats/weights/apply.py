@@ -1,43 +1,83 @@
 """Multiplying values by their sector's weight."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from sectorstats.codes import FULL_WEIGHT_SECTORS, HORIZONTAL_SECTORS
-from sectorstats.functions import one_of, quote
+from sectorstats.codes import FULL_WEIGHT_SECTORS, HORIZONTAL_SECTORS, SERIES_KEY, ZERO_TYPE
+from sectorstats.functions import has_dim, is_year, one_of, quote, year_of
+from sectorstats.operators.joins import lookup_join
 from sectorstats.operators.reshape import UNWEIGHTED, WEIGHTED, sector_column
-from sectorstats.weights.lookup import WEIGHT_KEY
+from sectorstats.weights.blend import STANDARD_BLEND, Blend
 from sectorstats.weights.matrix import resolve_type
+from sectorstats.weights.shares import grid_years, weights_from_shares
 
-SECTOR_CLASS = f"""CASE
+_SECTOR_CLASS = f"""CASE
     WHEN {one_of("nace_code", FULL_WEIGHT_SECTORS)} THEN 'full'
     WHEN {one_of("nace_code", HORIZONTAL_SECTORS)} THEN 'horizontal'
     ELSE 'unknown' END"""
 
+# The weight types that fit what a cell measures. The first that applies counts, else the zero type.
+_CELLS_OF_TYPE = {
+    "persons_employed": has_dim("unit", "THS_PER"),
+    "turnover": has_dim("indic_sb", "V12110"),
+    "enterprises": f"{has_dim('indic_sb', 'V11110')} OR {has_dim('unit', 'PC_ENT')}",
+}
+
 
 def _of_type(weights: DataFrame, weight_type: str) -> DataFrame:
     return weights.filter(f"weight_type = {quote(resolve_type(weight_type))}").drop("weight_type")
 
 
-def weigh_long(long: DataFrame, weights: DataFrame, weight_type: str | None = None, geo: str = "geo") -> DataFrame:
+def weigh_long(
+    long: DataFrame, weights: DataFrame, weight_type: str | None = None, geo: str = "geo", missing: str = "NULL"
+) -> DataFrame:
     """Add ``sector_class``, ``weight`` and ``weighted_value`` to rows of ``year``, ``nace_code`` and ``obs_value``.
 
-    Without a ``weight_type``, each row names its own in a column. Every row stays; a missing weight
-    and a sector that is neither full nor horizontal give null.
+    Without a ``weight_type``, each row names its own in a column. Every row stays. A horizontal
+    sector without a weight gets the expression ``missing``; a sector of neither class gets null.
     """
-    weights = weights.select(*WEIGHT_KEY, "weight").toDF("weight_type", geo, "year", "nace_code", "stored")
+    weights = weights.selectExpr(f"geo AS {geo}", "year", "horizontal_code AS nace_code", "weight_type", "weight AS stored")
     if weight_type is not None:
         weights = _of_type(weights, weight_type)
+    weight = f"CASE sector_class WHEN 'full' THEN 1D WHEN 'horizontal' THEN coalesce(stored, {missing}) END"
     return (
-        long.join(weights, [column for column in weights.columns if column != "stored"], "left")
-        .selectExpr(*long.columns, "stored", f"{SECTOR_CLASS} AS sector_class")
-        .selectExpr("* EXCEPT (stored)", "CASE sector_class WHEN 'full' THEN 1D WHEN 'horizontal' THEN stored END AS weight")
+        lookup_join(long, weights, [column for column in weights.columns if column != "stored"], "left")
+        .selectExpr(*long.columns, "stored", f"{_SECTOR_CLASS} AS sector_class")
+        .selectExpr("* EXCEPT (stored)", f"{weight} AS weight")
         .selectExpr("*", "obs_value * weight AS weighted_value")
     )
 
 
+def weigh_by_shares(
+    long: DataFrame, shares: DataFrame, areas: DataFrame, types: Sequence[str], geo: str = "geo", blend: Blend = STANDARD_BLEND
+) -> DataFrame:
+    """``weigh_long`` with the matrix that these shares would build, for rows of the zero type or these ``types``.
+
+    The matrix is mostly zeros, so only the known weights are joined, and the rest of its grid counts as 0.
+    """
+    rows = lookup_join(long, areas.selectExpr(f"geo AS {geo}", "is_member"), [geo], "left").select(*long.columns, "is_member")
+    on_grid = f"is_member AND year IN ({', '.join(map(str, grid_years(shares, blend)))})"
+    weights = weights_from_shares(shares, areas, types, blend)
+    return weigh_long(rows, weights, geo=geo, missing=f"if({on_grid}, 0D, NULL)").drop("is_member")
+
+
+def weigh_cells(cells: DataFrame, shares: DataFrame, areas: DataFrame) -> DataFrame:
+    """Weight all yearly cells, each by the type that fits what it measures."""
+    fitting = " ".join(f"WHEN {condition} THEN {quote(kind)}" for kind, condition in _CELLS_OF_TYPE.items())
+    yearly = cells.filter(is_year()).selectExpr(
+        *SERIES_KEY,
+        "obs_value",
+        "nace_r2 AS nace_code",
+        f"{year_of()} AS year",
+        f"CASE {fitting} ELSE {quote(ZERO_TYPE)} END AS weight_type",
+    )
+    return weigh_by_shares(yearly, shares, areas, list(_CELLS_OF_TYPE)).select(
+        *SERIES_KEY, "year", "weight_type", "sector_class", "obs_value", "weight", "weighted_value"
+    )
+
+
 def weigh_pivot(pivot: DataFrame, sectors: Collection[str], weights: DataFrame | None, weight_type: str) -> DataFrame:
     """Add the weighted column of each sector to a pivot of unweighted sums.
 

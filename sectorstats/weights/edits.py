@@ -6,6 +6,7 @@ from pyspark.sql.functions import expr
 from sectorstats.codes import CORE_SECTORS
 from sectorstats.functions import one_of
 from sectorstats.operators.areas import member_codes_by_name, members
+from sectorstats.operators.joins import lookup_join
 from sectorstats.weights.matrix import MATRIX_COLUMNS, MATRIX_KEY, resolve_type_column
 
 
@@ -14,18 +15,15 @@ def resolve_edits(edits: DataFrame, areas: DataFrame) -> DataFrame:
 
     Edits of core sectors are dropped, as those always weigh 1.
     """
-    return (
-        edits.filter(f"NOT {one_of('nace_code', CORE_SECTORS)}")
-        .join(member_codes_by_name(areas, "country"), "country", "left")
-        .selectExpr(
-            "edit_id",
-            f"{resolve_type_column('data_type')} AS weight_type",
-            "coalesce(member_code, country) AS country_code",
-            "ref_year AS year",
-            "nace_code AS horizontal_code",
-            "weight",
-            "edited_at",
-        )
+    editable = edits.filter(f"NOT {one_of('nace_code', CORE_SECTORS)}")
+    return lookup_join(editable, member_codes_by_name(areas, "country"), ["country"], "left").selectExpr(
+        "edit_id",
+        f"{resolve_type_column('data_type')} AS weight_type",
+        "coalesce(member_code, country) AS country_code",
+        "ref_year AS year",
+        "nace_code AS horizontal_code",
+        "weight",
+        "edited_at",
     )
 
 
@@ -33,11 +31,11 @@ def upsert(matrix: DataFrame, edits: DataFrame, areas: DataFrame) -> DataFrame:
     """The matrix after the last edit of each key, with each row's ``action``: kept, updated or inserted.
 
     An edit sets the weight of all rows of its key, even to null, and adds a row if there is none.
-    A left and an anti join do the work of a full outer join, whose hot keys Spark cannot split.
+    A left and an anti join do the work of a full outer join, whose hot keys could not be split.
     """
     key = list(MATRIX_KEY)
     last_edits = resolve_edits(edits, areas).groupBy(*key).agg(expr("max(struct(edited_at, edit_id, weight)) AS edit"))
-    stored = matrix.join(last_edits, key, "left").selectExpr(
+    stored = lookup_join(matrix, last_edits, key, "left").selectExpr(
         "* EXCEPT (weight, edit)",
         "if(edit IS NULL, weight, edit.weight) AS weight",
         "if(edit IS NULL, 'kept', 'updated') AS action",

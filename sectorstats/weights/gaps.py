@@ -5,6 +5,7 @@ from pyspark.sql.functions import expr
 
 from sectorstats.operators.areas import only_members
 from sectorstats.operators.hierarchy import ancestor_paths
+from sectorstats.operators.joins import lookup_join
 from sectorstats.weights.blend import STANDARD_BLEND, Blend
 from sectorstats.weights.shares import SHARE_KEY, member_sums, summed_shares
 
@@ -14,8 +15,7 @@ def inherit_from_ancestors(shares: DataFrame, areas: DataFrame, weight_type: str
     own = summed_shares(shares, [weight_type]).filter(f"{weight_type} > 0").withColumnRenamed("geo", "source_geo")
     ancestors = only_members(ancestor_paths(areas, "geo", "parent_geo"), areas)
     return (
-        ancestors.selectExpr("geo", "posexplode(path) AS (distance, source_geo)")
-        .join(own, "source_geo")
+        lookup_join(ancestors.selectExpr("geo", "posexplode(path) AS (distance, source_geo)"), own, ["source_geo"])
         .groupBy(*SHARE_KEY)
         .agg(expr(f"min(struct(distance, source_geo, {weight_type} AS weight)) AS nearest"))
         .select(*SHARE_KEY, "nearest.weight", "nearest.source_geo", "nearest.distance")

@@ -6,29 +6,21 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorstats.codes import ZERO_TYPE
-from sectorstats.functions import has_dim, is_year, quote, year_of
+from sectorstats.functions import quote
 from sectorstats.operators.areas import members
 from sectorstats.sources.share_csv import shares_from_folder
 from sectorstats.sources.tables import InputTables
 from sectorstats.storage import output_folder
-from sectorstats.weights.apply import weigh_long
+from sectorstats.weights.apply import weigh_cells
 from sectorstats.weights.edits import upsert
 from sectorstats.weights.gaps import inherit_from_ancestors, roll_forward
 from sectorstats.weights.lookup import look_up
 from sectorstats.weights.matrix import as_matrix, blank_table, build_matrix, refresh_matrix, resolve_type
 from sectorstats.weights.shares import summed_shares
-from sectorstats.weights.store import WeightStore, in_reading_order
+from sectorstats.weights.store import WeightStore
 
 log = logging.getLogger(__name__)
 
-# The weight type that fits what a cell measures.
-_TYPE_OF_CELL = f"""CASE
-    WHEN {has_dim("unit", "THS_PER")} THEN 'persons_employed'
-    WHEN {has_dim("indic_sb", "V12110")} THEN 'turnover'
-    WHEN {has_dim("indic_sb", "V11110")} OR {has_dim("unit", "PC_ENT")} THEN 'enterprises'
-    ELSE '{ZERO_TYPE}' END"""
-
 
 def weight_matrix_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None
@@ -36,13 +28,13 @@ def weight_matrix_build(
     """Build the complete matrix from ``weight_shares``, or from the CSV files in ``csv_folder``, and save it."""
     tables, output = InputTables(spark, data_dir), output_folder(spark, output_dir)
     shares = shares_from_folder(csv_folder, output) if csv_folder else tables["weight_shares"]
-    return WeightStore(output).save(in_reading_order(build_matrix(shares, tables["areas"])), as_built=True)
+    return WeightStore(output).save(build_matrix(shares, tables["areas"]), as_built=True)
 
 
 def weight_matrix_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the hand-edited ``weight_store`` and save it in place of the matrix saved earlier."""
     refreshed = refresh_matrix(InputTables(spark, data_dir)["weight_store"])
-    return WeightStore(output_folder(spark, output_dir)).save(in_reading_order(refreshed))
+    return WeightStore(output_folder(spark, output_dir)).save(refreshed)
 
 
 def weight_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -107,12 +99,7 @@ def weight_lookup(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 def apply_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every yearly observation with its weight and weighted value; these are null off the matrix's grid."""
     tables = InputTables(spark, data_dir)
-    matrix = build_matrix(tables["weight_shares"], tables["areas"], provenance=False)
-    yearly = tables["observations"].filter(is_year())
-    rows = yearly.selectExpr("*", "nace_r2 AS nace_code", f"{year_of()} AS year", f"{_TYPE_OF_CELL} AS weight_type")
-    return weigh_long(rows, matrix.withColumnRenamed("country_code", "geo")).select(
-        "cube_code", "dims", "nace_r2", "geo", "year", "weight_type", "sector_class", "obs_value", "weight", "weighted_value"
-    )
+    return weigh_cells(tables["observations"], tables["weight_shares"], tables["areas"])
 
 
 def weight_inherit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql.functions import expr
 
 from sectorstats.codes import CORE_SECTORS, HORIZONTAL_SECTORS
 from sectorstats.functions import one_of
-from sectorstats.weights.matrix import resolve_type_column
+from sectorstats.operators.joins import lookup_join
+from sectorstats.weights.matrix import resolve_type_column, types_of
 
-WEIGHT_KEY = ("weight_type", "geo", "year", "horizontal_code")
+WEIGHT_KEY = ("geo", "year", "horizontal_code", "weight_type")
 
 # Stored order. Rows that were added have no number and come last.
 _STORED_ORDER = ("row_no IS NULL", "row_no")
@@ -50,28 +51,22 @@ def look_up(keys: DataFrame, matrix: DataFrame, strict: bool = False) -> DataFra
     core, by_name or by_code, or the reason for a failure: unknown_sector, unknown_type or missing.
     In ``strict`` mode a failure stops the job that reads the result.
     """
-    stored_types = matrix.select("weight_type").distinct().selectExpr("*", "true AS type_is_stored")
+    typed_keys = keys.selectExpr("*", f"{resolve_type_column('data_type')} AS weight_type")
     weights = weights_by_name_or_code(matrix).withColumnsRenamed(
         {"geo": "country", "year": "ref_year", "horizontal_code": "nace_code"}
     )
     status = f"""CASE
         WHEN {one_of("nace_code", CORE_SECTORS)} THEN 'core'
         WHEN {one_of("nace_code", HORIZONTAL_SECTORS)} IS NOT TRUE THEN 'unknown_sector'
-        WHEN type_is_stored IS NULL THEN 'unknown_type'
+        WHEN NOT {one_of("weight_type", types_of(matrix))} THEN 'unknown_type'
         WHEN NOT by_code THEN 'by_name'
         WHEN by_code THEN 'by_code'
         ELSE 'missing' END"""
-    found = (
-        keys.selectExpr("*", f"{resolve_type_column('data_type')} AS weight_type")
-        .join(weights, ["weight_type", "country", "ref_year", "nace_code"], "left")
-        .join(stored_types, "weight_type", "left")
-        .selectExpr(
-            *keys.columns,
-            "weight_type",
-            f"{status} AS status",
-            "row_no",
-            f"if({one_of('nace_code', CORE_SECTORS)}, 1D, weight) AS weight",
-        )
+    found = lookup_join(typed_keys, weights, ["country", "ref_year", "nace_code", "weight_type"], "left").selectExpr(
+        *typed_keys.columns,
+        f"{status} AS status",
+        "row_no",
+        f"if({one_of('nace_code', CORE_SECTORS)}, 1D, weight) AS weight",
     )
     if not strict:
         return found

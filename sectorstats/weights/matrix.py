@@ -8,10 +8,12 @@ from pyspark.sql.functions import expr
 from sectorstats.codes import DROPPED_TYPES, HORIZONTAL_SECTORS, SHARE_TYPES, TYPE_ALIASES, ZERO_TYPE
 from sectorstats.functions import array_of, one_of, quote, recode, tidy_codes
 from sectorstats.operators.areas import member_codes_by_name, members
+from sectorstats.operators.distinct import distinct_values
 from sectorstats.operators.headers import without_headers
+from sectorstats.session import spread
 from sectorstats.sources.tables import require_columns
 from sectorstats.weights.blend import STANDARD_BLEND, Blend
-from sectorstats.weights.shares import blended_shares, row_per_type, share_years
+from sectorstats.weights.shares import blended_shares, grid_years
 
 # Where a weight belongs within its type's table.
 PLACE = ("country_code", "country_name", "year", "horizontal_code")
@@ -19,6 +21,10 @@ MATRIX_KEY = ("weight_type", "country_code", "year", "horizontal_code")
 MATRIX_COLUMNS = ("row_no", "weight_type", *PLACE, "weight", "primary_codes")
 
 _TYPES = {"row_no": "BIGINT", "year": "INT", "weight": "DOUBLE"}
+_FULLY_NAMED = "country_code IS NOT NULL AND country_name IS NOT NULL AND horizontal_code IS NOT NULL"
+
+# Types are named by hand, and each is a folder of the saved matrix.
+_MAX_TYPES = 10_000
 
 
 def resolve_type(name: str) -> str:
@@ -31,6 +37,11 @@ def resolve_type_column(column: str) -> str:
     return recode(column, TYPE_ALIASES, otherwise=column)
 
 
+def types_of(matrix: DataFrame) -> list[str]:
+    """The types that have a row."""
+    return distinct_values(matrix, "weight_type", _MAX_TYPES)
+
+
 def as_matrix(table: DataFrame) -> DataFrame:
     """A hand-made table in the columns and types of a matrix, or an error if it lacks a required one.
 
@@ -47,69 +58,83 @@ def as_matrix(table: DataFrame) -> DataFrame:
 
 def _for_each_year_and_sector(countries: DataFrame, years: Sequence[int]) -> DataFrame:
     listed = f"CAST(array({', '.join(str(int(year)) for year in years)}) AS ARRAY<INT>)"
-    return countries.selectExpr("*", f"explode({listed}) AS year").selectExpr(
-        "*", f"explode({array_of(HORIZONTAL_SECTORS)}) AS horizontal_code"
-    )
+    per_year = spread(countries).selectExpr("*", f"explode({listed}) AS year")
+    return per_year.selectExpr("*", f"explode({array_of(HORIZONTAL_SECTORS)}) AS horizontal_code")
 
 
-def build_matrix(shares: DataFrame, areas: DataFrame, blend: Blend = STANDARD_BLEND, provenance: bool = True) -> DataFrame:
+def build_matrix(shares: DataFrame, areas: DataFrame, blend: Blend = STANDARD_BLEND) -> DataFrame:
     """The complete matrix: every type, member, horizontal sector and year, gaps filled with 0.
 
-    The years are the extrapolated one and all that occur in the shares. Shares off this grid are
-    dropped. Without ``provenance`` there is no ``primary_codes``, which saves most of the work.
+    The years are the extrapolated one and all that occur in the shares; shares off this grid are
+    dropped. Each type's rows are sorted by code, year and sector. The types stay side by side in
+    one row until after the last shuffle.
     """
-    known = blended_shares(shares, SHARE_TYPES, blend, provenance).withColumnRenamed("geo", "country_code")
+    place = ["country_code", "year", "horizontal_code"]
+    known = blended_shares(shares, SHARE_TYPES, blend, provenance=True).withColumnRenamed("geo", "country_code")
     countries = members(areas).toDF("country_code", "country_name")
-    grid = _for_each_year_and_sector(countries, sorted({*share_years(shares), blend.target_year}))
-    gaps = dict.fromkeys(SHARE_TYPES, 0.0) | {f"{kind}_codes": "" for kind in SHARE_TYPES if provenance}
-    filled = grid.join(known, ["country_code", "year", "horizontal_code"], "left").fillna(gaps)
-    matrix = row_per_type(filled, PLACE, [*SHARE_TYPES, ZERO_TYPE], provenance)
-    return matrix.select(*(column for column in MATRIX_COLUMNS if column in matrix.columns))
-
-
-def zero_type(matrix: DataFrame) -> DataFrame:
-    """The zero type: weight 0 in every place that any type of the matrix has."""
-    places = matrix.select(*PLACE).distinct()
-    return as_matrix(places.selectExpr("*", f"{quote(ZERO_TYPE)} AS weight_type", "0D AS weight", "'' AS primary_codes"))
+    grid = _for_each_year_and_sector(countries, grid_years(shares, blend))
+    types = [f"{quote(kind)}, coalesce({kind}, 0D), coalesce({kind}_codes, '')" for kind in SHARE_TYPES]
+    types.append(f"{quote(ZERO_TYPE)}, 0D, ''")
+    return (
+        grid.join(known, place, "left")
+        .repartitionByRange(*place)
+        .sortWithinPartitions(*place)
+        .selectExpr(*PLACE, f"stack({len(types)}, {', '.join(types)}) AS (weight_type, weight, primary_codes)")
+        .select("weight_type", *PLACE, "weight", "primary_codes")
+        .sortWithinPartitions(*MATRIX_KEY)
+    )
 
 
-def extrapolate(matrix: DataFrame, blend: Blend = STANDARD_BLEND) -> DataFrame:
-    """Replace the target year's rows by one per code, name and sector of the type's other years.
+def _extrapolated(history: DataFrame, blend: Blend) -> DataFrame:
+    """A row of the target year for each type, code, name and sector of these rows.
 
     Of each source year the first row with the code and sector counts, whatever its name, if its
-    weight is positive. A type that has nothing to extrapolate from keeps its rows.
+    weight is positive.
     """
-    series = ["weight_type", "country_code", "horizontal_code"]
-    history = matrix.filter(f"year != {blend.target_year}")
-    firsts = [f"in_{year}" for year in blend.source_years]
+    series = ["country_code", "horizontal_code", "weight_type"]
+    firsts = {f"in_{year}": year for year in blend.source_years}
+    row = "struct(row_no IS NULL, row_no, weight, primary_codes)"
     source_rows = (
         history.filter(f"year BETWEEN {min(blend.source_years)} AND {max(blend.source_years)}")
         .groupBy(*series)
-        .agg(
-            *(
-                expr(f"min(if(year = {year}, struct(row_no IS NULL, row_no, weight, primary_codes), NULL)) AS in_{year}")
-                for year in blend.source_years
-            )
-        )
+        .agg(*(expr(f"min(if(year = {year}, {row}, NULL)) AS {first}") for first, year in firsts.items()))
     )
     counted_codes = ", ".join(f"if({first}.weight > 0, {first}.primary_codes, NULL)" for first in firsts)
-    named_series = history.select(*series, "country_name").dropna().distinct()
-    extrapolated = named_series.join(source_rows, series, "left").selectExpr(
+    named_series = history.filter(_FULLY_NAMED).select(*series, "country_name").distinct()
+    return named_series.join(source_rows, series, "left").selectExpr(
         *series,
         "country_name",
         f"{blend.target_year} AS year",
         f"coalesce({blend.mean([f'{first}.weight' for first in firsts])}, 0D) AS weight",
         tidy_codes(f"concat_ws(',', {counted_codes})") + " AS primary_codes",
     )
-    extrapolated_types = history.dropna(subset=[*series, "country_name"]).select("weight_type").distinct()
-    left_alone = matrix.filter(f"year = {blend.target_year}").join(extrapolated_types, "weight_type", "left_anti")
-    return history.unionByName(as_matrix(extrapolated)).unionByName(left_alone)
+
+
+def zero_type(places: DataFrame) -> DataFrame:
+    """The zero type: weight 0 in each of these places."""
+    constants = (f"{quote(ZERO_TYPE)} AS weight_type", "0D AS weight", "'' AS primary_codes")
+    return places.select(*PLACE).distinct().selectExpr("*", *constants)
 
 
 def refresh_matrix(stored: DataFrame, blend: Blend = STANDARD_BLEND) -> DataFrame:
-    """Make an edited matrix ready for use: drop retired types, remake the zero type and extrapolate."""
+    """Make an edited matrix ready for use: drop retired types, remake the zero type and extrapolate.
+
+    The zero type gets every place that any other type has. Extrapolated rows replace a type's rows of
+    the target year, unless the type has nothing to extrapolate from.
+    """
     kept = as_matrix(stored).filter(f"NOT {one_of('weight_type', DROPPED_TYPES)}").fillna({"primary_codes": ""})
-    return extrapolate(kept.unionByName(zero_type(kept)), blend)
+    is_history = f"year != {blend.target_year}"
+    history = kept.filter(is_history)
+    extrapolated_types = types_of(history.filter(_FULLY_NAMED))
+    if not extrapolated_types:
+        return kept.unionByName(zero_type(kept), allowMissingColumns=True)
+
+    years = f"if({_FULLY_NAMED}, array(year, {blend.target_year}), array(year))"
+    return (
+        kept.filter(f"{is_history} OR NOT {one_of('weight_type', extrapolated_types)}")
+        .unionByName(_extrapolated(history, blend), allowMissingColumns=True)
+        .unionByName(zero_type(history.withColumn("year", expr(f"explode({years})"))), allowMissingColumns=True)
+    )
 
 
 def blank_table(names: DataFrame, areas: DataFrame, weight_type: str, years: Sequence[int]) -> DataFrame:

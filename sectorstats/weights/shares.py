@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from sectorstats.codes import HORIZONTAL_SECTORS, SHARE_TYPES, ZERO_TYPE
+from sectorstats.codes import HORIZONTAL_SECTORS, SHARE_TYPES
 from sectorstats.functions import join_codes, one_of, quote
 from sectorstats.operators.areas import only_members
 from sectorstats.operators.distinct import distinct_values
@@ -32,9 +32,9 @@ def _usable(shares: DataFrame, types: Sequence[str]) -> DataFrame:
     return rows.filter(f"geo IS NOT NULL AND ref_year IS NOT NULL AND {one_of('horizontal_code', HORIZONTAL_SECTORS)}")
 
 
-def share_years(shares: DataFrame) -> list[int]:
-    """The years that occur anywhere in the shares, in usable rows or not."""
-    return distinct_values(shares, "int(ref_year)", MAX_YEARS)
+def grid_years(shares: DataFrame, blend: Blend = STANDARD_BLEND) -> list[int]:
+    """The years of the matrix: the extrapolated one and all that occur in the shares, in usable rows or not."""
+    return sorted({*distinct_values(shares, "int(ref_year)", MAX_YEARS), blend.target_year})
 
 
 def summed_shares(shares: DataFrame, types: Sequence[str] = SHARE_TYPES) -> DataFrame:
@@ -73,27 +73,20 @@ def blended_shares(shares: DataFrame, types: Sequence[str], blend: Blend, proven
     return rows.groupBy(*SHARE_KEY).agg(*map(expr, aggregates)).selectExpr(*SHARE_KEY, *columns)
 
 
-def row_per_type(sums: DataFrame, key: Sequence[str], types: Sequence[str], provenance: bool = False) -> DataFrame:
-    """Unpivot the columns of the types into ``weight_type`` and ``weight``. The zero type needs no column."""
-
-    def fields(kind: str) -> str:
-        weight, codes = ("0D", "''") if kind == ZERO_TYPE else (kind, f"{kind}_codes")
-        return f"{quote(kind)}, {weight}" + (f", {codes}" if provenance else "")
-
-    names = "weight_type, weight" + (", primary_codes" if provenance else "")
-    return sums.selectExpr(*key, f"stack({len(types)}, {', '.join(map(fields, types))}) AS ({names})")
+def _row_per_type(sums: DataFrame, types: Sequence[str]) -> DataFrame:
+    return sums.unpivot(SHARE_KEY, list(types), "weight_type", "weight")
 
 
 def member_sums(shares: DataFrame, areas: DataFrame, types: Sequence[str] = SHARE_TYPES) -> DataFrame:
     """The members' weights just as the shares give them: no gap is filled and no year extrapolated."""
-    return row_per_type(only_members(summed_shares(shares, types), areas), SHARE_KEY, types)
+    return _row_per_type(only_members(summed_shares(shares, types), areas), types)
 
 
 def weights_from_shares(
     shares: DataFrame, areas: DataFrame, types: Sequence[str] = SHARE_TYPES, blend: Blend = STANDARD_BLEND
 ) -> DataFrame:
     """The weights of the matrix that these shares would build, without the zeros that fill its gaps."""
-    return row_per_type(only_members(blended_shares(shares, types, blend), areas), SHARE_KEY, types)
+    return _row_per_type(only_members(blended_shares(shares, types, blend), areas), types)
 
 
 def with_earlier_years(shares: DataFrame, areas: DataFrame, lags: Sequence[int]) -> DataFrame:

@@ -8,12 +8,7 @@ from sectorstats.operators.headers import without_headers
 from sectorstats.operators.ordering import number_csv_records
 from sectorstats.storage import TableFolder
 from sectorstats.storage.csv_export import csv_reader
-from sectorstats.weights.matrix import MATRIX_KEY, as_matrix, resolve_type
-
-
-def in_reading_order(matrix: DataFrame) -> DataFrame:
-    """Sorted by type, country code, year and sector; repeated keys keep their order."""
-    return matrix.orderBy(*MATRIX_KEY, *({"row_no"} & set(matrix.columns)))
+from sectorstats.weights.matrix import as_matrix, resolve_type
 
 
 def read_edited_matrix(spark: SparkSession, path: str) -> DataFrame:

@@ -49,7 +49,10 @@ BATCH_JOBS = [
     (plan_jobs.dataset_scan, plan_sql.TIDY_DATASETS),
     (plan_jobs.custom_dataset_wide, plan_sql.TRADE_CELLS),
     (plan_jobs.standardize_long, plan_sql.LONG_ENTERPRISES),
+    (plan_jobs.weighted_long_datasets, plan_sql.WEIGHTED_LONG_DATASETS),
+    (plan_jobs.reshape_to_wide, plan_sql.ENTERPRISES_BY_SIZE),
     (plan_jobs.dataset_csv_export, plan_sql.EXPORTED_RECORDS),
+    (plan_jobs.stale_datasets, plan_sql.REVISIONS_PER_DATASET),
     (plan_jobs.revision_refresh, plan_sql.REVISED_ROWS),
     (source_jobs.request_dedupe, source_sql.DISTINCT_SLICES),
     (source_jobs.cube_ingest, source_sql.REQUEST_OUTCOMES),
@@ -57,6 +60,7 @@ BATCH_JOBS = [
     (source_jobs.cube_decode, source_sql.DECODED_CELLS),
     (source_jobs.cube_geo_labels, source_sql.DOCUMENT_LABELS),
     (cell_jobs.dimension_slice, cell_sql.REQUESTED_CELLS),
+    (cell_jobs.cube_table, cell_sql.EMPLOYMENT_CUBE),
     (cell_jobs.rollup_append, cell_sql.PARENT_APPENDED),
     (cell_jobs.rollup_consolidate, cell_sql.PARENT_CONSOLIDATED),
     (cell_jobs.annual_mean, cell_sql.ANNUAL_MEANS),

@@ -4,6 +4,7 @@ import statistics
 import pytest
 
 from sectorstats.operators.annual import annual_means
+from sectorstats.operators.cube_tables import as_cells, as_cube_table
 from sectorstats.operators.distinct import distinct_values
 from sectorstats.operators.hierarchy import ancestor_paths, append_parent, consolidate_parent, roll_up_tree
 from sectorstats.operators.ordering import number_rows, number_saved_rows, sort_copies, standing
@@ -52,6 +53,21 @@ def test_requests_are_answered_with_every_matching_row_once(build):
     assert_rows(answer_requests(requests, cells).select("request_id", "obs_value"), expected)
 
 
+def test_a_cube_table_turns_back_into_its_cells(build):
+    rows = [cell("F", 1.0, dims="sex=M;worktime=FULL"), cell(None, 2.0, dims="a b=;sex=F"), cell("C", 0.0)]
+    table = as_cube_table(build.cells(*rows, cell("F", None, dims="gone=1"), cell("F", 1, dims="x=1", cube="b")), "a")
+    assert table.columns == ["a b", "sex", "worktime", "nace_r2", "geo", "time", "value"]
+    assert_rows(as_cells(table, "a"), rows)
+
+
+def test_a_table_from_another_source_becomes_cells(build):
+    schema = "worktime STRING, TIME_PERIOD INT, geo STRING, value DOUBLE"
+    table = build.frame(schema, [("FULL", 2023, "AT", float("nan"))])
+    assert_rows(as_cells(table, "a"), [cell(None, None, dims="worktime=FULL")])
+    with pytest.raises(ValueError, match="missing column time"):
+        as_cells(table.select("geo", "value"), "a")
+
+
 def test_the_parent_is_appended_beside_the_published_one(build):
     cells = build.cells(cell("F41", 1), cell("F41", 1), cell("F42", 4), cell("F", 9), cell("F41 ", 50), cell(None, 7))
     appended = append_parent(cells)
