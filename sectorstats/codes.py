@@ -56,6 +56,10 @@ class Total(NamedTuple):
     code: str
     members: tuple[str, ...]
 
+    @property
+    def family(self) -> tuple[str, ...]:
+        return (self.code, *self.members)
+
 
 TOTALS: Mapping[str, Total] = {
     "sex": Total("T", ("M", "F")),

@@ -6,7 +6,7 @@ Each takes and returns Spark SQL expression text, so it fits ``selectExpr``, ``f
 
 from sectorstats.functions.code_lists import join_codes, split_codes, tidy_codes
 from sectorstats.functions.dimensions import dim_code, dim_code_or, has_dim, total_or_absent
-from sectorstats.functions.literals import array_of, double, identifier, one_of, quote, recode
+from sectorstats.functions.literals import array_of, double, identifier, one_of, quote, recode, stack
 from sectorstats.functions.numbers import count_true, percent, round_half_even, sum_present
 from sectorstats.functions.periods import is_month, is_period, is_year, month_number, starts_with_year, year_of
 
@@ -29,6 +29,7 @@ __all__ = [
     "recode",
     "round_half_even",
     "split_codes",
+    "stack",
     "starts_with_year",
     "sum_present",
     "tidy_codes",

@@ -2,6 +2,7 @@
 
 from sectorstats.functions.literals import quote
 
+# All white space of Unicode; the last is U+3000.
 _WHITE_SPACE = quote("".join(filter(str.isspace, map(chr, range(0x3001)))))
 
 

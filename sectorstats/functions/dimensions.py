@@ -26,7 +26,8 @@ def dim_code_or(name: str, default: str = ABSENT) -> str:
 
 def dim_code(name: str) -> str:
     """The code of one dimension, null if the cell lacks it."""
-    return f"if(startswith(dims, {quote(f'{name}=')}) OR contains(dims, {quote(f';{name}=')}), {dim_code_or(name)}, NULL)"
+    is_present = f"startswith(dims, {quote(f'{name}=')}) OR contains(dims, {quote(f';{name}=')})"
+    return f"if({is_present}, {dim_code_or(name)}, NULL)"
 
 
 def total_or_absent(name: str, total: str) -> str:

@@ -1,6 +1,6 @@
 """Python values and names as Spark SQL text."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 
 def quote(text: str) -> str:
@@ -29,6 +29,12 @@ def one_of(value: str, codes: Iterable[str]) -> str:
     return f"({value} IN ({listed}))" if listed else "false"
 
 
+def stack(rows: Iterable[Sequence[str | int]], *names: str) -> str:
+    """A generator that makes several rows of one; each is given as the expressions of its columns."""
+    listed = [", ".join(map(str, row)) for row in rows]
+    return f"stack({len(listed)}, {', '.join(listed)}) AS ({', '.join(names)})"
+
+
 def recode(value: str, mapping: Mapping[str, str], otherwise: str = "CAST(NULL AS STRING)") -> str:
     """The text that the mapping gives to the value, else the expression ``otherwise``."""
     if not mapping:

@@ -83,5 +83,11 @@ def specialisation(cells: DataFrame, areas: DataFrame, top: int = 10, min_person
         .filter(f"place <= {top}")
     )
     return leaders.join(overall, ["year", "nace_code"]).selectExpr(
-        "year", "nace_code", "place", "geo", "persons", "area_share", "try_divide(area_share, overall_share) AS location_quotient"
+        "year",
+        "nace_code",
+        "place",
+        "geo",
+        "persons",
+        "area_share",
+        "try_divide(area_share, overall_share) AS location_quotient",
     )

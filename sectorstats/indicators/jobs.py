@@ -42,7 +42,8 @@ def employment_growth(spark: SparkSession, data_dir: str, output_dir: str | None
     """Like-for-like yearly growth of weighted employment, with and without the change of the weights."""
     tables = InputTables(spark, data_dir)
     weights = weights_from_shares(tables["weight_shares"], tables["areas"], ["persons_employed"])
-    return save_indicator(output_folder(spark, output_dir), "employment_growth", growth(tables["observations"], weights))
+    yearly = growth(tables["observations"], weights)
+    return save_indicator(output_folder(spark, output_dir), "employment_growth", yearly)
 
 
 def sector_specialisation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

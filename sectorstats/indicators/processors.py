@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from sectorstats.functions import quote
 from sectorstats.indicators.employment import female_share
 from sectorstats.indicators.scorecard import SCORECARD, scorecard
 from sectorstats.plans.catalog import EMPLOYMENT_BY_SEX
@@ -42,3 +43,11 @@ def run_processors(processors: Mapping[str, Processor], output: TableFolder) ->
         return save_indicator(output, name, processors[name](dict(datasets)))
 
     return dict(zip(processors, run_together(output.spark, *(partial(run, name) for name in processors))))
+
+
+def list_indicators(output: TableFolder) -> DataFrame:
+    """One row per saved ``indicator``, with the names of its ``columns`` and its ``n_rows``."""
+    listing = output.spark.range(0).selectExpr("'' AS indicator", "'' AS columns", "id AS n_rows")
+    for name, indicator in output.folder("indicators").read_all().items():
+        listing = listing.union(indicator.selectExpr(quote(name), quote(", ".join(indicator.columns)), "count(*)"))
+    return listing

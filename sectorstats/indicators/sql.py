@@ -79,7 +79,8 @@ WINDOW sector AS (PARTITION BY year, nace_r2)
 QUALIFY place <= 10 AND persons > 0"""
 
 TURNOVER_PER_PERSON = f"""
-SELECT geo, year, count(*)::INT AS n_sectors, sum(t.turnover * t.weight) AS turnover, sum(p.persons * p.weight) AS persons,
+SELECT geo, year, count(*)::INT AS n_sectors, sum(t.turnover * t.weight) AS turnover,
+       sum(p.persons * p.weight) AS persons,
        sum(t.turnover * t.weight) * 1000000 / nullif(sum(p.persons * p.weight), 0) AS eur_per_person
 FROM {weighted(_TURNOVER, "turnover")} t JOIN {weighted(persons(), "persons_employed")} p USING (geo, year, nace_r2)
 WHERE geo IN {MEMBERS}
@@ -91,7 +92,8 @@ WITH figures AS (
 SELECT geo, year, nace_r2 AS nace_code, turnover, {_percent("whole")} AS eu_share, {_percent("gdp")} AS gdp_share
 FROM figures
 LEFT JOIN (SELECT year, nace_r2, turnover AS whole FROM figures WHERE geo = 'EU27_2020') USING (year, nace_r2)
-LEFT JOIN (SELECT geo, {YEAR} AS year, max(obs_value) AS gdp FROM observations WHERE {IS_GDP} AND {YEARLY_VALUE} GROUP BY ALL)
+LEFT JOIN (SELECT geo, {YEAR} AS year, max(obs_value) AS gdp
+           FROM observations WHERE {IS_GDP} AND {YEARLY_VALUE} GROUP BY ALL)
     USING (geo, year)
 WHERE geo IN {MEMBERS}"""
 
@@ -105,7 +107,8 @@ WITH months AS (
 SELECT geo, nace_code, now.time_period, now.index_value,
        (count(*) FILTER (now.month_no - earlier.month_no < 12))::INT AS n_months,
        avg(earlier.index_value) FILTER (now.month_no - earlier.month_no < 12) AS trailing_mean,
-       now.index_value / nullif(max(earlier.index_value) FILTER (now.month_no - earlier.month_no = 12), 0) * 100 AS yoy_index
+       now.index_value / nullif(max(earlier.index_value) FILTER (now.month_no - earlier.month_no = 12), 0)
+           * 100 AS yoy_index
 FROM months now JOIN months earlier USING (geo, nace_code)
 WHERE now.month_no - earlier.month_no BETWEEN 0 AND 12
 GROUP BY geo, nace_code, now.time_period, now.index_value"""
@@ -116,7 +119,8 @@ WITH shown AS (
     UNION ALL BY NAME SELECT 'investment_per_person' AS dataset, * FROM ({datasets.INVESTMENT_PER_PERSON})
     UNION ALL BY NAME SELECT 'ict_usage' AS dataset, * FROM ({datasets.ICT_USAGE})
     UNION ALL BY NAME SELECT 'data_analytics' AS dataset, * FROM ({datasets.DATA_ANALYTICS})
-    UNION ALL BY NAME SELECT 'ai_usage' AS dataset, * FROM ({datasets.AI_USAGE}) WHERE ai_usage = {_label("ai", "E_AI_TANY")}
+    UNION ALL BY NAME SELECT 'ai_usage' AS dataset, * FROM ({datasets.AI_USAGE})
+    WHERE ai_usage = {_label("ai", "E_AI_TANY")}
     UNION ALL BY NAME SELECT 'training_participation' AS dataset, * FROM ({datasets.TRAINING_PARTICIPATION})
     WHERE sex = {_label("sex", "T")} AND age = {_label("age_training", "Y18-74")})
 SELECT dataset, country_code AS geo, year, round(unweighted_f, 8) AS figure,

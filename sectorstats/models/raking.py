@@ -1,19 +1,22 @@
 """Fitting employment by sex and age to both published margins (iterative proportional fitting)."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from sectorstats.codes import TOTALS
-from sectorstats.functions import array_of, dim_code_or, quote
+from sectorstats.functions import array_of, dim_code_or, quote, stack
 from sectorstats.indicators.sector_figures import SECTOR_KEY
 from sectorstats.operators.slicing import yearly_values
 from sectorstats.plans.catalog import EMPLOYMENT_CELLS
 
 # The rows and columns of a table; number 0 of each is the margin.
-_SEXES = (TOTALS["sex"].code, *TOTALS["sex"].members)
-_AGES = (TOTALS["age"].code, *TOTALS["age"].members)
+_SEXES = TOTALS["sex"].family
+_AGES = TOTALS["age"].family
 _INNER_SEXES = range(1, len(_SEXES))
 _INNER_AGES = range(1, len(_AGES))
+_INNER_CELLS = list(product(_INNER_SEXES, _INNER_AGES))
 
 
 def _value(sex: int, age: int) -> str:
@@ -40,15 +43,13 @@ def _age_factors(sex_factors: str) -> str:
     return _factors([_value(0, age) for age in _INNER_AGES], lines, sex_factors)
 
 
-def rake_employment(cells: DataFrame, sweeps: int = 20) -> DataFrame:
-    """Each inner cell's ``published`` and ``raked`` value, per area, year and sector.
-
-    A sweep scales every sex to its total and then every age to its total; one without a total is
-    left as it is. A table fits in one row and a raked cell is its value times a factor for its sex
-    and one for its age, so all sweeps run within that row, after a single shuffle.
-    """
-    inner = [(sex, age) for sex in _INNER_SEXES for age in _INNER_AGES]
-    tables = (
+def _tables(cells: DataFrame) -> DataFrame:
+    """Per area, year and sector with an inner cell, its table of sex by age in one row."""
+    sums = (
+        expr(f"sum(if(sex = {sex} AND age = {age}, obs_value, NULL)) AS {_value(sex, age)}")
+        for sex, age in product(range(len(_SEXES)), range(len(_AGES)))
+    )
+    return (
         yearly_values(cells, EMPLOYMENT_CELLS)
         .filter("obs_value > 0")
         .selectExpr(
@@ -60,24 +61,30 @@ def rake_employment(cells: DataFrame, sweeps: int = 20) -> DataFrame:
             f"array_position({array_of(_AGES)}, {dim_code_or('age')}) - 1 AS age",
         )
         .groupBy(*SECTOR_KEY)
-        .agg(
-            *(
-                expr(f"sum(if(sex = {sex} AND age = {age}, obs_value, NULL)) AS {_value(sex, age)}")
-                for sex in range(len(_SEXES))
-                for age in range(len(_AGES))
-            )
-        )
-        .filter(f"coalesce({', '.join(_value(*cell) for cell in inner)}) IS NOT NULL")
+        .agg(*sums)
+        .dropna(how="all", subset=[_value(*cell) for cell in _INNER_CELLS])
     )
+
+
+def _raked_cell(sex: int, age: int) -> tuple[str, ...]:
+    value = _value(sex, age)
+    return quote(_SEXES[sex]), quote(_AGES[age]), value, f"{value} * factors.sex[{sex - 1}] * factors.age[{age - 1}]"
+
+
+def rake_employment(cells: DataFrame, sweeps: int = 20) -> DataFrame:
+    """Each inner cell's ``published`` and ``raked`` value, per area, year and sector.
+
+    A sweep scales every sex to its total and then every age to its total; one without a total is
+    left as it is. A table fits in one row and a raked cell is its value times a factor for its sex
+    and one for its age, so all sweeps run within that row, after a single shuffle.
+    """
     start = f"struct(array_repeat(1D, {len(_INNER_SEXES)}) AS sex, array_repeat(1D, {len(_INNER_AGES)}) AS age)"
     sweep = f"transform(array({_sex_factors('last.age')}), s -> struct(s AS sex, {_age_factors('s')} AS age))[0]"
-    rows = ", ".join(
-        f"{quote(_SEXES[sex])}, {quote(_AGES[age])}, {_value(sex, age)}, "
-        f"{_value(sex, age)} * factors.sex[{sex - 1}] * factors.age[{age - 1}]"
-        for sex, age in inner
-    )
     return (
-        tables.selectExpr("*", f"aggregate(array_repeat(0, {sweeps}), {start}, (last, step) -> {sweep}) AS factors")
-        .selectExpr(*SECTOR_KEY, f"stack({len(inner)}, {rows}) AS (sex, age, published, raked)")
+        _tables(cells)
+        .selectExpr("*", f"aggregate(array_repeat(0, {sweeps}), {start}, (last, step) -> {sweep}) AS factors")
+        .selectExpr(
+            *SECTOR_KEY, stack((_raked_cell(*cell) for cell in _INNER_CELLS), "sex", "age", "published", "raked")
+        )
         .filter("published IS NOT NULL")
     )

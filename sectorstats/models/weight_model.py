@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast, expr
 
 from sectorstats.codes import HORIZONTAL_SECTORS
-from sectorstats.functions import quote
+from sectorstats.functions import quote, stack
 from sectorstats.weights.shares import member_sums
 
 # An area's level is pulled towards the average as if it had this many further, average rows.
@@ -25,15 +25,15 @@ def is_plausible(weight: str) -> str:
 
 def _grid(shares: DataFrame, areas: DataFrame, weight_type: str) -> DataFrame:
     """All sectors of each member and year that has a plausible weight, each as a train, test or missing row."""
-    columns = (expr(f"max(if(horizontal_code = '{sector}', weight, NULL)) AS {sector}") for sector in HORIZONTAL_SECTORS)
-    rows = ", ".join(f"{quote(sector)}, {sector}" for sector in HORIZONTAL_SECTORS)
+    columns = [f"max(if(horizontal_code = '{sector}', weight, NULL)) AS {sector}" for sector in HORIZONTAL_SECTORS]
+    rows = [(quote(sector), sector) for sector in HORIZONTAL_SECTORS]
     kind = f"CASE WHEN actual IS NULL THEN 'missing' WHEN {_HELD_OUT} THEN 'test' ELSE 'train' END"
     return (
         member_sums(shares, areas, [weight_type])
         .filter(is_plausible("weight"))
         .groupBy("geo", "year")
-        .agg(*columns)
-        .selectExpr("geo", "year", f"stack({len(HORIZONTAL_SECTORS)}, {rows}) AS (horizontal_code, actual)")
+        .agg(*map(expr, columns))
+        .selectExpr("geo", "year", stack(rows, "horizontal_code", "actual"))
         .selectExpr("geo", "year", "horizontal_code", f"{kind} AS row_kind", "actual")
     )
 

@@ -25,9 +25,14 @@ def sort_copies(rows: DataFrame, order: Sequence[Column | str], bundle: int = CO
 
     Copies cross the network as counts, and even a row with very many is spread over several tasks.
     """
-    counted = rows.groupBy(*rows.drop("copies").columns).agg(expr("sum(copies) AS copies"))
-    bundles = counted.selectExpr("*", f"explode(sequence(0L, copies - 1, {bundle}L)) AS _dealt").orderBy(*order, "_dealt")
-    return spell_out_copies(bundles.selectExpr("* EXCEPT (copies, _dealt)", f"least(copies - _dealt, {bundle}) AS copies"))
+    bundles = (
+        rows.groupBy(*rows.drop("copies").columns)
+        .agg(expr("sum(copies) AS copies"))
+        .selectExpr("*", f"explode(sequence(0L, copies - 1, {bundle}L)) AS _dealt")
+        .orderBy(*order, "_dealt")
+        .selectExpr("* EXCEPT (copies, _dealt)", f"least(copies - _dealt, {bundle}) AS copies")
+    )
+    return spell_out_copies(bundles)
 
 
 def number_across_files(rows: DataFrame, group: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from sectorstats.codes import CONSTRUCTION, DIVISIONS, WIDE_SECTORS
-from sectorstats.functions import array_of, identifier, one_of, quote, sum_present
+from sectorstats.functions import array_of, identifier, one_of, quote, stack, sum_present
 from sectorstats.operators.distinct import distinct_values
 
 AREA_YEAR = ("country_code", "country_name", "year")
@@ -170,9 +170,8 @@ def stack_sectors(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def value_cells(wide: DataFrame, n_key_columns: int) -> DataFrame:
-    """A row per filled sector or total of one wide table: its key, ``column_no``, ``column_name`` and ``cell_value``."""
+    """A row per filled sector or total of a wide table, with the number and name of its column."""
     numbered = list(enumerate(wide.columns, 1))[n_key_columns:-1]
-    cells = ", ".join(f"{number}, {quote(column)}, {identifier(column)}" for number, column in numbered)
+    cells = [(number, quote(column), identifier(column)) for number, column in numbered]
     key = map(identifier, wide.columns[:n_key_columns])
-    stacked = wide.selectExpr(*key, f"stack({len(numbered)}, {cells}) AS (column_no, column_name, cell_value)")
-    return stacked.filter("cell_value IS NOT NULL")
+    return wide.selectExpr(*key, stack(cells, "column_no", "column_name", "cell_value")).dropna(subset="cell_value")

@@ -88,7 +88,8 @@ def answer_requests(requests: DataFrame, cells: DataFrame) -> DataFrame:
     )
     filled = cells.filter("obs_value IS NOT NULL")
     for_named_areas = wanted.selectExpr("*", "explode(geos) AS geo")
-    for_all_areas = lookup_join(filled.select("cube_code", "geo").distinct(), wanted.filter("size(geos) = 0"), ["cube_code"])
+    areas_of_cubes = filled.select("cube_code", "geo").distinct()
+    for_all_areas = lookup_join(areas_of_cubes, wanted.filter("size(geos) = 0"), ["cube_code"])
     per_area = materialized(for_named_areas.unionByName(for_all_areas).drop("geos"))
     candidates = lookup_join(filled, per_area, ["geo", "cube_code"])
 

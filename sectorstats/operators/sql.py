@@ -89,7 +89,8 @@ rolled AS (
     SELECT cube_code, dims, geo, time_period, nace_code, sum(value) AS rolled_value, count(*)::INT AS n_sources
     FROM published ANTI JOIN replaced USING ({CELL}) JOIN above USING (nace_r2) GROUP BY ALL)
 SELECT rolled.*, value AS published
-FROM rolled LEFT JOIN (SELECT *, nace_r2 AS nace_code FROM published) USING (cube_code, dims, geo, time_period, nace_code)"""
+FROM rolled LEFT JOIN (SELECT *, nace_r2 AS nace_code FROM published)
+    USING (cube_code, dims, geo, time_period, nace_code)"""
 
 REVISED_CELLS = f"""
 WITH winners AS (

@@ -118,6 +118,8 @@ def skipped_rows(datasets: Sequence[Dataset], cells: DataFrame) -> DataFrame:
     """The rows with a value that each ``dataset`` skips for a malformed period, found in one scan."""
     malformed = " OR ".join(dict.fromkeys(f"NOT {dataset.measure.valid_period}" for dataset in datasets))
     wanted = " OR ".join(dict.fromkeys(dataset.cells.condition for dataset in datasets))
-    skipped_by = {dataset.name: f"{dataset.cells.condition} AND NOT {dataset.measure.valid_period}" for dataset in datasets}
+    skipped_by = {
+        dataset.name: f"{dataset.cells.condition} AND NOT {dataset.measure.valid_period}" for dataset in datasets
+    }
     rows = cells.filter(f"({malformed}) AND ({wanted}) AND obs_value IS NOT NULL")
     return rows.selectExpr(names_where(skipped_by), *CELL_KEY, "obs_value")

@@ -15,6 +15,11 @@ SEX = Breakdown("sex", "sex", "sex")
 
 EMPLOYMENT_CELLS = Slice({"lfsa_egan22d": DETAILED_SECTORS}, {"unit": "THS_PER"})
 TURNOVER_CELLS = Slice(BUSINESS_CUBES, {"indic_sb": "V12110"})
+
+# The sectors that these two cubes publish singly; they have the others only in groups.
+_RD_SECTORS = ("C25", "C28", "C31", "C33", "F", "M71", "M72", "N77", "N78", "N81")
+_FATS_SECTORS = ("C28", "C33", "F", "M72", "N77")
+
 _INNOVATION_CELLS = Slice({"inn_cis13_exp": WIDE_SECTORS}, {"expend": "INN"})
 _INNOVATION_SIZE = Breakdown("size_class", "sizeclas", "innovation_size")
 
@@ -56,7 +61,7 @@ TRAINING_PARTICIPATION = Dataset(
 )
 RD_EXPENDITURE = Dataset(
     "rd_expenditure",
-    Slice({"rd_e_berdindr2": ("C25", "C28", "C31", "C33", "F", "M71", "M72", "N77", "N78", "N81")}, {"unit": "MIO_EUR"}),
+    Slice({"rd_e_berdindr2": _RD_SECTORS}, {"unit": "MIO_EUR"}),
     unit="EUR million",
 )
 HOURS_WORKED = Dataset(
@@ -152,7 +157,7 @@ PRODUCTION_INDEX = Dataset(
 )
 FATS_VALUE_ADDED = Dataset(
     "fats_value_added",
-    Slice({"fats_activ": ("C28", "C33", "F", "M72", "N77")}, {"indic_sbs": "AV_MEUR"}),
+    Slice({"fats_activ": _FATS_SECTORS}, {"indic_sbs": "AV_MEUR"}),
     unit="EUR million",
     breakdowns=[Breakdown("controlling_country", "c_ctrl", "control")],
 )

@@ -1,59 +1,66 @@
 """The requests that fetch what some datasets read."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
 
 from sectorstats.functions import array_of, quote
+from sectorstats.operators.distinct import distinct_values
+from sectorstats.operators.slicing import Slice
 from sectorstats.plans.dataset import Dataset
 from sectorstats.session import spread
 
 # Trade cubes have this prefix and are served by the second endpoint.
 _COMEXT_PREFIX = "DS-"
 
+# Code lists are kept by hand, and their codes have to fit into URLs.
+_MAX_LISTED_CODES = 10_000
 
-def _slice_rows(datasets: Sequence[Dataset]) -> Iterator[str]:
-    """Per dataset and cube a SQL row: the cube, its sectors, and filters that name a code or a code list."""
+_REQUESTS = "ARRAY<STRUCT<cube_code STRING, params ARRAY<STRUCT<dim STRING, code STRING>>, nace_codes ARRAY<STRING>>>"
+
+
+def _wanted_slices(datasets: Sequence[Dataset], code_labels: DataFrame) -> Iterator[Slice]:
+    """The slices of the datasets, each narrowed to the listed codes of its breakdowns."""
+    listed = distinct_values(code_labels, "struct(code_list, code)", _MAX_LISTED_CODES)
     for dataset in datasets:
-        for cells in dataset.slices:
-            filters = [(dim, quote(code), "NULL") for dim, codes in cells.wanted_codes.items() for code in codes]
-            if cells is dataset.cells:
-                listed = (b for b in dataset.breakdowns if b.code_list and b.dimension not in cells.dims)
-                filters += [(breakdown.dimension, "NULL", quote(breakdown.code_list)) for breakdown in listed]
-            structs = ", ".join(f"struct({quote(dim)}, {code}, {code_list})" for dim, code, code_list in sorted(filters))
-            typed = f"CAST(array({structs}) AS ARRAY<STRUCT<dim: STRING, fixed_code: STRING, code_list: STRING>>)"
-            for cube, sectors in cells.cubes.items():
-                yield f"({quote(cube)}, {array_of(sorted(sectors or ()))}, {typed})"
+        breakdown_codes = {
+            breakdown.dimension: [code for code_list, code in listed if code_list == breakdown.code_list]
+            for breakdown in dataset.breakdowns
+            if breakdown.code_list and breakdown.dimension not in dataset.cells.dims
+        }
+        yield dataset.cells.narrowed(**breakdown_codes)
+        yield from dataset.measure.further_cells
+
+
+def _as_requests(slices: Iterable[Slice]) -> str:
+    """The SQL generator of one row per distinct cube and filters."""
+    requests = set()
+    for cells in slices:
+        filters = sorted((dim, code) for dim, codes in cells.wanted_codes.items() for code in codes)
+        params = ", ".join(f"struct({quote(dim)}, {quote(code)})" for dim, code in filters)
+        for cube, sectors in cells.cubes.items():
+            requests.add(f"struct({quote(cube)}, array({params}), {array_of(sorted(sectors or ()))})")
+    return f"inline(CAST(array({', '.join(sorted(requests))}) AS {_REQUESTS}))"
 
 
 def plan_requests(datasets: Sequence[Dataset], code_labels: DataFrame, areas: DataFrame | None = None) -> DataFrame:
     """A ``cube_requests`` table that asks once for each slice, however many datasets share it.
 
-    With ``areas`` there is a request per slice and area, which keeps every document small enough for
-    one task. An id is a hash of what is asked, so planning again yields the same ids.
+    With ``areas``, a slice that names none is asked for area by area, which keeps every document small
+    enough for one task. An id is a hash of what is asked, so planning again yields the same ids.
     """
-    rows = ", ".join(dict.fromkeys(_slice_rows(datasets)))
-    wanted = code_labels.sparkSession.sql(f"SELECT * FROM VALUES {rows} AS slices(cube_code, nace_codes, filters)")
-    entry = "if(dim IS NULL, NULL, struct(dim, coalesce(fixed_code, code) AS code))"
-    slices = (
-        wanted.selectExpr("*", "inline_outer(filters)")
-        .join(code_labels, "code_list", "left")
-        .groupBy("cube_code", "nace_codes", "filters")
-        .agg(expr(f"sort_array(collect_set({entry})) AS params"))
-        .select("cube_code", "nace_codes", "params")
-        .distinct()
-    )
-    if areas is not None:
-        names_areas = "exists(params, p -> p.dim = 'geo')"
-        to_split = slices.filter(f"NOT {names_areas}").agg(expr("collect_list(struct(*))")).scalar()
-        per_area = spread(areas.select("geo")).select("geo", to_split.alias("slices")).selectExpr("geo", "inline(slices)")
-        with_area = "array_append(params, named_struct('dim', 'geo', 'code', geo)) AS params"
-        slices = per_area.selectExpr("cube_code", "nace_codes", with_area).union(slices.filter(names_areas))
-    return slices.selectExpr(
+    slices = list(_wanted_slices(datasets, code_labels))
+    to_split = [cells for cells in slices if areas is not None and "geo" not in cells.dims]
+    whole = [cells for cells in slices if cells not in to_split]
+    requests = code_labels.sparkSession.sql(f"SELECT {_as_requests(whole)}")
+    if to_split:
+        per_area = spread(areas.select("geo")).selectExpr("geo", _as_requests(to_split))
+        with_area = "array_append(params, named_struct('dim', 'geo', 'code', geo))"
+        requests = requests.union(per_area.selectExpr("cube_code", with_area, "nace_codes"))
+    return requests.selectExpr(
         "xxhash64(cube_code, params, nace_codes) AS request_id",
         "cube_code",
-        f"startswith(cube_code, '{_COMEXT_PREFIX}') AS comext",
+        f"startswith(cube_code, {quote(_COMEXT_PREFIX)}) AS comext",
         "params",
         "nace_codes",
     )

@@ -1,13 +1,12 @@
 """Jobs over several datasets or in other forms. Each reads from ``data_dir`` and saves under ``output_dir``."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorstats.codes import SHARE_TYPES
-from sectorstats.functions import count_true, quote
-from sectorstats.indicators.processors import Processor
+from sectorstats.functions import count_true
+from sectorstats.indicators.processors import Processor, list_indicators
 from sectorstats.operators.headers import without_headers
 from sectorstats.operators.ordering import number_csv_records, number_saved_rows
 from sectorstats.operators.reshape import sector_column, sectors_of, stack_sectors, stack_totals, to_wide, value_cells
@@ -49,7 +48,9 @@ def publish_all_datasets(
     return stack_totals(DatasetStore(output).read_all())
 
 
-def dataset_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str | None = None) -> DataFrame:
+def dataset_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str | None = None
+) -> DataFrame:
     """All saved datasets, or the one named, as a tidy table with a row per filled sector.
 
     Datasets that are not saved yet are published from the landed cells first.
@@ -69,11 +70,7 @@ def run_registered_processors(
     """
     output = output_folder(spark, output_dir)
     full_run(InputTables(spark, data_dir), output, from_answers=False, processors=processors)
-    listed = [
-        indicator.selectExpr(f"{quote(name)} AS indicator", f"{quote(', '.join(indicator.columns))} AS columns", "count(*) AS n_rows")
-        for name, indicator in output.folder("indicators").read_all().items()
-    ]
-    return reduce(DataFrame.union, listed) if listed else spark.createDataFrame([], "indicator STRING, columns STRING, n_rows BIGINT")
+    return list_indicators(output)
 
 
 def custom_dataset_wide(

@@ -99,7 +99,8 @@ class _Dataset:
                 FROM ({self._labelled("FROM given")}) WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL),
             weighted_sums AS (
                 SELECT sums.*,
-                       CASE WHEN {_IS_CORE} THEN unweighted WHEN weight != 0 THEN unweighted * weight ELSE 0 END AS weighted
+                       CASE WHEN {_IS_CORE} THEN unweighted
+                            WHEN weight != 0 THEN unweighted * weight ELSE 0 END AS weighted
                 FROM sums LEFT JOIN (FROM weights WHERE weight_type = '{self.weight_type}') w
                   ON w.geo = country_code AND w.year = sums.year AND horizontal_code = sector)
             SELECT {key}, {columns},
@@ -222,7 +223,8 @@ TIDY_DATASETS = over(f"FROM ({_stacked(_Dataset.wide, _SECTOR_VALUES)}) WHERE un
 WEIGHTED_LONG_DATASETS = over(f"""
 SELECT l.* EXCLUDE (nace_r2),
        CASE WHEN {sector_in("C31 F F41 F42 F43 M71 N81")} THEN 'full' ELSE 'horizontal' END AS sector_class,
-       if(sector_class = 'full', 1, m.weight) AS weight, obs_value * if(sector_class = 'full', 1, m.weight) AS weighted_value
+       if(sector_class = 'full', 1, m.weight) AS weight,
+       obs_value * if(sector_class = 'full', 1, m.weight) AS weighted_value
 FROM ({_stacked(_Dataset.long, "nace_r2, nace_r2 AS nace_code, value AS obs_value, weight_type")}) l
 LEFT JOIN (SELECT *, horizontal_code AS nace_code FROM ({BUILT_MATRIX})) m
     USING (weight_type, country_code, year, nace_code)""")
@@ -233,7 +235,9 @@ SELECT row_number() OVER (ORDER BY country_code, country_name, year, sex, age) A
        2 * ({" + ".join(f"(unweighted_{sector} IS NULL)::INT" for sector in SECTORS)}) AS empty_fields
 FROM ({EMPLOYMENT_BY_AGE_SEX})"""
 
-_N_CHANGED = " + ".join(f"(old.unweighted_{sector} IS DISTINCT FROM new.unweighted_{sector})::INT" for sector in SECTORS)
+_N_CHANGED = " + ".join(
+    f"(old.unweighted_{sector} IS DISTINCT FROM new.unweighted_{sector})::INT" for sector in SECTORS
+)
 
 REVISED_ROWS = f"""
 SELECT country_code, country_name, year, sex, age,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from sectorstats.codes import SERIES_KEY
-from sectorstats.functions import dim_code, is_period, quote, recode
+from sectorstats.functions import dim_code, is_period, quote, recode, stack
 
 # Per dimension, the code list that its codes must be in, as an expression; null where it isn't checked.
 _CODE_LIST_OF = {
@@ -29,10 +29,10 @@ def unknown_codes(cells: DataFrame, geo_labels: DataFrame, sectors: DataFrame, c
     All codes are counted first, in one scan, and only the counts are matched against the lists.
     """
     fields = [
-        "'geo', geo, concat('areas of ', cube_code)",
-        "'nace_r2', nace_r2, 'sectors'",
-        "'time_period', bad_period, 'periods'",
-        *(f"{quote(name)}, {dim_code(name)}, concat('list ', {listed})" for name, listed in _CODE_LIST_OF.items()),
+        ("'geo'", "geo", "concat('areas of ', cube_code)"),
+        ("'nace_r2'", "nace_r2", "'sectors'"),
+        ("'time_period'", "bad_period", "'periods'"),
+        *((quote(name), dim_code(name), f"concat('list ', {listed})") for name, listed in _CODE_LIST_OF.items()),
     ]
     known = (
         geo_labels.selectExpr("concat('areas of ', cube_code) AS known_in", "geo AS code")
@@ -42,7 +42,7 @@ def unknown_codes(cells: DataFrame, geo_labels: DataFrame, sectors: DataFrame, c
     return (
         cells.groupBy(*SERIES_KEY, expr(f"if({is_period()}, NULL, time_period) AS bad_period"))
         .count()
-        .selectExpr("cube_code", "geo", "count", f"stack({len(fields)}, {', '.join(fields)}) AS (field, code, known_in)")
+        .selectExpr("cube_code", "geo", "count", stack(fields, "field", "code", "known_in"))
         .filter("code IS NOT NULL AND known_in IS NOT NULL")
         .groupBy("cube_code", "field", "code", "known_in")
         .agg(expr("sum(count) AS n_rows"), expr("count(DISTINCT geo) AS n_geos"))

@@ -73,7 +73,8 @@ def weight_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def weight_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted employment before and after the pending edits, which are not applied."""
     tables = InputTables(spark, data_dir)
-    return edit_impact(tables["observations"], as_matrix(tables["weight_store"]), tables["weight_edits"], tables["areas"])
+    matrix = as_matrix(tables["weight_store"])
+    return edit_impact(tables["observations"], matrix, tables["weight_edits"], tables["areas"])
 
 
 def extrapolation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,8 +41,8 @@ def outliers(cells: DataFrame, factor: float = 5.000001, min_cells: int = 4) ->
     apart can have such a cell, so a cheap first pass spares nearly all series the median.
     """
     positive = cells.filter("obs_value > 0")
-    extremes = positive.groupBy(*BY_SERIES).agg(expr(f"max(obs_value) > {double(factor)} * min(obs_value) AS far_apart"))
-    suspects = materialized(extremes.filter("far_apart"))
+    extremes = positive.groupBy(*BY_SERIES).agg(expr("min(obs_value) AS least"), expr("max(obs_value) AS greatest"))
+    suspects = materialized(extremes.filter(f"greatest > {double(factor)} * least"))
     series = f"OVER (PARTITION BY {', '.join(BY_SERIES)})"
     far_off = f"obs_value > {double(factor)} * series_median OR obs_value * {double(factor)} < series_median"
     return (

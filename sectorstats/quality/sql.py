@@ -21,7 +21,8 @@ _STORED = "SELECT *, ref_year AS year FROM weight_store"
 
 def _first_rows(matrix: str) -> str:
     return f"""
-        SELECT weight_type, country_code AS geo, year, horizontal_code, coalesce(first(weight ORDER BY row_no), 0) AS weight
+        SELECT weight_type, country_code AS geo, year, horizontal_code,
+               coalesce(first(weight ORDER BY row_no), 0) AS weight
         FROM ({matrix}) GROUP BY ALL"""
 
 
@@ -30,7 +31,8 @@ SELECT cube_code, dims, geo, time_period, max(obs_value) FILTER (nace_r2 = 'F')
        sum(obs_value) FILTER ({IS_DIVISION}) AS children_sum, (count(*) FILTER ({IS_DIVISION}))::INT AS n_children,
        CASE WHEN n_children = 0 THEN 'parent_only' WHEN n_children < 3 THEN 'incomplete'
             WHEN published IS NULL THEN 'children_only'
-            WHEN abs(published - children_sum) > 0.200000001 + abs(published) / 100 THEN 'differs' ELSE 'agrees' END AS status
+            WHEN abs(published - children_sum) > 0.200000001 + abs(published) / 100 THEN 'differs'
+            ELSE 'agrees' END AS status
 FROM {_GREATEST}
 WHERE cube_code IN ('lfsa_egan22d', 'sbs_sc_con_r2', 'DS-900101') AND {sector_in("F F41 F42 F43")}
 GROUP BY cube_code, dims, geo, time_period"""
@@ -55,7 +57,8 @@ HAVING count(*) = count(m.obs_value) AND abs(published - members_sum) > 0.300000
 
 DOUBLE_COUNTED_TURNOVER = f"""
 WITH cells AS (
-    SELECT geo, {YEAR} AS year, nace_r2 AS nace_code, dims, count(*) AS n, sum(obs_value) AS total, max(obs_value) AS most
+    SELECT geo, {YEAR} AS year, nace_r2 AS nace_code, dims,
+           count(*) AS n, sum(obs_value) AS total, max(obs_value) AS most
     FROM observations WHERE {IS_TURNOVER} AND {YEARLY_VALUE} GROUP BY ALL),
 figures AS (
     SELECT geo, year, nace_code, sum(n)::BIGINT AS n_rows, count(*) AS n_cells, sum(total) AS summed_value,
@@ -81,7 +84,8 @@ WITH pairs AS (
         WHEN field = 'indic_is' AND cube_code = 'isoc_r_eb_ain2' THEN 'ai' END AS code_list
     FROM (SELECT *, unnest(string_split(dims, ';')) AS pair FROM observations)),
 unknown_codes AS (
-    SELECT cube_code, geo, field, code FROM pairs ANTI JOIN code_labels USING (code_list, code) WHERE code_list IS NOT NULL
+    SELECT cube_code, geo, field, code FROM pairs ANTI JOIN code_labels USING (code_list, code)
+    WHERE code_list IS NOT NULL
     UNION ALL SELECT cube_code, geo, 'geo', geo FROM observations ANTI JOIN geo_labels USING (cube_code, geo)
     UNION ALL SELECT cube_code, geo, 'nace_r2', nace_r2 FROM observations
     WHERE nace_r2 IS NOT NULL AND nace_r2 NOT IN (SELECT nace_code FROM sectors)
@@ -113,7 +117,8 @@ SELECT row_no, finding, weight_type,
        CASE finding WHEN 'name_mismatch' THEN area_name WHEN 'untidy_codes' THEN tidy END AS suggestion
 FROM (SELECT *, unnest([
           if(weight IS NULL, 'null_weight', NULL), if(weight < 0 OR weight > 1, 'out_of_range', NULL),
-          if({sector_in(HORIZONTAL, "horizontal_code")}, NULL, 'unknown_sector'), if(geo IS NULL, 'unknown_country', NULL),
+          if({sector_in(HORIZONTAL, "horizontal_code")}, NULL, 'unknown_sector'),
+          if(geo IS NULL, 'unknown_country', NULL),
           if(geo IS NOT NULL AND country_name IS DISTINCT FROM area_name, 'name_mismatch', NULL),
           if(nth > 1 AND country_code IS NOT NULL AND horizontal_code IS NOT NULL, 'shadowed', NULL),
           if(primary_codes != tidy, 'untidy_codes', NULL)]) AS finding
@@ -122,7 +127,8 @@ WHERE finding IS NOT NULL"""
 
 WEIGHT_DRIFT = f"""
 SELECT weight_type, geo AS country_code, year, horizontal_code,
-       CASE WHEN stored.weight IS NULL THEN 'source_only' WHEN summed.weight IS NULL THEN 'stored_only' ELSE 'differs' END AS status,
+       CASE WHEN stored.weight IS NULL THEN 'source_only' WHEN summed.weight IS NULL THEN 'stored_only'
+            ELSE 'differs' END AS status,
        stored.weight AS stored_weight, summed.weight AS source_weight
 FROM ({_first_rows(_STORED)}) stored
 FULL JOIN (SELECT * REPLACE (coalesce(weight, 0) AS weight) FROM ({MEMBER_SUMS})) summed

@@ -107,6 +107,11 @@ def audit_double_counting(cells: DataFrame, summed: Slice) -> DataFrame:
         )
         .filter("n_rows > 1")
         .selectExpr(
-            *figure, "n_rows", "n_cells", f"array_join(sort_array({varying}), ',') AS varying_dims", "summed_value", "clean_value"
+            *figure,
+            "n_rows",
+            "n_cells",
+            f"array_join(sort_array({varying}), ',') AS varying_dims",
+            "summed_value",
+            "clean_value",
         )
     )

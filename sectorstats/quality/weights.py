@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from sectorstats.codes import HORIZONTAL_SECTORS, SHARE_TYPES
-from sectorstats.functions import double, one_of, quote, tidy_codes
+from sectorstats.functions import double, one_of, quote, stack, tidy_codes
 from sectorstats.indicators.sector_figures import SECTOR_KEY, persons_by_sector
 from sectorstats.operators.areas import members, only_members
 from sectorstats.operators.joins import lookup_join
@@ -26,7 +26,7 @@ def audit_matrix(matrix: DataFrame, areas: DataFrame) -> DataFrame:
         "shadowed": ("row_no > first_row_no", "NULL"),
         "untidy_codes": ("primary_codes != tidy", "tidy"),
     }
-    checks = ", ".join(f"{quote(name)}, {applies}, {suggestion}" for name, (applies, suggestion) in findings.items())
+    checks = [(quote(name), *check) for name, check in findings.items()]
     repeated_keys = (
         matrix.groupBy(*MATRIX_KEY)
         .agg(expr("min(row_no) AS first_row_no"), expr("count(*) AS n_rows"))
@@ -36,14 +36,18 @@ def audit_matrix(matrix: DataFrame, areas: DataFrame) -> DataFrame:
     return (
         lookup_join(ranked, members(areas, "country_code"), ["country_code"], "left")
         .selectExpr("*", f"{tidy_codes('primary_codes')} AS tidy")
-        .selectExpr("row_no", "weight_type", f"stack({len(findings)}, {checks}) AS (finding, applies, suggestion)")
+        .selectExpr("row_no", "weight_type", stack(checks, "finding", "applies", "suggestion"))
         .filter("applies")
         .select("row_no", "finding", "weight_type", "suggestion")
     )
 
 
 def drift(
-    matrix: DataFrame, shares: DataFrame, areas: DataFrame, tolerance: float = 0.010000001, blend: Blend = STANDARD_BLEND
+    matrix: DataFrame,
+    shares: DataFrame,
+    areas: DataFrame,
+    tolerance: float = 0.010000001,
+    blend: Blend = STANDARD_BLEND,
 ) -> DataFrame:
     """The members' keys at which the stored matrix and the shares disagree, apart from the extrapolated year."""
 
@@ -55,15 +59,18 @@ def drift(
         WHEN stored_weight IS NULL THEN 'source_only'
         WHEN source_weight IS NULL THEN 'stored_only'
         WHEN abs(stored_weight - source_weight) > {double(tolerance)} THEN 'differs' END"""
-    both = side(stored, "stored_weight").join(side(member_sums(shares, areas), "source_weight"), list(WEIGHT_KEY), "full")
     return (
-        both.withColumnRenamed("geo", "country_code")
+        side(stored, "stored_weight")
+        .join(side(member_sums(shares, areas), "source_weight"), list(WEIGHT_KEY), "full")
+        .withColumnRenamed("geo", "country_code")
         .selectExpr(*MATRIX_KEY, f"{status} AS status", "stored_weight", "source_weight")
         .filter("status IS NOT NULL")
     )
 
 
-def employment_coverage(cells: DataFrame, shares: DataFrame, areas: DataFrame, blend: Blend = STANDARD_BLEND) -> DataFrame:
+def employment_coverage(
+    cells: DataFrame, shares: DataFrame, areas: DataFrame, blend: Blend = STANDARD_BLEND
+) -> DataFrame:
     """The employment of each horizontal sector and year by the ``reason`` why it has a weight or has none."""
     weights = blended_shares(shares, ["persons_employed"], blend).toDF(*SECTOR_KEY, "weight")
     covered_years = ", ".join(map(str, grid_years(shares, blend)))

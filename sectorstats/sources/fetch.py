@@ -1,48 +1,19 @@
-"""Asking the live statistics service, from the executors."""
+"""Asking the live statistics service."""
 
-import http.client
-import time
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sectorstats.functions import quote
-from sectorstats.sources.ingest import QUEUED_STATUSES, QUEUED_WORD
+from sectorstats.sources import client as client_module
+from sectorstats.sources.client import ANSWER, Client
 from sectorstats.sources.requests import query_string
-from sectorstats.storage import SavedTable, work_folder
+from sectorstats.storage import materialized
 
-# Takes a URL and a timeout in seconds; returns status and body, both None if no answer came.
-Transport = Callable[[str, float], tuple[int | None, str | None]]
-
-_ANSWER = "request_id BIGINT, cube_code STRING, attempt INT, http_status INT, received_at TIMESTAMP_NTZ, body STRING"
-_ARROW_ANSWER = pa.schema(
-    {
-        "request_id": pa.int64(),
-        "cube_code": pa.string(),
-        "attempt": pa.int32(),
-        "http_status": pa.int32(),
-        "received_at": pa.timestamp("us"),
-        "body": pa.string(),
-    }
-)
-
-
-def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
-    """The default transport. Error statuses are answers too; a timeout or a broken connection is none."""
-    try:
-        try:
-            response = urllib.request.urlopen(url, timeout=timeout)
-        except urllib.error.HTTPError as refusal:
-            response = refusal
-        with response:
-            return response.status, response.read().decode(errors="replace")
-    except (OSError, http.client.HTTPException):
-        return None, None
+# The client's code travels with its tasks, so the executors don't need the package.
+cloudpickle.register_pickle_by_value(client_module)
 
 
 @dataclass(frozen=True)
@@ -50,39 +21,20 @@ class LiveService:
     """A service for ``ingest`` that sends one GET per request to ``<endpoint URL>/<cube>?<query>``.
 
     ``connections`` is the number of tasks, and so of requests in flight. The answers are saved before
-    anything else reads them, so only a task that is lost midway asks a second time. The package must
-    be installed on the executors.
+    anything else reads them, so only a task that is lost midway asks a second time.
     """
 
     standard_url: str
     comext_url: str
-    timeout_seconds: float = 180
-    retry_after_seconds: float = 30
-    connections: int = 8
-    transport: Transport = http_get
+    connections: int = 4
+    client: Client = Client()
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        spark = requests.sparkSession
         base = f"if(comext, {quote(self.comext_url.rstrip('/'))}, {quote(self.standard_url.rstrip('/'))})"
         url = f"concat({base}, '/', url_encode(cube_code), '?', {query_string(escaped=True)})"
         answers = (
             requests.selectExpr("request_id", "cube_code", f"{url} AS url")
             .repartition(self.connections, "request_id")
-            .mapInArrow(self._ask_all, _ANSWER)
-            .selectExpr("xxhash64(request_id, attempt, received_at) AS response_id", "*")
+            .mapInArrow(self.client.ask_all, from_arrow_schema(ANSWER, prefer_timestamp_ntz=True))
         )
-        return SavedTable(spark, work_folder(spark, "answers")).save(answers)
-
-    def _ask_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for request in batch.to_pylist():
-                answers = [self._ask(request, attempt=1)]
-                if answers[0]["http_status"] in QUEUED_STATUSES and QUEUED_WORD in (answers[0]["body"] or "").upper():
-                    time.sleep(self.retry_after_seconds)
-                    answers.append(self._ask(request, attempt=2))
-                yield pa.RecordBatch.from_pylist(answers, _ARROW_ANSWER)
-
-    def _ask(self, request: dict, attempt: int) -> dict:
-        status, body = self.transport(request["url"], self.timeout_seconds)
-        now = datetime.now(UTC).replace(tzinfo=None)
-        return {**request, "attempt": attempt, "http_status": status, "received_at": now, "body": body}
+        return materialized(answers.selectExpr("xxhash64(request_id, attempt, received_at) AS response_id", "*"))

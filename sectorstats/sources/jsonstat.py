@@ -22,7 +22,9 @@ _DOCUMENT = (
 # before its own checksum shows whether it was exactly one value.
 _ENCLOSED = "if(http_status = 200, try_parse_json(concat('[', body, ',', string(xxhash64(body)), ']')), NULL)"
 _PARSED = f"""if(
-    try_variant_get(enclosed, '$[1]', 'BIGINT') = xxhash64(body), try_variant_get(enclosed, '$[0]', '{_DOCUMENT}'), NULL)"""
+    try_variant_get(enclosed, '$[1]', 'BIGINT') = xxhash64(body),
+    try_variant_get(enclosed, '$[0]', '{_DOCUMENT}'),
+    NULL)"""
 
 # Per dimension its codes in order, null for a dimension without a usable index.
 _CODES = """transform(
@@ -42,7 +44,9 @@ _CELLS = r"""filter(
     cell -> cell.cell_index < n_combinations AND cell.obs_value IS NOT NULL)"""
 
 _LABELS = """transform_values(
-    map_filter(try_element_at(document.dimension, 'geo').category.label, (geo, label) -> schema_of_variant(label) = 'STRING'),
+    map_filter(
+        try_element_at(document.dimension, 'geo').category.label,
+        (geo, label) -> schema_of_variant(label) = 'STRING'),
     (geo, label) -> string(label))"""
 
 _FAULT = """CASE
@@ -103,39 +107,48 @@ def area_labels(documents: DataFrame) -> DataFrame:
     return documents.selectExpr(*_ANSWER, "inline(map_entries(labels)) AS (geo, geo_label)")
 
 
-def decode_cells(documents: DataFrame) -> DataFrame:
-    """One row per stored value, with the columns of a cell and the answer that it came from."""
+def _first_axis(condition: str) -> str:
+    return f"get(filter(axes, axis -> {condition}), 0)"
 
-    def code_on(axis: str) -> str:
-        return f"{axis}.codes[int(cell.cell_index DIV {axis}.stride % array_size({axis}.codes))]"
 
-    def first_axis(condition: str) -> str:
-        return f"get(filter(axes, axis -> {condition}), 0)"
+def _with_axes(documents: DataFrame) -> DataFrame:
+    """Add the sector, geo and time axis of each document, and its other axes in the order of ``dims``.
 
+    An axis is a dimension's codes and its stride, the distance between the numbers of two neighbours
+    on it. The codes of the other axes are already ``name=code`` pairs.
+    """
     stride = _combinations("slice(codes, place + 2, size(codes))")
-    axes = f"transform(names, (name, place) -> named_struct('name', name, 'stride', {stride}, 'codes', codes[place]))"
+    axes = f"transform(names, (name, place) -> struct(name AS name, {stride} AS stride, codes[place] AS codes))"
+    sector_axis, geo_axis = _first_axis("axis.name = 'nace_r2'"), _first_axis("axis.name = 'geo'")
     # "worktime" is a breakdown, so a name that merely contains "time" is the last resort.
-    time_names = ("lower(axis.name) = 'time'", "lower(axis.name) = 'time_period'", "contains(lower(axis.name), 'time')")
-    in_dims = "axis.name NOT IN ('nace_r2', 'geo') AND NOT axis.name <=> time_axis.name"
-    as_pairs = "struct(axis.stride, transform(axis.codes, code -> concat(axis.name, '=', code)) AS codes)"
+    time_axes = (_first_axis(f"lower(axis.name) {test}") for test in ("= 'time'", "= 'time_period'", "LIKE '%time%'"))
+    time_axis = f"coalesce({', '.join(time_axes)})"
+    other_axes = """transform(
+        sort_array(filter(axes, axis -> axis.name NOT IN ('nace_r2', 'geo') AND NOT axis.name <=> time_axis.name)),
+        axis -> struct(axis.stride, transform(axis.codes, code -> concat(axis.name, '=', code)) AS codes))"""
+    return (
+        documents.selectExpr("*", f"{axes} AS axes")
+        .selectExpr("*", f"{sector_axis} AS sector_axis", f"{geo_axis} AS geo_axis", f"{time_axis} AS time_axis")
+        .selectExpr("*", f"{other_axes} AS other_axes")
+    )
+
+
+def _code_on(axis: str) -> str:
+    return f"{axis}.codes[int(cell.cell_index DIV {axis}.stride % array_size({axis}.codes))]"
+
+
+def decode_cells(documents: DataFrame) -> DataFrame:
+    """One row per stored value, with the columns of a cell and the answer that it came from."""
     # Cells are completed before they become rows, so that no row carries a copy of the code lists.
     cells = f"""transform(cells, cell -> named_struct(
         'cell_index', cell.cell_index,
-        'dims', array_join(transform(other_axes, axis -> {code_on("axis")}), ';'),
-        'nace_r2', {code_on("sector_axis")},
-        'geo', {code_on("geo_axis")},
-        'time_period', {code_on("time_axis")},
+        'dims', array_join(transform(other_axes, axis -> {_code_on("axis")}), ';'),
+        'nace_r2', {_code_on("sector_axis")},
+        'geo', {_code_on("geo_axis")},
+        'time_period', {_code_on("time_axis")},
         'obs_value', cell.obs_value))"""
     return (
-        documents.filter("fault IS NULL")
-        .selectExpr(*_ANSWER, "cells", f"{axes} AS axes")
-        .selectExpr(
-            "*",
-            f"""{first_axis("axis.name = 'nace_r2'")} AS sector_axis""",
-            f"""{first_axis("axis.name = 'geo'")} AS geo_axis""",
-            f"coalesce({', '.join(map(first_axis, time_names))}) AS time_axis",
-        )
-        .selectExpr("*", f"transform(sort_array(filter(axes, axis -> {in_dims})), axis -> {as_pairs}) AS other_axes")
+        _with_axes(documents.filter("fault IS NULL"))
         .selectExpr(*_ANSWER, f"inline({cells})")
         .select("response_id", "cell_index", *CELL_KEY, "obs_value", "received_at")
     )

@@ -6,6 +6,7 @@ header says which field is which.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr
 
 from sectorstats.functions import array_of, is_year, quote
 from sectorstats.session import cached, run_together
@@ -32,6 +33,9 @@ _FIELD_AND_COMMA = quote(f"({_FIELD}),")
 _DECIMAL = quote(r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z")
 _BYTE_ORDER_MARK = quote("\N{BYTE ORDER MARK}")
 
+# One task cuts a file into records; blocks of them are then dealt out, so a long file holds nothing up.
+_RECORDS_PER_BLOCK = 1000
+
 
 def read_share_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of CSV files, or one file, as a ``share_files`` table with a row per file."""
@@ -52,12 +56,11 @@ def _unquoted(field: str) -> str:
 def _split_files(files: DataFrame) -> DataFrame:
     """Per file its non-empty ``records``, its ``header`` and the required names that this lacks."""
     text = f"if(startswith(csv_text, {_BYTE_ORDER_MARK}), substring(csv_text, 2), csv_text)"
+    records = f"array_remove(regexp_extract_all({text}, {_RECORD}, 1), '')"
     header = f"coalesce(transform({_fields('get(records, 0)')}, name -> {_unquoted('name')}), array())"
     return (
         # Exploding a list of one keeps Spark from splitting the text again in every filter that follows.
-        files.selectExpr(
-            "file_id", "file_name", f"explode(array(array_remove(regexp_extract_all({text}, {_RECORD}, 1), ''))) AS records"
-        )
+        files.selectExpr("file_id", "file_name", f"explode(array({records})) AS records")
         .selectExpr("*", f"{header} AS header")
         .selectExpr("*", f"array_except({array_of(HEADERS)}, header) AS missing_columns")
     )
@@ -84,6 +87,7 @@ def parse_records(files: DataFrame) -> DataFrame:
         .selectExpr("*", f"array({places}) AS places", "size(header) AS n_fields")
         .selectExpr("file_id", "file_name", "places", "n_fields", "posexplode(records) AS (record_no, record)")
         .filter("record_no > 0")
+        .repartition("file_id", expr(f"record_no DIV {_RECORDS_PER_BLOCK}"))
         .selectExpr("*", f"{_fields('record')} AS fields")
         .selectExpr(*record, f"inline(array(struct(size(fields) != n_fields AS miscounted, {texts})))")
         .selectExpr(

@@ -68,7 +68,8 @@ WITH {_DOCUMENTS},
 strides AS (
     SELECT *, len(codes) AS n_codes,
            coalesce(product(len(codes)) OVER (
-               PARTITION BY response_id ORDER BY place ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1)::BIGINT AS stride,
+               PARTITION BY response_id ORDER BY place
+               ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1)::BIGINT AS stride,
            name ILIKE '%time%' AND 1 = row_number() OVER (
                PARTITION BY response_id
                ORDER BY lower(name) != 'time', lower(name) != 'time_period', name NOT ILIKE '%time%', place) AS is_time

@@ -89,6 +89,8 @@ class InputTables:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if f"{name}.parquet" in Folder(self.spark, self.folder).subfolders():
+            return reader.parquet(f"{self.folder}/{name}.parquet")
         # A file stream takes a single file only as the match of a pattern.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

@@ -48,7 +48,13 @@ class EmploymentTotals(LiveTable):
 
     def merge(self, batch: DataFrame) -> None:
         revisions = batch.filter(f"{ALL_EMPLOYED.condition} AND {is_year()}").selectExpr(
-            "geo", f"{year_of()} AS year", "nace_r2 AS nace_code", "dims", "released_at", "revision_id", f"{PERSONS} AS persons"
+            "geo",
+            f"{year_of()} AS year",
+            "nace_r2 AS nace_code",
+            "dims",
+            "released_at",
+            "revision_id",
+            f"{PERSONS} AS persons",
         )
         with cached(revisions):
             touched = self._cells.touched_by(revisions)

@@ -41,7 +41,8 @@ def stream_weight_history(
 ) -> DataFrame:
     """Keep a numbered history of every edited weight, whatever the order in which edits arrive."""
     tables = InputTables(spark, data_dir)
-    history = WeightHistory(output_folder(spark, output_dir), tables["areas"], buckets_for(tables.size_of("weight_edits")))
+    buckets = buckets_for(tables.size_of("weight_edits"))
+    history = WeightHistory(output_folder(spark, output_dir), tables["areas"], buckets)
     return history.catch_up(tables.stream("weight_edits", files_per_batch))
 
 

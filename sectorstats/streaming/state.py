@@ -67,7 +67,9 @@ class GroupedTable:
         merged = self._bucketed(rows).unionByName(neighbours.selectExpr("*", f"{self._bucket} AS bucket"))
         self.saved.replace_partitions(merged, touched.buckets, self._with_layout(notes))
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Mapping | None = None) -> None:
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Mapping | None = None
+    ) -> None:
         """Replace each changed group by what ``combine`` makes of its saved rows and the changes together."""
         if not self.saved.exists():
             self.save(combine(changes), notes)

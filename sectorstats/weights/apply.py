@@ -38,7 +38,9 @@ def weigh_long(
     Without a ``weight_type``, each row names its own in a column. Every row stays. A horizontal
     sector without a weight gets the expression ``missing``; a sector of neither class gets null.
     """
-    weights = weights.selectExpr(f"geo AS {geo}", "year", "horizontal_code AS nace_code", "weight_type", "weight AS stored")
+    weights = weights.selectExpr(
+        f"geo AS {geo}", "year", "horizontal_code AS nace_code", "weight_type", "weight AS stored"
+    )
     if weight_type is not None:
         weights = _of_type(weights, weight_type)
     weight = f"CASE sector_class WHEN 'full' THEN 1D WHEN 'horizontal' THEN coalesce(stored, {missing}) END"
@@ -51,13 +53,19 @@ def weigh_long(
 
 
 def weigh_by_shares(
-    long: DataFrame, shares: DataFrame, areas: DataFrame, types: Sequence[str], geo: str = "geo", blend: Blend = STANDARD_BLEND
+    long: DataFrame,
+    shares: DataFrame,
+    areas: DataFrame,
+    types: Sequence[str],
+    geo: str = "geo",
+    blend: Blend = STANDARD_BLEND,
 ) -> DataFrame:
     """``weigh_long`` with the matrix that these shares would build, for rows of the zero type or these ``types``.
 
     The matrix is mostly zeros, so only the known weights are joined, and the rest of its grid counts as 0.
     """
-    rows = lookup_join(long, areas.selectExpr(f"geo AS {geo}", "is_member"), [geo], "left").select(*long.columns, "is_member")
+    rows = lookup_join(long, areas.selectExpr(f"geo AS {geo}", "is_member"), [geo], "left")
+    rows = rows.select(*long.columns, "is_member")
     on_grid = f"is_member AND year IN ({', '.join(map(str, grid_years(shares, blend)))})"
     weights = weights_from_shares(shares, areas, types, blend)
     return weigh_long(rows, weights, geo=geo, missing=f"if({on_grid}, 0D, NULL)").drop("is_member")
@@ -86,7 +94,9 @@ def weigh_pivot(pivot: DataFrame, sectors: Collection[str], weights: DataFrame |
     """
     looked_up = [] if weights is None else [sector for sector in sectors if sector in HORIZONTAL_SECTORS]
     if looked_up:
-        columns = (expr(f"max(if(horizontal_code = '{sector}', weight, NULL)) AS weight_{sector}") for sector in looked_up)
+        columns = (
+            expr(f"max(if(horizontal_code = '{sector}', weight, NULL)) AS weight_{sector}") for sector in looked_up
+        )
         per_area_year = _of_type(weights, weight_type).groupBy(expr("geo AS country_code"), "year").agg(*columns)
         pivot = pivot.join(per_area_year, ["country_code", "year"], "left")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from sectorstats.codes import DROPPED_TYPES, HORIZONTAL_SECTORS, SHARE_TYPES, TYPE_ALIASES, ZERO_TYPE
-from sectorstats.functions import array_of, one_of, quote, recode, tidy_codes
+from sectorstats.functions import array_of, one_of, quote, recode, stack, tidy_codes
 from sectorstats.operators.areas import member_codes_by_name, members
 from sectorstats.operators.distinct import distinct_values
 from sectorstats.operators.headers import without_headers
@@ -50,10 +50,9 @@ def as_matrix(table: DataFrame) -> DataFrame:
     """
     table = without_headers(table).withColumnRenamed("ref_year", "year")
     require_columns(table, ("weight_type", *PLACE, "weight"), "weight matrix")
-    given = table.columns
-    return table.selectExpr(
-        *(f"CAST({name if name in given else 'NULL'} AS {_TYPES.get(name, 'STRING')}) AS {name}" for name in MATRIX_COLUMNS)
-    )
+    sources = {name: name if name in table.columns else "NULL" for name in MATRIX_COLUMNS}
+    sources["weight"] = "nanvl(double(weight), NULL)"
+    return table.selectExpr(*(f"{source}::{_TYPES.get(name, 'STRING')} AS {name}" for name, source in sources.items()))
 
 
 def _for_each_year_and_sector(countries: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -73,13 +72,12 @@ def build_matrix(shares: DataFrame, areas: DataFrame, blend: Blend = STANDARD_BL
     known = blended_shares(shares, SHARE_TYPES, blend, provenance=True).withColumnRenamed("geo", "country_code")
     countries = members(areas).toDF("country_code", "country_name")
     grid = _for_each_year_and_sector(countries, grid_years(shares, blend))
-    types = [f"{quote(kind)}, coalesce({kind}, 0D), coalesce({kind}_codes, '')" for kind in SHARE_TYPES]
-    types.append(f"{quote(ZERO_TYPE)}, 0D, ''")
+    types = [(quote(kind), f"coalesce({kind}, 0D)", f"coalesce({kind}_codes, '')") for kind in SHARE_TYPES]
+    types.append((quote(ZERO_TYPE), "0D", "''"))
     return (
         grid.join(known, place, "left")
         .repartitionByRange(*place)
-        .sortWithinPartitions(*place)
-        .selectExpr(*PLACE, f"stack({len(types)}, {', '.join(types)}) AS (weight_type, weight, primary_codes)")
+        .selectExpr(*PLACE, stack(types, "weight_type", "weight", "primary_codes"))
         .select("weight_type", *PLACE, "weight", "primary_codes")
         .sortWithinPartitions(*MATRIX_KEY)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from sectorstats.codes import HORIZONTAL_SECTORS, SHARE_TYPES
-from sectorstats.functions import join_codes, one_of, quote
+from sectorstats.functions import join_codes, one_of, quote, stack
 from sectorstats.operators.areas import only_members
 from sectorstats.operators.distinct import distinct_values
 from sectorstats.sources.tables import require_columns
@@ -43,34 +43,41 @@ def summed_shares(shares: DataFrame, types: Sequence[str] = SHARE_TYPES) -> Data
     return rows.groupBy(*SHARE_KEY).agg(*(expr(f"sum({kind}) AS {kind}") for kind in types))
 
 
+def _blended_weight(kind: str, blend: Blend) -> str:
+    extrapolated = blend.mean([f"{kind}_{lag}" for lag in blend.lags])
+    return f"if(year = {blend.target_year}, {extrapolated}, {kind}_0) AS {kind}"
+
+
+def _blended_codes(kind: str, blend: Blend) -> str:
+    counted = ", ".join(f"if({kind}_{lag} > 0, primary_nace_{lag}, array())" for lag in blend.lags)
+    return join_codes(f"if(year = {blend.target_year}, concat({counted}), primary_nace_0)") + f" AS {kind}_codes"
+
+
 def blended_shares(shares: DataFrame, types: Sequence[str], blend: Blend, provenance: bool = False) -> DataFrame:
     """Like ``summed_shares``, but the target year is extrapolated and its own shares are ignored.
 
     A share of a source year goes to two groups, its own year's and the target's, so one aggregation
     does both. With ``provenance``, ``<type>_codes`` lists the primary sectors behind each weight.
     """
-    sources = ", ".join(map(str, blend.source_years))
-    years = f"if(ref_year IN ({sources}), array(ref_year, {blend.target_year}), array(ref_year))"
-    rows = _usable(shares, types).filter(f"ref_year != {blend.target_year}").selectExpr("*", f"explode({years}) AS year")
-
-    def from_lag(aggregate: str, column: str, lag: int) -> str:
-        return f"{aggregate}(if(year - ref_year = {lag}, {column}, NULL)) AS {column}_{lag}"
-
-    def own_or_extrapolated(own: str, extrapolated: str) -> str:
-        return f"if(year = {blend.target_year}, {extrapolated}, {own})"
-
-    lags = [0, *blend.lags]
-    aggregates = [from_lag("sum", kind, lag) for kind in types for lag in lags]
-    columns = [
-        own_or_extrapolated(f"{kind}_0", blend.mean([f"{kind}_{lag}" for lag in blend.lags])) + f" AS {kind}"
-        for kind in types
-    ]
+    functions = dict.fromkeys(types, "sum")
+    results = [_blended_weight(kind, blend) for kind in types]
     if provenance:
-        aggregates += [from_lag("collect_set", "primary_nace", lag) for lag in lags]
-        for kind in types:
-            counted = ", ".join(f"if({kind}_{lag} > 0, primary_nace_{lag}, array())" for lag in blend.lags)
-            columns.append(f"{join_codes(own_or_extrapolated('primary_nace_0', f'concat({counted})'))} AS {kind}_codes")
-    return rows.groupBy(*SHARE_KEY).agg(*map(expr, aggregates)).selectExpr(*SHARE_KEY, *columns)
+        functions["primary_nace"] = "collect_set"
+        results += [_blended_codes(kind, blend) for kind in types]
+    per_lag = (
+        expr(f"{function}(if(year - ref_year = {lag}, {column}, NULL)) AS {column}_{lag}")
+        for column, function in functions.items()
+        for lag in (0, *blend.lags)
+    )
+    is_source = f"ref_year IN ({', '.join(map(str, blend.source_years))})"
+    return (
+        _usable(shares, types)
+        .filter(f"ref_year != {blend.target_year}")
+        .selectExpr("*", f"explode(if({is_source}, array(ref_year, {blend.target_year}), array(ref_year))) AS year")
+        .groupBy(*SHARE_KEY)
+        .agg(*per_lag)
+        .selectExpr(*SHARE_KEY, *results)
+    )
 
 
 def _row_per_type(sums: DataFrame, types: Sequence[str]) -> DataFrame:
@@ -98,6 +105,5 @@ def with_earlier_years(shares: DataFrame, areas: DataFrame, lags: Sequence[int])
 
     sums = only_members(summed_shares(shares), areas)
     lagged = sums.selectExpr("*", *(earlier(kind, lag) for kind in SHARE_TYPES for lag in lags))
-    rows = ", ".join(", ".join([quote(kind), kind, *(f"{kind}_{lag}" for lag in lags)]) for kind in SHARE_TYPES)
-    names = ", ".join(["weight_type", "weight", *(f"weight_{lag}" for lag in lags)])
-    return lagged.selectExpr(*SHARE_KEY, f"stack({len(SHARE_TYPES)}, {rows}) AS ({names})")
+    rows = [(quote(kind), kind, *(f"{kind}_{lag}" for lag in lags)) for kind in SHARE_TYPES]
+    return lagged.selectExpr(*SHARE_KEY, stack(rows, "weight_type", "weight", *(f"weight_{lag}" for lag in lags)))

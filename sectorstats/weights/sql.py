@@ -5,7 +5,8 @@ from sectorstats.operators.sql import HORIZONTAL, IS_YEAR, MEMBERS, YEAR, holds,
 _SECTORS = f"(SELECT unnest({HORIZONTAL.split()}) AS horizontal_code)"
 _COEFFICIENT = "(CASE year WHEN 2023 THEN 0.7 WHEN 2022 THEN 0.2 WHEN 2021 THEN 0.1 END)::DOUBLE"
 _BLEND = f"sum({_COEFFICIENT} * weight) / sum({_COEFFICIENT})"
-_RESOLVED_TYPE = "CASE data_type WHEN 'employment' THEN 'persons_employed' WHEN 'value_added' THEN 'turnover' ELSE data_type END"
+_RESOLVED_TYPE = """CASE data_type
+    WHEN 'employment' THEN 'persons_employed' WHEN 'value_added' THEN 'turnover' ELSE data_type END"""
 _STORED = """(
     SELECT row_no, weight_type, country_code, country_name, ref_year AS year, horizontal_code, weight, primary_codes
     FROM weight_store)"""
@@ -45,7 +46,8 @@ WITH kept AS (
     SELECT * REPLACE (coalesce(primary_codes, '') AS primary_codes) FROM {_STORED}
     WHERE weight_type NOT IN ('value_added', 'Value Added', 'other', 'Other')),
 matrix AS (
-    FROM kept UNION ALL SELECT DISTINCT NULL, 'other', country_code, country_name, year, horizontal_code, 0, '' FROM kept),
+    FROM kept UNION ALL
+    SELECT DISTINCT NULL, 'other', country_code, country_name, year, horizontal_code, 0, '' FROM kept),
 triples AS (
     SELECT DISTINCT weight_type, country_code, country_name, horizontal_code FROM matrix
     WHERE year != 2024 AND (country_code || country_name || horizontal_code) IS NOT NULL),
@@ -73,7 +75,8 @@ WITH winners AS (
         PARTITION BY weight_type, country_code, year, horizontal_code ORDER BY edited_at DESC, edit_id DESC))
 SELECT row_no, weight_type, country_code,
        if(row_no IS NULL, coalesce(area_name, country_code), country_name) AS country_name, year, horizontal_code,
-       if(edit_id IS NULL, stored.weight, winners.weight) AS weight, if(row_no IS NULL, '', primary_codes) AS primary_codes,
+       if(edit_id IS NULL, stored.weight, winners.weight) AS weight,
+       if(row_no IS NULL, '', primary_codes) AS primary_codes,
        CASE WHEN row_no IS NULL THEN 'inserted' WHEN edit_id IS NULL THEN 'kept' ELSE 'updated' END AS action
 FROM {_STORED} stored FULL JOIN winners USING (weight_type, country_code, year, horizontal_code)
 LEFT JOIN (FROM areas WHERE is_member) ON geo = winners.country_code"""
@@ -115,7 +118,8 @@ WEIGHTED_OBSERVATIONS = f"""
 WITH classified AS (
     SELECT cube_code, dims, nace_r2, geo, {YEAR} AS year,
            CASE WHEN {holds("unit=THS_PER")} THEN 'persons_employed' WHEN {holds("indic_sb=V12110")} THEN 'turnover'
-                WHEN {holds("indic_sb=V11110")} OR {holds("unit=PC_ENT")} THEN 'enterprises' ELSE 'other' END AS weight_type,
+                WHEN {holds("indic_sb=V11110")} OR {holds("unit=PC_ENT")} THEN 'enterprises'
+                ELSE 'other' END AS weight_type,
            CASE WHEN {sector_in("C31 F F41 F42 F43 M71 N81")} THEN 'full'
                 WHEN {sector_in(HORIZONTAL)} THEN 'horizontal' ELSE 'unknown' END AS sector_class,
            obs_value
@@ -145,7 +149,8 @@ WITH RECURSIVE steps(weight_type, geo, horizontal_code, year, weight, before, be
     FROM ({MEMBER_SUMS}) WHERE year BETWEEN 2021 AND 2023 AND weight > 0 GROUP BY weight_type, geo, horizontal_code
     UNION ALL
     SELECT weight_type, geo, horizontal_code, year + 1,
-           list_sum([7 * weight, 2 * before, before_that]) / list_sum([7 * sign(weight), 2 * sign(before), sign(before_that)]),
+           list_sum([7 * weight, 2 * before, before_that])
+               / list_sum([7 * sign(weight), 2 * sign(before), sign(before_that)]),
            weight, before
     FROM steps WHERE year < 2030)
 SELECT weight_type, geo, horizontal_code, year, weight FROM steps WHERE year > 2023"""

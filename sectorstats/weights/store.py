@@ -51,4 +51,5 @@ class WeightStore:
     def replace_type(self, weight_type: str, table: DataFrame) -> DataFrame:
         """Set one type's table, by name or alias, without rewriting the others; returns the matrix."""
         weight_type = resolve_type(weight_type)
-        return self.table.replace_partitions(as_matrix(table.withColumn("weight_type", lit(weight_type))), [weight_type])
+        rows = as_matrix(table.withColumn("weight_type", lit(weight_type)))
+        return self.table.replace_partitions(rows, [weight_type])

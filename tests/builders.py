@@ -61,7 +61,12 @@ class Builder:
 
     def inputs(self, **rows: Iterable[tuple]) -> InputTables:
         """Inputs without a folder. Areas and code lists have defaults; labels and shares are empty."""
-        given = {"areas": AREAS, "code_labels": DEFAULT_ROWS["code_labels"], "geo_labels": [], "weight_shares": []} | rows
+        given = {
+            "areas": AREAS,
+            "code_labels": DEFAULT_ROWS["code_labels"],
+            "geo_labels": [],
+            "weight_shares": [],
+        } | rows
         return InputTables(self.spark, **{name: self.frame(name, table) for name, table in given.items()})
 
     def files(self, **rows: Iterable[tuple]) -> str:

@@ -51,14 +51,20 @@ def test_employment_is_rounded_per_row_then_summed_and_weighted(build):
 
 def test_cubes_share_a_row_only_if_they_name_the_area_alike(build):
     cells = [turnover(sector, 1, geo) for sector in ("F41", "C31") for geo in ("AT", "BE")]
-    labels = [("sbs_sc_con_r2", "AT", "Austria"), ("sbs_sc_ind_r2", "AT", "Austria"), ("sbs_sc_con_r2", "BE", "Belgium")]
+    labels = [
+        ("sbs_sc_con_r2", "AT", "Austria"),
+        ("sbs_sc_ind_r2", "AT", "Austria"),
+        ("sbs_sc_con_r2", "BE", "Belgium"),
+    ]
     wide = wide_table(catalog.TURNOVER, build.inputs(observations=cells, geo_labels=labels))
     assert_rows(wide.select("country_name", "total_unweighted"), [("Austria", 2.0), ("Belgium", 1.0), ("BE", 1.0)])
 
 
 def test_size_classes_are_added_and_paired_unless_they_are_filtered(build):
     sizes = {"TOTAL": (10, 100), "0-9": (4, 50), "GE250": (6, 50)}
-    cells = [turnover("C31", v, geo, size) for size, values in sizes.items() for geo, v in zip(("AT", "EU27_2020"), values)]
+    cells = [
+        turnover("C31", v, geo, size) for size, values in sizes.items() for geo, v in zip(("AT", "EU27_2020"), values)
+    ]
     tables = build.inputs(observations=cells)
 
     def value(dataset):
@@ -70,7 +76,12 @@ def test_size_classes_are_added_and_paired_unless_they_are_filtered(build):
 
 
 def test_the_wide_share_of_construction_adds_shares_and_the_long_one_divides_sums(build):
-    cells = [turnover("F41", 10), turnover("F42", 30), turnover("F41", 100, "EU27_2020"), turnover("F42", 100, "EU27_2020")]
+    cells = [
+        turnover("F41", 10),
+        turnover("F42", 30),
+        turnover("F41", 100, "EU27_2020"),
+        turnover("F42", 100, "EU27_2020"),
+    ]
     tables = build.inputs(observations=[*cells, turnover("F41", 7, "NO")])
     assert_rows(wide_table(catalog.TURNOVER_SHARE_EU, tables).select("unweighted_f"), [(40.0,)])
     long = long_table(catalog.TURNOVER_SHARE_EU, tables).select("nace_code", "obs_value")
@@ -78,9 +89,19 @@ def test_the_wide_share_of_construction_adds_shares_and_the_long_one_divides_sum
 
 
 def test_shares_of_zero_are_infinite_and_of_nothing_absent(build):
-    cells = [turnover("C25", 5), turnover("C28", 0), turnover("C31", 5), gdp(0), turnover("C31", 5, "BE"), gdp(None, "BE")]
+    cells = [
+        turnover("C25", 5),
+        turnover("C28", 0),
+        turnover("C31", 5),
+        gdp(0),
+        turnover("C31", 5, "BE"),
+        gdp(None, "BE"),
+    ]
     wide = wide_table(catalog.TURNOVER_SHARE_GDP, build.inputs(observations=cells))
-    assert_rows(wide.select("weighted_c25", "unweighted_c25", "unweighted_c28", "total_weighted"), [(0.0, math.inf, None, math.inf)])
+    assert_rows(
+        wide.select("weighted_c25", "unweighted_c25", "unweighted_c28", "total_weighted"),
+        [(0.0, math.inf, None, math.inf)],
+    )
 
 
 def test_the_production_index_adds_the_yearly_means_of_the_divisions(build):
@@ -94,11 +115,18 @@ def test_the_production_index_adds_the_yearly_means_of_the_divisions(build):
 
 
 def test_a_dataset_without_a_sector_list_gets_columns_for_what_occurs(build):
-    rows = [("flow=IMP;unit=MIO_EUR", sector, 2) for sector in ("F", "A01", "C25", "c28", None)] + [("unit=MIO_EUR", "F41", 9)]
-    tables = build.inputs(observations=[("DS-900101", dims, sector, "AT", "2023", value) for dims, sector, value in rows])
+    rows = [("flow=IMP;unit=MIO_EUR", sector, 2) for sector in ("F", "A01", "C25", "c28", None)] + [
+        ("unit=MIO_EUR", "F41", 9)
+    ]
+    tables = build.inputs(
+        observations=[("DS-900101", dims, sector, "AT", "2023", value) for dims, sector, value in rows]
+    )
     wide = wide_table(replace(TRADE, with_unweighted=False), tables)
     assert wide.columns[-4:] == ["weighted_n81", "weighted_a01", "total_weighted", "unit"]
-    assert_rows(wide.select("flow", "weighted_f", "weighted_a01", "weighted_c28", "total_weighted"), [("IMP", 2.0, 0.0, None, 2.0)])
+    assert_rows(
+        wide.select("flow", "weighted_f", "weighted_a01", "weighted_c28", "total_weighted"),
+        [("IMP", 2.0, 0.0, None, 2.0)],
+    )
 
 
 def test_a_weight_type_that_the_shares_lack_is_an_error(build):
@@ -107,6 +135,8 @@ def test_a_weight_type_that_the_shares_lack_is_an_error(build):
 
 
 def test_members_and_code_lists_have_defaults(spark, build):
-    folder = build.files(observations=[employed("C25", 1, "CZ")], geo_labels=[], weight_shares=[share("C25", 2023, 0.5, "CZ")])
+    folder = build.files(
+        observations=[employed("C25", 1, "CZ")], geo_labels=[], weight_shares=[share("C25", 2023, 0.5, "CZ")]
+    )
     wide = wide_table(catalog.EMPLOYMENT_BY_AGE_SEX, InputTables(spark, folder))
     assert_rows(wide.select("sex", "age", "total_weighted"), [("Total", "Total (15+)", 500.0)])

@@ -6,7 +6,8 @@ import pytest
 from sectorstats.plans import catalog
 from sectorstats.plans.fetch_plan import plan_requests
 from sectorstats.plans.jobs import TRADE
-from sectorstats.sources.fetch import LiveService, http_get
+from sectorstats.sources.client import Client, http_get
+from sectorstats.sources.fetch import LiveService
 from sectorstats.sources.ingest import decide_outcomes, ingest, landed_answers
 from sectorstats.sources.requests import distinct_slices
 from tests.builders import hour
@@ -30,8 +31,13 @@ def test_only_queued_requests_are_retried_and_only_once(build):
         (6, 1, None, None),
         (6, 1, 200, "a later answer to the same attempt"),
     ]
-    answers = [(n, number, "cube", attempt, status, hour(0), body) for n, (number, attempt, status, body) in enumerate(attempts)]
-    outcomes = decide_outcomes(build.frame("cube_requests", map(request, range(1, 8))), build.frame("cube_responses", answers))
+    answers = [
+        (n, number, "cube", attempt, status, hour(0), body)
+        for n, (number, attempt, status, body) in enumerate(attempts)
+    ]
+    outcomes = decide_outcomes(
+        build.frame("cube_requests", map(request, range(1, 8))), build.frame("cube_responses", answers)
+    )
     assert_rows(
         outcomes.select("request_id", "attempt", "response_id", "outcome"),
         [
@@ -52,7 +58,10 @@ def test_a_restart_asks_only_for_what_has_not_landed(build, output):
     def service(*statuses):
         def ask(still_open):
             asked.append(sorted(row.request_id for row in still_open.collect()))
-            rows = [(10 * len(asked) + n, n, "cube", 1, status, hour(0), f"body {n}") for n, status in enumerate(statuses, 1)]
+            rows = [
+                (10 * len(asked) + n, n, "cube", 1, status, hour(0), f"body {n}")
+                for n, status in enumerate(statuses, 1)
+            ]
             return build.frame("cube_responses", rows * 2)
 
         return ask
@@ -90,9 +99,12 @@ def test_the_live_service_escapes_urls_and_retries_queued_requests(build, output
         return (413, "Asynchronous") if "/large?" in url and first_time else (200, f"{url} within {timeout}")
 
     requests = [request(1, [("size", "a&b c")], ["F"]), request(2, cube="large", comext=True), request(3, cube="dead")]
-    service = LiveService("https://a.invalid/data/", "https://b.invalid", retry_after_seconds=0, transport=transport)
+    client = Client(retry_after_seconds=0, transport=transport)
+    service = LiveService("https://a.invalid/data/", "https://b.invalid", client=client)
     outcomes = ingest(build.frame("cube_requests", requests), service, output)
-    assert_rows(outcomes.select("request_id", "attempt", "outcome"), [(1, 1, "landed"), (2, 2, "landed"), (3, 1, "failed")])
+    assert_rows(
+        outcomes.select("request_id", "attempt", "outcome"), [(1, 1, "landed"), (2, 2, "landed"), (3, 1, "failed")]
+    )
     assert_rows(
         landed_answers(output).read().select("body"),
         [
@@ -124,7 +136,13 @@ def test_datasets_that_share_a_slice_share_its_request(build):
     assert len(planned) == len({row.request_id for row in planned}) == 26
     assert [row.cube_code for row in planned if row.comext] == ["DS-900101"]
     (temporary,) = (row for row in planned if row.cube_code == "lfsa_etgan2")
-    assert [f"{dim}={code}" for dim, code in temporary.params] == ["age=Y_GE15", "sex=F", "sex=M", "sex=T", "unit=THS_PER"]
+    assert [f"{dim}={code}" for dim, code in temporary.params] == [
+        "age=Y_GE15",
+        "sex=F",
+        "sex=M",
+        "sex=T",
+        "unit=THS_PER",
+    ]
     assert temporary == plan_requests([catalog.TEMPORARY_EMPLOYMENT], code_labels).first()
 
 

@@ -19,8 +19,12 @@ def parsed(build, *bodies):
 
 
 def test_zeros_stay_and_nulls_go(build):
-    cells = decode_cells(parsed(build, SMALL)).select("cell_index", "dims", "nace_r2", "geo", "time_period", "obs_value")
-    assert_rows(cells, [(0, "", None, "AT", "2021", 1.0), (2, "", None, "AT", "2023", 0.0), (4, "", None, "BE", "2022", 2.5)])
+    cells = decode_cells(parsed(build, SMALL)).select(
+        "cell_index", "dims", "nace_r2", "geo", "time_period", "obs_value"
+    )
+    assert_rows(
+        cells, [(0, "", None, "AT", "2021", 1.0), (2, "", None, "AT", "2023", 0.0), (4, "", None, "BE", "2022", 2.5)]
+    )
 
 
 def test_random_cubes_decode_to_the_cells_they_were_made_from(build):
@@ -87,7 +91,9 @@ def test_verdicts(build):
 def test_labels_are_the_text_entries_of_usable_documents(build):
     labelled = document({"geo": ["AT"]}, {}, labels={"AT": ' "Ä" ', "BE": "unused", "CZ": None, "DE": 5})
     unusable = labelled.replace('"value": {}', '"value": []')
-    assert_rows(area_labels(parsed(build, labelled, unusable)).select("geo", "geo_label"), [("AT", ' "Ä" '), ("BE", "unused")])
+    assert_rows(
+        area_labels(parsed(build, labelled, unusable)).select("geo", "geo_label"), [("AT", ' "Ä" '), ("BE", "unused")]
+    )
 
 
 def test_the_answer_received_last_wins(build):

@@ -36,7 +36,10 @@ def test_raking_equals_scaling_cell_by_cell(build):
         cells = itertools.product([*SEXES, "T", "UNK"], [*AGES, "Y_GE15"])
         table = {cell: 10 ** chance.uniform(-2, 3) for cell in cells if chance.random() < 0.7}
         for (sex, age), value in table.items():
-            rows += [employed("F41", part, geo, dims=f"age={age};sex={sex};unit=THS_PER") for part in (value / 2, value / 2, -1, None)]
+            rows += [
+                employed("F41", part, geo, dims=f"age={age};sex={sex};unit=THS_PER")
+                for part in (value / 2, value / 2, -1, None)
+            ]
         expected += [(geo, *cell, table[cell], raked) for cell, raked in rake_by_hand(table).items()]
     assert_rows(rake_employment(build.cells(*rows)).drop("year", "nace_code"), expected)
 
@@ -127,8 +130,18 @@ def test_clusters_are_as_tight_as_the_best_of_all_groupings(build):
 
 
 def test_areas_are_grouped_by_the_mix_of_their_latest_year(spark, build, output):
-    cells = [employed("C25", 9, period="2020"), employed("C25", 1), employed("F41", 3), employed("C25", -1, period="2024")]
-    cells += [employed("C25", 10, "BE"), employed("F41", 15, "BE"), employed("F41", 15, "BE"), employed("N81", 1, "NO", "2019")]
+    cells = [
+        employed("C25", 9, period="2020"),
+        employed("C25", 1),
+        employed("F41", 3),
+        employed("C25", -1, period="2024"),
+    ]
+    cells += [
+        employed("C25", 10, "BE"),
+        employed("F41", 15, "BE"),
+        employed("F41", 15, "BE"),
+        employed("N81", 1, "NO", "2019"),
+    ]
     rows = sorted(jobs.area_clusters(spark, build.files(observations=cells), output.path).collect())
     assert [(row.geo, row.year, row.distance) for row in rows] == [("AT", 2023, 0), ("BE", 2023, 0), ("NO", 2019, 0)]
     assert rows[0].cluster_id == rows[1].cluster_id != rows[2].cluster_id
@@ -149,9 +162,18 @@ def test_each_withheld_cell_gets_the_best_evidence_there_is(spark, build):
         return [employed("M71", value, geo, str(2020 + 2 * step)) for step, value in enumerate(values)]
 
     cells = [*by_sex("member", "THS_PER", T=10, M=7, F=None), *by_sex("total", "THS_PER", T=None, M=1, F=2)]
-    cells += [*by_sex("rate", "PC", T=10, M=7, F=None), *series("between", 10, None, None, 40), *series("edge", 5, None)]
+    cells += [
+        *by_sex("rate", "PC", T=10, M=7, F=None),
+        *series("between", 10, None, None, 40),
+        *series("edge", 5, None),
+    ]
     cells += [employed(sector, value, "division") for sector, value in {"F": 9, "F41": 4, "F42": None}.items()]
-    cells += [employed("N77", 1, "small"), employed("N78", 2, "small"), employed("N77", 10, "big"), employed("N78", None, "big")]
+    cells += [
+        employed("N77", 1, "small"),
+        employed("N78", 2, "small"),
+        employed("N77", 10, "big"),
+        employed("N78", None, "big"),
+    ]
     cells += [employed("N77", None, "small")]
     areas = [("small", "s", "X", True), ("big", "b", "X", True)]
     folder = build.files(observations=cells, areas=areas, sectors=[("F", None), ("F41", "F"), ("F42", "F")])

@@ -39,7 +39,10 @@ def test_a_slice_takes_any_listed_code_of_every_named_dimension(build):
 
 def test_requests_are_answered_with_every_matching_row_once(build):
     cells = build.cells(
-        cell("F", 1, dims="sex=M"), cell("F", 1, dims="sex=M"), cell(None, 2, "BE", "2022"), cell("F", None, dims="sex=M")
+        cell("F", 1, dims="sex=M"),
+        cell("F", 1, dims="sex=M"),
+        cell(None, 2, "BE", "2022"),
+        cell("F", None, dims="sex=M"),
     )
     filters = [
         (None, None),
@@ -84,14 +87,20 @@ def test_one_child_anywhere_in_a_cube_displaces_all_its_published_parents(build)
 
 def test_a_tied_yearly_mean_goes_to_the_even_cent_in_any_order(build):
     values = [100.1, 100.2, 100.3, 100.3]
-    rows = [cell("F", v, geo, f"2023-Q{n % 3}", "freq=Q") for geo in "AB" for n, v in enumerate(sorted(values, reverse=geo == "B"))]
+    rows = [
+        cell("F", v, geo, f"2023-Q{n % 3}", "freq=Q")
+        for geo in "AB"
+        for n, v in enumerate(sorted(values, reverse=geo == "B"))
+    ]
     means = annual_means(build.cells(*rows, cell("F", 1, dims="freq=A"), cell("F", 1, period="n/a", dims="freq=Q")))
     assert_rows(means.select("geo", "n_rows", "n_periods", "annual_value"), [("A", 4, 3, 100.22), ("B", 4, 3, 100.22)])
 
 
 def test_paths_reach_the_top_of_a_deep_tree(build):
     chain = [(f"n{depth}", f"n{depth - 1}") for depth in range(60)]
-    paths = dict(ancestor_paths(build.frame("sectors", [*chain, ("alone", None)]), "nace_code", "parent_code").collect())
+    paths = dict(
+        ancestor_paths(build.frame("sectors", [*chain, ("alone", None)]), "nace_code", "parent_code").collect()
+    )
     assert paths == {"alone": ["alone"]} | {f"n{d}": [f"n{up}" for up in range(d, -1, -1)] for d in range(60)}
 
 
@@ -102,9 +111,19 @@ def test_a_cycle_is_refused(build):
 
 def test_descendants_at_any_depth_replace_a_published_sector(build):
     tree = [("ALL", None), ("F", "ALL"), ("C", "ALL"), ("F41", "F"), ("F42", "F"), ("F411", "F41")]
-    cells = build.cells(cell("F", 100), cell("F411", 1), cell("F411", 2), cell("C", 10), cell("X", 5), cell("F42", None))
-    rolled = roll_up_tree(cells, build.frame("sectors", tree)).select("nace_code", "rolled_value", "n_sources", "published")
-    expected = [("F411", 3.0, 1, 3.0), ("F41", 3.0, 1, None), ("F", 3.0, 1, 100.0), ("C", 10.0, 1, 10.0), ("ALL", 13.0, 2, None)]
+    cells = build.cells(
+        cell("F", 100), cell("F411", 1), cell("F411", 2), cell("C", 10), cell("X", 5), cell("F42", None)
+    )
+    rolled = roll_up_tree(cells, build.frame("sectors", tree)).select(
+        "nace_code", "rolled_value", "n_sources", "published"
+    )
+    expected = [
+        ("F411", 3.0, 1, 3.0),
+        ("F41", 3.0, 1, None),
+        ("F", 3.0, 1, 100.0),
+        ("C", 10.0, 1, 10.0),
+        ("ALL", 13.0, 2, None),
+    ]
     assert_rows(rolled, expected)
 
 
@@ -146,5 +165,8 @@ def test_places_and_medians_are_exact(build, many_files):
     found = standing(build.frame("team INT, id INT, score DOUBLE", rows), ["team"], "score", identity="id")
     assert_rows(
         found.select("team", "id", "place", "group_size", "group_median"),
-        [(size, n, 1 + sum(v > value for v in groups[size]), size, statistics.median(groups[size])) for size, n, value in rows],
+        [
+            (size, n, 1 + sum(v > value for v in groups[size]), size, statistics.median(groups[size]))
+            for size, n, value in rows
+        ],
     )

@@ -39,7 +39,8 @@ def test_a_cube_without_values_has_no_quantiles(build):
 
 
 def test_weight_quantiles_are_close_to_the_exact_ones(spark, rough_data):
-    statement = f"SELECT weight_type, year, horizontal_code, list(weight) FROM ({MEMBER_SUMS}) WHERE weight > 0 GROUP BY ALL"
+    statement = f"""
+        SELECT weight_type, year, horizontal_code, list(weight) FROM ({MEMBER_SUMS}) WHERE weight > 0 GROUP BY ALL"""
     exact = {tuple(key): values for *key, values in map(dict.values, run_sql(statement, rough_data).to_pylist())}
     ranges = jobs.approx_weight_quantiles(spark, rough_data).collect()
     assert {row[:3]: row.n_geos for row in ranges} == {key: len(values) for key, values in exact.items()}
@@ -66,7 +67,10 @@ def test_a_total_is_checked_only_against_all_of_its_members(build):
         return [employed(None, value, geo, dims=f"sex={sex};zsex=M") for sex, value in values.items()]
 
     rows = [*by_sex("off", T=10, M=5, F=6), *by_sex("close", T=10, M=5, F=5.4), *by_sex("partial", T=10, M=5, X=9)]
-    assert_rows(sums.check_totals(build.cells(*rows)), [("lfsa_egan22d", "sex=T;zsex=M", None, "off", "2023", "sex", 10.0, 11.0)])
+    assert_rows(
+        sums.check_totals(build.cells(*rows)),
+        [("lfsa_egan22d", "sex=T;zsex=M", None, "off", "2023", "sex", 10.0, 11.0)],
+    )
 
 
 def test_an_absent_dimension_counts_as_varying(build):
@@ -88,7 +92,9 @@ def test_series_coverage(build):
 
 def test_exactly_five_times_the_median_is_no_outlier(build):
     values = {"AT": [1.9, 2, 9, 11, 50, 51, -5], "BE": [1, 1, 100]}
-    cells = build.cells(*(employed(None, v, geo, str(n)) for geo, listed in values.items() for n, v in enumerate(listed)))
+    cells = build.cells(
+        *(employed(None, v, geo, str(n)) for geo, listed in values.items() for n, v in enumerate(listed))
+    )
     assert_rows(series.outliers(cells.union(cells)).select("obs_value", "series_median"), [(1.9, 10.0), (51.0, 10.0)])
 
 

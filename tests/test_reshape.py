@@ -62,7 +62,12 @@ def test_display_headers(weighted):
     headers = with_headers(wide).columns
     assert headers[:5] == ["Country Code", "Country Name", "Year", "Sex", "Weighted value for NACE code C25"]
     assert headers[21] == "Unweighted value for NACE code F(F41,F42,F43)"
-    assert headers[-4:] == ["Unweighted value for NACE code M69-M71.X", "Total Weighted Value", "Total Unweighted Value", "Unit"]
+    assert headers[-4:] == [
+        "Unweighted value for NACE code M69-M71.X",
+        "Total Weighted Value",
+        "Total Unweighted Value",
+        "Unit",
+    ]
     assert list(map(column_of, headers)) == wide.columns
     assert (header_of("ai_usage"), column_of("AI Usage")) == ("AI Usage", "ai_usage")
 
@@ -73,7 +78,10 @@ def test_sectors_that_differ_only_in_case_are_refused(weighted):
 
 
 def test_wide_tables_with_different_columns_stack_into_one(weighted):
-    tables = {"by_sex": to_wide(weighted.filter("nace_code = 'G47'"), ["sex"]), "plain": to_wide(weighted.filter("obs_value = 50"))}
+    tables = {
+        "by_sex": to_wide(weighted.filter("nace_code = 'G47'"), ["sex"]),
+        "plain": to_wide(weighted.filter("obs_value = 50")),
+    }
     assert_rows(
         stack_sectors(tables).drop("country_name", "year", "unit"),
         [("by_sex", "AT", "Total", "", "G47", 0.0, 5.0), ("plain", "BE", "", "", "F", 50.0, 50.0)],

@@ -58,7 +58,10 @@ def test_stored_weights_take_priority_over_newer_shares(build, output):
     run(inputs(build, thousands=2, weight=0.9), output, force=True)
     assert total(output) == 1000
 
-    edited = [(1, "persons_employed", "AT", "Austria", 2023, "C25", 0.1), (2, "persons_employed", None, "AT", 2023, "C25", 0.25)]
+    edited = [
+        (1, "persons_employed", "AT", "Austria", 2023, "C25", 0.1),
+        (2, "persons_employed", None, "AT", 2023, "C25", 0.25),
+    ]
     run(inputs(build), output, force=True, edited_matrix=build.frame("weight_store", edited))
     assert total(output) == 250
     assert WeightStore(output).types() == ["other", "persons_employed"]
@@ -90,7 +93,11 @@ def test_a_saved_dataset_is_sorted_across_its_files(spark, rough_data, output, s
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     DatasetStore(output).publish([catalog.EDUCATION_LEVEL], InputTables(spark, rough_data))
     files = sorted(Path(output.path, "datasets").rglob("*.parquet"))
-    keys = [tuple(row.values()) for file in files for row in pq.ParquetFile(file).read(catalog.EDUCATION_LEVEL.key).to_pylist()]
+    keys = [
+        tuple(row.values())
+        for file in files
+        for row in pq.ParquetFile(file).read(catalog.EDUCATION_LEVEL.key).to_pylist()
+    ]
     assert len(files) > 1 and keys == sorted(set(keys))
 
 
@@ -114,14 +121,27 @@ def test_a_refreshed_dataset_equals_a_full_recomputation(spark, rough_data, outp
 
 
 def test_the_command_line_goes_from_answers_to_csv(spark, build, output, capsys):
-    dimensions = {"unit": ["THS_PER"], "age": ["Y_GE15"], "sex": ["F", "T"], "nace_r2": ["C25"], "geo": ["AT"], "time": ["2023"]}
-    answers = [answer(1, document(dimensions, {0: 1, 1: 4}, {"AT": "Austria"}), cube="lfsa_egan22d"), answer(2, "<html>")]
+    dimensions = {
+        "unit": ["THS_PER"],
+        "age": ["Y_GE15"],
+        "sex": ["F", "T"],
+        "nace_r2": ["C25"],
+        "geo": ["AT"],
+        "time": ["2023"],
+    }
+    answers = [
+        answer(1, document(dimensions, {0: 1, 1: 4}, {"AT": "Austria"}), cube="lfsa_egan22d"),
+        answer(2, "<html>"),
+    ]
     folders = ["--input", build.files(cube_responses=answers, weight_shares=[share("C25", 2023, 0.5)], areas=AREAS)]
     folders += ["--output", output.path]
 
     cli.main(["run", *folders, "--only", "employment_by_sex"])
     assert output.read("quarantine").count() == 1
-    assert_rows(output.folder("indicators").read("female_employment_share").select("country_name", "female_pct"), [("Austria", 25.0)])
+    assert_rows(
+        output.folder("indicators").read("female_employment_share").select("country_name", "female_pct"),
+        [("Austria", 25.0)],
+    )
 
     cli.main(["export", "--output", output.path])
     exports = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())

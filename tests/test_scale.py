@@ -45,7 +45,9 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, settings, value):
     settings(NO_BROADCAST)
     rows = spark.range(0, 60_000, numPartitions=64).selectExpr("if(id % 3 = 0, 0, id) AS key", f"{value} AS value")
     joined = lookup_join(rows, spark.range(60_000).toDF("key").distinct(), ["key"])
-    per_task = [row["count"] for row in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    per_task = [
+        row["count"] for row in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    ]
     assert sum(per_task) == 60_000 and max(per_task) < 60_000 / 5
 
 
@@ -57,7 +59,8 @@ def test_null_sectors_match_when_they_are_hot(spark, settings):
 
 
 @pytest.mark.parametrize(
-    "name", ["turnover_share_eu", "standardize_long", "apply_weights", "weight_upsert", "dimension_slice", "revision_merge"]
+    "name",
+    ["turnover_share_eu", "standardize_long", "apply_weights", "weight_upsert", "dimension_slice", "revision_merge"],
 )
 def test_jobs_give_the_same_rows_when_nothing_can_be_broadcast(spark, settings, name):
     settings(NO_BROADCAST)

@@ -54,7 +54,9 @@ def test_awkward_deliveries_read_as_the_csv_module_reads_them(spark, build):
         writer = csv.writer(buffer, lineterminator=ending, quoting=chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
         writer.writerows([[]] * chance.randint(0, 1) + [header])
         for _ in range(20):
-            record = [chance.choice(numbers if "weight" in h else years if h == "TIME_PERIOD" else texts) for h in header]
+            record = [
+                chance.choice(numbers if "weight" in h else years if h == "TIME_PERIOD" else texts) for h in header
+            ]
             writer.writerow(chance.choice([record] * 8 + [record[:-1], [*record, ""], [], [""]]))
         text = chance.choice(["", MARK]) + buffer.getvalue()
         files.append((number, f"{number}.csv", text.removesuffix(chance.choice(["", ending]))))
@@ -70,7 +72,9 @@ def test_a_very_long_quoted_field_is_read_whole(spark, build):
 def test_a_folder_is_scanned_and_what_is_set_aside_is_saved(spark, output, tmp_path):
     folder = tmp_path / "deliveries"
     folder.mkdir()
-    (folder / "good.csv").write_text(f"{MARK}{HEADER}\nF41,AT,2021,C25,1,2,3,4\nshort\nF41,AT,21,C25,1,2,3,4\n,,,,1,2%,3,4\n")
+    (folder / "good.csv").write_text(
+        f"{MARK}{HEADER}\nF41,AT,2021,C25,1,2,3,4\nshort\nF41,AT,21,C25,1,2,3,4\n,,,,1,2%,3,4\n"
+    )
     (folder / "narrow.csv").write_text(HEADER.replace("geo,", ""))
     shares = weight_csv_scan(spark, "unused", output.path, csv_folder=str(folder))
     assert_rows(shares.drop("file_id"), [(1, "F41", "AT", 2021, "C25", 1.0, 2.0, 3.0, 4.0)])

@@ -37,7 +37,20 @@ def test_a_table_can_be_replaced_from_itself(build, output):
 
 
 def test_partition_values_come_back_unchanged(build, output):
-    kinds = ["", " ", "007", "1e3", "Other", "other", "Value Added", "a/b=c%20", "{x}*[y]?", "2024-01-01", "null", "é+ü"]
+    kinds = [
+        "",
+        " ",
+        "007",
+        "1e3",
+        "Other",
+        "other",
+        "Value Added",
+        "a/b=c%20",
+        "{x}*[y]?",
+        "2024-01-01",
+        "null",
+        "é+ü",
+    ]
     table = output.table("t", partition_by="kind")
     rows = [(kind, number) for number, kind in enumerate(kinds)]
     assert_rows(table.save(build.frame(PAIRS, rows)), rows)

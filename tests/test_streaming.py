@@ -51,7 +51,9 @@ def test_cells_count_each_answer_once_across_a_stop(spark, build, output, stop_a
 
     cells = jobs.stream_cube_decode(spark, folder, output.path)
     assert_rows(cells.select("geo", "obs_value", "response_id", "n_versions"), [("AT", 1.5, 1, 2), ("BE", 3.0, 3, 2)])
-    assert_rows(output.read("quarantined_answers").select("response_id", "verdict"), [(8, "http_error"), (9, "not_json")])
+    assert_rows(
+        output.read("quarantined_answers").select("response_id", "verdict"), [(8, "http_error"), (9, "not_json")]
+    )
 
 
 def test_totals_follow_revisions_and_withdrawals_across_a_stop(spark, build, output, stop_at):
@@ -64,7 +66,9 @@ def test_totals_follow_revisions_and_withdrawals_across_a_stop(spark, build, out
     )
     assert_rows(jobs.stream_weighted_employment(spark, folder, output.path), [("AT", 2023, 2000.0, 3000.0)])
 
-    build.files(cell_revisions=[revision(2, 9, 4, sector="F41", geo="BE"), revision(3, 6, 1), revision(4, 1, 1, geo="NO")])
+    build.files(
+        cell_revisions=[revision(2, 9, 4, sector="F41", geo="BE"), revision(3, 6, 1), revision(4, 1, 1, geo="NO")]
+    )
     stop_at(lambda: jobs.stream_weighted_employment(spark, folder, output.path), "employment_totals", after=False)
     totals = jobs.stream_weighted_employment(spark, folder, output.path)
     assert_rows(totals, [("AT", 2023, 4000.0, 7000.0), ("NO", 2023, 0.0, 1000.0)])
@@ -86,7 +90,11 @@ def test_delays_are_measured_in_utc_whatever_the_session_zone(spark, build, outp
     # Clocks in this zone go forward in the night after DAY.
     settings({"spark.sql.session.timeZone": "Europe/Vienna"})
     second = 1 / 3600
-    feed = [revision(1, 1, 23.5, 47.5), revision(2, None, 2.5, 26.5 + 0.5 * second), revision(3, 1, 24, 24 - 0.5 * second)]
+    feed = [
+        revision(1, 1, 23.5, 47.5),
+        revision(2, None, 2.5, 26.5 + 0.5 * second),
+        revision(3, 1, 24, 24 - 0.5 * second),
+    ]
     counts = jobs.stream_release_monitor(spark, build.files(cell_revisions=feed), output.path)
     assert_rows(counts.drop("cube_code"), [(DAY, 2, 1, 1, 86_400), (date(2026, 3, 29), 1, 0, 0, -1)])
 

@@ -44,12 +44,15 @@ def test_the_target_year_blends_the_positive_years_before_it(build, areas):
         "C33": {2020: 0.9, 2022: 0.2},
         "E36": {2021: 0.0, 2022: -0.1, 2024: 0.9},
     }
-    rows = [share(sector, year, w, primary=f"P{year}") for sector, years in histories.items() for year, w in years.items()]
+    rows = [
+        share(sector, year, w, primary=f"P{year}") for sector, years in histories.items() for year, w in years.items()
+    ]
     shares = build.frame("weight_shares", rows)
 
     def extrapolated(blend):
-        wanted = f"weight_type = 'turnover' AND country_code = 'AT' AND year = {blend.target_year} AND horizontal_code < 'E37'"
-        return build_matrix(shares, areas, blend).filter(wanted).select("horizontal_code", "weight", "primary_codes")
+        matrix = build_matrix(shares, areas, blend).filter("weight_type = 'turnover' AND country_code = 'AT'")
+        rows = matrix.filter(f"year = {blend.target_year} AND horizontal_code < 'E37'")
+        return rows.select("horizontal_code", "weight", "primary_codes")
 
     assert_rows(
         extrapolated(Blend()),
@@ -114,7 +117,9 @@ def test_lookups_try_the_name_and_then_the_code(build):
         ("AT", 2022, "employment", "C25"): ("missing", None, None),
     }
     schema = "country STRING, ref_year INT, data_type STRING, nace_code STRING"
-    assert_rows(look_up(build.frame(schema, cases), matrix).drop("weight_type"), [key + found for key, found in cases.items()])
+    assert_rows(
+        look_up(build.frame(schema, cases), matrix).drop("weight_type"), [key + found for key, found in cases.items()]
+    )
     assert look_up(build.frame(schema, list(cases)[:4]), matrix, strict=True).count() == 4
     with pytest.raises(Exception, match="missing for AT 2022 employment C25"):
         look_up(build.frame(schema, list(cases)[-1:]), matrix, strict=True).count()
@@ -155,7 +160,9 @@ def test_a_blank_table_has_no_code_for_an_unknown_name(build, areas):
 
 def test_one_type_is_replaced_without_rewriting_the_others(build, output):
     store = WeightStore(output)
-    store.save(stored(build, *((kind, "AT", "Austria", 2023, "C25", 0.1, "") for kind in ("My Type", "persons_employed"))))
+    store.save(
+        stored(build, *((kind, "AT", "Austria", 2023, "C25", 0.1, "") for kind in ("My Type", "persons_employed")))
+    )
     store.replace_type("employment", stored(build, ("ignored", "BE", "Belgium", 2022, "C28", 0.2)).drop("row_no"))
     assert store.types() == ["My Type", "persons_employed"]
     assert [folder.split("/")[0] for folder in store.table.folders()] == ["table_version=1", "table_version=2"]
@@ -178,7 +185,12 @@ def test_a_region_inherits_from_the_nearest_area_above_it(build):
     shares += [share("C28", 2023, 0.4, "A"), share("C33", 2023, 0.5, "gone")]
     assert_rows(
         inherit_from_ancestors(build.frame("weight_shares", shares), build.frame("areas", tree)).drop("year"),
-        [("A", "C25", 0.1, "A", 0), ("A", "C28", 0.4, "A", 0), ("A11", "C25", 0.2, "A1", 1), ("A11", "C28", 0.4, "A", 2)],
+        [
+            ("A", "C25", 0.1, "A", 0),
+            ("A", "C28", 0.4, "A", 0),
+            ("A11", "C25", 0.2, "A1", 1),
+            ("A11", "C28", 0.4, "A", 2),
+        ],
     )
 
 
@@ -186,6 +198,8 @@ def test_each_rolled_year_builds_on_the_ones_just_made(build, areas):
     shares = [share("C25", 2021, 0.1), share("C25", 2023, 0.3), share("C25", 2024, 0.9), share("C28", 2020, 0.5)]
     second = (0.7 * 0.275 + 0.2 * 0.3) / 0.9
     assert_rows(
-        roll_forward(build.frame("weight_shares", shares), areas, 2026).filter("weight_type = 'turnover'").select("year", "weight"),
+        roll_forward(build.frame("weight_shares", shares), areas, 2026).filter("weight_type = 'turnover'").select(
+            "year", "weight"
+        ),
         [(2024, 0.275), (2025, second), (2026, 0.7 * second + 0.2 * 0.275 + 0.1 * 0.3)],
     )
