@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from sectorstats.codes import CONSTRUCTION
-from sectorstats.functions import count_true
 from sectorstats.indicators.sector_figures import persons_by_sector, with_weight
 from sectorstats.operators.areas import only_members, rows_for_code
 from sectorstats.operators.reshape import AREA_YEAR, WEIGHTED, sector_array, sectors_of
@@ -18,20 +17,21 @@ def female_share(employment_by_sex: DataFrame, code_labels: DataFrame) -> DataFr
         rows = rows_for_code(employment_by_sex, "sex", code_labels, "sex", code)
         return rows.selectExpr(*AREA_YEAR, f"{sector_array(WEIGHTED, sectors)} AS {name}")
 
-    female, total = values_for("F", "female"), values_for("T", "total")
-    in_both = [f"female[{index}] + total[{index}] IS NOT NULL" for index in range(len(sectors))]
-
-    def comparable_sum(side: str) -> str:
-        return " + ".join(f"if({condition}, {side}[{index}], 0D)" for index, condition in enumerate(in_both))
-
     narrow = sectors.index(CONSTRUCTION)
-    return female.join(total, list(AREA_YEAR)).selectExpr(
-        *AREA_YEAR,
-        f"{count_true(in_both)} AS n_sectors",
-        f"{comparable_sum('female')} AS women",
-        f"{comparable_sum('total')} AS persons",
-        "try_divide(women, persons) * 100 AS female_pct",
-        f"try_divide(female[{narrow}], total[{narrow}]) * 100 AS narrow_female_pct",
+    return (
+        values_for("F", "female")
+        .join(values_for("T", "total"), list(AREA_YEAR))
+        .selectExpr(
+            "*", "filter(arrays_zip(female, total), s -> s.female IS NOT NULL AND s.total IS NOT NULL) AS pairs"
+        )
+        .selectExpr(
+            *AREA_YEAR,
+            "size(pairs) AS n_sectors",
+            "aggregate(pairs.female, 0D, (sum, value) -> sum + value) AS women",
+            "aggregate(pairs.total, 0D, (sum, value) -> sum + value) AS persons",
+            "try_divide(women, persons) * 100 AS female_pct",
+            f"try_divide(female[{narrow}], total[{narrow}]) * 100 AS narrow_female_pct",
+        )
     )
 
 

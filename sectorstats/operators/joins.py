@@ -12,6 +12,9 @@ from pyspark.sql.functions import broadcast, expr
 
 from sectorstats.functions import identifier
 
+# Code lists and the like are broadcast even where automatic broadcasts are turned off.
+_ALWAYS_SMALL_BYTES = 64 * 1024
+
 # A key with this share of the rows is hot, so there are at most a hundred hot keys.
 _HOT_SHARE = 0.01
 
@@ -23,7 +26,7 @@ _MAX_SALTS = 8192
 def _fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(limit, _ALWAYS_SMALL_BYTES)
 
 
 def _evened_out(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:

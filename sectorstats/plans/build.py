@@ -1,12 +1,13 @@
 """From a dataset's definition to its long and its wide table."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import asc_nulls_last, expr
 
 from sectorstats.codes import CELL_KEY, DIVISIONS, SHARE_TYPES
-from sectorstats.functions import quote, year_of
+from sectorstats.functions import one_of, quote, year_of
 from sectorstats.operators.areas import label_codes, name_areas
 from sectorstats.operators.distinct import distinct_values
 from sectorstats.operators.hierarchy import append_parent
@@ -20,7 +21,7 @@ from sectorstats.operators.reshape import (
     sector_column,
     stack_datasets,
 )
-from sectorstats.plans.dataset import Dataset, names_where
+from sectorstats.plans.dataset import Dataset, cubes_of, names_where
 from sectorstats.sources.tables import InputTables
 from sectorstats.weights.apply import weigh_pivot
 from sectorstats.weights.matrix import resolve_type
@@ -116,10 +117,10 @@ def wide_table(dataset: Dataset, tables: InputTables, weights: DataFrame | None
 
 def skipped_rows(datasets: Sequence[Dataset], cells: DataFrame) -> DataFrame:
     """The rows with a value that each ``dataset`` skips for a malformed period, found in one scan."""
-    malformed = " OR ".join(dict.fromkeys(f"NOT {dataset.measure.valid_period}" for dataset in datasets))
-    wanted = " OR ".join(dict.fromkeys(dataset.cells.condition for dataset in datasets))
-    skipped_by = {
-        dataset.name: f"{dataset.cells.condition} AND NOT {dataset.measure.valid_period}" for dataset in datasets
-    }
-    rows = cells.filter(f"({malformed}) AND ({wanted}) AND obs_value IS NOT NULL")
+    by_rule = defaultdict(list)
+    for dataset in datasets:
+        by_rule[dataset.measure.valid_period].append(dataset)
+    malformed = " OR ".join(f"{one_of('cube_code', cubes_of(group))} AND NOT {rule}" for rule, group in by_rule.items())
+    skipped_by = {d.name: f"{d.cells.condition} AND NOT {d.measure.valid_period}" for d in datasets}
+    rows = cells.filter(f"obs_value IS NOT NULL AND ({malformed})")
     return rows.selectExpr(names_where(skipped_by), *CELL_KEY, "obs_value")

@@ -168,7 +168,7 @@ TURNOVER_SHARE_GDP = Dataset(
     "turnover_share_gdp", TURNOVER_CELLS, unit="Percentage", weight_type="turnover", measure=ShareOfGdp()
 )
 
-# What a full run publishes, in the order in which it starts them.
+# What a full run publishes.
 DATASETS = (
     EMPLOYMENT_BY_SEX,
     EMPLOYMENT_BY_AGE_SEX,

@@ -1,6 +1,6 @@
 """The definition of a dataset."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from sectorstats.codes import CONSTRUCTION, DIVISIONS, HORIZONTAL_SECTORS, ZERO_TYPE
@@ -62,6 +62,11 @@ class Dataset:
         """All cells that the dataset reads."""
         return [self.cells, *self.measure.further_cells]
 
+    @property
+    def reads(self) -> str:
+        """The SQL condition for those cells."""
+        return " OR ".join(cells.condition for cells in self.slices)
+
     @property
     def has_fixed_columns(self) -> bool:
         """Whether the definition alone says which sectors there are and what makes construction."""
@@ -85,6 +90,10 @@ def names_where(conditions: Mapping[str, str]) -> str:
     return f"explode(array_compact(array({names}))) AS dataset"
 
 
-def read_by_any(datasets: Sequence[Dataset]) -> str:
-    """The SQL condition for the cells that one of these datasets reads."""
-    return " OR ".join(dict.fromkeys(cells.condition for dataset in datasets for cells in dataset.slices))
+def cubes_of(datasets: Iterable[Dataset]) -> list[str]:
+    """The cubes that these datasets read.
+
+    A scan for many datasets should filter on these alone: all their conditions in one would be more
+    generated code than the JVM compiles.
+    """
+    return sorted({cube for dataset in datasets for cells in dataset.slices for cube in cells.cubes})

@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from sectorstats.codes import CELL_KEY
-from sectorstats.functions import quote
+from sectorstats.functions import one_of, quote
 from sectorstats.operators.headers import with_headers, without_headers
 from sectorstats.plans.build import skipped_rows, wide_table
-from sectorstats.plans.dataset import Dataset, read_by_any
+from sectorstats.plans.dataset import Dataset, cubes_of
 from sectorstats.session import run_together
 from sectorstats.sources.tables import InputTables
 from sectorstats.storage import SavedTable, TableFolder
@@ -61,6 +61,8 @@ class DatasetStore:
         """
         if not datasets:
             return {}
+        # Those with weights take longest, so they start first.
+        datasets = sorted(datasets, key=lambda dataset: not dataset.needs_weights)
         names = [dataset.name for dataset in datasets]
         if len(set(names)) < len(names):
             raise ValueError("two datasets have the same name")
@@ -78,10 +80,10 @@ class DatasetStore:
 
 
 def staged_by_cube(tables: InputTables, datasets: Sequence[Dataset], scratch: str) -> InputTables:
-    """The inputs with the cells that these datasets read copied to a scratch table by cube.
+    """The inputs with the cubes that these datasets read copied to a scratch table by cube.
 
     The big table is then scanned once instead of once per dataset, each of which reads only its cubes.
     """
-    wanted = tables["observations"].filter(f"obs_value IS NOT NULL AND ({read_by_any(datasets)})")
+    wanted = tables["observations"].filter(f"obs_value IS NOT NULL AND {one_of('cube_code', cubes_of(datasets))}")
     staged = SavedTable(tables.spark, scratch, partition_by="cube_code").save(wanted.select(*CELL_KEY, "obs_value"))
     return tables.replace(observations=staged)

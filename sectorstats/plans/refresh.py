@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from sectorstats.functions import count_true, year_of
+from sectorstats.functions import one_of, year_of
 from sectorstats.operators.joins import matching
 from sectorstats.operators.reshape import UNWEIGHTED, WEIGHTED, if_unweighted, sector_column, sectors_of
 from sectorstats.operators.revisions import merge_revisions, winning_revisions
 from sectorstats.plans.build import wide_table
-from sectorstats.plans.dataset import Dataset, names_where, read_by_any
+from sectorstats.plans.dataset import Dataset, cubes_of, names_where
 from sectorstats.plans.publish import DatasetStore
 from sectorstats.session import run_together
 from sectorstats.sources.tables import InputTables
@@ -19,9 +19,9 @@ from sectorstats.storage import TableFolder, materialized, scratch_folder
 
 def revisions_per_dataset(datasets: Sequence[Dataset], revisions: DataFrame) -> DataFrame:
     """For each dataset that reads a revised cell: how many, in how many areas, and the latest release."""
-    read_by = {dataset.name: read_by_any([dataset]) for dataset in datasets}
+    read_by = {dataset.name: dataset.reads for dataset in datasets}
     return (
-        winning_revisions(revisions.filter(read_by_any(datasets)))
+        winning_revisions(revisions.filter(one_of("cube_code", cubes_of(datasets))))
         .selectExpr("geo", "obs_value", "released_at", names_where(read_by))
         .groupBy("dataset")
         .agg(
@@ -48,17 +48,17 @@ def changed_rows(dataset: Dataset, old: DataFrame, new: DataFrame) -> DataFrame:
             f"{if_unweighted(wide, 'total_unweighted')} AS {name}_unweighted",
         )
 
-    n_changed = count_true(f"NOT old[{index}] <=> new[{index}]" for index in range(len(sectors)))
-    both = side(old, "old").join(side(new, "new"), dataset.key, "full")
+    both = side(old, "old").join(side(new, "new"), dataset.key, "full").filter("NOT old <=> new")
+    same_per_sector = "zip_with(coalesce(old, array()), coalesce(new, array()), (a, b) -> a <=> b)"
     return both.selectExpr(
         *dataset.key,
         "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END AS action",
-        f"{n_changed} AS sectors_changed",
+        f"size(array_remove({same_per_sector}, true)) AS sectors_changed",
         "old_weighted",
         "new_weighted",
         "old_unweighted",
         "new_unweighted",
-    ).filter("sectors_changed > 0")
+    )
 
 
 def refresh_dataset(
@@ -71,7 +71,7 @@ def refresh_dataset(
     """
     store = DatasetStore(output)
     old, kept = store.read(dataset.name), None
-    cells, revisions = (tables[name].filter(read_by_any([dataset])) for name in ("observations", "cell_revisions"))
+    cells, revisions = (tables[name].filter(dataset.reads) for name in ("observations", "cell_revisions"))
     if dataset.measure.is_local and dataset.has_fixed_columns:
         revised = revisions.selectExpr("geo", f"{year_of()} AS year").distinct()
         cells = matching(cells.selectExpr("*", f"{year_of()} AS year"), revised, ["geo", "year"])

@@ -74,10 +74,9 @@ def refused_files(files: DataFrame) -> DataFrame:
 def parse_records(files: DataFrame) -> DataFrame:
     """Every record of the accepted files, its fields still as text, with the ``reason`` why it is bad."""
     places = ", ".join(f"int(array_position(header, {quote(name)}))" for name in HEADERS)
-    texts = ", ".join(
-        f"{_unquoted(f'try_element_at(fields, places[{index}])')} AS {column}"
-        for index, column in enumerate(HEADERS.values())
-    )
+    texts = f"""transform(
+        transform(places, place -> {_unquoted("try_element_at(fields, place)")}),
+        text -> if(text IN ('', 'NA', 'NaN'), NULL, text))"""
     bad_weights = " ".join(f"WHEN NOT {column} RLIKE {_DECIMAL} THEN 'bad_{column}'" for column in _WEIGHTS)
     reason = f"CASE WHEN miscounted THEN 'field_count' WHEN NOT {is_year('ref_year')} THEN 'bad_year' {bad_weights} END"
     record = ("file_id", "file_name", "record_no", "record")
@@ -89,12 +88,8 @@ def parse_records(files: DataFrame) -> DataFrame:
         .filter("record_no > 0")
         .repartition("file_id", expr(f"record_no DIV {_RECORDS_PER_BLOCK}"))
         .selectExpr("*", f"{_fields('record')} AS fields")
-        .selectExpr(*record, f"inline(array(struct(size(fields) != n_fields AS miscounted, {texts})))")
-        .selectExpr(
-            *record,
-            "miscounted",
-            *(f"if({column} IN ('', 'NA', 'NaN'), NULL, {column}) AS {column}" for column in HEADERS.values()),
-        )
+        .selectExpr(*record, "size(fields) != n_fields AS miscounted", f"{texts} AS texts")
+        .selectExpr("*", *(f"texts[{index}] AS {column}" for index, column in enumerate(HEADERS.values())))
         .selectExpr(*record, *HEADERS.values(), f"{reason} AS reason")
     )
 

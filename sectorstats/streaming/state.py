@@ -110,9 +110,10 @@ class Ledger:
         return self._ids.read().filter(f"merge_no <= {merges_done}")
 
     def unseen(self, batch: DataFrame) -> DataFrame:
-        """One row for each id of a batch that has not been counted."""
-        done, once = self._merges_done(), batch.dropDuplicates([self._id_column])
-        return once.join(self._seen(done), self._id_column, "left_anti") if done else once
+        """One row for each id of a batch that has not been counted. A small batch only scans the ledger."""
+        key, done = [self._id_column], self._merges_done()
+        once = batch.dropDuplicates(key)
+        return once.join(matching(self._seen(done), batch, key), key, "left_anti") if done else once
 
     def record(self, rows: DataFrame) -> dict:
         """Write the ids of the next merge, and return the notes with which the table has to commit it."""

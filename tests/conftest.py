@@ -12,6 +12,7 @@ from sectorstats.sources.tables import SCHEMAS
 from sectorstats.storage import TableFolder
 from tests.builders import Builder
 from tests.compare import data_dir
+from tests.hostile_tables import hostile_rows
 
 # The columns that may be null, and the tables whose rows may be repeated.
 _NULLABLE = {
@@ -81,3 +82,8 @@ def rough_data(tmp_path_factory: pytest.TempPathFactory) -> str:
         for number, part in enumerate(np.array_split(random.permutation(rows), 2)):
             pq.write_table(table.take(part), folder / f"{name}.parquet" / f"{number}.parquet")
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def hostile_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return Builder(spark, tmp_path_factory.mktemp("hostile")).files(**hostile_rows(seed=1))

@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state, against DuckDB, on sample tables with nulls and repeated rows."""
+"""Every job whose result SQL can state, against DuckDB: on roughened sample tables and on hostile ones."""
 
 import pytest
 
@@ -104,6 +104,9 @@ STREAM_JOBS = [
     (stream_jobs.stream_release_monitor, stream_sql.RELEASE_COUNTS),
 ]
 
+# ``dataset_scan`` compares the values of all single datasets at once.
+COMBINED_JOBS = [pair for pair in BATCH_JOBS + STREAM_JOBS if pair[0].__module__ != dataset_jobs.__name__]
+
 
 @pytest.mark.parametrize(("job", "statement"), BATCH_JOBS, ids=[job.__name__ for job, _ in BATCH_JOBS])
 def test_batch_job(spark, rough_data, job, statement):
@@ -113,3 +116,8 @@ def test_batch_job(spark, rough_data, job, statement):
 @pytest.mark.parametrize(("job", "statement"), STREAM_JOBS, ids=[job.__name__ for job, _ in STREAM_JOBS])
 def test_stream_of_shuffled_batches(spark, rough_data, job, statement):
     assert_matches_sql(job(spark, rough_data, files_per_batch=1), statement, rough_data)
+
+
+@pytest.mark.parametrize(("job", "statement"), COMBINED_JOBS, ids=[job.__name__ for job, _ in COMBINED_JOBS])
+def test_job_on_hostile_tables(spark, hostile_data, job, statement):
+    assert_matches_sql(job(spark, hostile_data), statement, hostile_data)

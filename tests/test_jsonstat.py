@@ -72,6 +72,14 @@ def test_a_sparse_cube_may_have_more_combinations_than_a_bigint_holds(build):
     assert "".join(pair[-1] for pair in cell.dims.split(";")) == "09000000000000000123"
 
 
+def test_a_document_of_several_megabytes_is_decoded_whole(build):
+    geos = [f"G{number}" for number in range(20_000)]
+    dimensions = {"geo": {geo: place for place, geo in enumerate(geos)}, "partner": geos[:10]}
+    documents = parsed(build, document(dimensions, {n: n // 10 for n in range(200_000)}, dict(zip(geos, geos))))
+    assert decode_cells(documents).filter("geo = concat('G', int(obs_value))").count() == 200_000
+    assert area_labels(documents).count() == 20_000
+
+
 def test_verdicts(build):
     # The broken bodies are made up for the test.
     cases = {

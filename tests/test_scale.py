@@ -12,7 +12,12 @@ from sectorstats.sources.tables import InputTables
 from tests.compare import assert_matches_sql, assert_rows, data_dir
 from tests.test_jobs_against_sql import BATCH_JOBS
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+@pytest.fixture
+def no_broadcast(settings, monkeypatch):
+    """Plans as they are when every table is large."""
+    monkeypatch.setattr("sectorstats.operators.joins._ALWAYS_SMALL_BYTES", -1)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.fixture
@@ -32,8 +37,7 @@ def tables(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, settings, how):
-    settings(NO_BROADCAST)
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, no_broadcast, how):
     rows = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN int(id) END AS key", "id DIV 50 AS value")
     lookup = spark.range(600).selectExpr("nullif(id DIV 2, 4) AS key", "id AS found")
     assert_rows(lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how).collect())
@@ -41,8 +45,7 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, settings, how):
 
 
 @pytest.mark.parametrize("value", ["id", "0"], ids=["one key", "copies of one row"])
-def test_a_hot_key_is_spread_over_the_tasks(spark, settings, value):
-    settings(NO_BROADCAST)
+def test_a_hot_key_is_spread_over_the_tasks(spark, no_broadcast, value):
     rows = spark.range(0, 60_000, numPartitions=64).selectExpr("if(id % 3 = 0, 0, id) AS key", f"{value} AS value")
     joined = lookup_join(rows, spark.range(60_000).toDF("key").distinct(), ["key"])
     per_task = [
@@ -51,8 +54,7 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, settings, value):
     assert sum(per_task) == 60_000 and max(per_task) < 60_000 / 5
 
 
-def test_null_sectors_match_when_they_are_hot(spark, settings):
-    settings(NO_BROADCAST)
+def test_null_sectors_match_when_they_are_hot(spark, no_broadcast):
     cells = spark.range(90).selectExpr("id", "if(id % 3 = 0, NULL, string(id)) AS nace_r2")
     others = cells.filter("id < 4")
     assert (matching(cells, others, ["nace_r2"]).count(), not_matching(cells, others, ["nace_r2"]).count()) == (32, 58)
@@ -62,8 +64,7 @@ def test_null_sectors_match_when_they_are_hot(spark, settings):
     "name",
     ["turnover_share_eu", "standardize_long", "apply_weights", "weight_upsert", "dimension_slice", "revision_merge"],
 )
-def test_jobs_give_the_same_rows_when_nothing_can_be_broadcast(spark, settings, name):
-    settings(NO_BROADCAST)
+def test_jobs_give_the_same_rows_when_nothing_can_be_broadcast(spark, no_broadcast, name):
     job, statement = next(pair for pair in BATCH_JOBS if pair[0].__name__ == name)
     assert_matches_sql(job(spark, data_dir("sf0.001")), statement, data_dir("sf0.001"))
 
@@ -75,8 +76,7 @@ def test_a_dataset_scans_the_cells_once_with_its_filters_pushed_down(tables, pla
     assert "obs_flag" not in scan
 
 
-def test_cells_are_aggregated_before_they_are_shuffled(tables, plan_of, settings):
-    settings(NO_BROADCAST)
+def test_cells_are_aggregated_before_they_are_shuffled(tables, plan_of, no_broadcast):
     plan = plan_of(wide_table(catalog.TURNOVER, tables))
     above_the_scan = plan.partition("observations")[0]
     assert "partial_sum" in above_the_scan.rpartition("Exchange")[2]
