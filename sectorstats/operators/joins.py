@@ -23,20 +23,24 @@ _SALTS_PER_TASK = 8
 _MAX_SALTS = 8192
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def _fits_broadcast(table: DataFrame, inflation: int) -> bool:
     """Whether Spark's estimate of the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(limit, _ALWAYS_SMALL_BYTES)
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * inflation <= max(
+        limit, _ALWAYS_SMALL_BYTES
+    )
 
 
-def _evened_out(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+def _evened_out(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], inflation: int = 1
+) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides, and the columns to join them on, such that no task gets a hot key whole.
 
     A small lookup is broadcast. Otherwise one pass without a shuffle finds the hot keys; their rows
     are salted and their lookup rows repeated for every salt. A row's salt doesn't depend on the
     order of the rows, so a task that is run again sends each row the same way.
     """
-    if _fits_broadcast(lookup):
+    if _fits_broadcast(lookup, inflation):
         return rows, broadcast(lookup), list(on)
     key = f"xxhash64({', '.join(f'string({identifier(column)})' for column in on)})"
     (hot_keys,) = rows.selectExpr(f"{key} AS key").freqItems(["key"], _HOT_SHARE).first()
@@ -49,9 +53,14 @@ def _evened_out(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[
     )
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """``rows.join(lookup, on, how)`` for an inner or any left join, safe against hot keys among the rows."""
-    rows, lookup, on = _evened_out(rows, lookup, on)
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", inflation: int = 1
+) -> DataFrame:
+    """``rows.join(lookup, on, how)`` for an inner or any left join, safe against hot keys among the rows.
+
+    ``inflation`` scales the size estimate of a lookup that compresses unusually well on disk.
+    """
+    rows, lookup, on = _evened_out(rows, lookup, on, inflation)
     return rows.join(lookup, on, how).drop("_salt")
 
 

@@ -91,7 +91,8 @@ def answer_requests(requests: DataFrame, cells: DataFrame) -> DataFrame:
     areas_of_cubes = filled.select("cube_code", "geo").distinct()
     for_all_areas = lookup_join(areas_of_cubes, wanted.filter("size(geos) = 0"), ["cube_code"])
     per_area = materialized(for_named_areas.unionByName(for_all_areas).drop("geos"))
-    candidates = lookup_join(filled, per_area, ["geo", "cube_code"])
+    # The lists of filters repeat from area to area, so the file is far smaller than the rows.
+    candidates = lookup_join(filled, per_area, ["geo", "cube_code"], inflation=10)
 
     # A cell has one code per dimension, so it passes when as many of its pairs are wanted as
     # there are dimensions to satisfy.

@@ -2,6 +2,7 @@
 
 Each reads its tables from ``data_dir``, saves the sorted wide table as ``datasets/<name>`` under
 ``output_dir``, lists rows with a malformed period in ``skipped_rows``, and returns the saved table.
+Weights come from the matrix saved under ``output_dir``, or without one from the shares.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from sectorstats.storage import output_folder
 
 
 def publish_dataset(dataset: Dataset, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish any one dataset, built in or not, with weights from the shares."""
+    """Publish any one dataset, built in or not."""
     store = DatasetStore(output_folder(spark, output_dir))
     return store.publish([dataset], InputTables(spark, data_dir))[dataset.name]
 

@@ -13,8 +13,7 @@ from sectorstats.session import cached, run_together
 from sectorstats.sources import jsonstat
 from sectorstats.sources.tables import InputTables
 from sectorstats.storage import TableFolder, scratch_folder
-from sectorstats.weights.lookup import no_weights, weights_by_name_or_code
-from sectorstats.weights.matrix import build_matrix, refresh_matrix
+from sectorstats.weights.lookup import no_weights
 from sectorstats.weights.store import WeightStore
 
 log = logging.getLogger(__name__)
@@ -40,20 +39,16 @@ def settle_weights(tables: InputTables, output: TableFolder, edited_matrix: Data
     takes priority even over newer shares, so that edits are never lost.
     """
     store = WeightStore(output)
-    if edited_matrix is None and store.exists() and not store.is_as_built():
-        edited_matrix = store.load()
     if edited_matrix is not None:
-        refreshed = store.save(refresh_matrix(edited_matrix))
-        return weights_by_name_or_code(refreshed, order=["country_code IS NULL", "country_code"])
-
-    if store.exists():
-        built = store.load()
+        store.save_refreshed(edited_matrix)
+    elif store.exists():
+        log.info("using the weight matrix saved in %s, not the shares", store.table.path)
     elif "weight_shares" in tables:
-        built = store.save(build_matrix(tables["weight_shares"], tables["areas"]), as_built=True)
+        store.save_built(tables["weight_shares"], tables["areas"])
     else:
         log.warning("there is neither a weight matrix nor weight shares; horizontal sectors will weigh 0")
         return no_weights(tables.spark)
-    return built.withColumnRenamed("country_code", "geo")
+    return store.weights()
 
 
 def full_run(
@@ -83,6 +78,9 @@ def full_run(
                 lambda: settle_weights(tables, output, edited_matrix),
             )
             store.publish(due, by_cube, weights)
+    elif edited_matrix is not None:
+        settle_weights(tables, output, edited_matrix)
+        log.warning("the edited matrix is saved, but it takes a forced run to apply it to saved datasets")
     if not extract_only:
         run_processors(built_in_processors(tables, store.names()) if processors is None else processors, output)
     return [dataset.name for dataset in datasets if dataset not in due]

@@ -14,6 +14,7 @@ from sectorstats.plans.dataset import Dataset, cubes_of
 from sectorstats.session import run_together
 from sectorstats.sources.tables import InputTables
 from sectorstats.storage import SavedTable, TableFolder
+from sectorstats.weights.store import WeightStore
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +25,7 @@ class DatasetStore:
     def __init__(self, output: TableFolder):
         self.folder = output.folder("datasets")
         self._skipped = output.table("skipped_rows", partition_by="dataset")
+        self._weights = WeightStore(output)
 
     def names(self) -> list[str]:
         """The datasets that are completely saved."""
@@ -57,7 +59,8 @@ class DatasetStore:
     ) -> dict[str, DataFrame]:
         """Build and save the datasets side by side, and list the rows they skip for a malformed period.
 
-        Each dataset is committed on its own: if one fails, the others stay saved.
+        Each dataset is committed on its own: if one fails, the others stay saved. ``weights`` default
+        to those of the output's matrix, and without one to those of the shares.
         """
         if not datasets:
             return {}
@@ -66,6 +69,8 @@ class DatasetStore:
         names = [dataset.name for dataset in datasets]
         if len(set(names)) < len(names):
             raise ValueError("two datasets have the same name")
+        if weights is None:
+            weights = self._weights.weights()
 
         def build(dataset: Dataset) -> DataFrame:
             return self.save(dataset, wide_table(dataset, tables, weights))

@@ -12,9 +12,9 @@ from sectorstats.operators.revisions import merge_revisions, winning_revisions
 from sectorstats.plans.build import wide_table
 from sectorstats.plans.dataset import Dataset, cubes_of, names_where
 from sectorstats.plans.publish import DatasetStore
-from sectorstats.session import run_together
 from sectorstats.sources.tables import InputTables
 from sectorstats.storage import TableFolder, materialized, scratch_folder
+from sectorstats.weights.store import WeightStore
 
 
 def revisions_per_dataset(datasets: Sequence[Dataset], revisions: DataFrame) -> DataFrame:
@@ -61,13 +61,11 @@ def changed_rows(dataset: Dataset, old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def refresh_dataset(
-    dataset: Dataset, tables: InputTables, output: TableFolder, weights: DataFrame | None = None
-) -> DataFrame:
+def refresh_dataset(dataset: Dataset, tables: InputTables, output: TableFolder) -> DataFrame:
     """Merge ``cell_revisions`` into a saved dataset; save and return its changed rows as ``changes/<name>``.
 
-    Only the areas and years that have a revision are computed again, so the weights have to be those
-    that the dataset was saved with. Where one area's cells can change another's rows, all are computed.
+    Only the areas and years that have a revision are computed again, so after a change of the weights
+    publish the dataset anew instead. Where one area's cells can change another's rows, all are computed.
     """
     store = DatasetStore(output)
     old, kept = store.read(dataset.name), None
@@ -78,12 +76,10 @@ def refresh_dataset(
         revised = revised.withColumnRenamed("geo", "country_code")
         old, kept = (old.join(revised, revised.columns, how) for how in ("left_semi", "left_anti"))
 
-    recomputed = wide_table(dataset, tables.replace(observations=merge_revisions(cells, revisions)), weights)
+    revised_tables = tables.replace(observations=merge_revisions(cells, revisions))
     with scratch_folder(tables.spark, "recomputed") as scratch:
-        new = materialized(recomputed, scratch)
-        changes, _ = run_together(
-            tables.spark,
-            lambda: output.folder("changes").table(dataset.name).save(changed_rows(dataset, old, new)),
-            lambda: store.save(dataset, new if kept is None else new.unionByName(kept)),
-        )
+        new = materialized(wide_table(dataset, revised_tables, WeightStore(output).weights()), scratch)
+        # The changes go first: once the dataset is replaced, a second try could no longer find them.
+        changes = output.folder("changes").table(dataset.name).save(changed_rows(dataset, old, new))
+        store.save(dataset, new if kept is None else new.unionByName(kept))
     return changes

@@ -15,7 +15,7 @@ from sectorstats.weights.apply import weigh_cells
 from sectorstats.weights.edits import upsert
 from sectorstats.weights.gaps import inherit_from_ancestors, roll_forward
 from sectorstats.weights.lookup import look_up
-from sectorstats.weights.matrix import as_matrix, blank_table, build_matrix, refresh_matrix, resolve_type
+from sectorstats.weights.matrix import as_matrix, blank_table, resolve_type
 from sectorstats.weights.shares import summed_shares
 from sectorstats.weights.store import WeightStore
 
@@ -28,13 +28,12 @@ def weight_matrix_build(
     """Build the complete matrix from ``weight_shares``, or from the CSV files in ``csv_folder``, and save it."""
     tables, output = InputTables(spark, data_dir), output_folder(spark, output_dir)
     shares = shares_from_folder(csv_folder, output) if csv_folder else tables["weight_shares"]
-    return WeightStore(output).save(build_matrix(shares, tables["areas"]), as_built=True)
+    return WeightStore(output).save_built(shares, tables["areas"])
 
 
 def weight_matrix_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the hand-edited ``weight_store`` and save it in place of the matrix saved earlier."""
-    refreshed = refresh_matrix(InputTables(spark, data_dir)["weight_store"])
-    return WeightStore(output_folder(spark, output_dir)).save(refreshed)
+    return WeightStore(output_folder(spark, output_dir)).save_refreshed(InputTables(spark, data_dir)["weight_store"])
 
 
 def weight_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ from sectorstats.operators.headers import without_headers
 from sectorstats.operators.ordering import number_csv_records
 from sectorstats.storage import TableFolder
 from sectorstats.storage.csv_export import csv_reader
-from sectorstats.weights.matrix import as_matrix, resolve_type
+from sectorstats.weights.lookup import weights_by_name_or_code
+from sectorstats.weights.matrix import as_matrix, build_matrix, refresh_matrix, resolve_type
 
 
 def read_edited_matrix(spark: SparkSession, path: str) -> DataFrame:
@@ -31,10 +32,6 @@ class WeightStore:
     def exists(self) -> bool:
         return self.table.exists()
 
-    def is_as_built(self) -> bool:
-        """Whether the matrix was built from shares and has not been changed since."""
-        return self.table.notes().get("as_built", False)
-
     def types(self) -> list[str]:
         """The stored types, users' own included."""
         return self.table.partitions()
@@ -44,9 +41,31 @@ class WeightStore:
         matrix = as_matrix(self.table.read())
         return matrix if weight_type is None else matrix.filter(f"weight_type = {quote(resolve_type(weight_type))}")
 
-    def save(self, matrix: DataFrame, as_built: bool = False) -> DataFrame:
+    def save(self, matrix: DataFrame) -> DataFrame:
         """Replace the whole matrix and return it as read back."""
-        return self.table.save(matrix, {"as_built": as_built})
+        return self.table.save(matrix)
+
+    def save_built(self, shares: DataFrame, areas: DataFrame) -> DataFrame:
+        """``save`` for the matrix that these shares build."""
+        return self.table.save(build_matrix(shares, areas), {"state": "built"})
+
+    def save_refreshed(self, edited: DataFrame) -> DataFrame:
+        """``save`` for an edited matrix, made ready for use."""
+        return self.table.save(refresh_matrix(edited), {"state": "refreshed"})
+
+    def weights(self) -> DataFrame | None:
+        """The weights that the saved matrix gives to the datasets, or None if none is saved.
+
+        A matrix that has been changed since it was built or refreshed is refreshed first. In one that
+        people have edited, an area's code may stand where its name belongs, so both are matched.
+        """
+        if not self.exists():
+            return None
+        state = self.table.notes().get("state")
+        if state == "built":
+            return self.load().withColumnRenamed("country_code", "geo")
+        matrix = self.load() if state == "refreshed" else self.save_refreshed(self.load())
+        return weights_by_name_or_code(matrix, order=["country_code IS NULL", "country_code"])
 
     def replace_type(self, weight_type: str, table: DataFrame) -> DataFrame:
         """Set one type's table, by name or alias, without rewriting the others; returns the matrix."""

@@ -14,8 +14,9 @@ from sectorstats.plans.measures import Converted
 from sectorstats.plans.publish import DatasetStore
 from sectorstats.plans.refresh import refresh_dataset
 from sectorstats.sources.tables import InputTables
+from sectorstats.weights.matrix import as_matrix
 from sectorstats.weights.store import WeightStore
-from tests.builders import AREAS, answer, document, employed, share
+from tests.builders import AREAS, answer, document, employed, hour, share
 from tests.compare import assert_rows, assert_same_table
 
 BY_SEX, BY_AGE = catalog.EMPLOYMENT_BY_SEX, catalog.EMPLOYMENT_BY_AGE_SEX
@@ -70,6 +71,31 @@ def test_stored_weights_take_priority_over_newer_shares(build, output):
     assert total(output) == 1000
 
 
+def test_single_datasets_and_refreshes_use_the_matrix_of_their_output(build, output):
+    edited = [(1, "persons_employed", "AT", "Austria", 2023, "C25", 0.25)]
+    WeightStore(output).save(as_matrix(build.frame("weight_store", edited)))
+    DatasetStore(output).publish([BY_SEX], inputs(build))
+    assert total(output) == 250
+
+    revisions = build.frame("cell_revisions", [(1, *employed("C25", 2), hour(0))])
+    changes = refresh_dataset(BY_SEX, inputs(build).replace(cell_revisions=revisions), output)
+    assert_rows(
+        changes.select("action", "sectors_changed", "old_weighted", "new_weighted"), [("updated", 1, 250.0, 500.0)]
+    )
+    assert total(output) == 500
+
+
+def test_an_edited_matrix_is_kept_even_if_no_dataset_is_due(build, output, caplog):
+    run(inputs(build), output)
+    run(
+        inputs(build),
+        output,
+        edited_matrix=build.frame("weight_store", [(1, "mine", "AT", "Austria", 2023, "C25", 0.1)]),
+    )
+    assert (total(output), WeightStore(output).types()) == (500, ["mine", "other"])
+    assert "forced run" in caplog.text
+
+
 def test_a_run_without_any_weights_warns(spark, build, output, caplog):
     folder = build.files(observations=[employed("C25", 1), employed("M71", 2)], geo_labels=[])
     with caplog.at_level(logging.WARNING):
