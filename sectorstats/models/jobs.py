@@ -11,7 +11,7 @@ from sectorstats.models.trend import nowcast
 from sectorstats.models.weight_model import held_out_errors, predict_weights
 from sectorstats.models.withheld import estimate_withheld
 from sectorstats.sources.tables import InputTables
-from sectorstats.storage import materialized, output_folder, scratch_folder
+from sectorstats.storage import output_folder, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +44,7 @@ def missing_weight_model(spark: SparkSession, data_dir: str, output_dir: str | N
 def area_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
     """Each area's peer group, saved as ``area_clusters``; sizes and mean mixes go to ``cluster_means``."""
     output = output_folder(spark, output_dir)
-    with scratch_folder(spark, "mixes") as scratch:
-        mixes = materialized(latest_mixes(InputTables(spark, data_dir)["observations"]), scratch)
+    with scratch_table(latest_mixes(InputTables(spark, data_dir)["observations"])) as mixes:
         clustered = output.table("area_clusters").save(cluster(mixes, k))
     output.table("cluster_means").save(describe_clusters(clustered))
     return clustered.drop("mix")

@@ -40,8 +40,7 @@ def consolidate_parent(cells: DataFrame, parent: str = CONSTRUCTION, children: S
     parent, also where there is no child to replace them. Other cubes keep their published rows.
     """
     is_child = one_of("nace_r2", children)
-    with_children = cells.filter(is_child).selectExpr("cube_code", f"{quote(parent)} AS nace_r2")
-    displaced = materialized(with_children.distinct())
+    displaced = cells.filter(is_child).selectExpr("cube_code", f"{quote(parent)} AS nace_r2")
     kept = not_matching(cells.filter(f"{is_child} IS NOT TRUE"), displaced, displaced.columns)
     return kept.unionByName(_children_summed(cells, parent, children))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast, expr
 
 from sectorstats.functions import identifier
+from sectorstats.storage import materialized
 
 # Code lists and the like are broadcast even where automatic broadcasts are turned off.
 _ALWAYS_SMALL_BYTES = 64 * 1024
@@ -40,6 +41,9 @@ def _evened_out(
     are salted and their lookup rows repeated for every salt. A row's salt doesn't depend on the
     order of the rows, so a task that is run again sends each row the same way.
     """
+    if not _fits_broadcast(lookup, inflation):
+        # Estimates ignore filters and aggregations, so a small lookup from a big table looks big until it is written.
+        lookup = materialized(lookup)
     if _fits_broadcast(lookup, inflation):
         return rows, broadcast(lookup), list(on)
     key = f"xxhash64({', '.join(f'string({identifier(column)})' for column in on)})"

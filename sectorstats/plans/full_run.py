@@ -9,10 +9,10 @@ from sectorstats.indicators.processors import Processor, built_in_processors, ru
 from sectorstats.plans.catalog import DATASETS
 from sectorstats.plans.dataset import Dataset
 from sectorstats.plans.publish import DatasetStore, staged_by_cube
-from sectorstats.session import cached, run_together
+from sectorstats.session import run_together
 from sectorstats.sources import jsonstat
 from sectorstats.sources.tables import InputTables
-from sectorstats.storage import TableFolder, scratch_folder
+from sectorstats.storage import TableFolder, scratch_folder, scratch_table
 from sectorstats.weights.lookup import no_weights
 from sectorstats.weights.store import WeightStore
 
@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 def decode_answers(tables: InputTables, output: TableFolder) -> InputTables:
     """The inputs with the newest cells and labels of ``cube_responses``, both saved; bad answers are quarantined."""
-    with cached(jsonstat.parse_documents(tables["cube_responses"])) as documents:
+    with scratch_table(jsonstat.parse_documents(tables["cube_responses"])) as documents:
         placed = jsonstat.decode_cells(documents).filter("geo IS NOT NULL AND time_period IS NOT NULL")
         cells, labels, _ = run_together(
             tables.spark,

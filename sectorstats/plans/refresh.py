@@ -13,7 +13,7 @@ from sectorstats.plans.build import wide_table
 from sectorstats.plans.dataset import Dataset, cubes_of, names_where
 from sectorstats.plans.publish import DatasetStore
 from sectorstats.sources.tables import InputTables
-from sectorstats.storage import TableFolder, materialized, scratch_folder
+from sectorstats.storage import TableFolder, scratch_table
 from sectorstats.weights.store import WeightStore
 
 
@@ -77,8 +77,7 @@ def refresh_dataset(dataset: Dataset, tables: InputTables, output: TableFolder)
         old, kept = (old.join(revised, revised.columns, how) for how in ("left_semi", "left_anti"))
 
     revised_tables = tables.replace(observations=merge_revisions(cells, revisions))
-    with scratch_folder(tables.spark, "recomputed") as scratch:
-        new = materialized(wide_table(dataset, revised_tables, WeightStore(output).weights()), scratch)
+    with scratch_table(wide_table(dataset, revised_tables, WeightStore(output).weights())) as new:
         # The changes go first: once the dataset is replaced, a second try could no longer find them.
         changes = output.folder("changes").table(dataset.name).save(changed_rows(dataset, old, new))
         store.save(dataset, new if kept is None else new.unionByName(kept))

@@ -1,8 +1,7 @@
-"""A Spark session with settings that suit the jobs, and helpers for jobs with several outputs."""
+"""A Spark session with settings that suit the jobs, and two ways to keep its cores busy."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -50,15 +49,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int
     return [future.result() for future in futures]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows while several outputs are written from them. Lost partitions are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal distinct rows out to all cores before each of them is multiplied; their own size would earn one task."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)

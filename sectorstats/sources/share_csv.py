@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from sectorstats.functions import array_of, is_year, quote
-from sectorstats.session import cached, run_together
-from sectorstats.storage import TableFolder
+from sectorstats.session import run_together
+from sectorstats.storage import TableFolder, scratch_table
 
 # The required headers and the columns of ``weight_shares`` that they fill.
 HEADERS = {
@@ -108,7 +108,7 @@ def bad_records(records: DataFrame) -> DataFrame:
 
 def scan_shares(files: DataFrame, output: TableFolder) -> DataFrame:
     """Save ``shares``, ``bad_records`` and ``refused_files``, and return the shares."""
-    with cached(parse_records(files)) as records:
+    with scratch_table(parse_records(files)) as records:
         shares, _, _ = run_together(
             files.sparkSession,
             lambda: output.table("shares").save(good_shares(records)),

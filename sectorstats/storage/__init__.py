@@ -1,6 +1,14 @@
 """Sinks: tables that are replaced safely, folders of such tables, CSV exports and scratch space."""
 
 from sectorstats.storage.folders import scratch_folder, work_folder
-from sectorstats.storage.tables import SavedTable, TableFolder, materialized, output_folder
+from sectorstats.storage.tables import SavedTable, TableFolder, materialized, output_folder, scratch_table
 
-__all__ = ["SavedTable", "TableFolder", "materialized", "output_folder", "scratch_folder", "work_folder"]
+__all__ = [
+    "SavedTable",
+    "TableFolder",
+    "materialized",
+    "output_folder",
+    "scratch_folder",
+    "scratch_table",
+    "work_folder",
+]

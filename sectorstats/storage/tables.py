@@ -1,13 +1,14 @@
 """Parquet tables that are replaced all at once, and folders of them."""
 
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sectorstats.storage.folders import Folder, work_folder
+from sectorstats.storage.folders import Folder, scratch_folder, work_folder
 from sectorstats.storage.versions import Versions
 
 # What Spark calls the folder of a partition whose value is empty.
@@ -136,3 +137,10 @@ def materialized(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     return SavedTable(spark, path or work_folder(spark, "step")).save(rows)
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialized`` for rows that several actions read within a block; the table is removed on exit."""
+    with scratch_folder(rows.sparkSession, "step") as path:
+        yield materialized(rows, path)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from sectorstats.codes import CELL_KEY
-from sectorstats.session import cached, run_together
+from sectorstats.session import run_together
 from sectorstats.sources import jsonstat
-from sectorstats.storage import TableFolder
+from sectorstats.storage import TableFolder, scratch_table
 from sectorstats.streaming.follow import LiveTable
 from sectorstats.streaming.state import GroupedTable, Ledger
 
@@ -33,7 +33,7 @@ class NewestCells(LiveTable):
         self._ledger = Ledger(output, "decoded_answers", "response_id", self.table)
 
     def merge(self, batch: DataFrame) -> None:
-        with cached(jsonstat.parse_documents(self._ledger.unseen(batch))) as documents:
+        with scratch_table(jsonstat.parse_documents(self._ledger.unseen(batch))) as documents:
             notes, _ = run_together(
                 batch.sparkSession,
                 lambda: self._ledger.record(documents),

@@ -6,8 +6,8 @@ from pyspark.sql.functions import expr
 from sectorstats.functions import is_year, year_of
 from sectorstats.indicators.sector_figures import ALL_EMPLOYED, PERSONS, SECTOR_KEY, with_weight
 from sectorstats.operators.slicing import yearly_values
-from sectorstats.session import cached, run_together
-from sectorstats.storage import TableFolder
+from sectorstats.session import run_together
+from sectorstats.storage import TableFolder, scratch_table
 from sectorstats.streaming.follow import LiveTable
 from sectorstats.streaming.state import GroupedTable
 
@@ -56,7 +56,7 @@ class EmploymentTotals(LiveTable):
             "revision_id",
             f"{PERSONS} AS persons",
         )
-        with cached(revisions):
+        with scratch_table(revisions) as revisions:
             touched = self._cells.touched_by(revisions)
             if touched.buckets:
                 self._cells.replace(touched, _latest_per_cell(self._cells.rows_of(touched).unionByName(revisions)))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from sectorstats.session import cached
-from sectorstats.storage import TableFolder
+from sectorstats.storage import TableFolder, scratch_table
 from sectorstats.streaming.follow import LiveTable
 from sectorstats.streaming.state import GroupedTable, Ledger
 
@@ -36,6 +35,6 @@ class ReleaseCounts(LiveTable):
             f"bigint({delay} > {_LATE}) AS n_late",
             f"bigint(floor(CAST(CAST({delay} AS INTERVAL SECOND) AS DECIMAL(19, 6)))) AS max_delay_seconds",
         )
-        with cached(revisions) as fresh:
+        with scratch_table(revisions) as fresh:
             notes = self._ledger.record(fresh)
             self.table.merge(_per_day(fresh), _per_day, notes)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 
 from sectorstats.operators.distinct import distinct_values
 from sectorstats.operators.joins import matching, not_matching
-from sectorstats.session import cached
-from sectorstats.storage import TableFolder
+from sectorstats.storage import TableFolder, scratch_table
 
 _BYTES_PER_BUCKET = 128 * 2**20
 _MIN_BUCKETS, _MAX_BUCKETS = 4, 4096
@@ -74,7 +73,7 @@ class GroupedTable:
         if not self.saved.exists():
             self.save(combine(changes), notes)
             return
-        with cached(changes):
+        with scratch_table(changes) as changes:
             touched = self.touched_by(changes)
             self.replace(touched, combine(changes.unionByName(self.rows_of(touched), allowMissingColumns=True)), notes)
 
