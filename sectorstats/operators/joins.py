@@ -16,6 +16,9 @@ from sectorstats.storage import materialized
 # Code lists and the like are broadcast even where automatic broadcasts are turned off.
 _ALWAYS_SMALL_BYTES = 64 * 1024
 
+# The limit is meant for compressed files; the plain rows of a lookup may be this many times larger.
+_USUAL_COMPRESSION = 8
+
 # A key with this share of the rows is hot, so there are at most a hundred hot keys.
 _HOT_SHARE = 0.01
 
@@ -24,47 +27,49 @@ _SALTS_PER_TASK = 8
 _MAX_SALTS = 8192
 
 
-def _fits_broadcast(table: DataFrame, inflation: int) -> bool:
-    """Whether Spark's estimate of the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * inflation <= max(
-        limit, _ALWAYS_SMALL_BYTES
-    )
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
 
+def _sized_up(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """The lookup, and whether it may be broadcast under ``spark.sql.autoBroadcastJoinThreshold``.
 
-def _evened_out(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], inflation: int = 1
-) -> tuple[DataFrame, DataFrame, list[str]]:
+    Spark's estimate is that of the compressed files behind a table, whatever is filtered out of them,
+    so it is trusted only well below the limit. Any other lookup is written and its rows are measured.
+    """
+    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = max(threshold, _ALWAYS_SMALL_BYTES)
+    if _estimated_bytes(lookup) <= limit // 3:
+        return lookup, True
+    written = materialized(lookup)
+    if _estimated_bytes(written) > limit:
+        return written, False
+    (plain_bytes,) = written.selectExpr("coalesce(sum(octet_length(string(struct(*)))), 0)").first()
+    return written, plain_bytes <= limit * _USUAL_COMPRESSION
+
+
+def _evened_out(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides, and the columns to join them on, such that no task gets a hot key whole.
 
-    A small lookup is broadcast. Otherwise one pass without a shuffle finds the hot keys; their rows
-    are salted and their lookup rows repeated for every salt. A row's salt doesn't depend on the
-    order of the rows, so a task that is run again sends each row the same way.
+    A small lookup is broadcast. Otherwise one pass over the rows finds the hot keys; their rows are
+    salted and their lookup rows repeated for every salt. A row's salt doesn't depend on the order of
+    the rows, so a task that is run again sends each row the same way.
     """
-    if not _fits_broadcast(lookup, inflation):
-        # Estimates ignore filters and aggregations, so a small lookup from a big table looks big until it is written.
-        lookup = materialized(lookup)
-    if _fits_broadcast(lookup, inflation):
+    lookup, is_small = _sized_up(lookup)
+    if is_small:
         return rows, broadcast(lookup), list(on)
     key = f"xxhash64({', '.join(f'string({identifier(column)})' for column in on)})"
     (hot_keys,) = rows.selectExpr(f"{key} AS key").freqItems(["key"], _HOT_SHARE).first()
     is_hot = f"{key} IN ({', '.join(f'{hot}L' for hot in hot_keys)})" if hot_keys else "false"
     n_salts = min(_SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    return (
-        rows.selectExpr("*", f"if({is_hot}, pmod(hash(*, spark_partition_id()), {n_salts}), 0) AS _salt"),
-        lookup.selectExpr("*", f"explode(if({is_hot}, sequence(0, {n_salts - 1}), array(0))) AS _salt"),
-        [*on, "_salt"],
-    )
+    salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash(*, spark_partition_id()), {n_salts}), 0) AS _salt")
+    repeated = lookup.selectExpr("*", f"explode(if({is_hot}, sequence(0, {n_salts - 1}), array(0))) AS _salt")
+    return salted, repeated.hint("merge"), [*on, "_salt"]
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", inflation: int = 1
-) -> DataFrame:
-    """``rows.join(lookup, on, how)`` for an inner or any left join, safe against hot keys among the rows.
-
-    ``inflation`` scales the size estimate of a lookup that compresses unusually well on disk.
-    """
-    rows, lookup, on = _evened_out(rows, lookup, on, inflation)
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows.join(lookup, on, how)`` for an inner or any left join, safe against hot keys among the rows."""
+    rows, lookup, on = _evened_out(rows, lookup, on)
     return rows.join(lookup, on, how).drop("_salt")
 
 

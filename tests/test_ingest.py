@@ -3,15 +3,20 @@ import urllib.error
 
 import pytest
 
+from sectorstats.codes import CELL_KEY
+from sectorstats.operators.joins import matching
+from sectorstats.operators.slicing import answer_requests
 from sectorstats.plans import catalog
+from sectorstats.plans.build import wide_table
 from sectorstats.plans.fetch_plan import plan_requests
-from sectorstats.plans.jobs import TRADE
+from sectorstats.plans.jobs import TRADE, request_plan
 from sectorstats.sources.client import Client, http_get
 from sectorstats.sources.fetch import LiveService
 from sectorstats.sources.ingest import decide_outcomes, ingest, landed_answers
 from sectorstats.sources.requests import distinct_slices
+from sectorstats.sources.tables import InputTables
 from tests.builders import hour
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same_table, data_dir
 
 
 def request(number, params=None, sectors=None, cube="cube", comext=False, at=0):
@@ -154,3 +159,16 @@ def test_requests_can_be_split_by_area(build):
         planned.selectExpr("cube_code", "filter(params, p -> p.dim = 'geo').code"),
         [("lfsa_ewhun2", ["AT"]), ("lfsa_ewhun2", ["BE"]), ("lfsa_ewhun2", ["NO"]), ("isoc_r_ci_cm_pn2", ["BE"])],
     )
+
+
+def test_the_planned_requests_bring_all_that_the_datasets_read(spark):
+    tables = InputTables(spark, data_dir("sf0.001"))
+    requests = plan_requests(catalog.DATASETS, tables["code_labels"], tables["areas"])
+    listed = request_plan(spark, tables.folder)
+    assert listed.select("request_id").distinct().count() == listed.count() == 25 * tables["areas"].count()
+
+    fetched = matching(tables["observations"], answer_requests(requests, tables["observations"]), CELL_KEY)
+    for dataset in (catalog.TURNOVER_SHARE_GDP, catalog.EDUCATION_LEVEL):
+        from_fetched = wide_table(dataset, tables.replace(observations=fetched)).toArrow()
+        assert from_fetched.num_rows > 0
+        assert_same_table(from_fetched, wide_table(dataset, tables).toArrow())

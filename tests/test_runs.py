@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from sectorstats import cli
+from sectorstats.indicators.sql import AREA_SCORECARD, FEMALE_SHARE
 from sectorstats.operators.revisions import merge_revisions
-from sectorstats.plans import catalog
+from sectorstats.plans import catalog, jobs
 from sectorstats.plans.build import wide_table
 from sectorstats.plans.full_run import full_run
 from sectorstats.plans.measures import Converted
@@ -17,7 +18,7 @@ from sectorstats.sources.tables import InputTables
 from sectorstats.weights.matrix import as_matrix
 from sectorstats.weights.store import WeightStore
 from tests.builders import AREAS, answer, document, employed, hour, share
-from tests.compare import assert_rows, assert_same_table
+from tests.compare import assert_matches_sql, assert_rows, assert_same_table, data_dir
 
 BY_SEX, BY_AGE = catalog.EMPLOYMENT_BY_SEX, catalog.EMPLOYMENT_BY_AGE_SEX
 
@@ -135,6 +136,15 @@ def test_processors_get_all_saved_datasets_and_their_results_are_saved(build, ou
     assert_rows(output.folder("indicators").read("doubled"), [(1000.0,)])
 
 
+def test_the_built_in_processors_give_the_indicators_of_their_own_jobs(spark, output):
+    folder = data_dir("sf0.001")
+    listing = jobs.run_registered_processors(spark, folder, output.path)
+    saved = output.folder("indicators").read_all()
+    assert_rows(listing, [(name, ", ".join(rows.columns), rows.count()) for name, rows in saved.items()])
+    assert_matches_sql(saved["female_employment_share"], FEMALE_SHARE, folder)
+    assert_matches_sql(saved["area_scorecard"], AREA_SCORECARD, folder)
+
+
 @pytest.mark.parametrize(
     "dataset", [catalog.TURNOVER_SHARE_EU, catalog.TURNOVER_SHARE_GDP, catalog.PRODUCTION_INDEX], ids=lambda d: d.name
 )

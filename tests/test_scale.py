@@ -54,6 +54,15 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, no_broadcast, value):
     assert sum(per_task) == 60_000 and max(per_task) < 60_000 / 5
 
 
+def test_a_lookup_is_broadcast_by_its_measured_size(spark, settings, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "200k"})
+    rows = spark.range(1_000_000)
+    cut_from_a_big_table = rows.filter("hash(id) % 10000 = 0")
+    small_only_on_disk = spark.range(0, 10_000, numPartitions=1).selectExpr("id", "repeat('x', 1000) AS text")
+    assert "BroadcastHashJoin" in plan_of(lookup_join(rows, cut_from_a_big_table, ["id"]))
+    assert "Broadcast" not in plan_of(lookup_join(rows, small_only_on_disk, ["id"]))
+
+
 def test_null_sectors_match_when_they_are_hot(spark, no_broadcast):
     cells = spark.range(90).selectExpr("id", "if(id % 3 = 0, NULL, string(id)) AS nace_r2")
     others = cells.filter("id < 4")

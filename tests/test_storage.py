@@ -1,6 +1,7 @@
 import csv
 import math
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -88,6 +89,12 @@ def test_work_folders_lie_in_the_shared_folder(spark):
     assert path != work_folder(spark, "x")
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_folder(SimpleNamespace(sparkContext=context, conf={}), "x")
+
+
 def test_a_scratch_folder_is_gone_after_use(spark):
     with scratch_folder(spark, "x") as path:
         Folder(spark, path).write_text("note", "text")
