@@ -55,7 +55,7 @@ def ancestor_paths(tree: DataFrame, node: str, parent: str) -> DataFrame:
     for _ in range(_MAX_PASSES):
         onward = paths.toDF("above", "rest", "beyond")
         for _ in range(_JOINS_PER_PASS):
-            paths = paths.join(onward, "above", "left").selectExpr(
+            paths = lookup_join(paths, onward, ["above"], "left").selectExpr(
                 "node", "concat(path, coalesce(rest, array())) AS path", "beyond AS above"
             )
         paths = materialized(paths)

@@ -79,9 +79,9 @@ class Dataset:
         sectors = self.cells.sectors
         return self.weight_type != ZERO_TYPE and (sectors is None or not sectors.isdisjoint(HORIZONTAL_SECTORS))
 
-    def narrowed(self, **dims: str | Sequence[str]) -> "Dataset":
+    def narrowed(self, where: str | None = None, **dims: str | Sequence[str]) -> "Dataset":
         """The dataset with further filters, as in ``TURNOVER.narrowed(geo=["AT", "BE"])``."""
-        return replace(self, cells=self.cells.narrowed(**dims))
+        return replace(self, cells=self.cells.narrowed(where, **dims))
 
 
 def names_where(conditions: Mapping[str, str]) -> str:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from sectorstats.codes import CELL_KEY
-from sectorstats.functions import one_of, quote
+from sectorstats.functions import one_of
 from sectorstats.operators.headers import with_headers, without_headers
 from sectorstats.plans.build import skipped_rows, wide_table
 from sectorstats.plans.dataset import Dataset, cubes_of
@@ -45,7 +45,7 @@ class DatasetStore:
 
     def skipped_rows(self, name: str) -> DataFrame:
         """The rows with a value that a dataset left out for their malformed period when it was published."""
-        return self._skipped.read().filter(f"dataset = {quote(name)}").drop("dataset")
+        return self._skipped.read([name]).drop("dataset")
 
     def save(self, dataset: Dataset, wide: DataFrame) -> DataFrame:
         """Save a dataset's rows, sorted by its key, and return them as read back."""

@@ -63,8 +63,33 @@ CODE_LISTS = {
         "E_AI_TGE3": "At least 3 AI technologies",
     },
     "control": {
-        **MEMBER_STATES,
+        "BE": "Belgium",
+        "BG": "Bulgaria",
         "CZ": "Czechia",
+        "DK": "Denmark",
+        "DE": "Germany",
+        "EE": "Estonia",
+        "IE": "Ireland",
+        "EL": "Greece",
+        "ES": "Spain",
+        "FR": "France",
+        "HR": "Croatia",
+        "IT": "Italy",
+        "CY": "Cyprus",
+        "LV": "Latvia",
+        "LT": "Lithuania",
+        "LU": "Luxembourg",
+        "HU": "Hungary",
+        "MT": "Malta",
+        "NL": "Netherlands",
+        "AT": "Austria",
+        "PL": "Poland",
+        "PT": "Portugal",
+        "RO": "Romania",
+        "SI": "Slovenia",
+        "SK": "Slovakia",
+        "FI": "Finland",
+        "SE": "Sweden",
         "INT_EU27_2020": "Intra-EU27",
         "IS": "Iceland",
         "LI": "Liechtenstein",

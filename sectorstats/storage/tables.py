@@ -20,6 +20,11 @@ def _partition_value(folder: str) -> str:
     return "" if value == _EMPTY_PARTITION else value
 
 
+def _folders_of(values: Collection, folders: Sequence[str]) -> list[str]:
+    wanted = set(map(str, values))
+    return [folder for folder in folders if _partition_value(folder) in wanted]
+
+
 def _without_globbing(path: str) -> str:
     return re.sub(r"([{}\[\]*?\\])", r"\\\1", path)
 
@@ -46,18 +51,30 @@ class SavedTable:
         return (self._versions.current() or {}).get("notes", {})
 
     def folders(self) -> list[str]:
-        """The folders under ``path`` that hold the current rows; all others are superseded."""
+        """The folders under ``path`` that hold the current rows."""
         return (self._versions.current() or {}).get("folders", [])
 
     def partitions(self) -> list[str]:
         """The values of the partition column, found without reading a row."""
         return sorted({_partition_value(folder) for folder in self.folders()})
 
-    def read(self) -> DataFrame:
+    def superseded_versions(self) -> list[str]:
+        """The paths of older versions that hold no current row, for a retention job to remove."""
+        manifest = self._versions.current()
+        if manifest is None:
+            return []
+        in_use = {folder.partition("/")[0] for folder in manifest["folders"]}
+        return [f"{self.path}/{name}" for name in self._versions.before(manifest["version"]) if name not in in_use]
+
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The table, or only the partitions with these values; the others are then not even listed."""
         manifest = self._versions.current()
         if manifest is None:
             raise FileNotFoundError(f"no table has been saved at {self.path}")
-        return self._read(manifest)
+        if partitions is None:
+            return self._read(manifest)
+        folders = _folders_of(partitions, manifest["folders"])
+        return self._read(manifest | {"folders": folders}) if folders else self._read(manifest).filter("false")
 
     def save(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Replace the whole table. Sorted rows stay in order across the files, taken by name."""
@@ -68,9 +85,8 @@ class SavedTable:
 
     def replace_partitions(self, rows: DataFrame, values: Collection, notes: Mapping | None = None) -> DataFrame:
         """Replace the partitions with these values by the rows; the others are not rewritten."""
-        replaced = {str(value) for value in values}
-        kept = [folder for folder in self.folders() if _partition_value(folder) not in replaced]
-        return self._write(rows, kept, notes)
+        folders = self.folders()
+        return self._write(rows, sorted(set(folders).difference(_folders_of(values, folders))), notes)
 
     def _write(self, rows: DataFrame, kept: Sequence[str], notes: Mapping | None) -> DataFrame:
         def write(version: str) -> dict:

@@ -22,6 +22,10 @@ class Versions(Folder):
         names = (name for name in self.subfolders() if name.startswith(_PREFIX))
         return sorted(int(name.removeprefix(_PREFIX)) for name in names)
 
+    def before(self, version: str) -> list[str]:
+        """The versions older than this one, finished or not."""
+        return [f"{_PREFIX}{number}" for number in self._numbers() if number < int(version.removeprefix(_PREFIX))]
+
     def current(self) -> dict | None:
         """The manifest of the latest finished save."""
         for number in reversed(self._numbers()):

@@ -78,8 +78,7 @@ class GroupedTable:
             self.replace(touched, combine(changes.unionByName(self.rows_of(touched), allowMissingColumns=True)), notes)
 
     def _in_buckets(self, touched: Touched) -> DataFrame:
-        listed = ", ".join(map(str, touched.buckets))
-        return self.saved.read().filter(f"bucket IN ({listed})" if listed else "false").drop("bucket")
+        return self.saved.read(touched.buckets).drop("bucket")
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         """The rebalance gives a bucket few files, yet spreads a large one over several tasks."""

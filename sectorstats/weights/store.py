@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import lit
 
-from sectorstats.functions import quote
 from sectorstats.operators.headers import without_headers
 from sectorstats.operators.ordering import number_csv_records
 from sectorstats.storage import TableFolder
@@ -38,8 +37,7 @@ class WeightStore:
 
     def load(self, weight_type: str | None = None) -> DataFrame:
         """The whole matrix, or one type by name or alias. A type that isn't stored has no rows."""
-        matrix = as_matrix(self.table.read())
-        return matrix if weight_type is None else matrix.filter(f"weight_type = {quote(resolve_type(weight_type))}")
+        return as_matrix(self.table.read(None if weight_type is None else [resolve_type(weight_type)]))
 
     def save(self, matrix: DataFrame) -> DataFrame:
         """Replace the whole matrix and return it as read back."""

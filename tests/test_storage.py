@@ -66,6 +66,17 @@ def test_replacing_partitions_leaves_the_others_in_place(build, output):
     assert_rows(table.append(build.frame(PAIRS, [("a", 5)])), [("a", 1), ("a", 5), ("b", 20)])
 
 
+def test_only_versions_without_current_rows_are_superseded(build, output):
+    table = output.table("t", partition_by="kind")
+    assert table.superseded_versions() == []
+    table.save(build.frame(PAIRS, [("a", 1), ("b", 1)]))
+    for number in (2, 3):
+        table.replace_partitions(build.frame(PAIRS, [("b", number)]), ["b"])
+    assert table.superseded_versions() == [f"{table.path}/table_version=2"]
+    assert_rows(table.read(["b", "absent"]), [("b", 3)])
+    assert table.read([]).isEmpty()
+
+
 @pytest.mark.parametrize("partition_by", [None, "kind"])
 def test_an_empty_table_keeps_its_columns(build, output, partition_by):
     output.table("t", partition_by).save(build.frame(PAIRS, []))

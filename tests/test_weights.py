@@ -1,8 +1,10 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from sectorstats.plans.export import export_output
+from sectorstats.sources.tables import InputTables
 from sectorstats.weights.blend import Blend
 from sectorstats.weights.edits import upsert
 from sectorstats.weights.gaps import inherit_from_ancestors, roll_forward
@@ -10,7 +12,7 @@ from sectorstats.weights.lookup import look_up
 from sectorstats.weights.matrix import as_matrix, blank_table, build_matrix, refresh_matrix
 from sectorstats.weights.store import WeightStore, read_edited_matrix
 from tests.builders import AREAS, hour, share
-from tests.compare import assert_rows
+from tests.compare import assert_rows, data_dir
 
 
 @pytest.fixture
@@ -37,6 +39,17 @@ def test_the_matrix_fills_the_whole_grid(build, areas):
     assert_rows(filled, [("turnover", "AT", "Austria", year, "C25", 0.375, "C31, F41, M71") for year in (2023, 2024)])
 
 
+def test_each_type_of_a_built_matrix_is_saved_in_order(spark, output, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    tables, store = InputTables(spark, data_dir("sf0.001")), WeightStore(output)
+    store.save_built(tables["weight_shares"], tables["areas"])
+    for folder in store.table.folders():
+        files = sorted(Path(store.table.path, folder).glob("*.parquet"))
+        rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        keys = [(row["country_code"], row["year"], row["horizontal_code"]) for row in rows]
+        assert len(files) > 1 and keys == sorted(set(keys))
+
+
 def test_the_target_year_blends_the_positive_years_before_it(build, areas):
     histories = {
         "C25": {2021: 0.1, 2022: 0.2, 2023: 0.3, 2024: 0.9},
