@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast, expr
 
 from sectorstats.functions import identifier
+from sectorstats.session import estimated_bytes
 from sectorstats.storage import materialized
 
 # Code lists and the like are broadcast even where automatic broadcasts are turned off.
@@ -27,10 +28,6 @@ _SALTS_PER_TASK = 8
 _MAX_SALTS = 8192
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def _sized_up(lookup: DataFrame) -> tuple[DataFrame, bool]:
     """The lookup, and whether it may be broadcast under ``spark.sql.autoBroadcastJoinThreshold``.
 
@@ -39,10 +36,10 @@ def _sized_up(lookup: DataFrame) -> tuple[DataFrame, bool]:
     """
     threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     limit = max(threshold, _ALWAYS_SMALL_BYTES)
-    if _estimated_bytes(lookup) <= limit // 3:
+    if estimated_bytes(lookup) <= limit // 3:
         return lookup, True
     written = materialized(lookup)
-    if _estimated_bytes(written) > limit:
+    if estimated_bytes(written) > limit:
         return written, False
     (plain_bytes,) = written.selectExpr("coalesce(sum(octet_length(string(struct(*)))), 0)").first()
     return written, plain_bytes <= limit * _USUAL_COMPRESSION

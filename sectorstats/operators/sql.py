@@ -45,19 +45,26 @@ WITH entries AS (
     SELECT request_id, unnest(params, recursive := true) FROM cube_requests
     UNION ALL SELECT request_id, 'nace_r2', unnest(nace_codes) FROM cube_requests),
 wanted AS (
-    SELECT request_id, list(DISTINCT dim || '=' || code) AS pairs, count(DISTINCT dim) AS n_dims
+    SELECT request_id, list(DISTINCT dim || '=' || code) AS pairs, count(DISTINCT dim) AS n_dims,
+           list(DISTINCT code) FILTER (dim = 'geo') AS geos
     FROM entries WHERE dim IS NOT NULL AND code IS NOT NULL GROUP BY ALL),
+per_area AS (
+    SELECT *, unnest(coalesce(geos, (SELECT list(DISTINCT geo) FROM observations))) AS geo
+    FROM cube_requests LEFT JOIN wanted USING (request_id)),
 cells AS (
     SELECT *, string_split(dims, ';') || ['geo=' || geo, 'time=' || time_period, 'nace_r2=' || nace_r2] AS has
     FROM {_FILLED})
 SELECT request_id, {CELL}, obs_value
-FROM cube_requests LEFT JOIN wanted USING (request_id) JOIN cells USING (cube_code)
+FROM per_area JOIN cells USING (cube_code, geo)
 WHERE n_dims IS NULL OR len(list_intersect(pairs, has)) = n_dims"""
 
 EMPLOYMENT_CUBE = f"""
-SELECT {", ".join(f"{dim(name)} AS {name}" for name in ("age", "freq", "partner", "sex", "unit"))},
-       nace_r2, geo, time_period AS time, obs_value AS value
-FROM {_FILLED} WHERE cube_code = 'lfsa_egan22d'"""
+WITH cells AS (FROM {_FILLED} WHERE cube_code = 'lfsa_egan22d'),
+pairs AS (
+    SELECT dims, split_part(pair, '=', 1) AS name, split_part(pair, '=', 2) AS code
+    FROM (SELECT DISTINCT dims, unnest(string_split(dims, ';')) AS pair FROM cells) WHERE pair != '')
+SELECT codes.* EXCLUDE (dims), nace_r2, geo, time_period AS time, obs_value AS value
+FROM cells LEFT JOIN (PIVOT pairs ON name USING first(code)) codes USING (dims)"""
 
 PARENT_APPENDED = f"SELECT *, false AS derived FROM {_FILLED} UNION ALL SELECT *, true FROM ({_DIVISIONS_SUMMED})"
 

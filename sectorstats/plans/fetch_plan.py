@@ -54,7 +54,7 @@ def plan_requests(datasets: Sequence[Dataset], code_labels: DataFrame, areas: Da
     whole = [cells for cells in slices if cells not in to_split]
     requests = code_labels.sparkSession.sql(f"SELECT {_as_requests(whole)}")
     if to_split:
-        per_area = spread(areas.select("geo")).selectExpr("geo", _as_requests(to_split))
+        per_area = spread(areas, "geo").selectExpr("geo", _as_requests(to_split))
         with_area = "array_append(params, named_struct('dim', 'geo', 'code', geo))"
         requests = requests.union(per_area.selectExpr("cube_code", with_area, "nace_codes"))
     return requests.selectExpr(

@@ -1,4 +1,4 @@
-"""A Spark session with settings that suit the jobs, and two ways to keep its cores busy."""
+"""A Spark session with settings that suit the jobs, and ways to keep its cores busy."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import xxhash64
 
 _AT_START = {
     "spark.ui.enabled": "false",
@@ -25,6 +26,9 @@ SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "32m",
 }
 
+# From this size per core on, Spark gives every core a task by itself.
+_BYTES_PER_CORE = 4 * 2**20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The jobs run on any session; ``SETTINGS`` only make them faster.
@@ -49,6 +53,18 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int
     return [future.result() for future in futures]
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal distinct rows out to all cores before each of them is multiplied; their own size would earn one task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, made without running anything: mostly the size of the compressed files behind the rows."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a small table out to all cores, by a unique key, before much work is done on each row.
+
+    Its size alone would earn it only a task or two. A large table has enough tasks as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) >= cores * _BYTES_PER_CORE:
+        return rows
+    # By the key itself, Spark would drop this step for rows that were just grouped by it.
+    return rows.repartition(cores, xxhash64(key))

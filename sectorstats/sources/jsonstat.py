@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from sectorstats.codes import BY_CELL, CELL_KEY
+from sectorstats.session import spread
 
 _ANSWER = ("response_id", "cube_code", "received_at")
 
@@ -66,7 +67,8 @@ def parse_documents(responses: DataFrame) -> DataFrame:
     """One row per distinct answer, with the parts of its document or the ``fault`` that makes it unusable."""
     answers = responses.select(*_ANSWER, "http_status", "body").dropDuplicates(["response_id"])
     return (
-        answers.selectExpr("*", f"{_ENCLOSED} AS enclosed")
+        spread(answers, "response_id")
+        .selectExpr("*", f"{_ENCLOSED} AS enclosed")
         # Exploding a list of one keeps Spark from copying the parse into every filter that follows.
         .selectExpr("*", f"explode(array({_PARSED})) AS document")
         .selectExpr("*", f"{_CODES} AS codes")

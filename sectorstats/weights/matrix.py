@@ -57,7 +57,7 @@ def as_matrix(table: DataFrame) -> DataFrame:
 
 def _for_each_year_and_sector(countries: DataFrame, years: Sequence[int]) -> DataFrame:
     listed = f"CAST(array({', '.join(str(int(year)) for year in years)}) AS ARRAY<INT>)"
-    per_year = spread(countries).selectExpr("*", f"explode({listed}) AS year")
+    per_year = countries.selectExpr("*", f"explode({listed}) AS year")
     return per_year.selectExpr("*", f"explode({array_of(HORIZONTAL_SECTORS)}) AS horizontal_code")
 
 
@@ -71,7 +71,7 @@ def build_matrix(shares: DataFrame, areas: DataFrame, blend: Blend = STANDARD_BL
     place = ["country_code", "year", "horizontal_code"]
     known = blended_shares(shares, SHARE_TYPES, blend, provenance=True).withColumnRenamed("geo", "country_code")
     countries = members(areas).toDF("country_code", "country_name")
-    grid = _for_each_year_and_sector(countries, grid_years(shares, blend))
+    grid = _for_each_year_and_sector(spread(countries, "country_code"), grid_years(shares, blend))
     types = [(quote(kind), f"coalesce({kind}, 0D)", f"coalesce({kind}_codes, '')") for kind in SHARE_TYPES]
     types.append((quote(ZERO_TYPE), "0D", "''"))
     return (
@@ -148,4 +148,5 @@ def blank_table(names: DataFrame, areas: DataFrame, weight_type: str, years: Seq
             "country_name",
         )
     )
-    return _for_each_year_and_sector(countries, years).selectExpr("*", "0D AS weight", "'' AS primary_codes")
+    grid = _for_each_year_and_sector(spread(countries, "country_name"), years)
+    return grid.selectExpr("*", "0D AS weight", "'' AS primary_codes")
