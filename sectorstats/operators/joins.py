@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast, expr
 
 from sectorstats.functions import identifier
-from sectorstats.session import estimated_bytes
+from sectorstats.session import estimated_bytes, shuffle_partitions
 from sectorstats.storage import materialized
 
 # Code lists and the like are broadcast even where automatic broadcasts are turned off.
@@ -20,12 +20,12 @@ _ALWAYS_SMALL_BYTES = 64 * 1024
 # The limit is meant for compressed files; the plain rows of a lookup may be this many times larger.
 _USUAL_COMPRESSION = 8
 
-# A key with this share of the rows is hot, so there are at most a hundred hot keys.
-_HOT_SHARE = 0.01
+# Keys are counted in hash slots, so that the counts are few however many keys there are.
+_SLOTS_PER_TASK = 32
 
-# Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
+# Salts are hashed to tasks, so it takes several per task's worth of rows to load the tasks evenly.
 _SALTS_PER_TASK = 8
-_MAX_SALTS = 8192
+_MIN_ROWS_PER_SALT = 16
 
 
 def _sized_up(lookup: DataFrame) -> tuple[DataFrame, bool]:
@@ -45,23 +45,48 @@ def _sized_up(lookup: DataFrame) -> tuple[DataFrame, bool]:
     return written, plain_bytes <= limit * _USUAL_COMPRESSION
 
 
-def _evened_out(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides, and the columns to join them on, such that no task gets a hot key whole.
+def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> str | None:
+    """An expression of the key for the number of salts that it needs; None if no key is hot.
 
-    A small lookup is broadcast. Otherwise one pass over the rows finds the hot keys; their rows are
-    salted and their lookup rows repeated for every salt. A row's salt doesn't depend on the order of
-    the rows, so a task that is run again sends each row the same way.
+    A key is hot from half a task's fair share of the rows on, and gets salts in proportion to its rows.
+    """
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    key = ", ".join(f"string({identifier(column)})" for column in on)
+    slot = f"pmod(xxhash64({key}), {_SLOTS_PER_TASK * n_tasks})"
+    counts = dict(rows.groupBy(expr(slot)).count().collect())
+    rows_per_salt = max(sum(counts.values()) // (n_tasks * _SALTS_PER_TASK), _MIN_ROWS_PER_SALT)
+    salts = {number: count // rows_per_salt for number, count in sorted(counts.items())}
+    hot = {number: n_salts for number, n_salts in salts.items() if 2 * n_salts >= _SALTS_PER_TASK}
+    if not hot:
+        return None
+    by_slot = ", ".join(f"{number}L, {n_salts}" for number, n_salts in hot.items())
+    return f"if({slot} IN ({', '.join(map(str, hot))}), map({by_slot})[{slot}], 1)"
+
+
+def _salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides, and the columns to join them on, with hot rows salted and their lookup rows repeated.
+
+    A row's salt doesn't depend on the order of the rows, so a task that is run again sends each row the
+    same way. Equal rows of one input partition therefore stay together, but one task has held them before.
     """
+    n_salts = _salts_per_key(rows, on)
+    if n_salts is None:
+        return rows, lookup, list(on)
+    salted = rows.selectExpr("*", f"pmod(hash(*, spark_partition_id()), {n_salts}) AS _salt")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
+    return salted, repeated, [*on, "_salt"]
+
+
+def _evened_out(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Like ``_salted``, but a small lookup is broadcast instead, which saves the pass over the rows."""
     lookup, is_small = _sized_up(lookup)
-    if is_small:
-        return rows, broadcast(lookup), list(on)
-    key = f"xxhash64({', '.join(f'string({identifier(column)})' for column in on)})"
-    (hot_keys,) = rows.selectExpr(f"{key} AS key").freqItems(["key"], _HOT_SHARE).first()
-    is_hot = f"{key} IN ({', '.join(f'{hot}L' for hot in hot_keys)})" if hot_keys else "false"
-    n_salts = min(_SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash(*, spark_partition_id()), {n_salts}), 0) AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(if({is_hot}, sequence(0, {n_salts - 1}), array(0))) AS _salt")
-    return salted, repeated.hint("merge"), [*on, "_salt"]
+    return (rows, broadcast(lookup), list(on)) if is_small else _salted(rows, lookup, on)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup_join`` for a lookup that is not worth measuring. The rows' keys are read twice."""
+    rows, lookup, on = _salted(rows, lookup, on)
+    return rows.join(lookup, on, how).drop("_salt")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

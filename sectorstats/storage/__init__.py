@@ -1,14 +1,16 @@
 """Sinks: tables that are replaced safely, folders of such tables, CSV exports and scratch space."""
 
-from sectorstats.storage.folders import scratch_folder, work_folder
-from sectorstats.storage.tables import SavedTable, TableFolder, materialized, output_folder, scratch_table
+from sectorstats.storage.folders import scratch_folder, scratch_scope, work_folder
+from sectorstats.storage.tables import SavedTable, TableFolder, materialized, output_folder, result_of, scratch_table
 
 __all__ = [
     "SavedTable",
     "TableFolder",
     "materialized",
     "output_folder",
+    "result_of",
     "scratch_folder",
+    "scratch_scope",
     "scratch_table",
     "work_folder",
 ]

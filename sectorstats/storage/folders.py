@@ -4,9 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """The few file operations that the DataFrame API lacks."""
@@ -19,6 +22,10 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's address with its file system spelled out, for readers other than Spark."""
+        return self._file_system.makeQualified(self._locate()).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._locate(name))
 
@@ -79,3 +86,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         yield folder.path
     finally:
         folder._file_system.delete(folder._locate(), True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """A block whose intermediate tables, also those that helpers write, are removed when it ends."""
+    with scratch_folder(spark, "steps") as path:
+        outer = _SCOPE.set(path)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
+def step_folder(spark: SparkSession) -> str:
+    """An unused path for an intermediate table: in the innermost ``scratch_scope``, else a work folder."""
+    scope = _SCOPE.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else work_folder(spark, "step")

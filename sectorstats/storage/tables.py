@@ -1,14 +1,14 @@
 """Parquet tables that are replaced all at once, and folders of them."""
 
 import re
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sectorstats.storage.folders import Folder, scratch_folder, work_folder
+from sectorstats.storage.folders import Folder, scratch_folder, scratch_scope, step_folder, work_folder
 from sectorstats.storage.versions import Versions
 
 # What Spark calls the folder of a partition whose value is empty.
@@ -147,12 +147,19 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> TableFolder:
 
 
 def materialized(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """The rows read back from a table at ``path``, by default a new work folder.
+    """The rows read back from a table at ``path``, by default a new ``step_folder``.
 
     This cuts the lineage in a way that survives lost executors, and tells Spark the rows' real size.
     """
     spark = rows.sparkSession
-    return SavedTable(spark, path or work_folder(spark, "step")).save(rows)
+    return SavedTable(spark, path or step_folder(spark)).save(rows)
+
+
+def result_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Run steps that write intermediate tables, and keep only the table of the rows that they return."""
+    path = step_folder(spark)
+    with scratch_scope(spark):
+        return materialized(steps(), path)
 
 
 @contextmanager
