@@ -1,0 +1,42 @@
+"""Sharing out an amount among a short list of claimants."""
+
+import heapq
+from collections.abc import Sequence
+from fractions import Fraction
+
+
+def capped_shares(amount: float, weights: Sequence[float], caps: Sequence[int]) -> list[float]:
+    """Share the amount by weight, with what exceeds a cap shared again among the others.
+
+    If all with a weight reach their caps, the rest is given to nobody.
+    """
+    shares = [0.0] * len(weights)
+    claims = {number: Fraction(weight) for number, weight in enumerate(weights) if weight}
+    left, weight_left = Fraction(amount), sum(claims.values())
+    for number in sorted(claims, key=lambda number: caps[number] / claims[number]):
+        share = min(left * claims[number] / weight_left, caps[number])
+        shares[number] = float(share)
+        left, weight_left = left - share, weight_left - claims[number]
+    return shares
+
+
+def sainte_lague(votes: Sequence[float], n_seats: int) -> list[int]:
+    """Give each seat to the highest quotient votes / (2 * seats held + 1); on a tie, to the first listed.
+
+    One more seat never takes a seat from anyone. The time doesn't depend on the number of seats: all but
+    two per claimant are certain and are given at once.
+    """
+    total = sum(votes)
+    if not total:
+        return [0] * len(votes)
+    seats = [int(vote / total * max(n_seats - len(votes), 0)) for vote in votes]
+
+    def claim(number: int) -> tuple[float, int]:
+        return -votes[number] / (2 * seats[number] + 1), number
+
+    claims = sorted(map(claim, range(len(votes))))
+    for _ in range(n_seats - sum(seats)):
+        _, winner = claims[0]
+        seats[winner] += 1
+        heapq.heapreplace(claims, claim(winner))
+    return seats

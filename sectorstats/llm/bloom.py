@@ -1,0 +1,92 @@
+"""Bloom filters and cascades of them, built by aggregation and tested by column expressions."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sectorstats.storage import materialized, scratch_scope
+
+# A filter travels with every task, so it may not exceed this size. That is room for some ten million keys.
+MAX_FILTER_BYTES = 32 * 2**20
+
+# A filter with k probes lets about one in 2**k of the other keys through.
+_MIN_PROBES = 6
+
+
+def _bit(key: Column, level: int, probe: Column, n_bits: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(level), probe, key), F.lit(n_bits))
+
+
+def _probes(n_probes: int) -> Column:
+    return F.sequence(F.lit(1), F.lit(n_probes))
+
+
+@dataclass(frozen=True)
+class BloomFilter:
+    """The bits in 64-bit ``words``. Filters of different ``level`` hash independently of each other."""
+
+    level: int
+    n_probes: int
+    words: tuple[int, ...]
+
+    @classmethod
+    def of(cls, keys: DataFrame, n_keys: int, level: int, n_probes: int) -> "BloomFilter":
+        """The filter of the column ``key``, sized so that half its bits are set. Only the bits are collected."""
+        n_words = math.ceil(n_keys * n_probes / math.log(2) / 64)
+        if 8 * n_words > MAX_FILTER_BYTES:
+            raise ValueError(f"a filter of {n_keys} keys would take more than {MAX_FILTER_BYTES} bytes")
+        bits = F.transform(_probes(n_probes), lambda probe: _bit(F.col("key"), level, probe, 64 * n_words))
+        words = dict(
+            keys.select(F.explode(bits).alias("bit"))
+            .groupBy(F.shiftright("bit", 6))
+            .agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))"))
+            .collect()
+        )
+        return cls(level, n_probes, tuple(words.get(number, 0) for number in range(n_words)))
+
+    def might_contain(self, key: Column) -> Column:
+        # One text reaches the JVM much faster than many numbers; the optimizer folds it into an array.
+        words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<bigint>")
+
+        def is_set(probe: Column) -> Column:
+            bit = _bit(key, self.level, probe, 64 * len(self.words))
+            return F.bit_get(words[F.shiftright(bit, 6)], bit.bitwiseAND(63).cast("int")) == 1
+
+        return F.forall(_probes(self.n_probes), is_set)
+
+
+@dataclass(frozen=True)
+class BloomCascade:
+    """Exact membership for a known universe of keys (Larisch et al., "CRLite", 2017).
+
+    Level 0 holds the listed keys, level 1 the other keys that level 0 lets through, level 2 the listed keys
+    that level 1 lets through, and so on until a level errs on no key.
+    """
+
+    levels: tuple[BloomFilter, ...]
+
+    @classmethod
+    def of(cls, listed: DataFrame, universe: DataFrame, universe_size: int) -> "BloomCascade":
+        """The cascade for two tables with a non-null column ``key``, of which the universe is read once.
+
+        ``universe_size`` may be a rough upper bound. Level 0 is sized by it to let no more keys through than
+        are listed, so the cascade grows with the list, and only with the logarithm of the universe.
+        """
+        with scratch_scope(listed.sparkSession):
+            held = materialized(listed.select("key").distinct())
+            others, n_held = universe, held.count()
+            n_probes = max(_MIN_PROBES, math.ceil(math.log2(1 + universe_size / max(n_held, 1))))
+            levels = []
+            while n_held:
+                levels.append(BloomFilter.of(held, n_held, len(levels), n_probes))
+                let_through = others.select("key").filter(levels[-1].might_contain(F.col("key"))).distinct()
+                held, others = materialized(let_through.join(held, "key", "left_anti")), held
+                n_held, n_probes = held.count(), _MIN_PROBES
+        return cls(tuple(levels))
+
+    def contains(self, key: Column) -> Column:
+        """Whether a key of the universe is listed: it is if the first level that lacks it is an odd one."""
+        answers = [F.when(~level.might_contain(key), level.level % 2 == 1) for level in self.levels]
+        return F.coalesce(*answers, F.lit(len(self.levels) % 2 == 1))

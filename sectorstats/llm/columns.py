@@ -1,0 +1,32 @@
+"""Column expressions on texts that several operators share."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from sectorstats.functions import identifier
+
+# Only ASCII white space separates words.
+SPACE = r"[\x20\x09-\x0D]"
+WORD = r"[^\x20\x09-\x0D]+"
+
+
+def named(column: str) -> Column:
+    """The column of exactly this name, which may hold dots."""
+    return F.col(identifier(column))
+
+
+def text_of(column: str) -> Column:
+    """A text column with null as the empty text."""
+    return F.coalesce(named(column).cast("string"), F.lit(""))
+
+
+def matches(text: Column, pattern: str, group: int = 0) -> Column:
+    """A group of each leftmost, non-overlapping match."""
+    return F.regexp_extract_all(text, F.lit(pattern), group)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once a row, even if the body uses it for each element of an array."""
+    return F.transform(F.array(value), body)[0]

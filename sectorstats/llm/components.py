@@ -1,0 +1,59 @@
+"""Connected components by alternating large-star and small-star (Kiveris et al., 2014)."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sectorstats.operators.joins import salted_join
+from sectorstats.storage import materialized, result_of
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Tie each node's larger neighbours to the smallest of its neighbours and itself."""
+    smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
+    return salted_join(edges, smallest, ["low"], "left").selectExpr("high", "coalesce(smallest, low) AS low")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie each node and its smaller neighbours to the smallest of those."""
+    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    tied = salted_join(edges, smallest, ["high"])
+    return tied.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other."""
+    nodes = _both_ways(edges).groupBy("node").agg(F.min("neighbour").alias("smallest"), F.count("*").alias("degree"))
+    return nodes.filter("smallest < node AND degree > 1").count() == 0
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """From links between ``doc_id`` and ``other_id``: ``doc_id`` and the smallest id it reaches, ``component_id``.
+
+    The smallest id of a component has no row of its own. Every step is an aggregation and a salted join, and
+    is written before the next; their number grows with the logarithm of the largest component.
+    """
+
+    def contract() -> DataFrame:
+        ordered = links.selectExpr("greatest(doc_id, other_id) AS high", "least(doc_id, other_id) AS low")
+        edges = materialized(ordered.filter("high != low").distinct())
+        while not _are_stars(edges):
+            edges = materialized(_small_star(materialized(_large_star(edges))))
+        return edges.selectExpr("high AS doc_id", "low AS component_id")
+
+    return result_of(links.sparkSession, contract)
+
+
+def smallest_reachable(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """The same for the few documents of one block, given the symmetric matrix of their links."""
+    linked = linked | (ids[:, None] == ids)
+    labels = ids
+    while True:
+        lowered = np.where(linked, labels, labels[:, None]).min(axis=1)
+        if np.array_equal(lowered, labels):
+            return labels
+        labels = lowered

@@ -1,0 +1,143 @@
+"""A forgiving reader that turns HTML into the tree that text density is computed on."""
+
+import re
+from collections import defaultdict
+from dataclasses import dataclass, field
+from html.parser import HTMLParser
+
+# HTML's elements by the part that they play here.
+CONTAINERS = frozenset("article body center div form main section td".split())
+LISTS = frozenset("dl ol table ul".split())
+_LINES = frozenset(
+    "address blockquote br caption dd details dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend li p"
+    " pre summary tbody tfoot th thead tr".split()
+)
+_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+BLOCKS = CONTAINERS | LISTS | _LINES | _FURNITURE
+_UNSEEN = frozenset(
+    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
+)
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_OUTERMOST = frozenset(["html", "head", "body"])
+
+# Elements whose end tag is often left out: what a new one closes, unless one of the second kind lies between.
+_CLOSES = {
+    "a": (["a"], []),
+    "li": (["li"], ["ul", "ol", "menu"]),
+    "dd": (["dd", "dt"], ["dl"]),
+    "dt": (["dd", "dt"], ["dl"]),
+    "td": (["td", "th"], ["table"]),
+    "th": (["td", "th"], ["table"]),
+    "tr": (["tr"], ["table"]),
+}
+
+# ARIA roles, and words in class names and ids, with which pages mark what surrounds an article.
+_FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
+_FURNITURE_NAMES = frozenset(
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie"
+    " cookies copyright footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
+    " promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe".split()
+)
+_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+
+@dataclass(slots=True, eq=False)
+class Node:
+    """An element, or a text if it has no tag. In the list of a page's nodes, its subtree is ``start:end``."""
+
+    tag: str | None
+    parent: "Node | None" = field(repr=False)
+    start: int
+    end: int
+    text: str = ""
+    in_link: bool = False
+    is_furniture: bool = False
+
+
+class _TreeBuilder(HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.nodes = [Node("body", None, 0, 1)]
+        # An unseen element, and all within it, is open without a node.
+        self._open: list[tuple[str, Node | None]] = [("body", self.nodes[0])]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._block_depths = [0]
+
+    def _depth_of(self, *tags: str) -> int:
+        """The depth of the innermost open element with one of these tags; 0 if there is none."""
+        return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
+
+    def close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            tag, node = self._open.pop()
+            self._depths[tag].pop()
+            if tag in BLOCKS:
+                self._block_depths.pop()
+            if node:
+                node.end = len(self.nodes)
+
+    def _close_implied(self, tag: str) -> None:
+        if tag in BLOCKS and self._depths["p"] and self._depth_of("p") > self._depth_of(*_UNSEEN):
+            self.close_from(self._depth_of("p"))
+        if tag in _CLOSES:
+            closed, shields = _CLOSES[tag]
+            if self._depth_of(*closed) > self._depth_of(*shields):
+                self.close_from(self._depth_of(*closed))
+
+    def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
+        names = {part.lower() for part in _NAME_PART.findall(f"{attributes['class']} {attributes['id']}")}
+        if attributes["role"] in _FURNITURE_ROLES or not names.isdisjoint(_FURNITURE_NAMES):
+            return True
+        if tag == "header" or "header" in names:
+            return not self._depth_of("article", "main")
+        return tag in _FURNITURE
+
+    def _add(self, tag: str | None, **facts) -> Node:
+        parent, start = self._open[-1][1], len(self.nodes)
+        self.nodes.append(Node(tag, parent, start, start + 1, **facts))
+        self.nodes[-1].in_link |= parent.in_link
+        return self.nodes[-1]
+
+    def handle_starttag(self, tag, attrs):
+        if tag in _OUTERMOST:
+            return
+        self._close_implied(tag)
+        attributes = defaultdict(str, ((name, value or "") for name, value in attrs))
+        is_unseen = tag in _UNSEEN or "hidden" in attributes or _HIDING_STYLE.search(attributes["style"])
+        node = None
+        if self._open[-1][1] and not is_unseen:
+            is_link = tag == "a" and "href" in attributes
+            node = self._add(tag, in_link=is_link, is_furniture=self._is_furniture(tag, attributes))
+        if tag not in _VOID:
+            self._depths[tag].append(len(self._open))
+            if tag in BLOCKS:
+                self._block_depths.append(len(self._open))
+            self._open.append((tag, node))
+
+    def handle_endtag(self, tag):
+        depth = self._depth_of(tag)
+        # The stray end of an inline element must not end the blocks that were begun within it.
+        if depth and (tag in BLOCKS or tag in _UNSEEN or depth > self._block_depths[-1]):
+            self.close_from(depth)
+
+    def handle_data(self, data):
+        if self._open[-1][1]:
+            self._add(None, text=data)
+
+    def parse_marked_section(self, i, report=1):
+        # As in browsers, "<![...>" is a comment; the base class raises on sections that it doesn't know.
+        return self.parse_bogus_comment(i)
+
+
+def parse(html: str) -> list[Node]:
+    """The visible nodes of a page in page order, the body first. Any text is accepted, at any depth of nesting."""
+    builder = _TreeBuilder()
+    # No character has so long a number, and Python refuses to read numbers of thousands of digits.
+    builder.feed(re.sub("&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
+    builder.close()
+    builder.close_from(1)
+    builder.nodes[0].end = len(builder.nodes)
+    return builder.nodes

@@ -1,0 +1,78 @@
+"""Keyed permutations of a range of integers: a Feistel network with cycle walking (Black and Rogaway, 2002)."""
+
+import hashlib
+import math
+from collections.abc import Callable, Sequence
+
+_ROUNDS = 10
+
+
+class Feistel:
+    """A permutation of ``range(size)``, chosen by a key and a tweak."""
+
+    def __init__(self, key: bytes, tweak: str, size: int):
+        self._size = size
+        self._side = math.isqrt(size - 1) + 1
+        self._keyed = hashlib.blake2b(f"{tweak}/{size}/".encode(), key=hashlib.sha256(key).digest())
+
+    def _mask(self, number: int, half: int) -> int:
+        state = self._keyed.copy()
+        state.update(f"{number}/{half}".encode())
+        return int.from_bytes(state.digest())
+
+    def _forward(self, value: int) -> int:
+        left, right = divmod(value, self._side)
+        for number in range(_ROUNDS):
+            left, right = right, (left + self._mask(number, right)) % self._side
+        return left * self._side + right
+
+    def _backward(self, value: int) -> int:
+        left, right = divmod(value, self._side)
+        for number in reversed(range(_ROUNDS)):
+            left, right = (right - self._mask(number, left)) % self._side, left
+        return left * self._side + right
+
+    def _walk(self, value: int, step: Callable[[int], int]) -> int:
+        """The network permutes a square that is a little larger than the range, so step until back in it."""
+        value = step(value)
+        while value >= self._size:
+            value = step(value)
+        return value
+
+    def encrypt(self, value: int) -> int:
+        return self._walk(value, self._forward)
+
+    def decrypt(self, value: int) -> int:
+        return self._walk(value, self._backward)
+
+
+class Substitution:
+    """Replaces a value by the next one in a secret circular order of its range, or with ``step`` -1 the one before.
+
+    Unlike plain encryption, this never leaves a value as it is.
+    """
+
+    def __init__(self, key: bytes, step: int = 1):
+        self._key = key
+        self._step = step
+
+    def number(self, value: int, size: int, tweak: str, is_valid: Callable[[int], bool] = lambda _: True) -> int:
+        """The substitute of a valid number among the valid ones of ``range(size)``."""
+        order = Feistel(self._key, tweak, size)
+        place = order.encrypt(value)
+        while True:
+            place = (place + self._step) % size
+            if is_valid(substitute := order.decrypt(place)):
+                return substitute
+
+    def symbols(self, symbols: Sequence, alphabets: Sequence[Sequence], tweak: str) -> list:
+        """The substitute of a sequence as a whole, with each symbol staying in its own alphabet."""
+        rank = 0
+        for symbol, alphabet in zip(symbols, alphabets):
+            rank = rank * len(alphabet) + alphabet.index(symbol)
+        rank = self.number(rank, math.prod(map(len, alphabets)), tweak)
+        substitutes = []
+        for alphabet in reversed(alphabets):
+            rank, position = divmod(rank, len(alphabet))
+            substitutes.append(alphabet[position])
+        return substitutes[::-1]

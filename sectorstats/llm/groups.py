@@ -1,0 +1,37 @@
+"""Facts about groups of any size, and the way from such facts back to whole rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from sectorstats.session import shuffle_partitions
+
+
+def with_group_first(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+    """Add ``group_first``, the smallest ``member`` among the rows with equal non-null keys, and ``group_size``.
+
+    A window over the keys would give a task the whole group. Here the rows are salted and counted first,
+    so that the window sees one row per salt, and they meet its result by key and salt.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(member), F.lit(shuffle_partitions(rows.sparkSession))))
+    parts = salted.groupBy(*keys, "salt").agg(F.min(member).alias("first"), F.count("*").alias("size"))
+    group = Window.partitionBy(*keys)
+    totals = parts.select(
+        *keys, "salt", F.min("first").over(group).alias("group_first"), F.sum("size").over(group).alias("group_size")
+    )
+    return (
+        salted.join(totals.filter("group_size > 1"), [*keys, "salt"], "left")
+        .withColumn("group_first", F.coalesce("group_first", member))
+        .withColumn("group_size", F.coalesce("group_size", F.lit(1)))
+        .drop("salt")
+    )
+
+
+def whole_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """One row for each ``key`` of ``wanted``: its columns and, as the struct ``row``, a document with that key.
+
+    Inside the struct, the documents' own columns can't clash with any other. A key that is itself a struct
+    may hold nulls.
+    """
+    return docs.select(key.alias("key"), F.struct("*").alias("row")).join(wanted, "key").dropDuplicates(["key"])

@@ -1,0 +1,157 @@
+"""Each operator applied with its production settings to ``documents`` or ``pages`` of an input folder.
+
+The jobs return reports. For filtered tables, texts and token ids, call the operators themselves.
+"""
+
+import os
+import warnings
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sectorstats.llm.exact_dedup import find_copies
+from sectorstats.llm.html_text import extract_main_text
+from sectorstats.llm.mixing import Mix, cycled_weights, select_blocks
+from sectorstats.llm.near_dedup import find_near_copies
+from sectorstats.llm.packing import pack_documents
+from sectorstats.llm.pseudonyms import pseudonymise
+from sectorstats.llm.quality import BASE_THRESHOLDS, judge_quality
+from sectorstats.llm.secret_scan import BASE_DETECTORS, EXAMPLE, LIVE, scan_secrets
+from sectorstats.llm.shingles import MinHash
+from sectorstats.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from sectorstats.llm.warc import WebArchive
+from sectorstats.storage import output_folder
+
+SOURCE_WEIGHTS = (3, 1, 2)
+TOKENIZER_FILE = "byte_bpe_50k.json"
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
+
+# Spark hides settings with "secret" in their name from its logs.
+PSEUDONYM_KEY_SETTING = "spark.sectorstats.pseudonyms.secret"
+_TRIAL_KEY = "a public key for trying the job out"
+
+
+def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{input_dir}/documents.parquet")
+
+
+def read_pages(spark: SparkSession, input_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{input_dir}/pages.parquet")
+
+
+def tokenizer_path(folder: str | None = None) -> str:
+    """The vocabulary file in this folder, by default in the one that ``TOKENIZER_DIR`` names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
+    return os.path.join(folder, TOKENIZER_FILE)
+
+
+def _span_list(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def exact_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each document, the one that stays of all with its text."""
+    return find_copies(read_documents(spark, input_dir))
+
+
+def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of each piece of these documents in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = pack_documents(docs, tokenizer_path(tokenizer_dir))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
+def best_fit_packing(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The ``packing_report`` of all documents."""
+    return packing_report(read_documents(spark, input_dir), tokenizer_dir)
+
+
+def html_extraction(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of each page, and its length."""
+    return extract_main_text(read_pages(spark, input_dir)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data_pseudonyms(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each text with pseudonyms for its personal data, under the key in ``PSEUDONYM_KEY_SETTING``."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    if key is None:
+        warnings.warn(f"{PSEUDONYM_KEY_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2)
+        key = _TRIAL_KEY
+    return pseudonymise(read_documents(spark, input_dir), key.encode()).select(
+        "doc_id", "text", F.size("spans").cast("long").alias("n_replaced"), _span_list(F.col("spans")).alias("spans")
+    )
+
+
+def url_filter(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The rule and the verdict for each page; a page that no rule fits is allowed."""
+    return judge_urls(read_pages(spark, input_dir), rule_table(spark, URL_RULES))
+
+
+def source_mixing(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The words that a mix of one and a half times the corpus takes of each document, and the shards they go to."""
+    docs = read_documents(spark, input_dir)
+    selected = select_blocks(docs, cycled_weights(docs, SOURCE_WEIGHTS), Mix(cut_documents=True))
+    shards = F.array_join(F.col("draws.shard").cast("array<string>"), ",").alias("shards")
+    return selected.select("doc_id", "size", "source_size", "target", "taken", "source", shards)
+
+
+def warc_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages, and describe each record as it is read back from the bundles."""
+    archive = WebArchive(spark, output_folder(spark, output_dir).folder("web_archive").path)
+    archive.write(read_pages(spark, input_dir))
+    digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")
+    return archive.read().select("page_id", "payload_bytes", digest, "record_type", "refers_to", "record_id")
+
+
+def quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main counts of each document, whether it breaks one of the two base rules, and the verdict of all rules."""
+    base_rules = F.lit([threshold.name for threshold in BASE_THRESHOLDS])
+    return judge_quality(read_documents(spark, input_dir)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        F.arrays_overlap("failed_rules", base_rules).alias("base_failed"),
+        "kept",
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
+
+
+def near_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each document, the one that stays of all that a similarity of 0.85 links it with."""
+    return find_near_copies(read_documents(spark, input_dir), MinHash(percent=85))
+
+
+def secret_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The secrets of each document: all that the base detectors find, and what the others find to be live.
+
+    A document counts as a repository and its source as the owner.
+    """
+
+    def where(condition: Callable[[Column], Column]) -> Column:
+        return F.filter("findings", condition)
+
+    def count(field: str, value: str) -> Column:
+        return F.size(where(lambda finding: finding[field] == value)).cast("long").alias(f"n_{value}")
+
+    base_kinds = [detector.kind for detector in BASE_DETECTORS]
+    base = where(lambda finding: finding.kind.isin(base_kinds))
+    reported = where(lambda finding: finding.kind.isin(base_kinds) | (finding.status == LIVE))
+    return scan_secrets(read_documents(spark, input_dir)).select(
+        "doc_id",
+        *(count("kind", kind) for kind in base_kinds),
+        F.sha2(_span_list(base), 256).alias("base_sha256"),
+        _span_list(reported).alias("spans"),
+        count("status", LIVE),
+        count("status", EXAMPLE),
+    )

@@ -1,0 +1,86 @@
+"""Which documents may be near copies: banding, then verification of the signatures.
+
+The result is no list of pairs but ties, about as many as documents, that connect every candidate pair.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from sectorstats.llm.components import smallest_reachable
+from sectorstats.llm.shingles import MINIMUM, MinHash
+from sectorstats.operators.joins import lookup_join, salted_join
+from sectorstats.storage import materialized
+
+# Comparing all signatures of a bucket takes quadratic time. Larger buckets go to ``rare_shingle_ties``.
+MAX_BUCKET = 32
+
+
+def _bands(signatures: DataFrame, minhash: MinHash) -> DataFrame:
+    width = minhash.rows * MINIMUM.itemsize
+    numbered = signatures.selectExpr("doc_id", "signature", f"explode(sequence(0, {minhash.bands - 1})) AS band")
+    return numbered.selectExpr("doc_id", f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket")
+
+
+def fill_buckets(signatures: DataFrame, minhash: MinHash) -> tuple[DataFrame, DataFrame]:
+    """The distinct lists of ``members`` of the small shared buckets, and each ``doc_id`` in a crowded bucket."""
+    bands = _bands(signatures, minhash)
+    # Spark applies this limit before the shuffle too, so a crowded bucket is recognised without being gathered.
+    leading = bands.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id")))
+    buckets = materialized(
+        leading.filter(F.col("place") <= MAX_BUCKET + 1)
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_list("doc_id")).alias("members"))
+        .filter(F.size("members") > 1)
+    )
+    is_crowded = F.size("members") > MAX_BUCKET
+    in_crowd = lookup_join(bands, buckets.filter(is_crowded).select("bucket"), ["bucket"], "left_semi")
+    return buckets.filter(~is_crowded).select("members").distinct(), materialized(in_crowd.select("doc_id").distinct())
+
+
+def signature_ties(buckets: DataFrame, signatures: DataFrame, crowded: DataFrame, minhash: MinHash) -> DataFrame:
+    """Ties that connect the members of a small bucket whose signatures agree well enough.
+
+    Pairs of two crowded documents are left to ``rare_shingle_ties``, which tells them apart more sharply.
+    """
+
+    def verify(bucket: pa.Table) -> pa.Table:
+        ids, is_crowded = bucket["doc_id"].to_numpy(), bucket["crowded"].to_numpy()
+        minima = np.frombuffer(b"".join(bucket["signature"].to_pylist()), MINIMUM).reshape(len(ids), -1)
+        agree = (minima[:, None] == minima).sum(axis=2) >= minhash.min_agreement
+        roots = smallest_reachable(ids, agree & ~(is_crowded[:, None] & is_crowded))
+        return pa.table({"doc_id": ids, "other_id": roots})
+
+    marked = signatures.join(crowded.withColumn("crowded", F.lit(True)), "doc_id", "left").fillna({"crowded": False})
+    members = buckets.select(F.xxhash64("members").alias("bucket"), F.explode("members").alias("doc_id"))
+    ties = members.join(marked, "doc_id").groupBy("bucket").applyInArrow(verify, "doc_id long, other_id long")
+    return ties.filter("doc_id != other_id")
+
+
+def rare_shingle_ties(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Ties that connect all pairs of these sets that reach the threshold, and each document's ``typicality``.
+
+    This is prefix filtering (Bayardo et al., 2007), which is exact and here takes linear time: with the shingles
+    ordered from rare to common, two such sets share one of their first ``size - ceil(threshold * size) + 1``.
+    Documents that only share a common passage have their own words first, and get no tie.
+
+    ``typicality`` is the mean number of documents that share a shingle of the document.
+    """
+    described = sets.withColumns({"set_hash": F.xxhash64("shingles"), "size": F.size("shingles").cast("long")})
+    postings = described.select("doc_id", "set_hash", "size", F.explode("shingles").alias("shingle"))
+    holders = postings.groupBy("shingle").agg(F.count("*").alias("n_holders"), F.min("doc_id").alias("first_holder"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("n_holders", "shingle", "first_holder")))
+    # The shingles that no other set holds are the rarest. They use up the prefix without being listed.
+    n_shared_in_prefix = f"int(greatest(size(shared) - ({percent} * size + 99) DIV 100 + 1, 0))"
+    prefixes = materialized(
+        salted_join(postings, holders.filter("n_holders > 1"), ["shingle"])
+        .groupBy("doc_id", "set_hash", "size")
+        .agg(by_rarity.alias("shared"), F.sum("n_holders").alias("n_holders"))
+        .selectExpr(
+            "doc_id",
+            "n_holders / size AS typicality",
+            f"array_distinct(slice(shared.first_holder, 1, {n_shared_in_prefix})) AS others",
+        )
+    )
+    return prefixes.selectExpr("doc_id", "explode(others) AS other_id"), prefixes.select("doc_id", "typicality")

@@ -1,0 +1,101 @@
+"""Confirming near copies on their full shingle sets, within groups of candidates of any size.
+
+A task compares one block of documents by a matrix product and returns a spanning forest, never the pairs.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sectorstats.llm.components import smallest_reachable
+from sectorstats.operators.joins import salted_join
+from sectorstats.storage import materialized
+
+# The documents and shingles that a block holds on average.
+HUB_BLOCK_DOCS = 64
+STRAY_BLOCK_DOCS = 256
+_BLOCK_SHINGLES = 500_000
+
+_SHINGLES_PER_PRODUCT = 16_384
+
+
+def _intersection_sizes(sizes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """For sets that are given in a row, the shingles that each has in common with each other."""
+    _, numbers, n_holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    is_shared = (n_holders > 1)[numbers]
+    rows = np.repeat(np.arange(len(sizes)), sizes)[is_shared]
+    products, columns = np.divmod(np.cumsum(n_holders > 1)[numbers[is_shared]] - 1, _SHINGLES_PER_PRODUCT)
+    common = np.zeros((len(sizes), len(sizes)), np.int64)
+    for product in range(products.max(initial=-1) + 1):
+        now = products == product
+        holds = np.zeros((len(sizes), columns[now].max() + 1), np.float32)
+        holds[rows[now], columns[now]] = 1
+        common += (holds @ holds.T).astype(np.int64)
+    return common
+
+
+def _link_blocks(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For each ``doc_id`` placed in a ``block`` of a ``group``: what it reaches there.
+
+    That is the smallest id, ``other_id``, and whether it ``reaches_hub``.
+    """
+
+    def link(block: pa.Table) -> pa.Table:
+        ids, shingles = block["doc_id"].to_numpy(), block["shingles"].combine_chunks()
+        sizes = np.diff(shingles.offsets.to_numpy()).astype(np.int64)
+        common = _intersection_sizes(sizes, shingles.flatten().to_numpy())
+        roots = smallest_reachable(ids, 100 * common >= percent * (sizes[:, None] + sizes - common))
+        reaches_hub = (roots[:, None] == roots[ids == block["hub"][0].as_py()]).any(axis=1)
+        return pa.table({"doc_id": ids, "other_id": roots, "reaches_hub": reaches_hub})
+
+    members = salted_join(materialized(places.select("doc_id", "group", "block", "hub")), sets, ["doc_id"])
+    schema = "doc_id long, other_id long, reaches_hub boolean"
+    return materialized(members.groupBy("group", "block").applyInArrow(link, schema))
+
+
+def _blocks_needed(block_docs: int, among: str = "true") -> Column:
+    by_docs = f"count_if({among}) / {block_docs}"
+    return F.expr(f"ceil(greatest({by_docs}, sum(if({among}, n_shingles, 0)) / {_BLOCK_SHINGLES}))")
+
+
+def _beside_hub(members: DataFrame) -> DataFrame:
+    """Each member in one block of its group, and the group's hub in all of them."""
+    places = members.selectExpr("doc_id", "group", "pmod(xxhash64(doc_id), n_blocks) AS block", "hub")
+    return places.withColumn("doc_id", F.explode(F.array("doc_id", "hub"))).distinct()
+
+
+def _against_strays(members: DataFrame) -> DataFrame:
+    """Places in pairs of blocks, such that each stray meets every member of its group."""
+    blocks = members.groupBy("group").agg(
+        _blocks_needed(STRAY_BLOCK_DOCS, "stray").alias("n_stray"),
+        _blocks_needed(STRAY_BLOCK_DOCS, "NOT stray").alias("n_core"),
+    )
+    return (
+        salted_join(members, blocks.filter("n_stray > 0"), ["group"])
+        .selectExpr("*", "if(stray, 0, n_stray) + pmod(xxhash64(doc_id), if(stray, n_stray, n_core)) AS own")
+        .selectExpr("*", "explode(sequence(0, n_stray + if(stray, n_core, 0) - 1)) AS other")
+        .filter("own != other")
+        .selectExpr("doc_id", "group", "greatest(own, other) * n_stray + least(own, other) AS block", "hub")
+    )
+
+
+def confirmed_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect the same documents as all pairs within a group that reach the threshold would.
+
+    ``members`` has one row per ``doc_id`` with its ``group``, ``n_shingles`` and ``typicality``. A small group is
+    one block. A large one is cut into many, which all get its most typical member, the hub. The members that
+    reach the hub are one component and needn't meet each other, so a flood of near copies takes linear time.
+    Only the strays that don't are then compared with the whole group, block by block.
+    """
+    groups = members.groupBy("group").agg(
+        F.expr("min_by(doc_id, struct(-typicality, doc_id)) AS hub"), _blocks_needed(HUB_BLOCK_DOCS).alias("n_blocks")
+    )
+    members = materialized(salted_join(members, groups, ["group"]))
+    links = _link_blocks(_beside_hub(members), sets, percent)
+
+    strays = links.filter("NOT reaches_hub").select("doc_id", F.lit(True).alias("stray")).distinct()
+    divided = materialized(members.filter("n_blocks > 1").join(strays, "doc_id", "left").fillna({"stray": False}))
+    if divided.filter("stray").count():
+        links = links.unionByName(_link_blocks(_against_strays(divided), sets, percent))
+    return links.select("doc_id", "other_id")

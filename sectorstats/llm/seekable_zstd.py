@@ -1,0 +1,69 @@
+"""Files in Zstandard's seekable format: independent frames, then a table of their sizes.
+
+The table lies in a skippable frame, so any Zstandard tool can still decompress the file as a whole.
+"""
+
+import itertools
+import struct
+from typing import BinaryIO
+
+import pyarrow as pa
+import zstandard
+
+# The format's magic numbers and layouts.
+_SKIPPABLE_MAGIC = 0x184D2A5E
+_SEEKABLE_MAGIC = 0x8F92EAB1
+_HEADER, _ENTRY, _FOOTER = "<II", "<II", "<IBI"
+_ENTRY_BYTES, _FOOTER_BYTES = struct.calcsize(_ENTRY), struct.calcsize(_FOOTER)
+
+
+class SeekableWriter:
+    """Groups records into frames of at least ``frame_bytes``. A record never spans two frames."""
+
+    def __init__(self, sink: BinaryIO, frame_bytes: int):
+        self._sink = sink
+        self._frame_bytes = frame_bytes
+        self._compressor = zstandard.ZstdCompressor(write_checksum=True)
+        self._pending = bytearray()
+        self._entries: list[bytes] = []
+
+    def add(self, record: bytes) -> tuple[int, int]:
+        """Append a record; returns the number of its frame and its offset in the decompressed frame."""
+        place = len(self._entries), len(self._pending)
+        self._pending += record
+        if len(self._pending) >= self._frame_bytes:
+            self._end_frame()
+        return place
+
+    def _end_frame(self) -> None:
+        frame = self._compressor.compress(self._pending)
+        self._sink.write(frame)
+        self._entries.append(struct.pack(_ENTRY, len(frame), len(self._pending)))
+        self._pending.clear()
+
+    def finish(self) -> None:
+        """Write the last frame and the seek table."""
+        if self._pending:
+            self._end_frame()
+        table = b"".join(self._entries) + struct.pack(_FOOTER, len(self._entries), 0, _SEEKABLE_MAGIC)
+        self._sink.write(struct.pack(_HEADER, _SKIPPABLE_MAGIC, len(table)) + table)
+
+
+class SeekableReader:
+    """Reads single frames of a file that ``SeekableWriter`` wrote, each by one ranged read."""
+
+    def __init__(self, source: pa.NativeFile):
+        self._source = source
+        self._decompressor = zstandard.ZstdDecompressor()
+        table_end = source.size() - _FOOTER_BYTES
+        footer = source.read_at(_FOOTER_BYTES, table_end) if table_end >= 0 else bytes(_FOOTER_BYTES)
+        n_frames, flags, magic = struct.unpack(_FOOTER, footer)
+        if magic != _SEEKABLE_MAGIC or flags:
+            raise ValueError("the file doesn't end in a plain seek table")
+        table = source.read_at(n_frames * _ENTRY_BYTES, table_end - n_frames * _ENTRY_BYTES)
+        self._starts = list(itertools.accumulate((size for size, _ in struct.iter_unpack(_ENTRY, table)), initial=0))
+
+    def frame(self, number: int) -> bytes:
+        """The decompressed frame, verified by its checksum."""
+        start, end = self._starts[number : number + 2]
+        return self._decompressor.decompress(self._source.read_at(end - start, start))

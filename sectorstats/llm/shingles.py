@@ -1,0 +1,137 @@
+"""Sets of word shingles and their MinHash signatures."""
+
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame
+
+from sectorstats.llm.batches import small_batches
+
+SHINGLE = np.dtype("<u8")
+MINIMUM = np.dtype("<u2")
+
+# An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_HALF = np.uint64(32)
+_SHINGLES_AT_ONCE = 512
+
+# How many standard errors the agreement of two signatures may fall short of the threshold.
+_STANDARD_ERRORS = 6
+
+
+@dataclass(frozen=True)
+class MinHash:
+    """Documents are linked if their sets of ``words``-word shingles have a Jaccard similarity of ``percent``.
+
+    A pair of similarity s shares no band with probability ``(1 - s**rows) ** bands``. By default that is 3e-6
+    at 0.8, 7e-9 at 0.85 and 4e-13 at 0.9.
+    """
+
+    percent: int = 80
+    words: int = 5
+    bands: int = 32
+    rows: int = 5
+    seed: int = 0
+
+    def __post_init__(self):
+        if not 0 < self.percent <= 100 or min(self.words, self.bands, self.rows) < 1:
+            raise ValueError("percent must lie in 1..100, and words, bands and rows must be positive")
+
+    @property
+    def n_hashes(self) -> int:
+        return self.bands * self.rows
+
+    @property
+    def min_agreement(self) -> int:
+        """The equal minima below which a pair is not worth confirming."""
+        share = self.percent / 100
+        return math.floor(self.n_hashes * share - _STANDARD_ERRORS * math.sqrt(self.n_hashes * share * (1 - share)))
+
+
+def _chained(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each run of ``width`` words."""
+    hashes = np.zeros(max(len(word_hashes) - width + 1, 0), SHINGLE)
+    for step in range(width):
+        hashes += word_hashes[step : step + len(hashes)]
+        hashes *= _MIXER
+        hashes ^= hashes >> _HALF
+    return hashes
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    ordered = np.sort(hashes)
+    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
+
+
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """For each non-null text the sorted 64-bit hashes of its distinct shingles, with A-Z lower-cased.
+
+    A text of fewer words than a shingle is one shingle; a text without words has none.
+    """
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    words = pc.ascii_split_whitespace(trimmed)
+    coded = pc.dictionary_encode(words.values)
+    vocabulary = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), SHINGLE)[coded.indices.to_numpy()]
+    runs = _chained(word_hashes, width)
+    bounds = words.offsets.to_pylist()
+    for start, end, n_bytes in zip(bounds, bounds[1:], pc.binary_length(trimmed).to_pylist()):
+        if not n_bytes:
+            yield runs[:0]
+        elif end - start < width:
+            yield _chained(word_hashes[start:end], end - start)
+        else:
+            yield _distinct(runs[start : end - width + 1])
+
+
+class _HashFamily:
+    """Multiply-add-shift hashes, which are strongly universal for 32-bit keys (Dietzfelbinger, 1996)."""
+
+    def __init__(self, size: int, seed: int):
+        drawn = [xxhash.xxh3_64_intdigest(str(number).encode(), seed) for number in range(2 * size)]
+        self._factors, self._terms = np.array(drawn, SHINGLE).reshape(2, size, 1)
+
+    def signature(self, shingles: np.ndarray) -> bytes:
+        """The low 16 bits of each hash function's minimum."""
+        keys = shingles >> _HALF
+        minima = np.full(len(self._factors), np.iinfo(SHINGLE).max, SHINGLE)
+        for start in range(0, len(keys), _SHINGLES_AT_ONCE):
+            hashes = self._factors * keys[start : start + _SHINGLES_AT_ONCE]
+            hashes += self._terms
+            np.minimum(minima, hashes.min(axis=1), out=minima)
+        return (minima >> _HALF).astype(MINIMUM).tobytes()
+
+
+def sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """From ``doc_id`` and ``text``: ``doc_id``, ``n_shingles``, a 128-bit ``digest`` of the set, its ``signature``."""
+
+    def sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        family = _HashFamily(minhash.n_hashes, minhash.seed)
+        for batch in small_batches(batches):
+            sets = list(shingle_sets(batch["text"], minhash.words))
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_shingles": list(map(len, sets)),
+                    "digest": list(map(xxhash.xxh3_128_digest, sets)),
+                    "signature": list(map(family.signature, sets)),
+                }
+            )
+
+    return texts.mapInArrow(sketches, "doc_id long, n_shingles long, digest binary, signature binary")
+
+
+def full_sets(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """From ``doc_id`` and ``text``: ``doc_id`` and the array of its ``shingles``."""
+
+    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            signed = [hashes.view(np.int64) for hashes in shingle_sets(batch["text"], minhash.words)]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.array(signed, pa.list_(pa.int64()))})
+
+    return texts.mapInArrow(sets, "doc_id long, shingles array<long>")

@@ -1,0 +1,78 @@
+"""Token ids of many texts at once, with each distinct word tokenized only once."""
+
+import json
+import os
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
+
+_IDS = pa.large_list(pa.uint32())
+
+# The bytes with which a white-space character can begin in UTF-8, and the control characters.
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+
+
+def _splits_before_words(definition: dict) -> bool:
+    """Whether a token always begins at the space before a word, whatever stands before that space."""
+    splitter = definition["pre_tokenizer"] or {}
+    added = definition["added_tokens"]
+    return (
+        definition["normalizer"] is None
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+    )
+
+
+def _cut_before_words(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The same bytes cut at the space before each word, and the bounds of each text among those pieces."""
+    _, offset_buffer, data = texts.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    first = offsets[0]
+    content = np.frombuffer(data, np.uint8)[first : offsets[-1]]
+    is_cut = np.zeros(len(content) + 1, bool)
+    spaces = np.flatnonzero(content[:-1] == ord(" "))
+    is_cut[spaces[~_MAY_BEGIN_SPACE[content[spaces + 1]]]] = True
+    is_cut[offsets - first] = True
+    cuts = np.flatnonzero(is_cut) + first
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), np.searchsorted(cuts, offsets)
+
+
+class CachedTokenizer:
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
+
+    A byte-level tokenizer never merges across words, so the ids of up to ``cache_bytes`` of words are
+    remembered and copied. Any other tokenizer gets the texts whole.
+    """
+
+    def __init__(self, definition: str, cache_bytes: int = 16 * 2**20):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._by_word = _splits_before_words(json.loads(definition))
+        self._cache_bytes = cache_bytes
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+
+    def _ids_of(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        if self._words.nbytes > self._cache_bytes:
+            self._forget()
+        n_known = len(self._words)
+        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
+        encodings = self._tokenizer.encode_batch_fast(coded.dictionary[n_known:].to_pylist(), add_special_tokens=False)
+        self._words = coded.dictionary
+        self._ids = pa.concat_arrays([self._ids, pa.array([encoding.ids for encoding in encodings], _IDS)])
+        return self._ids.take(coded.indices[n_known:])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the non-null texts in a row, and the ``len(texts) + 1`` bounds between them."""
+        texts = texts.cast(pa.large_string())
+        words, bounds = _cut_before_words(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
+        ids = self._ids_of(words)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]

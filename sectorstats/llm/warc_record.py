@@ -1,0 +1,86 @@
+"""Single WARC 1.1 records of the types response and revisit."""
+
+import base64
+import hashlib
+import re
+import uuid
+from urllib.parse import quote
+
+RESPONSE, REVISIT = "response", "revisit"
+
+_BREAK = b"\r\n\r\n"
+_REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_NO_URL = "urn:x-page:no-url"
+_NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
+
+
+def _payload_digest(payload: bytes) -> str:
+    return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
+def _target_uri(url: str | None) -> str:
+    return _NO_URL if url is None else _NOT_IN_URI.sub(lambda match: quote(match[0]), url)
+
+
+def _record_id(page: dict, digest: str) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page["page_id"]} {_target_uri(page["url"])} {digest}').urn}>"
+
+
+def _head(first_line: str, fields: dict) -> bytes:
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    return "\r\n".join([first_line, *lines]).encode() + _BREAK
+
+
+def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
+    head, _, rest = message.partition(_BREAK)
+    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest
+
+
+def format_record(page: dict, payload: bytes, original: dict | None, captured_at: str) -> tuple[str, bytes]:
+    """The id and the bytes of a page's record: a revisit of the ``original`` page if there is one.
+
+    A page is its ``page_id`` and ``url``. Record ids follow from these and the payload, so that a revisit can
+    name a response that another task writes.
+    """
+    digest = _payload_digest(payload)
+    http_head = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    block = http_head if original else http_head + payload
+    fields = {
+        "WARC-Type": REVISIT if original else RESPONSE,
+        "WARC-Record-ID": _record_id(page, digest),
+        "WARC-Date": captured_at,
+        "WARC-Target-URI": _target_uri(page["url"]),
+        "WARC-Page-ID": page["page_id"],
+        "WARC-Payload-Digest": digest,
+    }
+    if original:
+        fields |= {
+            "WARC-Profile": _REVISIT_PROFILE,
+            "WARC-Refers-To": _record_id(original, digest),
+            "WARC-Refers-To-Date": captured_at,
+            "WARC-Refers-To-Target-URI": _target_uri(original["url"]),
+            "WARC-Refers-To-Page-ID": original["page_id"],
+        }
+    fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
+    return fields["WARC-Record-ID"], _head("WARC/1.1", fields) + block + _BREAK
+
+
+def parse_record(record: bytes) -> dict:
+    """What ``format_record`` wrote. A response whose payload doesn't match its digest is an error."""
+    fields, rest = _split_head(record)
+    http_fields, payload = _split_head(rest[: int(fields["Content-Length"])])
+    is_response = fields["WARC-Type"] == RESPONSE
+    if is_response and _payload_digest(payload) != fields["WARC-Payload-Digest"]:
+        raise ValueError(f"the payload of {fields['WARC-Record-ID']} doesn't match its digest")
+    page_id, refers_to = (fields.get(name) and int(fields[name]) for name in ("WARC-Page-ID", "WARC-Refers-To-Page-ID"))
+    return {
+        "record_id": fields["WARC-Record-ID"],
+        "page_id": page_id,
+        "url": None if fields["WARC-Target-URI"] == _NO_URL else fields["WARC-Target-URI"],
+        "record_type": fields["WARC-Type"],
+        "payload": payload if is_response else None,
+        "payload_bytes": len(payload) if is_response else int(http_fields["Content-Length"]),
+        "payload_digest": fields["WARC-Payload-Digest"],
+        "refers_to": refers_to,
+        "refers_to_record": fields.get("WARC-Refers-To"),
+    }
