@@ -1,5 +1,8 @@
 """Folders on whatever file system Spark reads and writes: local disk, HDFS or an object store."""
 
+import atexit
+import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -59,15 +62,21 @@ class Folder:
             raise OSError(f"could not write {self.path}/{name}")
 
 
-def _shared_root(spark: SparkSession) -> str:
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder that ``spark.checkpoint.dir`` names; afterwards ``DataFrame.checkpoint`` can be used.
+
+    A cluster has to set it. A local session without one gets a temporary folder until Python exits.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sectorstats-"))
-    return context.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="sectorstats-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -75,7 +84,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
     All those of one application lie in one folder, which can be dropped once the application has ended.
     """
-    return f"{_shared_root(spark)}/sectorstats-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{ensure_checkpoint_dir(spark)}/sectorstats-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
