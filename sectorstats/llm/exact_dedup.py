@@ -1,62 +1,90 @@
-"""Exact deduplication by a 128-bit content hash, confirmed on the bytes. Only built-in functions are used."""
+"""Exact deduplication by a 128-bit content hash, confirmed on the bytes. Only built-in functions are used.
+
+The content of a document is its text in UTF-8 with each run of ASCII white space as one space, untrimmed.
+Of documents with equal contents, the one with the smallest id stays.
+"""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sectorstats.llm.columns import SPACE, named, text_of
-from sectorstats.llm.groups import whole_rows, with_group_first
-from sectorstats.operators.joins import lookup_join
-from sectorstats.storage import materialized, scratch_table
-
+from sectorstats.skew import salt_hot_keys, split_by_bloom_filter, with_group_aggregates
 
-def _content(text_col: str) -> Column:
-    # A lone space is left unmatched: it is most of the white space and would be replaced by itself.
-    return F.regexp_replace(text_of(text_col), rf"{SPACE}{{2,}}|[\x09-\x0D]", " ").cast("binary")
+# A lone space is left unmatched: it is most of the white space, and would be replaced by itself.
+_SPACE_TO_REPLACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
+# What the job returns, stated a second time for DuckDB.
+COPY_GROUPS_SQL = r"""
+WITH contents AS (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content FROM documents
+)
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id IS NOT DISTINCT FROM min(doc_id) OVER same AS kept, sha256(content) AS text_sha256
+FROM contents WINDOW same AS (PARTITION BY content)
+"""
 
-def _md5(content: Column) -> Column:
-    return F.unhex(F.md5(content))
 
-
-def _split_collisions(groups: DataFrame, contents: DataFrame) -> DataFrame:
-    """Compare the bytes inside each group of two or more, and regroup by the bytes where they differ."""
-    grouped_ids = groups.filter("group_size > 1").select(F.col("doc_id").alias("grouped_id"))
-    suspects = contents.join(grouped_ids, F.expr("doc_id <=> grouped_id"), "left_semi")
-    variants = suspects.select("hash", "content").distinct()
-    collided = materialized(variants.groupBy("hash").count().filter("count > 1").select("hash"))
-    if collided.isEmpty():
-        return groups
-    mixed = materialized(lookup_join(suspects, collided, ["hash"], "left_semi"))
-    regrouped = with_group_first(mixed, ["hash", "content"], "doc_id").drop("content")
-    return lookup_join(groups, collided, ["hash"], "left_anti").unionByName(regrouped)
+def _content(text: Column) -> Column:
+    return F.regexp_replace(F.coalesce(text, F.lit("")), _SPACE_TO_REPLACE, " ").cast("binary")
 
 
 def find_copies(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", content_hash: Callable[[Column], Column] = _md5
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", content_hash: Callable[[Column], Column] = F.md5
 ) -> DataFrame:
     """For each row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the ``text_sha256`` of its content.
 
-    The content is the text with each run of white space as one space, untrimmed. Of equal contents the
-    smallest id stays. The groups come from the hashes alone; only the texts inside them are compared, and
+    The groups are formed from the hashes alone. Then the bytes inside the groups of two or more are compared;
     copies collapse before that shuffle, so a group may be of any size.
 
     A null text is empty, and a long one is compared whole. Repeated rows each count and get equal results.
     A null id stays only if its group has no other. Other columns are ignored; no rows give no rows.
     """
-    contents = docs.select(named(id_col).alias("doc_id"), _content(text_col).alias("content")).withColumns(
+    contents = docs.select(F.col(id_col).alias("doc_id"), _content(F.col(text_col)).alias("content")).withColumns(
         {"hash": content_hash(F.col("content")), "text_sha256": F.sha2("content", 256)}
     )
-    with scratch_table(contents.drop("content")) as fingerprints:
-        groups = materialized(with_group_first(fingerprints, ["hash"], "doc_id"))
-    return _split_collisions(groups, contents).selectExpr(
-        "doc_id", "group_first AS keep_id", "group_size", "doc_id <=> group_first AS kept", "text_sha256"
+    group_facts = {"keep_id": F.min("doc_id"), "group_size": F.count("*")}
+    groups = with_group_aggregates(contents.drop("content"), ["hash"], **group_facts).checkpoint()
+
+    # The filter goes by a hash of the id, which a null id has too.
+    grouped_ids = groups.where(F.col("group_size") > 1).select(F.xxhash64("doc_id").alias("id_hash"))
+    suspects, _ = split_by_bloom_filter(contents.withColumn("id_hash", F.xxhash64("doc_id")), grouped_ids, "id_hash")
+    variants = suspects.select("hash", "content").distinct()
+    collisions = variants.groupBy("hash").count().where(F.col("count") > 1).select("hash").checkpoint()
+
+    if collisions.count():
+        suspects, salted_collisions = salt_hot_keys(suspects, collisions, ["hash"])
+        collided = suspects.join(salted_collisions, ["hash", "_salt"], "left_semi")
+        regrouped = with_group_aggregates(collided, ["hash", "content"], **group_facts).select(groups.columns)
+        groups, salted_collisions = salt_hot_keys(groups, collisions, ["hash"])
+        groups = groups.join(salted_collisions, ["hash", "_salt"], "left_anti").drop("_salt").unionByName(regrouped)
+
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    return groups.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
+
+
+def drop_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", content_hash: Callable[[Column], Column] = F.md5
+) -> DataFrame:
+    """The rows that ``find_copies`` keeps, with all their columns unchanged. Of repeated rows, one stays.
+
+    This takes one scan and one shuffle. Rows are sorted by their hash, so bytes are compared only where the
+    hashes are equal. Spark picks the first of each group before the shuffle too, so a task sends on one row
+    per group, however many copies it has read.
+    """
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), _content(F.col(text_col)).alias("content")
     )
+    group = Window.partitionBy(content_hash(F.col("content")), "content")
+    place = F.row_number().over(group.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(F.col("row")[text_col])))
+    return rows.withColumn("place", place).where(F.col("place") == 1).select("row.*")
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows that ``find_copies`` keeps, with all their columns unchanged. Of repeated rows, one stays."""
-    kept = find_copies(docs, id_col, text_col).filter("kept").select(F.struct("doc_id", "text_sha256").alias("key"))
-    key = F.struct(named(id_col).alias("doc_id"), F.sha2(_content(text_col), 256).alias("text_sha256"))
-    return whole_rows(docs, key, kept).select("row.*")
+def exact_dedup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For each document, the one that stays of all that have its text."""
+    documents = spark.read.parquet(f"{input_dir}/documents.parquet")
+    copies = find_copies(documents)
+    if output_dir is None:
+        return copies
+    copies.write.parquet(f"{output_dir}/exact_copies")
+    return spark.read.parquet(f"{output_dir}/exact_copies")

@@ -1,18 +1,168 @@
-"""The main text of web pages by composite text density (Sun, Song and Liao, 2011)."""
+"""The main text of web pages by composite text density (Sun, Song and Liao, 2011).
+
+A task reads each of its pages into a tree, gives every node its characters per tag, adjusted for links, and takes
+the subtree whose children's densities have the greatest sum. Nothing is shuffled.
+"""
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
+from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from sectorstats.llm.columns import named, text_of
-from sectorstats.llm.dom import BLOCKS, CONTAINERS, LISTS, Node, parse
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # A subtree beside the best one is a further part of the article from this share of the best density sum on.
 _PART_SHARE = 0.3
 
+# HTML's elements by the part that they play here.
+_CONTAINERS = frozenset("article body center div form main section td".split())
+_LISTS = frozenset("dl ol table ul".split())
+_LINES = frozenset(
+    "address blockquote br caption dd details dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend li p"
+    " pre summary tbody tfoot th thead tr".split()
+)
+_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+_BLOCKS = _CONTAINERS | _LISTS | _LINES | _FURNITURE
+_UNSEEN = frozenset(
+    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
+)
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_OUTERMOST = frozenset(["html", "head", "body"])
+
+# Elements whose end tag is often left out: what a new one closes, unless one of the second kind lies between.
+_CLOSES = {
+    "a": (["a"], []),
+    "li": (["li"], ["ul", "ol", "menu"]),
+    "dd": (["dd", "dt"], ["dl"]),
+    "dt": (["dd", "dt"], ["dl"]),
+    "td": (["td", "th"], ["table"]),
+    "th": (["td", "th"], ["table"]),
+    "tr": (["tr"], ["table"]),
+}
+
+# ARIA roles, and words in class names and ids, with which pages mark what surrounds an article.
+_FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
+_FURNITURE_NAMES = frozenset(
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie"
+    " cookies copyright footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
+    " promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe".split()
+)
+_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+
+# The tree of a page
+
+
+@dataclass(slots=True, eq=False)
+class _Node:
+    """An element, or a text if it has no tag. In the list of a page's nodes, its subtree is ``start:end``."""
+
+    tag: str | None
+    parent: "_Node | None" = field(repr=False)
+    start: int
+    end: int
+    text: str = ""
+    in_link: bool = False
+    is_furniture: bool = False
+
+
+class _TreeBuilder(HTMLParser):
+    """Builds the tree from the standard library's tags and texts, closing what a page leaves open."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.nodes = [_Node("body", None, 0, 1)]
+        # An unseen element, and all within it, is open without a node.
+        self._open: list[tuple[str, _Node | None]] = [("body", self.nodes[0])]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._block_depths = [0]
+
+    def _depth_of(self, *tags: str) -> int:
+        """The depth of the innermost open element with one of these tags; 0 if there is none."""
+        return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
+
+    def close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            tag, node = self._open.pop()
+            self._depths[tag].pop()
+            if tag in _BLOCKS:
+                self._block_depths.pop()
+            if node:
+                node.end = len(self.nodes)
+
+    def _close_implied(self, tag: str) -> None:
+        if tag in _BLOCKS and self._depths["p"] and self._depth_of("p") > self._depth_of(*_UNSEEN):
+            self.close_from(self._depth_of("p"))
+        if tag in _CLOSES:
+            closed, shields = _CLOSES[tag]
+            if self._depth_of(*closed) > self._depth_of(*shields):
+                self.close_from(self._depth_of(*closed))
+
+    def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
+        names = {part.lower() for part in _NAME_PART.findall(f"{attributes['class']} {attributes['id']}")}
+        if attributes["role"] in _FURNITURE_ROLES or not names.isdisjoint(_FURNITURE_NAMES):
+            return True
+        if tag == "header" or "header" in names:
+            return not self._depth_of("article", "main")
+        return tag in _FURNITURE
+
+    def _add(self, tag: str | None, **facts) -> _Node:
+        parent, start = self._open[-1][1], len(self.nodes)
+        self.nodes.append(_Node(tag, parent, start, start + 1, **facts))
+        self.nodes[-1].in_link |= parent.in_link
+        return self.nodes[-1]
+
+    def handle_starttag(self, tag, attrs):
+        if tag in _OUTERMOST:
+            return
+        self._close_implied(tag)
+        attributes = defaultdict(str, ((name, value or "") for name, value in attrs))
+        is_unseen = tag in _UNSEEN or "hidden" in attributes or _HIDING_STYLE.search(attributes["style"])
+        node = None
+        if self._open[-1][1] and not is_unseen:
+            is_link = tag == "a" and "href" in attributes
+            node = self._add(tag, in_link=is_link, is_furniture=self._is_furniture(tag, attributes))
+        if tag not in _VOID:
+            self._depths[tag].append(len(self._open))
+            if tag in _BLOCKS:
+                self._block_depths.append(len(self._open))
+            self._open.append((tag, node))
+
+    def handle_endtag(self, tag):
+        depth = self._depth_of(tag)
+        # The stray end of an inline element must not end the blocks that were begun within it.
+        if depth and (tag in _BLOCKS or tag in _UNSEEN or depth > self._block_depths[-1]):
+            self.close_from(depth)
+
+    def handle_data(self, data):
+        if self._open[-1][1]:
+            self._add(None, text=data)
+
+    def parse_marked_section(self, i, report=1):
+        # As in browsers, "<![...>" is a comment; the base class raises on sections that it doesn't know.
+        return self.parse_bogus_comment(i)
+
+
+def _parse(html: str) -> list[_Node]:
+    """The visible nodes of a page in page order, the body first. Any text is accepted, at any depth of nesting."""
+    builder = _TreeBuilder()
+    # No character has so long a number, and Python refuses to read numbers of thousands of digits.
+    builder.feed(re.sub("&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
+    builder.close()
+    builder.close_from(1)
+    builder.nodes[0].end = len(builder.nodes)
+    return builder.nodes
+
+
+# Densities and the choice of the article
+
 
 @dataclass(slots=True)
 class _Tally:
@@ -31,7 +181,7 @@ class _Tally:
         return 2 * self.link_chars > self.chars
 
 
-def _count(nodes: list[Node]) -> list[_Tally]:
+def _count(nodes: list[_Node]) -> list[_Tally]:
     tallies = [_Tally() for _ in nodes]
     for node in reversed(nodes[1:]):
         own, above = tallies[node.start], tallies[node.parent.start]
@@ -60,7 +210,7 @@ class _Page:
     """The nodes of a page with their densities. What the page itself marks as furniture has none."""
 
     def __init__(self, html: str):
-        self._nodes = parse(html)
+        self._nodes = _parse(html)
         self._tallies = _count(self._nodes)
         self._content = list(self._walk(self._nodes[0], self._is_furniture))
         for node in self._content:
@@ -68,10 +218,10 @@ class _Page:
             if node.parent:
                 self._of(node.parent).density_sum += self._of(node).density
 
-    def _of(self, node: Node) -> _Tally:
+    def _of(self, node: _Node) -> _Tally:
         return self._tallies[node.start]
 
-    def _walk(self, top: Node, is_skipped) -> Iterator[Node]:
+    def _walk(self, top: _Node, is_skipped: Callable[[_Node], bool]) -> Iterator[_Node]:
         """The subtree in page order, without the subtrees below its top that are to be skipped."""
         at = top.start
         while at < top.end:
@@ -82,17 +232,17 @@ class _Page:
                 yield node
                 at += 1
 
-    def _is_furniture(self, node: Node) -> bool:
+    def _is_furniture(self, node: _Node) -> bool:
         """Marked as furniture, and not a wrapper of the whole article, such as a form or a "has-sidebar"."""
-        if not node.is_furniture or node.tag not in CONTAINERS:
+        if not node.is_furniture or node.tag not in _CONTAINERS:
             return node.is_furniture
         own, body = self._of(node), self._tallies[0]
         holds_most = 2 * (own.chars - own.link_chars) > body.chars - body.link_chars
         return not (holds_most and own.has_headline)
 
-    def _parts(self) -> tuple[list[Node], float]:
+    def _parts(self) -> tuple[list[_Node], float]:
         """The subtrees that make up the article, and the threshold: the least density from the best up to the body."""
-        containers = [node for node in self._content if node.tag in CONTAINERS]
+        containers = [node for node in self._content if node.tag in _CONTAINERS]
         path = [max(containers, key=lambda node: self._of(node).density_sum)]
         while path[-1].parent:
             path.append(path[-1].parent)
@@ -100,10 +250,10 @@ class _Page:
         least_sum = _PART_SHARE * self._of(path[0]).density_sum
         best = next((node for node in path if node.tag == "article"), path[0])
 
-        def is_part(node: Node) -> bool:
+        def is_part(node: _Node) -> bool:
             if node.start <= best.start < node.end:
                 return node is best
-            is_of_its_kind = node.tag == "article" if best.tag == "article" else node.tag in CONTAINERS
+            is_of_its_kind = node.tag == "article" if best.tag == "article" else node.tag in _CONTAINERS
             return is_of_its_kind and self._of(node).density_sum >= least_sum
 
         parts = []
@@ -112,21 +262,21 @@ class _Page:
                 parts.append(node)
         return parts, threshold
 
-    def _headline_before(self, first: Node) -> list[Node]:
+    def _headline_before(self, first: _Node) -> list[_Node]:
         """The nearest headline, where a page sets it apart from the article's text."""
         if self._of(first).has_headline or first.tag == "article":
             return []
         before = [node for node in self._content if node.tag == "h1" and node.end <= first.start]
         return [node for node in before[-1:] if not self._of(node).is_mostly_links]
 
-    def _blocks(self, part: Node, threshold: float) -> Iterator[str]:
-        def is_noise(node: Node) -> bool:
-            own, is_box = self._of(node), node.tag in CONTAINERS or node.tag in LISTS
+    def _blocks(self, part: _Node, threshold: float) -> Iterator[str]:
+        def is_noise(node: _Node) -> bool:
+            own, is_box = self._of(node), node.tag in _CONTAINERS or node.tag in _LISTS
             return self._is_furniture(node) or (is_box and own.is_mostly_links and own.density < threshold)
 
         shown = set(self._walk(part, is_noise))
         nodes = self._nodes[part.start : part.end]
-        breaks = {at for node in nodes if node.tag in BLOCKS for at in (node.start, node.end)}
+        breaks = {at for node in nodes if node.tag in _BLOCKS for at in (node.start, node.end)}
         texts = []
         for node in nodes:
             if node.start in breaks:
@@ -169,5 +319,16 @@ def extract_main_text(
     density sums the first wins. Ids and URLs pass through, also null or repeated ones. Other columns are
     ignored; no rows give no rows.
     """
-    rows = pages.select(named(id_col).alias("page_id"), named(url_col).alias("url"), text_of(html_col).alias("text"))
+    html = F.coalesce(html_col, F.lit(""))
+    rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), html.alias("text"))
     return rows.mapInArrow(_extract, rows.schema)
+
+
+def html_extraction(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The main text of each page, and its length."""
+    pages = spark.read.parquet(f"{input_dir}/pages.parquet")
+    texts = extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+    if output_dir is None:
+        return texts
+    texts.write.parquet(f"{output_dir}/main_texts")
+    return spark.read.parquet(f"{output_dir}/main_texts")

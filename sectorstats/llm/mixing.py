@@ -6,25 +6,42 @@ shards at the target weights. To fill its quotas, a source's documents are shuff
 end once per epoch, and cut into blocks.
 """
 
+import heapq
 import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sectorstats.functions import identifier
-from sectorstats.llm.apportionment import capped_shares, sainte_lague
-from sectorstats.llm.columns import SPACE, WORD, matches, named, text_of
-from sectorstats.llm.groups import whole_rows
-from sectorstats.storage import materialized
+from sectorstats.storage import ensure_checkpoint_dir
+
+# Weights by the name of the source, or a pattern that repeats over the sources in code point order, null last.
+Weights = Mapping[str | None, float] | Sequence[float]
+
+SOURCE_WEIGHTS = (3, 1, 2)
 
 # One row per source is collected and broadcast. More sources than this are an error, never a cut.
 MAX_SOURCES = 100_000
 
-Weights = Mapping[str | None, float]
+# Only ASCII white space separates words.
+_WORD = r"[^\x20\x09-\x0D]+"
+_SPACE_AND_WORD = rf"\G[\x20\x09-\x0D]*+{_WORD}"
+
+_SOURCES = pa.schema(
+    {
+        "source": pa.string(),
+        "source_no": pa.int64(),
+        "source_size": pa.int64(),
+        "target": pa.float64(),
+        "budget": pa.int64(),
+        "n_piles": pa.int64(),
+        "stride": pa.int64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -37,8 +54,8 @@ class Mix:
 
     volume: float = 1.5
     max_epochs: int = 2
-    block_words: int = 64
-    blocks_per_shard: int = 16_384
+    block_words: int = 16
+    blocks_per_shard: int = 65_536
     seed: int = 0
     cut_documents: bool = False
 
@@ -47,21 +64,47 @@ class Mix:
             raise ValueError("volume must not be negative, and epochs, blocks and shards must be positive")
 
 
-def _collect_sources(per_source: DataFrame) -> list:
-    rows = per_source.orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1)
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"there are more than {MAX_SOURCES} sources")
-    return rows
+def capped_shares(amount: float, weights: Sequence[float], caps: Sequence[int]) -> list[float]:
+    """Share the amount by weight, with what exceeds a cap shared again among the others.
+
+    If all with a weight reach their caps, the rest is given to nobody.
+    """
+    if any(weight < 0 for weight in weights):
+        raise ValueError("weights must not be negative")
+    shares = [0.0] * len(weights)
+    claims = {number: Fraction(weight) for number, weight in enumerate(weights) if weight}
+    left, weight_left = Fraction(amount), sum(claims.values())
+    for number in sorted(claims, key=lambda number: caps[number] / claims[number]):
+        share = min(left * claims[number] / weight_left, caps[number])
+        shares[number] = float(share)
+        left, weight_left = left - share, weight_left - claims[number]
+    return shares
+
+
+def sainte_lague(votes: Sequence[float], n_seats: int) -> list[int]:
+    """Give each seat to the highest quotient votes / (2 * seats held + 1); on a tie, to the first listed.
+
+    One more seat never takes a seat from anyone. The time doesn't depend on the number of seats: all but
+    two per claimant are certain and are given at once.
+    """
+    total = sum(votes)
+    if not total:
+        return [0] * len(votes)
+    seats = [int(vote / total * max(n_seats - len(votes), 0)) for vote in votes]
 
+    def claim(number: int) -> tuple[float, int]:
+        return -votes[number] / (2 * seats[number] + 1), number
 
-def cycled_weights(docs: DataFrame, pattern: Sequence[float], source_col: str = "source") -> Weights:
-    """The weights of the pattern, repeating, for the sources in code point order with null last."""
-    sources = _collect_sources(docs.select(named(source_col).cast("string").alias("source")).distinct())
-    return {row.source: weight for row, weight in zip(sources, itertools.cycle(pattern))}
+    claims = sorted(map(claim, range(len(votes))))
+    for _ in range(n_seats - sum(seats)):
+        _, winner = claims[0]
+        seats[winner] += 1
+        heapq.heapreplace(claims, claim(winner))
+    return seats
 
 
 def shard_quotas(spark: SparkSession, targets: Sequence[float], n_blocks: int, blocks_per_shard: int) -> DataFrame:
-    """Per ``shard`` and ``source_no`` with a quota: that source's ``first_block`` and ``n_blocks`` in the shard.
+    """Per ``shard`` and ``source_no`` with a quota: that source's ``first_block`` and ``last_block`` in the shard.
 
     A quota is what a source wins when the mix grows by the shard, so the shards are worked out independently.
     """
@@ -72,21 +115,25 @@ def shard_quotas(spark: SparkSession, targets: Sequence[float], n_blocks: int, b
             after = sainte_lague(targets, min((shard + 1) * blocks_per_shard, n_blocks))
             yield pa.RecordBatch.from_pylist(
                 [
-                    {"shard": shard, "source_no": number, "first_block": first, "n_blocks": end - first}
+                    {"shard": shard, "source_no": number, "first_block": first, "last_block": end - 1}
                     for number, (first, end) in enumerate(zip(before, after))
                     if end > first
                 ]
             )
 
     shards = spark.range(math.ceil(n_blocks / blocks_per_shard))
-    return shards.mapInArrow(quotas, "shard long, source_no long, first_block long, n_blocks long")
+    return shards.mapInArrow(quotas, "shard long, source_no long, first_block long, last_block long")
 
 
 def _apportion(sizes: DataFrame, weights: Weights, mix: Mix) -> tuple[DataFrame, DataFrame]:
-    """A small table of what each source has and gets, and the quotas of the shards."""
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("weights must not be negative")
-    totals = _collect_sources(sizes.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("docs")))
+    """A row of ``_SOURCES`` for each source, whose ``budget`` is the words of the blocks it wins, and the quotas."""
+    per_source = sizes.groupBy("key.source").agg(F.sum("size").alias("words"), F.count("*").alias("docs"))
+    totals = per_source.orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1)
+    if len(totals) > MAX_SOURCES:
+        raise ValueError(f"there are more than {MAX_SOURCES} sources")
+    if not isinstance(weights, Mapping):
+        weights = dict(zip((row.source for row in totals), itertools.cycle(weights)))
+
     targets = capped_shares(
         mix.volume * sum(row.words for row in totals),
         [weights.get(row.source, 0) for row in totals],
@@ -94,48 +141,43 @@ def _apportion(sizes: DataFrame, weights: Weights, mix: Mix) -> tuple[DataFrame,
     )
     n_blocks = math.ceil(math.fsum(targets) / mix.block_words)
     n_shards = max(math.ceil(n_blocks / mix.blocks_per_shard), 1)
-    rows = [
-        (row.source, number, row.words, target, won * mix.block_words, math.isqrt(row.docs), won // n_shards + 1)
-        for number, (row, target, won) in enumerate(zip(totals, targets, sainte_lague(targets, n_blocks)))
-    ]
-    schema = "source string, source_no long, source_size long, target double, budget long, n_piles long, stride long"
+    blocks_won = sainte_lague(targets, n_blocks)
+    sources = {
+        "source": [row.source for row in totals],
+        "source_no": range(len(totals)),
+        "source_size": [row.words for row in totals],
+        "target": targets,
+        "budget": [won * mix.block_words for won in blocks_won],
+        "n_piles": [math.isqrt(row.docs) for row in totals],
+        "stride": [won // n_shards + 1 for won in blocks_won],
+    }
     spark = sizes.sparkSession
-    sources = materialized(spark.createDataFrame(rows, schema).coalesce(1))
-    return F.broadcast(sources), shard_quotas(spark, targets, n_blocks, mix.blocks_per_shard)
+    quotas = shard_quotas(spark, targets, n_blocks, mix.blocks_per_shard)
+    return spark.createDataFrame(pa.table(sources, _SOURCES)), quotas
 
 
-def _laid_end_to_end(sizes: DataFrame, seed: int) -> DataFrame:
+def _lay_end_to_end(sizes: DataFrame, seed: int) -> DataFrame:
     """Add ``offset``, the words before a document in the seeded order of its source.
 
     The n documents of a source are dealt to √n piles, so neither running sum covers more than about √n rows.
     """
+    size = F.col("size")
     piled = sizes.withColumn("draw", F.xxhash64(F.lit(seed), "key")).withColumn("pile", F.pmod("draw", "n_piles"))
-    piles = piled.groupBy("source_no", "pile").agg(F.sum("size").alias("size"))
-    before_pile = F.sum("size").over(Window.partitionBy("source_no").orderBy("pile")) - F.col("size")
-    in_pile = F.sum("size").over(Window.partitionBy("source_no", "pile").orderBy("draw", "key")) - F.col("size")
-    starts = piles.select("source_no", "pile", before_pile.alias("pile_start"))
-    return piled.join(starts, ["source_no", "pile"]).withColumn("offset", F.col("pile_start") + in_pile)
-
-
-def _with_shards(draws: DataFrame, quotas: DataFrame) -> DataFrame:
-    """Add the ``shard`` whose quota holds each ``block``.
-
-    A source's ``stride`` is about its quota, so an equi-join on stretches of that length finds few quotas to test.
-    """
-    stretches = quotas.selectExpr(
-        "source_no AS quota_source",
-        "shard",
-        "first_block",
-        "first_block + n_blocks - 1 AS last_block",
-        "explode(sequence(first_block DIV stride, (first_block + n_blocks - 1) DIV stride)) AS stretch",
+    piles_so_far = Window.partitionBy("source_no").orderBy("pile")
+    pile_starts = (
+        piled.groupBy("source_no", "pile")
+        .agg(F.sum(size).alias("size"))
+        .select("source_no", "pile", (F.sum(size).over(piles_so_far) - size).alias("pile_start"))
     )
-    holds = "source_no = quota_source AND block DIV stride = stretch AND block BETWEEN first_block AND last_block"
-    return draws.join(stretches, F.expr(holds))
+    so_far = Window.partitionBy("source_no", "pile").orderBy("draw", "key").rowsBetween(Window.unboundedPreceding, 0)
+    offset = F.col("pile_start") + F.sum(size).over(so_far) - size
+    return piled.join(pile_starts, ["source_no", "pile"]).withColumn("offset", offset)
 
 
-def _key(id_col: str, text_col: str, source_col: str) -> Column:
-    source = named(source_col).cast("string")
-    return F.struct(named(id_col).alias("doc_id"), source.alias("source"), F.xxhash64(text_of(text_col)).alias("text"))
+def _document_key(id_col: str, text_col: str, source_col: str) -> Column:
+    """What tells documents apart even if ids repeat. As a struct, it equals itself also where it holds nulls."""
+    source = F.col(source_col).cast("string").alias("source")
+    return F.struct(F.col(id_col).alias("doc_id"), source, F.xxhash64(text_col).alias("text_hash")).alias("key")
 
 
 def select_blocks(
@@ -146,7 +188,7 @@ def select_blocks(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """What the mix takes of each document. Only ids and sizes are shuffled.
+    """What the mix takes of each row. The texts are read once, and only ids and sizes are shuffled.
 
     Returns ``doc_id``, ``size`` in words, its source's ``source_size`` and ``target``, the words ``taken``,
     ``source``, the ``draws`` that make them up (``epoch``, ``shard`` in which the draw begins, ``words``), and the
@@ -155,35 +197,46 @@ def select_blocks(
     rows and the seed, not on the partitioning; equal quotients go to the first source in code point order.
 
     A null or empty text has size 0 and is never drawn, and a long one spans many blocks. Null is a source or
-    an id like any other. Rows that are equal in id, source and text are one document. Other columns are
-    ignored; no rows give no rows.
+    an id like any other. Repeated rows each count as a document. Other columns are ignored; no rows give no rows.
     """
-    size = F.regexp_count(text_of(text_col), F.lit(WORD)).cast("long")
-    measured = docs.select(_key(id_col, text_col, source_col).alias("key"), size.alias("size"))
-    sizes = materialized(measured.distinct())
-    sources, quotas = _apportion(sizes.select("key.source", "size"), weights, mix)
-    placed = materialized(_laid_end_to_end(sizes.join(sources, F.expr("key.source <=> source")), mix.seed))
-
-    words = "least(size, budget - start)" if mix.cut_documents else "if(2 * (budget - start) >= size, size, 0)"
+    ensure_checkpoint_dir(docs.sparkSession)
+    n_words = F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(_WORD)).cast("long")
+    sizes = docs.select(_document_key(id_col, text_col, source_col), n_words.alias("size")).checkpoint()
+    sources, quotas = _apportion(sizes, weights, mix)
+    of_sources = sizes.join(F.broadcast(sources), F.col("key.source").eqNullSafe(F.col("source")))
+    placed = _lay_end_to_end(of_sources, mix.seed).withColumn("row_no", F.monotonically_increasing_id()).checkpoint()
+
+    size = F.col("size")
+    start = F.col("epoch") * F.col("source_size") + F.col("offset")
+    room = F.col("budget") - start
     drawn = (
-        placed.selectExpr("*", f"explode(sequence(0, {mix.max_epochs - 1})) AS epoch")
-        .selectExpr("*", "epoch * source_size + offset AS start")
-        .selectExpr("*", f"start DIV {mix.block_words} AS block", f"{words} AS words")
-        .filter("words > 0")
+        placed.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(mix.max_epochs - 1))))
+        .withColumn("words", F.least(size, room) if mix.cut_documents else F.when(2 * room >= size, size))
+        .where(F.col("words") > 0)
+        .withColumn("block", F.floor(start / mix.block_words))
     )
+
+    # A source's stride is about its quota, so an equi-join on stretches of that length leaves few quotas to test.
+    first_stretch, last_stretch = (F.floor(F.col(block) / F.col("stride")) for block in ("first_block", "last_block"))
+    stretches = quotas.join(F.broadcast(sources), "source_no").select(
+        *quotas.columns, F.explode(F.sequence(first_stretch, last_stretch)).alias("stretch")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("epoch", "shard", "words")))
     draws = (
-        _with_shards(drawn, quotas.join(sources, "source_no"))
-        .groupBy("key")
-        .agg(F.expr("sum(words) AS taken"), F.expr("sort_array(collect_list(struct(epoch, shard, words))) AS draws"))
+        drawn.withColumn("stretch", F.floor(F.col("block") / F.col("stride")))
+        .join(stretches, ["source_no", "stretch"])
+        .where(F.col("block").between(F.col("first_block"), F.col("last_block")))
+        .groupBy("row_no")
+        .agg(F.sum("words").alias("taken"), in_order.alias("draws"))
     )
-    return placed.join(draws, "key", "left").selectExpr(
+    return placed.join(draws, "row_no", "left").select(
         "key.doc_id",
         "size",
         "source_size",
         "target",
-        "coalesce(taken, 0) AS taken",
+        F.coalesce("taken", F.lit(0)).alias("taken"),
         "source",
-        "coalesce(draws, array()) AS draws",
+        F.coalesce("draws", F.array()).alias("draws"),
         "key",
     )
 
@@ -196,17 +249,31 @@ def mix_documents(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """The mix itself: a row with all the document's columns for each draw of ``select_blocks``.
+    """The mix itself: for each draw of ``select_blocks`` its ``shard``, its ``epoch`` and the struct ``document``.
 
-    The rows of a shard lie together, in seeded order. Of a document that is cut, only the text changes.
+    The struct has all the document's columns; of one that is cut, only the text changes. The texts are shuffled
+    once, by a hash, so every partition is a fair sample of the mix. It holds its rows by shard, in seeded order.
     """
-    selected = select_blocks(docs, weights, mix, id_col, text_col, source_col).filter("taken > 0")
-    drawn = whole_rows(docs, _key(id_col, text_col, source_col), selected.select("key", "size", "draws"))
-    rows = drawn.select("key", "size", "row", F.inline("draws"))
+    draws = select_blocks(docs, weights, mix, id_col, text_col, source_col).select("key", "size", F.inline("draws"))
+    keyed = docs.select(_document_key(id_col, text_col, source_col), F.struct("*").alias("document"))
+    rows = keyed.dropDuplicates(["key"]).join(draws, "key")
     if mix.cut_documents:
-        text = F.col("row")[text_col]
-        leading_words = F.array_join(F.slice(matches(text, rf"\G{SPACE}*+{WORD}"), 1, F.col("words").cast("int")), "")
-        cut = F.when(F.col("words") < F.col("size"), leading_words).otherwise(text)
-        rows = rows.withColumn("row", F.col("row").withField(identifier(text_col), cut))
-    order = F.xxhash64(F.lit(mix.seed), "epoch", "key")
-    return rows.repartition("shard").sortWithinPartitions("shard", order).select("row.*")
+        text, words = F.col("document")[text_col], F.col("words")
+        leading_words = F.slice(F.regexp_extract_all(text, F.lit(_SPACE_AND_WORD), 0), 1, words.cast("int"))
+        cut = F.when(words < F.col("size"), F.array_join(leading_words, "")).otherwise(text)
+        rows = rows.withColumn("document", F.col("document").withField(text_col, cut))
+    in_seeded_order = F.xxhash64(F.lit(mix.seed), "epoch", "key")
+    return rows.sortWithinPartitions("shard", in_seeded_order).select("shard", "epoch", "document")
+
+
+def source_mixing(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The words that a mix of one and a half times the corpus takes of each document, and the shards they go to."""
+    documents = spark.read.parquet(f"{input_dir}/documents.parquet")
+    shards = F.array_join(F.col("draws.shard").cast("array<string>"), ",")
+    selection = select_blocks(documents, SOURCE_WEIGHTS, Mix(cut_documents=True)).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", shards.alias("shards")
+    )
+    if output_dir is None:
+        return selection
+    selection.write.parquet(f"{output_dir}/mix_selection")
+    return spark.read.parquet(f"{output_dir}/mix_selection")

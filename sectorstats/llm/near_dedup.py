@@ -1,52 +1,369 @@
 """Near-duplicate detection with MinHash.
 
-1. Each text becomes a signature; documents with equal sets go on as one (``shingles``).
-2. Banding and verification of the signatures tie candidates into groups (``near_candidates``).
-3. Links are confirmed on the full sets within each group (``near_links``).
-4. The links are contracted to components (``components``).
+1. Each text becomes a set of word shingles and a signature of hash minima. Equal sets go on as one.
+2. The signatures are cut into bands. Documents that share a band's bucket, and whose whole signatures agree well
+   enough, are candidates. They are not listed in pairs, but get a common *anchor*.
+3. Crowded buckets come from boilerplate and from floods of near copies. Their documents get their anchors from
+   their rarest shingles instead, which loses no link and takes no comparisons.
+4. Among the documents of an anchor, links are confirmed on the full sets, in blocks of bounded size.
+5. Alternating large-star and small-star steps contract the links to components.
 """
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sectorstats.llm.columns import named, text_of
-from sectorstats.llm.components import connected_components
-from sectorstats.llm.groups import whole_rows
-from sectorstats.llm.near_candidates import fill_buckets, rare_shingle_ties, signature_ties
-from sectorstats.llm.near_links import confirmed_links
-from sectorstats.llm.shingles import MinHash, full_sets, sketch
-from sectorstats.operators.joins import salted_join
-from sectorstats.storage import materialized, result_of
-
-
-def _merge_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The signature of each distinct set under its smallest id, and links from the other ids to that one."""
-    linkable = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("n_docs"))
-    repeats = salted_join(linkable.select("digest", "doc_id"), firsts.filter("n_docs > 1"), ["digest"])
-    copies = materialized(repeats.filter("doc_id != other_id"))
-    signatures = linkable.join(copies, ["digest", "doc_id"], "left_anti").select("doc_id", "signature")
-    return materialized(signatures), copies.select("doc_id", "other_id")
-
-
-def _near_links(texts: DataFrame, signatures: DataFrame, minhash: MinHash) -> DataFrame:
-    small_buckets, crowded = fill_buckets(signatures, minhash)
-    ties = materialized(signature_ties(small_buckets, signatures, crowded, minhash))
-    tied = ties.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
-    candidates = materialized(tied.union(crowded).distinct())
-    sets = materialized(full_sets(texts.join(candidates, "doc_id", "left_semi").distinct(), minhash))
-
-    crowd_ties, typicality = rare_shingle_ties(sets.join(crowded, "doc_id", "left_semi"), minhash.percent)
-    groups = connected_components(ties.unionByName(crowd_ties))
+from sectorstats.skew import salt_hot_keys, split_by_bloom_filter, with_group_aggregates
+from sectorstats.storage import ensure_checkpoint_dir, scratch_folder
+
+_SHINGLE = np.dtype("<u8")
+_MINIMUM = np.dtype("<u2")
+
+# An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_HALF = np.uint64(32)
+
+# How much a task works on at once. The arrays of a text's words take about twenty times its bytes.
+_TEXT_BYTES_AT_ONCE = 4 * 2**20
+_SHINGLES_PER_HASHING = 512
+_SHINGLES_PER_PRODUCT = 16_384
+
+# How many standard errors the agreement of two signatures may fall short of the threshold.
+_STANDARD_ERRORS = 6
+
+
+@dataclass(frozen=True)
+class MinHash:
+    """Documents are linked if their sets of ``words``-word shingles have a Jaccard similarity of ``percent``.
+
+    A pair of similarity s shares no band with probability ``(1 - s**rows) ** bands``. By default that is 3e-6
+    at 0.8, 7e-9 at 0.85 and 4e-13 at 0.9. The last three settings bound the work of a task and lose no link:
+    a bucket of more than ``max_bucket`` documents is crowded, and a block holds on average at most
+    ``block_docs`` documents and ``block_shingles`` shingles.
+    """
+
+    percent: int = 80
+    words: int = 5
+    bands: int = 32
+    rows: int = 5
+    seed: int = 0
+    max_bucket: int = 32
+    block_docs: int = 128
+    block_shingles: int = 500_000
+
+    def __post_init__(self):
+        sizes = self.words, self.bands, self.rows, self.max_bucket, self.block_docs, self.block_shingles
+        if not 0 < self.percent <= 100 or min(sizes) < 1:
+            raise ValueError("percent must lie in 1..100, and all sizes must be positive")
+
+    @property
+    def n_hashes(self) -> int:
+        return self.bands * self.rows
+
+    @property
+    def min_agreement(self) -> int:
+        """The number of equal minima below which a pair is not worth confirming."""
+        share = self.percent / 100
+        return math.floor(self.n_hashes * share - _STANDARD_ERRORS * math.sqrt(self.n_hashes * share * (1 - share)))
+
+
+# Step 1: shingles and signatures
+
+
+def _hash_runs(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each run of ``width`` words."""
+    hashes = np.zeros(max(len(word_hashes) - width + 1, 0), _SHINGLE)
+    for step in range(width):
+        hashes += word_hashes[step : step + len(hashes)]
+        hashes *= _MIXER
+        hashes ^= hashes >> _HALF
+    return hashes
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """For each text the sorted 64-bit hashes of its distinct shingles, with A-Z lower-cased.
+
+    A text of fewer words than a shingle is one shingle; a text without words has none.
+    """
+    if texts.nbytes > _TEXT_BYTES_AT_ONCE and len(texts) > 1:
+        yield from _shingle_sets(texts[: len(texts) // 2], width)
+        yield from _shingle_sets(texts[len(texts) // 2 :], width)
+        return
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    words = pc.ascii_split_whitespace(trimmed)
+    coded = pc.dictionary_encode(words.values)
+    vocabulary = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), _SHINGLE)[coded.indices.to_numpy()]
+    runs = _hash_runs(word_hashes, width)
+    bounds = words.offsets.to_pylist()
+    for start, end, n_bytes in zip(bounds, bounds[1:], pc.binary_length(trimmed).to_pylist()):
+        if not n_bytes:
+            yield runs[:0]
+        elif end - start < width:
+            yield _hash_runs(word_hashes[start:end], end - start)
+        else:
+            ordered = np.sort(runs[start : end - width + 1])
+            yield ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
+
+
+def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Per text: ``doc_id``, ``n_shingles``, a 128-bit ``digest`` of the set, and its ``signature``.
+
+    The hash functions are multiply-add-shift, which is strongly universal for 32-bit keys (Dietzfelbinger, 1996).
+    A signature keeps the low 16 bits of each function's minimum.
+    """
+    drawn = [xxhash.xxh3_64_intdigest(str(number).encode(), minhash.seed) for number in range(2 * minhash.n_hashes)]
+    factors, terms = np.array(drawn, _SHINGLE).reshape(2, minhash.n_hashes, 1)
+
+    def signature(shingles: np.ndarray) -> bytes:
+        keys = shingles >> _HALF
+        minima = np.full(minhash.n_hashes, np.iinfo(_SHINGLE).max, _SHINGLE)
+        for start in range(0, len(keys), _SHINGLES_PER_HASHING):
+            hashes = factors * keys[start : start + _SHINGLES_PER_HASHING]
+            hashes += terms
+            np.minimum(minima, hashes.min(axis=1), out=minima)
+        return (minima >> _HALF).astype(_MINIMUM).tobytes()
+
+    def sketch_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = _shingle_sets(batch["text"], minhash.words)
+            columns = zip(*((len(found), xxhash.xxh3_128_digest(found), signature(found)) for found in sets))
+            yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "n_shingles", "digest", "signature"])
+
+    return texts.mapInArrow(sketch_batches, "doc_id long, n_shingles long, digest binary, signature binary")
+
+
+def _full_sets(texts: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFrame:
+    """``doc_id`` and the array of ``shingles`` for the wanted ids, made from their texts a second time."""
+
+    def shingle_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signed = [hashes.view(np.int64) for hashes in _shingle_sets(batch["text"], minhash.words)]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.array(signed, pa.list_(pa.int64()))})
+
+    probably_wanted, _ = split_by_bloom_filter(texts, wanted, "doc_id")
+    chosen = probably_wanted.join(wanted, "doc_id", "left_semi").distinct()
+    return chosen.mapInArrow(shingle_batches, "doc_id long, shingles array<long>")
+
+
+# Step 2: banding and signature verification
+
+
+def _smallest_reachable(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """For a few documents and the symmetric matrix of their links, the smallest id that each one reaches."""
+    linked = linked | (ids[:, None] == ids)
+    labels = ids
+    while True:
+        lowered = np.where(linked, labels, labels[:, None]).min(axis=1)
+        if np.array_equal(lowered, labels):
+            return labels
+        labels = lowered
+
+
+def _fill_buckets(signatures: DataFrame, minhash: MinHash) -> tuple[DataFrame, DataFrame]:
+    """The distinct lists of ``members`` of the small shared buckets, and each ``doc_id`` in a crowded bucket."""
+    width = minhash.rows * _MINIMUM.itemsize
+    minima_of_band = F.substring("signature", F.col("band") * width + 1, width)
+    bands = signatures.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1)))).select(
+        "doc_id", F.xxhash64("band", minima_of_band).alias("bucket")
+    )
+    # Spark applies this limit before the shuffle too, so a crowded bucket is recognised without being gathered.
+    buckets = (
+        bands.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id")))
+        .where(F.col("place") <= minhash.max_bucket + 1)
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_list("doc_id")).alias("members"))
+        .where(F.size("members") > 1)
+        .checkpoint()
+    )
+    is_crowded = F.size("members") > minhash.max_bucket
+    crowded_buckets = buckets.where(is_crowded).select("bucket")
+    probably_crowded, _ = split_by_bloom_filter(bands, crowded_buckets, "bucket")
+    entries, crowded_buckets = salt_hot_keys(probably_crowded, crowded_buckets, ["bucket"])
+    crowded = entries.join(crowded_buckets, ["bucket", "_salt"], "left_semi").select("doc_id").distinct()
+    return buckets.where(~is_crowded).select("members").distinct(), crowded.checkpoint()
+
+
+def _anchors_by_signature(buckets: DataFrame, signatures: DataFrame, crowded: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members of a small bucket whose signatures agree, with the smallest of their ids as ``anchor``.
+
+    Pairs of two crowded documents are left to ``_anchors_by_rare_shingles``, which tells them apart more sharply.
+    """
+
+    def verify(bucket: pa.Table) -> pa.Table:
+        ids, is_crowded = bucket["doc_id"].to_numpy(), bucket["crowded"].to_numpy()
+        minima = np.frombuffer(b"".join(bucket["signature"].to_pylist()), _MINIMUM).reshape(len(ids), -1)
+        agree = (minima[:, None] == minima).sum(axis=2) >= minhash.min_agreement
+        anchors = _smallest_reachable(ids, agree & ~(is_crowded[:, None] & is_crowded))
+        has_partner = (anchors[:, None] == anchors).sum(axis=1) > 1
+        return pa.table({"anchor": anchors, "doc_id": ids, "n_shingles": bucket["n_shingles"]}).filter(has_partner)
+
+    marked = signatures.join(crowded.withColumn("crowded", F.lit(True)), "doc_id", "left").fillna({"crowded": False})
+    return (
+        buckets.select(F.xxhash64("members").alias("bucket"), F.explode("members").alias("doc_id"))
+        .join(marked, "doc_id")
+        .groupBy("bucket")
+        .applyInArrow(verify, "anchor long, doc_id long, n_shingles long")
+    )
+
+
+# Step 3: crowded buckets
+
+
+def _anchors_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Anchors such that any two of these sets that reach the threshold have one in common.
+
+    This is prefix filtering with a bound by position (Xiao et al., 2008), which is exact. Order all shingles from
+    rare to common. If a shingle is the first that two sets share, they share at most the ones from there on, and
+    the other set is no smaller than the shingle's smallest holder. Only the few shingles at which that still
+    allows a link give an anchor: their first holder. Documents that merely share a passage get none.
+
+    ``typicality`` is the mean number of documents that share a shingle of the document.
+    """
+    postings = sets.withColumns({"set_hash": F.hash("shingles"), "n_shingles": F.size("shingles")}).select(
+        "doc_id", "set_hash", "n_shingles", F.explode("shingles").alias("shingle")
+    )
+    holders = {"n_holders": F.count("*"), "first_holder": F.min("doc_id"), "least_size": F.min("n_shingles")}
+    by_rarity = F.sort_array(F.collect_list(F.struct("n_holders", "shingle", "first_holder", "least_size")))
+    documents = (
+        with_group_aggregates(postings, ["shingle"], **holders)
+        .where(F.col("n_holders") > 1)
+        .groupBy("doc_id", "set_hash", "n_shingles")
+        .agg(by_rarity.alias("shared"), (F.sum("n_holders") / F.col("n_shingles")).alias("typicality"))
+    )
+
+    def allows_link(shingle: Column, place: Column) -> Column:
+        most_in_common = (F.size("shared") - place).cast("long")
+        least_union = F.col("n_shingles") + F.greatest(shingle["least_size"] - most_in_common, F.lit(0))
+        return 100 * most_in_common >= percent * least_union
+
+    anchors = F.array_distinct(F.filter("shared", allows_link)["first_holder"])
+    return documents.select(F.explode(anchors).alias("anchor"), "doc_id", "n_shingles", "typicality")
+
+
+# Step 4: confirmation on the full sets
+
+
+def _intersection_sizes(sizes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """For sets that are given one after the other, the shingles that each has in common with each other one."""
+    _, numbers, n_holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    is_shared = (n_holders > 1)[numbers]
+    rows = np.repeat(np.arange(len(sizes)), sizes)[is_shared]
+    products, columns = np.divmod(np.cumsum(n_holders > 1)[numbers[is_shared]] - 1, _SHINGLES_PER_PRODUCT)
+    common = np.zeros((len(sizes), len(sizes)), np.int64)
+    for product in range(products.max(initial=-1) + 1):
+        now = products == product
+        holds = np.zeros((len(sizes), columns[now].max() + 1), np.float32)
+        holds[rows[now], columns[now]] = 1
+        common += (holds @ holds.T).astype(np.int64)
+    return common
+
+
+def _link_within_blocks(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For each ``doc_id`` placed in a ``block`` of an ``anchor``, the smallest id that it reaches there.
+
+    That is ``other_id``, so a task returns a spanning forest and never the pairs. ``reaches_hub`` says whether the
+    document is connected with the anchor's ``hub``.
+    """
+
+    def link(block: pa.Table) -> pa.Table:
+        ids, shingles = block["doc_id"].to_numpy(), block["shingles"].combine_chunks()
+        sizes = np.diff(shingles.offsets.to_numpy()).astype(np.int64)
+        common = _intersection_sizes(sizes, shingles.flatten().to_numpy())
+        roots = _smallest_reachable(ids, 100 * common >= percent * (sizes[:, None] + sizes - common))
+        reaches_hub = (roots[:, None] == roots[ids == block["hub"][0].as_py()]).any(axis=1)
+        return pa.table({"anchor": block["anchor"], "doc_id": ids, "other_id": roots, "reaches_hub": reaches_hub})
+
+    places, sets = salt_hot_keys(places.select("doc_id", "anchor", "block", "hub").checkpoint(), sets, ["doc_id"])
+    return (
+        places.join(sets, ["doc_id", "_salt"])
+        .groupBy("anchor", "block")
+        .applyInArrow(link, "anchor long, doc_id long, other_id long, reaches_hub boolean")
+    )
+
+
+def _confirmed_links(candidates: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Links that connect the same documents as comparing all documents of each anchor with each other would.
+
+    Most anchors are one block. A large one is cut into many, which all get its most typical document, the hub.
+    The documents that reach the hub are one component and needn't meet each other, so a flood of near copies takes
+    linear time. Only the strays that don't are then compared with the rest, in pairs of blocks.
+    """
+
+    def blocks_for(among: Column) -> Column:
+        by_docs = F.count_if(among) / minhash.block_docs
+        return F.ceil(F.greatest(by_docs, F.sum(F.when(among, F.col("n_shingles"))) / minhash.block_shingles))
+
+    once = candidates.groupBy("anchor", "doc_id").agg(
+        F.max("n_shingles").alias("n_shingles"), F.max("typicality").alias("typicality")
+    )
+    hub = F.max_by("doc_id", F.struct("typicality", "doc_id"))
     members = (
-        groups.selectExpr("explode(array(doc_id, component_id)) AS doc_id", "component_id AS group")
+        with_group_aggregates(once, ["anchor"], hub=hub, n_docs=F.count("*"), n_blocks=blocks_for(F.lit(True)))
+        .where(F.col("n_docs") > 1)
+        .checkpoint()
+    )
+    beside_hub = (
+        members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
+        .select("anchor", "block", "hub", F.explode(F.array("doc_id", "hub")).alias("doc_id"))
         .distinct()
-        .join(sets.select("doc_id", F.size("shingles").alias("n_shingles")), "doc_id")
-        .join(typicality, "doc_id", "left")
-        .groupBy("doc_id", "group")
-        .agg(F.expr("max(n_shingles) AS n_shingles"), F.expr("coalesce(max(typicality), 0) AS typicality"))
     )
-    return confirmed_links(materialized(members), sets, minhash.percent)
+    links = _link_within_blocks(beside_hub, sets, minhash.percent).checkpoint()
+
+    is_stray, n_stray, n_core = ~F.col("reaches_hub"), F.col("n_stray"), F.col("n_core")
+    divided = members.where(F.col("n_blocks") > 1).join(links, ["anchor", "doc_id"]).checkpoint()
+    if not divided.where(is_stray).count():
+        return links.select("doc_id", "other_id")
+
+    # The strays' blocks are numbered first. Each meets every other block; a lone one meets an empty block.
+    block_counts = {"n_stray": blocks_for(is_stray), "n_core": F.greatest(blocks_for(~is_stray), F.lit(1))}
+    draw, own, other = F.xxhash64("doc_id"), F.col("own"), F.col("other")
+    against_strays = (
+        with_group_aggregates(divided, ["anchor"], **block_counts)
+        .where(n_stray > 0)
+        .withColumn("own", F.when(is_stray, F.pmod(draw, n_stray)).otherwise(n_stray + F.pmod(draw, n_core)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_stray, n_stray + n_core).otherwise(n_stray) - 1)))
+        .where(own != other)
+        .withColumn("block", F.greatest(own, other) * n_stray + F.least(own, other))
+    )
+    return links.unionByName(_link_within_blocks(against_strays, sets, minhash.percent)).select("doc_id", "other_id")
+
+
+# Step 5: components
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """From links between ``doc_id`` and ``other_id``: each ``doc_id`` and the smallest id it reaches, ``component_id``.
+
+    This is the alternating algorithm of Kiveris et al. (2014). The smallest id of a component has no row of its
+    own. No step gathers the neighbours of a node, and the number of edges never grows.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    high, low, node, neighbour, smallest = map(F.col, ("high", "low", "node", "neighbour", "smallest"))
+    both_ways = F.array(
+        F.struct(high.alias("node"), low.alias("neighbour")), F.struct(low.alias("node"), high.alias("neighbour"))
+    )
+    edges = links.select(F.greatest("doc_id", "other_id").alias("high"), F.least("doc_id", "other_id").alias("low"))
+    while True:
+        adjacent = edges.where(high != low).distinct().select(F.inline(both_ways))
+        around = with_group_aggregates(adjacent, ["node"], smallest=F.min(neighbour), degree=F.count("*")).checkpoint()
+        # The graph consists of stars once every node that has a smaller neighbour has no other.
+        if not around.where((smallest < node) & (F.col("degree") > 1)).count():
+            return around.where(smallest < node).select(node.alias("doc_id"), smallest.alias("component_id"))
+
+        # Large-star: a node's larger neighbours move to the smallest of its neighbours and itself.
+        edges = around.where(neighbour > node).select(neighbour.alias("high"), F.least(node, smallest).alias("low"))
+        # Small-star: a node and its smaller neighbours move to the smallest of those.
+        edges = with_group_aggregates(edges, ["high"], smallest=F.min(low)).select(
+            F.when(low == smallest, high).otherwise(low).alias("high"), smallest.alias("low")
+        )
 
 
 def find_near_copies(
@@ -55,30 +372,72 @@ def find_near_copies(
     """For each row: its integer ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     The component is named after the smallest id that a chain of links reaches, and that document stays. Every
-    link is confirmed on the full sets, whose shingles are compared by 64-bit hashes. No bucket or group is
-    capped; a link can only be missed by the signatures, with the small probability that ``MinHash`` states.
+    link is confirmed on the full sets, whose shingles are compared by 64-bit hashes. No bucket or group is cut
+    short; a link can only be missed by the signatures, with the small probability that ``MinHash`` states.
 
     A text that is null or without words is linked with nothing, and a long one counts whole. A similarity
     exactly on the threshold links. Rows with the same id are one document with the links of all their texts.
     A row without an id is linked with nothing, and kept. Other columns are ignored; no rows give no rows.
     """
-    texts = docs.select(named(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
-
-    def label() -> DataFrame:
-        sketches = materialized(sketch(texts, minhash))
-        signatures, copies = _merge_equal_sets(sketches)
-        components = connected_components(_near_links(texts, signatures, minhash).unionByName(copies))
-        return sketches.join(components, "doc_id", "left").selectExpr(
-            "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "component_id IS NULL AS kept"
-        )
+    spark = docs.sparkSession
+    doc_id, first_id = F.col("doc_id"), F.col("first_id")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+
+    with scratch_folder(spark, "near-dedup") as scratch:
+        sketches = with_group_aggregates(_sketch(texts, minhash), ["digest"], first_id=F.min(doc_id))
+        sketches.drop("digest").write.parquet(f"{scratch}/sketches")
+        sketches = spark.read.parquet(f"{scratch}/sketches")
+        linkable = sketches.where(F.col("n_shingles") > 0)
+        equal_sets = linkable.where(doc_id != first_id).select(doc_id, first_id.alias("other_id"))
+        signatures = linkable.where(doc_id == first_id).drop("first_id")
 
-    return result_of(docs.sparkSession, label)
+        small_buckets, crowded = _fill_buckets(signatures, minhash)
+        verified = _anchors_by_signature(small_buckets, signatures, crowded, minhash).checkpoint()
+        _full_sets(texts, verified.select(doc_id).union(crowded), minhash).write.parquet(f"{scratch}/sets")
+        sets = spark.read.parquet(f"{scratch}/sets")
+
+        in_crowds = _anchors_by_rare_shingles(sets.join(crowded, "doc_id", "left_semi"), minhash.percent)
+        candidates = in_crowds.unionByName(verified, allowMissingColumns=True)
+        components = connected_components(_confirmed_links(candidates, sets, minhash).unionByName(equal_sets))
+        return (
+            sketches.join(components, "doc_id", "left")
+            .select(
+                "doc_id",
+                "n_shingles",
+                F.coalesce("component_id", "doc_id").alias("component_id"),
+                F.col("component_id").isNull().alias("kept"),
+            )
+            .checkpoint()
+        )
 
 
 def drop_near_copies(
     docs: DataFrame, minhash: MinHash = MinHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The rows that ``find_near_copies`` keeps, with all their columns unchanged. Of rows with one id, one stays."""
-    kept = find_near_copies(docs, minhash, id_col, text_col).filter("kept").select(F.col("doc_id").alias("key"))
-    with_id = whole_rows(docs, named(id_col).cast("long"), kept).select("row.*")
-    return with_id.union(docs.filter(named(id_col).isNull()))
+    contested = (
+        find_near_copies(docs, minhash, id_col, text_col)
+        .groupBy("doc_id", "kept")
+        .count()
+        .where(~F.col("kept") | (F.col("count") > 1))
+        .checkpoint()
+    )
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.struct("*").alias("row"))
+    suspects, untouched = split_by_bloom_filter(rows, contested, "doc_id")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.col("row")[text_col])))
+    survivors = (
+        suspects.join(contested.where(~F.col("kept")), "doc_id", "left_anti")
+        .withColumn("place", place)
+        .where(F.col("place") == 1)
+    )
+    return untouched.select("row.*").union(survivors.select("row.*"))
+
+
+def near_dedup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For each document, the one that stays of all that a similarity of 0.85 links it with."""
+    documents = spark.read.parquet(f"{input_dir}/documents.parquet")
+    components = find_near_copies(documents, MinHash(percent=85))
+    if output_dir is None:
+        return components
+    components.write.parquet(f"{output_dir}/near_copies")
+    return spark.read.parquet(f"{output_dir}/near_copies")

@@ -1,5 +1,12 @@
-"""Packing documents into training sequences by bounded-space online best-fit."""
+"""Packing documents into training sequences by bounded-space online best-fit.
 
+A task tokenizes the documents that it reads, cuts the long ones, and puts each piece into the open sequence that
+it fills best. Only a fixed number of sequences are open; a bitset keyed by their free space finds the best one,
+and the fullest closes when a new one is needed. Nothing is shuffled.
+"""
+
+import json
+import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -7,19 +14,27 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from sectorstats.llm.batches import small_batches
-from sectorstats.llm.columns import named, text_of
-from sectorstats.llm.tokens import CachedTokenizer
-from sectorstats.storage import materialized
+from sectorstats.storage import ensure_checkpoint_dir
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 
 # A sequence's id is its task's number in the high bits and a count in these low ones.
 _COUNT_BITS = 36
 
+# The arrays of a text's words and tokens take about twenty times its bytes.
+_TEXT_BYTES_AT_ONCE = 4 * 2**20
+
+_IDS = pa.large_list(pa.uint32())
+
+# The bytes with which a white-space character can begin in UTF-8, and the control characters.
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+
 
 @dataclass(frozen=True)
 class Packing:
@@ -34,6 +49,76 @@ class Packing:
             raise ValueError("sequence_length and open_sequences must be positive")
 
 
+# Tokenizing
+
+
+def _splits_before_words(definition: dict) -> bool:
+    """Whether a token always begins at the space before a word, whatever stands before that space."""
+    splitter = definition["pre_tokenizer"] or {}
+    added = definition["added_tokens"]
+    return (
+        definition["normalizer"] is None
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+    )
+
+
+def _cut_before_words(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The same bytes cut at the space before each word, and the bounds of each text among those pieces."""
+    _, offset_buffer, data = texts.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    first = offsets[0]
+    content = np.frombuffer(data, np.uint8)[first : offsets[-1]]
+    is_cut = np.zeros(len(content) + 1, bool)
+    spaces = np.flatnonzero(content[:-1] == ord(" "))
+    is_cut[spaces[~_MAY_BEGIN_SPACE[content[spaces + 1]]]] = True
+    is_cut[offsets - first] = True
+    cuts = np.flatnonzero(is_cut) + first
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), np.searchsorted(cuts, offsets)
+
+
+class CachedTokenizer:
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
+
+    A byte-level tokenizer never merges across words, so the ids of up to ``cache_bytes`` of words are
+    remembered and copied. Any other tokenizer gets the texts whole.
+    """
+
+    def __init__(self, definition: str, cache_bytes: int = 16 * 2**20):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._by_word = _splits_before_words(json.loads(definition))
+        self._cache_bytes = cache_bytes
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+
+    def _ids_of(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        if self._words.nbytes > self._cache_bytes:
+            self._forget()
+        n_known = len(self._words)
+        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
+        encodings = self._tokenizer.encode_batch_fast(coded.dictionary[n_known:].to_pylist(), add_special_tokens=False)
+        self._words = coded.dictionary
+        self._ids = pa.concat_arrays([self._ids, pa.array([encoding.ids for encoding in encodings], _IDS)])
+        return self._ids.take(coded.indices[n_known:])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the non-null texts in a row, and the ``len(texts) + 1`` bounds between them."""
+        texts = texts.cast(pa.large_string())
+        words, bounds = _cut_before_words(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
+        ids = self._ids_of(words)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
+
+
+# Packing
+
+
 def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 
@@ -86,11 +171,21 @@ def _cut(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
     return document, piece, start, end - start
 
 
+def _small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices that hold a few megabytes of text, and one text more."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        slice_of_row = (np.cumsum(sizes) - sizes) // _TEXT_BYTES_AT_ONCE
+        _, starts, lengths = np.unique(slice_of_row, return_index=True, return_counts=True)
+        for start, length in zip(starts, lengths):
+            yield batch.slice(start, length)
+
+
 def _pack_partition(
     batches: Iterable[pa.RecordBatch], tokenizer: CachedTokenizer, packing: Packing
 ) -> Iterator[pa.RecordBatch]:
     bins = OpenBins(packing.sequence_length, packing.open_sequences)
-    for batch in small_batches(batches):
+    for batch in _small_batches(batches):
         ids, bounds = tokenizer.encode(batch["text"])
         ids = np.insert(ids, bounds[1:], packing.end_id).astype(TOKEN_ID, copy=False)
         document, piece, start, length = _cut(np.diff(bounds) + 1, packing.sequence_length)
@@ -116,14 +211,19 @@ def _pack_partition(
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, packing: Packing = Packing(), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    packing: Packing = Packing(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Tokenize the documents and give every piece of them a place in a sequence.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``token_ids`` (little-endian unsigned 32-bit),
-    ``sequence_id`` and ``offset``. A document is its ids and then ``end_id``. Only one that is longer than a
-    sequence is cut, into full pieces after a first one that may be shorter. ``tokenizer_path`` is a local
-    file of the ``tokenizers`` library, which the executors needn't have.
+    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset`` and the
+    ``token_ids`` (little-endian unsigned 32-bit) that the checksum is of. A document is its ids and then ``end_id``.
+    Only one that is longer than a sequence is cut, into full pieces after a first one that may be shorter.
+    ``tokenizer_path`` is a local file of the ``tokenizers`` library, which the executors needn't have; by default
+    it is ``TOKENIZER_FILE`` in the folder that the environment variable ``TOKENIZER_DIR`` names.
 
     Each task packs what it reads as it goes, so nothing is shuffled and no sequence spans two tasks. A task
     that is run again replaces all its sequences. Write the pieces before shuffling them, as
@@ -132,24 +232,45 @@ def pack_documents(
     A null or empty text is ``end_id`` alone. Every row is packed, also a repeated one or one without an id.
     Equal lengths keep their order. Other columns are ignored; no rows give no rows.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    if tokenizer_path is None and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
+    definition = Path(tokenizer_path or f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}").read_text(encoding="utf-8")
     texts = docs.select(
-        named(id_col).alias("doc_id"), text_of(text_col).alias("text"), F.spark_partition_id().alias("task")
+        F.col(id_col).alias("doc_id"),
+        F.coalesce(text_col, F.lit("")).alias("text"),
+        # In a plain projection of a table in memory, Spark would work the number out once for all tasks.
+        F.explode(F.array(F.spark_partition_id())).alias("task"),
     )
-    return texts.mapInArrow(
+    pieces = texts.mapInArrow(
         lambda batches: _pack_partition(batches, CachedTokenizer(definition), packing),
         f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, token_ids binary,"
         " sequence_id long, offset long",
     )
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "token_ids")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence: ``sequence_id``, its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    ensure_checkpoint_dir(pieces.sparkSession)
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
-    sequences = materialized(pieces).groupBy("sequence_id").agg(in_order.alias("pieces"))
+    sequences = pieces.checkpoint().groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(
         "sequence_id",
         F.aggregate("pieces.token_ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("token_ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
     )
+
+
+def best_fit_packing(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The place of each piece of every document in sequences of 2048 tokens, with a checksum of its ids.
+
+    The table that is written holds the ids as well.
+    """
+    documents = spark.read.parquet(f"{input_dir}/documents.parquet")
+    pieces = pack_documents(documents)
+    if output_dir is not None:
+        pieces.write.parquet(f"{output_dir}/packed_pieces")
+        pieces = spark.read.parquet(f"{output_dir}/packed_pieces")
+    return pieces.drop("token_ids")

@@ -1,15 +1,265 @@
-"""Replacing personal data by keyed pseudonyms of the same format."""
+"""Replacing personal data by keyed pseudonyms of the same format.
 
+Patterns find numbers, dates and addresses. A value that passes its format's validation is ranked among all values
+of that format, and a Feistel network with cycle walking (Black and Rogaway, 2002) permutes the ranks under a
+secret key. So equal values stay linked across documents without any table of values, and nothing is shuffled.
+"""
+
+import hashlib
+import math
 import re
+import string
+import warnings
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from sectorstats.llm.columns import named
-from sectorstats.llm.feistel import Substitution
-from sectorstats.llm.personal_formats import FORMATS
+# Spark hides settings with "secret" in their name from its logs.
+KEY_SETTING = "spark.sectorstats.pseudonyms.secret"
+_TRIAL_KEY = "a public key for trying the job out"
+
+_ROUNDS = 10
+
+_ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+_ALPHABET_OF = {form: letters for letters in _ALPHABETS for letter in letters for form in (letter, letter.upper())}
+
+_MONTHS = "January February March April May June July August September October November December".split()
+_DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+
+# Country calling codes of one digit, of two, and all others, which have three.
+_CALLING_CODE = re.compile("[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|...")
+
+
+# Keyed permutations
+
+
+class Feistel:
+    """A permutation of ``range(size)``, chosen by a key and a tweak."""
+
+    def __init__(self, key: bytes, tweak: str, size: int):
+        self._size = size
+        self._side = math.isqrt(size - 1) + 1
+        self._keyed = hashlib.blake2b(f"{tweak}/{size}/".encode(), key=hashlib.sha256(key).digest())
+
+    def _mask(self, number: int, half: int) -> int:
+        state = self._keyed.copy()
+        state.update(f"{number}/{half}".encode())
+        return int.from_bytes(state.digest())
+
+    def _forward(self, value: int) -> int:
+        left, right = divmod(value, self._side)
+        for number in range(_ROUNDS):
+            left, right = right, (left + self._mask(number, right)) % self._side
+        return left * self._side + right
+
+    def _backward(self, value: int) -> int:
+        left, right = divmod(value, self._side)
+        for number in reversed(range(_ROUNDS)):
+            left, right = (right - self._mask(number, left)) % self._side, left
+        return left * self._side + right
+
+    def _walk(self, value: int, step: Callable[[int], int]) -> int:
+        """The network permutes a square that is a little larger than the range, so step until back in it."""
+        value = step(value)
+        while value >= self._size:
+            value = step(value)
+        return value
+
+    def encrypt(self, value: int) -> int:
+        return self._walk(value, self._forward)
+
+    def decrypt(self, value: int) -> int:
+        return self._walk(value, self._backward)
+
+
+class Substitution:
+    """Replaces a value by the next one in a secret circular order of its range, or with ``step`` -1 the one before.
+
+    Unlike plain encryption, this never leaves a value as it is.
+    """
+
+    def __init__(self, key: bytes, step: int = 1):
+        self._key = key
+        self._step = step
+
+    def number(self, value: int, size: int, tweak: str, is_valid: Callable[[int], bool] = lambda _: True) -> int:
+        """The substitute of a valid number among the valid ones of ``range(size)``."""
+        order = Feistel(self._key, tweak, size)
+        place = order.encrypt(value)
+        while True:
+            place = (place + self._step) % size
+            if is_valid(substitute := order.decrypt(place)):
+                return substitute
+
+    def symbols(self, symbols: Sequence, alphabets: Sequence[Sequence], tweak: str) -> list:
+        """The substitute of a sequence as a whole, with each symbol staying in its own alphabet."""
+        rank = 0
+        for symbol, alphabet in zip(symbols, alphabets):
+            rank = rank * len(alphabet) + alphabet.index(symbol)
+        rank = self.number(rank, math.prod(map(len, alphabets)), tweak)
+        substitutes = []
+        for alphabet in reversed(alphabets):
+            rank, position = divmod(rank, len(alphabet))
+            substitutes.append(alphabet[position])
+        return substitutes[::-1]
+
+
+# The formats: how each is found, validated, and replaced by another valid value
+
+
+def _bare(value: str) -> str:
+    """The letters and digits of a value, without its separators."""
+    return "".join(character for character in value if character in _ALPHABET_OF)
+
+
+def _laid_out_like(value: str, characters: Iterable[str]) -> str:
+    remaining = iter(characters)
+    return "".join(next(remaining) if character in _ALPHABET_OF else character for character in value)
+
+
+def _substitute(bare: str, tweak: str, substitution: Substitution) -> str:
+    """Other digits for the digits and other letters for the letters, in the same case."""
+    replaced = substitution.symbols(bare.lower(), [_ALPHABET_OF[character] for character in bare], tweak)
+    return "".join(new.upper() if old.isupper() else new for old, new in zip(bare, replaced))
+
+
+def luhn_digit(digits: str) -> str:
+    """The check digit that follows these digits in a card number."""
+    weighted = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(digits)))
+    return str(-sum(number // 10 + number % 10 for number in weighted) % 10)
+
+
+def iban_digits(country: str, account: str) -> str:
+    """The two check digits of an international bank account number."""
+    number = int("".join(str(int(character, 36)) for character in f"{account}{country}00"))
+    return f"{98 - number % 97:02}"
+
+
+def _email(value: str, substitution: Substitution) -> str:
+    mailbox, domain = value.split("@")
+    return f"{_laid_out_like(mailbox, _substitute(_bare(mailbox), f'email {domain.lower()}', substitution))}@{domain}"
+
+
+def _card(value: str, substitution: Substitution) -> str | None:
+    digits = _bare(value)
+    if luhn_digit(digits[:-1]) != digits[-1]:
+        return None
+    body = digits[0] + _substitute(digits[1:-1], f"card {digits[0]}", substitution)
+    return _laid_out_like(value, body + luhn_digit(body))
+
+
+def _iban(value: str, substitution: Substitution) -> str | None:
+    country, check, account = value[:2], value[2:4], _bare(value[4:])
+    if iban_digits(country, account) != check:
+        return None
+    account = _substitute(account, f"iban {country}", substitution)
+    return _laid_out_like(value, country + iban_digits(country, account) + account)
+
+
+def _social_security(value: str, substitution: Substitution) -> str | None:
+    def is_issued(number: int) -> bool:
+        area, group, serial = number // 10**6, number // 10**4 % 100, number % 10**4
+        return 0 < area < 900 and area != 666 and group > 0 and serial > 0
+
+    number = int(_bare(value))
+    if not is_issued(number):
+        return None
+    return _laid_out_like(value, f"{substitution.number(number, 10**9, 'ssn', is_issued):09}")
+
+
+def _phone(value: str, substitution: Substitution) -> str | None:
+    digits = _bare(value)
+    if not 8 <= len(digits) <= 15:
+        return None
+    country = _CALLING_CODE.match(digits)[0] if value.startswith("+") else digits[:-10]
+    return _laid_out_like(value, country + _substitute(digits[len(country) :], "phone", substitution))
+
+
+def _ip_address(value: str, substitution: Substitution) -> str | None:
+    octets = value.split(".")
+    alphabets = [(range(10), range(10, 100), range(100, 256))[len(octet) - 1] for octet in octets]
+    if not all(int(octet) in alphabet for octet, alphabet in zip(octets, alphabets)):
+        return None
+    return ".".join(map(str, substitution.symbols(list(map(int, octets)), alphabets, "ip")))
+
+
+def _field_order(value: str, first: str) -> tuple[str, str, str]:
+    if first in _MONTHS or ("/" in value and int(first) <= 12):
+        return "month", "day", "year"
+    return ("year", "month", "day") if len(first) == 4 else ("day", "month", "year")
+
+
+def _date_shape(day: date) -> tuple[bool, ...]:
+    """What a substitute has to keep in order to be written and read in the same way."""
+    return day.month < 10, day.day < 10, day.day <= 12
+
+
+def _date(value: str, substitution: Substitution) -> str | None:
+    fields = re.findall(r"\w+", value)
+    order = _field_order(value, fields[0])
+    numbers = [_MONTHS.index(field) + 1 if field in _MONTHS else int(field) for field in fields]
+    try:
+        old = date(**dict(zip(order, numbers)))
+    except ValueError:
+        return None
+
+    def has_its_shape(number: int) -> bool:
+        return _date_shape(date.fromordinal(_DAYS[number])) == _date_shape(old)
+
+    new = date.fromordinal(_DAYS[substitution.number(_DAYS.index(old.toordinal()), len(_DAYS), "date", has_its_shape)])
+    written = (
+        _MONTHS[new.month - 1] if field in _MONTHS else str(getattr(new, name)).zfill(len(field))
+        for name, field in zip(order, fields)
+    )
+    return re.sub(r"\w+", lambda _: next(written), value)
+
+
+@dataclass(frozen=True)
+class Format:
+    """``replace`` gives the pseudonym of a match of the pattern, or None if it is no valid value."""
+
+    kind: str
+    pattern: str
+    replace: Callable[[str, Substitution], str | None]
+
+
+_YEAR, _NUMBER, _MONTH = "(?:19|20)[0-9]{2}", "[0-9]{1,2}", f"(?:{'|'.join(_MONTHS)})"
+
+# A number doesn't go on: not as a word, and not with further dotted digits.
+_START, _END = r"(?<![0-9]\.)", r"(?!\w|\.[0-9])"
+
+# Where several formats match at one place, the first listed counts.
+FORMATS = (
+    Format("email", r"\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,}", _email),
+    Format("iban", rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?{_END}", _iban),
+    Format(
+        "card",
+        rf"{_START}[0-9]{{4}}(?:[0-9]{{9,15}}|(?:[ -][0-9]{{4}}){{3}}|[ -][0-9]{{6}}[ -][0-9]{{4,5}}){_END}",
+        _card,
+    ),
+    Format("ssn", rf"[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_END}", _social_security),
+    Format(
+        "phone",
+        rf"(?:{_START}(?:\+1[ .-]?|1[.-])?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[.-])[0-9]{{3}}[ .-][0-9]{{4}}"
+        rf"|\+[1-9](?:[ .()-]{{0,2}}[0-9]){{7,14}}){_END}",
+        _phone,
+    ),
+    Format("ip", rf"{_START}(?:[0-9]{{1,3}}\.){{3}}[0-9]{{1,3}}{_END}", _ip_address),
+    Format(
+        "date",
+        rf"{_START}(?:{_YEAR}[/-]{_NUMBER}[/-]{_NUMBER}|{_NUMBER}[./-]{_NUMBER}[./-]{_YEAR}"
+        rf"|{_NUMBER} {_MONTH} {_YEAR}|{_MONTH} {_NUMBER}, {_YEAR})(?:(?=T[0-9])|{_END})",
+        _date,
+    ),
+)
+
+
+# Rewriting the documents
 
 _FORMAT_OF = {form.kind: form for form in FORMATS}
 _CANDIDATE = re.compile(r"(?<!\w)(?:" + "|".join(f"(?P<{form.kind}>{form.pattern})" for form in FORMATS) + ")")
@@ -57,6 +307,23 @@ def pseudonymise(
         results = [rewrite(text.as_py() or "", substitution) for text in texts]
         return pa.array([(text if spans else None, spans) for text, spans in results], _REWRITTEN)
 
-    texts = docs.select(named(id_col).alias("doc_id"), named(text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     rewritten = texts.withColumn("new", rewrite_all(F.when(F.col("text").rlike(_TELLTALE), F.col("text"))))
     return rewritten.select("doc_id", F.coalesce("new.text", "text").alias("text"), "new.spans")
+
+
+def personal_data_pseudonyms(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each text with pseudonyms for its personal data, under the key in the session's ``KEY_SETTING``."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if key is None:
+        warnings.warn(f"{KEY_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2)
+        key = _TRIAL_KEY
+    documents = spark.read.parquet(f"{input_dir}/documents.parquet")
+    spans = F.transform("spans", lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    rewritten = pseudonymise(documents, key.encode()).select(
+        "doc_id", "text", F.size("spans").cast("long").alias("n_replaced"), F.array_join(spans, ",").alias("spans")
+    )
+    if output_dir is None:
+        return rewritten
+    rewritten.write.parquet(f"{output_dir}/pseudonymised_texts")
+    return spark.read.parquet(f"{output_dir}/pseudonymised_texts")

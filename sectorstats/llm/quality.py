@@ -1,13 +1,14 @@
-"""Quality rules: a table of thresholds, compiled into one projection of built-in functions."""
+"""Quality rules: a table of thresholds, compiled into one projection of built-in functions.
+
+Every document is measured and judged by the task that reads it, so nothing is shuffled.
+"""
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorstats.llm.columns import SPACE, WORD, let, matches, named, text_of
-
 
 @dataclass(frozen=True)
 class Threshold:
@@ -48,86 +49,81 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+# Only ASCII white space separates words.
+_WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = "[#*$%&|<>]"
-_BULLET_LINE = f"^{SPACE}*[-*•]"
-_ELLIPSIS_LINE = rf"(\.\.\.|…){SPACE}*\z"
+_BULLET_LINE = r"^[\x20\x09-\x0D]*[-*•]"
+_ELLIPSIS_LINE = r"(\.\.\.|…)[\x20\x09-\x0D]*\z"
 _WINDOW = 3
 
 
-def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
-    """The entries that share their key with another. Sorting the entries has to sort them by key."""
+def _recurring(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries of an array, which is sorted by their key, that share their key with a neighbour."""
 
-    def equal_to_a_neighbour(ordered: Column) -> Column:
-        return let(
-            F.transform(ordered, key),
-            lambda keys: F.filter(
-                ordered, lambda _, at: (keys[at] == F.get(keys, at - 1)) | (keys[at] == F.get(keys, at + 1))
-            ),
-        )
+    def has_equal_neighbour(entry: Column, at: Column) -> Column:
+        return (key(entry) == key(F.get(ordered, at - 1))) | (key(entry) == key(F.get(ordered, at + 1)))
 
-    return let(F.sort_array(entries), equal_to_a_neighbour)
+    return F.filter(ordered, has_equal_neighbour)
 
 
-def _repeat_words(words: Column) -> Column:
-    """The number of words that lie in a window of three that occurs more than once.
+def _with_repeated_places(rows: DataFrame) -> DataFrame:
+    """Add ``repeated_places``: those of the ``words`` that lie in a window of three that occurs more than once.
 
     Sorting numbers is far cheaper than sorting texts. So each window is first a number, with a hash in the
-    high half and its position in the low half, and only those whose hash recurs are compared as texts.
+    high half and its place in the low half, and only those whose hash recurs are compared as texts.
     """
+    words = F.col("words")
 
-    def tagged(first: Column, at: Column) -> Column:
+    def as_number(first: Column, at: Column) -> Column:
         window = [first, *(words[at + step] for step in range(1, _WINDOW))]
         return F.shiftleft(F.xxhash64(*window), 32).bitwiseOR(at)
 
-    def spelled_out(tag: Column) -> Column:
-        at = tag.bitwiseAND(2**32 - 1).cast("int")
+    def spelled_out(number: Column) -> Column:
+        at = number.bitwiseAND(2**32 - 1).cast("int")
         return F.struct(F.concat_ws(" ", F.slice(words, at + 1, _WINDOW)).alias("window"), at.alias("at"))
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW - 1), F.lit(0)))
-    suspects = _recurring(F.transform(firsts, tagged), lambda tag: F.shiftright(tag, 32))
-    repeated = _recurring(F.transform(suspects, spelled_out), lambda entry: entry["window"])
-    covered = F.transform(repeated, lambda entry: F.array(*(entry["at"] + step for step in range(_WINDOW))))
-    return F.size(F.array_distinct(F.flatten(covered)))
-
-
-def _counts(text: Column, stop_words: Collection[str]) -> Column:
+    suspects = _recurring(F.col("numbers"), lambda number: F.shiftright(number, 32))
+    repeated = _recurring(F.col("suspects"), lambda suspect: suspect["window"])
+    places = F.transform(repeated, lambda window: F.array(*(window["at"] + step for step in range(_WINDOW))))
+    return (
+        rows.withColumn("numbers", F.sort_array(F.transform(firsts, as_number)))
+        .withColumn("suspects", F.sort_array(F.transform(suspects, spelled_out)))
+        .withColumn("repeated_places", F.array_distinct(F.flatten(places)))
+    )
+
+
+def _measure(docs: DataFrame, text_col: str, stop_words: Collection[str]) -> DataFrame:
+    """Each document as the struct ``row``, in which its own columns clash with no other, and its counts."""
+    text, words, lines = F.coalesce(F.col(text_col), F.lit("")), F.col("words"), F.col("lines")
+    parts = docs.select(
+        F.struct("*").alias("row"),
+        F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
+        F.regexp_count(text, F.lit(_SYMBOL)).alias("n_symbols"),
+    )
     spellings = sorted({*stop_words, *map(str.capitalize, stop_words)})
-
-    def of_parts(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": let(words, _repeat_words),
-            "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
-            "n_lines": F.size(lines),
-            "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET_LINE))),
-            "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(_ELLIPSIS_LINE))),
-        }
-        return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
-
-    lines_with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(F.struct(matches(text, WORD).alias("words"), lines_with_words.alias("lines")), of_parts)
-
-
-def _broken(threshold: Threshold, counts: Column) -> Column:
-    value = F.try_divide(counts[threshold.count], counts[threshold.per]) if threshold.per else counts[threshold.count]
-    return F.when(~value.between(threshold.minimum, threshold.maximum), threshold.name)
-
-
-def _verdict(text_col: str, thresholds: Sequence[Threshold], stop_words: Collection[str]) -> Column:
-    """The columns ``counts`` and ``failed_rules``.
-
-    They come out of a generator of one row, so that a filter on them doesn't compute them a second time.
-    """
-
-    def judged(counts: Column) -> Column:
-        failed = F.array_compact(F.array(*(_broken(threshold, counts) for threshold in thresholds)))
-        return F.struct(counts.alias("counts"), failed.cast("array<string>").alias("failed_rules"))
-
-    return F.inline_outer(F.array(let(_counts(text_of(text_col), stop_words), judged)))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.col("n_symbols"),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": F.size("repeated_places"),
+        "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
+        "n_lines": F.size(lines),
+        "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET_LINE))),
+        "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(_ELLIPSIS_LINE))),
+    }
+    return _with_repeated_places(parts).select("row", *(n.cast("long").alias(name) for name, n in counts.items()))
+
+
+def compile_rules(thresholds: Sequence[Threshold]) -> Column:
+    """The table of thresholds as one expression over the counts: the names of the rules that a document breaks."""
+    broken = []
+    for rule in thresholds:
+        value = F.try_divide(rule.count, rule.per) if rule.per else F.col(rule.count)
+        broken.append(F.when(~value.between(rule.minimum, rule.maximum), rule.name))
+    return F.array_compact(F.array(*broken).cast("array<string>"))
 
 
 def judge_quality(
@@ -137,7 +133,7 @@ def judge_quality(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """For each row, without a shuffle: ``doc_id``, the counts, the names of the ``failed_rules``, and ``kept``.
+    """For each row: ``doc_id``, the counts, the names of the ``failed_rules``, and whether it is ``kept``.
 
     The counts are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines`` (equal to
     an earlier line), ``n_repeat_words`` (in a window of three that occurs twice or more), ``n_stop_words`` (as
@@ -145,10 +141,15 @@ def judge_quality(
     count. Prose in other than the four languages of ``STOP_WORDS`` needs its own list.
 
     A null or empty text has all counts 0, and a long one is counted whole. A value on a bound passes. Each
-    row is judged alone, whatever its id. Other columns are ignored; no rows give no rows.
+    row is judged alone, also a repeated one or one without an id. Other columns are ignored; no rows give no rows.
     """
-    judged = docs.select(named(id_col).alias("doc_id"), _verdict(text_col, thresholds, stop_words))
-    return judged.select("doc_id", "counts.*", "failed_rules", (F.size("failed_rules") == 0).alias("kept"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return (
+        _measure(texts, "text", stop_words)
+        .select("row.doc_id", "*", compile_rules(thresholds).alias("failed_rules"))
+        .withColumn("kept", F.size("failed_rules") == 0)
+        .drop("row")
+    )
 
 
 def drop_low_quality(
@@ -158,5 +159,27 @@ def drop_low_quality(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
-    judged = docs.select(F.struct("*").alias("row"), _verdict(text_col, thresholds, stop_words))
-    return judged.filter(F.size("failed_rules") == 0).select("row.*")
+    # A filter would be pushed down to the scan, with a copy of the word split for each use of the words.
+    # Exploding a list of one row or none keeps the same rows and measures once.
+    if_kept = F.when(F.size(compile_rules(thresholds)) == 0, F.array("row"))
+    return _measure(docs, text_col, stop_words).select(F.inline(if_kept))
+
+
+def quality_rules(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The main counts of each document, whether it breaks one of the two base rules, and the verdict of all rules."""
+    documents = spark.read.parquet(f"{input_dir}/documents.parquet")
+    verdicts = judge_quality(documents).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        F.arrays_overlap("failed_rules", F.lit([rule.name for rule in BASE_THRESHOLDS])).alias("base_failed"),
+        "kept",
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
+    if output_dir is None:
+        return verdicts
+    verdicts.write.parquet(f"{output_dir}/quality_verdicts")
+    return spark.read.parquet(f"{output_dir}/quality_verdicts")

@@ -1,81 +1,165 @@
-"""Allow and block rules for URLs, applied through Bloom filter cascades. Only built-in functions are used."""
+"""Allow and block rules for URLs, applied through Bloom filter cascades. Only built-in functions are used.
 
+A cascade (Larisch et al., "CRLite", 2017) answers exactly for every key of a known universe. Level 0 holds the
+listed keys, level 1 the other keys that level 0 lets through, level 2 the listed keys that level 1 lets through,
+and so on until a level errs on no key. The universe here is every host and path prefix of the corpus that could
+be a rule. The bits are built by aggregation and tested by column expressions, so no page is shuffled or joined.
+"""
+
+import math
 import string
-from collections.abc import Iterable
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorstats.llm.bloom import BloomCascade
-from sectorstats.llm.columns import let, named, text_of
-from sectorstats.operators.distinct import distinct_values
+from sectorstats.storage import ensure_checkpoint_dir
 
 ALLOW, BLOCK = "allow", "block"
 
-_HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_MAX_SHAPES = 10_000
-
-
-def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
-    """A short list of (verdict, host, path) as the table that ``judge_urls`` takes."""
-    rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    return spark.sql("SELECT 1").select(F.inline(rows.cast("array<struct<verdict:string,host:string,path:string>>")))
-
+# The job's rules: verdict, host, path.
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 
-def _ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+# A filter travels with every task, so it may not exceed this size. That is room for some ten million keys.
+MAX_FILTER_BYTES = 32 * 2**20
 
+# A rule's shape is the number of labels in its host and the length of its path. Each gives a page one key.
+MAX_SHAPES = 10_000
 
-def _address(url_col: str) -> Column:
-    host, path = (F.regexp_extract(text_of(url_col), _HOST_AND_PATH, group) for group in (1, 2))
-    return F.struct(_ascii_lower(host).alias("host"), path.alias("path"))
+# A filter with k probes lets about one in 2**k of the other keys through.
+_MIN_PROBES = 6
 
+_HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
-def _checked(rules: DataFrame) -> DataFrame:
-    rules = rules.select("verdict", _ascii_lower(text_of("host")).alias("host"), text_of("path").alias("path"))
-    is_valid = text_of("verdict").isin(ALLOW, BLOCK) & F.expr("host RLIKE '^[^/]+$' AND left(path, 1) IN ('', '/')")
-    if invalid := rules.filter(~is_valid).take(1):
-        raise ValueError(f"a rule needs a verdict, a host, and a path that is empty or starts with '/': {invalid[0]}")
-    return rules.withColumn("key", F.concat("host", "path"))
-
-
-def _keys(address: Column, shapes: list) -> Column:
-    """Every rule that would fit the address and has one of these shapes: (labels of host, length of path)."""
-    listed = F.array(*(F.array(F.lit(labels), F.lit(length)) for labels, length in shapes)).cast("array<array<int>>")
-
-    def key(shape: Column) -> Column:
-        domain = F.call_function("substring_index", address["host"], F.lit("."), -shape[0])
-        return F.concat(domain, F.left(address["path"], shape[1]))
-
-    return F.array_distinct(F.transform(listed, key))
+# What the job returns, stated a second time for DuckDB.
+URL_VERDICTS_SQL = """
+WITH rules (verdict, host, path) AS (
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+           ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+), addresses AS (
+    SELECT row_number() OVER () AS row_no, page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, a.host, a.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
+FROM addresses a LEFT JOIN rules r ON ends_with('.' || a.host, '.' || r.host) AND starts_with(a.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY length(r.host || r.path) DESC) = 1
+"""
+
+
+def _probed_bits(key: Column, level: int, n_probes: int, n_words: int) -> Column:
+    """The numbers of the bits that stand for a key. Filters of different levels hash independently."""
+    probes = F.sequence(F.lit(1), F.lit(n_probes))
+    return F.transform(probes, lambda probe: F.pmod(F.xxhash64(F.lit(level), probe, key), F.lit(64 * n_words)))
+
+
+@dataclass(frozen=True)
+class BloomFilter:
+    """One level of a cascade, with its bits in 64-bit ``words``."""
+
+    level: int
+    n_probes: int
+    words: tuple[int, ...]
+
+    @classmethod
+    def of(cls, keys: DataFrame, n_keys: int, level: int, n_probes: int) -> "BloomFilter":
+        """The filter of the column ``key``, sized so that half its bits are set. Only the bits are collected."""
+        n_words = math.ceil(n_keys * n_probes / math.log(2) / 64)
+        if 8 * n_words > MAX_FILTER_BYTES:
+            raise ValueError(f"a filter of {n_keys} keys would take more than {MAX_FILTER_BYTES} bytes")
+        in_word = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit").bitwiseAND(63).cast("int"))
+        words = dict(
+            keys.select(F.explode(_probed_bits(F.col("key"), level, n_probes, n_words)).alias("bit"))
+            .groupBy(F.shiftright("bit", 6))
+            .agg(F.bit_or(in_word))
+            .collect()
+        )
+        return cls(level, n_probes, tuple(words.get(number, 0) for number in range(n_words)))
+
+    def might_contain(self, key: Column) -> Column:
+        # One text reaches the JVM much faster than many numbers; the optimizer folds it into an array.
+        words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<long>")
+        return F.forall(
+            _probed_bits(key, self.level, self.n_probes, len(self.words)),
+            lambda bit: F.bit_get(words[F.shiftright(bit, 6)], bit.bitwiseAND(63).cast("int")) == 1,
+        )
+
+
+def build_cascade(listed: DataFrame, universe: DataFrame, universe_size: int) -> list[BloomFilter]:
+    """The cascade for two tables with a non-null column ``key``, of which the universe is read once.
+
+    ``universe_size`` may be a rough upper bound. Level 0 is sized by it to let no more keys through than
+    are listed, so the cascade grows with the list, and only with the logarithm of the universe.
+    """
+    ensure_checkpoint_dir(listed.sparkSession)
+    held, others = listed.select("key").distinct().checkpoint(), universe.select("key")
+    n_held = held.count()
+    n_probes = max(_MIN_PROBES, math.ceil(math.log2(1 + universe_size / max(n_held, 1))))
+    cascade = []
+    while n_held:
+        cascade.append(BloomFilter.of(held, n_held, len(cascade), n_probes))
+        let_through = others.where(cascade[-1].might_contain(F.col("key"))).distinct().checkpoint()
+        held, others = let_through.subtract(held).checkpoint(), held
+        n_held, n_probes = held.count(), _MIN_PROBES
+    return cascade
+
+
+def is_listed(cascade: Sequence[BloomFilter], key: Column) -> Column:
+    """Whether a key of the cascade's universe is listed: it is if the first level that lacks it is an odd one."""
+    answers = [F.when(~bloom.might_contain(key), bloom.level % 2 == 1) for bloom in cascade]
+    return F.coalesce(*answers, F.lit(len(cascade) % 2 == 1))
+
+
+def _checked_rules(rules: DataFrame) -> tuple[DataFrame, list[list[int]]]:
+    """The rules with their ``key``, which is host and path in one text, and their distinct shapes."""
+    verdict, host, path = F.col("verdict"), F.col("host"), F.col("path")
+    rules = rules.select(verdict, host, path).fillna("")
+    rules = rules.withColumn("host", F.translate(host, string.ascii_uppercase, string.ascii_lowercase))
+    is_valid = verdict.isin(ALLOW, BLOCK) & (host != "") & ~host.contains("/") & ((path == "") | path.startswith("/"))
+    if invalid := rules.where(~is_valid).first():
+        raise ValueError(f"a rule needs a verdict, a host, and a path that is empty or starts with '/': {invalid}")
+    shapes = rules.select(F.size(F.split(host, "[.]")), F.length(path)).distinct().take(MAX_SHAPES + 1)
+    if len(shapes) > MAX_SHAPES:
+        raise ValueError(f"the rules have more than {MAX_SHAPES} shapes")
+    return rules.withColumn("key", F.concat(host, path)), sorted(map(list, shapes))
+
+
+def _judge(pages: DataFrame, rules: DataFrame, default: str, url_col: str) -> DataFrame:
+    """Each page as the struct ``row``, with ``host``, ``path``, ``rule`` and ``verdict``."""
+    if default not in (ALLOW, BLOCK):
+        raise ValueError(f"the default verdict must be {ALLOW!r} or {BLOCK!r}")
+    rules, shapes = _checked_rules(rules)
 
+    def key_of_shape(shape: Column) -> Column:
+        domain = F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
+        return F.concat(domain, F.left("path", shape[1]))
 
-def _longest(keys: Column) -> Column:
     def ranked(key: Column) -> Column:
         return F.struct(F.length(key), F.length(F.substring_index(key, "/", 1)), key.alias("key"))
 
-    return F.array_max(F.transform(keys, ranked))["key"]
-
-
-def _judgement(pages: DataFrame, rules: DataFrame, default: str, url_col: str) -> Column:
-    """The columns ``host``, ``path``, ``rule`` and ``verdict``. They are exact for these pages, and only for them."""
-    if default not in (ALLOW, BLOCK):
-        raise ValueError(f"the default verdict must be {ALLOW!r} or {BLOCK!r}")
-    rules = _checked(rules)
-    shapes = distinct_values(rules, "array(size(split(host, '[.]')), length(path))", _MAX_SHAPES)
-    universe = pages.select(F.explode(let(_address(url_col), lambda address: _keys(address, shapes))).alias("key"))
-    listed = BloomCascade.of(rules, universe, pages.count() * len(shapes))
-    blocked = BloomCascade.of(rules.filter(F.col("verdict") == BLOCK), rules, rules.count())
-
-    def judged(address: Column) -> Column:
-        def with_verdict(rule: Column) -> Column:
-            verdict = F.when(rule.isNull(), default).when(blocked.contains(rule), BLOCK).otherwise(ALLOW)
-            columns = {"host": address["host"], "path": address["path"], "rule": rule, "verdict": verdict}
-            return F.struct(*(column.alias(name) for name, column in columns.items()))
-
-        return let(_longest(F.filter(_keys(address, shapes), listed.contains)), with_verdict)
+    host, path = (F.regexp_extract(F.coalesce(url_col, F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
+    addresses = pages.select(
+        F.struct("*").alias("row"),
+        F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"),
+        path.alias("path"),
+    )
+    keys = F.array_distinct(F.transform(F.lit(shapes).cast("array<array<int>>"), key_of_shape))
+    all_rules = build_cascade(rules, addresses.select(F.explode(keys).alias("key")), pages.count() * len(shapes))
+    blocking_rules = build_cascade(rules.where(F.col("verdict") == BLOCK), rules, rules.count())
 
-    return F.inline_outer(F.array(let(_address(url_col), judged)))
+    longest = F.array_max(F.transform(F.filter(keys, lambda key: is_listed(all_rules, key)), ranked))["key"]
+    rule = F.col("rule")
+    verdict = F.when(rule.isNull(), default).when(is_listed(blocking_rules, rule), BLOCK).otherwise(ALLOW)
+    # Exploding a list of one keeps Spark from copying the search for the rule into a filter on the verdict.
+    return addresses.withColumn("rule", F.explode_outer(F.array(longest))).withColumn("verdict", verdict)
 
 
 def judge_urls(
@@ -88,16 +172,27 @@ def judge_urls(
     longer host, and one that is listed both ways blocks. The host is all between ``://`` and the path, A-Z
     lower-cased.
 
-    One cascade tells which of the corpus's host and path prefixes are rules, a second which rules block. The
-    pages are scanned for that and must not change meanwhile, but they are neither shuffled nor joined.
+    One cascade tells which of the corpus's keys are rules, a second which rules block. They are exact for these
+    pages only, which must not change until the result has been read.
 
     A URL that is null or has no ``://`` has an empty host and path, and gets the default. Each row is judged
-    alone, however long its URL and whatever its id. Other columns are ignored; no rows give no rows.
+    alone, however long its URL, also a repeated one. Other columns are ignored; no rows give no rows.
     """
-    return pages.select(named(id_col).alias("page_id"), _judgement(pages, rules, default, url_col))
+    urls = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"))
+    return _judge(urls, rules, default, "url").select("row.page_id", "host", "path", "rule", "verdict")
 
 
 def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = ALLOW, url_col: str = "url") -> DataFrame:
     """The rows that ``judge_urls`` allows, with all their columns unchanged."""
-    judged = pages.select(F.struct("*").alias("row"), _judgement(pages, rules, default, url_col))
-    return judged.filter(F.col("verdict") == ALLOW).select("row.*")
+    return _judge(pages, rules, default, url_col).where(F.col("verdict") == ALLOW).select("row.*")
+
+
+def url_filter(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The rule and the verdict for each page under ``URL_RULES``; a page that no rule fits is allowed."""
+    pages = spark.read.parquet(f"{input_dir}/pages.parquet")
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    verdicts = judge_urls(pages, spark.tvf.inline(listed).toDF("verdict", "host", "path"))
+    if output_dir is None:
+        return verdicts
+    verdicts.write.parquet(f"{output_dir}/url_verdicts")
+    return spark.read.parquet(f"{output_dir}/url_verdicts")

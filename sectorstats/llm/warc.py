@@ -1,27 +1,48 @@
-"""Web archives as seekable Zstandard bundles of WARC records, with an index from record ids to places."""
+"""Web archives as seekable Zstandard bundles of WARC 1.1 records.
 
+An archive is a folder with ``bundles/*.warc.zst`` and the Parquet table ``index``. A bundle is a row of independent
+frames of records, followed by a table of the frames' sizes. That table lies in a skippable frame, so any Zstandard
+tool can still decompress the file as a whole. The index maps each record's id to its bundle, its frame and its
+offset in the frame, so one record is read by decompressing one frame.
+
+The tasks write and read the bundles themselves, through PyArrow: on a shared disk, HDFS, S3 or GCS.
+"""
+
+import base64
 import hashlib
 import itertools
 import re
+import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from operator import itemgetter
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+import zstandard
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sectorstats.llm.columns import named, text_of
-from sectorstats.llm.groups import with_group_first
-from sectorstats.llm.seekable_zstd import SeekableReader, SeekableWriter
-from sectorstats.llm.warc_record import format_record, parse_record
-from sectorstats.session import shuffle_partitions
-from sectorstats.storage import SavedTable, materialized, scratch_scope
-from sectorstats.storage.folders import Folder
+from sectorstats.skew import split_by_bloom_filter, with_group_aggregates
+from sectorstats.storage import Folder, work_folder
+
+RESPONSE, REVISIT = "response", "revisit"
+
+_BREAK = b"\r\n\r\n"
+_REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_NO_URL = "urn:x-page:no-url"
+_NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
+
+# The magic numbers and layouts of Zstandard's seekable format.
+_SKIPPABLE_MAGIC = 0x184D2A5E
+_SEEKABLE_MAGIC = 0x8F92EAB1
+_HEADER, _ENTRY, _FOOTER = "<II", "<II", "<IBI"
+_ENTRY_BYTES, _FOOTER_BYTES = struct.calcsize(_ENTRY), struct.calcsize(_FOOTER)
 
 _INDEX = pa.schema(
     {
@@ -48,6 +69,9 @@ _RECORDS = pa.schema(
 )
 _ROWS_AT_ONCE = 256
 
+# Neighbouring frames are read by one task, which then opens their bundle once.
+_FRAMES_PER_READ = 16
+
 
 @dataclass(frozen=True)
 class Bundling:
@@ -61,7 +85,138 @@ class Bundling:
     min_revisit_bytes: int = 0
 
 
+# Records
+
+
+def _payload_digest(payload: bytes) -> str:
+    return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
+def _target_uri(url: str | None) -> str:
+    return _NO_URL if url is None else _NOT_IN_URI.sub(lambda match: quote(match[0]), url)
+
+
+def _record_id(page: dict, digest: str) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page["page_id"]} {_target_uri(page["url"])} {digest}').urn}>"
+
+
+def _head(first_line: str, fields: dict) -> bytes:
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    return "\r\n".join([first_line, *lines]).encode() + _BREAK
+
+
+def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
+    head, _, rest = message.partition(_BREAK)
+    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest
+
+
+def format_record(page: dict, payload: bytes, original: dict | None, captured_at: str) -> tuple[str, bytes]:
+    """The id and the bytes of a page's record: a revisit of the ``original`` page if there is one.
+
+    A page is its ``page_id`` and ``url``. Record ids follow from these and the payload, so that a revisit can
+    name a response that another task writes.
+    """
+    digest = _payload_digest(payload)
+    http_head = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    block = http_head if original else http_head + payload
+    fields = {
+        "WARC-Type": REVISIT if original else RESPONSE,
+        "WARC-Record-ID": _record_id(page, digest),
+        "WARC-Date": captured_at,
+        "WARC-Target-URI": _target_uri(page["url"]),
+        "WARC-Page-ID": page["page_id"],
+        "WARC-Payload-Digest": digest,
+    }
+    if original:
+        fields |= {
+            "WARC-Profile": _REVISIT_PROFILE,
+            "WARC-Refers-To": _record_id(original, digest),
+            "WARC-Refers-To-Date": captured_at,
+            "WARC-Refers-To-Target-URI": _target_uri(original["url"]),
+            "WARC-Refers-To-Page-ID": original["page_id"],
+        }
+    fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
+    return fields["WARC-Record-ID"], _head("WARC/1.1", fields) + block + _BREAK
+
+
+def parse_record(record: bytes) -> dict:
+    """What ``format_record`` wrote. A response whose payload doesn't match its digest is an error."""
+    fields, rest = _split_head(record)
+    http_fields, payload = _split_head(rest[: int(fields["Content-Length"])])
+    is_response = fields["WARC-Type"] == RESPONSE
+    if is_response and _payload_digest(payload) != fields["WARC-Payload-Digest"]:
+        raise ValueError(f"the payload of {fields['WARC-Record-ID']} doesn't match its digest")
+    page_id, refers_to = (fields.get(name) and int(fields[name]) for name in ("WARC-Page-ID", "WARC-Refers-To-Page-ID"))
+    return {
+        "record_id": fields["WARC-Record-ID"],
+        "page_id": page_id,
+        "url": None if fields["WARC-Target-URI"] == _NO_URL else fields["WARC-Target-URI"],
+        "record_type": fields["WARC-Type"],
+        "payload": payload if is_response else None,
+        "payload_bytes": len(payload) if is_response else int(http_fields["Content-Length"]),
+        "payload_digest": fields["WARC-Payload-Digest"],
+        "refers_to": refers_to,
+        "refers_to_record": fields.get("WARC-Refers-To"),
+    }
+
+
+# Bundles
+
+
+class SeekableWriter:
+    """Groups records into frames of at least ``frame_bytes``. A record never spans two frames."""
+
+    def __init__(self, sink: BinaryIO, frame_bytes: int):
+        self._sink = sink
+        self._frame_bytes = frame_bytes
+        self._compressor = zstandard.ZstdCompressor(write_checksum=True)
+        self._pending = bytearray()
+        self._entries: list[bytes] = []
+
+    def add(self, record: bytes) -> tuple[int, int]:
+        """Append a record; returns the number of its frame and its offset in the decompressed frame."""
+        place = len(self._entries), len(self._pending)
+        self._pending += record
+        if len(self._pending) >= self._frame_bytes:
+            self._end_frame()
+        return place
+
+    def _end_frame(self) -> None:
+        frame = self._compressor.compress(self._pending)
+        self._sink.write(frame)
+        self._entries.append(struct.pack(_ENTRY, len(frame), len(self._pending)))
+        self._pending.clear()
+
+    def finish(self) -> None:
+        """Write the last frame and the seek table."""
+        if self._pending:
+            self._end_frame()
+        table = b"".join(self._entries) + struct.pack(_FOOTER, len(self._entries), 0, _SEEKABLE_MAGIC)
+        self._sink.write(struct.pack(_HEADER, _SKIPPABLE_MAGIC, len(table)) + table)
+
+
+class SeekableReader:
+    """Reads single frames of a file that ``SeekableWriter`` wrote, each by one ranged read."""
+
+    def __init__(self, source: pa.NativeFile):
+        self._source = source
+        self._decompressor = zstandard.ZstdDecompressor()
+        table_end = source.size() - _FOOTER_BYTES
+        footer = source.read_at(_FOOTER_BYTES, table_end) if table_end >= 0 else bytes(_FOOTER_BYTES)
+        n_frames, flags, magic = struct.unpack(_FOOTER, footer)
+        if magic != _SEEKABLE_MAGIC or flags:
+            raise ValueError("the file doesn't end in a plain seek table")
+        table = source.read_at(n_frames * _ENTRY_BYTES, table_end - n_frames * _ENTRY_BYTES)
+        self._starts = list(itertools.accumulate((size for size, _ in struct.iter_unpack(_ENTRY, table)), initial=0))
+
+    def frame(self, number: int) -> bytes:
+        """The decompressed frame, verified by its checksum."""
+        start, end = self._starts[number : number + 2]
+        return self._decompressor.decompress(self._source.read_at(end - start, start))
+
+
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system for one of Hadoop's addresses, which name S3 in several ways."""
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
@@ -111,72 +266,89 @@ def _read_places(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.Rec
                 yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
 
+# Archives
+
+
 def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
-    """Add the ``original`` page whose response a page revisits, or null. Only digests are grouped."""
-    keyed = captures.withColumn("sha256", F.unhex(F.sha2("payload", 256)))
-    eligible = keyed.filter(F.col("page.page_id").isNotNull() & (F.length("payload") >= min_bytes))
-    grouped = with_group_first(materialized(eligible.select("page", "sha256")), ["sha256"], "page")
-    revisits = grouped.filter("page != group_first").selectExpr("page", "sha256", "group_first AS original")
-    return keyed.join(materialized(revisits.distinct()), ["page", "sha256"], "left").drop("sha256")
+    """Add the ``original`` page whose response a page revisits, or null.
+
+    Only digests are grouped, and only the payloads of pages that are likely to be revisits are shuffled.
+    """
+    digest = F.unhex(F.sha2("payload", 256)).alias("sha256")
+    digests = captures.where(F.col("page.page_id").isNotNull() & (F.length("payload") >= min_bytes)).select(
+        "page", digest
+    )
+    revisits = (
+        with_group_aggregates(digests, ["sha256"], original=F.min("page"))
+        .where(F.col("page") != F.col("original"))
+        .distinct()
+        .checkpoint()
+    )
+    suspects, responses = split_by_bloom_filter(captures, revisits, "page")
+    resolved = suspects.select("*", digest).join(revisits, ["page", "sha256"], "left").drop("sha256")
+    return resolved.unionByName(responses, allowMissingColumns=True)
+
 
+def write_archive(
+    pages: DataFrame,
+    path: str,
+    bundling: Bundling = Bundling(),
+    captured_at: datetime | None = None,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    html_col: str = "html",
+) -> None:
+    """Write a new archive with a record for each row, dated ``captured_at`` or else now.
 
-class WebArchive:
-    """A folder with ``bundles/*.warc.zst`` and the saved table ``index``, which says what the archive holds.
+    The payload is the HTML in UTF-8. Of equal payloads, that with the smallest integer id (then URL) is a
+    response and the others revisit it. The archive is complete once its index is; bundles that a failed attempt
+    left behind aren't indexed. An archive that exists already is an error.
 
-    The tasks write and read the bundles themselves, through PyArrow: on a shared disk, HDFS, S3 or GCS.
+    A null page has an empty payload, and a long one makes a long frame. Spaces and control characters in
+    URLs are percent-encoded; a null URL reads back as null. A row without an id is always a response.
+    Repeated rows give equal records. Other columns are ignored; no rows give an empty archive.
     """
+    uri = Folder(pages.sparkSession, f"{path}/bundles").uri()
+    date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+
+    def write_bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = _rows(batches)
+        for first in rows:
+            yield _write_bundle(itertools.chain([first], rows), uri, bundling, date)
+
+    page = F.struct(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"))
+    captures = pages.select(page.alias("page"), F.coalesce(html_col, F.lit("")).cast("binary").alias("payload"))
+    index = _with_originals(captures, bundling.min_revisit_bytes).mapInArrow(write_bundles, from_arrow_schema(_INDEX))
+    index.write.parquet(f"{path}/index")
+
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._index = SavedTable(spark, f"{path}/index")
-        self._bundles_uri = Folder(spark, f"{path}/bundles").uri()
-
-    def write(
-        self,
-        pages: DataFrame,
-        bundling: Bundling = Bundling(),
-        captured_at: datetime | None = None,
-        id_col: str = "page_id",
-        url_col: str = "url",
-        html_col: str = "html",
-    ) -> None:
-        """Replace the archive's content by a record for each row, dated ``captured_at`` or else now.
-
-        The payload is the HTML in UTF-8. Of equal payloads, that with the smallest integer id (then URL) is a
-        response and the others revisit it. Bundles of an earlier or a failed write stay, but aren't indexed.
-
-        A null page has an empty payload, and a long one makes a long frame. Spaces and control characters in
-        URLs are percent-encoded; a null URL reads back as null. A row without an id is always a response.
-        Repeated rows give equal records. Other columns are ignored; no rows give an empty archive.
-        """
-        uri = self._bundles_uri
-        date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-
-        def write_bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = _rows(batches)
-            for first in rows:
-                yield _write_bundle(itertools.chain([first], rows), uri, bundling, date)
-
-        page = F.struct(named(id_col).cast("long").alias("page_id"), named(url_col).cast("string").alias("url"))
-        captures = pages.select(page.alias("page"), text_of(html_col).cast("binary").alias("payload"))
-        with scratch_scope(self.spark):
-            resolved = _with_originals(captures, bundling.min_revisit_bytes)
-            self._index.save(resolved.mapInArrow(write_bundles, from_arrow_schema(_INDEX)))
-
-    def index(self) -> DataFrame:
-        """Per record: ``record_id``, ``page_id``, ``bundle``, ``frame``, and ``offset`` and ``length`` in the frame."""
-        return self._index.read()
-
-    def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """All records, or those named in a column ``record_id``; only their frames are read and decompressed.
-
-        A revisit has the size and digest of its payload, and ``refers_to_record`` for fetching the payload itself.
-        """
-        uri = self._bundles_uri
-        entries = self.index() if wanted is None else self.index().join(wanted, "record_id", "left_semi")
-        return (
-            entries.select("bundle", "frame", "offset", "length")
-            .repartition(shuffle_partitions(self.spark), "bundle", "frame")
-            .sortWithinPartitions("bundle", "frame", "offset")
-            .mapInArrow(lambda batches: _read_places(batches, uri), from_arrow_schema(_RECORDS))
-        )
+def read_archive(spark: SparkSession, path: str, wanted: DataFrame | None = None) -> DataFrame:
+    """All records, or those named in a column ``record_id``; only their frames are read and decompressed.
+
+    A revisit has the size and digest of its payload, and ``refers_to_record`` for fetching the payload itself.
+    """
+    uri = Folder(spark, f"{path}/bundles").uri()
+    entries = spark.read.parquet(f"{path}/index")
+    if wanted is not None:
+        entries = entries.join(wanted, "record_id", "left_semi")
+    # The entries are tiny beside the records that they stand for, so their size must not decide the tasks.
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        entries.select("bundle", "frame", "offset", "length")
+        .repartition(n_tasks, "bundle", F.floor(F.col("frame") / _FRAMES_PER_READ))
+        .sortWithinPartitions("bundle", "frame", "offset")
+        .mapInArrow(lambda batches: _read_places(batches, uri), from_arrow_schema(_RECORDS))
+    )
+
+
+def warc_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages as ``web_archive``, and describe each record as it is read back from the bundles.
+
+    Without an ``output_dir``, the archive is written under ``spark.checkpoint.dir``.
+    """
+    archive = f"{output_dir or work_folder(spark, 'output')}/web_archive"
+    write_archive(spark.read.parquet(f"{input_dir}/pages.parquet"), archive)
+    bare_digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")
+    return read_archive(spark, archive).select(
+        "page_id", "payload_bytes", bare_digest, "record_type", "refers_to", "record_id"
+    )
