@@ -1,18 +1,20 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py --input IN --output OUT``.
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All but the
-last return the documents' own columns, whatever further ones they have. No rows give no rows, and long texts
-are worked on whole.
+last return the documents' own columns, whatever further ones they have and whatever those are called. No rows
+give no rows, and long texts are worked on whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorstats.llm.exact_dedup import drop_copies
-from sectorstats.llm.jobs import SOURCE_WEIGHTS, packing_report, read_documents
-from sectorstats.llm.mixing import cycled_weights, mix_documents
+from sectorstats.llm.mixing import SOURCE_WEIGHTS, mix_documents
 from sectorstats.llm.near_dedup import drop_near_copies
+from sectorstats.llm.packing import pack_documents
 from sectorstats.llm.quality import drop_low_quality
-from sectorstats.storage import output_folder, scratch_scope
+from sectorstats.storage import work_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,14 +23,17 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of texts that are equal but for white space. Null is empty."""
+    """Keep one row, that with the smallest id, of texts that are equal but for white space.
+
+    A null text is empty, a null id comes last, and of repeated rows one stays.
+    """
     return drop_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of texts whose five-word shingles are linked at 0.8 or more.
 
-    Rows without words or without an id are linked with nothing, and stay.
+    Rows without words or without an id are linked with nothing. Of rows with the same id, one stays.
     """
     return drop_near_copies(docs)
 
@@ -36,14 +41,14 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw whole documents, none more than twice, so that the sources reach their weights.
 
-    Null is a source of its own, texts without words are never drawn, and repeated rows are one document.
+    Null is a source of its own, texts without words are never drawn, and repeated rows each count.
     """
-    return mix_documents(docs, cycled_weights(docs, SOURCE_WEIGHTS))
+    return mix_documents(docs, SOURCE_WEIGHTS).select("document.*")
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, so a document twice if the mix drew it twice. A null text is empty."""
-    return packing_report(docs)
+    """Tokenize and pack every row, so a document twice if the mix drew it twice. A null text is empty."""
+    return pack_documents(docs)
 
 
 STAGES = [
@@ -56,10 +61,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, saving each one's result under its name, and return the last."""
-    output = output_folder(spark, output_dir)
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to ``documents``, write each one's result under its name, and return the last.
+
+    Without an ``output_dir``, the results are written under ``spark.checkpoint.dir``.
+    """
+    output_dir = output_dir or work_folder(spark, "corpus")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            docs = output.table(name).save(stage(spark, docs, sf_dir))
+        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
+        docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack documents.")
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    session = SparkSession.builder.appName("corpus_pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    run(session, options.input, options.output)
