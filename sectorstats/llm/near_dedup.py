@@ -35,6 +35,9 @@ _TEXT_BYTES_AT_ONCE = 4 * 2**20
 _SHINGLES_PER_HASHING = 512
 _SHINGLES_PER_PRODUCT = 16_384
 
+# The number of counters for the shingles of crowded documents. It bounds what is collected and broadcast.
+_COUNTERS = 2**20
+
 # How many standard errors the agreement of two signatures may fall short of the threshold.
 _STANDARD_ERRORS = 6
 
@@ -141,16 +144,16 @@ def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFrame:
-    """``doc_id`` and the array of ``shingles`` for the wanted ids, made from their texts a second time."""
+    """For each wanted ``doc_id``: whether it is ``crowded``, and its ``shingles``, made from its text again."""
 
     def shingle_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             signed = [hashes.view(np.int64) for hashes in _shingle_sets(batch["text"], minhash.words)]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.array(signed, pa.list_(pa.int64()))})
+            yield batch.drop_columns("text").append_column("shingles", pa.array(signed, pa.list_(pa.int64())))
 
     probably_wanted, _ = split_by_bloom_filter(texts, wanted, "doc_id")
-    chosen = probably_wanted.join(wanted, "doc_id", "left_semi").distinct()
-    return chosen.mapInArrow(shingle_batches, "doc_id long, shingles array<long>")
+    chosen = probably_wanted.join(wanted.groupBy("doc_id").agg(F.max("crowded").alias("crowded")), "doc_id").distinct()
+    return chosen.mapInArrow(shingle_batches, "doc_id long, crowded boolean, shingles array<long>")
 
 
 # Step 2: banding and signature verification
@@ -168,7 +171,7 @@ def _smallest_reachable(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
 
 
 def _fill_buckets(signatures: DataFrame, minhash: MinHash) -> tuple[DataFrame, DataFrame]:
-    """The distinct lists of ``members`` of the small shared buckets, and each ``doc_id`` in a crowded bucket."""
+    """The distinct lists of ``members`` of the small shared buckets, and each ``doc_id`` that is ``crowded``."""
     width = minhash.rows * _MINIMUM.itemsize
     minima_of_band = F.substring("signature", F.col("band") * width + 1, width)
     bands = signatures.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1)))).select(
@@ -188,7 +191,8 @@ def _fill_buckets(signatures: DataFrame, minhash: MinHash) -> tuple[DataFrame, D
     probably_crowded, _ = split_by_bloom_filter(bands, crowded_buckets, "bucket")
     entries, crowded_buckets = salt_hot_keys(probably_crowded, crowded_buckets, ["bucket"])
     crowded = entries.join(crowded_buckets, ["bucket", "_salt"], "left_semi").select("doc_id").distinct()
-    return buckets.where(~is_crowded).select("members").distinct(), crowded.checkpoint()
+    small_buckets = buckets.where(~is_crowded).select("members").distinct()
+    return small_buckets, crowded.withColumn("crowded", F.lit(True)).checkpoint()
 
 
 def _anchors_by_signature(buckets: DataFrame, signatures: DataFrame, crowded: DataFrame, minhash: MinHash) -> DataFrame:
@@ -205,7 +209,7 @@ def _anchors_by_signature(buckets: DataFrame, signatures: DataFrame, crowded: Da
         has_partner = (anchors[:, None] == anchors).sum(axis=1) > 1
         return pa.table({"anchor": anchors, "doc_id": ids, "n_shingles": bucket["n_shingles"]}).filter(has_partner)
 
-    marked = signatures.join(crowded.withColumn("crowded", F.lit(True)), "doc_id", "left").fillna({"crowded": False})
+    marked = signatures.join(crowded, "doc_id", "left").fillna({"crowded": False})
     return (
         buckets.select(F.xxhash64("members").alias("bucket"), F.explode("members").alias("doc_id"))
         .join(marked, "doc_id")
@@ -217,36 +221,57 @@ def _anchors_by_signature(buckets: DataFrame, signatures: DataFrame, crowded: Da
 # Step 3: crowded buckets
 
 
+def _count_shingles(sets: DataFrame) -> np.ndarray:
+    """How often the shingles of these sets occur, summed by hash in a table of fixed size."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_COUNTERS, np.int64)
+        for batch in batches:
+            np.add.at(counts, batch["shingles"].flatten().to_numpy() % _COUNTERS, 1)
+        slots = np.flatnonzero(counts)
+        yield pa.record_batch({"slot": slots, "n": counts[slots]})
+
+    per_task = sets.select("shingles").mapInArrow(count, "slot long, n long")
+    totals = per_task.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(totals["slot"], totals["n"], _COUNTERS).astype(np.float32)
+
+
 def _anchors_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """Anchors such that any two of these sets that reach the threshold have one in common.
 
-    This is prefix filtering with a bound by position (Xiao et al., 2008), which is exact. Order all shingles from
-    rare to common. If a shingle is the first that two sets share, they share at most the ones from there on, and
-    the other set is no smaller than the shingle's smallest holder. Only the few shingles at which that still
-    allows a link give an anchor: their first holder. Documents that merely share a passage get none.
+    This is prefix filtering with a bound by position (Xiao et al., 2008). Put all shingles into one order. If a
+    shingle is the first that two sets share, they share at most the ones from there on, and the other set is no
+    smaller than the shingle's smallest holder. Only the few shingles at which that still allows a link are
+    shuffled, and give an anchor: their first holder. That is exact for any order. Rough counts put the rare
+    shingles first, so that documents which merely share a passage get no common anchor.
 
-    ``typicality`` is the mean number of documents that share a shingle of the document.
+    ``typicality`` is the mean count of a document's shingles.
     """
-    postings = sets.withColumns({"set_hash": F.hash("shingles"), "n_shingles": F.size("shingles")}).select(
-        "doc_id", "set_hash", "n_shingles", F.explode("shingles").alias("shingle")
-    )
-    holders = {"n_holders": F.count("*"), "first_holder": F.min("doc_id"), "least_size": F.min("n_shingles")}
-    by_rarity = F.sort_array(F.collect_list(F.struct("n_holders", "shingle", "first_holder", "least_size")))
-    documents = (
+    counts = _count_shingles(sets)
+
+    def rarest_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rarest, typicality = [], []
+            for found in batch["shingles"]:
+                shingles = found.values.to_numpy()
+                frequency = counts[shingles % _COUNTERS]
+                n_spare = len(shingles) * (100 - percent) // 100
+                rarest.append(shingles[np.lexsort((shingles, frequency))[: n_spare + 1]])
+                typicality.append(float(frequency.mean()))
+            columns = [batch["doc_id"], batch["shingles"].value_lengths(), typicality, rarest]
+            yield pa.record_batch(columns, ["doc_id", "n_shingles", "typicality", "rarest"])
+
+    described = sets.mapInArrow(rarest_shingles, "doc_id long, n_shingles int, typicality double, rarest array<long>")
+    postings = described.select("doc_id", "n_shingles", "typicality", F.posexplode("rarest").alias("place", "shingle"))
+    holders = {"anchor": F.min("doc_id"), "n_holders": F.count("*"), "least_size": F.min("n_shingles")}
+    most_in_common = (F.col("n_shingles") - F.col("place")).cast("long")
+    least_union = F.col("n_shingles") + F.greatest(F.col("least_size") - most_in_common, F.lit(0))
+    return (
         with_group_aggregates(postings, ["shingle"], **holders)
-        .where(F.col("n_holders") > 1)
-        .groupBy("doc_id", "set_hash", "n_shingles")
-        .agg(by_rarity.alias("shared"), (F.sum("n_holders") / F.col("n_shingles")).alias("typicality"))
+        .where((F.col("n_holders") > 1) & (100 * most_in_common >= percent * least_union))
+        .select("anchor", "doc_id", "n_shingles", "typicality")
     )
 
-    def allows_link(shingle: Column, place: Column) -> Column:
-        most_in_common = (F.size("shared") - place).cast("long")
-        least_union = F.col("n_shingles") + F.greatest(shingle["least_size"] - most_in_common, F.lit(0))
-        return 100 * most_in_common >= percent * least_union
-
-    anchors = F.array_distinct(F.filter("shared", allows_link)["first_holder"])
-    return documents.select(F.explode(anchors).alias("anchor"), "doc_id", "n_shingles", "typicality")
-
 
 # Step 4: confirmation on the full sets
 
@@ -393,10 +418,11 @@ def find_near_copies(
 
         small_buckets, crowded = _fill_buckets(signatures, minhash)
         verified = _anchors_by_signature(small_buckets, signatures, crowded, minhash).checkpoint()
-        _full_sets(texts, verified.select(doc_id).union(crowded), minhash).write.parquet(f"{scratch}/sets")
+        wanted = verified.select(doc_id, F.lit(False).alias("crowded")).union(crowded)
+        _full_sets(texts, wanted, minhash).write.parquet(f"{scratch}/sets")
         sets = spark.read.parquet(f"{scratch}/sets")
 
-        in_crowds = _anchors_by_rare_shingles(sets.join(crowded, "doc_id", "left_semi"), minhash.percent)
+        in_crowds = _anchors_by_rare_shingles(sets.where(F.col("crowded")), minhash.percent)
         candidates = in_crowds.unionByName(verified, allowMissingColumns=True)
         components = connected_components(_confirmed_links(candidates, sets, minhash).unionByName(equal_sets))
         return (
