@@ -7,6 +7,7 @@ and the fullest closes when a new one is needed. Nothing is shuffled.
 
 import json
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sectorstats.storage import ensure_checkpoint_dir
 
@@ -27,9 +29,7 @@ TOKEN_ID = np.dtype("<u4")
 # A sequence's id is its task's number in the high bits and a count in these low ones.
 _COUNT_BITS = 36
 
-# The arrays of a text's words and tokens take about twenty times its bytes.
-_TEXT_BYTES_AT_ONCE = 4 * 2**20
-
+_WORDS_PER_RUN = 128
 _IDS = pa.large_list(pa.uint32())
 
 # The bytes with which a white-space character can begin in UTF-8, and the control characters.
@@ -53,29 +53,34 @@ class Packing:
 
 
 def _splits_before_words(definition: dict) -> bool:
-    """Whether a token always begins at the space before a word, whatever stands before that space."""
-    splitter = definition["pre_tokenizer"] or {}
-    added = definition["added_tokens"]
+    """Whether the tokens spell out a text's bytes, and one always begins at the space before a word."""
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        and not splitter["add_prefix_space"]
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and all(re.fullmatch("[!-~]+", token["content"]) and not token["lstrip"] | token["rstrip"] for token in added)
     )
 
 
-def _cut_before_words(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
-    """The same bytes cut at the space before each word, and the bounds of each text among those pieces."""
-    _, offset_buffer, data = texts.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    first = offsets[0]
-    content = np.frombuffer(data, np.uint8)[first : offsets[-1]]
-    is_cut = np.zeros(len(content) + 1, bool)
-    spaces = np.flatnonzero(content[:-1] == ord(" "))
-    is_cut[spaces[~_MAY_BEGIN_SPACE[content[spaces + 1]]]] = True
-    is_cut[offsets - first] = True
-    cuts = np.flatnonzero(is_cut) + first
-    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), np.searchsorted(cuts, offsets)
+def _bounds_and_word_starts(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the texts begin and end in the array's bytes, and for each byte whether it is the space before a word."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    content = np.frombuffer(data, np.uint8)[: bounds[-1]]
+    spaces = np.flatnonzero(content[bounds[0] : -1] == ord(" ")) + bounds[0]
+    starts_word = np.zeros(len(content) + 1, bool)
+    starts_word[spaces[~_MAY_BEGIN_SPACE[content[spaces + 1]]]] = True
+    starts_word[bounds - 1] = False
+    return bounds, starts_word
+
+
+def _cut_at(texts: pa.LargeStringArray, bounds: np.ndarray) -> pa.LargeStringArray:
+    """The same bytes as other texts, without copying them."""
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), texts.buffers()[2])
 
 
 class CachedTokenizer:
@@ -85,35 +90,50 @@ class CachedTokenizer:
     remembered and copied. Any other tokenizer gets the texts whole.
     """
 
-    def __init__(self, definition: str, cache_bytes: int = 16 * 2**20):
+    def __init__(self, definition: str, cache_bytes: int = 4 * 2**20):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_before_words(json.loads(definition))
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._cache_bytes = cache_bytes
-        self._forget()
-
-    def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
-    def _ids_of(self, words: pa.LargeStringArray) -> pa.LargeListArray:
-        if self._words.nbytes > self._cache_bytes:
-            self._forget()
+    def _tokenize(self, texts: pa.LargeStringArray) -> pa.LargeListArray:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([encoding.ids for (encoding,) in encodings], _IDS)
+
+    def _tokenize_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        """A call per word is slow. So runs of words are tokenized together, and parted by their tokens' lengths."""
+        bounds, starts_word = _bounds_and_word_starts(words)
+        begins_run = ~starts_word[bounds] | (np.arange(len(bounds)) % _WORDS_PER_RUN == 0)
+        ids = self._tokenize(_cut_at(words, bounds[begins_run])).values
+        token_bounds = np.cumsum(np.concatenate([bounds[:1], self._token_bytes[ids.to_numpy()]]))
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_bounds, bounds), ids)
+
+    def _look_up(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        """The ids of each word. The cache keeps the words that came first, among which are the frequent ones."""
         n_known = len(self._words)
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        encodings = self._tokenizer.encode_batch_fast(coded.dictionary[n_known:].to_pylist(), add_special_tokens=False)
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, pa.array([encoding.ids for encoding in encodings], _IDS)])
-        return self._ids.take(coded.indices[n_known:])
+        ids = pa.concat_arrays([self._ids, self._tokenize_words(coded.dictionary[n_known:])])
+        if coded.dictionary.nbytes <= self._cache_bytes:
+            self._words, self._ids = coded.dictionary, ids
+        return ids.take(coded.indices[n_known:])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the non-null texts in a row, and the ``len(texts) + 1`` bounds between them."""
         texts = texts.cast(pa.large_string())
-        words, bounds = _cut_before_words(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
-        ids = self._ids_of(words)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
+        if not self._by_word:
+            ids = self._tokenize(texts)
+            return ids.values.to_numpy(), ids.offsets.to_numpy()
+        bounds, is_cut = _bounds_and_word_starts(texts)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        ids = self._look_up(_cut_at(texts, cuts))
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
 
 # Packing
@@ -171,21 +191,11 @@ def _cut(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
     return document, piece, start, end - start
 
 
-def _small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices that hold a few megabytes of text, and one text more."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy()
-        slice_of_row = (np.cumsum(sizes) - sizes) // _TEXT_BYTES_AT_ONCE
-        _, starts, lengths = np.unique(slice_of_row, return_index=True, return_counts=True)
-        for start, length in zip(starts, lengths):
-            yield batch.slice(start, length)
-
-
 def _pack_partition(
     batches: Iterable[pa.RecordBatch], tokenizer: CachedTokenizer, packing: Packing
 ) -> Iterator[pa.RecordBatch]:
     bins = OpenBins(packing.sequence_length, packing.open_sequences)
-    for batch in _small_batches(batches):
+    for batch in batches:
         ids, bounds = tokenizer.encode(batch["text"])
         ids = np.insert(ids, bounds[1:], packing.end_id).astype(TOKEN_ID, copy=False)
         document, piece, start, length = _cut(np.diff(bounds) + 1, packing.sequence_length)
@@ -208,6 +218,7 @@ def _pack_partition(
                 "offset": places[:, 1],
             }
         )
+    pa.default_memory_pool().release_unused()
 
 
 def pack_documents(
@@ -235,6 +246,8 @@ def pack_documents(
     if tokenizer_path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
     definition = Path(tokenizer_path or f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}").read_text(encoding="utf-8")
+    # The arrays of a batch's words and tokens take about twenty times the bytes of its texts.
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
     texts = docs.select(
         F.col(id_col).alias("doc_id"),
         F.coalesce(text_col, F.lit("")).alias("text"),
