@@ -1,17 +1,15 @@
 """Joins of rows that have not been aggregated, so that one key may hold a large part of them.
 
-Adaptive execution alone is not enough here. It leaves a hot key whole if the other side was just
-aggregated by that key or the result is about to be, and it judges by compressed bytes, of which a
-flood of equal rows has few.
+A lookup whose size allows it is broadcast. With any other, the hot keys are salted.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import broadcast, expr
+from pyspark.sql import functions as F
 
-from sectorstats.functions import identifier
-from sectorstats.session import estimated_bytes, shuffle_partitions
+from sectorstats.session import estimated_bytes
+from sectorstats.skew import salt_hot_keys
 from sectorstats.storage import materialized
 
 # Code lists and the like are broadcast even where automatic broadcasts are turned off.
@@ -20,13 +18,6 @@ _ALWAYS_SMALL_BYTES = 64 * 1024
 # The limit is meant for compressed files; the plain rows of a lookup may be this many times larger.
 _USUAL_COMPRESSION = 8
 
-# Keys are counted in hash slots, so that the counts are few however many keys there are.
-_SLOTS_PER_TASK = 32
-
-# Salts are hashed to tasks, so it takes several per task's worth of rows to load the tasks evenly.
-_SALTS_PER_TASK = 8
-_MIN_ROWS_PER_SALT = 16
-
 
 def _sized_up(lookup: DataFrame) -> tuple[DataFrame, bool]:
     """The lookup, and whether it may be broadcast under ``spark.sql.autoBroadcastJoinThreshold``.
@@ -41,64 +32,37 @@ def _sized_up(lookup: DataFrame) -> tuple[DataFrame, bool]:
     written = materialized(lookup)
     if estimated_bytes(written) > limit:
         return written, False
-    (plain_bytes,) = written.selectExpr("coalesce(sum(octet_length(string(struct(*)))), 0)").first()
-    return written, plain_bytes <= limit * _USUAL_COMPRESSION
-
-
-def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> str | None:
-    """An expression of the key for the number of salts that it needs; None if no key is hot.
-
-    A key is hot from half a task's fair share of the rows on, and gets salts in proportion to its rows.
-    """
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    key = ", ".join(f"string({identifier(column)})" for column in on)
-    slot = f"pmod(xxhash64({key}), {_SLOTS_PER_TASK * n_tasks})"
-    counts = dict(rows.groupBy(expr(slot)).count().collect())
-    rows_per_salt = max(sum(counts.values()) // (n_tasks * _SALTS_PER_TASK), _MIN_ROWS_PER_SALT)
-    salts = {number: count // rows_per_salt for number, count in sorted(counts.items())}
-    hot = {number: n_salts for number, n_salts in salts.items() if 2 * n_salts >= _SALTS_PER_TASK}
-    if not hot:
-        return None
-    by_slot = ", ".join(f"{number}L, {n_salts}" for number, n_salts in hot.items())
-    return f"if({slot} IN ({', '.join(map(str, hot))}), map({by_slot})[{slot}], 1)"
-
-
-def _salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides, and the columns to join them on, with hot rows salted and their lookup rows repeated.
-
-    A row's salt doesn't depend on the order of the rows, so a task that is run again sends each row the
-    same way. Equal rows of one input partition therefore stay together, but one task has held them before.
-    """
-    n_salts = _salts_per_key(rows, on)
-    if n_salts is None:
-        return rows, lookup, list(on)
-    salted = rows.selectExpr("*", f"pmod(hash(*, spark_partition_id()), {n_salts}) AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
-    return salted, repeated, [*on, "_salt"]
+    (plain_bytes,) = written.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+    return written, (plain_bytes or 0) <= limit * _USUAL_COMPRESSION
 
 
-def _evened_out(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Like ``_salted``, but a small lookup is broadcast instead, which saves the pass over the rows."""
+def _evened_out(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], read_once: bool = False
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides, broadcast or salted, and the columns to join them on."""
     lookup, is_small = _sized_up(lookup)
-    return (rows, broadcast(lookup), list(on)) if is_small else _salted(rows, lookup, on)
+    if is_small:
+        return rows, F.broadcast(lookup), list(on)
+    return *salt_hot_keys(materialized(rows) if read_once else rows, lookup, on), [*on, "_salt"]
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """``lookup_join`` for a lookup that is not worth measuring. The rows' keys are read twice."""
-    rows, lookup, on = _salted(rows, lookup, on)
-    return rows.join(lookup, on, how).drop("_salt")
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", read_once: bool = False
+) -> DataFrame:
+    """``rows.join(lookup, on, how)`` for an inner or any left join, safe against hot keys among the rows.
 
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """``rows.join(lookup, on, how)`` for an inner or any left join, safe against hot keys among the rows."""
-    rows, lookup, on = _evened_out(rows, lookup, on)
+    Finding the hot keys takes a pass over the rows. With ``read_once`` they are written first, which pays
+    if they are a small part of a large table or costly to make.
+    """
+    rows, lookup, on = _evened_out(rows, lookup, on, read_once)
     return rows.join(lookup, on, how).drop("_salt")
 
 
 def _filter_by(cells: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     cells, others, on = _evened_out(cells, others.select(*on).distinct(), on)
-    same = " AND ".join(f"cell.{column} {'<=>' if column == 'nace_r2' else '='} other.{column}" for column in on)
-    return cells.alias("cell").join(others.alias("other"), expr(same), how).drop("_salt")
+    sides = {name: (F.col(f"cell.{name}"), F.col(f"other.{name}")) for name in on}
+    same = [own.eqNullSafe(other) if name == "nace_r2" else own == other for name, (own, other) in sides.items()]
+    return cells.alias("cell").join(others.alias("other"), same, how).drop("_salt")
 
 
 def matching(cells: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:

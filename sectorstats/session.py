@@ -54,11 +54,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int
     return [future.result() for future in futures]
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is dealt to."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate, made without running anything: mostly the size of the compressed files behind the rows."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
