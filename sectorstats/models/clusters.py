@@ -1,123 +1,176 @@
 """Peer groups of areas by the sector mix of their employment (k-means).
 
-Spark's own k-means seeds itself from whichever rows each partition holds, so its groups change with
-the file layout. Here the start is chosen from a fixed number of mixes picked by their hash, and
-Lloyd's passes over all areas are plain aggregations, so the same input gives the same groups.
+Spark's own k-means seeds itself from whichever rows each partition holds, so its groups change with the file
+layout. Here all randomness comes from a hash of the mix, so the same input gives the same groups. Many starts are
+seeded and fitted side by side. Each pass reads every area, and returns only a few numbers per start.
 """
 
+import sys
+from collections.abc import Iterable, Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import desc, expr
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sectorstats.codes import DETAILED_SECTORS
-from sectorstats.functions import double, quote
 from sectorstats.indicators.sector_figures import ALL_EMPLOYED
 from sectorstats.operators.slicing import yearly_values
-
-_SEED_MIXES = 512
-_SEED_TRIES = 30
-_SEED_PASSES = 15
-_MAX_PASSES = 100
-# The fit ends when no more than this share of the areas is nearer to another group's mean than to its own.
-_SETTLED = 0.02
+from sectorstats.storage import scratch_table
+
+# The code of the passes travels with its tasks, so the executors don't need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_STARTS = 24
+_CANDIDATES = 3
+_MAX_PASSES = 300
+# A start goes on while a pass lowers its cost by this share.
+_LEAST_GAIN = 1e-3
+# The cheapest one also goes on while a pass moves more than this share of the areas.
+_MOST_MOVED = 0.02
 # Shares are rounded to this many decimals, which hides the order of distributed sums.
 _DECIMALS = 12
 
 
 def latest_mixes(cells: DataFrame) -> DataFrame:
     """Per area its latest ``year`` with employment, and ``mix``: each sector's share of it."""
-    persons = ", ".join(f"sum(if(nace_r2 = {quote(sector)}, obs_value, 0D))" for sector in DETAILED_SECTORS)
-    mix = f"transform(latest.persons, part -> round(part / latest.total, {_DECIMALS}))"
+    value = F.col("obs_value")
+    persons = F.array(*(F.sum(F.when(F.col("nace_r2") == sector, value).otherwise(0.0)) for sector in DETAILED_SECTORS))
+    mix = F.transform("latest.persons", lambda part: F.round(part / F.col("latest.total"), _DECIMALS))
     return (
         yearly_values(cells, ALL_EMPLOYED)
-        .filter("obs_value > 0")
+        .where(value > 0)
         .groupBy("geo", "year")
-        .agg(expr(f"array({persons}) AS persons"), expr("sum(obs_value) AS total"))
+        .agg(persons.alias("persons"), F.sum(value).alias("total"))
         .groupBy("geo")
-        .agg(expr("max(struct(year, persons, total)) AS latest"))
-        .selectExpr("geo", "latest.year", f"{mix} AS mix")
+        .agg(F.max(F.struct("year", "persons", "total")).alias("latest"))
+        .select("geo", "latest.year", mix.alias("mix"))
     )
 
 
-def _starting_centres(mixes: DataFrame, k: int) -> np.ndarray:
-    """The best of several k-means++ starts on a priority sample, in which a frequent mix keeps its weight."""
-    sample = (
-        mixes.groupBy("mix")
-        .count()
-        .selectExpr("*", f"count * {2**32}D / (pmod(xxhash64(mix), {2**32}) + 1) AS priority")
-        .orderBy(desc("priority"), "mix")
-        .take(_SEED_MIXES)
+def _points(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct mixes of a batch as the rows of a matrix, and the number of areas that have each."""
+    return batch["mix"].flatten().to_numpy().reshape(len(batch), -1), batch["count"].to_numpy()
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    differences = points[:, None] - centres
+    return np.einsum("pcs,pcs->pc", differences, differences)
+
+
+def _first_of_least(costs: np.ndarray) -> np.ndarray:
+    """Like ``argmin`` over the last axis, but costs that differ only by the order of their sums count as equal."""
+    return (costs <= costs.min(axis=-1, keepdims=True) * (1 + 1e-9)).argmax(axis=-1)
+
+
+def _draw_candidates(mixes: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """For each start a few mixes, drawn from all areas with odds of their squared distance to its centres.
+
+    Dividing the odds by exponential noise and taking the largest is such a draw, and needs no running sum.
+    """
+
+    def race(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, counts = _points(batch)
+            noise = batch["noise"].flatten().to_numpy().reshape(len(batch), _STARTS, _CANDIDATES)
+            gaps = [_squared_distances(points, own).min(axis=1) if len(own) else 1 for own in centres]
+            odds = np.stack([counts * gap for gap in gaps], axis=1)
+            scores = (odds[:, :, None] / noise).reshape(len(batch), -1)
+            winners = list(points[scores.argmax(axis=0)])
+            yield pa.record_batch({"draw": np.arange(len(winners)), "score": scores.max(axis=0), "mix": winners})
+
+    def exponential(draw: Column) -> Column:
+        return -F.log((F.pmod(F.xxhash64("mix", F.lit(centres.shape[1]), draw), F.lit(2**40)) + 0.5) / 2**40)
+
+    winners = (
+        mixes.withColumn("noise", F.transform(F.sequence(F.lit(1), F.lit(_STARTS * _CANDIDATES)), exponential))
+        .mapInArrow(race, "draw long, score double, mix array<double>")
+        .groupBy("draw")
+        .agg(F.max(F.struct("score", "mix"))["mix"].alias("mix"))
     )
-    points = np.array([row.mix for row in sample])
-    if len(points) <= k:
-        return points
-    threshold = sample[-1].priority if len(sample) == _SEED_MIXES else 0
-    weights = np.array([max(row["count"], threshold) for row in sample], dtype=float)
-    random = np.random.default_rng(0)
+    return np.array([row.mix for row in sorted(winners.collect())]).reshape(_STARTS, _CANDIDATES, -1)
+
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
+def _add_centre(mixes: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """A step of greedy k-means++: each start gets the candidate that leaves the least cost over all areas."""
+    candidates = _draw_candidates(mixes, centres)
 
-    def one_start() -> np.ndarray:
-        centres = points[[random.choice(len(points), p=weights / weights.sum())]]
-        while len(centres) < k:
-            odds = weights * distances(centres).min(axis=1)
-            centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-        for _ in range(_SEED_PASSES):
-            nearest = distances(centres).argmin(axis=1)
-            for group in np.unique(nearest):
-                centres[group] = np.average(points[nearest == group], axis=0, weights=weights[nearest == group])
-        return centres
+    def try_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        costs = np.zeros((_STARTS, _CANDIDATES))
+        for points, counts in map(_points, batches):
+            for start in range(_STARTS):
+                so_far = _squared_distances(points, centres[start]).min(axis=1, initial=np.inf, keepdims=True)
+                costs[start] += counts @ np.minimum(so_far, _squared_distances(points, candidates[start]))
+        yield pa.record_batch({"draw": np.arange(costs.size), "cost": costs.ravel()})
 
-    return min((one_start() for _ in range(_SEED_TRIES)), key=lambda centres: weights @ distances(centres).min(axis=1))
+    summed = mixes.mapInArrow(try_out, "draw long, cost double").groupBy("draw").agg(F.sum("cost").alias("cost"))
+    costs = np.array([row.cost for row in sorted(summed.collect())]).reshape(_STARTS, _CANDIDATES)
+    return np.concatenate([centres, candidates[np.arange(_STARTS), _first_of_least(costs)][:, None]], axis=1)
 
 
-def _squared_distances(centres: np.ndarray) -> str:
-    listed = ", ".join(f"array({', '.join(map(double, centre))})" for centre in centres)
-    return f"""transform(
-        array({listed}),
-        centre -> aggregate(zip_with(mix, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, part) -> total + part))"""
+def _assign(mixes: DataFrame, centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    """Per start and nearest centre: the areas, their cost, those that came from another group, and their summed mix."""
+    n_starts, k, width = centres.shape
 
+    def sum_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((n_starts, k, 3 + width))
+        for points, counts in map(_points, batches):
+            for start in range(n_starts):
+                distances = _squared_distances(points, centres[start])
+                groups = distances.argmin(axis=1)
+                moved = groups != _squared_distances(points, previous[start]).argmin(axis=1)
+                figures = np.column_stack([np.ones(len(points)), distances.min(axis=1), moved, points])
+                sums[start] += (counts * (groups == np.arange(k)[:, None])) @ figures
+        yield pa.record_batch({"place": np.arange(sums.size), "total": sums.ravel()})
 
-def _nearest(centres: np.ndarray) -> str:
-    return f"array_min(transform({_squared_distances(centres)}, (distance, id) -> struct(distance, id))).id"
+    summed = mixes.mapInArrow(sum_up, "place long, total double").groupBy("place").agg(F.sum("total").alias("total"))
+    return np.array([row.total for row in sorted(summed.collect())]).reshape(n_starts, k, -1)
 
 
-def _fit(mixes: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's passes. Returns the centres that define the final groups, and the means of those groups."""
-    mean = f"array({', '.join(f'round(avg(mix[{index}]), {_DECIMALS})' for index in range(centres.shape[1]))})"
-    previous = None
+def _fit(mixes: DataFrame, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's passes for all starts. Of the cheapest: the centres that define its groups, and the groups' means."""
+    centres, means = seeds.copy(), seeds.copy()
+    costs, running = np.full(_STARTS, np.inf), np.arange(_STARTS)
     for _ in range(_MAX_PASSES):
-        before = "-1" if previous is None else _nearest(previous)
-        groups = (
-            mixes.selectExpr("mix", f"{_nearest(centres)} AS id", f"{before} AS id_before")
-            .groupBy("id")
-            .agg(expr(f"{mean} AS mean"), expr("count(*) AS size"), expr("count_if(id != id_before) AS moved"))
-            .collect()
-        )
-        if sum(group.moved for group in groups) <= _SETTLED * sum(group.size for group in groups):
-            return previous, centres
-        previous, centres = centres, centres.copy()
-        for group in groups:
-            centres[group.id] = group.mean
-        if empty := set(range(len(centres))) - {group.id for group in groups}:
-            loneliest = mixes.orderBy(desc(expr(f"array_min({_squared_distances(centres)})")), "mix").first()
-            previous, centres[min(empty)] = None, loneliest.mix
+        sums = _assign(mixes, means[running], centres[running])
+        n_areas, cost, n_moved = sums[:, :, :3].sum(axis=1).T
+        has_all_groups = (sums[:, :, 0] > 0).all(axis=1)
+        gains = cost < costs[running] * (1 - _LEAST_GAIN)
+        costs[running] = np.where(has_all_groups, cost, np.inf)
+        best = _first_of_least(costs)
+        goes_on = has_all_groups & (gains | ((running == best) & (n_moved > _MOST_MOVED * n_areas)))
+        running, sums = running[goes_on], sums[goes_on]
+        if not len(running):
+            return centres[best], means[best]
+        centres[running] = means[running]
+        means[running] = np.round(sums[:, :, 3:] / sums[:, :, :1], _DECIMALS)
     raise RuntimeError(f"the groups have not settled after {_MAX_PASSES} passes")
 
 
 def cluster(mixes: DataFrame, k: int = 5) -> DataFrame:
-    """Add ``cluster_id`` and the ``distance`` to the cluster's mean. ``mixes`` is read once per pass."""
-    centres = _starting_centres(mixes, k)
-    if not len(centres):
-        return mixes.selectExpr("*", "0 AS cluster_id", "0D AS distance")
-    centres, means = _fit(mixes, centres)
-    return mixes.selectExpr("*", f"{_nearest(centres)} AS cluster_id").selectExpr(
-        "*", f"sqrt({_squared_distances(means)}[cluster_id]) AS distance"
-    )
+    """Add ``cluster_id`` and the ``distance`` to the cluster's mean. Fewer distinct mixes than ``k`` give fewer groups."""
+    with scratch_table(mixes.groupBy("mix").count()) as distinct:
+        n_distinct, width = distinct.agg(F.count("*"), F.max(F.size("mix"))).first()
+        if not n_distinct:
+            return mixes.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
+        seeds = np.empty((_STARTS, 0, width))
+        for _ in range(min(k, n_distinct)):
+            seeds = _add_centre(distinct, seeds)
+        centres, means = _fit(distinct, seeds)
+
+    def squared_distance(centre: Column) -> Column:
+        squares = F.zip_with("mix", centre, lambda own, other: (own - other) * (own - other))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+    def numbered(centre: Column, number: Column) -> Column:
+        return F.struct(squared_distance(centre), number.alias("number"))
+
+    grouped = mixes.withColumn("cluster_id", F.array_min(F.transform(F.lit(centres.tolist()), numbered))["number"])
+    return grouped.withColumn("distance", F.sqrt(squared_distance(F.lit(means.tolist())[F.col("cluster_id")])))
 
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:
     """Per cluster its number of areas and the mean share of each sector."""
-    shares = (expr(f"avg(mix[{index}]) AS share_{sector.lower()}") for index, sector in enumerate(DETAILED_SECTORS))
-    return clustered.groupBy("cluster_id").agg(expr("count(*) AS n_areas"), *shares)
+    shares = (F.avg(F.col("mix")[at]).alias(f"share_{sector.lower()}") for at, sector in enumerate(DETAILED_SECTORS))
+    return clustered.groupBy("cluster_id").agg(F.count("*").alias("n_areas"), *shares)

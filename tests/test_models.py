@@ -117,6 +117,18 @@ def test_planted_groups_are_found_whatever_the_partitioning(build):
     assert [row.cluster_id for row in rows] == [row.cluster_id for row in again]
 
 
+def test_tiny_distant_groups_are_found_beside_a_crowd(build):
+    planted = np.repeat(np.arange(5), [12_000, 5, 5, 5, 5])
+    points = np.eye(18)[planted]
+    points[planted == 0] = 1 / 18 + np.random.default_rng(2).normal(0, 0.004, (12_000, 18))
+    least = ((points[planted == 0] - points[planted == 0].mean(axis=0)) ** 2).sum()
+    mixes = build.frame("geo INT, mix ARRAY<DOUBLE>", enumerate(points.tolist()))
+    rows, again = (sorted(cluster(mixes.repartition(n)).drop("mix").collect()) for n in (2, 7))
+    assert_well_clustered(points, rows)
+    assert sum(row.distance**2 for row in rows) <= 1.01 * least
+    assert [row.cluster_id for row in rows] == [row.cluster_id for row in again]
+
+
 def test_clusters_are_as_tight_as_the_best_of_all_groupings(build):
     points = np.random.default_rng(6).dirichlet(np.ones(4), 7)
 
