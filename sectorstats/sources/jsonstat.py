@@ -50,8 +50,14 @@ _LABELS = """transform_values(
         (geo, label) -> schema_of_variant(label) = 'STRING'),
     (geo, label) -> string(label))"""
 
-_FAULT = """CASE
+# Spark's parser also refuses JSON for its size, but never below this many bytes. Counting has no such limit.
+_ALWAYS_PARSED_BYTES = 8 * 2**20
+_IS_LARGE_OBJECT = rf"""octet_length(body) > {_ALWAYS_PARSED_BYTES} AND body RLIKE '^\\s*[{{]'
+    AND json_array_length(concat('[', body, ',0]')) = 2"""
+
+_FAULT = f"""CASE
     WHEN NOT http_status <=> 200 THEN 'http_error'
+    WHEN enclosed IS NULL AND {_IS_LARGE_OBJECT} THEN 'too_large'
     WHEN document IS NULL THEN 'not_json'
     WHEN document.id IS NULL THEN 'bad_id'
     WHEN document.value IS NULL THEN 'bad_value'
@@ -64,10 +70,19 @@ def _combinations(codes: str) -> str:
 
 
 def parse_documents(responses: DataFrame) -> DataFrame:
-    """One row per distinct answer, with the parts of its document or the ``fault`` that makes it unusable."""
-    answers = responses.select(*_ANSWER, "http_status", "body").dropDuplicates(["response_id"])
+    """``parse_answers`` for a table that may hold an answer more than once."""
+    return parse_answers(responses.select(*_ANSWER, "http_status", "body").dropDuplicates(["response_id"]))
+
+
+def parse_answers(answers: DataFrame) -> DataFrame:
+    """Per answer the parts of its document, or the ``fault`` that makes it unusable.
+
+    Of a key that an object repeats, the last counts; the session is set to parse JSON that way. A document that
+    exceeds the size of a Spark variant has the fault ``too_large``, and has to be fetched in smaller slices.
+    """
+    answers.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (
-        spread(answers, "response_id")
+        spread(answers.select(*_ANSWER, "http_status", "body"), "response_id")
         .selectExpr("*", f"{_ENCLOSED} AS enclosed")
         # Exploding a list of one keeps Spark from copying the parse into every filter that follows.
         .selectExpr("*", f"explode(array({_PARSED})) AS document")
