@@ -80,10 +80,6 @@ class InputTables:
         """The same inputs with some tables exchanged."""
         return InputTables(self.spark, self.folder, **{**self._tables, **given})
 
-    def size_of(self, name: str) -> int:
-        """The bytes that a table takes in the folder."""
-        return Folder(self.spark, self.folder).size_of(f"{name}.parquet")
-
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

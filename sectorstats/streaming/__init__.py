@@ -1,6 +1 @@
-"""Saved tables that are kept current from streams.
-
-No row may be dropped for being late, so there is no watermark, and a state store would grow without
-end. All state therefore lives in saved tables, which each micro-batch merges into. Every merge can
-be repeated without effect, so a query may stop at any point and go on from its checkpoint.
-"""
+"""Saved tables that are kept current from streams."""

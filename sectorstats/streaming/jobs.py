@@ -1,54 +1,187 @@
-"""One job per stream. Each merges the files that have arrived in ``data_dir`` and returns its table.
+"""One job per stream. Each takes in the files that have arrived in ``data_dir`` and returns its table.
 
-Run again with the same ``output_dir``, a job takes only the files that are new. ``files_per_batch``
-splits a backlog into several micro-batches. For a query that keeps running, use ``LiveTable.follow``.
+Run again with the same ``output_dir``, a job takes only the files that are new. ``files_per_batch`` splits a backlog
+into several micro-batches, and an ``interval`` such as "1 minute" keeps the job running.
+
+A batch writes only the rows that it changes. What has to be remembered for that lies in Spark's state store. No row
+may be dropped for being late, so there is no watermark, and a large feed should use the RocksDB state store.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sectorstats.codes import BY_CELL, CELL_KEY, DETAILED_SECTORS
+from sectorstats.indicators.sector_figures import ALL_EMPLOYED, with_weight
+from sectorstats.operators.joins import matching
+from sectorstats.operators.ordering import number_rows
+from sectorstats.sources import jsonstat
 from sectorstats.sources.tables import InputTables
-from sectorstats.storage import output_folder
-from sectorstats.streaming.cells import NewestCells
-from sectorstats.streaming.employment import EmploymentTotals
-from sectorstats.streaming.releases import ReleaseCounts
-from sectorstats.streaming.state import buckets_for
-from sectorstats.streaming.weight_history import WeightHistory
+from sectorstats.storage import materialized, output_folder
+from sectorstats.streaming.change_log import ChangeLog
+from sectorstats.weights.edits import resolve_edits
+from sectorstats.weights.matrix import MATRIX_KEY
 from sectorstats.weights.shares import weights_from_shares
 
+# A revision is late if it arrives more than this long after its release.
+_LATE_SECONDS = 24 * 3600
+
 
 def stream_cube_decode(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
-    """Decode answers as they land, and keep each cell's newest value and its number of versions."""
-    tables = InputTables(spark, data_dir)
-    cells = NewestCells(output_folder(spark, output_dir), buckets_for(tables.size_of("cube_responses")))
-    return cells.catch_up(tables.stream("cube_responses", files_per_batch))
+    """Decode answers as they land, and keep each cell's newest value and its number of versions.
+
+    The state holds the ids of the answers, so each is decoded once. The cells go to ``newest_cells``, and failed
+    or malformed answers to ``quarantined_answers``.
+    """
+    output = output_folder(spark, output_dir)
+    quarantine = ChangeLog(output, "quarantined_answers", lambda answers: answers.drop("batch_no"))
+    newest = F.max(F.struct("received_at", "response_id", "cell_index", "obs_value")).alias("newest")
+
+    def newest_per_cell(versions: DataFrame) -> DataFrame:
+        per_cell = versions.groupBy(*BY_CELL).agg(newest, F.sum("n_versions").alias("n_versions"))
+        return per_cell.select(*CELL_KEY, "newest.*", "n_versions")
+
+    def decode(answers: DataFrame, batch_no: int) -> DataFrame:
+        documents = materialized(jsonstat.parse_answers(answers))
+        quarantine.add(jsonstat.unusable_answers(documents), batch_no)
+        # A document that lists a code twice gives a cell twice, which is still one version.
+        per_answer = jsonstat.decode_cells(documents).groupBy(*BY_CELL, "response_id").agg(newest)
+        return newest_per_cell(per_answer.select(*CELL_KEY, "newest.*", F.lit(1).alias("n_versions")))
+
+    answers = InputTables(spark, data_dir).stream("cube_responses", files_per_batch).dropDuplicates(["response_id"])
+    cells = ChangeLog(output, "newest_cells", newest_per_cell).follow(answers, decode, interval)
+    return cells.select(*CELL_KEY, "obs_value", "response_id", "n_versions")
 
 
 def stream_weighted_employment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
-    """Start from the landed cells and keep the employment totals current while revisions come in."""
-    tables = InputTables(spark, data_dir)
-    totals = EmploymentTotals(output_folder(spark, output_dir), buckets_for(tables.size_of("observations")))
-    weights = weights_from_shares(tables["weight_shares"], tables["areas"], ["persons_employed"])
-    totals.start_from(tables["observations"], weights)
-    return totals.catch_up(tables.stream("cell_revisions", files_per_batch))
+    """Start from the landed cells and keep the employment totals current while revisions come in.
+
+    Per area, year and ``dims``, the state holds each sector's landed value and its latest revision. A withdrawal
+    stays there, so that an older revision that arrives later cannot revive the cell. ``employment_totals`` has the
+    same key: an area that is split by a further dimension has several subtotals, and is no hot key.
+    """
+    tables, output = InputTables(spark, data_dir), output_folder(spark, output_dir)
+    key = ["geo", "year", "dims"]
+
+    # Subtotals of different runs have to rest on the same weights.
+    weights = output.table("employment_weights")
+    if not weights.exists():
+        weights.save(weights_from_shares(tables["weight_shares"], tables["areas"], ["persons_employed"]))
+
+    def persons_in(sector: str) -> Column:
+        persons, is_own = F.rint(F.col("obs_value") * 1000), F.col("nace_r2") == sector
+        is_revision = F.col("revision_id").isNotNull()
+        latest = F.max(F.when(is_own & is_revision, F.struct("released_at", "revision_id", persons.alias("persons"))))
+        current = F.when(latest.isNull(), F.sum(F.when(is_own & ~is_revision, persons))).otherwise(latest["persons"])
+        return F.struct(F.lit(sector).alias("nace_code"), current.alias("persons"))
+
+    def weigh(changed: DataFrame, batch_no: int) -> DataFrame:
+        changed = materialized(changed)
+        wanted = matching(weights.read(), changed, ["geo", "year"])
+        weighted = with_weight(changed.select(*key, F.inline("sectors")), wanted, "persons_employed", may_be_hot=True)
+        return weighted.groupBy(*key).agg(
+            F.sum(F.col("persons") * F.col("weight")).alias("total_weighted"),
+            F.sum("persons").alias("total_unweighted"),
+        )
+
+    def latest_subtotals(subtotals: DataFrame) -> DataFrame:
+        latest = (F.max_by(total, "batch_no").alias(total) for total in ("total_weighted", "total_unweighted"))
+        return subtotals.groupBy(*key).agg(*latest)
+
+    by_sector = (
+        tables.stream("observations")
+        .unionByName(tables.stream("cell_revisions", files_per_batch), allowMissingColumns=True)
+        .where(F.expr(ALL_EMPLOYED.condition) & F.col("time_period").rlike(r"^[0-9]{4}\z"))
+        .withColumn("year", F.col("time_period").try_cast("int"))
+        .groupBy(*key)
+        .agg(F.array(*map(persons_in, DETAILED_SECTORS)).alias("sectors"))
+    )
+    return (
+        ChangeLog(output, "employment_totals", latest_subtotals)
+        .follow(by_sector, weigh, interval)
+        .where(F.col("total_unweighted").isNotNull())
+        .groupBy("geo", "year")
+        .agg(F.sum("total_weighted").alias("total_weighted"), F.sum("total_unweighted").alias("total_unweighted"))
+    )
 
 
 def stream_weight_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
-    """Keep a numbered history of every edited weight, whatever the order in which edits arrive."""
+    """Keep a numbered history of every edited weight, whatever the order in which edits arrive.
+
+    A late edit renumbers the later ones of its weight. Those may be too many for one entry of the state, so a
+    batch looks them up in ``weight_history`` and adds the versions that are new or have changed.
+    """
     tables = InputTables(spark, data_dir)
-    buckets = buckets_for(tables.size_of("weight_edits"))
-    history = WeightHistory(output_folder(spark, output_dir), tables["areas"], buckets)
-    return history.catch_up(tables.stream("weight_edits", files_per_batch))
+    edit = ["edit_id", *MATRIX_KEY, "weight", "edited_at"]
+
+    def latest_versions(versions: DataFrame) -> DataFrame:
+        return versions.groupBy(*edit).agg(*(F.max_by(name, "batch_no").alias(name) for name in ("version", "replaced_by")))
+
+    history = ChangeLog(output_folder(spark, output_dir), "weight_history", latest_versions)
+
+    def as_versions(edits: DataFrame) -> DataFrame:
+        numbered = number_rows(edits, MATRIX_KEY, ["edited_at", "edit_id"])
+        versions = numbered.select(*edit, F.col("position").cast("int").alias("version"))
+        successors = versions.select(
+            *MATRIX_KEY, (F.col("version") - 1).alias("version"), F.col("edit_id").alias("replaced_by")
+        )
+        return versions.join(successors, [*MATRIX_KEY, "version"], "left").select(*edit, "version", "replaced_by")
+
+    def renumber(arrivals: DataFrame, batch_no: int) -> DataFrame:
+        edits = resolve_edits(materialized(arrivals), tables["areas"]).select(*edit)
+        if batch_no <= 0:
+            return as_versions(edits)
+        logged = history.saved.read().where(F.col("batch_no") < batch_no)
+        earlier = materialized(latest_versions(matching(logged, edits, MATRIX_KEY)))
+        return as_versions(edits.union(earlier.select(*edit))).subtract(earlier)
+
+    arrivals = tables.stream("weight_edits", files_per_batch).dropDuplicates(["edit_id"])
+    versions = history.follow(arrivals, renumber, interval)
+    return versions.drop("edited_at").withColumnRenamed("horizontal_code", "nace_code")
 
 
 def stream_release_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
-    """Count each cube's revisions, withdrawals and late arrivals per day, to see which datasets have gone stale."""
-    counts = ReleaseCounts(output_folder(spark, output_dir))
-    return counts.catch_up(InputTables(spark, data_dir).stream("cell_revisions", files_per_batch))
+    """Count each cube's revisions, withdrawals and late arrivals per day, to see which datasets have gone stale.
+
+    The state holds the ids of the revisions, so each counts once in ``release_counts``, however late it comes.
+    """
+
+    def per_day(counts: DataFrame) -> DataFrame:
+        sums = (F.sum(count).alias(count) for count in ("n_revisions", "n_withdrawn", "n_late"))
+        longest = F.max("max_delay_seconds").alias("max_delay_seconds")
+        return counts.groupBy("cube_code", "release_day").agg(*sums, longest)
+
+    def count(revisions: DataFrame, batch_no: int) -> DataFrame:
+        delay = (F.col("received_at") - F.col("released_at")).cast("interval second").cast("decimal(19, 6)")
+        return revisions.groupBy("cube_code", F.col("released_at").cast("date").alias("release_day")).agg(
+            F.count("*").alias("n_revisions"),
+            F.count_if(F.col("obs_value").isNull()).alias("n_withdrawn"),
+            F.count_if(delay > _LATE_SECONDS).alias("n_late"),
+            F.floor(F.max(delay)).cast("long").alias("max_delay_seconds"),
+        )
+
+    revisions = InputTables(spark, data_dir).stream("cell_revisions", files_per_batch).dropDuplicates(["revision_id"])
+    return ChangeLog(output_folder(spark, output_dir), "release_counts", per_day).follow(revisions, count, interval)

@@ -1,12 +1,13 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sectorstats.storage import SavedTable
-from sectorstats.streaming import jobs, state
-from sectorstats.streaming.releases import ReleaseCounts
-from sectorstats.streaming.state import GroupedTable
+from sectorstats.streaming import jobs
+from sectorstats.streaming.change_log import ChangeLog
 from tests.builders import AREAS, answer, document, employed, hour, share
 from tests.compare import assert_rows
 
@@ -99,13 +100,15 @@ def test_delays_are_measured_in_utc_whatever_the_session_zone(spark, build, outp
     assert_rows(counts.drop("cube_code"), [(DAY, 2, 1, 1, 86_400), (date(2026, 3, 29), 1, 0, 0, -1)])
 
 
-def test_the_ledger_remembers_ids_when_it_is_compacted(build, output, monkeypatch):
-    monkeypatch.setattr(state, "_LEDGER_FOLDERS", 2)
-    counts = ReleaseCounts(output)
-    for newest in range(4):
-        counts.merge(build.frame("cell_revisions", [revision(number, 1, 0) for number in range(newest + 1)]))
-    assert_rows(counts.read().select("release_day", "n_revisions"), [(DAY, 4)])
-    assert len(output.table("counted_revisions").folders()) < 4
+def test_compaction_spares_a_large_first_batch_and_survives_a_repeated_one(spark, output, monkeypatch):
+    monkeypatch.setattr("sectorstats.streaming.change_log._MAX_BATCHES", 3)
+    log = ChangeLog(output, "counts", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    log.add(spark.range(20_000).withColumn("n", F.lit(1).cast("long")), 0)
+    first = log.saved.folders()
+    for batch_no in (1, 2, 3, 3, 4):
+        log.add(spark.range(1).withColumn("n", F.lit(1).cast("long")), batch_no)
+    assert len(log.saved.folders()) == 3 and set(first) < set(log.saved.folders())
+    assert_rows(log.saved.read().agg(F.sum("n")), [(20_004,)])
 
 
 def test_a_stream_without_any_file_gives_an_empty_table(spark, output, tmp_path):
@@ -113,10 +116,34 @@ def test_a_stream_without_any_file_gives_an_empty_table(spark, output, tmp_path)
     assert jobs.stream_release_monitor(spark, str(tmp_path), output.path).isEmpty()
 
 
-def test_an_update_rewrites_only_the_buckets_that_it_touches(spark, output):
-    table = GroupedTable(output, "t", ["id"], buckets=8)
-    table.save(spark.range(100).selectExpr("id", "1L AS n"))
-    reopened = GroupedTable(output, "t", ["id"], buckets=3)
-    reopened.merge(spark.range(1).selectExpr("id", "5L AS n"), lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"))
-    assert sum(folder.startswith("table_version=2") for folder in table.saved.folders()) == 1
-    assert_rows(table.read(), [(number, 1 if number else 6) for number in range(100)])
+def answer_for(number, geo):
+    return answer(number, document({"geo": [geo]}, {0: number}))
+
+
+def revision_for(number, geo):
+    return revision(number, 1, 24 * number, geo=geo)
+
+
+def edit_for(number, geo):
+    return (number, geo, 2023, "turnover", "C25", 0.5, hour(number))
+
+
+@pytest.mark.parametrize(
+    ("job", "feed", "row_for", "n_written"),
+    [
+        (jobs.stream_cube_decode, "cube_responses", answer_for, 3),
+        (jobs.stream_weighted_employment, "cell_revisions", revision_for, 50),
+        (jobs.stream_weight_history, "weight_edits", edit_for, 6),
+        (jobs.stream_release_monitor, "cell_revisions", revision_for, 3),
+    ],
+)
+def test_a_small_batch_on_a_large_table_writes_only_what_it_changes(spark, build, output, job, feed, row_for, n_written):
+    backlog = [row_for(number, f"G{number}") for number in range(1000)]
+    folder = build.files(observations=[], weight_shares=[], areas=AREAS, **{feed: backlog})
+    assert job(spark, folder, output.path).count() == 1000
+    before = set(Path(output.path).rglob("*.parquet"))
+
+    build.files(**{feed: backlog[:50] + [row_for(1000 + number, f"G{number}") for number in range(3)]})
+    job(spark, folder, output.path)
+    written = sum(pq.read_metadata(file).num_rows for file in set(Path(output.path).rglob("*.parquet")) - before)
+    assert written == n_written
