@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import desc, expr
+from pyspark.sql.functions import col, desc, expr, monotonically_increasing_id
 
 from sectorstats.operators.joins import lookup_join
 from sectorstats.storage import materialized
@@ -65,10 +65,9 @@ def number_saved_rows(saved: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 
 
 def number_csv_records(records: DataFrame) -> DataFrame:
-    """``number_across_files`` for CSV files that have just been read, each by one task."""
-    in_file = records.selectExpr("*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _read")
-    placed = in_file.selectExpr("* EXCEPT (_read)", "row_number() OVER (PARTITION BY _file ORDER BY _read) AS _index")
-    return number_across_files(placed)
+    """``number_across_files`` for CSV files that have just been read. A task numbers its file as it reads it."""
+    placed = records.select("*", col("_metadata.file_name").alias("_file"), monotonically_increasing_id().alias("_index"))
+    return number_across_files(materialized(placed))
 
 
 def number_rows(

@@ -1,16 +1,16 @@
 """Reading CSV deliveries of weight shares by header name.
 
-Deliveries differ in their column order, while Spark's CSV reader binds all files of a read by
-position. So each file's text is cut into records and fields with built-in functions, and its own
-header says which field is which.
+Deliveries differ in their column order, while Spark's CSV reader binds all files of a read by position, and
+cannot split a file whose fields may hold line breaks. So the text is cut into records and fields with built-in
+functions, and each file's own header says which field is which.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from sectorstats.functions import array_of, is_year, quote
+from sectorstats.operators.joins import lookup_join
 from sectorstats.session import run_together
-from sectorstats.storage import TableFolder, scratch_table
+from sectorstats.storage import TableFolder, materialized, scratch_scope, scratch_table
 
 # The required headers and the columns of ``weight_shares`` that they fill.
 HEADERS = {
@@ -26,94 +26,157 @@ HEADERS = {
 _WEIGHTS = [column for column in HEADERS.values() if column.endswith("_weight")]
 
 # RFC 4180. The quantifiers are possessive, so matching takes linear time and no stack.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = quote(rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)")
-_FIELD_AND_COMMA = quote(f"({_FIELD}),")
-_DECIMAL = quote(r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z")
-_BYTE_ORDER_MARK = quote("\N{BYTE ORDER MARK}")
-
-# One task cuts a file into records; blocks of them are then dealt out, so a long file holds nothing up.
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPENED}")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_ENDS_WITHIN_QUOTES = rf'^(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
+_DECIMAL = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+_YEAR = r"^[0-9]{4}\z"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+# One task cuts a text into records; blocks of them are then dealt out, so a long text holds nothing up.
 _RECORDS_PER_BLOCK = 1000
 
 
-def read_share_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of CSV files, or one file, as a ``share_files`` table with a row per file."""
-    return spark.read.text(folder, wholetext=True).selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id", "_metadata.file_name AS file_name", "value AS csv_text"
-    )
+def _fields(record: Column) -> Column:
+    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ","))
 
 
-def _fields(record: str) -> str:
-    quoted_fields = f"regexp_extract_all(concat({record}, ','), {_FIELD_AND_COMMA}, 1)"
-    return f"""if(contains({record}, '"'), {quoted_fields}, split({record}, ','))"""
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def _unquoted(field: str) -> str:
-    return f"""if({field} LIKE '"%"', replace(substring({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+def _with_layout(files: DataFrame, first_record: Column) -> DataFrame:
+    """Add what a file's header says: ``n_fields``, the ``places`` of the required names, and ``missing_columns``."""
+    header, required = F.col("header"), F.lit(list(HEADERS))
+    layout = {
+        "n_fields": F.size(header),
+        "places": F.transform(required, lambda name: F.array_position(header, name).cast("int") - 1),
+        "missing_columns": F.array_except(required, header),
+    }
+    names = F.coalesce(F.transform(_fields(first_record), _unquoted), F.array())
+    return files.withColumn("header", names).withColumns(layout).drop("header")
 
 
-def _split_files(files: DataFrame) -> DataFrame:
-    """Per file its non-empty ``records``, its ``header`` and the required names that this lacks."""
-    text = f"if(startswith(csv_text, {_BYTE_ORDER_MARK}), substring(csv_text, 2), csv_text)"
-    records = f"array_remove(regexp_extract_all({text}, {_RECORD}, 1), '')"
-    header = f"coalesce(transform({_fields('get(records, 0)')}, name -> {_unquoted('name')}), array())"
+def split_texts(files: DataFrame) -> DataFrame:
+    """The non-empty records of a ``share_files`` table, numbered from 0, each with its file's layout."""
+    text = F.col("csv_text")
+    text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+    # Exploding a list of one keeps Spark from splitting the text again in every expression that follows.
+    split = files.select("file_id", "file_name", F.explode(F.array(records)).alias("records"))
     return (
-        # Exploding a list of one keeps Spark from splitting the text again in every filter that follows.
-        files.selectExpr("file_id", "file_name", f"explode(array({records})) AS records")
-        .selectExpr("*", f"{header} AS header")
-        .selectExpr("*", f"array_except({array_of(HEADERS)}, header) AS missing_columns")
+        _with_layout(split, F.get("records", 0))
+        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
+        .drop("records")
+        .repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_BLOCK))
     )
 
 
-def refused_files(files: DataFrame) -> DataFrame:
-    """The files whose header lacks a required name, with ``missing_columns``."""
-    return _split_files(files).filter("size(missing_columns) > 0").select("file_id", "file_name", "missing_columns")
-
+def _follow_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Carry the state "within quotes" through consecutive pieces of a text.
 
-def parse_records(files: DataFrame) -> DataFrame:
-    """Every record of the accepted files, its fields still as text, with the ``reason`` why it is bad."""
-    places = ", ".join(f"int(array_position(header, {quote(name)}))" for name in HEADERS)
-    texts = f"""transform(
-        transform(places, place -> {_unquoted("try_element_at(fields, place)")}),
-        text -> if(text IN ('', 'NA', 'NaN'), NULL, text))"""
-    bad_weights = " ".join(f"WHEN NOT {column} RLIKE {_DECIMAL} THEN 'bad_{column}'" for column in _WEIGHTS)
-    reason = f"CASE WHEN miscounted THEN 'field_count' WHEN NOT {is_year('ref_year')} THEN 'bad_year' {bad_weights} END"
-    record = ("file_id", "file_name", "record_no", "record")
+    ``ends_quoted`` comes as two flags: whether a piece ends within quotes if it begins outside them, and if it
+    begins within. It leaves as the same two flags for all the pieces up to this one, and ``begins_quoted`` has them
+    for those before it. A piece either sets the state, keeps it or flips it, so running aggregates are enough.
+    """
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    from_outside, from_within, flipped = F.col("ends_quoted")[0], F.col("ends_quoted")[1], F.col("flipped")
+    last_set = F.last(F.when(from_outside == from_within, from_outside != flipped), ignorenulls=True).over(so_far)
     return (
-        _split_files(files)
-        .filter("size(missing_columns) = 0")
-        .selectExpr("*", f"array({places}) AS places", "size(header) AS n_fields")
-        .selectExpr("file_id", "file_name", "places", "n_fields", "posexplode(records) AS (record_no, record)")
-        .filter("record_no > 0")
-        .repartition("file_id", expr(f"record_no DIV {_RECORDS_PER_BLOCK}"))
-        .selectExpr("*", f"{_fields('record')} AS fields")
-        .selectExpr(*record, "size(fields) != n_fields AS miscounted", f"{texts} AS texts")
-        .selectExpr("*", *(f"texts[{index}] AS {column}" for index, column in enumerate(HEADERS.values())))
-        .selectExpr(*record, *HEADERS.values(), f"{reason} AS reason")
+        pieces.withColumn("flipped", F.count_if(from_outside & ~from_within).over(so_far) % 2 == 1)
+        .withColumn("ends_quoted", F.array(*(F.coalesce(last_set, F.lit(state)) != flipped for state in (False, True))))
+        .withColumn("begins_quoted", F.coalesce(F.lag("ends_quoted").over(in_order), F.lit([False, True])))
+    )
+
+
+def split_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``split_texts`` for a folder of CSV files, or one file, of any size.
+
+    Spark reads the lines of a file in splits. Each split counts its records twice, for the case that it begins
+    outside quotes and for the case that it begins within them. A row per split then settles which count holds.
+    """
+    line, split = F.col("line"), ["file_id", "file_name", "split"]
+    lines = spark.read.text(folder, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line"),
+    )
+    ends_quoted = F.array(line.rlike(_ENDS_WITHIN_QUOTES), F.concat(F.lit('"'), line).rlike(_ENDS_WITHIN_QUOTES))
+    in_split, is_empty = Window.partitionBy(*split).orderBy("line_id"), line.isin("", "\r")
+    n_begun = F.array(*(F.count_if(~F.col("begins_quoted")[case] & ~is_empty).over(in_split) for case in (0, 1)))
+    lines = _follow_quotes(lines.withColumn("ends_quoted", ends_quoted), in_split).withColumn("n_begun", n_begun)
+    lines = materialized(lines)
+
+    in_file, n_own = Window.partitionBy("file_id").orderBy("split"), F.col("n_begun")[F.col("case")]
+    ends = lines.groupBy(*split).agg(*(F.max_by(name, "line_id").alias(name) for name in ("ends_quoted", "n_begun")))
+    splits = (
+        _follow_quotes(ends, in_file)
+        .withColumn("case", F.col("begins_quoted")[0].cast("int"))
+        .select(*split, "case", (F.sum(n_own).over(in_file) - n_own).alias("n_before"))
     )
 
+    joined_lines = F.array_join(F.sort_array(F.collect_list(F.struct("split", "line_id", line)))["line"], "\n")
+    records = materialized(
+        lines.join(splits, split)
+        .where(F.col("begins_quoted")[F.col("case")] | ~is_empty)
+        .groupBy("file_id", (F.col("n_before") + n_own - 1).cast("int").alias("record_no"))
+        .agg(F.regexp_replace(joined_lines, r"\r\z", "").alias("record"))
+    )
+    first_records = splits.where(F.col("split") == 0).join(records.where(F.col("record_no") == 0), "file_id", "left")
+    files = _with_layout(first_records.select("file_id", "file_name", "record_no", "record"), F.col("record"))
+    rest = lookup_join(records.where(F.col("record_no") > 0), files.drop("record_no", "record"), ["file_id"])
+    return files.unionByName(rest)
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Every record of the accepted files, its fields still as text, with the ``reason`` why it is bad.
+
+    A file that lacks a required name gives one row instead, with the reason ``missing_columns``.
+    """
 
-def good_shares(records: DataFrame) -> DataFrame:
-    """The good records, typed like ``weight_shares``."""
-    casts = {"ref_year": "INT", **dict.fromkeys(_WEIGHTS, "DOUBLE")}
-    typed = [f"try_cast({column} AS {casts.get(column, 'STRING')}) AS {column}" for column in HEADERS.values()]
-    return records.filter("reason IS NULL").selectExpr("file_id", "record_no", *typed)
+    def text_at(place: Column) -> Column:
+        text = _unquoted(F.get("fields", place))
+        return F.when(~text.isin("", "NA", "NaN"), text)
 
+    is_refused = F.size("missing_columns") > 0
+    reason = (
+        F.when(is_refused, "missing_columns")
+        .when(F.size("fields") != F.col("n_fields"), "field_count")
+        .when(~F.col("ref_year").rlike(_YEAR), "bad_year")
+    )
+    for column in _WEIGHTS:
+        reason = reason.when(~F.col(column).rlike(_DECIMAL), f"bad_{column}")
+    return (
+        records.where(is_refused == (F.coalesce("record_no", F.lit(0)) == 0))
+        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("texts", F.transform("places", text_at))
+        .withColumns({column: F.col("texts")[index] for index, column in enumerate(HEADERS.values())})
+        .withColumn("reason", reason)
+        .drop("fields", "texts", "places", "n_fields")
+    )
 
-def bad_records(records: DataFrame) -> DataFrame:
-    """The bad records as they were written, for the quarantine."""
-    return records.filter("reason IS NOT NULL").select("file_id", "file_name", "record_no", "reason", "record")
 
+def scan_shares(records: DataFrame, output: TableFolder) -> DataFrame:
+    """Save the good records as ``shares``, typed like ``weight_shares``, and return them.
 
-def scan_shares(files: DataFrame, output: TableFolder) -> DataFrame:
-    """Save ``shares``, ``bad_records`` and ``refused_files``, and return the shares."""
-    with scratch_table(parse_records(files)) as records:
+    ``bad_records`` keeps the others as they were written, and ``refused_files`` lists the files that lack a name.
+    """
+    types, reason = {"ref_year": "int", **dict.fromkeys(_WEIGHTS, "double")}, F.col("reason")
+    typed = (F.col(column).try_cast(types.get(column, "string")).alias(column) for column in HEADERS.values())
+    with scratch_table(parse_records(records)) as parsed:
+        good = parsed.where(reason.isNull()).select("file_id", "record_no", *typed)
+        bad = parsed.where(reason != "missing_columns").select("file_id", "file_name", "record_no", "reason", "record")
+        refused = parsed.where(reason == "missing_columns").select("file_id", "file_name", "missing_columns")
         shares, _, _ = run_together(
-            files.sparkSession,
-            lambda: output.table("shares").save(good_shares(records)),
-            lambda: output.table("bad_records").save(bad_records(records)),
-            lambda: output.table("refused_files").save(refused_files(files)),
+            records.sparkSession,
+            lambda: output.table("shares").save(good),
+            lambda: output.table("bad_records").save(bad),
+            lambda: output.table("refused_files").save(refused),
         )
     return shares
 
@@ -121,7 +184,8 @@ def scan_shares(files: DataFrame, output: TableFolder) -> DataFrame:
 def shares_from_folder(folder: str, output: TableFolder) -> DataFrame:
     """The shares in CSV files, to build a matrix from: here a file that lacks a column is an error."""
     scanned = output.folder("share_files")
-    shares = scan_shares(read_share_folder(output.spark, folder), scanned)
+    with scratch_scope(output.spark):
+        shares = scan_shares(split_folder(output.spark, folder), scanned)
     if refused := scanned.read("refused_files").first():
         raise ValueError(f"weight shares in {refused.file_name}: missing column {', '.join(refused.missing_columns)}")
     return shares

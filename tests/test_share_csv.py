@@ -42,7 +42,7 @@ def test_sample_deliveries_read_as_the_csv_module_reads_them(spark):
     assert_same_as_csv_module(spark, data_dir("sf0.1"))
 
 
-def test_awkward_deliveries_read_as_the_csv_module_reads_them(spark, build):
+def test_awkward_deliveries_read_as_the_csv_module_reads_them(spark, build, tmp_path, settings):
     # The garbled fields are made up for the test.
     texts = ["AT", " AT ", "", "NA", "na", 'say "x"', '"', '""', "a,b", "a\nb", "a\r\n\r\nb", "é", "\\", ","]
     numbers = ["0.5", "-.5", "5.", "+1E-3", "", "NaN"] * 6 + ["0,031", "12%", ":", " 1", "1\n", "1d", "Infinity", "."]
@@ -60,8 +60,17 @@ def test_awkward_deliveries_read_as_the_csv_module_reads_them(spark, build):
             writer.writerow(chance.choice([record] * 8 + [record[:-1], [*record, ""], [], [""]]))
         text = chance.choice(["", MARK]) + buffer.getvalue()
         files.append((number, f"{number}.csv", text.removesuffix(chance.choice(["", ending]))))
+    files.append((40, "stray.csv", f'{HEADER}\nF41,5" pipe,2021,C25,1,2,3,4\nF41,AT,2021,C25,1,2,3,4\n'))
     assert_same_as_csv_module(spark, build.files(share_files=files))
 
+    # Splits this small begin within quoted fields, too.
+    settings({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"})
+    (tmp_path / "deliveries").mkdir()
+    for _, name, text in files:
+        (tmp_path / "deliveries" / name).write_bytes(text.encode())
+    from_folder = weight_csv_scan(spark, "unused", csv_folder=str(tmp_path / "deliveries"))
+    assert_rows(from_folder.drop("file_id"), [row[1:] for _, _, text in files for row in read_with_csv_module(0, text)])
+
 
 def test_a_very_long_quoted_field_is_read_whole(spark, build):
     name = 'line ""one"",\n' * 50_000
