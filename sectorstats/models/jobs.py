@@ -11,7 +11,7 @@ from sectorstats.models.trend import nowcast
 from sectorstats.models.weight_model import held_out_errors, predict_weights
 from sectorstats.models.withheld import estimate_withheld
 from sectorstats.sources.tables import InputTables
-from sectorstats.storage import output_folder, scratch_table
+from sectorstats.storage import output_folder, scratch_scope, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +52,7 @@ def area_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def suppressed_cell_estimate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An estimate for every withheld cell, saved as ``estimated_cells``, so that totals need not be understated."""
-    tables = InputTables(spark, data_dir)
-    estimates = estimate_withheld(tables["observations"], tables["areas"], tables["sectors"])
-    return output_folder(spark, output_dir).table("estimated_cells").save(estimates)
+    tables, output = InputTables(spark, data_dir), output_folder(spark, output_dir)
+    with scratch_scope(spark):
+        estimates = estimate_withheld(tables["observations"], tables["areas"], tables["sectors"])
+        return output.table("estimated_cells").save(estimates)

@@ -3,12 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sectorstats.codes import CELL_KEY
 from sectorstats.functions import has_dim, is_year, one_of, quote, year_of
 from sectorstats.operators.joins import lookup_join
 from sectorstats.sources.requests import FILTERS
+from sectorstats.storage import materialized, result_of
 
 # Dimensions that have a column of their own; all others are in ``dims``.
 _OWN_COLUMN = {"geo": "geo", "time": "time_period", "nace_r2": "nace_r2"}
@@ -65,37 +67,72 @@ def yearly_values(cells: DataFrame, wanted: Slice) -> DataFrame:
     return rows.selectExpr("*", f"{year_of()} AS year")
 
 
-def answer_requests(requests: DataFrame, cells: DataFrame) -> DataFrame:
-    """The cells with a value that each request asks for: any listed code of every named dimension.
+def _wanted_parts(requests: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per request the parts (cube, area and ``dims``) that it wants, with the ``periods`` and ``sectors`` it names.
 
-    Requests meet cells on cube and area, never on the cube alone, which would be a handful of huge
-    keys. A request that names no area is first spelled out for the areas of its cube.
+    Equal requests are tested as one slice. A slice meets only the parts that have one of its codes for its most
+    selective dimension, so neither an area with many parts nor a request for all areas pairs everything.
     """
 
-    def codes_of(dim: str) -> str:
-        return f"transform(filter(filters, f -> f.dim = '{dim}'), f -> f.code)"
+    def codes_of(dim: str) -> Column:
+        return F.filter("filters", lambda wish: wish.dim == dim)["code"]
+
+    def as_term(wish: Column) -> Column:
+        pair = F.concat_ws("=", wish.dim, wish.code)
+        return F.when(wish.dim == "geo", F.concat(F.lit(";"), wish.code)).otherwise(pair)
+
+    asked = requests.select("request_id", "cube_code", F.sort_array(F.array_distinct(F.expr(FILTERS))).alias("filters"))
+    asked = materialized(asked.withColumn("slice_id", F.sha2(F.to_json(F.struct("cube_code", "filters")), 256)))
+    slices = asked.drop("request_id").distinct()
+
+    # A part is found by each of its pairs, by its area, and by the empty term, which a slice without filters uses.
+    parts = materialized(cells.select("cube_code", "geo", "dims").distinct())
+    terms = F.array_union(F.split("dims", ";"), F.array(F.concat(F.lit(";"), "geo"), F.lit("")))
+    postings = parts.withColumn("term", F.explode(terms))
+
+    indexed = F.filter("filters", lambda wish: ~wish.dim.isin("time", "nace_r2"))
+    wishes = slices.withColumn("wish", F.explode_outer(indexed)).select(
+        "slice_id", "cube_code", "wish.dim", as_term(F.col("wish")).alias("term")
+    )
+    most_selective = (
+        lookup_join(wishes, postings.groupBy("cube_code", "term").count(), ["cube_code", "term"], "left")
+        .groupBy("slice_id", "dim")
+        .agg(F.sum(F.coalesce("count", F.lit(0))).alias("n_parts"), F.collect_list("term").alias("terms"))
+        .groupBy("slice_id")
+        .agg(F.min_by("terms", F.struct("n_parts", "dim")).alias("terms"))
+    )
 
-    others = f"filter(filters, f -> NOT {one_of('f.dim', _OWN_COLUMN)})"
-    wanted = requests.selectExpr("request_id", "cube_code", f"array_distinct({FILTERS}) AS filters").selectExpr(
-        "request_id",
+    others = F.filter("filters", lambda wish: ~wish.dim.isin(*_OWN_COLUMN))
+    probes = slices.join(most_selective, "slice_id").select(
+        "slice_id",
         "cube_code",
-        f"{codes_of('geo')} AS geos",
-        f"{codes_of('time')} AS periods",
-        f"{codes_of('nace_r2')} AS sectors",
-        f"transform({others}, f -> concat(f.dim, '=', f.code)) AS pairs",
-        f"size(array_distinct(transform({others}, f -> f.dim))) AS n_dims",
+        codes_of("geo").alias("geos"),
+        codes_of("time").alias("periods"),
+        codes_of("nace_r2").alias("sectors"),
+        F.transform(others, as_term)["term"].alias("pairs"),
+        F.size(F.array_distinct(others["dim"])).alias("n_dims"),
+        F.explode("terms").alias("term"),
+    )
+    # A part has one code per dimension, so it passes when as many of its pairs are wanted as there are dimensions.
+    matches = (
+        lookup_join(postings, probes, ["cube_code", "term"])
+        .where((F.size("geos") == 0) | F.array_contains("geos", F.col("geo")))
+        .where(F.size(F.array_intersect(F.split("dims", ";"), "pairs")) == F.col("n_dims"))
+        .select("slice_id", "cube_code", "geo", "dims", "periods", "sectors")
+    )
+    return lookup_join(matches, asked.select("slice_id", "request_id"), ["slice_id"], read_once=True).drop("slice_id")
+
+
+def answer_requests(requests: DataFrame, cells: DataFrame) -> DataFrame:
+    """The cells with a value that each request asks for: any listed code of every named dimension.
+
+    The filters on ``dims`` and areas are tested once per distinct part of a cube, and the cells are joined once.
+    """
+    filled = cells.where(F.col("obs_value").isNotNull())
+    wanted = result_of(cells.sparkSession, lambda: _wanted_parts(requests, filled))
+    return (
+        lookup_join(filled, wanted, ["geo", "dims", "cube_code"])
+        .where((F.size("periods") == 0) | F.array_contains("periods", F.col("time_period")))
+        .where((F.size("sectors") == 0) | F.array_contains("sectors", F.col("nace_r2")))
+        .select("request_id", *CELL_KEY, "obs_value")
     )
-    filled = cells.filter("obs_value IS NOT NULL")
-    for_named_areas = wanted.selectExpr("*", "explode(geos) AS geo")
-    areas_of_cubes = filled.select("cube_code", "geo").distinct()
-    for_all_areas = lookup_join(areas_of_cubes, wanted.filter("size(geos) = 0"), ["cube_code"])
-    per_area = for_named_areas.unionByName(for_all_areas).drop("geos")
-    candidates = lookup_join(filled, per_area, ["geo", "cube_code"])
-
-    # A cell has one code per dimension, so it passes when as many of its pairs are wanted as
-    # there are dimensions to satisfy.
-    passes = """
-        (size(periods) = 0 OR array_contains(periods, time_period))
-        AND (size(sectors) = 0 OR array_contains(sectors, nace_r2))
-        AND size(array_intersect(split(dims, ';'), pairs)) = n_dims"""
-    return candidates.filter(passes).select("request_id", *CELL_KEY, "obs_value")

@@ -2,54 +2,66 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sectorstats.codes import FULL_WEIGHT_SECTORS, HORIZONTAL_SECTORS, SERIES_KEY, ZERO_TYPE
-from sectorstats.functions import has_dim, is_year, one_of, quote, year_of
+from sectorstats.functions import is_year
 from sectorstats.operators.joins import lookup_join
 from sectorstats.operators.reshape import UNWEIGHTED, WEIGHTED, sector_column
 from sectorstats.weights.blend import STANDARD_BLEND, Blend
 from sectorstats.weights.matrix import resolve_type
-from sectorstats.weights.shares import grid_years, weights_from_shares
-
-_SECTOR_CLASS = f"""CASE
-    WHEN {one_of("nace_code", FULL_WEIGHT_SECTORS)} THEN 'full'
-    WHEN {one_of("nace_code", HORIZONTAL_SECTORS)} THEN 'horizontal'
-    ELSE 'unknown' END"""
-
-# The weight types that fit what a cell measures. The first that applies counts, else the zero type.
-_CELLS_OF_TYPE = {
-    "persons_employed": has_dim("unit", "THS_PER"),
-    "turnover": has_dim("indic_sb", "V12110"),
-    "enterprises": f"{has_dim('indic_sb', 'V11110')} OR {has_dim('unit', 'PC_ENT')}",
+from sectorstats.weights.shares import blended_shares, grid_years
+
+# The weight types that fit what a cell measures, by the pairs in its dimensions. The first that applies counts.
+_PAIRS_OF_TYPE = {
+    "persons_employed": ["unit=THS_PER"],
+    "turnover": ["indic_sb=V12110"],
+    "enterprises": ["indic_sb=V11110", "unit=PC_ENT"],
 }
 
 
 def _of_type(weights: DataFrame, weight_type: str) -> DataFrame:
-    return weights.filter(f"weight_type = {quote(resolve_type(weight_type))}").drop("weight_type")
+    return weights.where(F.col("weight_type") == resolve_type(weight_type)).drop("weight_type")
 
 
-def weigh_long(
-    long: DataFrame, weights: DataFrame, weight_type: str | None = None, geo: str = "geo", missing: str = "NULL"
-) -> DataFrame:
+def _weighted_columns(horizontal_weight: Column) -> list[Column]:
+    """A row's ``sector_class``, ``weight`` and ``weighted_value``. NaN is missing, and weight 0 gives 0 for any value."""
+    is_full, is_horizontal = F.col("nace_code").isin(*FULL_WEIGHT_SECTORS), F.col("nace_code").isin(*HORIZONTAL_SECTORS)
+    weight = F.when(is_full, 1.0).when(is_horizontal, F.nanvl(horizontal_weight, F.lit(None)))
+    return [
+        F.when(is_full, "full").when(is_horizontal, "horizontal").otherwise("unknown").alias("sector_class"),
+        weight.alias("weight"),
+        F.nanvl(F.nanvl("obs_value", F.lit(None)) * weight, F.lit(0.0)).alias("weighted_value"),
+    ]
+
+
+def _weigh(long: DataFrame, lookup: DataFrame, on: Sequence[str], weight: Column) -> DataFrame:
+    """Only the rows of horizontal sectors are joined to the lookup; all others pass without a shuffle."""
+    sector = F.col("nace_code")
+    is_horizontal = sector.isin(*HORIZONTAL_SECTORS)
+    looked_up = lookup_join(long.where(is_horizontal), lookup, on, "left", read_once=True)
+    others = long.where(sector.isNull() | ~is_horizontal).withColumn("stored", F.lit(None).cast("double"))
+    both = looked_up.select(*long.columns, weight.alias("stored")).union(others)
+    return both.select(*long.columns, *_weighted_columns(F.col("stored")))
+
+
+def weigh_long(long: DataFrame, weights: DataFrame, weight_type: str | None = None, geo: str = "geo") -> DataFrame:
     """Add ``sector_class``, ``weight`` and ``weighted_value`` to rows of ``year``, ``nace_code`` and ``obs_value``.
 
     Without a ``weight_type``, each row names its own in a column. Every row stays. A horizontal
-    sector without a weight gets the expression ``missing``; a sector of neither class gets null.
+    sector without a weight gets null, as does a sector of neither class.
     """
-    weights = weights.selectExpr(
-        f"geo AS {geo}", "year", "horizontal_code AS nace_code", "weight_type", "weight AS stored"
+    weights = weights.select(
+        F.col("geo").alias(geo),
+        "year",
+        F.col("horizontal_code").alias("nace_code"),
+        "weight_type",
+        F.col("weight").alias("stored"),
     )
     if weight_type is not None:
         weights = _of_type(weights, weight_type)
-    weight = f"CASE sector_class WHEN 'full' THEN 1D WHEN 'horizontal' THEN coalesce(stored, {missing}) END"
-    return (
-        lookup_join(long, weights, [column for column in weights.columns if column != "stored"], "left")
-        .selectExpr(*long.columns, "stored", f"{_SECTOR_CLASS} AS sector_class")
-        .selectExpr("* EXCEPT (stored)", f"{weight} AS weight")
-        .selectExpr("*", "obs_value * weight AS weighted_value")
-    )
+    return _weigh(long, weights, weights.drop("stored").columns, F.col("stored"))
 
 
 def weigh_by_shares(
@@ -62,26 +74,36 @@ def weigh_by_shares(
 ) -> DataFrame:
     """``weigh_long`` with the matrix that these shares would build, for rows of the zero type or these ``types``.
 
-    The matrix is mostly zeros, so only the known weights are joined, and the rest of its grid counts as 0.
+    The matrix is mostly zeros. So the lookup has one row per member and year of its grid, with a map of the
+    weights that are known; what the map lacks counts as 0, and a row off the grid gets null.
     """
-    rows = lookup_join(long, areas.selectExpr(f"geo AS {geo}", "is_member"), [geo], "left")
-    rows = rows.select(*long.columns, "is_member")
-    on_grid = f"is_member AND year IN ({', '.join(map(str, grid_years(shares, blend)))})"
-    weights = weights_from_shares(shares, areas, types, blend)
-    return weigh_long(rows, weights, geo=geo, missing=f"if({on_grid}, 0D, NULL)").drop("is_member")
+    entry = F.struct("horizontal_code", F.struct(*types))
+    known = blended_shares(shares, types, blend).select("geo", "year", entry.alias("entry"))
+    years = F.explode(F.lit(grid_years(shares, blend))).alias("year")
+    grid = areas.where(F.col("is_member")).select("geo", years, "is_member")
+    lookup = (
+        grid.unionByName(known, allowMissingColumns=True)
+        .groupBy(F.col("geo").alias(geo), "year")
+        .agg(F.max("is_member").alias("is_on_grid"), F.map_from_entries(F.collect_list("entry")).alias("weights"))
+        .where(F.col("is_on_grid"))
+    )
+    of_sector = F.try_element_at("weights", F.col("nace_code"))
+    of_type = (F.when(F.col("weight_type") == kind, of_sector[kind]) for kind in types)
+    return _weigh(long, lookup, [geo, "year"], F.when(F.col("is_on_grid"), F.coalesce(*of_type, F.lit(0.0))))
 
 
 def weigh_cells(cells: DataFrame, shares: DataFrame, areas: DataFrame) -> DataFrame:
-    """Weight all yearly cells, each by the type that fits what it measures."""
-    fitting = " ".join(f"WHEN {condition} THEN {quote(kind)}" for kind, condition in _CELLS_OF_TYPE.items())
-    yearly = cells.filter(is_year()).selectExpr(
+    """Weight all yearly cells, each by the type that fits what it measures, else by the zero type."""
+    pairs = F.concat(F.lit(";"), "dims", F.lit(";"))
+    fitting = (F.when(pairs.contains(f";{pair};"), kind) for kind, listed in _PAIRS_OF_TYPE.items() for pair in listed)
+    yearly = cells.where(F.expr(is_year())).select(
         *SERIES_KEY,
         "obs_value",
-        "nace_r2 AS nace_code",
-        f"{year_of()} AS year",
-        f"CASE {fitting} ELSE {quote(ZERO_TYPE)} END AS weight_type",
+        F.col("nace_r2").alias("nace_code"),
+        F.col("time_period").try_cast("int").alias("year"),
+        F.coalesce(*fitting, F.lit(ZERO_TYPE)).alias("weight_type"),
     )
-    return weigh_by_shares(yearly, shares, areas, list(_CELLS_OF_TYPE)).select(
+    return weigh_by_shares(yearly, shares, areas, list(_PAIRS_OF_TYPE)).select(
         *SERIES_KEY, "year", "weight_type", "sector_class", "obs_value", "weight", "weighted_value"
     )
 
@@ -95,9 +117,9 @@ def weigh_pivot(pivot: DataFrame, sectors: Collection[str], weights: DataFrame |
     looked_up = [] if weights is None else [sector for sector in sectors if sector in HORIZONTAL_SECTORS]
     if looked_up:
         columns = (
-            expr(f"max(if(horizontal_code = '{sector}', weight, NULL)) AS weight_{sector}") for sector in looked_up
+            F.expr(f"max(if(horizontal_code = '{sector}', weight, NULL)) AS weight_{sector}") for sector in looked_up
         )
-        per_area_year = _of_type(weights, weight_type).groupBy(expr("geo AS country_code"), "year").agg(*columns)
+        per_area_year = _of_type(weights, weight_type).groupBy(F.col("geo").alias("country_code"), "year").agg(*columns)
         pivot = pivot.join(per_area_year, ["country_code", "year"], "left")
 
     def weighted(sector: str) -> str:

@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from sectorstats.operators import joins
 from sectorstats.operators.joins import lookup_join, matching, not_matching
+from sectorstats.operators.slicing import answer_requests
 from sectorstats.plans import catalog
 from sectorstats.plans.build import wide_table
 from sectorstats.sources import jsonstat, share_csv
 from sectorstats.sources.tables import InputTables
+from sectorstats.weights.jobs import apply_weights
 from tests.compare import assert_matches_sql, assert_rows, data_dir
 from tests.test_jobs_against_sql import BATCH_JOBS
 
@@ -78,6 +82,33 @@ def test_jobs_give_the_same_rows_when_nothing_can_be_broadcast(spark, no_broadca
     assert_matches_sql(job(spark, data_dir("sf0.001")), statement, data_dir("sf0.001"))
 
 
+def test_weighting_scans_the_cells_twice_and_shuffles_only_horizontal_rows(spark, no_broadcast, plan_of, monkeypatch):
+    written, write = [], joins.materialized
+    monkeypatch.setattr(joins, "materialized", lambda rows: written.append(plan_of(rows)) or write(rows))
+    final = plan_of(apply_weights(spark, data_dir("sf0.001")))
+    (horizontal,) = [plan for plan in written if "observations.parquet" in plan]
+    assert "Exchange" not in horizontal and "In(nace_r2" in horizontal
+    # The union's first branch joins the written rows and the lookup; its last one is the scan of the other rows.
+    assert (final.count("observations.parquet"), final.count("Exchange"), final.count("FileScan")) == (1, 2, 3)
+    assert "Exchange" not in final.split("FileScan")[2] and "observations.parquet" in final.split("FileScan")[3]
+
+
+def test_requests_for_a_hot_area_meet_only_the_cells_that_they_want(spark, build, no_broadcast):
+    number = F.col("id")
+    cells = spark.range(0, 6000, numPartitions=16).select(
+        F.lit("cube").alias("cube_code"),
+        F.format_string("partner=P%d;unit=PC", number % 300).alias("dims"),
+        F.lit("F").alias("nace_r2"),
+        F.lit("HOT").alias("geo"),
+        number.cast("string").alias("time_period"),
+        F.lit(1.0).alias("obs_value"),
+    )
+    wishes = [(n, "cube", False, [("geo", "HOT"), ("unit", "PC"), ("partner", f"P{n % 300}")]) for n in range(600)]
+    answered = answer_requests(build.frame("cube_requests", wishes), cells)
+    per_task = [row["count"] for row in answered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 12_000 and max(per_task) < 12_000 / 4
+
+
 def test_a_dataset_scans_the_cells_once_with_its_filters_pushed_down(tables, plan_of):
     (scan,) = re.findall("FileScan parquet .*observations.*", plan_of(wide_table(catalog.EMPLOYMENT_BY_SEX, tables)))
     pushed = scan.partition("PushedFilters")[2]
@@ -95,7 +126,7 @@ def test_cells_are_aggregated_before_they_are_shuffled(tables, plan_of, no_broad
 def test_no_plan_leaves_the_jvm_or_pairs_all_rows(tables, plan_of):
     results = [wide_table(dataset, tables) for dataset in catalog.DATASETS]
     results.append(jsonstat.decode_cells(jsonstat.parse_documents(tables["cube_responses"])))
-    results.append(share_csv.parse_records(tables["share_files"]))
+    results.append(share_csv.parse_records(share_csv.split_texts(tables["share_files"])))
     for result in results:
         assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan_of(result))
 
