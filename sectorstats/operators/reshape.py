@@ -8,7 +8,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import expr, lit
 
 from sectorstats.codes import CONSTRUCTION, DIVISIONS, WIDE_SECTORS
 from sectorstats.functions import array_of, identifier, one_of, quote, stack, sum_present
@@ -65,15 +65,16 @@ def pivot_sectors(
 ) -> DataFrame:
     """Sum each expression in ``values`` into one column per sector, with a single partial aggregation.
 
-    A sector without rows is null; one whose rows are all null is 0. Rows with a null in the key go.
+    A sector without rows is null; one whose rows are all null or NaN is 0. Rows with a null in the key go.
     """
     key = [identifier(column) for column in key]
     wanted = one_of("nace_code", [code for codes in sources.values() for code in codes])
     rows = long.filter(" AND ".join([wanted, *(f"{column} IS NOT NULL" for column in key)]))
+    terms = {measure: f"coalesce(nanvl({value}, 0D), 0D)" for measure, value in values.items()}
     sums = [
-        expr(f"sum(if({one_of('nace_code', codes)}, coalesce({value}, 0D), NULL)) AS {sector_column(measure, sector)}")
+        expr(f"sum(if({one_of('nace_code', codes)}, {term}, NULL)) AS {sector_column(measure, sector)}")
         for sector, codes in sources.items()
-        for measure, value in values.items()
+        for measure, term in terms.items()
     ]
     return rows.groupBy(*key).agg(*sums) if sums else rows.select(*key)
 
@@ -117,6 +118,23 @@ def to_wide(
     return lay_out(pivot_sectors(long, key, sources, values), key, sources, unit, list(values))
 
 
+def to_wide_paired(
+    weighted: DataFrame, unweighted: DataFrame, breakdowns: Sequence[str] = (), unit: str = "", value: str = "obs_value"
+) -> DataFrame:
+    """Reshape two long tables, whose rows need not match, into one wide table with the keys of the first.
+
+    Each is pivoted on its own, with construction from its own divisions, so the join multiplies no rows.
+    """
+    key = [*AREA_YEAR, *breakdowns]
+    tables = {WEIGHTED: weighted, UNWEIGHTED: unweighted}
+    sources = {name: column_sources(distinct_values(long, "nace_code", MAX_SECTORS)) for name, long in tables.items()}
+    present = column_sources({*sources[WEIGHTED], *sources[UNWEIGHTED]})
+    first, second = (pivot_sectors(long, key, sources[name], {name: value}) for name, long in tables.items())
+    absent = [f"{name}_{sector.lower()}" for name in tables for sector in present if sector not in sources[name]]
+    paired = first.join(second, key, "left").withColumns(dict.fromkeys(absent, lit(None).cast("double")))
+    return lay_out(paired, key, present, unit)
+
+
 def stack_datasets(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Unite tables that differ only in their breakdown columns, which are given with each.
 

@@ -8,10 +8,11 @@ from pyspark.sql.functions import asc_nulls_last, expr
 
 from sectorstats.codes import CELL_KEY, DIVISIONS, SHARE_TYPES
 from sectorstats.functions import one_of, quote, year_of
-from sectorstats.operators.areas import label_codes, name_areas
+from sectorstats.operators.areas import label_codes, members, name_areas, only_members
 from sectorstats.operators.distinct import distinct_values
 from sectorstats.operators.hierarchy import append_parent
-from sectorstats.operators.ordering import sort_copies, spell_out_copies
+from sectorstats.operators.joins import matching
+from sectorstats.operators.ordering import sort_copies
 from sectorstats.operators.reshape import (
     MAX_SECTORS,
     UNWEIGHTED,
@@ -52,14 +53,16 @@ def _measured(dataset: Dataset, cells: DataFrame, tables: InputTables, keep_unli
     return values
 
 
-def _long_rows(dataset: Dataset, tables: InputTables) -> DataFrame:
+def long_rows(dataset: Dataset, tables: InputTables) -> DataFrame:
     """The rows of ``long_table``, unsorted and with equal pairs of a share still counted in ``copies``."""
     cells = _usable_cells(dataset, tables).select(*CELL_KEY, "obs_value")
     listed = dataset.cells.sectors
     if listed is None or not listed.isdisjoint(DIVISIONS):
         cells = append_parent(cells)
-    named = name_areas(_measured(dataset, cells, tables, keep_unlisted=True), tables["geo_labels"])
-    return named.select(*dataset.key, "nace_code", "obs_value", "copies")
+    values = _measured(dataset, cells, tables, keep_unlisted=True)
+    if dataset.measure.members_only:
+        values = matching(values, members(tables["areas"]), ["geo"])
+    return name_areas(values, tables["geo_labels"]).select(*dataset.key, "nace_code", "obs_value", "copies")
 
 
 def long_table(dataset: Dataset, tables: InputTables) -> DataFrame:
@@ -69,18 +72,20 @@ def long_table(dataset: Dataset, tables: InputTables) -> DataFrame:
     a true ratio of sums. Further dimensions are dropped without summing; unlisted codes have no label.
     """
     breakdowns = map(asc_nulls_last, dataset.breakdown_columns)
-    return sort_copies(_long_rows(dataset, tables), ["country_code", "year", "nace_code", *breakdowns, "obs_value"])
+    return sort_copies(long_rows(dataset, tables), ["country_code", "year", "nace_code", *breakdowns, "obs_value"])
 
 
 def stacked_long_tables(datasets: Sequence[Dataset], tables: InputTables) -> DataFrame:
-    """The long tables of several datasets in one, unsorted, each row with its dataset's ``weight_type``."""
+    """The long tables of several datasets in one, unsorted, each row with its dataset's ``weight_type``.
+
+    A row stands for ``copies`` equal ones: a share that was taken of several equal wholes is listed once.
+    """
 
     def with_type(dataset: Dataset) -> DataFrame:
         weight_type = quote(resolve_type(dataset.weight_type))
-        return _long_rows(dataset, tables).selectExpr("*", f"{weight_type} AS weight_type")
+        return long_rows(dataset, tables).selectExpr("*", f"{weight_type} AS weight_type")
 
-    stacked = stack_datasets({dataset.name: (with_type(dataset), dataset.breakdown_columns) for dataset in datasets})
-    return spell_out_copies(stacked)
+    return stack_datasets({dataset.name: (with_type(dataset), dataset.breakdown_columns) for dataset in datasets})
 
 
 def own_weights(dataset: Dataset, tables: InputTables) -> DataFrame | None:
@@ -100,10 +105,16 @@ def wide_table(dataset: Dataset, tables: InputTables, weights: DataFrame | None
     and leaves a small fraction of the rows to be joined to names and weights.
     """
     values = _measured(dataset, _usable_cells(dataset, tables), tables)
-    sectors = dataset.cells.sectors if dataset.has_fixed_columns else distinct_values(values, "nace_code", MAX_SECTORS)
+    sectors = dataset.cells.sectors
+    if not dataset.has_fixed_columns:
+        found = values.select("geo", "nace_code").distinct()
+        found = only_members(found, tables["areas"]) if dataset.measure.members_only else values
+        sectors = distinct_values(found, "nace_code", MAX_SECTORS)
     sources = column_sources(sectors)
     pivot_key = ["cube_code", "geo", "year", *dataset.breakdown_columns]
     pivot = pivot_sectors(values, pivot_key, sources, {UNWEIGHTED: "obs_value * copies"})
+    if dataset.measure.members_only:
+        pivot = only_members(pivot, tables["areas"])
     pivot = name_areas(pivot, tables["geo_labels"], may_be_hot=False)
     if len(dataset.cells.cubes) > 1 and sources:
         columns = [sector_column(UNWEIGHTED, sector) for sector in sources]

@@ -1,8 +1,10 @@
 """The requests that fetch what some datasets read."""
 
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sectorstats.functions import array_of, quote
 from sectorstats.operators.distinct import distinct_values
@@ -10,18 +12,20 @@ from sectorstats.operators.slicing import Slice
 from sectorstats.plans.dataset import Dataset
 from sectorstats.session import spread
 
+log = logging.getLogger(__name__)
+
 # Trade cubes have this prefix and are served by the second endpoint.
 _COMEXT_PREFIX = "DS-"
 
 # Code lists are kept by hand, and their codes have to fit into URLs.
-_MAX_LISTED_CODES = 10_000
+MAX_LISTED_CODES = 10_000
 
 _REQUESTS = "ARRAY<STRUCT<cube_code STRING, params ARRAY<STRUCT<dim STRING, code STRING>>, nace_codes ARRAY<STRING>>>"
 
 
 def _wanted_slices(datasets: Sequence[Dataset], code_labels: DataFrame) -> Iterator[Slice]:
     """The slices of the datasets, each narrowed to the listed codes of its breakdowns."""
-    listed = distinct_values(code_labels, "struct(code_list, code)", _MAX_LISTED_CODES)
+    listed = distinct_values(code_labels, "struct(code_list, code)", MAX_LISTED_CODES)
     for dataset in datasets:
         breakdown_codes = {
             breakdown.dimension: [code for code_list, code in listed if code_list == breakdown.code_list]
@@ -47,14 +51,21 @@ def plan_requests(datasets: Sequence[Dataset], code_labels: DataFrame, areas: Da
     """A ``cube_requests`` table that asks once for each slice, however many datasets share it.
 
     With ``areas``, a slice that names none is asked for area by area, which keeps every document small
-    enough for one task. An id is a hash of what is asked, so planning again yields the same ids.
+    enough for one task. The aggregates that the datasets compare with are always among those areas. A list
+    of members alone would lose all other areas, so it splits nothing. An id is a hash of what is asked, so
+    planning again yields the same ids.
     """
+    if areas is not None and areas.where(~F.col("is_member")).isEmpty():
+        log.warning("the areas are only the members, so each slice is asked for whole; list all areas to split it")
+        areas = None
     slices = list(_wanted_slices(datasets, code_labels))
     to_split = [cells for cells in slices if areas is not None and "geo" not in cells.dims]
     whole = [cells for cells in slices if cells not in to_split]
     requests = code_labels.sparkSession.sql(f"SELECT {_as_requests(whole)}")
     if to_split:
-        per_area = spread(areas, "geo").selectExpr("geo", _as_requests(to_split))
+        aggregates = sorted({dataset.measure.aggregate_geo for dataset in datasets} - {None})
+        geos = areas.select("geo").union(areas.sparkSession.tvf.explode(F.lit(aggregates).cast("array<string>")))
+        per_area = spread(geos.distinct(), "geo").selectExpr("geo", _as_requests(to_split))
         with_area = "array_append(params, named_struct('dim', 'geo', 'code', geo))"
         requests = requests.union(per_area.selectExpr("cube_code", with_area, "nace_codes"))
     return requests.selectExpr(

@@ -13,11 +13,15 @@ from sectorstats.session import run_together
 from sectorstats.sources import jsonstat
 from sectorstats.sources.tables import InputTables
 from sectorstats.storage import TableFolder, scratch_folder, scratch_table
+from sectorstats.weights.blend import Blend
 from sectorstats.weights.lookup import no_weights
 from sectorstats.weights.store import WeightStore
 
 log = logging.getLogger(__name__)
 
+# The tables that decoding saves, and the inputs that they stand in for.
+DECODED_TABLES = {"cells": "observations", "geo_labels": "geo_labels"}
+
 
 def decode_answers(tables: InputTables, output: TableFolder) -> InputTables:
     """The inputs with the newest cells and labels of ``cube_responses``, both saved; bad answers are quarantined."""
@@ -32,13 +36,15 @@ def decode_answers(tables: InputTables, output: TableFolder) -> InputTables:
     return tables.replace(observations=cells, geo_labels=labels)
 
 
-def settle_weights(tables: InputTables, output: TableFolder, edited_matrix: DataFrame | None = None) -> DataFrame:
+def settle_weights(
+    tables: InputTables, output: TableFolder, edited_matrix: DataFrame | None = None, blend: Blend | None = None
+) -> DataFrame:
     """The weights of the run: a stored matrix, else the shares, else none. The matrix used is saved.
 
     The stored matrix is ``edited_matrix`` if given, else the one that the output already holds. It
     takes priority even over newer shares, so that edits are never lost.
     """
-    store = WeightStore(output)
+    store = WeightStore(output, blend)
     if edited_matrix is not None:
         store.save_refreshed(edited_matrix)
     elif store.exists():
@@ -59,6 +65,7 @@ def full_run(
     force: bool = False,
     extract_only: bool = False,
     edited_matrix: DataFrame | None = None,
+    blend: Blend | None = None,
     datasets: Sequence[Dataset] = DATASETS,
     processors: Mapping[str, Processor] | None = None,
 ) -> list[str]:
@@ -66,6 +73,7 @@ def full_run(
 
     Cells come from ``cube_responses``, or without ``from_answers`` from ``observations``. Unless
     ``extract_only``, the processors then run over the saved datasets; by default the built-in ones.
+    ``blend`` says which year's weights are extrapolated, and how; by default as in the saved matrix.
     A stopped run can simply be started again: finished datasets are left untouched.
     """
     store = DatasetStore(output)
@@ -75,11 +83,12 @@ def full_run(
             by_cube, weights = run_together(
                 tables.spark,
                 lambda: decode_answers(tables, output) if from_answers else staged_by_cube(tables, due, scratch),
-                lambda: settle_weights(tables, output, edited_matrix),
+                lambda: settle_weights(tables, output, edited_matrix, blend),
             )
-            store.publish(due, by_cube, weights)
+            made_from = {name: output.table(name).version() for name in DECODED_TABLES} if from_answers else None
+            store.publish(due, by_cube, weights, made_from)
     elif edited_matrix is not None:
-        settle_weights(tables, output, edited_matrix)
+        settle_weights(tables, output, edited_matrix, blend)
         log.warning("the edited matrix is saved, but it takes a forced run to apply it to saved datasets")
     if not extract_only:
         run_processors(built_in_processors(tables, store.names()) if processors is None else processors, output)

@@ -3,16 +3,26 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sectorstats.codes import SHARE_TYPES
 from sectorstats.functions import count_true
 from sectorstats.indicators.processors import Processor, list_indicators
 from sectorstats.operators.headers import without_headers
 from sectorstats.operators.ordering import number_csv_records, number_saved_rows
-from sectorstats.operators.reshape import sector_column, sectors_of, stack_sectors, stack_totals, to_wide, value_cells
+from sectorstats.operators.reshape import (
+    sector_column,
+    sectors_of,
+    stack_sectors,
+    stack_totals,
+    to_wide,
+    to_wide_paired,
+    value_cells,
+)
+from sectorstats.operators.revisions import merge_revisions
 from sectorstats.operators.slicing import Slice
 from sectorstats.plans import catalog
-from sectorstats.plans.build import long_table, stacked_long_tables, wide_table
+from sectorstats.plans.build import long_rows, long_table, stacked_long_tables, wide_table
 from sectorstats.plans.dataset import Breakdown, Dataset
 from sectorstats.plans.dataset_jobs import publish_dataset
 from sectorstats.plans.export import export_table
@@ -22,7 +32,7 @@ from sectorstats.plans.publish import DatasetStore, staged_by_cube
 from sectorstats.plans.refresh import refresh_dataset, revisions_per_dataset
 from sectorstats.sources.requests import ENDPOINT, query_string
 from sectorstats.sources.tables import InputTables
-from sectorstats.storage import materialized, output_folder, work_folder
+from sectorstats.storage import materialized, output_folder, result_of, scratch_folder
 from sectorstats.weights.apply import weigh_by_shares, weigh_long
 from sectorstats.weights.shares import weights_from_shares
 
@@ -90,10 +100,15 @@ def standardize_long(
 
 
 def weighted_long_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All built-in datasets in long form with their weights; a missing weight is null here, not 0."""
-    tables = staged_by_cube(InputTables(spark, data_dir), catalog.DATASETS, work_folder(spark, "cells"))
+    """All built-in datasets in long form with their weights; a missing weight is null here, not 0.
+
+    A row stands for ``copies`` equal ones, which is more than 1 only in the two datasets of shares.
+    """
+    tables = InputTables(spark, data_dir)
+    with scratch_folder(spark, "cells") as scratch:
+        by_cube = staged_by_cube(tables, catalog.DATASETS, scratch)
+        long = result_of(spark, lambda: stacked_long_tables(catalog.DATASETS, by_cube))
     types = [kind for kind in SHARE_TYPES if any(dataset.weight_type == kind for dataset in catalog.DATASETS)]
-    long = stacked_long_tables(catalog.DATASETS, tables)
     return weigh_by_shares(long, tables["weight_shares"], tables["areas"], types, geo="country_code")
 
 
@@ -105,6 +120,20 @@ def reshape_to_wide(spark: SparkSession, data_dir: str, dataset: Dataset = catal
     return to_wide(weighted, dataset.breakdown_columns, dataset.unit)
 
 
+def pivot_paired(spark: SparkSession, data_dir: str, dataset: Dataset = catalog.EMPLOYMENT_BY_AGE_SEX) -> DataFrame:
+    """One wide table from two long ones: the weighted values as landed, beside the unweighted ones as revised."""
+    tables = InputTables(spark, data_dir)
+    weights = weights_from_shares(tables["weight_shares"], tables["areas"])
+    cells, revisions = (tables[name].where(F.expr(dataset.reads)) for name in ("observations", "cell_revisions"))
+    landed = result_of(spark, lambda: long_rows(dataset, tables))
+    revised = result_of(spark, lambda: long_rows(dataset, tables.replace(observations=merge_revisions(cells, revisions))))
+
+    weighted = weigh_long(landed, weights, dataset.weight_type, geo="country_code")
+    weighted = weighted.withColumn("obs_value", F.col("weighted_value") * F.col("copies"))
+    unweighted = revised.withColumn("obs_value", F.col("obs_value") * F.col("copies"))
+    return to_wide_paired(weighted, unweighted, dataset.breakdown_columns, dataset.unit)
+
+
 def dataset_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dataset: Dataset = catalog.EMPLOYMENT_BY_AGE_SEX
 ) -> DataFrame:
@@ -131,9 +160,13 @@ def revision_refresh(
     return refresh_dataset(dataset, tables, output)
 
 
-def stale_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The built-in datasets whose cells have been revised, which a restart would reuse all the same."""
-    return revisions_per_dataset(catalog.DATASETS, InputTables(spark, data_dir)["cell_revisions"])
+def stale_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The built-in datasets whose cells have been revised, which a restart would reuse all the same.
+
+    With an ``output_dir``: those saved there that have not been refreshed since. Without one, all count as unrefreshed.
+    """
+    output = None if output_dir is None else output_folder(spark, output_dir)
+    return revisions_per_dataset(catalog.DATASETS, InputTables(spark, data_dir), output)
 
 
 def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:

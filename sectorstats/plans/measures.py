@@ -8,8 +8,6 @@ from pyspark.sql.functions import expr
 from sectorstats.codes import AGGREGATE_GEO
 from sectorstats.functions import is_year, quote, round_half_even, starts_with_year
 from sectorstats.operators.annual import YEARLY_MEAN
-from sectorstats.operators.areas import members, only_members
-from sectorstats.operators.joins import matching
 from sectorstats.operators.ratios import percentages_of
 from sectorstats.operators.slicing import Slice, yearly_values
 from sectorstats.sources.tables import InputTables
@@ -26,6 +24,10 @@ class Measure:
     further_cells: tuple[Slice, ...] = ()
     # Whether the result for an area and year depends on the cells of that area and year alone.
     is_local = True
+    # Whether the rows of areas that are no members are dropped from the result.
+    members_only = False
+    # The published aggregate that it compares the members with, if any.
+    aggregate_geo: str | None = None
 
     def apply(self, values: DataFrame, tables: InputTables) -> DataFrame:
         """Turn rows of ``cube_code``, ``geo``, ``year``, breakdowns, ``nace_code`` and ``obs_value`` into such rows.
@@ -61,20 +63,21 @@ class ShareOfAggregate(Measure):
 
     aggregate_geo: str = AGGREGATE_GEO
     is_local = False
+    members_only = True
 
     def apply(self, values: DataFrame, tables: InputTables) -> DataFrame:
         aggregate = values.filter(f"geo = {quote(self.aggregate_geo)}")
-        return percentages_of(matching(values, members(tables["areas"]), ["geo"]), aggregate, ["year", "nace_code"])
+        return percentages_of(values, aggregate, ["year", "nace_code"])
 
 
 class ShareOfGdp(Measure):
     """Members' values as percentages of their own GDP."""
 
     further_cells = (GDP,)
+    members_only = True
 
     def apply(self, values: DataFrame, tables: InputTables) -> DataFrame:
-        gdp = only_members(yearly_values(tables["observations"], GDP), tables["areas"])
-        return percentages_of(values, gdp, ["geo", "year"])
+        return percentages_of(values, yearly_values(tables["observations"], GDP), ["geo", "year"])
 
 
 AS_PUBLISHED = Measure()

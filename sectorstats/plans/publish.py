@@ -1,7 +1,7 @@
 """Saving datasets, each as its own sorted wide table, and reading them back."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from sectorstats.plans.build import skipped_rows, wide_table
 from sectorstats.plans.dataset import Dataset, cubes_of
 from sectorstats.session import run_together
 from sectorstats.sources.tables import InputTables
-from sectorstats.storage import SavedTable, TableFolder
+from sectorstats.storage import SavedTable, TableFolder, scratch_scope
 from sectorstats.weights.store import WeightStore
 
 log = logging.getLogger(__name__)
@@ -47,15 +47,23 @@ class DatasetStore:
         """The rows with a value that a dataset left out for their malformed period when it was published."""
         return self._skipped.read([name]).drop("dataset")
 
-    def save(self, dataset: Dataset, wide: DataFrame) -> DataFrame:
+    def made_from(self, name: str) -> dict[str, str]:
+        """The output's tables that a saved dataset rests on, with their versions; none if only on the inputs."""
+        return self.folder.table(name).notes()
+
+    def save(self, dataset: Dataset, wide: DataFrame, made_from: Mapping[str, str] | None = None) -> DataFrame:
         """Save a dataset's rows, sorted by its key, and return them as read back."""
         wide = wide.orderBy(*dataset.key)
-        saved = self.folder.table(dataset.name).save(with_headers(wide) if dataset.display_headers else wide)
+        saved = self.folder.table(dataset.name).save(with_headers(wide) if dataset.display_headers else wide, made_from)
         log.info("saved dataset %s in %s", dataset.name, self.folder.path)
         return saved
 
     def publish(
-        self, datasets: Sequence[Dataset], tables: InputTables, weights: DataFrame | None = None
+        self,
+        datasets: Sequence[Dataset],
+        tables: InputTables,
+        weights: DataFrame | None = None,
+        made_from: Mapping[str, str] | None = None,
     ) -> dict[str, DataFrame]:
         """Build and save the datasets side by side, and list the rows they skip for a malformed period.
 
@@ -73,12 +81,13 @@ class DatasetStore:
             weights = self._weights.weights()
 
         def build(dataset: Dataset) -> DataFrame:
-            return self.save(dataset, wide_table(dataset, tables, weights))
+            return self.save(dataset, wide_table(dataset, tables, weights), made_from)
 
         def report() -> None:
             self._skipped.replace_partitions(skipped_rows(datasets, tables["observations"]), names)
 
-        _, *saved = run_together(tables.spark, report, *(partial(build, dataset) for dataset in datasets))
+        with scratch_scope(tables.spark):
+            _, *saved = run_together(tables.spark, report, *(partial(build, dataset) for dataset in datasets))
         if skipping := sorted(set(self._skipped.partitions()) & set(names)):
             log.warning("%s skipped rows with a malformed period; see %s", ", ".join(skipping), self._skipped.path)
         return dict(zip(names, saved))

@@ -2,34 +2,67 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sectorstats.functions import one_of, year_of
-from sectorstats.operators.joins import matching
+from sectorstats.functions import is_year, year_of
+from sectorstats.operators.distinct import distinct_values
+from sectorstats.operators.joins import lookup_join, matching
 from sectorstats.operators.reshape import UNWEIGHTED, WEIGHTED, if_unweighted, sector_column, sectors_of
 from sectorstats.operators.revisions import merge_revisions, winning_revisions
 from sectorstats.plans.build import wide_table
-from sectorstats.plans.dataset import Dataset, cubes_of, names_where
+from sectorstats.plans.dataset import Dataset, cubes_of
+from sectorstats.plans.fetch_plan import MAX_LISTED_CODES
+from sectorstats.plans.full_run import DECODED_TABLES
 from sectorstats.plans.publish import DatasetStore
 from sectorstats.sources.tables import InputTables
-from sectorstats.storage import TableFolder, scratch_table
+from sectorstats.storage import TableFolder, materialized, scratch_scope
 from sectorstats.weights.store import WeightStore
 
+# The folder that holds, per refreshed dataset, the ids of the revisions that it has taken in.
+_MERGED = "merged_revisions"
 
-def revisions_per_dataset(datasets: Sequence[Dataset], revisions: DataFrame) -> DataFrame:
-    """For each dataset that reads a revised cell: how many, in how many areas, and the latest release."""
-    read_by = {dataset.name: dataset.reads for dataset in datasets}
-    return (
-        winning_revisions(revisions.filter(one_of("cube_code", cubes_of(datasets))))
-        .selectExpr("geo", "obs_value", "released_at", names_where(read_by))
-        .groupBy("dataset")
-        .agg(
-            expr("count(*) AS n_cells"),
-            expr("count_if(obs_value IS NULL) AS n_withdrawn"),
-            expr("count(DISTINCT geo) AS n_geos"),
-            expr("date(max(released_at)) AS last_release_day"),
-        )
+
+def _counts_for(dataset: Dataset, listed: Sequence[tuple[str, str]]) -> Column:
+    """Whether a cell can show in a dataset: by its slice, its period, its breakdown codes and its area."""
+    counts = F.expr(dataset.cells.condition) & F.expr(dataset.measure.valid_period)
+    for breakdown in dataset.breakdowns:
+        if breakdown.code_list:
+            counts &= F.expr(breakdown.code).isin([code for name, code in listed if name == breakdown.code_list])
+    for cells in dataset.measure.further_cells:
+        counts |= F.expr(cells.condition) & F.expr(is_year())
+    if dataset.measure.members_only:
+        counts &= F.col("is_member") | (F.col("geo") == F.lit(dataset.measure.aggregate_geo))
+    return counts
+
+
+def revisions_per_dataset(
+    datasets: Sequence[Dataset], tables: InputTables, output: TableFolder | None = None
+) -> DataFrame:
+    """For each dataset that reads a revised cell: how many, in how many areas, and the latest release.
+
+    With an ``output``, only the datasets saved there count, and only the revisions that they haven't merged.
+    """
+    listed = distinct_values(tables["code_labels"], "struct(code_list, code)", MAX_LISTED_CODES)
+    readers = F.array_compact(F.array(*(F.when(_counts_for(dataset, listed), dataset.name) for dataset in datasets)))
+    winners = winning_revisions(tables["cell_revisions"].where(F.col("cube_code").isin(cubes_of(datasets))))
+    revised = lookup_join(winners, tables["areas"].select("geo", "is_member"), ["geo"], "left", read_once=True)
+    revised = revised.withColumn("dataset", F.explode(readers))
+
+    if output is not None:
+        store = DatasetStore(output)
+        merged = tables.spark.createDataFrame([], "revision_id long, dataset string")
+        for name in store.names():
+            ids = output.folder(_MERGED).table(name)
+            if ids.exists() and store.made_from(name).get(_MERGED) == ids.version():
+                merged = merged.union(ids.read().withColumn("dataset", F.lit(name)))
+        revised = revised.where(F.col("dataset").isin(store.names())).join(merged, merged.columns, "left_anti")
+
+    return revised.groupBy("dataset").agg(
+        F.count("*").alias("n_cells"),
+        F.count_if(F.col("obs_value").isNull()).alias("n_withdrawn"),
+        F.count_distinct("geo").alias("n_geos"),
+        F.max("released_at").cast("date").alias("last_release_day"),
     )
 
 
@@ -64,21 +97,32 @@ def changed_rows(dataset: Dataset, old: DataFrame, new: DataFrame) -> DataFrame:
 def refresh_dataset(dataset: Dataset, tables: InputTables, output: TableFolder) -> DataFrame:
     """Merge ``cell_revisions`` into a saved dataset; save and return its changed rows as ``changes/<name>``.
 
+    The revisions apply to the cells that the dataset was published from: the decoded answers or ``observations``.
     Only the areas and years that have a revision are computed again, so after a change of the weights
     publish the dataset anew instead. Where one area's cells can change another's rows, all are computed.
     """
     store = DatasetStore(output)
-    old, kept = store.read(dataset.name), None
-    cells, revisions = (tables[name].filter(dataset.reads) for name in ("observations", "cell_revisions"))
-    if dataset.measure.is_local and dataset.has_fixed_columns:
-        revised = revisions.selectExpr("geo", f"{year_of()} AS year").distinct()
-        cells = matching(cells.selectExpr("*", f"{year_of()} AS year"), revised, ["geo", "year"])
-        revised = revised.withColumnRenamed("geo", "country_code")
-        old, kept = (old.join(revised, revised.columns, how) for how in ("left_semi", "left_anti"))
-
-    revised_tables = tables.replace(observations=merge_revisions(cells, revisions))
-    with scratch_table(wide_table(dataset, revised_tables, WeightStore(output).weights())) as new:
-        # The changes go first: once the dataset is replaced, a second try could no longer find them.
+    made_from = store.made_from(dataset.name)
+    for name in made_from.keys() & DECODED_TABLES.keys():
+        if output.table(name).version() != made_from[name]:
+            raise ValueError(f"{name} has been replaced since {dataset.name} was published; force a run first")
+        tables = tables.replace(**{DECODED_TABLES[name]: output.read(name)})
+
+    with scratch_scope(tables.spark):
+        old, kept = store.read(dataset.name), None
+        cells, revisions = (tables[name].where(F.expr(dataset.reads)) for name in ("observations", "cell_revisions"))
+        if dataset.measure.is_local and dataset.has_fixed_columns:
+            year = F.expr(year_of()).alias("year")
+            revised = revisions.select("geo", year).distinct()
+            cells = matching(cells.select("*", year), revised, ["geo", "year"])
+            revised = revised.withColumnRenamed("geo", "country_code")
+            old, kept = (old.join(revised, revised.columns, how) for how in ("left_semi", "left_anti"))
+
+        revised_tables = tables.replace(observations=merge_revisions(cells, revisions))
+        new = materialized(wide_table(dataset, revised_tables, WeightStore(output).weights()))
+        # The dataset goes last: once it is replaced, a second try could no longer find the changes.
         changes = output.folder("changes").table(dataset.name).save(changed_rows(dataset, old, new))
-        store.save(dataset, new if kept is None else new.unionByName(kept))
+        merged = output.folder(_MERGED).table(dataset.name)
+        merged.save(revisions.select("revision_id").distinct())
+        store.save(dataset, new if kept is None else new.unionByName(kept), made_from | {_MERGED: merged.version()})
     return changes

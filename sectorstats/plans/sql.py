@@ -39,24 +39,27 @@ def over(statement: str, cells="FROM observations", labels="FROM geo_labels", we
 
 
 def _yearly(value: str = "obs_value") -> str:
-    """A measure: it turns the cells ``taken`` into cube_code, dims, nace_r2, geo, year and value."""
-    return f"SELECT cube_code, dims, nace_r2, geo, {YEAR} AS year, {value} AS value FROM taken WHERE {YEARLY_VALUE}"
+    """A measure: it turns the cells ``taken`` into cube_code, dims, nace_r2, geo, year, value and copies."""
+    return f"""
+        SELECT cube_code, dims, nace_r2, geo, {YEAR} AS year, {value} AS value, 1::BIGINT AS copies
+        FROM taken WHERE {YEARLY_VALUE}"""
 
 
 def _share_of(wholes: str, on: str) -> str:
     return f"""
         SELECT parts.* REPLACE (if(
             whole = 0, sign(value) * 'inf'::DOUBLE,
-            round_even(value / nullif(whole, 0) * 100 * 10000, 0) / 10000) AS value)
+            round_even(value / nullif(whole, 0) * 100 * 10000, 0) / 10000) AS value, n_wholes AS copies)
         FROM ({_yearly()} AND geo IN {MEMBERS}) parts
-        JOIN (SELECT *, {YEAR} AS year, obs_value AS whole FROM {wholes} AND {YEARLY_VALUE}) USING ({on})
+        JOIN (SELECT {on}, obs_value AS whole, count(*) AS n_wholes
+              FROM (SELECT *, {YEAR} AS year FROM {wholes} AND {YEARLY_VALUE}) GROUP BY ALL) USING ({on})
         WHERE NOT (parts.value = 0 AND whole = 0)"""
 
 
 _PERSONS = _yearly("round_even(obs_value * 1000, 0)")
 _MILLIONS = _yearly("round_even(obs_value / 1000 * 100, 0) / 100")
 _MEAN = f"""
-    SELECT cube_code, '' AS dims, nace_r2, geo, {YEAR} AS year, {EXACT_MEAN} AS value
+    SELECT cube_code, '' AS dims, nace_r2, geo, {YEAR} AS year, {EXACT_MEAN} AS value, 1::BIGINT AS copies
     FROM taken WHERE regexp_matches(time_period, '^[0-9]{{4}}') GROUP BY ALL"""
 
 
@@ -75,7 +78,7 @@ class _Dataset:
         return f"""
             WITH given AS (SELECT {CELL}, obs_value FROM cells WHERE {self.where} AND obs_value IS NOT NULL),
             taken AS ({taken})
-            SELECT geo AS country_code, coalesce(geo_label, geo) AS country_name, year, nace_r2, value {labels}
+            SELECT geo AS country_code, coalesce(geo_label, geo) AS country_name, year, nace_r2, value, copies {labels}
             FROM ({self.measure}) LEFT JOIN labels USING (cube_code, geo)"""
 
     def long(self) -> str:
@@ -95,7 +98,7 @@ class _Dataset:
         )
         return f"""
             WITH sums AS (
-                SELECT {key}, if({IS_DIVISION}, 'F', nace_r2) AS sector, sum(value) AS unweighted
+                SELECT {key}, if({IS_DIVISION}, 'F', nace_r2) AS sector, sum(value * copies) AS unweighted
                 FROM ({self._labelled("FROM given")}) WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL),
             weighted_sums AS (
                 SELECT sums.*,
@@ -224,8 +227,8 @@ WEIGHTED_LONG_DATASETS = over(f"""
 SELECT l.* EXCLUDE (nace_r2),
        CASE WHEN {sector_in("C31 F F41 F42 F43 M71 N81")} THEN 'full' ELSE 'horizontal' END AS sector_class,
        if(sector_class = 'full', 1, m.weight) AS weight,
-       obs_value * if(sector_class = 'full', 1, m.weight) AS weighted_value
-FROM ({_stacked(_Dataset.long, "nace_r2, nace_r2 AS nace_code, value AS obs_value, weight_type")}) l
+       if(sector_class = 'full', obs_value, if(m.weight = 0, 0, obs_value * m.weight)) AS weighted_value
+FROM ({_stacked(_Dataset.long, "nace_r2, nace_r2 AS nace_code, value AS obs_value, copies, weight_type")}) l
 LEFT JOIN (SELECT *, horizontal_code AS nace_code FROM ({BUILT_MATRIX})) m
     USING (weight_type, country_code, year, nace_code)""")
 
@@ -249,7 +252,20 @@ FROM ({EMPLOYMENT_BY_AGE_SEX}) old FULL JOIN ({over(_DATASETS["employment_by_age
 USING (country_code, country_name, year, sex, age)
 WHERE sectors_changed > 0"""
 
-_READERS = [*((name, dataset.where) for name, dataset in _DATASETS.items()), ("turnover_share_gdp", IS_GDP)]
+_AREAS_READ = {"turnover_share_eu": f"(geo IN {MEMBERS} OR geo = 'EU27_2020')", "turnover_share_gdp": f"geo IN {MEMBERS}"}
+
+
+def _read_by(name: str, where: str) -> str:
+    period = "[0-9]{4}(?s:.*)" if name == "production_index" else "[0-9]{4}"
+    listed = (
+        f"{dim(dimension)} IN (SELECT code FROM code_labels WHERE code_list = '{code_list}')"
+        for dimension, code_list in _DATASETS[name].breakdowns.values()
+    )
+    return " AND ".join([where, f"regexp_full_match(time_period, '{period}')", _AREAS_READ.get(name, "true"), *listed])
+
+
+_SLICES = [*((name, dataset.where) for name, dataset in _DATASETS.items()), ("turnover_share_gdp", IS_GDP)]
+_READERS = [(name, _read_by(name, where)) for name, where in _SLICES]
 
 REVISIONS_PER_DATASET = f"""
 WITH winners AS (
@@ -287,3 +303,12 @@ UNION ALL
 SELECT country_code, country_name, year, flow, ((SELECT max(first_column) FROM layout) + unnest([2, 3]))::INT,
        unnest(['Total Weighted Value', 'Total Unweighted Value']), unnest([sum(weighted), sum(unweighted)])
 FROM paired GROUP BY country_code, country_name, year, flow"""
+
+_PAIRED_SECTORS = ", ".join(f"landed.weighted_{sector}, revised.unweighted_{sector}" for sector in SECTORS)
+
+LANDED_BESIDE_REVISED = f"""
+SELECT country_code, country_name, year, sex, age, {_PAIRED_SECTORS},
+       landed.total_weighted, revised.total_unweighted, landed.unit
+FROM ({EMPLOYMENT_BY_AGE_SEX}) landed
+LEFT JOIN ({over(_DATASETS["employment_by_age_sex"].wide(), REVISED_CELLS)}) revised
+USING (country_code, country_name, year, sex, age)"""

@@ -50,6 +50,10 @@ class SavedTable:
         """What the last writer recorded together with the rows."""
         return (self._versions.current() or {}).get("notes", {})
 
+    def version(self) -> str | None:
+        """The name of the current version, by which other tables can record what they were made from."""
+        return (self._versions.current() or {}).get("version")
+
     def folders(self) -> list[str]:
         """The folders under ``path`` that hold the current rows."""
         return (self._versions.current() or {}).get("folders", [])

@@ -1,5 +1,7 @@
 """The saved weight matrix."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import lit
 
@@ -7,6 +9,7 @@ from sectorstats.operators.headers import without_headers
 from sectorstats.operators.ordering import number_csv_records
 from sectorstats.storage import TableFolder
 from sectorstats.storage.csv_export import csv_reader
+from sectorstats.weights.blend import STANDARD_BLEND, Blend
 from sectorstats.weights.lookup import weights_by_name_or_code
 from sectorstats.weights.matrix import as_matrix, build_matrix, refresh_matrix, resolve_type
 
@@ -22,11 +25,21 @@ def read_edited_matrix(spark: SparkSession, path: str) -> DataFrame:
 class WeightStore:
     """The table ``weight_matrix`` of an output folder, partitioned by weight type.
 
-    A save that fails leaves the earlier matrix in force.
+    A save that fails leaves the earlier matrix in force. Weights are extrapolated by ``blend``: by default
+    as they were in the saved matrix, and without one in the standard way.
     """
 
-    def __init__(self, output: TableFolder):
+    def __init__(self, output: TableFolder, blend: Blend | None = None):
         self.table = output.table("weight_matrix", partition_by="weight_type")
+        self._given_blend = blend
+
+    def _saved_blend(self) -> Blend:
+        notes = self.table.notes()
+        return Blend(notes["target_year"], tuple(notes["coefficients"])) if "target_year" in notes else STANDARD_BLEND
+
+    @property
+    def blend(self) -> Blend:
+        return self._given_blend or self._saved_blend()
 
     def exists(self) -> bool:
         return self.table.exists()
@@ -41,25 +54,25 @@ class WeightStore:
 
     def save(self, matrix: DataFrame) -> DataFrame:
         """Replace the whole matrix and return it as read back."""
-        return self.table.save(matrix)
+        return self.table.save(matrix, asdict(self.blend))
 
     def save_built(self, shares: DataFrame, areas: DataFrame) -> DataFrame:
         """``save`` for the matrix that these shares build."""
-        return self.table.save(build_matrix(shares, areas), {"state": "built"})
+        return self.table.save(build_matrix(shares, areas, self.blend), {"state": "built", **asdict(self.blend)})
 
     def save_refreshed(self, edited: DataFrame) -> DataFrame:
         """``save`` for an edited matrix, made ready for use."""
-        return self.table.save(refresh_matrix(edited), {"state": "refreshed"})
+        return self.table.save(refresh_matrix(edited, self.blend), {"state": "refreshed", **asdict(self.blend)})
 
     def weights(self) -> DataFrame | None:
         """The weights that the saved matrix gives to the datasets, or None if none is saved.
 
-        A matrix that has been changed since it was built or refreshed is refreshed first. In one that
-        people have edited, an area's code may stand where its name belongs, so both are matched.
+        A matrix that has been changed since it was built or refreshed, or that has another blend, is refreshed
+        first. In one that people have edited, an area's code may stand where its name belongs, so both are matched.
         """
         if not self.exists():
             return None
-        state = self.table.notes().get("state")
+        state = self.table.notes().get("state") if self.blend == self._saved_blend() else None
         if state == "built":
             return self.load().withColumnRenamed("country_code", "geo")
         matrix = self.load() if state == "refreshed" else self.save_refreshed(self.load())
@@ -69,4 +82,4 @@ class WeightStore:
         """Set one type's table, by name or alias, without rewriting the others; returns the matrix."""
         weight_type = resolve_type(weight_type)
         rows = as_matrix(table.withColumn("weight_type", lit(weight_type)))
-        return self.table.replace_partitions(rows, [weight_type])
+        return self.table.replace_partitions(rows, [weight_type], asdict(self.blend))

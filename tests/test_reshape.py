@@ -1,7 +1,7 @@
 import pytest
 
 from sectorstats.operators.headers import column_of, header_of, with_headers
-from sectorstats.operators.reshape import stack_sectors, to_wide
+from sectorstats.operators.reshape import stack_sectors, to_wide, to_wide_paired
 from sectorstats.weights.apply import weigh_long
 from tests.compare import assert_rows
 
@@ -86,3 +86,17 @@ def test_wide_tables_with_different_columns_stack_into_one(weighted):
         stack_sectors(tables).drop("country_name", "year", "unit"),
         [("by_sex", "AT", "Total", "", "G47", 0.0, 5.0), ("plain", "BE", "", "", "F", 50.0, 50.0)],
     )
+
+
+def test_two_long_tables_are_consolidated_and_summed_each_on_its_own(build):
+    def long(*rows):
+        return build.frame(LONG, [(geo, geo, 2023, "Total", sector, value) for geo, sector, value in rows])
+
+    weighted = long(("AT", "F41", 1), ("AT", "F41", 2), ("AT", "F", 99), ("AT", "C25", float("nan")), ("BE", "C28", 4))
+    unweighted = long(("AT", "F", 10), ("AT", "F", 20), ("AT", "G47", 5), ("NO", "F", 7))
+    wide = to_wide_paired(weighted, unweighted, ["sex"], "Persons").orderBy("country_code").collect()
+    assert [filled(row) for row in wide] == [
+        {"weighted_c25": 0, "weighted_f": 3, "unweighted_f": 30, "unweighted_g47": 5}
+        | {"total_weighted": 3, "total_unweighted": 35},
+        {"weighted_c28": 4, "total_weighted": 4},
+    ]

@@ -15,6 +15,7 @@ from sectorstats.plans.measures import Converted
 from sectorstats.plans.publish import DatasetStore
 from sectorstats.plans.refresh import refresh_dataset
 from sectorstats.sources.tables import InputTables
+from sectorstats.weights.blend import Blend
 from sectorstats.weights.matrix import as_matrix
 from sectorstats.weights.store import WeightStore
 from tests.builders import AREAS, answer, document, employed, hour, share
@@ -156,6 +157,52 @@ def test_a_refreshed_dataset_equals_a_full_recomputation(spark, rough_data, outp
     assert_same_table(store.read(dataset.name).toArrow(), wide_table(dataset, revised).toArrow())
 
 
+def test_a_dataset_from_answers_is_refreshed_from_those_answers(build, output):
+    dimensions = {"unit": ["THS_PER"], "age": ["Y_GE15"], "sex": ["T"], "geo": ["AT"], "time": ["2023"]}
+    body = document(dimensions | {"nace_r2": ["F41", "F42"]}, {0: 1, 1: 2}, {"AT": "Austria"})
+    tables = build.inputs(
+        cube_responses=[answer(1, body, cube="lfsa_egan22d")],
+        observations=[employed("F43", 50)],
+        cell_revisions=[(1, *employed("F41", 4), hour(0))],
+    )
+    full_run(tables, output, datasets=[BY_SEX], extract_only=True)
+    assert_rows(refresh_dataset(BY_SEX, tables, output).select("country_name", "action"), [("Austria", "updated")])
+    assert total(output) == 6000
+
+    output.table("cells", partition_by="cube_code").save(tables["observations"])
+    with pytest.raises(ValueError, match="cells has been replaced"):
+        refresh_dataset(BY_SEX, tables, output)
+
+
+def test_a_dataset_is_stale_only_for_cells_that_it_shows_and_until_it_is_refreshed(spark, build, output):
+    skipped = [employed("C25", 1, dims="age=Y_GE15;sex=UNK;unit=THS_PER"), employed("C25", 1, period="2021_FY")]
+    revisions = [(number, *cell, hour(0)) for number, cell in enumerate([*skipped, employed("F41", None)])]
+    folder = build.files(
+        observations=[employed("F41", 1)], cell_revisions=revisions, areas=AREAS, geo_labels=[], weight_shares=[]
+    )
+
+    def stale(output_dir=output.path):
+        return jobs.stale_datasets(spark, folder, output_dir).select("dataset", "n_cells", "n_withdrawn")
+
+    assert_rows(stale(None), [(BY_SEX.name, 1, 1), (BY_AGE.name, 1, 1)])
+    DatasetStore(output).publish([BY_SEX], InputTables(spark, folder))
+    assert_rows(stale(), [(BY_SEX.name, 1, 1)])
+    jobs.revision_refresh(spark, folder, output.path, BY_SEX)
+    assert stale().isEmpty()
+    build.files(cell_revisions=[(9, *employed("F42", 1), hour(1))])
+    assert_rows(stale(), [(BY_SEX.name, 1, 0)])
+
+
+def test_a_run_extrapolates_the_year_that_it_is_told_to(build, output):
+    shares = [share("C25", 2023, 0.5), share("C25", 2024, 0.25)]
+    tables = build.inputs(observations=[employed("C25", 1, period="2025")], weight_shares=shares)
+    run(tables, output, blend=Blend(2025, (0.5, 0.5)))
+    assert total(output) == 375
+    run(tables, output, force=True, blend=Blend(2025, (1.0,)))
+    assert total(output) == 250
+    assert WeightStore(output).blend == Blend(2025, (1.0,))
+
+
 def test_the_command_line_goes_from_answers_to_csv(spark, build, output, capsys):
     dimensions = {
         "unit": ["THS_PER"],
