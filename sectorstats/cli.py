@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from sectorstats.indicators import attribution
 from sectorstats.indicators import jobs as indicator_jobs
 from sectorstats.models import jobs as model_jobs
 from sectorstats.operators import jobs as cell_jobs
-from sectorstats.plans import dataset_jobs
+from sectorstats.plans import dataset_jobs, releases
 from sectorstats.plans import jobs as plan_jobs
 from sectorstats.plans.catalog import DATASETS
 from sectorstats.plans.export import export_output
@@ -20,21 +21,26 @@ from sectorstats.quality import jobs as quality_jobs
 from sectorstats.session import build_session
 from sectorstats.sources import jobs as source_jobs
 from sectorstats.sources.fetch import LiveService
-from sectorstats.sources.ingest import ingest, landed_answers
+from sectorstats.sources.ingest import recorded_service
 from sectorstats.sources.share_csv import shares_from_folder
 from sectorstats.sources.tables import InputTables
 from sectorstats.storage import TableFolder
 from sectorstats.streaming import jobs as stream_jobs
 from sectorstats.weights import jobs as weight_jobs
+from sectorstats.weights.blend import STANDARD_BLEND, Blend
 from sectorstats.weights.store import read_edited_matrix
 
+log = logging.getLogger(__name__)
+
 _JOB_MODULES = (
     source_jobs,
     cell_jobs,
     weight_jobs,
     dataset_jobs,
     plan_jobs,
+    releases,
     indicator_jobs,
+    attribution,
     quality_jobs,
     model_jobs,
     stream_jobs,
@@ -49,27 +55,48 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def _failures_of_fetch(options: argparse.Namespace, tables: InputTables, output: TableFolder) -> int:
+    """Ask the service for what the datasets read; without its URL, replay the input's requests and answers."""
+    if options.standard_url is None:
+        requests, service = tables["cube_requests"], recorded_service(tables["cube_responses"])
+    else:
+        requests = plan_requests(DATASETS, tables["code_labels"], tables["areas"] if options.per_area else None)
+        service = LiveService(options.standard_url, options.comext_url or options.standard_url, options.connections)
+    return releases.fetch_answers(requests, service, output, options.force).count()
+
+
 def _fetch(options: argparse.Namespace, tables: InputTables, output: TableFolder) -> None:
-    requests = plan_requests(DATASETS, tables["code_labels"], tables["areas"] if options.per_area else None)
-    service = LiveService(options.standard_url, options.comext_url, connections=options.connections)
-    if n_open := ingest(requests, service, output).filter("outcome != 'landed'").count():
-        raise SystemExit(f"{n_open} requests failed; see {output.path}/failed_requests and fetch again")
+    if n_failed := _failures_of_fetch(options, tables, output):
+        raise SystemExit(f"{n_failed} requests failed; see {output.path}/failed_requests and fetch again")
 
 
 def _run(options: argparse.Namespace, tables: InputTables, output: TableFolder) -> None:
-    if not options.from_cells and "cube_responses" not in tables:
-        tables = tables.replace(cube_responses=landed_answers(output).read())
     if options.shares_csv:
         tables = tables.replace(weight_shares=shares_from_folder(options.shares_csv, output))
-    full_run(
-        tables,
-        output,
-        from_answers=not options.from_cells,
-        force=options.force,
-        extract_only=options.extract_only,
-        edited_matrix=read_edited_matrix(tables.spark, options.edited_matrix) if options.edited_matrix else None,
-        datasets=[dataset for dataset in DATASETS if not options.only or dataset.name in options.only],
-    )
+    blend = None
+    if options.target_year or options.coefficients:
+        coefficients = tuple(options.coefficients or STANDARD_BLEND.coefficients)
+        blend = Blend(options.target_year or STANDARD_BLEND.target_year, coefficients)
+    settings = {
+        "force": options.force,
+        "extract_only": options.extract_only,
+        "edited_matrix": read_edited_matrix(tables.spark, options.edited_matrix) if options.edited_matrix else None,
+        "blend": blend,
+        "datasets": [dataset for dataset in DATASETS if not options.only or dataset.name in options.only],
+    }
+    if options.action is _run and (options.from_cells or "cube_responses" in tables):
+        full_run(tables, output, from_answers=not options.from_cells, **settings)
+        return
+    outcome = releases.publish_fetched(tables, output, strict=options.strict, **settings)
+    if outcome.failed_cubes:
+        raise SystemExit(f"these cubes failed: {', '.join(outcome.failed_cubes)}; see {output.path}/failed_requests")
+    if affected := [name for name, n_failed in outcome.failed_requests.items() if n_failed]:
+        log.warning("requests failed for %s; see %s/failed_requests", ", ".join(affected), output.path)
+
+
+def _release(options: argparse.Namespace, tables: InputTables, output: TableFolder) -> None:
+    _failures_of_fetch(options, tables, output)
+    _run(options, tables, output)
 
 
 def _export(options: argparse.Namespace, tables: InputTables, output: TableFolder) -> None:
@@ -99,18 +126,27 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     fetch = command(_fetch, "download the cube slices that the datasets read")
-    fetch.add_argument("--standard-url", required=True, help="the service's JSON-stat data endpoint")
-    fetch.add_argument("--comext-url", required=True, help="its endpoint for trade cubes")
-    fetch.add_argument("--per-area", action="store_true", help="one request per slice and area")
-    fetch.add_argument("--connections", type=int, default=LiveService.connections, help="requests in flight")
-
+    fetch.add_argument("--force", action="store_true", help="ask again for the slices that have landed")
     run = command(_run, "publish the datasets that are not saved yet, then the indicators")
-    run.add_argument("--extract-only", action="store_true", help="stop before the indicators")
     run.add_argument("--force", action="store_true", help="replace the datasets that are already saved")
     run.add_argument("--from-cells", action="store_true", help="read observations instead of decoding answers")
-    run.add_argument("--shares-csv", metavar="PATH", help="CSV files of shares, in place of weight_shares")
-    run.add_argument("--edited-matrix", metavar="PATH", help="a hand-edited weight matrix, CSV or *.parquet")
-    run.add_argument("--only", nargs="+", metavar="DATASET", choices=[dataset.name for dataset in DATASETS])
+    release = command(_release, "fetch and run in one go, stopping at a cube that failed")
+    release.add_argument("--force", action="store_true", help="fetch everything again and replace the datasets")
+
+    for fetching in (fetch, release):
+        fetching.add_argument("--standard-url", help="the JSON-stat data endpoint; default: replay cube_responses")
+        fetching.add_argument("--comext-url", help="the endpoint for trade cubes")
+        fetching.add_argument("--per-area", action="store_true", help="one request per slice and area")
+        fetching.add_argument("--connections", type=int, default=LiveService.connections, help="requests in flight")
+
+    for running in (run, release):
+        running.add_argument("--extract-only", action="store_true", help="stop before the indicators")
+        running.add_argument("--strict", action="store_true", help="let any failed request fail its cube")
+        running.add_argument("--shares-csv", metavar="PATH", help="CSV files of shares, in place of weight_shares")
+        running.add_argument("--edited-matrix", metavar="PATH", help="a hand-edited weight matrix, CSV or *.parquet")
+        running.add_argument("--target-year", type=int, help="the year whose weights are extrapolated")
+        running.add_argument("--coefficients", nargs="+", type=float, help="of the years before it, nearest first")
+        running.add_argument("--only", nargs="+", metavar="DATASET", choices=[dataset.name for dataset in DATASETS])
 
     command(_export, "write the saved datasets, indicators and weight matrix as CSV", reads_input=False)
 

@@ -1,6 +1,7 @@
 """What the indicator jobs return, stated independently in DuckDB SQL. The tests compare the two."""
 
 from sectorstats.operators.sql import (
+    HORIZONTAL,
     IS_DIVISION,
     IS_EMPLOYMENT,
     IS_GDP,
@@ -129,3 +130,42 @@ SELECT dataset, country_code AS geo, year, round(unweighted_f, 8) AS figure,
 FROM shown WHERE country_code IN {MEMBERS}
 WINDOW peers AS (PARTITION BY dataset, year)
 QUALIFY year = max(year) OVER (PARTITION BY dataset, country_code)"""
+
+_BOTH_MEASURES = f"""(
+    SELECT 'persons' AS measure, geo, year, nace_r2, persons AS value, weight
+    FROM {weighted(persons(), "persons_employed")}
+    UNION ALL SELECT 'turnover', geo, year, nace_r2, turnover, weight FROM {weighted(_TURNOVER, "turnover")})"""
+
+_PRIMARY = "C31 F41 F42 F43 M71 N81"
+
+FOOTPRINT_BY_PRIMARY_SECTOR = f"""
+WITH given AS (
+    SELECT unnest(['persons', 'turnover']) AS measure, geo, ref_year AS year, horizontal_nace AS nace_r2,
+           if({sector_in(_PRIMARY, "primary_nace")}, primary_nace, 'unassigned') AS served,
+           unnest([persons_employed_weight, turnover_weight]) AS share
+    FROM weight_shares WHERE ref_year != 2024 AND {sector_in(HORIZONTAL, "horizontal_nace")}),
+counted AS (
+    SELECT measure, geo, year, nace_r2, [0.1, 0.2, 0.7][year - 2020]::DOUBLE AS coefficient
+    FROM given WHERE year BETWEEN 2021 AND 2023 GROUP BY measure, geo, year, nace_r2 HAVING sum(share) > 0),
+parts AS (SELECT *, coefficient / sum(coefficient) OVER (PARTITION BY measure, geo, nace_r2) AS part FROM counted),
+shares AS (
+    SELECT measure, geo, year, nace_r2, served, sum(share) AS share FROM given GROUP BY ALL
+    UNION ALL
+    SELECT measure, geo, 2024, nace_r2, served, sum(share * part)
+    FROM given JOIN parts USING (measure, geo, year, nace_r2) GROUP BY measure, geo, nace_r2, served)
+SELECT measure, geo, year, served AS primary_nace, sum(if(nace_r2 = served, value, 0)) AS direct,
+       coalesce(sum(value * share), 0) AS indirect
+FROM (SELECT *, unnest({[*_PRIMARY.split(), "unassigned"]}) AS served FROM {_BOTH_MEASURES} WHERE geo IN {MEMBERS})
+LEFT JOIN shares USING (measure, geo, year, nace_r2, served)
+GROUP BY ALL"""
+
+WEIGHTED_AGGREGATE = f"""
+WITH figures AS (
+    SELECT *, geo IN (SELECT geo FROM areas WHERE is_member AND parent_geo IS NULL) AS is_country FROM {_BOTH_MEASURES})
+SELECT measure, year, nace_r2 AS nace_code, count(*) FILTER (is_country) AS n_countries,
+       sum(value) FILTER (is_country) AS countries_value,
+       sum(value * weight) FILTER (is_country) AS countries_weighted,
+       if({sector_in(_PRIMARY)}, 1, countries_weighted / nullif(countries_value, 0)) AS implied_weight,
+       max(value) FILTER (geo = 'EU27_2020') AS published, published * implied_weight AS aggregate_weighted
+FROM figures WHERE is_country OR geo = 'EU27_2020'
+GROUP BY measure, year, nace_r2"""

@@ -2,6 +2,7 @@
 
 import pytest
 
+from sectorstats.indicators import attribution
 from sectorstats.indicators import jobs as indicator_jobs
 from sectorstats.indicators import sql as indicator_sql
 from sectorstats.models import jobs as model_jobs
@@ -54,6 +55,7 @@ BATCH_JOBS = [
     (plan_jobs.dataset_csv_export, plan_sql.EXPORTED_RECORDS),
     (plan_jobs.stale_datasets, plan_sql.REVISIONS_PER_DATASET),
     (plan_jobs.revision_refresh, plan_sql.REVISED_ROWS),
+    (plan_jobs.pivot_paired, plan_sql.LANDED_BESIDE_REVISED),
     (source_jobs.request_dedupe, source_sql.DISTINCT_SLICES),
     (source_jobs.cube_ingest, source_sql.REQUEST_OUTCOMES),
     (source_jobs.cube_validate, source_sql.ANSWER_VERDICTS),
@@ -83,6 +85,8 @@ BATCH_JOBS = [
     (indicator_jobs.turnover_per_person, indicator_sql.TURNOVER_PER_PERSON),
     (indicator_jobs.turnover_shares_long, indicator_sql.TURNOVER_SHARES),
     (indicator_jobs.production_momentum, indicator_sql.PRODUCTION_MOMENTUM),
+    (attribution.primary_sector_footprint, indicator_sql.FOOTPRINT_BY_PRIMARY_SECTOR),
+    (attribution.aggregate_weighting, indicator_sql.WEIGHTED_AGGREGATE),
     (quality_jobs.parent_sector_check, quality_sql.CONSTRUCTION_AGAINST_DIVISIONS),
     (quality_jobs.total_member_check, quality_sql.DISAGREEING_TOTALS),
     (quality_jobs.double_count_audit, quality_sql.DOUBLE_COUNTED_TURNOVER),
