@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from sectorstats.indicators import attribution
 from sectorstats.indicators import jobs as indicator_jobs
+from sectorstats.models import clusters, withheld
 from sectorstats.models import jobs as model_jobs
 from sectorstats.operators import jobs as cell_jobs
 from sectorstats.plans import dataset_jobs, releases
@@ -43,6 +44,8 @@ _JOB_MODULES = (
     attribution,
     quality_jobs,
     model_jobs,
+    clusters,
+    withheld,
     stream_jobs,
 )
 

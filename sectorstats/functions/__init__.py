@@ -1,35 +1,33 @@
-"""Scalar functions.
+"""Column functions for the texts and numbers of statistical cubes."""
 
-Each takes and returns Spark SQL expression text, so it fits ``selectExpr``, ``filter``, ``expr`` and
-``spark.sql`` alike, and the forty columns of a wide table reach Spark in one call.
-"""
-
-from sectorstats.functions.code_lists import join_codes, split_codes, tidy_codes
-from sectorstats.functions.dimensions import dim_code, dim_code_or, has_dim, total_or_absent
-from sectorstats.functions.literals import array_of, double, identifier, one_of, quote, recode, stack
 from sectorstats.functions.numbers import count_true, percent, round_half_even, sum_present
-from sectorstats.functions.periods import is_month, is_period, is_year, month_number, starts_with_year, year_of
+from sectorstats.functions.texts import (
+    dim_code,
+    dim_code_or,
+    has_dim,
+    is_month,
+    is_period,
+    is_year,
+    join_codes,
+    month_number,
+    starts_with_year,
+    tidy_codes,
+    total_or_absent,
+    year_of,
+)
 
 __all__ = [
-    "array_of",
     "count_true",
     "dim_code",
     "dim_code_or",
-    "double",
     "has_dim",
-    "identifier",
     "is_month",
     "is_period",
     "is_year",
     "join_codes",
     "month_number",
-    "one_of",
     "percent",
-    "quote",
-    "recode",
     "round_half_even",
-    "split_codes",
-    "stack",
     "starts_with_year",
     "sum_present",
     "tidy_codes",

@@ -1,37 +1,32 @@
 """Rounding, ratios and sums across columns."""
 
+import math
 from collections.abc import Iterable, Sequence
 
-from sectorstats.functions.literals import double
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def round_half_even(value: str, decimals: int = 0) -> str:
+def round_half_even(value: Column, decimals: int = 0) -> Column:
     """Scale, round half to even and scale back, all in doubles.
 
     This is how published figures are rounded. Spark's ``round`` and ``bround`` work on the decimal
     text of a double and differ near ties: to two places 0.545 gives 0.55 here and 0.54 with ``bround``.
     """
-    if decimals == 0:
-        return f"rint({value})"
-    scale = double(10**decimals)
-    return f"(rint(({value}) * {scale}) / {scale})"
+    return F.rint(value * 10.0**decimals) / 10.0**decimals if decimals else F.rint(value)
 
 
-def percent(part: str, whole: str, decimals: int = 4) -> str:
+def percent(part: Column, whole: Column, decimals: int = 4) -> Column:
     """A rounded percentage. x/0 is signed infinity; 0/0 and a missing side are null."""
-    return f"""CASE
-        WHEN {whole} != 0 THEN {round_half_even(f"try_divide({part}, {whole}) * 100D", decimals)}
-        WHEN {whole} = 0 AND {part} != 0 THEN signum({part}) * double('Infinity') END"""
+    rounded = round_half_even(F.try_divide(part, whole) * 100, decimals)
+    return F.when(whole != 0, rounded).when((whole == 0) & (part != 0), F.signum(part) * math.inf)
 
 
-def sum_present(values: Sequence[str]) -> str:
+def sum_present(values: Sequence[Column | str]) -> Column:
     """The sum of the non-null values, added in the given order; null if all are null."""
-    if not values:
-        return "CAST(NULL AS DOUBLE)"
-    total = " + ".join(f"coalesce({value}, 0D)" for value in values)
-    return f"CASE WHEN coalesce({', '.join(values)}) IS NOT NULL THEN {total} END"
+    return F.when(F.coalesce(*values).isNotNull(), sum(F.coalesce(value, F.lit(0.0)) for value in values))
 
 
-def count_true(conditions: Iterable[str]) -> str:
+def count_true(conditions: Iterable[Column]) -> Column:
     """How many of the conditions hold."""
-    return "(" + (" + ".join(f"if({condition}, 1, 0)" for condition in conditions) or "0") + ")"
+    return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))

@@ -1,74 +1,239 @@
 """One job per indicator. Each reads from ``data_dir`` and saves ``indicators/<name>`` under ``output_dir``."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-
-from sectorstats.indicators.employment import female_share, growth, specialisation
-from sectorstats.indicators.processors import save_indicator
-from sectorstats.indicators.production import momentum
-from sectorstats.indicators.scorecard import SCORECARD, scorecard
-from sectorstats.indicators.turnover import productivity, turnover_shares
-from sectorstats.plans.catalog import EMPLOYMENT_BY_SEX
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from sectorstats.codes import AGGREGATE_GEO, CONSTRUCTION, DIVISIONS
+from sectorstats.functions import is_month, month_number, percent
+from sectorstats.indicators.sector_figures import ALL_TURNOVER, SECTOR_KEY, persons_by_sector, with_weight
+from sectorstats.operators.areas import members, rows_for_code
+from sectorstats.operators.ordering import standing
+from sectorstats.operators.reshape import AREA_YEAR, WEIGHTED, sector_column, sectors_of
+from sectorstats.operators.slicing import yearly_values
+from sectorstats.plans import catalog
 from sectorstats.plans.dataset import Dataset
+from sectorstats.plans.measures import GDP
 from sectorstats.plans.publish import DatasetStore
-from sectorstats.sources.tables import InputTables
-from sectorstats.storage import TableFolder, output_folder
+from sectorstats.sources.tables import InputTables, read_or_default
+from sectorstats.storage import output_folder
 from sectorstats.weights.shares import weights_from_shares
 
-
-def _saved(datasets: Sequence[Dataset], tables: InputTables, output: TableFolder) -> dict[str, DataFrame]:
-    """The saved tables of these datasets; those that are missing are published first."""
-    store = DatasetStore(output)
-    store.publish(store.missing(datasets), tables)
-    return {dataset.name: store.read(dataset.name) for dataset in datasets}
+# The datasets on the scorecard, each with the code that is shown of each of its breakdowns.
+SCORECARD = (
+    (catalog.HOURS_WORKED, {}),
+    (catalog.INVESTMENT_PER_PERSON, {}),
+    (catalog.ICT_USAGE, {}),
+    (catalog.DATA_ANALYTICS, {}),
+    (catalog.AI_USAGE, {"ai_usage": "E_AI_TANY"}),
+    (catalog.TRAINING_PARTICIPATION, {"sex": "T", "age": "Y18-74"}),
+)
+
+
+# From the saved datasets. A full run computes these too; a job first publishes the datasets that are missing.
+
+
+def female_share(employment_by_sex: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """Women as a percentage of the published total, over the sectors that have both and over construction alone."""
+    sectors = sectors_of(employment_by_sex)
+    values, narrow = F.array(*(sector_column(WEIGHTED, sector) for sector in sectors)), sectors.index(CONSTRUCTION)
+    women = rows_for_code(employment_by_sex, "sex", code_labels, "sex", "F").select(*AREA_YEAR, values.alias("female"))
+    totals = rows_for_code(employment_by_sex, "sex", code_labels, "sex", "T").select(*AREA_YEAR, values.alias("total"))
+    pairs = F.filter(F.arrays_zip("female", "total"), lambda pair: pair.female.isNotNull() & pair.total.isNotNull())
+    return (
+        women.join(totals, list(AREA_YEAR))
+        .withColumn("pairs", pairs)
+        .withColumn("n_sectors", F.size("pairs"))
+        .withColumn("women", F.aggregate("pairs.female", F.lit(0.0), lambda so_far, value: so_far + value))
+        .withColumn("persons", F.aggregate("pairs.total", F.lit(0.0), lambda so_far, value: so_far + value))
+        .withColumn("female_pct", F.try_divide("women", "persons") * 100)
+        .withColumn("narrow_female_pct", F.try_divide(F.col("female")[narrow], F.col("total")[narrow]) * 100)
+        .drop("female", "total", "pairs")
+    )
 
 
 def female_employment_share(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Women's share of employment in and for construction, from the saved dataset."""
     tables, output = InputTables(spark, data_dir), output_folder(spark, output_dir)
-    employment = _saved([EMPLOYMENT_BY_SEX], tables, output)[EMPLOYMENT_BY_SEX.name]
-    return save_indicator(output, "female_employment_share", female_share(employment, tables["code_labels"]))
+    store = DatasetStore(output)
+    store.publish(store.missing([catalog.EMPLOYMENT_BY_SEX]), tables)
+    shares = female_share(store.read(catalog.EMPLOYMENT_BY_SEX.name), tables["code_labels"])
+    return output.table("indicators/female_employment_share").save(shares)
+
+
+def scorecard(datasets: Mapping[str, DataFrame], areas: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """Per dataset and member the latest figure, with its place and the median among all members of that year."""
+
+    def figures(dataset: Dataset, shown: Mapping[str, str]) -> DataFrame:
+        rows = datasets[dataset.name]
+        for breakdown in dataset.breakdowns:
+            rows = rows_for_code(rows, breakdown.column, code_labels, breakdown.code_list, shown[breakdown.column])
+        # Rounding lets sums that differ only in their last bit tie.
+        figure = F.round("unweighted_f", 8).alias("figure")
+        return rows.select(F.lit(dataset.name).alias("dataset"), F.col("country_code").alias("geo"), "year", figure)
+
+    all_figures = reduce(DataFrame.union, (figures(*entry) for entry in SCORECARD))
+    return (
+        standing(all_figures.join(members(areas), "geo", "left_semi"), ["dataset", "year"], "figure", identity="geo")
+        .withColumn("latest_year", F.max("year").over(Window.partitionBy("dataset", "geo")))
+        .where(F.col("year") == F.col("latest_year"))
+        .withColumnsRenamed({"group_size": "n_peers", "group_median": "peer_median"})
+        .select("dataset", "geo", "year", "figure", "place", "n_peers", "peer_median")
+    )
 
 
 def area_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each member's latest figure on six saved datasets, with its standing in that year."""
     tables, output = InputTables(spark, data_dir), output_folder(spark, output_dir)
-    datasets = _saved([dataset for dataset, _ in SCORECARD], tables, output)
-    return save_indicator(output, "area_scorecard", scorecard(datasets, tables["areas"], tables["code_labels"]))
+    store, shown = DatasetStore(output), [dataset for dataset, _ in SCORECARD]
+    store.publish(store.missing(shown), tables)
+    datasets = {dataset.name: store.read(dataset.name) for dataset in shown}
+    return output.table("indicators/area_scorecard").save(scorecard(datasets, tables["areas"], tables["code_labels"]))
 
 
-def employment_growth(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Like-for-like yearly growth of weighted employment, with and without the change of the weights."""
-    tables = InputTables(spark, data_dir)
-    weights = weights_from_shares(tables["weight_shares"], tables["areas"], ["persons_employed"])
-    yearly = growth(tables["observations"], weights)
-    return save_indicator(output_folder(spark, output_dir), "employment_growth", yearly)
+# From the landed cells
 
 
-def sector_specialisation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The ten members that are most specialised in each sector and year."""
-    tables = InputTables(spark, data_dir)
-    leaders = specialisation(tables["observations"], tables["areas"])
-    return save_indicator(output_folder(spark, output_dir), "sector_specialisation", leaders)
+def employment_growth(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Weighted employment against the year before, over the sectors that both years have.
+
+    ``volume_index`` holds the weights at last year's, so it shows the change in persons alone.
+    """
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    shares = spark.read.parquet(f"{data_dir}/weight_shares.parquet")
+    weights = weights_from_shares(shares, read_or_default(spark, data_dir, "areas"), ["persons_employed"])
+
+    years, before = Window.partitionBy("geo", "nace_code").orderBy("year"), F.col("before")
+    growth = (
+        with_weight(persons_by_sector(cells), weights, "persons_employed")
+        .withColumn("before", F.lag(F.struct("year", "persons", "weight")).over(years))
+        .where(before["year"] == F.col("year") - 1)
+        .groupBy("geo", "year")
+        .agg(
+            F.count("*").cast("int").alias("n_sectors"),
+            F.sum(F.col("persons") * F.col("weight")).alias("total_now"),
+            F.sum(before["persons"] * before["weight"]).alias("total_before"),
+            F.sum(F.col("persons") * before["weight"]).alias("at_old_weights"),
+        )
+        .withColumn("growth_index", F.try_divide("total_now", "total_before") * 100)
+        .withColumn("volume_index", F.try_divide("at_old_weights", "total_before") * 100)
+        .drop("at_old_weights")
+    )
+    return output_folder(spark, output_dir).table("indicators/employment_growth").save(growth)
+
+
+def sector_specialisation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 10, min_persons: int = 10_000
+) -> DataFrame:
+    """Per year and sector the ``top`` members by the sector's share of their employment.
+
+    Areas with fewer than ``min_persons`` take no part. Spark keeps only each task's top rows before
+    it shuffles for the ranking, so no task receives all areas.
+    """
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    taking_part = (
+        persons_by_sector(cells)
+        .join(members(read_or_default(spark, data_dir, "areas")), "geo", "left_semi")
+        .withColumn("area_total", F.sum("persons").over(Window.partitionBy("geo", "year")))
+        .where(F.col("area_total") >= min_persons)
+    )
+    overall = (
+        taking_part.groupBy("year", "nace_code")
+        .agg(F.sum("persons").alias("in_sector"))
+        .withColumn("overall_share", F.try_divide("in_sector", F.sum("in_sector").over(Window.partitionBy("year"))))
+    )
+    ranking = Window.partitionBy("year", "nace_code").orderBy(F.desc("area_share"), "geo")
+    leaders = (
+        taking_part.where(F.col("persons") > 0)
+        .withColumn("area_share", F.try_divide("persons", "area_total"))
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= top)
+        .join(overall, ["year", "nace_code"])
+        .withColumn("location_quotient", F.try_divide("area_share", "overall_share"))
+        .select("year", "nace_code", "place", "geo", "persons", "area_share", "location_quotient")
+    )
+    return output_folder(spark, output_dir).table("indicators/sector_specialisation").save(leaders)
 
 
 def turnover_per_person(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Weighted turnover per weighted person employed."""
-    tables = InputTables(spark, data_dir)
-    weights = weights_from_shares(tables["weight_shares"], tables["areas"], ["turnover", "persons_employed"])
-    per_person = productivity(tables["observations"], tables["areas"], weights)
-    return save_indicator(output_folder(spark, output_dir), "turnover_per_person", per_person)
+    """Members' weighted turnover in euro per weighted person, over the sectors that have both figures."""
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    shares = spark.read.parquet(f"{data_dir}/weight_shares.parquet")
+    areas = read_or_default(spark, data_dir, "areas")
+
+    weights = weights_from_shares(shares, areas, ["turnover", "persons_employed"])
+    both = (
+        yearly_values(cells, ALL_TURNOVER)
+        .groupBy("geo", "year", F.col("nace_r2").alias("nace_code"))
+        .agg(F.sum("obs_value").alias("turnover"))
+        .join(persons_by_sector(cells), list(SECTOR_KEY))
+        .join(members(areas), "geo", "left_semi")
+    )
+    both = with_weight(both, weights, "turnover", "turnover_weight")
+    both = with_weight(both, weights, "persons_employed", "persons_weight")
+    productivity = (
+        both.groupBy("geo", "year")
+        .agg(
+            F.count("*").cast("int").alias("n_sectors"),
+            F.sum(F.col("turnover") * F.col("turnover_weight")).alias("turnover"),
+            F.sum(F.col("persons") * F.col("persons_weight")).alias("persons"),
+        )
+        .withColumn("eur_per_person", F.try_divide(F.col("turnover") * 1_000_000, "persons"))
+    )
+    return output_folder(spark, output_dir).table("indicators/turnover_per_person").save(productivity)
 
 
 def turnover_shares_long(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Members' turnover as a share of the aggregate and of GDP, without double counting."""
-    tables = InputTables(spark, data_dir)
-    shares = turnover_shares(tables["observations"], tables["areas"])
-    return save_indicator(output_folder(spark, output_dir), "turnover_shares_long", shares)
+    """Members' turnover as a percentage of the published aggregate's and of their GDP.
+
+    Unlike the two share datasets, this counts no size class twice and gives construction as a ratio of sums.
+    """
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    sector = F.col("nace_r2")
+    counts_for = F.when(sector.isin(*DIVISIONS), F.array(sector, F.lit(CONSTRUCTION))).otherwise(F.array(sector))
+    turnover = (
+        yearly_values(cells, ALL_TURNOVER)
+        .withColumn("nace_code", F.explode(counts_for))
+        .groupBy(*SECTOR_KEY)
+        .agg(F.sum("obs_value").alias("turnover"))
+    )
+    # One row per four-digit year and listed sector, whatever the size of the input.
+    aggregate = turnover.where(F.col("geo") == AGGREGATE_GEO).drop("geo").withColumnRenamed("turnover", "whole")
+    gdp = yearly_values(cells, GDP).groupBy("geo", "year").agg(F.max("obs_value").alias("gdp"))
+    shares = (
+        turnover.join(members(read_or_default(spark, data_dir, "areas")), "geo", "left_semi")
+        .join(F.broadcast(aggregate), ["year", "nace_code"], "left")
+        .join(gdp, ["geo", "year"], "left")
+        .select(
+            *SECTOR_KEY,
+            "turnover",
+            percent(F.col("turnover"), F.col("whole")).alias("eu_share"),
+            percent(F.col("turnover"), F.col("gdp")).alias("gdp_share"),
+        )
+    )
+    return output_folder(spark, output_dir).table("indicators/turnover_shares_long").save(shares)
 
 
 def production_momentum(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The trailing yearly mean and the year-on-year change of the monthly production index."""
-    trend = momentum(InputTables(spark, data_dir)["observations"])
-    return save_indicator(output_folder(spark, output_dir), "production_momentum", trend)
+    """Each month's production index, its mean over the last twelve calendar months and its change over a year.
+
+    The frames run over month numbers, not rows, so an older month never stands in for a missing one.
+    """
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    months = Window.partitionBy("geo", "nace_code").orderBy("month_no")
+    last_twelve, year_before = months.rangeBetween(-11, 0), months.rangeBetween(-12, -12)
+    momentum = (
+        cells.where(catalog.PRODUCTION_INDEX.cells.condition & F.col("obs_value").isNotNull() & is_month())
+        .groupBy("geo", F.col("nace_r2").alias("nace_code"), "time_period")
+        .agg(F.avg("obs_value").alias("index_value"), month_number().alias("month_no"))
+        .select(
+            "*",
+            F.count("*").over(last_twelve).cast("int").alias("n_months"),
+            F.avg("index_value").over(last_twelve).alias("trailing_mean"),
+            (F.try_divide("index_value", F.max("index_value").over(year_before)) * 100).alias("yoy_index"),
+        )
+        .drop("month_no")
+    )
+    return output_folder(spark, output_dir).table("indicators/production_momentum").save(momentum)

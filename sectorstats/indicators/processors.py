@@ -4,10 +4,9 @@ from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sectorstats.functions import quote
-from sectorstats.indicators.employment import female_share
-from sectorstats.indicators.scorecard import SCORECARD, scorecard
+from sectorstats.indicators.jobs import SCORECARD, female_share, scorecard
 from sectorstats.plans.catalog import EMPLOYMENT_BY_SEX
 from sectorstats.plans.publish import DatasetStore
 from sectorstats.session import run_together
@@ -30,24 +29,19 @@ def built_in_processors(tables: InputTables, saved: Collection[str]) -> dict[str
     return processors
 
 
-def save_indicator(output: TableFolder, name: str, indicator: DataFrame) -> DataFrame:
-    """Save an indicator as ``indicators/<name>`` and return it as read back."""
-    return output.folder("indicators").table(name).save(indicator)
-
-
 def run_processors(processors: Mapping[str, Processor], output: TableFolder) -> dict[str, DataFrame]:
     """Run the processors side by side and save each result; one that fails doesn't stop the others."""
     datasets = DatasetStore(output).read_all()
 
     def run(name: str) -> DataFrame:
-        return save_indicator(output, name, processors[name](dict(datasets)))
+        return output.folder("indicators").table(name).save(processors[name](dict(datasets)))
 
     return dict(zip(processors, run_together(output.spark, *(partial(run, name) for name in processors))))
 
 
 def list_indicators(output: TableFolder) -> DataFrame:
     """One row per saved ``indicator``, with the names of its ``columns`` and its ``n_rows``."""
-    listing = output.spark.range(0).selectExpr("'' AS indicator", "'' AS columns", "id AS n_rows")
+    listing = output.spark.createDataFrame([], "indicator string, columns string, n_rows long")
     for name, indicator in output.folder("indicators").read_all().items():
-        listing = listing.union(indicator.selectExpr(quote(name), quote(", ".join(indicator.columns)), "count(*)"))
+        listing = listing.union(indicator.select(F.lit(name), F.lit(", ".join(indicator.columns)), F.count("*")))
     return listing

@@ -11,13 +11,13 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorstats.codes import DETAILED_SECTORS
 from sectorstats.indicators.sector_figures import ALL_EMPLOYED
 from sectorstats.operators.slicing import yearly_values
-from sectorstats.storage import scratch_table
+from sectorstats.storage import output_folder, scratch_table
 
 # The code of the passes travels with its tasks, so the executors don't need the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -170,7 +170,11 @@ def cluster(mixes: DataFrame, k: int = 5) -> DataFrame:
     return grouped.withColumn("distance", F.sqrt(squared_distance(F.lit(means.tolist())[F.col("cluster_id")])))
 
 
-def describe_clusters(clustered: DataFrame) -> DataFrame:
-    """Per cluster its number of areas and the mean share of each sector."""
+def area_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
+    """Each area's peer group, saved as ``area_clusters``; sizes and mean mixes go to ``cluster_means``."""
+    cells, output = spark.read.parquet(f"{data_dir}/observations.parquet"), output_folder(spark, output_dir)
+    with scratch_table(latest_mixes(cells)) as mixes:
+        clustered = output.table("area_clusters").save(cluster(mixes, k))
     shares = (F.avg(F.col("mix")[at]).alias(f"share_{sector.lower()}") for at, sector in enumerate(DETAILED_SECTORS))
-    return clustered.groupBy("cluster_id").agg(F.count("*").alias("n_areas"), *shares)
+    output.table("cluster_means").save(clustered.groupBy("cluster_id").agg(F.count("*").alias("n_areas"), *shares))
+    return clustered.drop("mix")

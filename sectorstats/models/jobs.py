@@ -1,58 +1,224 @@
-"""One job per model. Each reads its tables from ``data_dir``; some save under ``output_dir``."""
+"""Fits and estimates. Each job reads its tables from ``data_dir``; some save under ``output_dir``."""
 
 import logging
+from itertools import combinations_with_replacement, product
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from sectorstats.models.blend_fit import fit_coefficients
-from sectorstats.models.clusters import cluster, describe_clusters, latest_mixes
-from sectorstats.models.raking import rake_employment
-from sectorstats.models.trend import nowcast
-from sectorstats.models.weight_model import held_out_errors, predict_weights
-from sectorstats.models.withheld import estimate_withheld
-from sectorstats.sources.tables import InputTables
-from sectorstats.storage import output_folder, scratch_scope, scratch_table
+from sectorstats.codes import HORIZONTAL_SECTORS, SERIES_KEY, TOTALS
+from sectorstats.functions import dim_code_or, is_year, year_of
+from sectorstats.indicators.sector_figures import SECTOR_KEY
+from sectorstats.operators.slicing import yearly_values
+from sectorstats.plans.catalog import EMPLOYMENT_CELLS
+from sectorstats.sources.tables import read_or_default
+from sectorstats.storage import output_folder
+from sectorstats.weights.shares import member_sums, with_earlier_years
 
 log = logging.getLogger(__name__)
 
+# An area's level is pulled towards the average as if it had this many further, average rows.
+_PRIOR_ROWS = 4
+
+
+def _is_plausible(weight: str) -> Column:
+    """Whether a sum of shares can be a weight; the last digit allows for float noise."""
+    return (F.col(weight) > 0) & (F.col(weight) < 1.000000001)
+
+
+# Iterative proportional fitting
+
+
+def rake_employment(cells: DataFrame, sweeps: int = 20) -> DataFrame:
+    """The ``published`` and the ``raked`` value of each sex and age class, per area, year and sector.
+
+    A sweep scales every sex to its total and then every age to its total; one without a total is
+    left as it is. A table fits in one row and a raked cell is its value times a factor for its sex
+    and one for its age, so all sweeps run within that row, after a single shuffle.
+    """
+    sexes, ages = TOTALS["sex"], TOTALS["age"]
+    names = {cell: f"value_{number}" for number, cell in enumerate(product(sexes.family, ages.family))}
+    inner = list(product(sexes.members, ages.members))
+
+    def factor(margin: str, line: list[str], crossing: Column) -> Column:
+        total = sum(F.coalesce(cell, F.lit(0.0)) * crossing[at] for at, cell in enumerate(line))
+        return F.coalesce(F.try_divide(margin, total), F.lit(1.0))
+
+    def sex_factors(of_ages: Column) -> Column:
+        lines = {sex: [names[sex, age] for age in ages.members] for sex in sexes.members}
+        return F.array(*(factor(names[sex, ages.code], line, of_ages) for sex, line in lines.items()))
+
+    def with_age_factors(of_sexes: Column) -> Column:
+        lines = {age: [names[sex, age] for sex in sexes.members] for age in ages.members}
+        return F.array(of_sexes, F.array(*(factor(names[sexes.code, age], line, of_sexes) for age, line in lines.items())))
+
+    def sweep(factors: Column, _: Column) -> Column:
+        return F.transform(F.array(sex_factors(factors[1])), with_age_factors)[0]
+
+    def raked(sex: str, age: str) -> Column:
+        published, factors = F.col(names[sex, age]), F.col("factors")
+        value = published * factors[0][sexes.members.index(sex)] * factors[1][ages.members.index(age)]
+        codes = F.lit(sex).alias("sex"), F.lit(age).alias("age")
+        return F.struct(*codes, published.alias("published"), value.alias("raked"))
+
+    side_by_side = (
+        F.sum(F.when((F.col("sex") == sex) & (F.col("age") == age), F.col("obs_value"))).alias(name)
+        for (sex, age), name in names.items()
+    )
+    unscaled = F.lit([[1.0] * len(sexes.members), [1.0] * len(ages.members)])
+    return (
+        yearly_values(cells, EMPLOYMENT_CELLS)
+        .where(F.col("obs_value") > 0)
+        .withColumns({"nace_code": F.col("nace_r2"), "sex": dim_code_or("sex"), "age": dim_code_or("age")})
+        .groupBy(*SECTOR_KEY)
+        .agg(*side_by_side)
+        .dropna(how="all", subset=[names[cell] for cell in inner])
+        .withColumn("factors", F.aggregate(F.array_repeat(F.lit(0), sweeps), unscaled, sweep))
+        .select(*SECTOR_KEY, F.inline(F.array(*(raked(*cell) for cell in inner))))
+        .dropna(subset="published")
+    )
+
 
 def employment_raking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employment by sex and age, adjusted to fit the published totals of both breakdowns."""
-    return rake_employment(InputTables(spark, data_dir)["observations"])
+    return rake_employment(spark.read.parquet(f"{data_dir}/observations.parquet"))
+
+
+# Log-linear trends
+
+
+def nowcast(cells: DataFrame, min_years: int = 4) -> DataFrame:
+    """Per series the yearly ``growth_factor`` of its positive values and its estimate for the next year.
+
+    The least-squares line comes from aggregates, so no series is ever held as a whole.
+    """
+    slope, constant = F.col("slope"), F.col("constant")
+    on_the_line = F.exp(F.col("mean_log") + slope * (F.col("next_year") - F.col("mean_year")))
+    return (
+        cells.where((F.col("obs_value") > 0) & is_year())
+        .groupBy(*SERIES_KEY, year_of().alias("year"))
+        .agg(F.avg("obs_value").alias("value"))
+        .groupBy(*SERIES_KEY)
+        .agg(
+            F.count("*").cast("int").alias("n_years"),
+            (F.max("year") + 1).alias("next_year"),
+            F.regr_slope(F.ln("value"), "year").alias("slope"),
+            F.avg(F.ln("value")).alias("mean_log"),
+            F.avg("year").alias("mean_year"),
+            F.when(F.min("value") == F.max("value"), F.min("value")).alias("constant"),
+        )
+        .where(F.col("n_years") >= min_years)
+        .withColumn("growth_factor", F.when(constant.isNull(), F.exp(slope)).otherwise(1.0))
+        .select(*SERIES_KEY, "n_years", "next_year", "growth_factor", F.coalesce(constant, on_the_line).alias("nowcast"))
+    )
 
 
 def series_trend_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend of every yearly series and its estimate for the first unpublished year."""
-    return nowcast(InputTables(spark, data_dir)["observations"])
+    return nowcast(spark.read.parquet(f"{data_dir}/observations.parquet"))
+
+
+# The coefficients of the extrapolation
+
+
+def fit_coefficients(shares: DataFrame, areas: DataFrame, n_lags: int = 3, min_cases: int = 10) -> DataFrame:
+    """Per weight type the coefficients that best predict a year's weight from the years before it.
+
+    Spark reduces the cases to one row of sums of products per type, from which the coefficients are
+    solved; of several solutions, the shortest. A second pass measures their ``rmse`` on the cases.
+    """
+    lags = range(1, n_lags + 1)
+    weights = ["weight", *(f"weight_{lag}" for lag in lags)]
+    cases = with_earlier_years(shares, areas, lags)
+    for weight in weights:
+        cases = cases.where(_is_plausible(weight))
+
+    pairs = list(combinations_with_replacement(range(len(weights)), 2))
+    sums = cases.groupBy("weight_type").agg(*(F.sum(F.col(weights[i]) * F.col(weights[j])) for i, j in pairs))
+    coefficients = F.lit(None).cast("array<double>")
+    for weight_type, *products in sums.collect():
+        gram = np.zeros((len(weights), len(weights)))
+        for (i, j), total in zip(pairs, products):
+            gram[i, j] = gram[j, i] = total
+        solution = np.linalg.lstsq(gram[1:, 1:], gram[1:, 0], rcond=1e-13)[0]
+        coefficients = F.when(F.col("weight_type") == weight_type, F.lit(solution.tolist())).otherwise(coefficients)
+
+    error = F.col("weight") - sum(F.col(f"coef_{lag}") * F.col(f"weight_{lag}") for lag in lags)
+    return (
+        cases.withColumns({f"coef_{lag}": coefficients[lag - 1] for lag in lags})
+        .groupBy("weight_type")
+        .agg(
+            F.count("*").alias("n_cases"),
+            *(F.max(f"coef_{lag}").alias(f"coef_{lag}") for lag in lags),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+        )
+        .where(F.col("n_cases") >= min_cases)
+    )
 
 
 def blend_coefficient_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extrapolation coefficients that history suggests, in place of 0.7, 0.2 and 0.1."""
-    tables = InputTables(spark, data_dir)
-    return fit_coefficients(tables["weight_shares"], tables["areas"])
+    shares = spark.read.parquet(f"{data_dir}/weight_shares.parquet")
+    return fit_coefficients(shares, read_or_default(spark, data_dir, "areas"))
+
+
+# The weights of sectors that an area doesn't report
+
+
+def predict_weights(shares: DataFrame, areas: DataFrame, weight_type: str = "turnover") -> DataFrame:
+    """All sectors of each member and year with a plausible weight: ``predicted``, and ``sector_mean`` as a yardstick.
+
+    Weights are close to a product of a sector's level and an area's level, so both are learned on logarithms.
+    Where the area reports the sector in other years, the mean of those years is used instead. Only the train
+    rows are learned from; without any, both columns are 0.
+    """
+    sector, actual, seen = F.col("horizontal_code"), F.col("actual"), F.col("seen")
+    # Whole series are held out, about one in five, so no test row has a training row of its own series.
+    is_held_out = (F.length("geo") + F.substr(sector, F.lit(2)).cast("int")) % 5 == 0
+    rows = (
+        member_sums(shares, areas, [weight_type])
+        .where(_is_plausible("weight"))
+        .groupBy("geo", "year")
+        .agg(*(F.max(F.when(sector == code, F.col("weight"))).alias(code) for code in HORIZONTAL_SECTORS))
+        .unpivot(["geo", "year"], list(HORIZONTAL_SECTORS), "horizontal_code", "actual")
+        .withColumn("row_kind", F.when(actual.isNull(), "missing").when(is_held_out, "test").otherwise("train"))
+        .withColumn("seen", F.when(F.col("row_kind") == "train", actual))
+    )
+    # Twelve rows, whatever the size of the input. A sector without train rows takes the mean of the others.
+    all_sectors = Window.partitionBy()
+    sectors = (
+        rows.groupBy(sector)
+        .agg(F.avg(F.ln(seen)).alias("level"), F.avg(seen).alias("mean"))
+        .select(
+            sector,
+            F.coalesce("level", F.avg("level").over(all_sectors)).alias("sector_level"),
+            F.coalesce("mean", F.avg("mean").over(all_sectors), F.lit(0.0)).alias("sector_mean"),
+        )
+    )
+    area = Window.partitionBy("geo")
+    above_average = F.coalesce(F.sum(F.ln(seen) - F.col("sector_level")).over(area), F.lit(0.0))
+    other_years = F.avg(F.ln(seen)).over(Window.partitionBy("geo", sector))
+    estimate = F.exp(F.coalesce(other_years, F.col("sector_level") + F.col("area_level")))
+    return (
+        rows.join(F.broadcast(sectors), "horizontal_code")
+        .withColumn("area_level", above_average / (F.count(seen).over(area) + _PRIOR_ROWS))
+        # Rounding hides the last bits, which depend on the order of distributed sums.
+        .withColumn("predicted", F.round(F.least(F.coalesce(estimate, F.lit(0.0)), F.lit(1.0)), 9))
+        .select("geo", "year", sector, "row_kind", actual, "predicted", "sector_mean")
+    )
 
 
 def missing_weight_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimated turnover weights, saved as ``predicted_weights``; the test error goes to ``prediction_errors``."""
-    tables, output = InputTables(spark, data_dir), output_folder(spark, output_dir)
-    predictions = output.table("predicted_weights").save(predict_weights(tables["weight_shares"], tables["areas"]))
-    errors = output.table("prediction_errors").save(held_out_errors(predictions))
+    shares = spark.read.parquet(f"{data_dir}/weight_shares.parquet")
+    areas, output = read_or_default(spark, data_dir, "areas"), output_folder(spark, output_dir)
+    predictions = output.table("predicted_weights").save(predict_weights(shares, areas))
+    errors = predictions.where(F.col("row_kind") == "test").agg(
+        F.count("*").alias("n_test_rows"),
+        F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("model_mae"),
+        F.avg(F.abs(F.col("sector_mean") - F.col("actual"))).alias("sector_mean_mae"),
+    )
+    errors = output.table("prediction_errors").save(errors)
     log.info("on %d test rows the mean absolute error is %s; that of the sector means is %s", *errors.first())
     return predictions.drop("sector_mean")
-
-
-def area_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
-    """Each area's peer group, saved as ``area_clusters``; sizes and mean mixes go to ``cluster_means``."""
-    output = output_folder(spark, output_dir)
-    with scratch_table(latest_mixes(InputTables(spark, data_dir)["observations"])) as mixes:
-        clustered = output.table("area_clusters").save(cluster(mixes, k))
-    output.table("cluster_means").save(describe_clusters(clustered))
-    return clustered.drop("mix")
-
-
-def suppressed_cell_estimate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """An estimate for every withheld cell, saved as ``estimated_cells``, so that totals need not be understated."""
-    tables, output = InputTables(spark, data_dir), output_folder(spark, output_dir)
-    with scratch_scope(spark):
-        estimates = estimate_withheld(tables["observations"], tables["areas"], tables["sectors"])
-        return output.table("estimated_cells").save(estimates)

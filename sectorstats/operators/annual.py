@@ -1,25 +1,29 @@
 """From months and quarters to years."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sectorstats.codes import SERIES_KEY
 from sectorstats.functions import has_dim, starts_with_year, year_of
 
-# The mean of a year's rows, however few, rounded half to even to two decimals. Such means often are exact
-# ties, so float noise is cut off first: else the order of a distributed sum would decide them.
-YEARLY_MEAN = "rint(rint(avg(obs_value) * 1e9D) / 1e7D) / 100D"
+
+def yearly_mean() -> Column:
+    """The mean of a year's rows, however few, rounded half to even to two decimals.
+
+    Such means often are exact ties, so float noise is cut off first: else the order of a distributed sum
+    would decide them.
+    """
+    return F.rint(F.rint(F.avg("obs_value") * 1e9) / 1e7) / 100
 
 
 def annual_means(cells: DataFrame) -> DataFrame:
     """One row per monthly or quarterly series and year: its mean, and how much the mean rests on."""
-    sub_annual = f"({has_dim('freq', 'M')} OR {has_dim('freq', 'Q')})"
     return (
-        cells.filter(f"{sub_annual} AND obs_value IS NOT NULL AND {starts_with_year()}")
-        .groupBy(*SERIES_KEY, expr(f"{year_of()} AS year"))
+        cells.where((has_dim("freq", "M") | has_dim("freq", "Q")) & F.col("obs_value").isNotNull() & starts_with_year())
+        .groupBy(*SERIES_KEY, year_of().alias("year"))
         .agg(
-            expr("count(*) AS n_rows"),
-            expr("count(DISTINCT time_period) AS n_periods"),
-            expr(f"{YEARLY_MEAN} AS annual_value"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct("time_period").alias("n_periods"),
+            yearly_mean().alias("annual_value"),
         )
     )

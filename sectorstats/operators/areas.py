@@ -1,25 +1,19 @@
 """Membership and names of areas, and labels of breakdown codes."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
-from sectorstats.functions import identifier, quote
 from sectorstats.operators.joins import lookup_join
 
 
 def members(areas: DataFrame, geo: str = "geo") -> DataFrame:
     """The member areas: their code under the name ``geo``, and ``area_name``."""
-    return areas.filter("is_member").selectExpr(f"geo AS {geo}", "area_name")
-
-
-def only_members(rows: DataFrame, areas: DataFrame, geo: str = "geo") -> DataFrame:
-    """The rows whose column ``geo`` holds a member."""
-    return rows.join(members(areas, geo), geo, "left_semi")
+    return areas.where(F.col("is_member")).select(F.col("geo").alias(geo), "area_name")
 
 
 def member_codes_by_name(areas: DataFrame, name: str) -> DataFrame:
     """For each member's name, under the column ``name``, the smallest ``member_code`` that bears it."""
-    return members(areas).groupBy(expr(f"area_name AS {name}")).agg(expr("min(geo) AS member_code"))
+    return members(areas).groupBy(F.col("area_name").alias(name)).agg(F.min("geo").alias("member_code"))
 
 
 def name_areas(rows: DataFrame, geo_labels: DataFrame, may_be_hot: bool = True) -> DataFrame:
@@ -28,22 +22,23 @@ def name_areas(rows: DataFrame, geo_labels: DataFrame, may_be_hot: bool = True)
     Rows that are aggregated to a few per area need no care for hot areas.
     """
     join = lookup_join if may_be_hot else DataFrame.join
-    rest = [identifier(column) for column in rows.columns if column not in ("cube_code", "geo")]
-    labelled = join(rows, geo_labels, ["geo", "cube_code"], "left")
-    return labelled.selectExpr("geo AS country_code", "coalesce(geo_label, geo) AS country_name", *rest)
+    return (
+        join(rows, geo_labels.select("geo", "cube_code", "geo_label"), ["geo", "cube_code"], "left")
+        .select(F.col("geo").alias("country_code"), F.coalesce("geo_label", "geo").alias("country_name"), "*")
+        .drop("geo", "cube_code", "geo_label")
+    )
 
 
 def label_codes(
     rows: DataFrame, column: str, code_labels: DataFrame, code_list: str, keep_unlisted: bool = False
 ) -> DataFrame:
     """Replace a column's codes by their labels. Rows with unlisted codes go, or stay with a null."""
-    labels = code_labels.filter(f"code_list = {quote(code_list)}")
-    labels = labels.selectExpr(f"code AS {identifier(column)}", "code_label")
+    labels = code_labels.where(F.col("code_list") == code_list).select(F.col("code").alias(column), "code_label")
     labelled = lookup_join(rows, labels, [column], "left" if keep_unlisted else "inner")
     return labelled.drop(column).withColumnRenamed("code_label", column)
 
 
 def rows_for_code(rows: DataFrame, column: str, code_labels: DataFrame, code_list: str, code: str) -> DataFrame:
     """The rows whose labelled column stands for this code."""
-    label = code_labels.filter(f"code_list = {quote(code_list)} AND code = {quote(code)}")
-    return lookup_join(rows, label.selectExpr(f"code_label AS {identifier(column)}"), [column], "left_semi")
+    label = code_labels.where((F.col("code_list") == code_list) & (F.col("code") == code))
+    return lookup_join(rows, label.select(F.col("code_label").alias(column)), [column], "left_semi")

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sectorstats.functions import dim_code, identifier, quote
+from sectorstats.functions import dim_code
 from sectorstats.operators.distinct import distinct_values
 from sectorstats.sources.tables import require_columns
 
@@ -21,11 +22,11 @@ def time_column(columns: Sequence[str]) -> str:
 
 def as_cube_table(cells: DataFrame, cube: str) -> DataFrame:
     """A cube's values, with a column for each dimension that any of them has; null where one lacks it."""
-    filled = cells.filter(f"cube_code = {quote(cube)} AND obs_value IS NOT NULL")
-    pairs = filled.select("dims").distinct().selectExpr("explode(array_remove(split(dims, ';'), '')) AS pair")
-    names = distinct_values(pairs, "substring_index(pair, '=', 1)", _MAX_DIMENSIONS)
-    dimensions = (f"{dim_code(name)} AS {identifier(name)}" for name in names)
-    return filled.selectExpr(*dimensions, "nace_r2", "geo", "time_period AS time", "obs_value AS value")
+    filled = cells.where((F.col("cube_code") == cube) & F.col("obs_value").isNotNull())
+    pairs = filled.select("dims").distinct().select(F.explode(F.array_remove(F.split("dims", ";"), "")).alias("pair"))
+    names = distinct_values(pairs, F.substring_index("pair", "=", 1), _MAX_DIMENSIONS)
+    own_columns = "nace_r2", "geo", F.col("time_period").alias("time"), F.col("obs_value").alias("value")
+    return filled.select(*(dim_code(name).alias(name) for name in names), *own_columns)
 
 
 def as_cells(table: DataFrame, cube: str) -> DataFrame:
@@ -33,12 +34,12 @@ def as_cells(table: DataFrame, cube: str) -> DataFrame:
     time = time_column(table.columns)
     require_columns(table, ("geo", time, "value"), f"cube {cube}")
     names = sorted(set(table.columns) - {"nace_r2", "geo", time, "value"})
-    pairs = "".join(f", concat({quote(f'{name}=')}, {identifier(name)})" for name in names)
-    return table.selectExpr(
-        f"{quote(cube)} AS cube_code",
-        f"concat_ws(';'{pairs}) AS dims",
-        f"string({'nace_r2' if 'nace_r2' in table.columns else 'NULL'}) AS nace_r2",
+    pairs = (F.concat(F.lit(f"{name}="), F.col(f"`{name}`")) for name in names)
+    return table.select(
+        F.lit(cube).alias("cube_code"),
+        F.concat_ws(";", *pairs).alias("dims"),
+        (F.col("nace_r2") if "nace_r2" in table.columns else F.lit(None)).cast("string").alias("nace_r2"),
         "geo",
-        f"string({identifier(time)}) AS time_period",
-        "nanvl(double(value), NULL) AS obs_value",
+        F.col(f"`{time}`").cast("string").alias("time_period"),
+        F.nanvl(F.col("value").cast("double"), F.lit(None)).alias("obs_value"),
     )

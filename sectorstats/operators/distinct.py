@@ -1,12 +1,11 @@
 """Short lists of values that a plan needs before it can be built, such as the columns of a pivot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
-def distinct_values(rows: DataFrame, column: str, at_most: int) -> list:
+def distinct_values(rows: DataFrame, column: Column | str, at_most: int) -> list:
     """The sorted non-null values of a column. More than ``at_most`` is an error, never a cut."""
-    values = rows.selectExpr(f"{column} AS value").filter("value IS NOT NULL").distinct()
-    found = values.orderBy("value").take(at_most + 1)
+    found = rows.select(column).toDF("value").dropna().distinct().orderBy("value").take(at_most + 1)
     if len(found) > at_most:
         raise ValueError(f"{column} has more than {at_most} distinct values")
     return [row.value for row in found]

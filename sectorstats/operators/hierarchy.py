@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from sectorstats.codes import CONSTRUCTION, DIVISIONS
-from sectorstats.functions import identifier, one_of, quote, sum_present
+from sectorstats.functions import sum_present
 from sectorstats.operators.joins import lookup_join, not_matching
 from sectorstats.storage import materialized
 
@@ -18,10 +18,10 @@ _MAX_PASSES = 7
 
 def _children_summed(cells: DataFrame, parent: str, children: Sequence[str]) -> DataFrame:
     """Children are added in their listed order, so that a sum on a rounding tie always falls the same way."""
-    keys = [identifier(column) for column in cells.columns if column not in ("nace_r2", "obs_value")]
-    total = sum_present([f"sum(if(nace_r2 = {quote(child)}, obs_value, NULL))" for child in children])
-    groups = cells.filter(one_of("nace_r2", children)).groupBy(*keys)
-    return groups.agg(expr(f"{quote(parent)} AS nace_r2"), expr(f"{total} AS obs_value"))
+    sector = F.col("nace_r2")
+    total = sum_present([F.sum(F.when(sector == child, F.col("obs_value"))) for child in children])
+    groups = cells.where(sector.isin(*children)).groupBy(*cells.drop("nace_r2", "obs_value").columns)
+    return groups.agg(F.lit(parent).alias("nace_r2"), total.alias("obs_value"))
 
 
 def append_parent(cells: DataFrame, parent: str = CONSTRUCTION, children: Sequence[str] = DIVISIONS) -> DataFrame:
@@ -30,7 +30,7 @@ def append_parent(cells: DataFrame, parent: str = CONSTRUCTION, children: Sequen
     All given rows stay, published rows of the parent too.
     """
     sums = _children_summed(cells, parent, children)
-    return cells.selectExpr("*", "false AS derived").unionByName(sums.selectExpr("*", "true AS derived"))
+    return cells.withColumn("derived", F.lit(False)).unionByName(sums.withColumn("derived", F.lit(True)))
 
 
 def consolidate_parent(cells: DataFrame, parent: str = CONSTRUCTION, children: Sequence[str] = DIVISIONS) -> DataFrame:
@@ -39,9 +39,9 @@ def consolidate_parent(cells: DataFrame, parent: str = CONSTRUCTION, children: S
     A cube that has a child anywhere gets the children's sums and loses all published rows of the
     parent, also where there is no child to replace them. Other cubes keep their published rows.
     """
-    is_child = one_of("nace_r2", children)
-    displaced = cells.filter(is_child).selectExpr("cube_code", f"{quote(parent)} AS nace_r2")
-    kept = not_matching(cells.filter(f"{is_child} IS NOT TRUE"), displaced, displaced.columns)
+    sector = F.col("nace_r2")
+    displaced = cells.where(sector.isin(*children)).select("cube_code", F.lit(parent).alias("nace_r2"))
+    kept = not_matching(cells.where(sector.isNull() | ~sector.isin(*children)), displaced, displaced.columns)
     return kept.unionByName(_children_summed(cells, parent, children))
 
 
@@ -51,16 +51,16 @@ def ancestor_paths(tree: DataFrame, node: str, parent: str) -> DataFrame:
     A path ends at a parent that is null or is no node. Paths are joined to paths, so the number of
     passes grows with the logarithm of the depth. Each pass is saved, which keeps the plan short.
     """
-    paths = tree.selectExpr(f"{node} AS node", f"array({node}) AS path", f"{parent} AS above")
+    paths = tree.select(node, F.array(node), parent).toDF("node", "path", "above")
     for _ in range(_MAX_PASSES):
         onward = paths.toDF("above", "rest", "beyond")
         for _ in range(_JOINS_PER_PASS):
-            paths = lookup_join(paths, onward, ["above"], "left").selectExpr(
-                "node", "concat(path, coalesce(rest, array())) AS path", "beyond AS above"
+            paths = lookup_join(paths, onward, ["above"], "left").select(
+                "node", F.concat("path", F.coalesce("rest", F.array())).alias("path"), F.col("beyond").alias("above")
             )
         paths = materialized(paths)
-        if paths.filter("above IS NOT NULL").isEmpty():
-            return paths.selectExpr(f"node AS {node}", "path")
+        if paths.where(F.col("above").isNotNull()).isEmpty():
+            return paths.select(F.col("node").alias(node), "path")
     raise ValueError(f"the values of {parent} form a cycle")
 
 
@@ -72,16 +72,17 @@ def roll_up_tree(cells: DataFrame, sectors: DataFrame) -> DataFrame:
     """
     group = ["cube_code", "dims", "geo", "time_period"]
     paths = ancestor_paths(sectors, "nace_code", "parent_code").withColumnRenamed("nace_code", "nace_r2")
-    published = cells.filter("obs_value IS NOT NULL").groupBy(*group, "nace_r2").agg(expr("sum(obs_value) AS value"))
-    replaced = "flatten(collect_list(slice(path, 2, size(path))) OVER (PARTITION BY geo, time_period, dims, cube_code))"
+    value, is_source = F.col("obs_value"), F.col("is_source")
+    published = cells.where(value.isNotNull()).groupBy(*group, "nace_r2").agg(F.sum(value).alias("obs_value"))
+    replaced = F.flatten(F.collect_list(F.slice("path", 2, F.size("path"))).over(Window.partitionBy(*reversed(group))))
     return (
         lookup_join(published, paths, ["nace_r2"])
-        .selectExpr("*", f"NOT array_contains({replaced}, nace_r2) AS is_source")
-        .selectExpr(*group, "value", "is_source", "posexplode(path) AS (steps_up, nace_code)")
+        .withColumn("is_source", ~F.array_contains(replaced, F.col("nace_r2")))
+        .select(*group, value, is_source, F.posexplode("path").alias("steps_up", "nace_code"))
         .groupBy(*group, "nace_code")
         .agg(
-            expr("sum(if(is_source, value, NULL)) AS rolled_value"),
-            expr("int(count_if(is_source)) AS n_sources"),
-            expr("max(if(steps_up = 0, value, NULL)) AS published"),
+            F.sum(F.when(is_source, value)).alias("rolled_value"),
+            F.count_if(is_source).cast("int").alias("n_sources"),
+            F.max(F.when(F.col("steps_up") == 0, value)).alias("published"),
         )
     )

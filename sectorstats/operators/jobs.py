@@ -1,9 +1,9 @@
 """Jobs on the table of landed cells. Each reads its tables from ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sectorstats.codes import BUSINESS_CUBES, CELL_KEY
-from sectorstats.functions import one_of
 from sectorstats.operators.annual import annual_means
 from sectorstats.operators.cube_tables import as_cube_table
 from sectorstats.operators.hierarchy import append_parent, consolidate_parent, roll_up_tree
@@ -14,7 +14,8 @@ from sectorstats.storage import output_folder
 
 
 def _filled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return InputTables(spark, data_dir)["observations"].filter("obs_value IS NOT NULL").select(*CELL_KEY, "obs_value")
+    cells = InputTables(spark, data_dir)["observations"]
+    return cells.where(F.col("obs_value").isNotNull()).select(*CELL_KEY, "obs_value")
 
 
 def dimension_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def annual_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business cubes summed up the whole sector tree, without counting anything twice."""
     tables = InputTables(spark, data_dir)
-    return roll_up_tree(tables["observations"].filter(one_of("cube_code", BUSINESS_CUBES)), tables["sectors"])
+    return roll_up_tree(tables["observations"].where(F.col("cube_code").isin(*BUSINESS_CUBES)), tables["sectors"])
 
 
 def revision_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

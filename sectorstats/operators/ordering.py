@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import col, desc, expr, monotonically_increasing_id
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from sectorstats.operators.joins import lookup_join
 from sectorstats.storage import materialized
@@ -11,28 +11,22 @@ from sectorstats.storage import materialized
 # Equal rows go to one task in a sort, so they are dealt out in bundles of at most this many.
 COPIES_PER_BUNDLE = 100_000
 
-# Spark names a file after the task that wrote it; the number may outgrow its five digits.
-_FILE_ORDER = "try_cast(regexp_extract(_file, '^part-([0-9]+)', 1) AS BIGINT), _file"
-
-
-def spell_out_copies(rows: DataFrame) -> DataFrame:
-    """Repeat each row as often as its column ``copies`` says."""
-    return rows.selectExpr("*", "explode(array_repeat(0, int(copies))) AS _copy").drop("copies", "_copy")
-
 
 def sort_copies(rows: DataFrame, order: Sequence[Column | str], bundle: int = COPIES_PER_BUNDLE) -> DataFrame:
     """Sort rows that each stand for ``copies`` equal rows, and spell the copies out afterwards.
 
     Copies cross the network as counts, and even a row with very many is spread over several tasks.
     """
-    bundles = (
+    copies = F.col("copies")
+    in_bundle = F.least(copies - F.col("_dealt"), F.lit(bundle)).cast("int")
+    return (
         rows.groupBy(*rows.drop("copies").columns)
-        .agg(expr("sum(copies) AS copies"))
-        .selectExpr("*", f"explode(sequence(0L, copies - 1, {bundle}L)) AS _dealt")
+        .agg(F.sum(copies).alias("copies"))
+        .withColumn("_dealt", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(bundle))))
         .orderBy(*order, "_dealt")
-        .selectExpr("* EXCEPT (copies, _dealt)", f"least(copies - _dealt, {bundle}) AS copies")
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), in_bundle)))
+        .drop("copies", "_dealt", "_copy")
     )
-    return spell_out_copies(bundles)
 
 
 def number_across_files(rows: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -42,31 +36,28 @@ def number_across_files(rows: DataFrame, group: Sequence[str] = ()) -> DataFrame
     sorted by the non-null ``group`` columns first. Only a row count per group and file goes through
     a window, so no task sees more of a group than its list of files.
     """
-    within = f"PARTITION BY {', '.join(group)}" if group else ""
+    # Spark names a file after the task that wrote it; the number may outgrow its five digits.
+    task_no = F.regexp_extract("_file", "^part-([0-9]+)", 1).try_cast("long")
+    files, n_rows = Window.partitionBy(*group), F.col("n_rows")
+    offset = F.sum(n_rows).over(files.orderBy(task_no, "_file")) - n_rows - F.col("first_index")
     offsets = (
         rows.groupBy(*group, "_file")
-        .agg(expr("count(*) AS n_rows"), expr("min(_index) AS first_index"))
-        .selectExpr(
-            *group,
-            "_file",
-            f"sum(n_rows) OVER ({within} ORDER BY {_FILE_ORDER}) - n_rows - first_index AS _offset",
-            f"sum(n_rows) OVER ({within}) AS group_size",
-        )
+        .agg(F.count("*").alias("n_rows"), F.min("_index").alias("first_index"))
+        .select(*group, "_file", offset.alias("_offset"), F.sum(n_rows).over(files).alias("group_size"))
     )
-    numbered = rows.join(offsets, [*group, "_file"]).selectExpr("*", "_offset + _index + 1 AS position")
+    numbered = rows.join(offsets, [*group, "_file"]).withColumn("position", F.col("_offset") + F.col("_index") + 1)
     return numbered.drop("_file", "_index", "_offset")
 
 
 def number_saved_rows(saved: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """``number_across_files`` for a Parquet table that was saved sorted and has just been read."""
-    return number_across_files(
-        saved.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index"), group
-    )
+    place = {"_file": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")}
+    return number_across_files(saved.withColumns(place), group)
 
 
 def number_csv_records(records: DataFrame) -> DataFrame:
     """``number_across_files`` for CSV files that have just been read. A task numbers its file as it reads it."""
-    placed = records.select("*", col("_metadata.file_name").alias("_file"), monotonically_increasing_id().alias("_index"))
+    placed = records.withColumns({"_file": F.col("_metadata.file_name"), "_index": F.monotonically_increasing_id()})
     return number_across_files(materialized(placed))
 
 
@@ -85,8 +76,8 @@ def standing(rows: DataFrame, group: Sequence[str], value: str, identity: str) -
 
     All three are exact and follow from the row numbers. ``identity`` tells the rows of a group apart.
     """
-    numbered = materialized(number_rows(rows, group, [desc(value), identity]))
-    places = numbered.groupBy(*group, value).agg(expr("min(position) AS place"))
-    middle = numbered.filter("position IN ((group_size + 1) DIV 2, group_size DIV 2 + 1)")
-    medians = middle.groupBy(*group).agg(expr(f"avg({value}) AS group_median"))
+    numbered = materialized(number_rows(rows, group, [F.desc(value), identity]))
+    places = numbered.groupBy(*group, value).agg(F.min("position").alias("place"))
+    middle = numbered.where((2 * F.col("position") - F.col("group_size")).between(0, 2))
+    medians = middle.groupBy(*group).agg(F.avg(value).alias("group_median"))
     return lookup_join(lookup_join(numbered.drop("position"), places, [*group, value]), medians, group)

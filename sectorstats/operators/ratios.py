@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
-from sectorstats.functions import identifier, percent
+from sectorstats.functions import percent
 from sectorstats.operators.joins import lookup_join
 
 
@@ -15,7 +15,7 @@ def percentages_of(parts: DataFrame, wholes: DataFrame, on: Sequence[str]) -> Da
     Equal wholes are counted instead of paired one by one: a result row stands for ``copies`` pairs.
     Parts without a whole and 0/0 give no row; x/0 gives signed infinity.
     """
-    distinct_wholes = wholes.groupBy(*on, expr("obs_value AS whole")).agg(expr("count(*) AS copies"))
-    rest = [identifier(column) for column in parts.columns if column != "obs_value"]
-    shares = lookup_join(parts, distinct_wholes, on).filter("obs_value != 0 OR whole != 0")
-    return shares.selectExpr(*rest, f"{percent('obs_value', 'whole')} AS obs_value", "copies")
+    part, whole = F.col("obs_value"), F.col("whole")
+    distinct_wholes = wholes.groupBy(*on, F.col("obs_value").alias("whole")).agg(F.count("*").alias("copies"))
+    pairs = lookup_join(parts, distinct_wholes, on).where((part != 0) | (whole != 0))
+    return pairs.withColumn("obs_value", percent(part, whole)).select(*parts.columns, "copies")

@@ -7,11 +7,10 @@ standard sectors and then for any others, ``total_weighted``, ``total_unweighted
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr, lit
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sectorstats.codes import CONSTRUCTION, DIVISIONS, WIDE_SECTORS
-from sectorstats.functions import array_of, identifier, one_of, quote, stack, sum_present
 from sectorstats.operators.distinct import distinct_values
 
 AREA_YEAR = ("country_code", "country_name", "year")
@@ -22,18 +21,13 @@ MAX_SECTORS = 2000
 
 
 def sector_column(measure: str, sector: str) -> str:
-    """The column of a sector's weighted or unweighted value, quoted for use in SQL."""
-    return identifier(f"{measure}_{sector.lower()}")
+    """The name of the column of a sector's weighted or unweighted value, quoted, as a code may hold any character."""
+    return f"`{measure}_{sector.lower().replace('`', '``')}`"
 
 
-def sector_array(measure: str, sectors: Sequence[str]) -> str:
-    """The weighted or unweighted values of these sectors as one array."""
-    return f"array({', '.join(sector_column(measure, sector) for sector in sectors)})"
-
-
-def if_unweighted(wide: DataFrame, expression: str, data_type: str = "DOUBLE") -> str:
+def if_unweighted(wide: DataFrame, column: Column, data_type: str = "double") -> Column:
     """An expression over unweighted columns, or null for a wide table that was published without them."""
-    return expression if f"total_{UNWEIGHTED}" in wide.columns else f"CAST(NULL AS {data_type})"
+    return column if f"total_{UNWEIGHTED}" in wide.columns else F.lit(None).cast(data_type)
 
 
 def sectors_of(wide: DataFrame) -> list[str]:
@@ -61,22 +55,24 @@ def column_sources(found: Collection[str]) -> dict[str, tuple[str, ...]]:
 
 
 def pivot_sectors(
-    long: DataFrame, key: Sequence[str], sources: Mapping[str, Sequence[str]], values: Mapping[str, str]
+    long: DataFrame, key: Sequence[str], sources: Mapping[str, Sequence[str]], values: Mapping[str, Column | str]
 ) -> DataFrame:
-    """Sum each expression in ``values`` into one column per sector, with a single partial aggregation.
+    """Sum each column in ``values`` into one column per sector, with a single partial aggregation.
 
     A sector without rows is null; one whose rows are all null or NaN is 0. Rows with a null in the key go.
     """
-    key = [identifier(column) for column in key]
-    wanted = one_of("nace_code", [code for codes in sources.values() for code in codes])
-    rows = long.filter(" AND ".join([wanted, *(f"{column} IS NOT NULL" for column in key)]))
-    terms = {measure: f"coalesce(nanvl({value}, 0D), 0D)" for measure, value in values.items()}
-    sums = [
-        expr(f"sum(if({one_of('nace_code', codes)}, {term}, NULL)) AS {sector_column(measure, sector)}")
-        for sector, codes in sources.items()
+    zero, nace_code = F.lit(0.0), F.col("nace_code")
+    rows = long.where(nace_code.isin([code for listed in sources.values() for code in listed])).dropna(subset=list(key))
+    if not sources:
+        return rows.select(*key)
+
+    terms = {measure: F.coalesce(F.nanvl(value, zero), zero) for measure, value in values.items()}
+    sums = (
+        F.sum(F.when(nace_code.isin(*listed), term)).alias(f"{measure}_{sector.lower()}")
+        for sector, listed in sources.items()
         for measure, term in terms.items()
-    ]
-    return rows.groupBy(*key).agg(*sums) if sums else rows.select(*key)
+    )
+    return rows.groupBy(*key).agg(*sums)
 
 
 def lay_out(
@@ -86,19 +82,24 @@ def lay_out(
     unit: str,
     measures: Sequence[str] = (WEIGHTED, UNWEIGHTED),
 ) -> DataFrame:
-    """Complete a pivot of the ``present`` sectors to a wide table, with row totals and the unit."""
+    """Complete a pivot of the ``present`` sectors to a wide table, with row totals and the unit.
+
+    The columns are given as text, so that their hundreds of small expressions reach the JVM in one call.
+    """
     sectors = [*WIDE_SECTORS, *sorted(set(present) - set(WIDE_SECTORS))]
     cells = [
         sector_column(measure, sector) if sector in present else f"double(NULL) AS {sector_column(measure, sector)}"
         for sector in sectors
         for measure in measures
     ]
-    totals = [
-        sum_present([sector_column(measure, sector) for sector in sectors if sector in present])
-        + f" AS total_{measure}"
-        for measure in measures
-    ]
-    return pivoted.selectExpr(*map(identifier, key), *cells, *totals, f"{quote(unit)} AS unit")
+
+    def total(measure: str) -> str:
+        columns = [sector_column(measure, sector) for sector in sectors if sector in present] or ["double(NULL)"]
+        in_order = " + ".join(f"coalesce({column}, 0D)" for column in columns)
+        return f"if(coalesce({', '.join(columns)}) IS NULL, NULL, {in_order}) AS total_{measure}"
+
+    keys = (f"`{column}`" for column in key)
+    return pivoted.selectExpr(*keys, *cells, *map(total, measures)).withColumn("unit", F.lit(unit))
 
 
 def to_wide(
@@ -131,7 +132,7 @@ def to_wide_paired(
     present = column_sources({*sources[WEIGHTED], *sources[UNWEIGHTED]})
     first, second = (pivot_sectors(long, key, sources[name], {name: value}) for name, long in tables.items())
     absent = [f"{name}_{sector.lower()}" for name in tables for sector in present if sector not in sources[name]]
-    paired = first.join(second, key, "left").withColumns(dict.fromkeys(absent, lit(None).cast("double")))
+    paired = first.join(second, key, "left").withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
     return lay_out(paired, key, present, unit)
 
 
@@ -145,18 +146,18 @@ def stack_datasets(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Dat
     width = max(2, *(len(breakdowns) for _, breakdowns in tables.values()))
 
     def aligned(name: str, rows: DataFrame, breakdowns: Sequence[str]) -> DataFrame:
-        padded = [*map(identifier, breakdowns)] + ["''"] * (width - len(breakdowns))
-        numbered = (f"{column} AS breakdown_{number}" for number, column in enumerate(padded, 1))
+        padded = [*map(F.col, breakdowns)] + [F.lit("")] * (width - len(breakdowns))
+        numbered = (column.alias(f"breakdown_{number}") for number, column in enumerate(padded, 1))
         rest = (column for column in rows.columns if column not in (*AREA_YEAR, *breakdowns))
-        return rows.selectExpr(f"{quote(name)} AS dataset", *AREA_YEAR, *numbered, *rest)
+        return rows.select(F.lit(name).alias("dataset"), *AREA_YEAR, *numbered, *rest)
 
     return reduce(DataFrame.union, (aligned(name, *table) for name, table in tables.items()))
 
 
-def _stack_wide(tables: Mapping[str, DataFrame], values_of: Callable[[DataFrame], list[str]]) -> DataFrame:
+def _stack_wide(tables: Mapping[str, DataFrame], values_of: Callable[[DataFrame], list[Column]]) -> DataFrame:
     def narrowed(wide: DataFrame) -> tuple[DataFrame, list[str]]:
         key = key_of(wide)
-        return wide.selectExpr(*map(identifier, key), *values_of(wide), "unit"), key[len(AREA_YEAR) :]
+        return wide.select(*key, *values_of(wide), "unit"), key[len(AREA_YEAR) :]
 
     return stack_datasets({name: narrowed(wide) for name, wide in tables.items()})
 
@@ -164,8 +165,8 @@ def _stack_wide(tables: Mapping[str, DataFrame], values_of: Callable[[DataFrame]
 def stack_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The row totals of several wide tables, given by name, in one table."""
 
-    def totals(wide: DataFrame) -> list[str]:
-        return ["total_weighted", f"{if_unweighted(wide, 'total_unweighted')} AS total_unweighted"]
+    def totals(wide: DataFrame) -> list[Column]:
+        return [F.col("total_weighted"), if_unweighted(wide, F.col("total_unweighted")).alias("total_unweighted")]
 
     return _stack_wide(tables, totals)
 
@@ -173,23 +174,26 @@ def stack_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 def stack_sectors(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Several wide tables, given by name, as one tidy table with a row per filled sector."""
 
-    def sector_arrays(wide: DataFrame) -> list[str]:
+    def sector_arrays(wide: DataFrame) -> list[Column]:
         sectors = sectors_of(wide)
-        unweighted = if_unweighted(wide, sector_array(UNWEIGHTED, sectors), "ARRAY<DOUBLE>")
-        return [f"{array_of(sectors)} AS sectors", f"{sector_array(WEIGHTED, sectors)} AS w", f"{unweighted} AS u"]
+        weighted = F.array(*(sector_column(WEIGHTED, sector) for sector in sectors))
+        unweighted = F.array(*(sector_column(UNWEIGHTED, sector) for sector in sectors))
+        unweighted = if_unweighted(wide, unweighted, "array<double>")
+        return [F.lit(sectors).alias("sectors"), weighted.alias(WEIGHTED), unweighted.alias(UNWEIGHTED)]
 
     stacked = _stack_wide(tables, sector_arrays)
-    key = stacked.drop("sectors", "w", "u", "unit").columns
+    key = stacked.drop("sectors", WEIGHTED, UNWEIGHTED, "unit").columns
+    values = (F.col(measure)[F.col("place")].alias(measure) for measure in (WEIGHTED, UNWEIGHTED))
     return (
-        stacked.selectExpr("*", "posexplode(sectors) AS (place, nace_code)")
-        .selectExpr(*key, "nace_code", "w[place] AS weighted", "u[place] AS unweighted", "unit")
-        .filter("coalesce(unweighted, weighted) IS NOT NULL")
+        stacked.select("*", F.posexplode("sectors").alias("place", "nace_code"))
+        .select(*key, "nace_code", *values, "unit")
+        .where(F.coalesce(UNWEIGHTED, WEIGHTED).isNotNull())
     )
 
 
 def value_cells(wide: DataFrame, n_key_columns: int) -> DataFrame:
     """A row per filled sector or total of a wide table, with the number and name of its column."""
-    numbered = list(enumerate(wide.columns, 1))[n_key_columns:-1]
-    cells = [(number, quote(column), identifier(column)) for number, column in numbered]
-    key = map(identifier, wide.columns[:n_key_columns])
-    return wide.selectExpr(*key, stack(cells, "column_no", "column_name", "cell_value")).dropna(subset="cell_value")
+    key, values = wide.columns[:n_key_columns], [f"`{column}`" for column in wide.columns[n_key_columns:-1]]
+    column_no = F.array_position(F.lit(wide.columns), F.col("column_name")).cast("int")
+    cells = wide.unpivot(key, values, "column_name", "cell_value").dropna(subset="cell_value")
+    return cells.select(*key, column_no.alias("column_no"), "column_name", "cell_value")

@@ -1,7 +1,7 @@
 """Applying a feed of revised, new and withdrawn cells."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
 from sectorstats.codes import BY_CELL, CELL_KEY
 from sectorstats.operators.joins import not_matching
@@ -9,7 +9,7 @@ from sectorstats.operators.joins import not_matching
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
     """Per cell the revision released last, then the one with the highest id. Arrival plays no role."""
-    latest = expr("max(struct(released_at, revision_id, obs_value)) AS latest")
+    latest = F.max(F.struct("released_at", "revision_id", "obs_value")).alias("latest")
     return revisions.groupBy(*BY_CELL).agg(latest).select(*CELL_KEY, "latest.*")
 
 
@@ -19,8 +19,6 @@ def merge_revisions(cells: DataFrame, revisions: DataFrame) -> DataFrame:
     ``revisions`` is the whole feed so far. Merging it into the result again changes nothing.
     """
     winners = winning_revisions(revisions)
-    earlier_revision = "revision_id" if "revision_id" in cells.columns else "bigint(NULL) AS revision_id"
-    untouched = not_matching(cells, winners, BY_CELL)
-    return untouched.selectExpr(*CELL_KEY, "obs_value", earlier_revision).unionByName(
-        winners.filter("obs_value IS NOT NULL").drop("released_at")
-    )
+    kept = [column for column in (*CELL_KEY, "obs_value", "revision_id") if column in cells.columns]
+    revised = winners.where(F.col("obs_value").isNotNull()).drop("released_at")
+    return not_matching(cells, winners, BY_CELL).select(kept).unionByName(revised, allowMissingColumns=True)

@@ -1,15 +1,17 @@
 """Selecting parts of cubes: one fixed slice, or a whole table of requested ones."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property, reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorstats.codes import CELL_KEY
-from sectorstats.functions import has_dim, is_year, one_of, quote, year_of
+from sectorstats.functions import has_dim, is_year, year_of
 from sectorstats.operators.joins import lookup_join
-from sectorstats.sources.requests import FILTERS
+from sectorstats.sources.requests import request_filters
 from sectorstats.storage import materialized, result_of
 
 # Dimensions that have a column of their own; all others are in ``dims``.
@@ -21,18 +23,17 @@ class Slice:
     """The cells of some cubes that pass some filters.
 
     ``cubes`` gives each cube its wanted sectors; none means all. ``dims`` gives a dimension one
-    wanted code or several; dimensions that it doesn't name are unrestricted. ``where`` is any further
-    SQL condition on a cell.
+    wanted code or several; dimensions that it doesn't name are unrestricted. ``where`` holds functions
+    that return further conditions on a cell, so that a slice can be defined before there is a session.
     """
 
     cubes: Mapping[str, Sequence[str] | None]
     dims: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
-    where: str | None = None
+    where: Sequence[Callable[[], Column]] = ()
 
-    def narrowed(self, where: str | None = None, **dims: str | Sequence[str]) -> "Slice":
+    def narrowed(self, *where: Callable[[], Column], **dims: str | Sequence[str]) -> "Slice":
         """This slice with further filters."""
-        conditions = [f"({condition})" for condition in (self.where, where) if condition]
-        return replace(self, dims={**self.dims, **dims}, where=" AND ".join(conditions) or None)
+        return replace(self, dims={**self.dims, **dims}, where=(*self.where, *where))
 
     @property
     def wanted_codes(self) -> dict[str, tuple[str, ...]]:
@@ -43,28 +44,25 @@ class Slice:
         """Every sector that the slice can hold, or None if a cube is unrestricted."""
         return set().union(*self.cubes.values()) if all(self.cubes.values()) else None
 
-    @property
-    def condition(self) -> str:
-        """The slice as a SQL condition that Spark pushes into the scan."""
-        cubes = [
-            f"cube_code = {quote(cube)}" + (f" AND {one_of('nace_r2', sectors)}" if sectors else "")
-            for cube, sectors in self.cubes.items()
-        ]
-        parts = [" OR ".join(cubes)]
+    @cached_property
+    def condition(self) -> Column:
+        """The slice as a condition that Spark pushes into the scan."""
+        cube, sector = F.col("cube_code"), F.col("nace_r2")
+        cubes = [(cube == code) & sector.isin(*wanted) if wanted else cube == code for code, wanted in self.cubes.items()]
+        parts = [reduce(or_, cubes)]
         for name, codes in self.wanted_codes.items():
-            if name in _OWN_COLUMN:
-                parts.append(one_of(_OWN_COLUMN[name], codes))
+            if not codes:
+                parts.append(F.lit(False))
+            elif name in _OWN_COLUMN:
+                parts.append(F.col(_OWN_COLUMN[name]).isin(*codes))
             else:
-                parts.append(" OR ".join(has_dim(name, code) for code in codes) or "false")
-        if self.where:
-            parts.append(self.where)
-        return "(" + " AND ".join(f"({part})" for part in parts) + ")"
+                parts.append(reduce(or_, (has_dim(name, code) for code in codes)))
+        return reduce(and_, [*parts, *(further() for further in self.where)])
 
 
 def yearly_values(cells: DataFrame, wanted: Slice) -> DataFrame:
     """The rows of a slice that have a value and a four-digit period, with that period as ``year``."""
-    rows = cells.filter(f"{wanted.condition} AND obs_value IS NOT NULL AND {is_year()}")
-    return rows.selectExpr("*", f"{year_of()} AS year")
+    return cells.where(wanted.condition & F.col("obs_value").isNotNull() & is_year()).withColumn("year", year_of())
 
 
 def _wanted_parts(requests: DataFrame, cells: DataFrame) -> DataFrame:
@@ -81,7 +79,8 @@ def _wanted_parts(requests: DataFrame, cells: DataFrame) -> DataFrame:
         pair = F.concat_ws("=", wish.dim, wish.code)
         return F.when(wish.dim == "geo", F.concat(F.lit(";"), wish.code)).otherwise(pair)
 
-    asked = requests.select("request_id", "cube_code", F.sort_array(F.array_distinct(F.expr(FILTERS))).alias("filters"))
+    filters = F.sort_array(F.array_distinct(request_filters()))
+    asked = requests.select("request_id", "cube_code", filters.alias("filters"))
     asked = materialized(asked.withColumn("slice_id", F.sha2(F.to_json(F.struct("cube_code", "filters")), 256)))
     slices = asked.drop("request_id").distinct()
 
@@ -109,7 +108,7 @@ def _wanted_parts(requests: DataFrame, cells: DataFrame) -> DataFrame:
         codes_of("geo").alias("geos"),
         codes_of("time").alias("periods"),
         codes_of("nace_r2").alias("sectors"),
-        F.transform(others, as_term)["term"].alias("pairs"),
+        F.transform(others, as_term).alias("pairs"),
         F.size(F.array_distinct(others["dim"])).alias("n_dims"),
         F.explode("terms").alias("term"),
     )

@@ -2,13 +2,15 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import asc_nulls_last, expr
+from pyspark.sql import functions as F
 
 from sectorstats.codes import CELL_KEY, DIVISIONS, SHARE_TYPES
-from sectorstats.functions import one_of, quote, year_of
-from sectorstats.operators.areas import label_codes, members, name_areas, only_members
+from sectorstats.functions import year_of
+from sectorstats.operators.areas import label_codes, members, name_areas
 from sectorstats.operators.distinct import distinct_values
 from sectorstats.operators.hierarchy import append_parent
 from sectorstats.operators.joins import matching
@@ -22,7 +24,7 @@ from sectorstats.operators.reshape import (
     sector_column,
     stack_datasets,
 )
-from sectorstats.plans.dataset import Dataset, cubes_of, names_where
+from sectorstats.plans.dataset import Dataset, cubes_of
 from sectorstats.sources.tables import InputTables
 from sectorstats.weights.apply import weigh_pivot
 from sectorstats.weights.matrix import resolve_type
@@ -30,18 +32,18 @@ from sectorstats.weights.shares import weights_from_shares
 
 
 def _usable_cells(dataset: Dataset, tables: InputTables) -> DataFrame:
-    usable = f"{dataset.cells.condition} AND obs_value IS NOT NULL AND {dataset.measure.valid_period}"
-    return tables["observations"].filter(usable)
+    usable = dataset.cells.condition & F.col("obs_value").isNotNull() & dataset.measure.valid_period()
+    return tables["observations"].where(usable)
 
 
 def _measured(dataset: Dataset, cells: DataFrame, tables: InputTables, keep_unlisted: bool = False) -> DataFrame:
     """The cells in standard columns, measured and with their breakdowns labelled."""
-    values = cells.selectExpr(
+    values = cells.select(
         "cube_code",
         "geo",
-        f"{year_of()} AS year",
-        *(f"{breakdown.code} AS {breakdown.column}" for breakdown in dataset.breakdowns),
-        "nace_r2 AS nace_code",
+        year_of().alias("year"),
+        *(breakdown.code.alias(breakdown.column) for breakdown in dataset.breakdowns),
+        F.col("nace_r2").alias("nace_code"),
         "obs_value",
     )
     values = dataset.measure.apply(values, tables)
@@ -49,7 +51,7 @@ def _measured(dataset: Dataset, cells: DataFrame, tables: InputTables, keep_unli
         if breakdown.code_list:
             values = label_codes(values, breakdown.column, tables["code_labels"], breakdown.code_list, keep_unlisted)
         elif not keep_unlisted:
-            values = values.filter(f"{breakdown.column} IS NOT NULL")
+            values = values.dropna(subset=breakdown.column)
     return values
 
 
@@ -71,7 +73,7 @@ def long_table(dataset: Dataset, tables: InputTables) -> DataFrame:
     Construction is added as the sum of its divisions before the measure is taken, so a share of it is
     a true ratio of sums. Further dimensions are dropped without summing; unlisted codes have no label.
     """
-    breakdowns = map(asc_nulls_last, dataset.breakdown_columns)
+    breakdowns = map(F.asc_nulls_last, dataset.breakdown_columns)
     return sort_copies(long_rows(dataset, tables), ["country_code", "year", "nace_code", *breakdowns, "obs_value"])
 
 
@@ -82,8 +84,7 @@ def stacked_long_tables(datasets: Sequence[Dataset], tables: InputTables) -> Dat
     """
 
     def with_type(dataset: Dataset) -> DataFrame:
-        weight_type = quote(resolve_type(dataset.weight_type))
-        return long_rows(dataset, tables).selectExpr("*", f"{weight_type} AS weight_type")
+        return long_rows(dataset, tables).withColumn("weight_type", F.lit(resolve_type(dataset.weight_type)))
 
     return stack_datasets({dataset.name: (with_type(dataset), dataset.breakdown_columns) for dataset in datasets})
 
@@ -108,17 +109,17 @@ def wide_table(dataset: Dataset, tables: InputTables, weights: DataFrame | None
     sectors = dataset.cells.sectors
     if not dataset.has_fixed_columns:
         found = values.select("geo", "nace_code").distinct()
-        found = only_members(found, tables["areas"]) if dataset.measure.members_only else values
+        found = found.join(members(tables["areas"]), "geo", "left_semi") if dataset.measure.members_only else values
         sectors = distinct_values(found, "nace_code", MAX_SECTORS)
     sources = column_sources(sectors)
     pivot_key = ["cube_code", "geo", "year", *dataset.breakdown_columns]
-    pivot = pivot_sectors(values, pivot_key, sources, {UNWEIGHTED: "obs_value * copies"})
+    pivot = pivot_sectors(values, pivot_key, sources, {UNWEIGHTED: F.col("obs_value") * F.col("copies")})
     if dataset.measure.members_only:
-        pivot = only_members(pivot, tables["areas"])
+        pivot = pivot.join(members(tables["areas"]), "geo", "left_semi")
     pivot = name_areas(pivot, tables["geo_labels"], may_be_hot=False)
     if len(dataset.cells.cubes) > 1 and sources:
-        columns = [sector_column(UNWEIGHTED, sector) for sector in sources]
-        pivot = pivot.groupBy(*dataset.key).agg(*(expr(f"sum({column}) AS {column}") for column in columns))
+        sums = (F.sum(sector_column(UNWEIGHTED, sector)).alias(f"{UNWEIGHTED}_{sector.lower()}") for sector in sources)
+        pivot = pivot.groupBy(*dataset.key).agg(*sums)
 
     if weights is None or not dataset.needs_weights:
         weights = own_weights(dataset, tables)
@@ -131,7 +132,8 @@ def skipped_rows(datasets: Sequence[Dataset], cells: DataFrame) -> DataFrame:
     by_rule = defaultdict(list)
     for dataset in datasets:
         by_rule[dataset.measure.valid_period].append(dataset)
-    malformed = " OR ".join(f"{one_of('cube_code', cubes_of(group))} AND NOT {rule}" for rule, group in by_rule.items())
-    skipped_by = {d.name: f"{d.cells.condition} AND NOT {d.measure.valid_period}" for d in datasets}
-    rows = cells.filter(f"obs_value IS NOT NULL AND ({malformed})")
-    return rows.selectExpr(names_where(skipped_by), *CELL_KEY, "obs_value")
+    breaks = {rule: ~rule() for rule in by_rule}
+    malformed = reduce(or_, (F.col("cube_code").isin(cubes_of(group)) & breaks[rule] for rule, group in by_rule.items()))
+    skipped_by = F.array(*(F.when(one.cells.condition & breaks[one.measure.valid_period], one.name) for one in datasets))
+    rows = cells.where(F.col("obs_value").isNotNull() & malformed)
+    return rows.select(F.explode(F.array_compact(skipped_by)).alias("dataset"), *CELL_KEY, "obs_value")

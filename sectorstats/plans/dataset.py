@@ -1,10 +1,14 @@
 """The definition of a dataset."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column
 
 from sectorstats.codes import CONSTRUCTION, DIVISIONS, HORIZONTAL_SECTORS, ZERO_TYPE
-from sectorstats.functions import dim_code, dim_code_or, quote
+from sectorstats.functions import dim_code, dim_code_or
 from sectorstats.operators.reshape import AREA_YEAR, UNWEIGHTED, WEIGHTED
 from sectorstats.operators.slicing import Slice
 from sectorstats.plans.measures import AS_PUBLISHED, Measure
@@ -23,8 +27,8 @@ class Breakdown:
     code_list: str | None = None
 
     @property
-    def code(self) -> str:
-        """The SQL expression for a cell's code."""
+    def code(self) -> Column:
+        """A cell's code in this dimension."""
         return dim_code_or(self.dimension) if self.code_list else dim_code(self.dimension)
 
 
@@ -63,9 +67,9 @@ class Dataset:
         return [self.cells, *self.measure.further_cells]
 
     @property
-    def reads(self) -> str:
-        """The SQL condition for those cells."""
-        return " OR ".join(cells.condition for cells in self.slices)
+    def reads(self) -> Column:
+        """The condition for those cells."""
+        return reduce(or_, (cells.condition for cells in self.slices))
 
     @property
     def has_fixed_columns(self) -> bool:
@@ -79,15 +83,9 @@ class Dataset:
         sectors = self.cells.sectors
         return self.weight_type != ZERO_TYPE and (sectors is None or not sectors.isdisjoint(HORIZONTAL_SECTORS))
 
-    def narrowed(self, where: str | None = None, **dims: str | Sequence[str]) -> "Dataset":
+    def narrowed(self, *where: Callable[[], Column], **dims: str | Sequence[str]) -> "Dataset":
         """The dataset with further filters, as in ``TURNOVER.narrowed(geo=["AT", "BE"])``."""
-        return replace(self, cells=self.cells.narrowed(where, **dims))
-
-
-def names_where(conditions: Mapping[str, str]) -> str:
-    """The SQL generator that gives a cell a row, with ``dataset``, for each name whose condition it meets."""
-    names = ", ".join(f"if({condition}, {quote(name)}, NULL)" for name, condition in conditions.items())
-    return f"explode(array_compact(array({names}))) AS dataset"
+        return replace(self, cells=self.cells.narrowed(*where, **dims))
 
 
 def cubes_of(datasets: Iterable[Dataset]) -> list[str]:

@@ -1,12 +1,12 @@
 """The requests that fetch what some datasets read."""
 
+import json
 import logging
 from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorstats.functions import array_of, quote
 from sectorstats.operators.distinct import distinct_values
 from sectorstats.operators.slicing import Slice
 from sectorstats.plans.dataset import Dataset
@@ -25,7 +25,7 @@ _REQUESTS = "ARRAY<STRUCT<cube_code STRING, params ARRAY<STRUCT<dim STRING, code
 
 def _wanted_slices(datasets: Sequence[Dataset], code_labels: DataFrame) -> Iterator[Slice]:
     """The slices of the datasets, each narrowed to the listed codes of its breakdowns."""
-    listed = distinct_values(code_labels, "struct(code_list, code)", MAX_LISTED_CODES)
+    listed = distinct_values(code_labels, F.struct("code_list", "code"), MAX_LISTED_CODES)
     for dataset in datasets:
         breakdown_codes = {
             breakdown.dimension: [code for code_list, code in listed if code_list == breakdown.code_list]
@@ -36,15 +36,15 @@ def _wanted_slices(datasets: Sequence[Dataset], code_labels: DataFrame) -> Itera
         yield from dataset.measure.further_cells
 
 
-def _as_requests(slices: Iterable[Slice]) -> str:
-    """The SQL generator of one row per distinct cube and filters."""
-    requests = set()
+def _as_requests(slices: Iterable[Slice]) -> Column:
+    """An array with one entry per distinct cube and filters."""
+    requests = []
     for cells in slices:
         filters = sorted((dim, code) for dim, codes in cells.wanted_codes.items() for code in codes)
-        params = ", ".join(f"struct({quote(dim)}, {quote(code)})" for dim, code in filters)
+        params = [{"dim": dim, "code": code} for dim, code in filters]
         for cube, sectors in cells.cubes.items():
-            requests.add(f"struct({quote(cube)}, array({params}), {array_of(sorted(sectors or ()))})")
-    return f"inline(CAST(array({', '.join(sorted(requests))}) AS {_REQUESTS}))"
+            requests.append({"cube_code": cube, "params": params, "nace_codes": sorted(sectors or ())})
+    return F.array_distinct(F.from_json(F.lit(json.dumps(requests)), _REQUESTS))
 
 
 def plan_requests(datasets: Sequence[Dataset], code_labels: DataFrame, areas: DataFrame | None = None) -> DataFrame:
@@ -61,17 +61,18 @@ def plan_requests(datasets: Sequence[Dataset], code_labels: DataFrame, areas: Da
     slices = list(_wanted_slices(datasets, code_labels))
     to_split = [cells for cells in slices if areas is not None and "geo" not in cells.dims]
     whole = [cells for cells in slices if cells not in to_split]
-    requests = code_labels.sparkSession.sql(f"SELECT {_as_requests(whole)}")
+    spark = code_labels.sparkSession
+    requests = spark.tvf.inline(_as_requests(whole))
     if to_split:
         aggregates = sorted({dataset.measure.aggregate_geo for dataset in datasets} - {None})
-        geos = areas.select("geo").union(areas.sparkSession.tvf.explode(F.lit(aggregates).cast("array<string>")))
-        per_area = spread(geos.distinct(), "geo").selectExpr("geo", _as_requests(to_split))
-        with_area = "array_append(params, named_struct('dim', 'geo', 'code', geo))"
-        requests = requests.union(per_area.selectExpr("cube_code", with_area, "nace_codes"))
-    return requests.selectExpr(
-        "xxhash64(cube_code, params, nace_codes) AS request_id",
+        geos = areas.select("geo").union(spark.tvf.explode(F.lit(aggregates).cast("array<string>")))
+        per_area = spread(geos.distinct(), "geo").select("geo", F.inline(_as_requests(to_split)))
+        area = F.struct(F.lit("geo").alias("dim"), F.col("geo").alias("code"))
+        requests = requests.union(per_area.select("cube_code", F.array_append("params", area), "nace_codes"))
+    return requests.select(
+        F.xxhash64("cube_code", "params", "nace_codes").alias("request_id"),
         "cube_code",
-        f"startswith(cube_code, {quote(_COMEXT_PREFIX)}) AS comext",
+        F.col("cube_code").startswith(_COMEXT_PREFIX).alias("comext"),
         "params",
         "nace_codes",
     )

@@ -26,7 +26,7 @@ DECODED_TABLES = {"cells": "observations", "geo_labels": "geo_labels"}
 def decode_answers(tables: InputTables, output: TableFolder) -> InputTables:
     """The inputs with the newest cells and labels of ``cube_responses``, both saved; bad answers are quarantined."""
     with scratch_table(jsonstat.parse_documents(tables["cube_responses"])) as documents:
-        placed = jsonstat.decode_cells(documents).filter("geo IS NOT NULL AND time_period IS NOT NULL")
+        placed = jsonstat.decode_cells(documents).dropna(subset=["geo", "time_period"])
         cells, labels, _ = run_together(
             tables.spark,
             lambda: output.table("cells", partition_by="cube_code").save(jsonstat.newest_cells(placed)),

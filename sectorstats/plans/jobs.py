@@ -30,7 +30,7 @@ from sectorstats.plans.fetch_plan import plan_requests
 from sectorstats.plans.full_run import full_run
 from sectorstats.plans.publish import DatasetStore, staged_by_cube
 from sectorstats.plans.refresh import refresh_dataset, revisions_per_dataset
-from sectorstats.sources.requests import ENDPOINT, query_string
+from sectorstats.sources.requests import endpoint, query_string
 from sectorstats.sources.tables import InputTables
 from sectorstats.storage import materialized, output_folder, result_of, scratch_folder
 from sectorstats.weights.apply import weigh_by_shares, weigh_long
@@ -39,7 +39,7 @@ from sectorstats.weights.shares import weights_from_shares
 # A dataset outside the catalog. It lists no sectors, so each well-formed one that occurs gets columns.
 TRADE = Dataset(
     "trade",
-    Slice({"DS-900101": None}, {"unit": "MIO_EUR"}, where=r"nace_r2 RLIKE '^[A-Z][0-9]*\\z'"),
+    Slice({"DS-900101": None}, {"unit": "MIO_EUR"}, where=[lambda: F.col("nace_r2").rlike(r"^[A-Z][0-9]*\z")]),
     unit="EUR million",
     breakdowns=[Breakdown("flow", "flow")],
     display_headers=True,
@@ -96,7 +96,7 @@ def standardize_long(
     """Save a dataset in sorted long form as ``long/<name>``, and return it with its rows numbered."""
     table = output_folder(spark, output_dir).folder("long").table(dataset.name)
     saved = table.save(long_table(dataset, InputTables(spark, data_dir)))
-    return number_saved_rows(saved).selectExpr("position AS row_no", *saved.columns)
+    return number_saved_rows(saved).select(F.col("position").alias("row_no"), *saved.columns)
 
 
 def weighted_long_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def pivot_paired(spark: SparkSession, data_dir: str, dataset: Dataset = catalog.
     """One wide table from two long ones: the weighted values as landed, beside the unweighted ones as revised."""
     tables = InputTables(spark, data_dir)
     weights = weights_from_shares(tables["weight_shares"], tables["areas"])
-    cells, revisions = (tables[name].where(F.expr(dataset.reads)) for name in ("observations", "cell_revisions"))
+    cells, revisions = (tables[name].where(dataset.reads) for name in ("observations", "cell_revisions"))
     landed = result_of(spark, lambda: long_rows(dataset, tables))
     revised = result_of(spark, lambda: long_rows(dataset, tables.replace(observations=merge_revisions(cells, revisions))))
 
@@ -141,10 +141,11 @@ def dataset_csv_export(
     wide = wide_table(dataset, InputTables(spark, data_dir)).orderBy(*dataset.key)
     records = without_headers(export_table(output_folder(spark, output_dir), dataset.name, wide).read())
     measures = dataset.measures
-    is_empty = (f"{sector_column(measure, sector)} IS NULL" for sector in sectors_of(records) for measure in measures)
+    values = (F.col(sector_column(measure, sector)) for sector in sectors_of(records) for measure in measures)
+    empty_fields = count_true(value.isNull() for value in values)
     totals = (f"total_{measure}" for measure in measures)
-    digest = records.selectExpr(*dataset.key, "weighted_f", *totals, f"{count_true(is_empty)} AS empty_fields")
-    return number_csv_records(digest).selectExpr("position AS record_no", *digest.columns)
+    digest = records.select(*dataset.key, "weighted_f", *totals, empty_fields.alias("empty_fields"))
+    return number_csv_records(digest).select(F.col("position").alias("record_no"), *digest.columns)
 
 
 def revision_refresh(
@@ -173,4 +174,4 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests, one per slice and area, that fetch everything that the built-in datasets read."""
     tables = InputTables(spark, data_dir)
     requests = plan_requests(catalog.DATASETS, tables["code_labels"], tables["areas"])
-    return requests.selectExpr("request_id", "cube_code", f"{ENDPOINT} AS endpoint", f"{query_string()} AS query")
+    return requests.select("request_id", "cube_code", endpoint().alias("endpoint"), query_string().alias("query"))

@@ -1,13 +1,14 @@
 """What a dataset does to the values of its cells before they are summed and weighted."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sectorstats.codes import AGGREGATE_GEO
-from sectorstats.functions import is_year, quote, round_half_even, starts_with_year
-from sectorstats.operators.annual import YEARLY_MEAN
+from sectorstats.functions import is_year, round_half_even, starts_with_year
+from sectorstats.operators.annual import yearly_mean
 from sectorstats.operators.ratios import percentages_of
 from sectorstats.operators.slicing import Slice, yearly_values
 from sectorstats.sources.tables import InputTables
@@ -19,7 +20,7 @@ class Measure:
     """Yearly values as they are published. Subclass it for anything else."""
 
     # The periods that the measure can use; rows with any other are skipped and reported.
-    valid_period = is_year()
+    valid_period = staticmethod(is_year)
     # Cells that it reads besides the dataset's own.
     further_cells: tuple[Slice, ...] = ()
     # Whether the result for an area and year depends on the cells of that area and year alone.
@@ -34,27 +35,27 @@ class Measure:
 
         The result also has ``copies``, the number of equal rows that each one stands for.
         """
-        return values.selectExpr("*", "1L AS copies")
+        return values.withColumn("copies", F.lit(1).cast("long"))
 
 
 @dataclass(frozen=True)
 class Converted(Measure):
-    """Each value passed through a SQL expression over ``obs_value``."""
+    """Each value passed through a function of its column."""
 
-    expression: str
+    convert: Callable[[Column], Column]
 
     def apply(self, values: DataFrame, tables: InputTables) -> DataFrame:
-        return values.selectExpr("* EXCEPT (obs_value)", f"{self.expression} AS obs_value", "1L AS copies")
+        return super().apply(values.withColumn("obs_value", self.convert(F.col("obs_value"))), tables)
 
 
 class YearlyMean(Measure):
     """The mean of a year's months."""
 
-    valid_period = starts_with_year()
+    valid_period = staticmethod(starts_with_year)
 
     def apply(self, values: DataFrame, tables: InputTables) -> DataFrame:
         key = [column for column in values.columns if column != "obs_value"]
-        return values.groupBy(*key).agg(expr(f"{YEARLY_MEAN} AS obs_value"), expr("1L AS copies"))
+        return super().apply(values.groupBy(*key).agg(yearly_mean().alias("obs_value")), tables)
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ class ShareOfAggregate(Measure):
     members_only = True
 
     def apply(self, values: DataFrame, tables: InputTables) -> DataFrame:
-        aggregate = values.filter(f"geo = {quote(self.aggregate_geo)}")
+        aggregate = values.where(F.col("geo") == self.aggregate_geo)
         return percentages_of(values, aggregate, ["year", "nace_code"])
 
 
@@ -81,5 +82,5 @@ class ShareOfGdp(Measure):
 
 
 AS_PUBLISHED = Measure()
-THOUSANDS_TO_PERSONS = Converted(round_half_even("obs_value * 1000D"))
-THOUSANDS_TO_MILLIONS = Converted(round_half_even("obs_value / 1000D", 2))
+THOUSANDS_TO_PERSONS = Converted(lambda value: round_half_even(value * 1000))
+THOUSANDS_TO_MILLIONS = Converted(lambda value: round_half_even(value / 1000, 2))

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sectorstats.codes import CELL_KEY
-from sectorstats.functions import one_of
 from sectorstats.operators.headers import with_headers, without_headers
 from sectorstats.plans.build import skipped_rows, wide_table
 from sectorstats.plans.dataset import Dataset, cubes_of
@@ -98,6 +98,6 @@ def staged_by_cube(tables: InputTables, datasets: Sequence[Dataset], scratch: st
 
     The big table is then scanned once instead of once per dataset, each of which reads only its cubes.
     """
-    wanted = tables["observations"].filter(f"obs_value IS NOT NULL AND {one_of('cube_code', cubes_of(datasets))}")
+    wanted = tables["observations"].where(F.col("obs_value").isNotNull() & F.col("cube_code").isin(cubes_of(datasets)))
     staged = SavedTable(tables.spark, scratch, partition_by="cube_code").save(wanted.select(*CELL_KEY, "obs_value"))
     return tables.replace(observations=staged)

@@ -25,12 +25,12 @@ _MERGED = "merged_revisions"
 
 def _counts_for(dataset: Dataset, listed: Sequence[tuple[str, str]]) -> Column:
     """Whether a cell can show in a dataset: by its slice, its period, its breakdown codes and its area."""
-    counts = F.expr(dataset.cells.condition) & F.expr(dataset.measure.valid_period)
+    counts = dataset.cells.condition & dataset.measure.valid_period()
     for breakdown in dataset.breakdowns:
         if breakdown.code_list:
-            counts &= F.expr(breakdown.code).isin([code for name, code in listed if name == breakdown.code_list])
+            counts &= breakdown.code.isin([code for name, code in listed if name == breakdown.code_list])
     for cells in dataset.measure.further_cells:
-        counts |= F.expr(cells.condition) & F.expr(is_year())
+        counts |= cells.condition & is_year()
     if dataset.measure.members_only:
         counts &= F.col("is_member") | (F.col("geo") == F.lit(dataset.measure.aggregate_geo))
     return counts
@@ -43,7 +43,7 @@ def revisions_per_dataset(
 
     With an ``output``, only the datasets saved there count, and only the revisions that they haven't merged.
     """
-    listed = distinct_values(tables["code_labels"], "struct(code_list, code)", MAX_LISTED_CODES)
+    listed = distinct_values(tables["code_labels"], F.struct("code_list", "code"), MAX_LISTED_CODES)
     readers = F.array_compact(F.array(*(F.when(_counts_for(dataset, listed), dataset.name) for dataset in datasets)))
     winners = winning_revisions(tables["cell_revisions"].where(F.col("cube_code").isin(cubes_of(datasets))))
     revised = lookup_join(winners, tables["areas"].select("geo", "is_member"), ["geo"], "left", read_once=True)
@@ -73,20 +73,21 @@ def changed_rows(dataset: Dataset, old: DataFrame, new: DataFrame) -> DataFrame:
 
     def side(wide: DataFrame, name: str) -> DataFrame:
         present = sectors_of(wide)
-        values = ", ".join(sector_column(compared, sector) if sector in present else "NULL" for sector in sectors)
-        return wide.selectExpr(
+        values = (sector_column(compared, sector) if sector in present else F.lit(None) for sector in sectors)
+        return wide.select(
             *dataset.key,
-            f"array({values}) AS {name}",
-            f"total_weighted AS {name}_weighted",
-            f"{if_unweighted(wide, 'total_unweighted')} AS {name}_unweighted",
+            F.array(*values).alias(name),
+            F.col("total_weighted").alias(f"{name}_weighted"),
+            if_unweighted(wide, F.col("total_unweighted")).alias(f"{name}_unweighted"),
         )
 
-    both = side(old, "old").join(side(new, "new"), dataset.key, "full").filter("NOT old <=> new")
-    same_per_sector = "zip_with(coalesce(old, array()), coalesce(new, array()), (a, b) -> a <=> b)"
-    return both.selectExpr(
+    before, after = F.col("old"), F.col("new")
+    both = side(old, "old").join(side(new, "new"), dataset.key, "full").where(~before.eqNullSafe(after))
+    is_same = F.zip_with(F.coalesce(before, F.array()), F.coalesce(after, F.array()), lambda a, b: a.eqNullSafe(b))
+    return both.select(
         *dataset.key,
-        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END AS action",
-        f"size(array_remove({same_per_sector}, true)) AS sectors_changed",
+        F.when(before.isNull(), "inserted").when(after.isNull(), "deleted").otherwise("updated").alias("action"),
+        F.size(F.array_remove(is_same, True)).alias("sectors_changed"),
         "old_weighted",
         "new_weighted",
         "old_unweighted",
@@ -110,9 +111,9 @@ def refresh_dataset(dataset: Dataset, tables: InputTables, output: TableFolder)
 
     with scratch_scope(tables.spark):
         old, kept = store.read(dataset.name), None
-        cells, revisions = (tables[name].where(F.expr(dataset.reads)) for name in ("observations", "cell_revisions"))
+        cells, revisions = (tables[name].where(dataset.reads) for name in ("observations", "cell_revisions"))
         if dataset.measure.is_local and dataset.has_fixed_columns:
-            year = F.expr(year_of()).alias("year")
+            year = year_of().alias("year")
             revised = revisions.select("geo", year).distinct()
             cells = matching(cells.select("*", year), revised, ["geo", "year"])
             revised = revised.withColumnRenamed("geo", "country_code")

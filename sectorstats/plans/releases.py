@@ -20,7 +20,7 @@ from sectorstats.plans.full_run import full_run
 from sectorstats.plans.publish import DatasetStore
 from sectorstats.sources import jsonstat
 from sectorstats.sources.ingest import Service, decide_outcomes, recorded_service
-from sectorstats.sources.requests import SLICE_FILTERS
+from sectorstats.sources.requests import slice_filters
 from sectorstats.sources.tables import InputTables
 from sectorstats.storage import TableFolder, materialized, output_folder, scratch_scope
 
@@ -159,7 +159,7 @@ def fetch_release(
     A slice that holds no answer is asked for by its first request. With ``force`` every slice is asked for
     again, by its last request, and every dataset is replaced. A failed slice is reported and stops nothing.
     """
-    slice_id = F.sha2(F.to_json(F.struct("cube_code", "comext", F.expr(SLICE_FILTERS).alias("filters"))), 256)
+    slice_id = F.sha2(F.to_json(F.struct("cube_code", "comext", slice_filters().alias("filters"))), 256)
     request = F.struct("request_id", "cube_code", "comext", "params", "nace_codes")
     chosen = (F.max_by if force else F.min_by)(request, F.struct("requested_at", "request_id"))
     per_slice = tables["cube_requests"].groupBy(slice_id.alias("slice_id")).agg(chosen.alias("request"))

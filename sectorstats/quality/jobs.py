@@ -1,89 +1,397 @@
-"""One job per check. Each reads its tables from ``data_dir``, changes nothing and returns its findings."""
+"""Checks of the landed cells and of the weights. Each reads from ``data_dir``, changes nothing and returns its findings.
 
-from pyspark.sql import DataFrame, SparkSession
+Where a cell is repeated, the checks of sums and outliers take it once, with its greatest value.
+"""
 
-from sectorstats.functions import one_of
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from sectorstats.codes import (
+    BY_SERIES,
+    CELL_KEY,
+    CONSTRUCTION,
+    DIVISIONS,
+    HORIZONTAL_SECTORS,
+    SERIES_KEY,
+    SHARE_TYPES,
+    TOTALS,
+)
+from sectorstats.functions import (
+    count_true,
+    dim_code,
+    is_period,
+    is_year,
+    sum_present,
+    tidy_codes,
+    total_or_absent,
+    year_of,
+)
+from sectorstats.indicators.sector_figures import SECTOR_KEY, persons_by_sector, with_weight
+from sectorstats.operators.areas import members
+from sectorstats.operators.joins import lookup_join, matching
+from sectorstats.operators.slicing import yearly_values
+from sectorstats.operators.totals import under_totals
 from sectorstats.plans.catalog import TURNOVER_CELLS
-from sectorstats.quality import cubes, series, sums, weights
-from sectorstats.quality.edit_impact import edit_impact
-from sectorstats.sources.tables import InputTables
-from sectorstats.weights.matrix import as_matrix
+from sectorstats.sources.tables import read_or_default
+from sectorstats.storage import materialized
+from sectorstats.weights.blend import STANDARD_BLEND, Blend
+from sectorstats.weights.edits import upsert
+from sectorstats.weights.lookup import WEIGHT_KEY, weights_by_code
+from sectorstats.weights.matrix import MATRIX_KEY, as_matrix
+from sectorstats.weights.shares import blended_shares, grid_years, member_sums, with_earlier_years
 
 # Cubes of counts and amounts, whose parts add up to their totals.
-_ADDITIVE_BY_SECTOR = ("lfsa_egan22d", "sbs_sc_con_r2", "DS-900101")
-_ADDITIVE_BY_BREAKDOWN = ("lfsa_egan22d", "lfsa_etgan2", "sbs_sc_con_r2", "sbs_sc_ind_r2")
+_ADDITIVE_BY_SECTOR = ["lfsa_egan22d", "sbs_sc_con_r2", "DS-900101"]
+_ADDITIVE_BY_BREAKDOWN = ["lfsa_egan22d", "lfsa_etgan2", "sbs_sc_con_r2", "sbs_sc_ind_r2"]
+
+# What the rounding of published parts can explain; the last digit keeps float noise off the border.
+_DIVISION_SLACK = 0.200000001
+_MEMBER_SLACK = 0.300000001
+_RELATIVE_SLACK = 0.01
+
+# 2^14 registers: a standard error of 0.8% in 8 kB per cube.
+_SKETCH_BITS = 14
+# Quantiles are off by at most one in this many ranks.
+_QUANTILE_ACCURACY = 1000
+
+
+# Do published totals agree with their parts, and is anything counted twice?
+
+
+def _disagrees(parts_sum: Column, slack: float) -> Column:
+    published = F.col("published")
+    return F.abs(published - parts_sum) > slack + _RELATIVE_SLACK * F.abs(published)
 
 
 def parent_sector_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published construction totals against their divisions: where consolidation would lose or understate them."""
-    cells = InputTables(spark, data_dir)["observations"]
-    return sums.check_construction(cells.filter(one_of("cube_code", _ADDITIVE_BY_SECTOR)))
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    sector, value, n_children = F.col("nace_r2"), F.col("obs_value"), F.col("n_children")
+    columns = {"published": CONSTRUCTION, **{division: division for division in DIVISIONS}}
+    status = (
+        F.when(n_children == 0, "parent_only")
+        .when(n_children < len(DIVISIONS), "incomplete")
+        .when(F.col("published").isNull(), "children_only")
+        .when(_disagrees(F.col("children_sum"), _DIVISION_SLACK), "differs")
+        .otherwise("agrees")
+    )
+    return (
+        cells.where(F.col("cube_code").isin(_ADDITIVE_BY_SECTOR) & value.isNotNull() & sector.isin(*columns.values()))
+        .groupBy("cube_code", "dims", "geo", "time_period")
+        .agg(*(F.max(F.when(sector == code, value)).alias(name) for name, code in columns.items()))
+        .withColumn("children_sum", sum_present(DIVISIONS))
+        .withColumn("n_children", count_true(F.col(division).isNotNull() for division in DIVISIONS))
+        .withColumn("status", status)
+        .drop(*DIVISIONS)
+    )
 
 
 def total_member_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published totals over sex, age or size class that disagree with their members."""
-    cells = InputTables(spark, data_dir)["observations"]
-    return sums.check_totals(cells.filter(one_of("cube_code", _ADDITIVE_BY_BREAKDOWN)))
+    """The published totals over sex, age or size class whose members are all there and add up to something else."""
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    value, most_members = F.col("obs_value"), max(len(total.members) for total in TOTALS.values())
+    parts = [f"member_{number}" for number in range(1, most_members + 1)]
+    side_by_side = (
+        F.max(F.when(F.col("member_no") == number, value)).alias(name)
+        for number, name in enumerate(["published", *parts])
+    )
+    return (
+        under_totals(cells.where(F.col("cube_code").isin(_ADDITIVE_BY_BREAKDOWN) & value.isNotNull()))
+        .groupBy("cube_code", "total_dims", "nace_r2", "geo", "time_period", "dimension", "n_members")
+        .agg(*side_by_side)
+        .where(count_true(F.col(part).isNotNull() for part in parts) == F.col("n_members"))
+        .withColumns({"dims": F.btrim("total_dims", F.lit(";")), "members_sum": sum_present(parts)})
+        .where(_disagrees(F.col("members_sum"), _MEMBER_SLACK))
+        .select(*CELL_KEY, "dimension", "published", "members_sum")
+    )
 
 
 def double_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The turnover figures that add several source rows, and what they would be without double counting."""
-    return sums.audit_double_counting(InputTables(spark, data_dir)["observations"], TURNOVER_CELLS)
+    """The turnover figures that add several source rows, and the dimensions to blame.
+
+    ``clean_value`` is the figure without size classes and repeats. A figure may add any number of
+    cells, so their codes are compared by aggregating per dimension, not by collecting them.
+    """
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    per_cell = (
+        yearly_values(cells, TURNOVER_CELLS)
+        .groupBy("geo", "year", F.col("nace_r2").alias("nace_code"), "dims")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum("obs_value").alias("summed_value"),
+            F.when(total_or_absent("size_emp", TOTALS["size_emp"].code), F.max("obs_value")).alias("clean_value"),
+        )
+    )
+    # Every cell also has a null pair, so the group without a name holds the totals of the figure.
+    pairs = F.array_append(F.array_remove(F.split("dims", ";"), ""), None)
+    per_dimension = (
+        per_cell.withColumn("pair", F.explode(pairs))
+        .groupBy(*SECTOR_KEY, F.substring_index("pair", "=", 1).alias("name"))
+        .agg(
+            F.count("*").alias("n_cells"),
+            (F.min("pair") != F.max("pair")).alias("codes_differ"),
+            *(F.sum(total).alias(total) for total in ("n_rows", "summed_value", "clean_value")),
+        )
+    )
+    totals = ("n_rows", "n_cells", "summed_value", "clean_value")
+    varying = F.filter("dimensions", lambda one: one["codes_differ"] | (one["n_cells"] < F.col("n_cells")))["name"]
+    return (
+        per_dimension.groupBy(*SECTOR_KEY)
+        .agg(
+            F.collect_list(F.struct("name", "n_cells", "codes_differ")).alias("dimensions"),
+            *(F.max(F.when(F.col("name").isNull(), F.col(total))).alias(total) for total in totals),
+        )
+        .where(F.col("n_rows") > 1)
+        .withColumn("varying_dims", F.array_join(F.sort_array(varying), ","))
+        .select(*SECTOR_KEY, "n_rows", "n_cells", "varying_dims", "summed_value", "clean_value")
+    )
+
+
+# What the cubes and their series hold
 
 
 def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes in the cells that the datasets would drop or leave unnamed."""
-    tables = InputTables(spark, data_dir)
-    return cubes.unknown_codes(tables["observations"], tables["geo_labels"], tables["sectors"], tables["code_labels"])
+    """The codes in the cells that the datasets would drop or leave unnamed, with the rows and areas that have them.
+
+    All codes are counted first, in one scan, and only the counts are matched against the lists.
+    """
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    geo_labels = spark.read.parquet(f"{data_dir}/geo_labels.parquet")
+    sectors = spark.read.parquet(f"{data_dir}/sectors.parquet")
+    code_labels = read_or_default(spark, data_dir, "code_labels")
+
+    cube = F.col("cube_code")
+    areas_of_cube = F.concat(F.lit("areas of "), cube)
+    known = (
+        geo_labels.select(areas_of_cube.alias("known_in"), F.col("geo").alias("code"))
+        .union(sectors.select(F.lit("sectors"), "nace_code"))
+        .union(code_labels.select(F.concat(F.lit("list "), "code_list"), "code"))
+    )
+    # Per dimension, the code list that its codes must be in; null where it isn't checked.
+    code_lists = {
+        "sex": F.lit("sex"),
+        "age": F.when(cube == "trng_lfs_08b", "age_training").otherwise("age"),
+        "size_emp": F.lit("size"),
+        "sizeclas": F.lit("innovation_size"),
+        "isced11": F.lit("education"),
+        "c_ctrl": F.lit("control"),
+        "indic_is": F.when(cube == "isoc_r_ci_in_en2", "internet").when(cube == "isoc_r_eb_ain2", "ai"),
+    }
+    fields = [
+        ("geo", F.col("geo"), areas_of_cube),
+        ("nace_r2", F.col("nace_r2"), F.lit("sectors")),
+        ("time_period", F.col("bad_period"), F.lit("periods")),
+        *((name, dim_code(name), F.concat(F.lit("list "), listed)) for name, listed in code_lists.items()),
+    ]
+    checks = [F.struct(F.lit(name).alias("field"), code.alias("code"), to.alias("known_in")) for name, code, to in fields]
+    return (
+        cells.groupBy(*SERIES_KEY, F.when(~is_period(), F.col("time_period")).alias("bad_period"))
+        .count()
+        .select("cube_code", "geo", "count", F.inline(F.array(*checks)))
+        .dropna(subset=["code", "known_in"])
+        .groupBy("cube_code", "field", "code", "known_in")
+        .agg(F.sum("count").alias("n_rows"), F.count_distinct("geo").alias("n_geos"))
+        .join(known, ["known_in", "code"], "left_anti")
+        .select("cube_code", "field", "code", "n_rows", "n_geos")
+    )
 
 
 def approx_cube_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and the spread of values of every landed cube."""
-    return cubes.profile_cubes(InputTables(spark, data_dir)["observations"])
+    """Per cube exact row counts and estimated series, areas and quantiles; only sketches are shuffled."""
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    series, areas = F.xxhash64("dims", "nace_r2", "geo"), F.xxhash64("geo")
+    return (
+        cells.groupBy("cube_code")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count("obs_value").alias("n_values"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(series, _SKETCH_BITS)).alias("approx_series"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(areas, _SKETCH_BITS)).alias("approx_geos"),
+            F.percentile_approx("obs_value", [0.05, 0.5, 0.95], _QUANTILE_ACCURACY).alias("spread"),
+        )
+        .withColumns({name: F.col("spread")[at] for at, name in enumerate(["p05", "p50", "p95"])})
+        .drop("spread")
+    )
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The span, gaps and withheld years of every yearly series."""
-    return series.coverage(InputTables(spark, data_dir)["observations"])
+    """Per yearly series its filled and withheld years, its span and its longest run of unfilled years."""
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    is_filled = F.col("obs_value").isNotNull()
+    gaps = F.transform("filled", lambda year, at: F.coalesce(year - F.get("filled", at - 1) - 1, F.lit(0)))
+    return (
+        cells.where(is_year())
+        .groupBy(*BY_SERIES)
+        .agg(
+            F.sort_array(F.collect_set(F.when(is_filled, year_of()))).alias("filled"),
+            F.collect_set(F.when(~is_filled, year_of())).alias("with_null"),
+        )
+        .select(
+            *SERIES_KEY,
+            F.size("filled").alias("n_filled"),
+            F.size(F.array_except("with_null", "filled")).alias("n_withheld"),
+            F.array_min("filled").alias("first_year"),
+            F.array_max("filled").alias("last_year"),
+            F.array_max(gaps).alias("longest_gap"),
+        )
+    )
+
+
+def series_outliers(spark: SparkSession, data_dir: str, factor: float = 5.000001, min_cells: int = 4) -> DataFrame:
+    """The positive cells that are more than ``factor`` times off the median of their series, such as slips of unit.
+
+    Only a series whose extremes lie that far apart can have such a cell, so a cheap first pass spares nearly
+    all series the exact median.
+    """
+    value, median = F.col("obs_value"), F.col("series_median")
+    positive = spark.read.parquet(f"{data_dir}/observations.parquet").where(value > 0)
+    extremes = positive.groupBy(*BY_SERIES).agg(F.min(value).alias("least"), F.max(value).alias("greatest"))
+    suspects = materialized(extremes.where(F.col("greatest") > factor * F.col("least")))
+    series = Window.partitionBy(*BY_SERIES)
+    return (
+        matching(positive, suspects, BY_SERIES)
+        .groupBy(*CELL_KEY)
+        .agg(F.max(value).alias("obs_value"))
+        .withColumns({"series_median": F.median(value).over(series), "n_cells": F.count("*").over(series)})
+        .where((F.col("n_cells") >= min_cells) & ((value > factor * median) | (value * factor < median)))
+        .drop("n_cells")
+    )
 
 
-def series_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that are far off their own series, such as slips of unit."""
-    return series.outliers(InputTables(spark, data_dir)["observations"])
+# The stored matrix, the shares behind it and the extrapolation
 
 
 def weight_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is wrong with the ranges, keys, names and code lists of the hand-edited matrix."""
-    tables = InputTables(spark, data_dir)
-    return weights.audit_matrix(as_matrix(tables["weight_store"]), tables["areas"])
+    """What is wrong with the hand-edited matrix: a row per finding, with a ``suggestion`` where one is known."""
+    matrix = as_matrix(spark.read.parquet(f"{data_dir}/weight_store.parquet"))
+    areas = read_or_default(spark, data_dir, "areas")
 
+    weight, area_name, tidy = F.col("weight"), F.col("area_name"), F.col("tidy")
+    findings = F.array(
+        F.when(weight.isNull(), "null_weight"),
+        F.when(~weight.between(0, 1), "out_of_range"),
+        F.when(~F.col("horizontal_code").isin(*HORIZONTAL_SECTORS).eqNullSafe(True), "unknown_sector"),
+        F.when(area_name.isNull(), "unknown_country"),
+        F.when(area_name.isNotNull() & ~area_name.eqNullSafe(F.col("country_name")), "name_mismatch"),
+        F.when(F.col("row_no") > F.col("first_row_no"), "shadowed"),
+        F.when(F.col("primary_codes") != tidy, "untidy_codes"),
+    )
+    suggestion = F.when(F.col("finding") == "name_mismatch", area_name).when(F.col("finding") == "untidy_codes", tidy)
+    repeated_keys = (
+        matrix.groupBy(*MATRIX_KEY)
+        .agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("n_rows"))
+        .where(F.col("n_rows") > 1)
+    )
+    ranked = lookup_join(matrix, repeated_keys, MATRIX_KEY, "left")
+    return (
+        lookup_join(ranked, members(areas, "country_code"), ["country_code"], "left", read_once=True)
+        .withColumn("tidy", tidy_codes("primary_codes"))
+        .withColumn("finding", F.explode(findings))
+        .dropna(subset="finding")
+        .select("row_no", "finding", "weight_type", suggestion.alias("suggestion"))
+    )
 
-def weight_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the stored matrix, which takes priority, has fallen behind the shares."""
-    tables = InputTables(spark, data_dir)
-    return weights.drift(as_matrix(tables["weight_store"]), tables["weight_shares"], tables["areas"])
 
+def weight_drift(
+    spark: SparkSession, data_dir: str, tolerance: float = 0.010000001, blend: Blend = STANDARD_BLEND
+) -> DataFrame:
+    """Where the stored matrix, which takes priority, has fallen behind the shares. The extrapolated year is left out."""
+    matrix = as_matrix(spark.read.parquet(f"{data_dir}/weight_store.parquet"))
+    shares = spark.read.parquet(f"{data_dir}/weight_shares.parquet")
+    areas = read_or_default(spark, data_dir, "areas")
 
-def weight_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much horizontal employment the wide tables weight as zero, and why."""
-    tables = InputTables(spark, data_dir)
-    return weights.employment_coverage(tables["observations"], tables["weight_shares"], tables["areas"])
+    weight, stored_weight, source_weight = F.coalesce("weight", F.lit(0.0)), F.col("stored_weight"), F.col("source_weight")
+    stored = (
+        weights_by_code(matrix.where(F.col("weight_type").isin(*SHARE_TYPES)))
+        .join(members(areas), "geo", "left_semi")
+        .select(*WEIGHT_KEY, weight.alias("stored_weight"))
+    )
+    source = member_sums(shares, areas).select(*WEIGHT_KEY, weight.alias("source_weight"))
+    status = (
+        F.when(stored_weight.isNull(), "source_only")
+        .when(source_weight.isNull(), "stored_only")
+        .when(F.abs(stored_weight - source_weight) > tolerance, "differs")
+    )
+    is_history = F.col("year") != blend.target_year
+    return (
+        stored.where(is_history)
+        .join(source.where(is_history), list(WEIGHT_KEY), "full")
+        .withColumnRenamed("geo", "country_code")
+        .select(*MATRIX_KEY, status.alias("status"), stored_weight, source_weight)
+        .dropna(subset="status")
+    )
+
+
+def weight_coverage(spark: SparkSession, data_dir: str, blend: Blend = STANDARD_BLEND) -> DataFrame:
+    """The employment of each horizontal sector and year, by the ``reason`` why it has a weight or weighs zero."""
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    shares = spark.read.parquet(f"{data_dir}/weight_shares.parquet")
+    areas = read_or_default(spark, data_dir, "areas")
+
+    year, weight = F.col("year"), F.col("weight")
+    reason = (
+        F.when(F.col("area_name").isNull(), "not_member")
+        .when(year == blend.target_year, F.when(weight.isNull(), "no_history").otherwise("extrapolated"))
+        .when(~year.isin(grid_years(shares, blend)), "year_uncovered")
+        .when(weight.isNull(), "no_shares")
+        .when(weight <= 0, "not_positive")
+        .otherwise("weighted")
+    )
+    return (
+        persons_by_sector(cells)
+        .where(F.col("nace_code").isin(*HORIZONTAL_SECTORS))
+        .join(blended_shares(shares, ["persons_employed"], blend).toDF(*SECTOR_KEY, "weight"), list(SECTOR_KEY), "left")
+        .join(members(areas), "geo", "left")
+        .groupBy("year", "nace_code", reason.alias("reason"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_geos"), F.sum("persons").alias("persons"))
+    )
 
 
 def weight_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted employment before and after the pending edits, which are not applied."""
-    tables = InputTables(spark, data_dir)
-    matrix = as_matrix(tables["weight_store"])
-    return edit_impact(tables["observations"], matrix, tables["weight_edits"], tables["areas"])
+    """Weighted employment before and after the pending edits, which are not applied.
+
+    Areas are matched by code, and no year is extrapolated.
+    """
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    matrix = as_matrix(spark.read.parquet(f"{data_dir}/weight_store.parquet"))
+    edits = spark.read.parquet(f"{data_dir}/weight_edits.parquet")
+    edited = upsert(matrix, edits, read_or_default(spark, data_dir, "areas"))
+
+    figures = with_weight(persons_by_sector(cells), weights_by_code(matrix), "persons_employed", "before")
+    figures = with_weight(figures, weights_by_code(edited), "persons_employed", "after")
+    return figures.groupBy("geo", "year").agg(
+        F.sum(F.col("persons") * F.col("before")).alias("total_before"),
+        F.sum(F.col("persons") * F.col("after")).alias("total_after"),
+        F.count_if(F.col("before") != F.col("after")).cast("int").alias("sectors_changed"),
+    )
 
 
-def extrapolation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the 70/20/10 blend predicts known weights, beside carrying the last one forward."""
-    tables = InputTables(spark, data_dir)
-    return weights.backtest(tables["weight_shares"], tables["areas"])
+def extrapolation_backtest(spark: SparkSession, data_dir: str, blend: Blend = STANDARD_BLEND) -> DataFrame:
+    """The mean absolute error of the blend, and of carrying the last weight forward, on years with known weights."""
+    shares = spark.read.parquet(f"{data_dir}/weight_shares.parquet")
+    weight, earlier = F.col("weight"), [F.col(f"weight_{lag}") for lag in blend.lags]
+    carried = F.coalesce(*(F.when(known > 0, known) for known in earlier))
+    return (
+        with_earlier_years(shares, read_or_default(spark, data_dir, "areas"), blend.lags)
+        .where((weight > 0) & carried.isNotNull())
+        .groupBy("weight_type", "horizontal_code", "year")
+        .agg(
+            F.count("*").alias("n_cases"),
+            F.avg(F.abs(blend.mean(earlier) - weight)).alias("blend_mae"),
+            F.avg(F.abs(carried - weight)).alias("carry_mae"),
+        )
+    )
 
 
 def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical range of each sector's weight across areas, as a yardstick for edits."""
-    tables = InputTables(spark, data_dir)
-    return weights.typical_ranges(tables["weight_shares"], tables["areas"])
+    """The typical range of each sector's positive weights across the members, as a yardstick for edits."""
+    shares = spark.read.parquet(f"{data_dir}/weight_shares.parquet")
+    deciles = F.percentile_approx("weight", [0.1, 0.5, 0.9], _QUANTILE_ACCURACY)
+    return (
+        member_sums(shares, read_or_default(spark, data_dir, "areas"))
+        .where(F.col("weight") > 0)
+        .groupBy("weight_type", "year", "horizontal_code")
+        .agg(F.count("*").alias("n_geos"), deciles.alias("spread"))
+        .withColumns({name: F.col("spread")[at] for at, name in enumerate(["p10", "p50", "p90"])})
+        .drop("spread")
+    )

@@ -13,6 +13,8 @@ _AT_START = {
     "spark.ui.enabled": "false",
     # Datasets of one shape share their generated code; the default cache is too small for a full run.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line behind every column expression costs several calls to the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 SETTINGS = {

@@ -4,9 +4,9 @@ from dataclasses import dataclass
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sectorstats.functions import quote
 from sectorstats.sources import client as client_module
 from sectorstats.sources.client import ANSWER, Client
 from sectorstats.sources.requests import query_string
@@ -30,11 +30,11 @@ class LiveService:
     client: Client = Client()
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        base = f"if(comext, {quote(self.comext_url.rstrip('/'))}, {quote(self.standard_url.rstrip('/'))})"
-        url = f"concat({base}, '/', url_encode(cube_code), '?', {query_string(escaped=True)})"
+        base = F.when(F.col("comext"), self.comext_url.rstrip("/")).otherwise(self.standard_url.rstrip("/"))
+        url = F.concat(base, F.lit("/"), F.url_encode("cube_code"), F.lit("?"), query_string(escaped=True))
         answers = (
-            requests.selectExpr("request_id", "cube_code", f"{url} AS url")
+            requests.select("request_id", "cube_code", url.alias("url"))
             .repartition(self.connections, "request_id")
             .mapInArrow(self.client.ask_all, from_arrow_schema(ANSWER, prefer_timestamp_ntz=True))
         )
-        return materialized(answers.selectExpr("xxhash64(request_id, attempt, received_at) AS response_id", "*"))
+        return materialized(answers.select(F.xxhash64("request_id", "attempt", "received_at").alias("response_id"), "*"))

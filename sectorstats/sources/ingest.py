@@ -7,10 +7,10 @@ no other is, and none a third time.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
 from sectorstats.session import run_together
-from sectorstats.sources.requests import ENDPOINT, query_string
+from sectorstats.sources.requests import endpoint, query_string
 from sectorstats.storage import SavedTable, TableFolder
 
 # An answer means "queued" if it has one of these statuses and this word, in any letter case.
@@ -33,18 +33,20 @@ def decide_outcomes(requests: DataFrame, answers: DataFrame) -> DataFrame:
 
     Of several answers to one attempt, that with the lowest id counts.
     """
-    queued = f"http_status IN {QUEUED_STATUSES} AND contains(upper(body), '{QUEUED_WORD}')"
+    queued = F.col("http_status").isin(*QUEUED_STATUSES) & F.upper("body").contains(QUEUED_WORD)
+    attempt, answer, was_queued = F.col("attempt"), F.col("answer"), F.col("first.queued")
     attempts = (
-        answers.selectExpr("request_id", "attempt", f"struct(response_id, http_status, {queued} AS queued) AS answer")
+        answers.withColumn("answer", F.struct("response_id", "http_status", queued.alias("queued")))
         .groupBy("request_id")
-        .agg(expr("min(if(attempt = 1, answer, NULL)) AS first"), expr("min(if(attempt = 2, answer, NULL)) AS retry"))
+        .agg(F.min(F.when(attempt == 1, answer)).alias("first"), F.min(F.when(attempt == 2, answer)).alias("retry"))
     )
-    outcome = "CASE WHEN answer IS NULL THEN 'pending' WHEN answer.http_status = 200 THEN 'landed' ELSE 'failed' END"
+    outcome = F.when(answer.isNull(), "pending").when(answer["http_status"] == 200, "landed").otherwise("failed")
     return (
-        requests.selectExpr("request_id", "cube_code", f"{ENDPOINT} AS endpoint", f"{query_string()} AS query")
+        requests.select("request_id", "cube_code", endpoint().alias("endpoint"), query_string().alias("query"))
         .join(attempts, "request_id", "left")
-        .selectExpr(*_REQUEST, "if(first.queued, 2, 1) AS attempt", "if(first.queued, retry, first) AS answer")
-        .selectExpr(*_REQUEST, "attempt", "answer.response_id", "answer.http_status", f"{outcome} AS outcome")
+        .withColumn("attempt", F.when(was_queued, 2).otherwise(1))
+        .withColumn("answer", F.when(was_queued, F.col("retry")).otherwise(F.col("first")))
+        .select(*_REQUEST, "attempt", "answer.response_id", "answer.http_status", outcome.alias("outcome"))
     )
 
 
@@ -65,12 +67,12 @@ def ingest(requests: DataFrame, service: Service, output: TableFolder) -> DataFr
 
     answers = service(still_open)
     outcomes = output.table("last_outcomes").save(decide_outcomes(still_open, answers))
-    bodies = answers.filter("http_status = 200").select("response_id", "received_at", "body")
-    arrivals = outcomes.filter("outcome = 'landed'").join(bodies.dropDuplicates(["response_id"]), "response_id")
+    bodies = answers.where(F.col("http_status") == 200).select("response_id", "received_at", "body")
+    arrivals = outcomes.where(F.col("outcome") == "landed").join(bodies.dropDuplicates(["response_id"]), "response_id")
     run_together(
         requests.sparkSession,
         lambda: landed.append(arrivals),
-        lambda: output.table("failed_requests").save(outcomes.filter("outcome = 'failed'")),
+        lambda: output.table("failed_requests").save(outcomes.where(F.col("outcome") == "failed")),
     )
     if earlier is None:
         return outcomes

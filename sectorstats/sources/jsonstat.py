@@ -5,8 +5,8 @@ and stores a value for some of these numbers. Only the stored numbers are decode
 follows the size of the document and not that of the dense cube.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sectorstats.codes import BY_CELL, CELL_KEY
 from sectorstats.session import spread
@@ -19,54 +19,31 @@ _DOCUMENT = (
     "dimension: MAP<STRING, STRUCT<category: STRUCT<index: VARIANT, label: MAP<STRING, VARIANT>>>>>"
 )
 
-# Spark stops parsing after the first JSON value and ignores the rest. Putting the body in a list
-# before its own checksum shows whether it was exactly one value.
-_ENCLOSED = "if(http_status = 200, try_parse_json(concat('[', body, ',', string(xxhash64(body)), ']')), NULL)"
-_PARSED = f"""if(
-    try_variant_get(enclosed, '$[1]', 'BIGINT') = xxhash64(body),
-    try_variant_get(enclosed, '$[0]', '{_DOCUMENT}'),
-    NULL)"""
-
-# Per dimension its codes in order, null for a dimension without a usable index.
-_CODES = """transform(
-    transform(document.id, name -> try_element_at(document.dimension, name).category.index),
-    index -> coalesce(
-        try_cast(index AS ARRAY<STRING>),
-        sort_array(transform(
-            map_entries(try_cast(index AS MAP<STRING, DOUBLE>)),
-            entry -> named_struct('position', entry.value, 'code', entry.key))).code))"""
-
-# The entries of ``value`` whose key is the plain number of a combination and that hold a number.
-# Values are cast from their JSON text, as a direct cast would let "7" and true pass for numbers.
-_CELLS = r"""filter(
-    transform(map_entries(document.value), entry -> named_struct(
-        'cell_index', if(entry.key RLIKE '^(0|[1-9][0-9]*)\\z', try_cast(entry.key AS BIGINT), NULL),
-        'obs_value', if(is_variant_null(entry.value), NULL, try_cast(to_json(entry.value) AS DOUBLE)))),
-    cell -> cell.cell_index < n_combinations AND cell.obs_value IS NOT NULL)"""
-
-_LABELS = """transform_values(
-    map_filter(
-        try_element_at(document.dimension, 'geo').category.label,
-        (geo, label) -> schema_of_variant(label) = 'STRING'),
-    (geo, label) -> string(label))"""
-
-# Spark's parser also refuses JSON for its size, but never below this many bytes. Counting has no such limit.
+# Spark's parser also refuses JSON for its size, but never below this many bytes.
 _ALWAYS_PARSED_BYTES = 8 * 2**20
-_IS_LARGE_OBJECT = rf"""octet_length(body) > {_ALWAYS_PARSED_BYTES} AND body RLIKE '^\\s*[{{]'
-    AND json_array_length(concat('[', body, ',0]')) = 2"""
 
-_FAULT = f"""CASE
-    WHEN NOT http_status <=> 200 THEN 'http_error'
-    WHEN enclosed IS NULL AND {_IS_LARGE_OBJECT} THEN 'too_large'
-    WHEN document IS NULL THEN 'not_json'
-    WHEN document.id IS NULL THEN 'bad_id'
-    WHEN document.value IS NULL THEN 'bad_value'
-    WHEN exists(codes, dimension -> dimension IS NULL) THEN 'bad_dimension' END"""
 
+def _codes_in_order(index: Column) -> Column:
+    """The codes of a dimension's index; null if it is neither a list nor an object."""
+    entries = F.map_entries(index.try_cast("map<string, double>"))
+    by_position = F.sort_array(F.transform(entries, lambda entry: F.struct(entry["value"], entry["key"].alias("key"))))
+    return F.coalesce(index.try_cast("array<string>"), by_position["key"])
 
-def _combinations(codes: str) -> str:
+
+def _combinations(codes: Column) -> Column:
     """The product of the dimensions' sizes; one too large for a bigint stays at the largest."""
-    return f"aggregate({codes}, 1L, (n, dimension) -> coalesce(try_multiply(n, size(dimension)), {2**63 - 1}L))"
+    one, largest = F.lit(1).cast("long"), F.lit(2**63 - 1)
+    return F.aggregate(codes, one, lambda n, dimension: F.coalesce(F.try_multiply(n, F.size(dimension)), largest))
+
+
+def _as_cell(entry: Column) -> Column:
+    """An entry of ``value``, with null for a key that is no plain number and for a value that is no number.
+
+    Values are cast from their JSON text, as a direct cast would let "7" and true pass for numbers.
+    """
+    number = entry["key"].try_cast("long")
+    value = F.when(~F.is_variant_null(entry["value"]), F.to_json(entry["value"]).try_cast("double"))
+    return F.struct(F.when(number.cast("string") == entry["key"], number).alias("cell_index"), value.alias("obs_value"))
 
 
 def parse_documents(responses: DataFrame) -> DataFrame:
@@ -81,51 +58,75 @@ def parse_answers(answers: DataFrame) -> DataFrame:
     exceeds the size of a Spark variant has the fault ``too_large``, and has to be fetched in smaller slices.
     """
     answers.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    body, document, codes, is_usable = F.col("body"), F.col("document"), F.col("codes"), F.col("fault").isNull()
+    has_landed, dimensions = F.col("http_status").eqNullSafe(200), document["dimension"]
+
+    # Spark stops parsing after the first JSON value and ignores the rest. Putting the body in a list
+    # before its own checksum shows whether it was exactly one value.
+    enclosed = F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]"))
+    is_one_value = F.try_variant_get("parsed", "$[1]", "long") == F.xxhash64(body)
+    typed = F.when(is_one_value, F.try_variant_get("parsed", "$[0]", _DOCUMENT))
+    # Counting a list's entries has no limit on their size.
+    is_large_object = (F.octet_length(body) > _ALWAYS_PARSED_BYTES) & body.rlike(r"^\s*[{]")
+    fault = (
+        F.when(~has_landed, "http_error")
+        .when(document.isNull() & is_large_object & (F.json_array_length(enclosed) == 2), "too_large")
+        .when(document.isNull(), "not_json")
+        .when(document["id"].isNull(), "bad_id")
+        .when(document["value"].isNull(), "bad_value")
+        .when(F.exists(codes, lambda dimension: dimension.isNull()), "bad_dimension")
+    )
+
+    indexes = F.transform(document["id"], lambda name: F.try_element_at(dimensions, name)["category"]["index"])
+    cells = F.filter(
+        F.transform(F.map_entries(document["value"]), _as_cell),
+        lambda cell: cell["cell_index"].between(0, F.col("n_combinations") - 1) & cell["obs_value"].isNotNull(),
+    )
+    geo_labels = F.try_element_at(dimensions, F.lit("geo"))["category"]["label"]
+    texts = F.map_filter(geo_labels, lambda geo, label: F.schema_of_variant(label) == "STRING")
+    labels = F.transform_values(texts, lambda geo, label: label.cast("string"))
     return (
         spread(answers.select(*_ANSWER, "http_status", "body"), "response_id")
-        .selectExpr("*", f"{_ENCLOSED} AS enclosed")
-        # Exploding a list of one keeps Spark from copying the parse into every filter that follows.
-        .selectExpr("*", f"explode(array({_PARSED})) AS document")
-        .selectExpr("*", f"{_CODES} AS codes")
-        .selectExpr("*", f"inline(array(struct({_FAULT} AS fault, {_combinations('codes')} AS n_combinations)))")
-        .selectExpr(
+        .withColumn("parsed", F.when(has_landed, F.try_parse_json(enclosed)))
+        # A generator of one row keeps Spark from copying its work into every filter that follows.
+        .withColumn("document", F.explode(F.array(typed)))
+        .withColumn("codes", F.transform(indexes, _codes_in_order))
+        .select("*", F.stack(F.lit(1), fault, _combinations(codes)).alias("fault", "n_combinations"))
+        .select(
             *_ANSWER,
             "http_status",
             "fault",
-            "if(fault IS NULL, NULL, body) AS body",
-            "if(fault IS NULL, document.id, NULL) AS names",
-            "if(fault IS NULL, codes, NULL) AS codes",
-            "if(fault IS NULL, n_combinations, NULL) AS dense_cells",
-            f"if(fault IS NULL, {_CELLS}, NULL) AS cells",
-            f"if(fault IS NULL AND array_contains(document.id, 'geo'), {_LABELS}, NULL) AS labels",
+            F.when(~is_usable, body).alias("body"),
+            F.when(is_usable, document["id"]).alias("names"),
+            F.when(is_usable, codes).alias("codes"),
+            F.when(is_usable, F.col("n_combinations")).alias("dense_cells"),
+            F.when(is_usable, cells).alias("cells"),
+            F.when(is_usable & F.array_contains(document["id"], "geo"), labels).alias("labels"),
         )
     )
 
 
 def verdicts(documents: DataFrame) -> DataFrame:
     """Per answer whether it is ok, empty or why it is unusable, and the size of its cube."""
-    return documents.selectExpr(
+    return documents.select(
         "response_id",
         "cube_code",
-        "coalesce(fault, if(array_size(cells) = 0, 'empty', 'ok')) AS verdict",
-        "array_size(names) AS n_dimensions",
+        F.coalesce("fault", F.when(F.array_size("cells") == 0, "empty").otherwise("ok")).alias("verdict"),
+        F.array_size("names").alias("n_dimensions"),
         "dense_cells",
-        "bigint(array_size(cells)) AS filled_cells",
+        F.array_size("cells").cast("long").alias("filled_cells"),
     )
 
 
 def unusable_answers(documents: DataFrame) -> DataFrame:
     """The failed and malformed answers with their verdict and body, for the quarantine."""
-    return documents.filter("fault IS NOT NULL").selectExpr(*_ANSWER, "http_status", "fault AS verdict", "body")
+    fault = F.col("fault")
+    return documents.where(fault.isNotNull()).select(*_ANSWER, "http_status", fault.alias("verdict"), "body")
 
 
 def area_labels(documents: DataFrame) -> DataFrame:
     """The name that each document gives to each of its areas."""
-    return documents.selectExpr(*_ANSWER, "inline(map_entries(labels)) AS (geo, geo_label)")
-
-
-def _first_axis(condition: str) -> str:
-    return f"get(filter(axes, axis -> {condition}), 0)"
+    return documents.select(*_ANSWER, F.explode("labels").alias("geo", "geo_label"))
 
 
 def _with_axes(documents: DataFrame) -> DataFrame:
@@ -134,50 +135,69 @@ def _with_axes(documents: DataFrame) -> DataFrame:
     An axis is a dimension's codes and its stride, the distance between the numbers of two neighbours
     on it. The codes of the other axes are already ``name=code`` pairs.
     """
-    stride = _combinations("slice(codes, place + 2, size(codes))")
-    axes = f"transform(names, (name, place) -> struct(name AS name, {stride} AS stride, codes[place] AS codes))"
-    sector_axis, geo_axis = _first_axis("axis.name = 'nace_r2'"), _first_axis("axis.name = 'geo'")
+    codes = F.col("codes")
+
+    def as_axis(name: Column, place: Column) -> Column:
+        stride = _combinations(F.slice(codes, place + 2, F.size(codes)))
+        return F.struct(name.alias("name"), stride.alias("stride"), codes[place].alias("codes"))
+
+    def is_other(axis: Column) -> Column:
+        return ~axis["name"].isin("nace_r2", "geo") & ~axis["name"].eqNullSafe(F.col("time_axis.name"))
+
+    def with_pairs(axis: Column) -> Column:
+        pairs = F.transform(axis["codes"], lambda code: F.concat(axis["name"], F.lit("="), code))
+        return F.struct(axis["stride"].alias("stride"), pairs.alias("codes"))
+
+    def first_axis(names: Column | str, wanted: str | bool) -> Column:
+        return F.get("axes", F.array_position(names, wanted).cast("int") - 1)
+
     # "worktime" is a breakdown, so a name that merely contains "time" is the last resort.
-    time_axes = (_first_axis(f"lower(axis.name) {test}") for test in ("= 'time'", "= 'time_period'", "LIKE '%time%'"))
-    time_axis = f"coalesce({', '.join(time_axes)})"
-    other_axes = """transform(
-        sort_array(filter(axes, axis -> axis.name NOT IN ('nace_r2', 'geo') AND NOT axis.name <=> time_axis.name)),
-        axis -> struct(axis.stride, transform(axis.codes, code -> concat(axis.name, '=', code)) AS codes))"""
+    lowered = F.transform("names", lambda name: F.lower(name))
+    has_time = F.transform(lowered, lambda name: name.contains("time"))
+    time_axis = F.coalesce(first_axis(lowered, "time"), first_axis(lowered, "time_period"), first_axis(has_time, True))
+    own_axes = {"sector_axis": first_axis("names", "nace_r2"), "geo_axis": first_axis("names", "geo")}
     return (
-        documents.selectExpr("*", f"{axes} AS axes")
-        .selectExpr("*", f"{sector_axis} AS sector_axis", f"{geo_axis} AS geo_axis", f"{time_axis} AS time_axis")
-        .selectExpr("*", f"{other_axes} AS other_axes")
+        documents.withColumn("axes", F.transform("names", as_axis))
+        .withColumns(own_axes | {"time_axis": time_axis})
+        .withColumn("other_axes", F.transform(F.sort_array(F.filter("axes", is_other)), with_pairs))
     )
 
 
-def _code_on(axis: str) -> str:
-    return f"{axis}.codes[int(cell.cell_index DIV {axis}.stride % array_size({axis}.codes))]"
-
-
 def decode_cells(documents: DataFrame) -> DataFrame:
     """One row per stored value, with the columns of a cell and the answer that it came from."""
-    # Cells are completed before they become rows, so that no row carries a copy of the code lists.
-    cells = f"""transform(cells, cell -> named_struct(
-        'cell_index', cell.cell_index,
-        'dims', array_join(transform(other_axes, axis -> {_code_on("axis")}), ';'),
-        'nace_r2', {_code_on("sector_axis")},
-        'geo', {_code_on("geo_axis")},
-        'time_period', {_code_on("time_axis")},
-        'obs_value', cell.obs_value))"""
+
+    def completed(cell: Column) -> Column:
+        def code_on(axis: Column) -> Column:
+            place = F.call_function("div", cell["cell_index"], axis["stride"]) % F.array_size(axis["codes"])
+            return axis["codes"][place.cast("int")]
+
+        return F.struct(
+            cell["cell_index"].alias("cell_index"),
+            F.array_join(F.transform("other_axes", code_on), ";").alias("dims"),
+            code_on(F.col("sector_axis")).alias("nace_r2"),
+            code_on(F.col("geo_axis")).alias("geo"),
+            code_on(F.col("time_axis")).alias("time_period"),
+            cell["obs_value"].alias("obs_value"),
+        )
+
+    # A generator of one row keeps Spark from moving the axes' work into the function that runs per cell.
+    axes = ["sector_axis", "geo_axis", "time_axis", "other_axes"]
+    with_axes = _with_axes(documents.where(F.col("fault").isNull()))
     return (
-        _with_axes(documents.filter("fault IS NULL"))
-        .selectExpr(*_ANSWER, f"inline({cells})")
+        with_axes.select(*_ANSWER, "cells", F.stack(F.lit(1), *axes).alias(*axes))
+        # Cells are completed before they become rows, so that no row carries a copy of the code lists.
+        .select(*_ANSWER, F.inline(F.transform("cells", completed)).alias("cell_index", *CELL_KEY[1:], "obs_value"))
         .select("response_id", "cell_index", *CELL_KEY, "obs_value", "received_at")
     )
 
 
 def newest_cells(decoded: DataFrame) -> DataFrame:
     """Each cell once, from the answer that was received last; slices overlap and get revised."""
-    newest = expr("max(struct(received_at, response_id, cell_index, obs_value)) AS newest")
+    newest = F.max(F.struct("received_at", "response_id", "cell_index", "obs_value")).alias("newest")
     return decoded.groupBy(*BY_CELL).agg(newest).select(*CELL_KEY, "newest.obs_value")
 
 
 def newest_labels(labels: DataFrame) -> DataFrame:
     """Each cube's name for each area, from the answer that was received last."""
-    newest = expr("max_by(geo_label, struct(received_at, response_id)) AS geo_label")
+    newest = F.max_by("geo_label", F.struct("received_at", "response_id")).alias("geo_label")
     return labels.groupBy("geo", "cube_code").agg(newest).select("cube_code", "geo", "geo_label")

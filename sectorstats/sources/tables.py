@@ -54,6 +54,14 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
         raise ValueError(f"{what}: missing column {', '.join(missing)}")
 
 
+def read_or_default(spark: SparkSession, folder: str | None, name: str) -> DataFrame:
+    """The table ``areas`` or ``code_labels`` of an input folder, or the built-in list if the folder has none."""
+    if folder is not None and Folder(spark, folder).has(f"{name}.parquet"):
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    log.warning("no table %s among the inputs; using the built-in list", name)
+    return spark.createDataFrame(DEFAULT_ROWS[name], SCHEMAS[name])
+
+
 class InputTables:
     """The tables of an input folder by name, as in ``tables["observations"]``.
 
@@ -91,9 +99,8 @@ class InputTables:
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def _open(self, name: str) -> DataFrame:
-        if name in DEFAULT_ROWS and name not in self:
-            log.warning("no table %s among the inputs; using the built-in list", name)
-            return self.spark.createDataFrame(DEFAULT_ROWS[name], SCHEMAS[name])
+        if name in DEFAULT_ROWS:
+            return read_or_default(self.spark, self.folder, name)
         if self.folder is None:
             raise KeyError(f"table {name} was not given")
         reader = self.spark.read if name in _HAND_MADE else self.spark.read.schema(SCHEMAS[name])

@@ -78,7 +78,7 @@ class SavedTable:
         if partitions is None:
             return self._read(manifest)
         folders = _folders_of(partitions, manifest["folders"])
-        return self._read(manifest | {"folders": folders}) if folders else self._read(manifest).filter("false")
+        return self._read(manifest | {"folders": folders}) if folders else self._read(manifest).limit(0)
 
     def save(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Replace the whole table. Sorted rows stay in order across the files, taken by name."""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorstats.codes import BY_CELL, CELL_KEY, DETAILED_SECTORS
+from sectorstats.functions import is_year, year_of
 from sectorstats.indicators.sector_figures import ALL_EMPLOYED, with_weight
 from sectorstats.operators.joins import matching
 from sectorstats.operators.ordering import number_rows
@@ -102,8 +103,8 @@ def stream_weighted_employment(
     by_sector = (
         tables.stream("observations")
         .unionByName(tables.stream("cell_revisions", files_per_batch), allowMissingColumns=True)
-        .where(F.expr(ALL_EMPLOYED.condition) & F.col("time_period").rlike(r"^[0-9]{4}\z"))
-        .withColumn("year", F.col("time_period").try_cast("int"))
+        .where(ALL_EMPLOYED.condition & is_year())
+        .withColumn("year", year_of())
         .groupBy(*key)
         .agg(F.array(*map(persons_in, DETAILED_SECTORS)).alias("sectors"))
     )

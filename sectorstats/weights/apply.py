@@ -96,7 +96,7 @@ def weigh_cells(cells: DataFrame, shares: DataFrame, areas: DataFrame) -> DataFr
     """Weight all yearly cells, each by the type that fits what it measures, else by the zero type."""
     pairs = F.concat(F.lit(";"), "dims", F.lit(";"))
     fitting = (F.when(pairs.contains(f";{pair};"), kind) for kind, listed in _PAIRS_OF_TYPE.items() for pair in listed)
-    yearly = cells.where(F.expr(is_year())).select(
+    yearly = cells.where(is_year()).select(
         *SERIES_KEY,
         "obs_value",
         F.col("nace_r2").alias("nace_code"),
@@ -116,18 +116,19 @@ def weigh_pivot(pivot: DataFrame, sectors: Collection[str], weights: DataFrame |
     """
     looked_up = [] if weights is None else [sector for sector in sectors if sector in HORIZONTAL_SECTORS]
     if looked_up:
-        columns = (
-            F.expr(f"max(if(horizontal_code = '{sector}', weight, NULL)) AS weight_{sector}") for sector in looked_up
-        )
+        code, weight = F.col("horizontal_code"), F.col("weight")
+        columns = (F.max(F.when(code == sector, weight)).alias(f"weight_{sector}") for sector in looked_up)
         per_area_year = _of_type(weights, weight_type).groupBy(F.col("geo").alias("country_code"), "year").agg(*columns)
         pivot = pivot.join(per_area_year, ["country_code", "year"], "left")
 
-    def weighted(sector: str) -> str:
-        value = sector_column(UNWEIGHTED, sector)
+    def weighted(sector: str) -> Column:
+        value = F.col(sector_column(UNWEIGHTED, sector))
         if sector in FULL_WEIGHT_SECTORS:
             return value
+        if sector not in looked_up:
+            return F.when(value.isNotNull(), 0.0)
         # An infinite share times a zero weight is 0 here, not NaN.
-        product = f"WHEN weight_{sector} != 0 THEN {value} * weight_{sector}" if sector in looked_up else ""
-        return f"CASE {product} WHEN {value} IS NOT NULL THEN 0D END"
+        own_weight = F.col(f"weight_{sector}")
+        return F.when(own_weight != 0, value * own_weight).when(value.isNotNull(), 0.0)
 
-    return pivot.selectExpr("*", *(f"{weighted(sector)} AS {sector_column(WEIGHTED, sector)}" for sector in sectors))
+    return pivot.select("*", *(weighted(sector).alias(f"{WEIGHTED}_{sector.lower()}") for sector in sectors))

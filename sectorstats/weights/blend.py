@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from sectorstats.functions import double
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -21,15 +22,15 @@ class Blend:
     def source_years(self) -> list[int]:
         return [self.target_year - lag for lag in self.lags]
 
-    def mean(self, earlier: Sequence[str]) -> str:
-        """The weighted mean of the positive ones among these expressions; null if there is none.
+    def mean(self, earlier: Sequence[Column]) -> Column:
+        """The weighted mean of the positive ones among these weights; null if there is none.
 
         The terms are added in a fixed order, so the result doesn't depend on the partitioning.
         """
-        terms = list(zip(map(double, self.coefficients), earlier, strict=True))
-        total = " + ".join(f"if({weight} > 0, {coefficient} * {weight}, 0D)" for coefficient, weight in terms)
-        used = " + ".join(f"if({weight} > 0, {coefficient}, 0D)" for coefficient, weight in terms)
-        return f"try_divide({total}, {used})"
+        terms = list(zip(self.coefficients, earlier, strict=True))
+        total = sum(F.when(weight > 0, coefficient * weight).otherwise(0.0) for coefficient, weight in terms)
+        used = sum(F.when(weight > 0, coefficient).otherwise(0.0) for coefficient, weight in terms)
+        return F.try_divide(total, used)
 
 
 STANDARD_BLEND = Blend()

@@ -1,10 +1,9 @@
 """Merging users' single-weight edits into a matrix."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
 from sectorstats.codes import CORE_SECTORS
-from sectorstats.functions import one_of
 from sectorstats.operators.areas import member_codes_by_name, members
 from sectorstats.operators.joins import lookup_join
 from sectorstats.weights.matrix import MATRIX_COLUMNS, MATRIX_KEY, resolve_type_column
@@ -15,13 +14,13 @@ def resolve_edits(edits: DataFrame, areas: DataFrame) -> DataFrame:
 
     Edits of core sectors are dropped, as those always weigh 1.
     """
-    editable = edits.filter(f"NOT {one_of('nace_code', CORE_SECTORS)}")
-    return lookup_join(editable, member_codes_by_name(areas, "country"), ["country"], "left").selectExpr(
+    editable = edits.where(~F.col("nace_code").isin(*CORE_SECTORS))
+    return lookup_join(editable, member_codes_by_name(areas, "country"), ["country"], "left").select(
         "edit_id",
-        f"{resolve_type_column('data_type')} AS weight_type",
-        "coalesce(member_code, country) AS country_code",
-        "ref_year AS year",
-        "nace_code AS horizontal_code",
+        resolve_type_column("data_type").alias("weight_type"),
+        F.coalesce("member_code", "country").alias("country_code"),
+        F.col("ref_year").alias("year"),
+        F.col("nace_code").alias("horizontal_code"),
         "weight",
         "edited_at",
     )
@@ -33,23 +32,23 @@ def upsert(matrix: DataFrame, edits: DataFrame, areas: DataFrame) -> DataFrame:
     An edit sets the weight of all rows of its key, even to null, and adds a row if there is none.
     A left and an anti join do the work of a full outer join, whose hot keys could not be split.
     """
-    key = list(MATRIX_KEY)
-    last_edits = resolve_edits(edits, areas).groupBy(*key).agg(expr("max(struct(edited_at, edit_id, weight)) AS edit"))
-    stored = lookup_join(matrix, last_edits, key, "left").selectExpr(
-        "* EXCEPT (weight, edit)",
-        "if(edit IS NULL, weight, edit.weight) AS weight",
-        "if(edit IS NULL, 'kept', 'updated') AS action",
+    key, is_edited = list(MATRIX_KEY), F.col("edit").isNotNull()
+    last_edit = F.max(F.struct("edited_at", "edit_id", "weight")).alias("edit")
+    last_edits = resolve_edits(edits, areas).groupBy(*key).agg(last_edit)
+    stored = (
+        lookup_join(matrix, last_edits, key, "left")
+        .withColumn("weight", F.when(is_edited, F.col("edit.weight")).otherwise(F.col("weight")))
+        .select(*MATRIX_COLUMNS, F.when(is_edited, "updated").otherwise("kept").alias("action"))
     )
     inserted = (
         last_edits.join(matrix.select(*key).distinct(), key, "left_anti")
         .join(members(areas, "country_code"), "country_code", "left")
-        .selectExpr(
+        .select(
             *key,
-            "bigint(NULL) AS row_no",
-            "coalesce(area_name, country_code) AS country_name",
+            F.coalesce("area_name", "country_code").alias("country_name"),
             "edit.weight",
-            "'' AS primary_codes",
-            "'inserted' AS action",
+            F.lit("").alias("primary_codes"),
+            F.lit("inserted").alias("action"),
         )
     )
-    return stored.unionByName(inserted).select(*MATRIX_COLUMNS, "action")
+    return stored.unionByName(inserted, allowMissingColumns=True)

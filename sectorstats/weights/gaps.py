@@ -1,9 +1,9 @@
 """Weights for the places that the shares leave open: regions, and the years to come."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sectorstats.operators.areas import only_members
+from sectorstats.operators.areas import members
 from sectorstats.operators.hierarchy import ancestor_paths
 from sectorstats.operators.joins import lookup_join
 from sectorstats.weights.blend import STANDARD_BLEND, Blend
@@ -12,12 +12,13 @@ from sectorstats.weights.shares import SHARE_KEY, member_sums, summed_shares
 
 def inherit_from_ancestors(shares: DataFrame, areas: DataFrame, weight_type: str = "turnover") -> DataFrame:
     """Each member's own positive weight, else that of the nearest area above it that has one."""
-    own = summed_shares(shares, [weight_type]).filter(f"{weight_type} > 0").withColumnRenamed("geo", "source_geo")
-    ancestors = only_members(ancestor_paths(areas, "geo", "parent_geo"), areas)
+    sums = summed_shares(shares, [weight_type]).withColumnsRenamed({"geo": "source_geo", weight_type: "weight"})
+    paths = ancestor_paths(areas, "geo", "parent_geo").join(members(areas), "geo", "left_semi")
+    ancestors = paths.select("geo", F.posexplode("path").alias("distance", "source_geo"))
     return (
-        lookup_join(ancestors.selectExpr("geo", "posexplode(path) AS (distance, source_geo)"), own, ["source_geo"])
+        lookup_join(ancestors, sums.where(F.col("weight") > 0), ["source_geo"])
         .groupBy(*SHARE_KEY)
-        .agg(expr(f"min(struct(distance, source_geo, {weight_type} AS weight)) AS nearest"))
+        .agg(F.min(F.struct("distance", "source_geo", "weight")).alias("nearest"))
         .select(*SHARE_KEY, "nearest.weight", "nearest.source_geo", "nearest.distance")
     )
 
@@ -30,16 +31,18 @@ def roll_forward(shares: DataFrame, areas: DataFrame, last_year: int, blend: Ble
     if last_year < blend.target_year:
         raise ValueError(f"the last year must not be before {blend.target_year}")
     series = ["weight_type", "geo", "horizontal_code"]
-    recent = shares.filter(f"ref_year BETWEEN {min(blend.source_years)} AND {max(blend.source_years)}")
-    newest_first = ", ".join(f"max(if(year = {year}, weight, NULL))" for year in blend.source_years)
-    following = blend.mean([f"known[{lag - 1}]" for lag in blend.lags])
     n_years = last_year - blend.target_year + 1
-    extended = f"aggregate(sequence(1, {n_years}), recent, (known, step) -> array_prepend(known, {following}))"
+
+    def extend(known: Column, _: Column) -> Column:
+        return F.array_prepend(known, blend.mean([known[lag - 1] for lag in blend.lags]))
+
+    newest_first = (F.max(F.when(F.col("year") == year, F.col("weight"))) for year in blend.source_years)
+    extended = F.aggregate(F.array_repeat(F.lit(0), n_years), F.col("recent"), extend)
     return (
-        member_sums(recent, areas)
-        .filter("weight > 0")
+        member_sums(shares.where(F.col("ref_year").isin(blend.source_years)), areas)
+        .where(F.col("weight") > 0)
         .groupBy(*series)
-        .agg(expr(f"array({newest_first}) AS recent"))
-        .selectExpr(*series, f"posexplode(slice({extended}, 1, {n_years})) AS (years_back, weight)")
-        .selectExpr(*series, f"{last_year} - years_back AS year", "weight")
+        .agg(F.array(*newest_first).alias("recent"))
+        .select(*series, F.posexplode(F.slice(extended, 1, n_years)).alias("years_back", "weight"))
+        .select(*series, (last_year - F.col("years_back")).alias("year"), "weight")
     )

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sectorstats.functions import quote
 from sectorstats.operators.areas import members
 from sectorstats.sources.share_csv import shares_from_folder
 from sectorstats.sources.tables import InputTables
@@ -55,9 +55,8 @@ def weight_type_replace(
         store.save(as_matrix(tables["weight_store"]))
     kind = resolve_type(weight_type)
     sums = summed_shares(tables["weight_shares"], [kind]).join(members(tables["areas"]), "geo")
-    table = sums.selectExpr(
-        "geo AS country_code", "area_name AS country_name", "year", "horizontal_code", f"coalesce({kind}, 0D) AS weight"
-    )
+    table = sums.withColumnsRenamed({"geo": "country_code", "area_name": "country_name", kind: "weight"})
+    table = table.fillna({"weight": 0.0})
     return store.replace_type(weight_type, table)
 
 
@@ -71,7 +70,7 @@ def weight_type_select(
     store = WeightStore(output_folder(spark, output_dir))
     store.save(as_matrix(InputTables(spark, data_dir)["weight_store"]))
     log.info("the saved matrix has the types %s", store.types())
-    return reduce(DataFrame.union, (store.load(name).selectExpr(f"{quote(name)} AS requested", "*") for name in names))
+    return reduce(DataFrame.union, (store.load(name).select(F.lit(name).alias("requested"), "*") for name in names))
 
 
 def weight_template(

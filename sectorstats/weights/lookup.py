@@ -3,18 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
 from sectorstats.codes import CORE_SECTORS, HORIZONTAL_SECTORS
-from sectorstats.functions import one_of
 from sectorstats.operators.joins import lookup_join
 from sectorstats.weights.matrix import resolve_type_column, types_of
 
 WEIGHT_KEY = ("geo", "year", "horizontal_code", "weight_type")
 
-# Stored order. Rows that were added have no number and come last.
-_STORED_ORDER = ("row_no IS NULL", "row_no")
-
 
 def no_weights(spark: SparkSession) -> DataFrame:
     """An empty table of weights."""
@@ -23,23 +19,24 @@ def no_weights(spark: SparkSession) -> DataFrame:
 
 def weights_by_code(matrix: DataFrame) -> DataFrame:
     """The weights of a matrix for areas given by code: the first row of each key."""
-    rows = matrix.withColumnRenamed("country_code", "geo").filter(one_of("horizontal_code", HORIZONTAL_SECTORS))
-    return rows.groupBy(*WEIGHT_KEY).agg(expr(f"min_by(weight, coalesce(row_no, {2**63 - 1}L)) AS weight"))
+    rows = matrix.withColumnRenamed("country_code", "geo").where(F.col("horizontal_code").isin(*HORIZONTAL_SECTORS))
+    return rows.groupBy(*WEIGHT_KEY).agg(F.min_by("weight", F.coalesce("row_no", F.lit(2**63 - 1))).alias("weight"))
 
 
 def weights_by_name_or_code(matrix: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """The weights of a matrix for areas given either way, with ``by_code`` and ``row_no`` of the row used.
 
     Each row is listed under its name and under its code, so that a lookup is one equi-join. A match
-    by name comes first; then ``order`` decides, and then the stored order.
+    by name comes first; then the columns in ``order`` decide, and then the stored order, nulls last in each.
     """
-    ranking = ", ".join(["by_code", *order, *_STORED_ORDER, "weight"])
+    ranking = [part for column in (*order, "row_no") for part in (F.col(column).isNull(), column)]
+    either_way = F.stack(F.lit(2), "country_name", F.lit(False), "country_code", F.lit(True))
     return (
-        matrix.filter(one_of("horizontal_code", HORIZONTAL_SECTORS))
-        .selectExpr("*", "stack(2, country_name, false, country_code, true) AS (geo, by_code)")
-        .filter("geo IS NOT NULL")
+        matrix.where(F.col("horizontal_code").isin(*HORIZONTAL_SECTORS))
+        .select("*", either_way.alias("geo", "by_code"))
+        .where(F.col("geo").isNotNull())
         .groupBy(*WEIGHT_KEY)
-        .agg(expr(f"min(struct({ranking})) AS first"))
+        .agg(F.min(F.struct("by_code", *ranking, "weight")).alias("first"))
         .select(*WEIGHT_KEY, "first.weight", "first.by_code", "first.row_no")
     )
 
@@ -51,24 +48,24 @@ def look_up(keys: DataFrame, matrix: DataFrame, strict: bool = False) -> DataFra
     core, by_name or by_code, or the reason for a failure: unknown_sector, unknown_type or missing.
     In ``strict`` mode a failure stops the job that reads the result.
     """
-    typed_keys = keys.selectExpr("*", f"{resolve_type_column('data_type')} AS weight_type")
+    typed_keys = keys.withColumn("weight_type", resolve_type_column("data_type"))
     weights = weights_by_name_or_code(matrix).withColumnsRenamed(
         {"geo": "country", "year": "ref_year", "horizontal_code": "nace_code"}
     )
-    status = f"""CASE
-        WHEN {one_of("nace_code", CORE_SECTORS)} THEN 'core'
-        WHEN {one_of("nace_code", HORIZONTAL_SECTORS)} IS NOT TRUE THEN 'unknown_sector'
-        WHEN NOT {one_of("weight_type", types_of(matrix))} THEN 'unknown_type'
-        WHEN NOT by_code THEN 'by_name'
-        WHEN by_code THEN 'by_code'
-        ELSE 'missing' END"""
-    found = lookup_join(typed_keys, weights, ["country", "ref_year", "nace_code", "weight_type"], "left").selectExpr(
-        *typed_keys.columns,
-        f"{status} AS status",
-        "row_no",
-        f"if({one_of('nace_code', CORE_SECTORS)}, 1D, weight) AS weight",
+    sector, by_code = F.col("nace_code"), F.col("by_code")
+    status = (
+        F.when(sector.isin(*CORE_SECTORS), "core")
+        .when(sector.isNull() | ~sector.isin(*HORIZONTAL_SECTORS), "unknown_sector")
+        .when(~F.col("weight_type").isin(types_of(matrix)), "unknown_type")
+        .when(~by_code, "by_name")
+        .when(by_code, "by_code")
+        .otherwise("missing")
     )
+    weight = F.when(sector.isin(*CORE_SECTORS), 1.0).otherwise(F.col("weight"))
+    found = lookup_join(typed_keys, weights, ["country", "ref_year", "nace_code", "weight_type"], "left")
+    found = found.select(*typed_keys.columns, status.alias("status"), "row_no", weight.alias("weight"))
     if not strict:
         return found
-    message = "concat_ws(' ', 'weight lookup failed:', status, 'for', country, ref_year, data_type, nace_code)"
-    return found.filter(f"assert_true(status IN ('core', 'by_name', 'by_code'), {message}) IS NULL")
+    key = F.concat_ws(" ", "country", "ref_year", "data_type", "nace_code")
+    message = F.format_string("weight lookup failed: %s for %s", "status", key)
+    return found.where(F.assert_true(F.col("status").isin("core", "by_name", "by_code"), message).isNull())

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sectorstats.codes import DROPPED_TYPES, HORIZONTAL_SECTORS, SHARE_TYPES, TYPE_ALIASES, ZERO_TYPE
-from sectorstats.functions import array_of, one_of, quote, recode, stack, tidy_codes
+from sectorstats.functions import tidy_codes
 from sectorstats.operators.areas import member_codes_by_name, members
 from sectorstats.operators.distinct import distinct_values
 from sectorstats.operators.headers import without_headers
@@ -20,8 +20,9 @@ PLACE = ("country_code", "country_name", "year", "horizontal_code")
 MATRIX_KEY = ("weight_type", "country_code", "year", "horizontal_code")
 MATRIX_COLUMNS = ("row_no", "weight_type", *PLACE, "weight", "primary_codes")
 
-_TYPES = {"row_no": "BIGINT", "year": "INT", "weight": "DOUBLE"}
-_FULLY_NAMED = "country_code IS NOT NULL AND country_name IS NOT NULL AND horizontal_code IS NOT NULL"
+_TYPES = {"row_no": "long", "year": "int", "weight": "double"}
+# A row is extrapolated only if it has all of these.
+_NAMES = ["country_code", "country_name", "horizontal_code"]
 
 # Types are named by hand, and each is a folder of the saved matrix.
 _MAX_TYPES = 10_000
@@ -32,9 +33,9 @@ def resolve_type(name: str) -> str:
     return TYPE_ALIASES.get(name, name)
 
 
-def resolve_type_column(column: str) -> str:
+def resolve_type_column(column: str) -> Column:
     """``resolve_type`` for a column of names."""
-    return recode(column, TYPE_ALIASES, otherwise=column)
+    return F.coalesce(*(F.when(F.col(column) == alias, kind) for alias, kind in TYPE_ALIASES.items()), column)
 
 
 def types_of(matrix: DataFrame) -> list[str]:
@@ -50,15 +51,14 @@ def as_matrix(table: DataFrame) -> DataFrame:
     """
     table = without_headers(table).withColumnRenamed("ref_year", "year")
     require_columns(table, ("weight_type", *PLACE, "weight"), "weight matrix")
-    sources = {name: name if name in table.columns else "NULL" for name in MATRIX_COLUMNS}
-    sources["weight"] = "nanvl(double(weight), NULL)"
-    return table.selectExpr(*(f"{source}::{_TYPES.get(name, 'STRING')} AS {name}" for name, source in sources.items()))
+    sources = {name: F.col(name) if name in table.columns else F.lit(None) for name in MATRIX_COLUMNS}
+    sources["weight"] = F.nanvl(F.col("weight").cast("double"), F.lit(None))
+    return table.select(*(source.cast(_TYPES.get(name, "string")).alias(name) for name, source in sources.items()))
 
 
 def _for_each_year_and_sector(countries: DataFrame, years: Sequence[int]) -> DataFrame:
-    listed = f"CAST(array({', '.join(str(int(year)) for year in years)}) AS ARRAY<INT>)"
-    per_year = countries.selectExpr("*", f"explode({listed}) AS year")
-    return per_year.selectExpr("*", f"explode({array_of(HORIZONTAL_SECTORS)}) AS horizontal_code")
+    per_year = countries.withColumn("year", F.explode(F.lit(list(years)).cast("array<int>")))
+    return per_year.withColumn("horizontal_code", F.explode(F.lit(list(HORIZONTAL_SECTORS))))
 
 
 def build_matrix(shares: DataFrame, areas: DataFrame, blend: Blend = STANDARD_BLEND) -> DataFrame:
@@ -72,12 +72,14 @@ def build_matrix(shares: DataFrame, areas: DataFrame, blend: Blend = STANDARD_BL
     known = blended_shares(shares, SHARE_TYPES, blend, provenance=True).withColumnRenamed("geo", "country_code")
     countries = members(areas).toDF("country_code", "country_name")
     grid = _for_each_year_and_sector(spread(countries, "country_code"), grid_years(shares, blend))
-    types = [(quote(kind), f"coalesce({kind}, 0D)", f"coalesce({kind}_codes, '')") for kind in SHARE_TYPES]
-    types.append((quote(ZERO_TYPE), "0D", "''"))
+    zero, no_codes = F.lit(0.0), F.lit("")
+    types = [F.lit(ZERO_TYPE), zero, no_codes]
+    for kind in SHARE_TYPES:
+        types += [F.lit(kind), F.coalesce(kind, zero), F.coalesce(f"{kind}_codes", no_codes)]
     return (
         grid.join(known, place, "left")
         .repartitionByRange(*place)
-        .selectExpr(*PLACE, stack(types, "weight_type", "weight", "primary_codes"))
+        .select(*PLACE, F.stack(F.lit(len(SHARE_TYPES) + 1), *types).alias("weight_type", "weight", "primary_codes"))
         .select("weight_type", *PLACE, "weight", "primary_codes")
         .sortWithinPartitions(*MATRIX_KEY)
     )
@@ -91,27 +93,28 @@ def _extrapolated(history: DataFrame, blend: Blend) -> DataFrame:
     """
     series = ["country_code", "horizontal_code", "weight_type"]
     firsts = {f"in_{year}": year for year in blend.source_years}
-    row = "struct(row_no IS NULL, row_no, weight, primary_codes)"
+    row = F.struct(F.col("row_no").isNull(), "row_no", "weight", "primary_codes")
     source_rows = (
-        history.filter(f"year BETWEEN {min(blend.source_years)} AND {max(blend.source_years)}")
+        history.where(F.col("year").isin(blend.source_years))
         .groupBy(*series)
-        .agg(*(expr(f"min(if(year = {year}, {row}, NULL)) AS {first}") for first, year in firsts.items()))
+        .agg(*(F.min(F.when(F.col("year") == year, row)).alias(first) for first, year in firsts.items()))
     )
-    counted_codes = ", ".join(f"if({first}.weight > 0, {first}.primary_codes, NULL)" for first in firsts)
-    named_series = history.filter(_FULLY_NAMED).select(*series, "country_name").distinct()
-    return named_series.join(source_rows, series, "left").selectExpr(
+    weights = [F.col(f"{first}.weight") for first in firsts]
+    counted_codes = (F.when(weight > 0, F.col(f"{first}.primary_codes")) for first, weight in zip(firsts, weights))
+    named_series = history.dropna(subset=_NAMES).select(*series, "country_name").distinct()
+    return named_series.join(source_rows, series, "left").select(
         *series,
         "country_name",
-        f"{blend.target_year} AS year",
-        f"coalesce({blend.mean([f'{first}.weight' for first in firsts])}, 0D) AS weight",
-        tidy_codes(f"concat_ws(',', {counted_codes})") + " AS primary_codes",
+        F.lit(blend.target_year).alias("year"),
+        F.coalesce(blend.mean(weights), F.lit(0.0)).alias("weight"),
+        tidy_codes(F.concat_ws(",", *counted_codes)).alias("primary_codes"),
     )
 
 
 def zero_type(places: DataFrame) -> DataFrame:
     """The zero type: weight 0 in each of these places."""
-    constants = (f"{quote(ZERO_TYPE)} AS weight_type", "0D AS weight", "'' AS primary_codes")
-    return places.select(*PLACE).distinct().selectExpr("*", *constants)
+    constants = {"weight_type": F.lit(ZERO_TYPE), "weight": F.lit(0.0), "primary_codes": F.lit("")}
+    return places.select(*PLACE).distinct().withColumns(constants)
 
 
 def refresh_matrix(stored: DataFrame, blend: Blend = STANDARD_BLEND) -> DataFrame:
@@ -120,18 +123,18 @@ def refresh_matrix(stored: DataFrame, blend: Blend = STANDARD_BLEND) -> DataFram
     The zero type gets every place that any other type has. Extrapolated rows replace a type's rows of
     the target year, unless the type has nothing to extrapolate from.
     """
-    kept = as_matrix(stored).filter(f"NOT {one_of('weight_type', DROPPED_TYPES)}").fillna({"primary_codes": ""})
-    is_history = f"year != {blend.target_year}"
-    history = kept.filter(is_history)
-    extrapolated_types = types_of(history.filter(_FULLY_NAMED))
+    year, weight_type = F.col("year"), F.col("weight_type")
+    kept = as_matrix(stored).where(~weight_type.isin(*DROPPED_TYPES)).fillna({"primary_codes": ""})
+    history = kept.where(year != blend.target_year)
+    extrapolated_types = types_of(history.dropna(subset=_NAMES))
     if not extrapolated_types:
         return kept.unionByName(zero_type(kept), allowMissingColumns=True)
 
-    years = f"if({_FULLY_NAMED}, array(year, {blend.target_year}), array(year))"
+    years = F.when(F.concat(*_NAMES).isNotNull(), F.array(year, F.lit(blend.target_year))).otherwise(F.array(year))
     return (
-        kept.filter(f"{is_history} OR NOT {one_of('weight_type', extrapolated_types)}")
+        kept.where((year != blend.target_year) | ~weight_type.isin(extrapolated_types))
         .unionByName(_extrapolated(history, blend), allowMissingColumns=True)
-        .unionByName(zero_type(history.withColumn("year", expr(f"explode({years})"))), allowMissingColumns=True)
+        .unionByName(zero_type(history.withColumn("year", F.explode(years))), allowMissingColumns=True)
     )
 
 
@@ -142,11 +145,11 @@ def blank_table(names: DataFrame, areas: DataFrame, weight_type: str, years: Seq
         .dropna()
         .distinct()
         .join(member_codes_by_name(areas, "country_name"), "country_name", "left")
-        .selectExpr(
-            f"{quote(resolve_type(weight_type))} AS weight_type",
-            "coalesce(member_code, '') AS country_code",
+        .select(
+            F.lit(resolve_type(weight_type)).alias("weight_type"),
+            F.coalesce("member_code", F.lit("")).alias("country_code"),
             "country_name",
         )
     )
     grid = _for_each_year_and_sector(spread(countries, "country_name"), years)
-    return grid.selectExpr("*", "0D AS weight", "'' AS primary_codes")
+    return grid.withColumns({"weight": F.lit(0.0), "primary_codes": F.lit("")})

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from sectorstats.codes import HORIZONTAL_SECTORS, SHARE_TYPES
-from sectorstats.functions import join_codes, one_of, quote, stack
-from sectorstats.operators.areas import only_members
+from sectorstats.functions import join_codes
+from sectorstats.operators.areas import members
 from sectorstats.operators.distinct import distinct_values
 from sectorstats.sources.tables import require_columns
 from sectorstats.weights.blend import STANDARD_BLEND, Blend
@@ -22,35 +22,26 @@ MAX_YEARS = 10_000
 def _usable(shares: DataFrame, types: Sequence[str]) -> DataFrame:
     """The shares of horizontal sectors that have an area and a year, with a column named for each type."""
     require_columns(shares, SHARE_COLUMNS, "weight shares")
-    rows = shares.selectExpr(
+    rows = shares.select(
         "primary_nace",
         "geo",
-        "int(ref_year) AS ref_year",
-        "horizontal_nace AS horizontal_code",
-        *(f"nanvl(double({kind}_weight), NULL) AS {kind}" for kind in types),
+        F.col("ref_year").cast("int"),
+        F.col("horizontal_nace").alias("horizontal_code"),
+        *(F.nanvl(F.col(f"{kind}_weight").cast("double"), F.lit(None)).alias(kind) for kind in types),
     )
-    return rows.filter(f"geo IS NOT NULL AND ref_year IS NOT NULL AND {one_of('horizontal_code', HORIZONTAL_SECTORS)}")
+    is_placed = F.col("geo").isNotNull() & F.col("ref_year").isNotNull()
+    return rows.where(is_placed & F.col("horizontal_code").isin(*HORIZONTAL_SECTORS))
 
 
 def grid_years(shares: DataFrame, blend: Blend = STANDARD_BLEND) -> list[int]:
     """The years of the matrix: the extrapolated one and all that occur in the shares, in usable rows or not."""
-    return sorted({*distinct_values(shares, "int(ref_year)", MAX_YEARS), blend.target_year})
+    return sorted({*distinct_values(shares, F.col("ref_year").cast("int"), MAX_YEARS), blend.target_year})
 
 
 def summed_shares(shares: DataFrame, types: Sequence[str] = SHARE_TYPES) -> DataFrame:
     """Per area, year and sector a column per type with the sum of its shares, null if all are null."""
     rows = _usable(shares, types).withColumnRenamed("ref_year", "year")
-    return rows.groupBy(*SHARE_KEY).agg(*(expr(f"sum({kind}) AS {kind}") for kind in types))
-
-
-def _blended_weight(kind: str, blend: Blend) -> str:
-    extrapolated = blend.mean([f"{kind}_{lag}" for lag in blend.lags])
-    return f"if(year = {blend.target_year}, {extrapolated}, {kind}_0) AS {kind}"
-
-
-def _blended_codes(kind: str, blend: Blend) -> str:
-    counted = ", ".join(f"if({kind}_{lag} > 0, primary_nace_{lag}, array())" for lag in blend.lags)
-    return join_codes(f"if(year = {blend.target_year}, concat({counted}), primary_nace_0)") + f" AS {kind}_codes"
+    return rows.groupBy(*SHARE_KEY).agg(*(F.sum(kind).alias(kind) for kind in types))
 
 
 def blended_shares(shares: DataFrame, types: Sequence[str], blend: Blend, provenance: bool = False) -> DataFrame:
@@ -59,51 +50,48 @@ def blended_shares(shares: DataFrame, types: Sequence[str], blend: Blend, proven
     A share of a source year goes to two groups, its own year's and the target's, so one aggregation
     does both. With ``provenance``, ``<type>_codes`` lists the primary sectors behind each weight.
     """
-    functions = dict.fromkeys(types, "sum")
-    results = [_blended_weight(kind, blend) for kind in types]
+    year, ref_year = F.col("year"), F.col("ref_year")
+    is_target, is_at = year == blend.target_year, {lag: year - ref_year == lag for lag in (0, *blend.lags)}
+    per_lag = [F.sum(F.when(is_at[lag], F.col(kind))).alias(f"{kind}_{lag}") for kind in types for lag in is_at]
+    earlier = {kind: [F.col(f"{kind}_{lag}") for lag in blend.lags] for kind in types}
+    results = [F.when(is_target, blend.mean(earlier[kind])).otherwise(F.col(f"{kind}_0")).alias(kind) for kind in types]
     if provenance:
-        functions["primary_nace"] = "collect_set"
-        results += [_blended_codes(kind, blend) for kind in types]
-    per_lag = (
-        expr(f"{function}(if(year - ref_year = {lag}, {column}, NULL)) AS {column}_{lag}")
-        for column, function in functions.items()
-        for lag in (0, *blend.lags)
-    )
-    is_source = f"ref_year IN ({', '.join(map(str, blend.source_years))})"
+        per_lag += [F.collect_set(F.when(is_at[lag], F.col("primary_nace"))).alias(f"served_{lag}") for lag in is_at]
+        own, *served = (F.col(f"served_{lag}") for lag in is_at)
+        for kind in types:
+            counted = (F.when(weight > 0, codes).otherwise(F.array()) for weight, codes in zip(earlier[kind], served))
+            results.append(join_codes(F.when(is_target, F.concat(*counted)).otherwise(own)).alias(f"{kind}_codes"))
+
+    both_years = F.array(ref_year, F.lit(blend.target_year))
     return (
         _usable(shares, types)
-        .filter(f"ref_year != {blend.target_year}")
-        .selectExpr("*", f"explode(if({is_source}, array(ref_year, {blend.target_year}), array(ref_year))) AS year")
+        .where(ref_year != blend.target_year)
+        .withColumn("year", F.explode(F.when(ref_year.isin(blend.source_years), both_years).otherwise(F.array(ref_year))))
         .groupBy(*SHARE_KEY)
         .agg(*per_lag)
-        .selectExpr(*SHARE_KEY, *results)
+        .select(*SHARE_KEY, *results)
     )
 
 
-def _row_per_type(sums: DataFrame, types: Sequence[str]) -> DataFrame:
-    return sums.unpivot(SHARE_KEY, list(types), "weight_type", "weight")
-
-
 def member_sums(shares: DataFrame, areas: DataFrame, types: Sequence[str] = SHARE_TYPES) -> DataFrame:
     """The members' weights just as the shares give them: no gap is filled and no year extrapolated."""
-    return _row_per_type(only_members(summed_shares(shares, types), areas), types)
+    sums = summed_shares(shares, types).join(members(areas), "geo", "left_semi")
+    return sums.unpivot(SHARE_KEY, list(types), "weight_type", "weight")
 
 
 def weights_from_shares(
     shares: DataFrame, areas: DataFrame, types: Sequence[str] = SHARE_TYPES, blend: Blend = STANDARD_BLEND
 ) -> DataFrame:
     """The weights of the matrix that these shares would build, without the zeros that fill its gaps."""
-    return _row_per_type(only_members(blended_shares(shares, types, blend), areas), types)
+    weights = blended_shares(shares, types, blend).join(members(areas), "geo", "left_semi")
+    return weights.unpivot(SHARE_KEY, list(types), "weight_type", "weight")
 
 
 def with_earlier_years(shares: DataFrame, areas: DataFrame, lags: Sequence[int]) -> DataFrame:
     """``member_sums`` with ``weight_<lag>``, the weight that many calendar years earlier, or null."""
-
-    def earlier(kind: str, lag: int) -> str:
-        frame = f"PARTITION BY geo, horizontal_code ORDER BY year RANGE BETWEEN {lag} PRECEDING AND {lag} PRECEDING"
-        return f"max({kind}) OVER ({frame}) AS {kind}_{lag}"
-
-    sums = only_members(summed_shares(shares), areas)
-    lagged = sums.selectExpr("*", *(earlier(kind, lag) for kind in SHARE_TYPES for lag in lags))
-    rows = [(quote(kind), kind, *(f"{kind}_{lag}" for lag in lags)) for kind in SHARE_TYPES]
-    return lagged.selectExpr(*SHARE_KEY, stack(rows, "weight_type", "weight", *(f"weight_{lag}" for lag in lags)))
+    years = Window.partitionBy("geo", "horizontal_code").orderBy("year")
+    earlier = {f"{kind}_{lag}": F.max(kind).over(years.rangeBetween(-lag, -lag)) for kind in SHARE_TYPES for lag in lags}
+    rows = (F.struct(F.lit(kind), kind, *(f"{kind}_{lag}" for lag in lags)) for kind in SHARE_TYPES)
+    row_type = f"struct<weight_type: string, weight: double, {', '.join(f'weight_{lag}: double' for lag in lags)}>"
+    sums = summed_shares(shares).join(members(areas), "geo", "left_semi").withColumns(earlier)
+    return sums.select(*SHARE_KEY, F.inline(F.array(*(row.cast(row_type) for row in rows))))

@@ -76,7 +76,7 @@ class WeightStore:
         if state == "built":
             return self.load().withColumnRenamed("country_code", "geo")
         matrix = self.load() if state == "refreshed" else self.save_refreshed(self.load())
-        return weights_by_name_or_code(matrix, order=["country_code IS NULL", "country_code"])
+        return weights_by_name_or_code(matrix, order=["country_code"])
 
     def replace_type(self, weight_type: str, table: DataFrame) -> DataFrame:
         """Set one type's table, by name or alias, without rewriting the others; returns the matrix."""

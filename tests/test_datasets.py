@@ -72,7 +72,7 @@ def test_size_classes_are_added_and_paired_unless_they_are_filtered(build):
         return wide_table(dataset, tables).filter("country_code = 'AT'").first().unweighted_c31
 
     assert (value(catalog.TURNOVER), value(catalog.TURNOVER_SHARE_EU)) == (20, 100)
-    assert value(catalog.TURNOVER.narrowed(total_or_absent("size_emp", "TOTAL"))) == 10
+    assert value(catalog.TURNOVER.narrowed(lambda: total_or_absent("size_emp", "TOTAL"))) == 10
     assert value(catalog.TURNOVER_SHARE_EU.narrowed(size_emp="TOTAL")) == 10
     assert long_table(catalog.TURNOVER_SHARE_EU, tables).count() == 9
 

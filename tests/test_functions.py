@@ -2,25 +2,26 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sectorstats import functions as fn
 
 
 def evaluate(build, schema, rows, expression):
-    return [row[0] for row in build.frame(schema, rows).selectExpr(expression).collect()]
+    return [row[0] for row in build.frame(schema, rows).select(expression).collect()]
 
 
 def test_rounding_agrees_with_scaling_in_doubles(build):
     values = [*(np.arange(-2000, 2000) / 1000).tolist(), 0.00015, 2.5, 3.5]
     for decimals in (0, 2, 4):
-        rounded = evaluate(build, "x DOUBLE", [(value,) for value in values], fn.round_half_even("x", decimals))
+        rounded = evaluate(build, "x DOUBLE", [(value,) for value in values], fn.round_half_even(F.col("x"), decimals))
         assert rounded == np.round(values, decimals).tolist()
 
 
 def test_percent_of_zero_and_of_nothing(build):
     rows = [(1.0, 3.0), (5.0, 0.0), (-5.0, 0.0), (0.0, 0.0), (0.0, 2.0), (1.0, None), (None, 0.0)]
     expected = [33.3333, math.inf, -math.inf, None, 0.0, None, None]
-    assert evaluate(build, "a DOUBLE, b DOUBLE", rows, fn.percent("a", "b")) == expected
+    assert evaluate(build, "a DOUBLE, b DOUBLE", rows, fn.percent(F.col("a"), F.col("b"))) == expected
 
 
 def test_sum_present_is_null_only_without_any_value(build):
@@ -54,7 +55,7 @@ def test_period_forms(build, test, accepted):
 
 def test_month_numbers(build):
     rows = [("2021",), ("2021-01",), ("2021-12",), ("2021-Q3",)]
-    assert evaluate(build, "time_period STRING", rows, f"{fn.month_number()} - 2021 * 12") == [0, 0, 11, 6]
+    assert evaluate(build, "time_period STRING", rows, fn.month_number() - 2021 * 12) == [0, 0, 11, 6]
 
 
 def test_tidy_codes(build):
@@ -62,7 +63,7 @@ def test_tidy_codes(build):
     assert evaluate(build, "t STRING", rows, fn.tidy_codes("t")) == ["C31, F42", "F 41, N81", "", "", None, "B, a, b"]
 
 
-def test_any_text_survives_quoting(spark):
-    texts = ["it's", 'a "b"', "back\\slash\\", "line\nbreak", "≥ 250", "${spark.app.name}", "' OR '1", ""]
-    assert list(spark.range(1).selectExpr(*map(fn.quote, texts)).first()) == texts
-    assert spark.range(1).selectExpr(f"id AS {fn.identifier('a `b`.c')}").columns == ["a `b`.c"]
+def test_a_code_may_hold_any_text(build):
+    codes = ["it's", 'a "b"', "back\\slash\\", "line\nbreak", "≥ 250", "${spark.app.name}", "' OR '1", ""]
+    matches = fn.count_true(fn.has_dim("a `b`.c", code) for code in codes)
+    assert evaluate(build, "dims STRING", [(f"a `b`.c={code}",) for code in codes], matches) == [1] * len(codes)

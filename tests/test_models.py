@@ -6,11 +6,9 @@ import pytest
 
 from sectorstats.codes import DETAILED_SECTORS, TOTALS
 from sectorstats.models import jobs
-from sectorstats.models.blend_fit import fit_coefficients
-from sectorstats.models.clusters import cluster
-from sectorstats.models.raking import rake_employment
-from sectorstats.models.trend import nowcast
-from sectorstats.models.weight_model import predict_weights
+from sectorstats.models.clusters import area_clusters, cluster
+from sectorstats.models.jobs import fit_coefficients, nowcast, predict_weights, rake_employment
+from sectorstats.models.withheld import suppressed_cell_estimate
 from sectorstats.sources.tables import InputTables
 from sectorstats.weights.sql import MEMBER_SUMS
 from tests.builders import AREAS, employed, share
@@ -154,7 +152,7 @@ def test_areas_are_grouped_by_the_mix_of_their_latest_year(spark, build, output)
         employed("F41", 15, "BE"),
         employed("N81", 1, "NO", "2019"),
     ]
-    rows = sorted(jobs.area_clusters(spark, build.files(observations=cells), output.path).collect())
+    rows = sorted(area_clusters(spark, build.files(observations=cells), output.path).collect())
     assert [(row.geo, row.year, row.distance) for row in rows] == [("AT", 2023, 0), ("BE", 2023, 0), ("NO", 2019, 0)]
     assert rows[0].cluster_id == rows[1].cluster_id != rows[2].cluster_id
     means = output.read("cluster_means")
@@ -163,7 +161,7 @@ def test_areas_are_grouped_by_the_mix_of_their_latest_year(spark, build, output)
 
 
 def test_no_employment_gives_no_clusters(spark, build):
-    assert jobs.area_clusters(spark, build.files(observations=[])).isEmpty()
+    assert area_clusters(spark, build.files(observations=[])).isEmpty()
 
 
 def test_each_withheld_cell_gets_the_best_evidence_there_is(spark, build):
@@ -190,7 +188,7 @@ def test_each_withheld_cell_gets_the_best_evidence_there_is(spark, build):
     areas = [("small", "s", "X", True), ("big", "b", "X", True)]
     folder = build.files(observations=cells, areas=areas, sectors=[("F", None), ("F41", "F"), ("F42", "F")])
     assert_rows(
-        jobs.suppressed_cell_estimate(spark, folder).select("geo", "estimate", "method"),
+        suppressed_cell_estimate(spark, folder).select("geo", "estimate", "method"),
         [
             ("member", 3.0, "totals"),
             ("total", 3.0, "totals"),
@@ -213,7 +211,7 @@ def test_cells_that_are_hidden_on_purpose_are_estimated_closely(spark, tmp_path)
         rows.write.parquet(str(tmp_path / f"{name}.parquet"))
 
     truth = tables["observations"].filter(f"({hidden}) AND obs_value > 0")
-    found = jobs.suppressed_cell_estimate(spark, str(tmp_path)).join(truth, key).toPandas()
+    found = suppressed_cell_estimate(spark, str(tmp_path)).join(truth, key).toPandas()
     typical_error = (found.estimate / found.obs_value - 1).abs().groupby(found.method).median()
     assert found.estimate.notna().mean() > 0.97
     assert typical_error["totals"] < 0.005 and typical_error["interpolated"] < 0.03

@@ -2,6 +2,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from sectorstats.operators.annual import annual_means
 from sectorstats.operators.cube_tables import as_cells, as_cube_table
@@ -139,9 +140,9 @@ def test_the_last_release_replaces_all_rows_of_a_cell(build):
 
 
 def test_too_many_distinct_values_are_an_error(spark):
-    assert distinct_values(spark.range(9), "nullif(id % 3, 0)", at_most=2) == [1, 2]
+    assert distinct_values(spark.range(9), F.nullif(F.col("id") % 3, F.lit(0)), at_most=2) == [1, 2]
     with pytest.raises(ValueError, match="more than 2"):
-        distinct_values(spark.range(9), "id % 3", at_most=2)
+        distinct_values(spark.range(9), F.col("id") % 3, at_most=2)
 
 
 def test_rows_are_numbered_across_tasks_and_files(spark, many_files):

@@ -1,8 +1,6 @@
 import numpy as np
 
-from sectorstats.plans.catalog import TURNOVER_CELLS
-from sectorstats.quality import cubes, jobs, series, sums, weights
-from sectorstats.weights.matrix import as_matrix
+from sectorstats.quality import jobs
 from sectorstats.weights.sql import MEMBER_SUMS
 from tests.builders import AREAS, employed
 from tests.compare import assert_rows, data_dir, run_sql
@@ -33,9 +31,9 @@ def test_cube_profiles_are_close_to_the_exact_figures(spark):
             assert_is_quantile(estimate, truth["values"], q)
 
 
-def test_a_cube_without_values_has_no_quantiles(build):
-    cells = build.cells(employed(None, None), employed(None, None), employed("", None))
-    assert_rows(cubes.profile_cubes(cells), [("lfsa_egan22d", 3, 0, 2, 1, None, None, None)])
+def test_a_cube_without_values_has_no_quantiles(spark, build):
+    folder = build.files(observations=[employed(None, None), employed(None, None), employed("", None)])
+    assert_rows(jobs.approx_cube_profile(spark, folder), [("lfsa_egan22d", 3, 0, 2, 1, None, None, None)])
 
 
 def test_weight_quantiles_are_close_to_the_exact_ones(spark, rough_data):
@@ -49,7 +47,7 @@ def test_weight_quantiles_are_close_to_the_exact_ones(spark, rough_data):
             assert_is_quantile(estimate, exact[row[:3]], q)
 
 
-def test_construction_statuses(build):
+def test_construction_statuses(spark, build):
     groups = {
         "parent_only": {"F": 1},
         "incomplete": {"F": 2, "F41": 1, "F42": 1, "F43": None},
@@ -58,54 +56,53 @@ def test_construction_statuses(build):
         "differs": {"F": 100, "F41": 50, "F42": 50, "F43": 1.3},
     }
     rows = [employed(sector, value, geo) for geo, values in groups.items() for sector, value in values.items()]
-    checked = sums.check_construction(build.cells(*rows, employed("F41", 5, "agrees")))
+    checked = jobs.parent_sector_check(spark, build.files(observations=[*rows, employed("F41", 5, "agrees")]))
     assert_rows(checked.select("geo", "status"), [(status, status) for status in groups])
 
 
-def test_a_total_is_checked_only_against_all_of_its_members(build):
+def test_a_total_is_checked_only_against_all_of_its_members(spark, build):
     def by_sex(geo, **values):
         return [employed(None, value, geo, dims=f"sex={sex};zsex=M") for sex, value in values.items()]
 
     rows = [*by_sex("off", T=10, M=5, F=6), *by_sex("close", T=10, M=5, F=5.4), *by_sex("partial", T=10, M=5, X=9)]
     assert_rows(
-        sums.check_totals(build.cells(*rows)),
+        jobs.total_member_check(spark, build.files(observations=rows)),
         [("lfsa_egan22d", "sex=T;zsex=M", None, "off", "2023", "sex", 10.0, 11.0)],
     )
 
 
-def test_an_absent_dimension_counts_as_varying(build):
+def test_an_absent_dimension_counts_as_varying(spark, build):
     def turnover(geo, dims, value):
         return ("sbs_sc_con_r2", f"indic_sb=V12110{dims}", "F41", geo, "2023", value)
 
     rows = [turnover("AT", ";size_emp=TOTAL", 10), turnover("AT", ";partner=X;size_emp=0-9", 4)]
     rows += [turnover("BE", "", 1), turnover("BE", "", 2), turnover("NO", "", 1)]
-    audit = sums.audit_double_counting(build.cells(*rows), TURNOVER_CELLS).drop("year", "nace_code")
+    audit = jobs.double_count_audit(spark, build.files(observations=rows)).drop("year", "nace_code")
     assert_rows(audit, [("AT", 2, 2, "partner,size_emp", 14.0, 10.0), ("BE", 2, 1, "", 3.0, 2.0)])
 
 
-def test_series_coverage(build):
+def test_series_coverage(spark, build):
     values = [("0001", 1), ("2018", 0), ("2018", None), ("2019", None), ("2022", 1), ("9999", None), ("2025-01", 1)]
-    cells = build.cells(*(employed(None, value, period=period) for period, value in values), employed("F", None))
+    cells = [*(employed(None, value, period=period) for period, value in values), employed("F", None)]
     expected = [(None, 3, 2, 1, 2022, 2016), ("F", 0, 1, None, None, None)]
-    assert_rows(series.coverage(cells).drop("cube_code", "dims", "geo"), expected)
+    assert_rows(jobs.series_coverage(spark, build.files(observations=cells)).drop("cube_code", "dims", "geo"), expected)
 
 
-def test_exactly_five_times_the_median_is_no_outlier(build):
+def test_exactly_five_times_the_median_is_no_outlier(spark, build):
     values = {"AT": [1.9, 2, 9, 11, 50, 51, -5], "BE": [1, 1, 100]}
-    cells = build.cells(
-        *(employed(None, v, geo, str(n)) for geo, listed in values.items() for n, v in enumerate(listed))
-    )
-    assert_rows(series.outliers(cells.union(cells)).select("obs_value", "series_median"), [(1.9, 10.0), (51.0, 10.0)])
+    cells = [employed(None, v, geo, str(n)) for geo, listed in values.items() for n, v in enumerate(listed)]
+    outliers = jobs.series_outliers(spark, build.files(observations=cells * 2))
+    assert_rows(outliers.select("obs_value", "series_median"), [(1.9, 10.0), (51.0, 10.0)])
 
 
-def test_a_stored_row_may_have_several_findings(build):
+def test_a_stored_row_may_have_several_findings(spark, build):
     rows = [
         (1, "t", "AT", "Austria", 2023, "C25", 1.0, ""),
         (2, "t", "AT", None, 2023, "C25", 1.5, "F41,C31"),
         (3, "t", None, "Norway", 2023, None, None, None),
         (4, "t", None, "Norway", 2023, None, 0.0, None),
     ]
-    findings = weights.audit_matrix(as_matrix(build.frame("weight_store", rows)), build.frame("areas", AREAS))
+    findings = jobs.weight_store_audit(spark, build.files(weight_store=rows, areas=AREAS))
     expected = [(2, "out_of_range", None), (2, "name_mismatch", "Austria"), (2, "shadowed", None)]
     expected += [(2, "untidy_codes", "C31, F41"), (3, "null_weight", None)]
     expected += [(number, finding, None) for number in (3, 4) for finding in ("unknown_sector", "unknown_country")]

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sectorstats import cli
 from sectorstats.indicators.sql import AREA_SCORECARD, FEMALE_SHARE
@@ -42,7 +43,8 @@ def files_of(output):
 
 
 def test_a_restart_computes_only_what_the_failed_run_left_open(build, output):
-    broken = replace(BY_AGE, measure=Converted("if(obs_value > 0, raise_error('bad measure'), 0D)"))
+    failing = Converted(lambda value: F.when(value > 0, F.raise_error("bad measure")).otherwise(0.0))
+    broken = replace(BY_AGE, measure=failing)
     with pytest.raises(Exception, match="bad measure"):
         run(inputs(build), output, [broken, BY_SEX, catalog.HOURS_WORKED])
     assert DatasetStore(output).names() == ["employment_by_sex", "hours_worked"]
