@@ -3,8 +3,12 @@
 - ``dims`` holds ``name=code`` pairs, sorted by name and joined by ``;``.
 - ``time_period`` is ``2023``, ``2023-07`` or ``2023-Q3``.
 - A list of sector codes is one text, such as ``C31, F41``.
+
+Building a column takes calls to the JVM, so those that nearly every job uses are built once.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,12 +24,14 @@ _QUARTER = "-Q[1-4]"
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
+@cache
 def has_dim(name: str, code: str) -> Column:
     """Whether ``dims`` holds exactly this pair. All four tests can be pushed into a Parquet scan."""
     dims, pair = F.col("dims"), f"{name}={code}"
     return dims.endswith(f";{pair}") | dims.startswith(f"{pair};") | dims.contains(f";{pair};") | (dims == pair)
 
 
+@cache
 def dim_code_or(name: str, default: str = ABSENT) -> Column:
     """The code of one dimension, or ``default`` if the cell lacks it.
 
@@ -46,6 +52,7 @@ def total_or_absent(name: str, total: str) -> Column:
     return dim_code_or(name, total) == total
 
 
+@cache
 def is_year() -> Column:
     """Whether the period is four digits and nothing else. Nearly all are settled before the pattern is tried."""
     period = F.col("time_period")
@@ -68,6 +75,7 @@ def starts_with_year() -> Column:
     return F.col("time_period").rlike(_YEAR)
 
 
+@cache
 def year_of() -> Column:
     """The year of a period that has passed one of the tests above."""
     return F.substring("time_period", 1, 4).try_cast("int")

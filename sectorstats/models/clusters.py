@@ -149,7 +149,7 @@ def _fit(mixes: DataFrame, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def cluster(mixes: DataFrame, k: int = 5) -> DataFrame:
-    """Add ``cluster_id`` and the ``distance`` to the cluster's mean. Fewer distinct mixes than ``k`` give fewer groups."""
+    """Add ``cluster_id`` and the ``distance`` to the cluster's mean. Too few distinct mixes give fewer groups."""
     with scratch_table(mixes.groupBy("mix").count()) as distinct:
         n_distinct, width = distinct.agg(F.count("*"), F.max(F.size("mix"))).first()
         if not n_distinct:

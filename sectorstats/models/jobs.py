@@ -51,7 +51,8 @@ def rake_employment(cells: DataFrame, sweeps: int = 20) -> DataFrame:
 
     def with_age_factors(of_sexes: Column) -> Column:
         lines = {age: [names[sex, age] for sex in sexes.members] for age in ages.members}
-        return F.array(of_sexes, F.array(*(factor(names[sexes.code, age], line, of_sexes) for age, line in lines.items())))
+        of_ages = F.array(*(factor(names[sexes.code, age], line, of_sexes) for age, line in lines.items()))
+        return F.array(of_sexes, of_ages)
 
     def sweep(factors: Column, _: Column) -> Column:
         return F.transform(F.array(sex_factors(factors[1])), with_age_factors)[0]
@@ -110,7 +111,8 @@ def nowcast(cells: DataFrame, min_years: int = 4) -> DataFrame:
         )
         .where(F.col("n_years") >= min_years)
         .withColumn("growth_factor", F.when(constant.isNull(), F.exp(slope)).otherwise(1.0))
-        .select(*SERIES_KEY, "n_years", "next_year", "growth_factor", F.coalesce(constant, on_the_line).alias("nowcast"))
+        .withColumn("nowcast", F.coalesce(constant, on_the_line))
+        .select(*SERIES_KEY, "n_years", "next_year", "growth_factor", "nowcast")
     )
 
 

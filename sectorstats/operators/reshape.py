@@ -5,7 +5,7 @@ standard sectors and then for any others, ``total_weighted``, ``total_unweighted
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +54,12 @@ def column_sources(found: Collection[str]) -> dict[str, tuple[str, ...]]:
     return sources
 
 
+@cache
+def _sector_sum(measure: str, sector: str, codes: tuple[str, ...]) -> Column:
+    """The sum of the column ``measure`` over these codes. The datasets share it, to save calls to the JVM."""
+    return F.sum(F.when(F.col("nace_code").isin(*codes), F.col(measure))).alias(f"{measure}_{sector.lower()}")
+
+
 def pivot_sectors(
     long: DataFrame, key: Sequence[str], sources: Mapping[str, Sequence[str]], values: Mapping[str, Column | str]
 ) -> DataFrame:
@@ -61,18 +67,14 @@ def pivot_sectors(
 
     A sector without rows is null; one whose rows are all null or NaN is 0. Rows with a null in the key go.
     """
-    zero, nace_code = F.lit(0.0), F.col("nace_code")
-    rows = long.where(nace_code.isin([code for listed in sources.values() for code in listed])).dropna(subset=list(key))
+    zero, codes = F.lit(0.0), [code for listed in sources.values() for code in listed]
+    rows = long.where(F.col("nace_code").isin(codes)).dropna(subset=list(key))
     if not sources:
         return rows.select(*key)
 
     terms = {measure: F.coalesce(F.nanvl(value, zero), zero) for measure, value in values.items()}
-    sums = (
-        F.sum(F.when(nace_code.isin(*listed), term)).alias(f"{measure}_{sector.lower()}")
-        for sector, listed in sources.items()
-        for measure, term in terms.items()
-    )
-    return rows.groupBy(*key).agg(*sums)
+    sums = (_sector_sum(measure, sector, tuple(listed)) for sector, listed in sources.items() for measure in values)
+    return rows.withColumns(terms).groupBy(*key).agg(*sums)
 
 
 def lay_out(

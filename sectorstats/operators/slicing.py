@@ -48,7 +48,7 @@ class Slice:
     def condition(self) -> Column:
         """The slice as a condition that Spark pushes into the scan."""
         cube, sector = F.col("cube_code"), F.col("nace_r2")
-        cubes = [(cube == code) & sector.isin(*wanted) if wanted else cube == code for code, wanted in self.cubes.items()]
+        cubes = [(cube == code) & sector.isin(*own) if own else cube == code for code, own in self.cubes.items()]
         parts = [reduce(or_, cubes)]
         for name, codes in self.wanted_codes.items():
             if not codes:

@@ -133,7 +133,7 @@ def skipped_rows(datasets: Sequence[Dataset], cells: DataFrame) -> DataFrame:
     for dataset in datasets:
         by_rule[dataset.measure.valid_period].append(dataset)
     breaks = {rule: ~rule() for rule in by_rule}
-    malformed = reduce(or_, (F.col("cube_code").isin(cubes_of(group)) & breaks[rule] for rule, group in by_rule.items()))
-    skipped_by = F.array(*(F.when(one.cells.condition & breaks[one.measure.valid_period], one.name) for one in datasets))
-    rows = cells.where(F.col("obs_value").isNotNull() & malformed)
-    return rows.select(F.explode(F.array_compact(skipped_by)).alias("dataset"), *CELL_KEY, "obs_value")
+    malformed = (F.col("cube_code").isin(cubes_of(group)) & breaks[rule] for rule, group in by_rule.items())
+    skipped_by = (F.when(one.cells.condition & breaks[one.measure.valid_period], one.name) for one in datasets)
+    rows = cells.where(F.col("obs_value").isNotNull() & reduce(or_, malformed))
+    return rows.select(F.explode(F.array_compact(F.array(*skipped_by))).alias("dataset"), *CELL_KEY, "obs_value")

@@ -126,7 +126,8 @@ def pivot_paired(spark: SparkSession, data_dir: str, dataset: Dataset = catalog.
     weights = weights_from_shares(tables["weight_shares"], tables["areas"])
     cells, revisions = (tables[name].where(dataset.reads) for name in ("observations", "cell_revisions"))
     landed = result_of(spark, lambda: long_rows(dataset, tables))
-    revised = result_of(spark, lambda: long_rows(dataset, tables.replace(observations=merge_revisions(cells, revisions))))
+    revised_tables = tables.replace(observations=merge_revisions(cells, revisions))
+    revised = result_of(spark, lambda: long_rows(dataset, revised_tables))
 
     weighted = weigh_long(landed, weights, dataset.weight_type, geo="country_code")
     weighted = weighted.withColumn("obs_value", F.col("weighted_value") * F.col("copies"))

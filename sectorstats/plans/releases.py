@@ -70,7 +70,7 @@ def fetch_answers(requests: DataFrame, service: Service, output: TableFolder, fo
         outcome = F.col("outcome")
         reason = F.when(outcome == "pending", "pending").when(outcome == "failed", "http_error")
         judged = outcomes.join(faults, "response_id", "left").withColumn("reason", F.coalesce(reason, "fault"))
-        failed = output.table("failed_requests").save(judged.where(F.col("reason").isNotNull()).drop("outcome", "fault"))
+        failed = output.table("failed_requests").save(judged.dropna(subset="reason").drop("outcome", "fault"))
 
         usable = arrivals.join(failed, "response_id", "left_anti")
         if force and held is not None:

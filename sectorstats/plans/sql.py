@@ -252,7 +252,10 @@ FROM ({EMPLOYMENT_BY_AGE_SEX}) old FULL JOIN ({over(_DATASETS["employment_by_age
 USING (country_code, country_name, year, sex, age)
 WHERE sectors_changed > 0"""
 
-_AREAS_READ = {"turnover_share_eu": f"(geo IN {MEMBERS} OR geo = 'EU27_2020')", "turnover_share_gdp": f"geo IN {MEMBERS}"}
+_AREAS_READ = {
+    "turnover_share_eu": f"(geo IN {MEMBERS} OR geo = 'EU27_2020')",
+    "turnover_share_gdp": f"geo IN {MEMBERS}",
+}
 
 
 def _read_by(name: str, where: str) -> str:

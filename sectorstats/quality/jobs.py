@@ -1,4 +1,4 @@
-"""Checks of the landed cells and of the weights. Each reads from ``data_dir``, changes nothing and returns its findings.
+"""Checks of the landed cells and of the weights. Each reads from ``data_dir`` and returns its findings.
 
 Where a cell is repeated, the checks of sums and outliers take it once, with its greatest value.
 """
@@ -183,7 +183,10 @@ def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         ("time_period", F.col("bad_period"), F.lit("periods")),
         *((name, dim_code(name), F.concat(F.lit("list "), listed)) for name, listed in code_lists.items()),
     ]
-    checks = [F.struct(F.lit(name).alias("field"), code.alias("code"), to.alias("known_in")) for name, code, to in fields]
+    checks = [
+        F.struct(F.lit(name).alias("field"), code.alias("code"), known_in.alias("known_in"))
+        for name, code, known_in in fields
+    ]
     return (
         cells.groupBy(*SERIES_KEY, F.when(~is_period(), F.col("time_period")).alias("bad_period"))
         .count()
@@ -295,12 +298,13 @@ def weight_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def weight_drift(
     spark: SparkSession, data_dir: str, tolerance: float = 0.010000001, blend: Blend = STANDARD_BLEND
 ) -> DataFrame:
-    """Where the stored matrix, which takes priority, has fallen behind the shares. The extrapolated year is left out."""
+    """Where the stored matrix, which takes priority, has fallen behind the shares, the target year apart."""
     matrix = as_matrix(spark.read.parquet(f"{data_dir}/weight_store.parquet"))
     shares = spark.read.parquet(f"{data_dir}/weight_shares.parquet")
     areas = read_or_default(spark, data_dir, "areas")
 
-    weight, stored_weight, source_weight = F.coalesce("weight", F.lit(0.0)), F.col("stored_weight"), F.col("source_weight")
+    weight = F.coalesce("weight", F.lit(0.0))
+    stored_weight, source_weight = F.col("stored_weight"), F.col("source_weight")
     stored = (
         weights_by_code(matrix.where(F.col("weight_type").isin(*SHARE_TYPES)))
         .join(members(areas), "geo", "left_semi")

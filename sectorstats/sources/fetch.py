@@ -37,4 +37,5 @@ class LiveService:
             .repartition(self.connections, "request_id")
             .mapInArrow(self.client.ask_all, from_arrow_schema(ANSWER, prefer_timestamp_ntz=True))
         )
-        return materialized(answers.select(F.xxhash64("request_id", "attempt", "received_at").alias("response_id"), "*"))
+        response_id = F.xxhash64("request_id", "attempt", "received_at").alias("response_id")
+        return materialized(answers.select(response_id, "*"))

@@ -15,13 +15,16 @@ _ANSWER = ("response_id", "cube_code", "received_at")
 
 # Fields of another shape become null. An index is a list of codes or an object of positions.
 _DOCUMENT = (
-    "STRUCT<id: ARRAY<STRING>, value: MAP<STRING, VARIANT>, "
+    "STRUCT<id: ARRAY<STRING>, value: VARIANT, "
     "dimension: MAP<STRING, STRUCT<category: STRUCT<index: VARIANT, label: MAP<STRING, VARIANT>>>>>"
 )
 
 # Spark's parser also refuses JSON for its size, but never below this many bytes.
 _ALWAYS_PARSED_BYTES = 8 * 2**20
 
+# So many dimensions of ``dims`` are decoded in compiled code; any further ones take a slower function per cell.
+_COMPILED_AXES = 6
+
 
 def _codes_in_order(index: Column) -> Column:
     """The codes of a dimension's index; null if it is neither a list nor an object."""
@@ -36,14 +39,21 @@ def _combinations(codes: Column) -> Column:
     return F.aggregate(codes, one, lambda n, dimension: F.coalesce(F.try_multiply(n, F.size(dimension)), largest))
 
 
-def _as_cell(entry: Column) -> Column:
-    """An entry of ``value``, with null for a key that is no plain number and for a value that is no number.
+def _numbers(value: Column) -> Column:
+    """The object ``value`` as a map, with null for what is no number; null if it is no object.
 
-    Values are cast from their JSON text, as a direct cast would let "7" and true pass for numbers.
+    A direct cast would let "7" and true pass for numbers, so where those occur, values are cast from their text.
     """
-    number = entry["key"].try_cast("long")
-    value = F.when(~F.is_variant_null(entry["value"]), F.to_json(entry["value"]).try_cast("double"))
-    return F.struct(F.when(number.cast("string") == entry["key"], number).alias("cell_index"), value.alias("obs_value"))
+    entries = value.try_cast("map<string, variant>")
+    from_text = F.transform_values(entries, lambda key, entry: F.to_json(entry).try_cast("double"))
+    return F.when(F.to_json(value).rlike(':["tf]'), from_text).otherwise(value.try_cast("map<string, double>"))
+
+
+def _as_cell(entry: Column) -> Column:
+    """An entry of those numbers, with null for a key that is no plain number."""
+    index = entry["key"].try_cast("long")
+    plain_index = F.when(index.cast("string") == entry["key"], index)
+    return F.struct(plain_index.alias("cell_index"), entry["value"].alias("obs_value"))
 
 
 def parse_documents(responses: DataFrame) -> DataFrame:
@@ -73,13 +83,13 @@ def parse_answers(answers: DataFrame) -> DataFrame:
         .when(document.isNull() & is_large_object & (F.json_array_length(enclosed) == 2), "too_large")
         .when(document.isNull(), "not_json")
         .when(document["id"].isNull(), "bad_id")
-        .when(document["value"].isNull(), "bad_value")
+        .when(F.col("numbers").isNull(), "bad_value")
         .when(F.exists(codes, lambda dimension: dimension.isNull()), "bad_dimension")
     )
 
     indexes = F.transform(document["id"], lambda name: F.try_element_at(dimensions, name)["category"]["index"])
     cells = F.filter(
-        F.transform(F.map_entries(document["value"]), _as_cell),
+        F.transform(F.map_entries("numbers"), _as_cell),
         lambda cell: cell["cell_index"].between(0, F.col("n_combinations") - 1) & cell["obs_value"].isNotNull(),
     )
     geo_labels = F.try_element_at(dimensions, F.lit("geo"))["category"]["label"]
@@ -90,7 +100,7 @@ def parse_answers(answers: DataFrame) -> DataFrame:
         .withColumn("parsed", F.when(has_landed, F.try_parse_json(enclosed)))
         # A generator of one row keeps Spark from copying its work into every filter that follows.
         .withColumn("document", F.explode(F.array(typed)))
-        .withColumn("codes", F.transform(indexes, _codes_in_order))
+        .withColumns({"codes": F.transform(indexes, _codes_in_order), "numbers": _numbers(document["value"])})
         .select("*", F.stack(F.lit(1), fault, _combinations(codes)).alias("fault", "n_combinations"))
         .select(
             *_ANSWER,
@@ -165,29 +175,29 @@ def _with_axes(documents: DataFrame) -> DataFrame:
 
 def decode_cells(documents: DataFrame) -> DataFrame:
     """One row per stored value, with the columns of a cell and the answer that it came from."""
-
-    def completed(cell: Column) -> Column:
-        def code_on(axis: Column) -> Column:
-            place = F.call_function("div", cell["cell_index"], axis["stride"]) % F.array_size(axis["codes"])
-            return axis["codes"][place.cast("int")]
-
-        return F.struct(
-            cell["cell_index"].alias("cell_index"),
-            F.array_join(F.transform("other_axes", code_on), ";").alias("dims"),
-            code_on(F.col("sector_axis")).alias("nace_r2"),
-            code_on(F.col("geo_axis")).alias("geo"),
-            code_on(F.col("time_axis")).alias("time_period"),
-            cell["obs_value"].alias("obs_value"),
-        )
-
-    # A generator of one row keeps Spark from moving the axes' work into the function that runs per cell.
-    axes = ["sector_axis", "geo_axis", "time_axis", "other_axes"]
-    with_axes = _with_axes(documents.where(F.col("fault").isNull()))
+    index, n_others = F.col("cell.cell_index"), F.size("other_axes")
+
+    def code_on(axis: Column, cell_index: Column = index) -> Column:
+        place = F.call_function("div", cell_index, axis["stride"]) % F.array_size(axis["codes"])
+        return axis["codes"][place.cast("int")]
+
+    def further_pairs(cell: Column) -> Column:
+        further_axes = F.slice("other_axes", _COMPILED_AXES + 1, n_others)
+        return F.array_join(F.transform(further_axes, lambda axis: code_on(axis, cell["cell_index"])), ";")
+
+    own_axes = {"nace_r2": "sector_axis", "geo": "geo_axis", "time_period": "time_axis"}
+    first_axes = {f"axis_{place}": F.get("other_axes", place) for place in range(_COMPILED_AXES)}
+    further = F.when(n_others > _COMPILED_AXES, F.transform("cells", further_pairs))
+    # A generator of one row keeps Spark from moving the work on a document's axes to its cells.
+    per_document = F.stack(F.lit(1), *own_axes.values(), *first_axes.values(), further)
+    dims = F.concat_ws(";", *(code_on(F.col(axis)) for axis in first_axes), F.get("further", "place"))
     return (
-        with_axes.select(*_ANSWER, "cells", F.stack(F.lit(1), *axes).alias(*axes))
-        # Cells are completed before they become rows, so that no row carries a copy of the code lists.
-        .select(*_ANSWER, F.inline(F.transform("cells", completed)).alias("cell_index", *CELL_KEY[1:], "obs_value"))
-        .select("response_id", "cell_index", *CELL_KEY, "obs_value", "received_at")
+        _with_axes(documents.where(F.col("fault").isNull()))
+        .select(*_ANSWER, "cells", per_document.alias(*own_axes.values(), *first_axes, "further"))
+        # The explosion and the projection are compiled into one loop, so no cell gets a copy of the code lists.
+        .select("*", F.posexplode("cells").alias("place", "cell"))
+        .withColumns({"dims": dims, **{column: code_on(F.col(axis)) for column, axis in own_axes.items()}})
+        .select("response_id", index, *CELL_KEY, "cell.obs_value", "received_at")
     )
 
 

@@ -133,7 +133,8 @@ def stream_weight_history(
     edit = ["edit_id", *MATRIX_KEY, "weight", "edited_at"]
 
     def latest_versions(versions: DataFrame) -> DataFrame:
-        return versions.groupBy(*edit).agg(*(F.max_by(name, "batch_no").alias(name) for name in ("version", "replaced_by")))
+        latest = (F.max_by(name, "batch_no").alias(name) for name in ("version", "replaced_by"))
+        return versions.groupBy(*edit).agg(*latest)
 
     history = ChangeLog(output_folder(spark, output_dir), "weight_history", latest_versions)
 

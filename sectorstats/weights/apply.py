@@ -1,6 +1,7 @@
 """Multiplying values by their sector's weight."""
 
 from collections.abc import Collection, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ def _of_type(weights: DataFrame, weight_type: str) -> DataFrame:
 
 
 def _weighted_columns(horizontal_weight: Column) -> list[Column]:
-    """A row's ``sector_class``, ``weight`` and ``weighted_value``. NaN is missing, and weight 0 gives 0 for any value."""
+    """A row's ``sector_class``, ``weight`` and ``weighted_value``. NaN is missing, and weight 0 always gives 0."""
     is_full, is_horizontal = F.col("nace_code").isin(*FULL_WEIGHT_SECTORS), F.col("nace_code").isin(*HORIZONTAL_SECTORS)
     weight = F.when(is_full, 1.0).when(is_horizontal, F.nanvl(horizontal_weight, F.lit(None)))
     return [
@@ -108,6 +109,23 @@ def weigh_cells(cells: DataFrame, shares: DataFrame, areas: DataFrame) -> DataFr
     )
 
 
+@cache
+def _weight_of(sector: str) -> Column:
+    """A sector's weight among those of an area and year. The datasets share it, to save calls to the JVM."""
+    return F.max(F.when(F.col("horizontal_code") == sector, F.col("weight"))).alias(f"weight_{sector}")
+
+
+@cache
+def _weighted_sum(sector: str, is_looked_up: bool) -> Column:
+    """A sector's weighted column, shared likewise. An infinite share times a zero weight is 0 here, not NaN."""
+    value = F.col(sector_column(UNWEIGHTED, sector))
+    weighted = value if sector in FULL_WEIGHT_SECTORS else F.when(value.isNotNull(), 0.0)
+    if is_looked_up:
+        weight = F.col(f"weight_{sector}")
+        weighted = F.when(weight != 0, value * weight).otherwise(weighted)
+    return weighted.alias(f"{WEIGHTED}_{sector.lower()}")
+
+
 def weigh_pivot(pivot: DataFrame, sectors: Collection[str], weights: DataFrame | None, weight_type: str) -> DataFrame:
     """Add the weighted column of each sector to a pivot of unweighted sums.
 
@@ -116,19 +134,6 @@ def weigh_pivot(pivot: DataFrame, sectors: Collection[str], weights: DataFrame |
     """
     looked_up = [] if weights is None else [sector for sector in sectors if sector in HORIZONTAL_SECTORS]
     if looked_up:
-        code, weight = F.col("horizontal_code"), F.col("weight")
-        columns = (F.max(F.when(code == sector, weight)).alias(f"weight_{sector}") for sector in looked_up)
-        per_area_year = _of_type(weights, weight_type).groupBy(F.col("geo").alias("country_code"), "year").agg(*columns)
-        pivot = pivot.join(per_area_year, ["country_code", "year"], "left")
-
-    def weighted(sector: str) -> Column:
-        value = F.col(sector_column(UNWEIGHTED, sector))
-        if sector in FULL_WEIGHT_SECTORS:
-            return value
-        if sector not in looked_up:
-            return F.when(value.isNotNull(), 0.0)
-        # An infinite share times a zero weight is 0 here, not NaN.
-        own_weight = F.col(f"weight_{sector}")
-        return F.when(own_weight != 0, value * own_weight).when(value.isNotNull(), 0.0)
-
-    return pivot.select("*", *(weighted(sector).alias(f"{WEIGHTED}_{sector.lower()}") for sector in sectors))
+        per_area_year = _of_type(weights, weight_type).groupBy(F.col("geo").alias("country_code"), "year")
+        pivot = pivot.join(per_area_year.agg(*map(_weight_of, looked_up)), ["country_code", "year"], "left")
+    return pivot.select("*", *(_weighted_sum(sector, sector in looked_up) for sector in sectors))

@@ -63,10 +63,11 @@ def blended_shares(shares: DataFrame, types: Sequence[str], blend: Blend, proven
             results.append(join_codes(F.when(is_target, F.concat(*counted)).otherwise(own)).alias(f"{kind}_codes"))
 
     both_years = F.array(ref_year, F.lit(blend.target_year))
+    counts_for = F.when(ref_year.isin(blend.source_years), both_years).otherwise(F.array(ref_year))
     return (
         _usable(shares, types)
         .where(ref_year != blend.target_year)
-        .withColumn("year", F.explode(F.when(ref_year.isin(blend.source_years), both_years).otherwise(F.array(ref_year))))
+        .withColumn("year", F.explode(counts_for))
         .groupBy(*SHARE_KEY)
         .agg(*per_lag)
         .select(*SHARE_KEY, *results)
@@ -90,7 +91,8 @@ def weights_from_shares(
 def with_earlier_years(shares: DataFrame, areas: DataFrame, lags: Sequence[int]) -> DataFrame:
     """``member_sums`` with ``weight_<lag>``, the weight that many calendar years earlier, or null."""
     years = Window.partitionBy("geo", "horizontal_code").orderBy("year")
-    earlier = {f"{kind}_{lag}": F.max(kind).over(years.rangeBetween(-lag, -lag)) for kind in SHARE_TYPES for lag in lags}
+    frames = {lag: years.rangeBetween(-lag, -lag) for lag in lags}
+    earlier = {f"{kind}_{lag}": F.max(kind).over(frames[lag]) for kind in SHARE_TYPES for lag in lags}
     rows = (F.struct(F.lit(kind), kind, *(f"{kind}_{lag}" for lag in lags)) for kind in SHARE_TYPES)
     row_type = f"struct<weight_type: string, weight: double, {', '.join(f'weight_{lag}: double' for lag in lags)}>"
     sums = summed_shares(shares).join(members(areas), "geo", "left_semi").withColumns(earlier)

@@ -5,7 +5,14 @@ import random
 from pyspark.sql import functions as F
 
 from sectorstats.sources import jobs
-from sectorstats.sources.jsonstat import area_labels, decode_cells, newest_cells, parse_answers, parse_documents, verdicts
+from sectorstats.sources.jsonstat import (
+    area_labels,
+    decode_cells,
+    newest_cells,
+    parse_answers,
+    parse_documents,
+    verdicts,
+)
 from tests.builders import answer, document
 from tests.compare import assert_rows
 
@@ -99,8 +106,8 @@ def test_verdicts(build):
 
 
 def test_the_last_of_a_repeated_key_counts(build):
-    repeating = SMALL.replace('"value": {', '"size": [2], "size": [3], "status": {"0": "p", "0": "e"}, "value": {"0": 9, ')
-    documents = parsed(build, repeating)
+    repeats = '"size": [2], "size": [3], "status": {"0": "p", "0": "e"}, "value": {"0": 9, '
+    documents = parsed(build, SMALL.replace('"value": {', repeats))
     assert_rows(decode_cells(documents).select("cell_index", "obs_value"), [(0, 1.0), (2, 0.0), (4, 2.5)])
     assert_rows(area_labels(documents).select("geo_label"), [("Österreich",)])
 
@@ -111,7 +118,8 @@ def test_a_document_beyond_the_parsers_limits_is_not_called_malformed(build):
         body = F.concat(F.lit(f'{SMALL[:-1]}, "note": "'), note, F.lit(ending))
         return build.frame("cube_responses", [answer(1, None)]).repartition(2).withColumn("body", body)
 
-    assert [parse_answers(with_note(end)).select("fault").first().fault for end in ('"}', '"')] == ["too_large", "not_json"]
+    faults = [parse_answers(with_note(ending)).select("fault").first().fault for ending in ('"}', '"')]
+    assert faults == ["too_large", "not_json"]
 
 
 def test_labels_are_the_text_entries_of_usable_documents(build):

@@ -42,7 +42,11 @@ def test_a_failed_cube_stops_the_run_until_a_restart_fetches_it(spark, build, ou
 
     assert_rows(
         fetch_and_publish(spark, folder, output.path, datasets=DATASETS).select(columns),
-        [("hazardous_waste", 5.0, "saved", 1), ("data_analytics", None, "failed", 1), ("hours_worked", None, "not_run", 0)],
+        [
+            ("hazardous_waste", 5.0, "saved", 1),
+            ("data_analytics", None, "failed", 1),
+            ("hours_worked", None, "not_run", 0),
+        ],
     )
     assert DatasetStore(output).names() == ["hazardous_waste"]
     assert_rows(output.read("failed_requests").select("request_id", "reason"), [(2, "pending"), (4, "not_json")])
@@ -55,7 +59,11 @@ def test_a_failed_cube_stops_the_run_until_a_restart_fetches_it(spark, build, ou
 
     assert_rows(
         fetch_and_publish(spark, folder, output.path, recovered, datasets=DATASETS[:2]).select(columns),
-        [("hazardous_waste", 5.0, "saved", 1), ("data_analytics", 1.0, "saved", 0), ("data_analytics", 2.0, "saved", 0)],
+        [
+            ("hazardous_waste", 5.0, "saved", 1),
+            ("data_analytics", 1.0, "saved", 0),
+            ("data_analytics", 2.0, "saved", 0),
+        ],
     )
 
 
@@ -67,7 +75,7 @@ def test_a_strict_run_stops_at_any_failed_request(spark, build):
 
 
 def test_a_new_release_replaces_a_slice_whole_unless_its_fetch_fails(spark, build, output):
-    requests = [request(1, WASTE, "AT"), request(2, WASTE, "AT", 1), request(3, WASTE, "BE"), request(4, WASTE, "BE", 1)]
+    requests = [request(number, WASTE, geo, at=number) for number, geo in enumerate(["AT", "AT", "BE", "BE"], 1)]
     answers = [landed(1, WASTE, "AT", in_2018=1, in_2020=2), landed(2, WASTE, "AT", in_2020=3, in_2022=4)]
     answers += [landed(3, WASTE, "BE", in_2020=7), answer(4, "{")]
     folder = build.files(cube_requests=requests, cube_responses=answers, areas=AREAS)
@@ -87,7 +95,8 @@ def test_a_fetch_per_area_brings_the_aggregate(build, output, areas):
         geos = [geo for geo in known if geo in asked.get("geo", known)]
         codes = {"indic_sb": ["V12110"], "nace_r2": ["C31"], "time": ["2023"], "geo": geos}
         described = {name: {"category": {"index": index}} for name, index in codes.items()}
-        return 200, json.dumps({"id": list(codes), "dimension": described, "value": dict(enumerate(map(known.get, geos)))})
+        values = dict(enumerate(map(known.get, geos)))
+        return 200, json.dumps({"id": list(codes), "dimension": described, "value": values})
 
     tables, datasets = build.inputs(areas=areas), [catalog.TURNOVER_SHARE_EU]
     service = LiveService("https://a.invalid", "https://b.invalid", client=Client(transport=transport))

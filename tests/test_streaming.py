@@ -137,7 +137,7 @@ def edit_for(number, geo):
         (jobs.stream_release_monitor, "cell_revisions", revision_for, 3),
     ],
 )
-def test_a_small_batch_on_a_large_table_writes_only_what_it_changes(spark, build, output, job, feed, row_for, n_written):
+def test_a_small_batch_writes_only_what_it_changes(spark, build, output, job, feed, row_for, n_written):
     backlog = [row_for(number, f"G{number}") for number in range(1000)]
     folder = build.files(observations=[], weight_shares=[], areas=AREAS, **{feed: backlog})
     assert job(spark, folder, output.path).count() == 1000
