@@ -33,7 +33,10 @@ def _sized_up(lookup: DataFrame) -> tuple[DataFrame, bool]:
     if estimated_bytes(written) > limit:
         return written, False
     (plain_bytes,) = written.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()
-    return written, (plain_bytes or 0) <= limit * _USUAL_COMPRESSION
+    if (plain_bytes or 0) <= limit * _USUAL_COMPRESSION:
+        return written, True
+    # Left to itself, Spark would broadcast this one for its small files.
+    return written.hint("merge"), False
 
 
 def _evened_out(
