@@ -4,6 +4,7 @@ Nothing here is taken from the catalog, so a slip in a definition shows. A datas
 ``cells``, ``labels`` and ``weights``, which ``over`` binds.
 """
 
+import re
 from collections.abc import Callable
 
 from sectorstats.operators.sql import (
@@ -24,7 +25,7 @@ from sectorstats.operators.sql import (
     holds,
     sector_in,
 )
-from sectorstats.sources.sql import NEWEST_CELLS, NEWEST_LABELS
+from sectorstats.sources.sql import ANSWER_VERDICTS, NEWEST_CELLS, NEWEST_LABELS, REQUEST_OUTCOMES
 from sectorstats.weights.sql import BUILT_MATRIX, SHARE_WEIGHTS
 
 SECTORS = sorted(f"{HORIZONTAL} C31 F M71 N81".lower().split())
@@ -315,3 +316,52 @@ SELECT country_code, country_name, year, sex, age, {_PAIRED_SECTORS},
 FROM ({EMPLOYMENT_BY_AGE_SEX}) landed
 LEFT JOIN ({over(_DATASETS["employment_by_age_sex"].wide(), REVISED_CELLS)}) revised
 USING (country_code, country_name, year, sex, age)"""
+
+_JUDGED_REQUESTS = f"""
+    SELECT o.*, requested_at, list_sort(list_distinct(string_split(query, '&'))) AS filters,
+           coalesce(verdict IN ('ok', 'empty'), false) AS is_usable
+    FROM ({REQUEST_OUTCOMES}) o JOIN cube_requests USING (request_id)
+    LEFT JOIN (SELECT response_id, verdict FROM ({ANSWER_VERDICTS})) USING (response_id)"""
+
+
+def _totals_of(requests: str) -> str:
+    return f"""
+        WITH held AS MATERIALIZED (
+            FROM cube_responses WHERE response_id IN (SELECT response_id FROM ({requests}) WHERE is_usable))
+        FROM (WITH cube_responses AS (FROM held) FROM ({TOTALS_FROM_ANSWERS}))"""
+
+
+TOTALS_OF_TWO_RELEASES = f"""
+WITH ranked AS MATERIALIZED (
+    SELECT *, lag(request_id) OVER same IS NULL AS is_first, lead(request_id) OVER same IS NULL AS is_last,
+           last(is_usable) OVER (same ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS is_replaced
+    FROM ({_JUDGED_REQUESTS})
+    WINDOW same AS (PARTITION BY cube_code, endpoint, filters ORDER BY requested_at, request_id))
+SELECT dataset, country_code, country_name, year, breakdown_1, breakdown_2,
+       old.total_weighted AS old_weighted, old.total_unweighted AS old_unweighted,
+       new.total_weighted AS new_weighted, new.total_unweighted AS new_unweighted
+FROM ({_totals_of("FROM ranked WHERE is_first")}) old
+FULL JOIN ({_totals_of("FROM ranked WHERE if(is_replaced, is_last, is_first)")}) new
+USING (dataset, country_code, country_name, year, breakdown_1, breakdown_2)"""
+
+_CUBES_READ = ", ".join(
+    f"({list(_DATASETS).index(name)}, '{name}', '{cube}')"
+    for name, where in _SLICES
+    for cube in re.findall("cube_code = '([^']+)'", where)
+)
+
+TOTALS_UP_TO_A_FAILED_CUBE = f"""
+WITH judged AS MATERIALIZED ({_JUDGED_REQUESTS}),
+cubes AS (
+    SELECT cube_code, count(*) FILTER (NOT is_usable) AS n_failed,
+           bool_or(is_usable) AND bool_and(is_usable OR contains(query, '&geo=')) AS is_whole
+    FROM judged GROUP BY cube_code),
+needs AS (
+    SELECT turn, dataset, coalesce(sum(n_failed), 0)::BIGINT AS failed_requests,
+           min(if(bool_and(is_whole IS TRUE), NULL, turn)) OVER () AS stop
+    FROM (VALUES {_CUBES_READ}) AS wanted (turn, dataset, cube_code) LEFT JOIN cubes USING (cube_code)
+    GROUP BY turn, dataset),
+statuses AS (SELECT *, CASE WHEN turn = stop THEN 'failed' WHEN turn > stop THEN 'not_run' ELSE 'saved' END AS status
+             FROM needs)
+SELECT s.dataset, t.* EXCLUDE (dataset), status, failed_requests
+FROM statuses s LEFT JOIN ({_totals_of("FROM judged")}) t ON t.dataset = s.dataset AND status = 'saved'"""

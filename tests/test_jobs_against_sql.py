@@ -9,7 +9,7 @@ from sectorstats.models import jobs as model_jobs
 from sectorstats.models import sql as model_sql
 from sectorstats.operators import jobs as cell_jobs
 from sectorstats.operators import sql as cell_sql
-from sectorstats.plans import dataset_jobs
+from sectorstats.plans import dataset_jobs, releases
 from sectorstats.plans import jobs as plan_jobs
 from sectorstats.plans import sql as plan_sql
 from sectorstats.quality import jobs as quality_jobs
@@ -56,6 +56,8 @@ BATCH_JOBS = [
     (plan_jobs.stale_datasets, plan_sql.REVISIONS_PER_DATASET),
     (plan_jobs.revision_refresh, plan_sql.REVISED_ROWS),
     (plan_jobs.pivot_paired, plan_sql.LANDED_BESIDE_REVISED),
+    (releases.fetch_and_publish, plan_sql.TOTALS_UP_TO_A_FAILED_CUBE),
+    (releases.release_refetch, plan_sql.TOTALS_OF_TWO_RELEASES),
     (source_jobs.request_dedupe, source_sql.DISTINCT_SLICES),
     (source_jobs.cube_ingest, source_sql.REQUEST_OUTCOMES),
     (source_jobs.cube_validate, source_sql.ANSWER_VERDICTS),
