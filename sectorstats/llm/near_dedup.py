@@ -210,8 +210,10 @@ def _anchors_by_signature(buckets: DataFrame, signatures: DataFrame, crowded: Da
         return pa.table({"anchor": anchors, "doc_id": ids, "n_shingles": bucket["n_shingles"]}).filter(has_partner)
 
     marked = signatures.join(crowded, "doc_id", "left").fillna({"crowded": False})
+    # A repeated row is listed once per copy on both sides, which would square its copies in the join.
+    member = F.explode(F.array_distinct("members"))
     return (
-        buckets.select(F.xxhash64("members").alias("bucket"), F.explode("members").alias("doc_id"))
+        buckets.select(F.xxhash64("members").alias("bucket"), member.alias("doc_id"))
         .join(marked, "doc_id")
         .groupBy("bucket")
         .applyInArrow(verify, "anchor long, doc_id long, n_shingles long")
