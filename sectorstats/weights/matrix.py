@@ -65,20 +65,31 @@ def build_matrix(shares: DataFrame, areas: DataFrame, blend: Blend = STANDARD_BL
     """The complete matrix: every type, member, horizontal sector and year, gaps filled with 0.
 
     The years are the extrapolated one and all that occur in the shares; shares off this grid are
-    dropped. Each type's rows are sorted by code, year and sector. The types stay side by side in
-    one row until after the last shuffle.
+    dropped. Each type's rows are sorted by code, year and sector. Only the summed shares and a row per
+    member are shuffled: the grid and the types are spelled out by the task that writes them.
     """
-    place = ["country_code", "year", "horizontal_code"]
-    known = blended_shares(shares, SHARE_TYPES, blend, provenance=True).withColumnRenamed("geo", "country_code")
-    countries = members(areas).toDF("country_code", "country_name")
-    grid = _for_each_year_and_sector(spread(countries, "country_code"), grid_years(shares, blend))
+    slot = F.struct("year", "horizontal_code")
+    weights = F.struct(*SHARE_TYPES, *(f"{kind}_codes" for kind in SHARE_TYPES))
+    known = blended_shares(shares, SHARE_TYPES, blend, provenance=True)
+    listed = members(areas).select("geo", F.struct("area_name").alias("member"))
+    # Left to itself, Spark would choose the number of tasks by the few rows that are shuffled, not by the grid.
+    n_tasks = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    countries = (
+        known.select("geo", F.struct(slot, weights).alias("entry"))
+        .unionByName(listed, allowMissingColumns=True)
+        .repartitionByRange(n_tasks, "geo")
+        # Once summed, an area has one entry per year and sector, however many of the shares are its own.
+        .groupBy("geo")
+        .agg(F.collect_list("member").alias("members"), F.map_from_entries(F.collect_list("entry")).alias("known"))
+        .select(F.col("geo").alias("country_code"), F.explode("members.area_name").alias("country_name"), "known")
+    )
     zero, no_codes = F.lit(0.0), F.lit("")
     types = [F.lit(ZERO_TYPE), zero, no_codes]
     for kind in SHARE_TYPES:
-        types += [F.lit(kind), F.coalesce(kind, zero), F.coalesce(f"{kind}_codes", no_codes)]
+        types += [F.lit(kind), F.coalesce(f"found.{kind}", zero), F.coalesce(f"found.{kind}_codes", no_codes)]
     return (
-        grid.join(known, place, "left")
-        .repartitionByRange(*place)
+        _for_each_year_and_sector(countries, grid_years(shares, blend))
+        .withColumn("found", F.try_element_at("known", slot))
         .select(*PLACE, F.stack(F.lit(len(SHARE_TYPES) + 1), *types).alias("weight_type", "weight", "primary_codes"))
         .select("weight_type", *PLACE, "weight", "primary_codes")
         .sortWithinPartitions(*MATRIX_KEY)
