@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sectorstats.codes import BY_CELL, CELL_KEY
 from sectorstats.session import spread
+from sectorstats.skew import split_by_bloom_filter
 
 _ANSWER = ("response_id", "cube_code", "received_at")
 
@@ -50,8 +51,14 @@ def _as_cell(entry: Column) -> Column:
 
 
 def parse_documents(responses: DataFrame) -> DataFrame:
-    """``parse_answers`` for a table that may hold an answer more than once."""
-    return parse_answers(responses.select(*_ANSWER, "http_status", "body").dropDuplicates(["response_id"]))
+    """``parse_answers`` for a table that may hold an answer more than once.
+
+    The repeats are found from the ids alone, so that the bodies of the other answers needn't be shuffled.
+    """
+    answers = responses.select(*_ANSWER, "http_status", "body")
+    repeated_ids = answers.groupBy("response_id").count().where(F.col("count") > 1)
+    maybe_repeated, single = split_by_bloom_filter(answers, repeated_ids, "response_id")
+    return parse_answers(single.unionByName(maybe_repeated.dropDuplicates(["response_id"])))
 
 
 def parse_answers(answers: DataFrame) -> DataFrame:
