@@ -6,6 +6,7 @@ standard sectors and then for any others, ``total_weighted``, ``total_unweighted
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cache, reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,6 +78,24 @@ def pivot_sectors(
     return rows.withColumns(terms).groupBy(*key).agg(*sums)
 
 
+@cache
+def _value_columns(present: frozenset[str], measures: tuple[str, ...]) -> tuple[Column, ...]:
+    """The sectors' columns in their published order, then the row totals. Datasets of one shape share them."""
+    sectors = [*WIDE_SECTORS, *sorted(present.difference(WIDE_SECTORS))]
+    zero, missing = F.lit(0.0), F.lit(None).cast("double")
+    cells = [
+        F.col(sector_column(measure, sector)) if sector in present else missing.alias(f"{measure}_{sector.lower()}")
+        for sector in sectors
+        for measure in measures
+    ]
+    totals = []
+    for measure in measures:
+        terms = [sector_column(measure, sector) for sector in sectors if sector in present] or [missing]
+        total = reduce(add, (F.coalesce(term, zero) for term in terms))
+        totals.append(F.when(F.coalesce(*terms).isNotNull(), total).alias(f"total_{measure}"))
+    return *cells, *totals
+
+
 def lay_out(
     pivoted: DataFrame,
     key: Sequence[str],
@@ -84,24 +103,9 @@ def lay_out(
     unit: str,
     measures: Sequence[str] = (WEIGHTED, UNWEIGHTED),
 ) -> DataFrame:
-    """Complete a pivot of the ``present`` sectors to a wide table, with row totals and the unit.
-
-    The columns are given as text, so that their hundreds of small expressions reach the JVM in one call.
-    """
-    sectors = [*WIDE_SECTORS, *sorted(set(present) - set(WIDE_SECTORS))]
-    cells = [
-        sector_column(measure, sector) if sector in present else f"double(NULL) AS {sector_column(measure, sector)}"
-        for sector in sectors
-        for measure in measures
-    ]
-
-    def total(measure: str) -> str:
-        columns = [sector_column(measure, sector) for sector in sectors if sector in present] or ["double(NULL)"]
-        in_order = " + ".join(f"coalesce({column}, 0D)" for column in columns)
-        return f"if(coalesce({', '.join(columns)}) IS NULL, NULL, {in_order}) AS total_{measure}"
-
+    """Complete a pivot of the ``present`` sectors to a wide table, with row totals and the unit."""
     keys = (f"`{column}`" for column in key)
-    return pivoted.selectExpr(*keys, *cells, *map(total, measures)).withColumn("unit", F.lit(unit))
+    return pivoted.select(*keys, *_value_columns(frozenset(present), tuple(measures)), F.lit(unit).alias("unit"))
 
 
 def to_wide(
