@@ -2,6 +2,7 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from sectorstats.functions import total_or_absent
 from sectorstats.plans import catalog
@@ -69,7 +70,7 @@ def test_size_classes_are_added_and_paired_unless_they_are_filtered(build):
     tables = build.inputs(observations=cells)
 
     def value(dataset):
-        return wide_table(dataset, tables).filter("country_code = 'AT'").first().unweighted_c31
+        return wide_table(dataset, tables).where(F.col("country_code") == "AT").first().unweighted_c31
 
     assert (value(catalog.TURNOVER), value(catalog.TURNOVER_SHARE_EU)) == (20, 100)
     assert value(catalog.TURNOVER.narrowed(lambda: total_or_absent("size_emp", "TOTAL"))) == 10

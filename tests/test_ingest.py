@@ -2,6 +2,7 @@ import io
 import urllib.error
 
 import pytest
+from pyspark.sql import functions as F
 
 from sectorstats.codes import CELL_KEY
 from sectorstats.operators.joins import matching
@@ -156,7 +157,7 @@ def test_requests_can_be_split_by_area(build):
     datasets = [catalog.HOURS_WORKED, catalog.ICT_USAGE.narrowed(geo="BE")]
     planned = plan_requests(datasets, tables["code_labels"], tables["areas"])
     assert_rows(
-        planned.selectExpr("cube_code", "filter(params, p -> p.dim = 'geo').code"),
+        planned.select("cube_code", F.filter("params", lambda param: param["dim"] == "geo")["code"]),
         [("lfsa_ewhun2", ["AT"]), ("lfsa_ewhun2", ["BE"]), ("lfsa_ewhun2", ["NO"]), ("isoc_r_ci_cm_pn2", ["BE"])],
     )
 

@@ -85,7 +85,8 @@ def test_a_document_of_several_megabytes_is_decoded_whole(build):
     geos = [f"G{number}" for number in range(20_000)]
     dimensions = {"geo": {geo: place for place, geo in enumerate(geos)}, "partner": geos[:10]}
     documents = parsed(build, document(dimensions, {n: n // 10 for n in range(200_000)}, dict(zip(geos, geos))))
-    assert decode_cells(documents).filter("geo = concat('G', int(obs_value))").count() == 200_000
+    geo_of_value = F.format_string("G%d", F.col("obs_value").cast("int"))
+    assert decode_cells(documents).where(F.col("geo") == geo_of_value).count() == 200_000
     assert area_labels(documents).count() == 20_000
 
 

@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sectorstats.codes import DETAILED_SECTORS, TOTALS
 from sectorstats.models import jobs
@@ -67,8 +68,8 @@ def test_constant_weights_are_fitted_exactly_and_too_few_not_at_all(build):
     shares = build.frame("weight_shares", [share("C25", year, 0.3) for year in range(2000, 2013)])
     fits = fit_coefficients(shares, areas).collect()
     assert [(fit.n_cases, sum(fit[2:5]), fit.rmse) for fit in fits] == [(10, pytest.approx(1), pytest.approx(0))] * 4
-    assert fit_coefficients(shares.filter("ref_year > 2000"), areas).isEmpty()
-    assert fit_coefficients(shares.filter("ref_year > 2011"), areas).isEmpty()
+    assert fit_coefficients(shares.where(F.col("ref_year") > 2000), areas).isEmpty()
+    assert fit_coefficients(shares.where(F.col("ref_year") > 2011), areas).isEmpty()
 
 
 def test_the_weight_model_beats_the_sector_means_on_held_out_rows(spark, rough_data, output):
@@ -205,12 +206,12 @@ def test_each_withheld_cell_gets_the_best_evidence_there_is(spark, build):
 def test_cells_that_are_hidden_on_purpose_are_estimated_closely(spark, tmp_path):
     tables = InputTables(spark, data_dir("sf0.01"))
     key = ["cube_code", "dims", "nace_r2", "geo", "time_period"]
-    hidden = f"pmod(xxhash64({', '.join(key)}), 30) = 0 OR pmod(xxhash64({', '.join(key[:-1])}), 200) = 0"
-    masked = tables["observations"].selectExpr(*key, f"if({hidden}, NULL, obs_value) AS obs_value")
+    hidden = (F.xxhash64(*key) % 30 == 0) | (F.xxhash64(*key[:-1]) % 200 == 0)
+    masked = tables["observations"].select(*key, F.when(~hidden, F.col("obs_value")).alias("obs_value"))
     for name, rows in {"observations": masked, "areas": tables["areas"], "sectors": tables["sectors"]}.items():
         rows.write.parquet(str(tmp_path / f"{name}.parquet"))
 
-    truth = tables["observations"].filter(f"({hidden}) AND obs_value > 0")
+    truth = tables["observations"].where(hidden & (F.col("obs_value") > 0))
     found = suppressed_cell_estimate(spark, str(tmp_path)).join(truth, key).toPandas()
     typical_error = (found.estimate / found.obs_value - 1).abs().groupby(found.method).median()
     assert found.estimate.notna().mean() > 0.97

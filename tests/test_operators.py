@@ -2,6 +2,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sectorstats.operators.annual import annual_means
@@ -75,8 +76,8 @@ def test_a_table_from_another_source_becomes_cells(build):
 def test_the_parent_is_appended_beside_the_published_one(build):
     cells = build.cells(cell("F41", 1), cell("F41", 1), cell("F42", 4), cell("F", 9), cell("F41 ", 50), cell(None, 7))
     appended = append_parent(cells)
-    assert appended.filter("NOT derived").count() == 6
-    assert_rows(appended.filter("derived").drop("derived"), [cell("F", 6.0)])
+    assert appended.where(~F.col("derived")).count() == 6
+    assert_rows(appended.where(F.col("derived")).drop("derived"), [cell("F", 6.0)])
 
 
 def test_one_child_anywhere_in_a_cube_displaces_all_its_published_parents(build):
@@ -146,16 +147,18 @@ def test_too_many_distinct_values_are_an_error(spark):
 
 
 def test_rows_are_numbered_across_tasks_and_files(spark, many_files):
-    rows = spark.range(900).selectExpr("if(id % 3 = 0, 0, id % 50) AS team", "hash(id) AS score")
-    window = "OVER (PARTITION BY team"
-    expected = rows.selectExpr("*", f"row_number() {window} ORDER BY score)", f"count(*) {window})").collect()
+    team = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50)
+    rows = spark.range(900).select(team.alias("team"), F.hash("id").alias("score"))
+    by_team = Window.partitionBy("team")
+    expected = rows.select("*", F.row_number().over(by_team.orderBy("score")), F.count("*").over(by_team)).collect()
     assert_rows(number_rows(rows, ["team"], ["score"]).select("team", "score", "position", "group_size"), expected)
 
 
 def test_copies_of_one_row_are_spread_over_tasks_and_all_kept(build, output, many_files):
     rows = build.frame("name STRING, copies BIGINT", [("b", 250), ("c", 1), ("b", 53), ("a", 10)])
     saved = output.table("t").save(sort_copies(rows, ["name"], bundle=10))
-    assert saved.filter("name = 'b'").selectExpr("left(_metadata.file_name, 10)").distinct().count() > 4
+    task_of_file = F.substring("_metadata.file_name", 1, 10)
+    assert saved.where(F.col("name") == "b").select(task_of_file).distinct().count() > 4
     assert_rows(number_saved_rows(saved).select("position", "name"), enumerate("a" * 10 + "b" * 303 + "c", 1))
 
 

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from sectorstats.operators.headers import column_of, header_of, with_headers
 from sectorstats.operators.reshape import stack_sectors, to_wide, to_wide_paired
@@ -23,7 +24,8 @@ def filled(row):
 
 
 def test_a_missing_weight_is_null_in_the_long_table(weighted):
-    rows = weighted.filter("country_code = 'AT' AND sex = 'Total'").select("nace_code", "weighted_value")
+    is_wanted = (F.col("country_code") == "AT") & (F.col("sex") == "Total")
+    rows = weighted.where(is_wanted).select("nace_code", "weighted_value")
     assert dict(rows.collect()) == {"C25": 25, "C28": None, "C31": 8, "F41": 10, "F42": 20, "F": 999, "G47": None}
     assert weighted.count() == 9
 
@@ -48,12 +50,12 @@ def test_a_missing_weight_is_zero_in_the_wide_table_and_a_missing_value_null(wei
 
 
 def test_published_construction_stays_if_the_table_has_no_division(weighted):
-    (row,) = to_wide(weighted.filter("country_code = 'BE'"), unweighted=None).collect()
+    (row,) = to_wide(weighted.where(F.col("country_code") == "BE"), unweighted=None).collect()
     assert (len(row), filled(row)) == (21, {"weighted_f": 50, "total_weighted": 50})
 
 
 def test_an_empty_table_has_the_standard_columns(weighted):
-    wide = to_wide(weighted.filter("year = 0"))
+    wide = to_wide(weighted.where(F.col("year") == 0))
     assert (len(wide.columns), wide.count()) == (38, 0)
 
 
@@ -79,8 +81,8 @@ def test_sectors_that_differ_only_in_case_are_refused(weighted):
 
 def test_wide_tables_with_different_columns_stack_into_one(weighted):
     tables = {
-        "by_sex": to_wide(weighted.filter("nace_code = 'G47'"), ["sex"]),
-        "plain": to_wide(weighted.filter("obs_value = 50")),
+        "by_sex": to_wide(weighted.where(F.col("nace_code") == "G47"), ["sex"]),
+        "plain": to_wide(weighted.where(F.col("obs_value") == 50)),
     }
     assert_rows(
         stack_sectors(tables).drop("country_name", "year", "unit"),

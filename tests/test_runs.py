@@ -132,7 +132,8 @@ def test_a_saved_dataset_is_sorted_across_its_files(spark, rough_data, output, s
 
 
 def test_processors_get_all_saved_datasets_and_their_results_are_saved(build, output):
-    processors = {"doubled": lambda datasets: datasets["employment_by_sex"].selectExpr("total_weighted * 2 AS persons")}
+    persons = (F.col("total_weighted") * 2).alias("persons")
+    processors = {"doubled": lambda datasets: datasets["employment_by_sex"].select(persons)}
     run(inputs(build), output, processors=processors)
     assert output.folder("indicators").names() == []
     run(inputs(build), output, processors=processors, extract_only=False)

@@ -13,6 +13,7 @@ from sectorstats.plans.build import wide_table
 from sectorstats.sources import jsonstat, share_csv
 from sectorstats.sources.tables import InputTables
 from sectorstats.weights.jobs import apply_weights
+from sectorstats.weights.matrix import build_matrix
 from tests.compare import assert_matches_sql, assert_rows, data_dir
 from tests.test_jobs_against_sql import BATCH_JOBS
 
@@ -42,34 +43,35 @@ def tables(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, no_broadcast, how):
-    rows = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN int(id) END AS key", "id DIV 50 AS value")
-    lookup = spark.range(600).selectExpr("nullif(id DIV 2, 4) AS key", "id AS found")
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 7).when(number % 3 == 1, number.cast("int"))
+    rows = spark.range(900).select(key.alias("key"), F.floor(number / 50).alias("value"))
+    lookup = spark.range(600).select(F.nullif(F.floor(number / 2), F.lit(4)).alias("key"), number.alias("found"))
     assert_rows(lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how).collect())
-    assert lookup_join(rows.filter("value < 0"), lookup, ["key"], how).isEmpty()
+    assert lookup_join(rows.where(F.col("value") < 0), lookup, ["key"], how).isEmpty()
 
 
-@pytest.mark.parametrize("value", ["id", "0"], ids=["one key", "copies of one row"])
-def test_a_hot_key_is_spread_over_the_tasks(spark, no_broadcast, value):
-    rows = spark.range(0, 60_000, numPartitions=64).selectExpr("if(id % 3 = 0, 0, id) AS key", f"{value} AS value")
+@pytest.mark.parametrize("n_values", [60_000, 1], ids=["one key", "copies of one row"])
+def test_a_hot_key_is_spread_over_the_tasks(spark, no_broadcast, n_values):
+    key, value = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")), F.col("id") % n_values
+    rows = spark.range(0, 60_000, numPartitions=64).select(key.alias("key"), value.alias("value"))
     joined = lookup_join(rows, spark.range(60_000).toDF("key").distinct(), ["key"])
-    per_task = [
-        row["count"] for row in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
-    ]
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 60_000 and max(per_task) < 60_000 / 5
 
 
 def test_a_lookup_is_broadcast_by_its_measured_size(spark, settings, plan_of):
     settings({"spark.sql.autoBroadcastJoinThreshold": "200k"})
     rows = spark.range(1_000_000)
-    cut_from_a_big_table = rows.filter("hash(id) % 10000 = 0")
-    small_only_on_disk = spark.range(0, 10_000, numPartitions=1).selectExpr("id", "repeat('x', 1000) AS text")
+    cut_from_a_big_table = rows.where(F.hash("id") % 10_000 == 0)
+    small_only_on_disk = spark.range(0, 10_000, numPartitions=1).withColumn("text", F.lit("x" * 1000))
     assert "BroadcastHashJoin" in plan_of(lookup_join(rows, cut_from_a_big_table, ["id"]))
     assert "Broadcast" not in plan_of(lookup_join(rows, small_only_on_disk, ["id"]))
 
 
 def test_null_sectors_match_when_they_are_hot(spark, no_broadcast):
-    cells = spark.range(90).selectExpr("id", "if(id % 3 = 0, NULL, string(id)) AS nace_r2")
-    others = cells.filter("id < 4")
+    cells = spark.range(90).withColumn("nace_r2", F.when(F.col("id") % 3 != 0, F.col("id").cast("string")))
+    others = cells.where(F.col("id") < 4)
     assert (matching(cells, others, ["nace_r2"]).count(), not_matching(cells, others, ["nace_r2"]).count()) == (32, 58)
 
 
@@ -123,6 +125,22 @@ def test_cells_are_aggregated_before_they_are_shuffled(tables, plan_of, no_broad
     assert "Broadcast" not in plan
 
 
+def test_the_grid_of_the_weight_matrix_is_made_after_the_last_shuffle(tables, plan_of, no_broadcast):
+    plan = plan_of(build_matrix(tables["weight_shares"], tables["areas"]))
+    after_the_shuffles = plan.partition("Exchange")[0]
+    assert plan.count("Exchange") == 2 and "Join" not in plan
+    # Names, years, sectors and types.
+    assert after_the_shuffles.count("Generate") == 4
+
+
+def test_only_the_bodies_of_repeated_answers_are_shuffled(tables, plan_of, monkeypatch):
+    monkeypatch.setattr("sectorstats.session._BYTES_PER_CORE", 0)
+    plan = plan_of(jsonstat.parse_documents(tables["cube_responses"]))
+    above_the_single_answers, _, rest = plan.partition("FileScan")
+    assert "LeftAnti" in above_the_single_answers and "Exchange" not in above_the_single_answers
+    assert "body" in rest.splitlines()[0]
+
+
 def test_no_plan_leaves_the_jvm_or_pairs_all_rows(tables, plan_of):
     results = [wide_table(dataset, tables) for dataset in catalog.DATASETS]
     results.append(jsonstat.decode_cells(jsonstat.parse_documents(tables["cube_responses"])))
@@ -133,4 +151,4 @@ def test_no_plan_leaves_the_jvm_or_pairs_all_rows(tables, plan_of):
 
 def test_a_document_is_parsed_once_however_the_result_is_filtered(tables, plan_of):
     cells = jsonstat.decode_cells(jsonstat.parse_documents(tables["cube_responses"]))
-    assert plan_of(cells.filter("geo = 'AT'")).count("parseJson") == 1
+    assert plan_of(cells.where(F.col("geo") == "AT")).count("parseJson") == 1

@@ -5,6 +5,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sectorstats.sources.jobs import weight_csv_scan
 from sectorstats.sources.share_csv import HEADERS
@@ -96,7 +97,8 @@ def test_a_matrix_is_built_from_csv_unless_a_column_is_missing(spark, build, tmp
     folder, file = build.files(areas=AREAS), tmp_path / "shares.csv"
     file.write_text(f"{HEADER}\nF41,AT,2021,C25,0.5,,,\n")
     matrix = weight_matrix_build(spark, folder, csv_folder=str(file))
-    assert_rows(matrix.filter("weight > 0").select("weight_type", "year"), [("turnover", 2021), ("turnover", 2024)])
+    filled = matrix.where(F.col("weight") > 0)
+    assert_rows(filled.select("weight_type", "year"), [("turnover", 2021), ("turnover", 2024)])
     file.write_text(HEADER.replace("Turnover weight", "Turnover"))
     with pytest.raises(ValueError, match="shares.csv: missing column Turnover weight"):
         weight_matrix_build(spark, folder, csv_folder=str(file))

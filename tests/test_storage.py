@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sectorstats.session import run_together
 from sectorstats.storage import scratch_folder, work_folder
@@ -19,7 +20,8 @@ def test_a_failed_save_leaves_the_earlier_table(spark, build, output):
     table = output.table("t")
     table.save(build.frame(PAIRS, [("a", 1)]))
     with pytest.raises(Exception, match="disk on fire"):
-        table.save(spark.range(8).selectExpr("if(id = 7, raise_error('disk on fire'), 'b') AS kind", "2 AS n"))
+        failing = F.when(F.col("id") == 7, F.raise_error("disk on fire")).otherwise("b")
+        table.save(spark.range(8).select(failing.alias("kind"), F.lit(2).alias("n")))
     assert_rows(table.read(), [("a", 1)])
     assert_rows(table.save(build.frame(PAIRS, [("c", 3)])), [("c", 3)])
 
@@ -34,7 +36,7 @@ def test_an_unfinished_write_is_no_table(build, output):
 def test_a_table_can_be_replaced_from_itself(build, output):
     table = output.table("t")
     table.save(build.frame(PAIRS, [("a", 1)]))
-    assert_rows(table.save(table.read().selectExpr("kind", "n + 1 AS n")), [("a", 2)])
+    assert_rows(table.save(table.read().withColumn("n", F.col("n") + 1)), [("a", 2)])
 
 
 def test_partition_values_come_back_unchanged(build, output):
@@ -85,7 +87,7 @@ def test_an_empty_table_keeps_its_columns(build, output, partition_by):
 
 def test_sorted_rows_stay_sorted_within_each_partition(spark, output, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = spark.range(3000).selectExpr("string(id % 2) AS kind", "hash(id) AS n")
+    rows = spark.range(3000).select((F.col("id") % 2).cast("string").alias("kind"), F.hash("id").alias("n"))
     table = output.table("t", partition_by="kind")
     table.save(rows.orderBy("kind", "n"))
     for folder in table.folders():

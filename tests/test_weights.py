@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sectorstats.plans.export import export_output
 from sectorstats.sources.tables import InputTables
@@ -35,7 +36,8 @@ def test_the_matrix_fills_the_whole_grid(build, areas):
     ]
     matrix = build_matrix(build.frame("weight_shares", shares), areas)
     assert matrix.count() == 5 * 2 * 3 * 12
-    filled = matrix.filter("(weight != 0 OR primary_codes != '') AND weight_type IN ('turnover', 'other')")
+    is_filled = (F.col("weight") != 0) | (F.col("primary_codes") != "")
+    filled = matrix.where(is_filled & F.col("weight_type").isin("turnover", "other"))
     assert_rows(filled, [("turnover", "AT", "Austria", year, "C25", 0.375, "C31, F41, M71") for year in (2023, 2024)])
 
 
@@ -63,8 +65,9 @@ def test_the_target_year_blends_the_positive_years_before_it(build, areas):
     shares = build.frame("weight_shares", rows)
 
     def extrapolated(blend):
-        matrix = build_matrix(shares, areas, blend).filter("weight_type = 'turnover' AND country_code = 'AT'")
-        rows = matrix.filter(f"year = {blend.target_year} AND horizontal_code < 'E37'")
+        is_wanted = (F.col("weight_type") == "turnover") & (F.col("country_code") == "AT")
+        matrix = build_matrix(shares, areas, blend).where(is_wanted)
+        rows = matrix.where((F.col("year") == blend.target_year) & (F.col("horizontal_code") < "E37"))
         return rows.select("horizontal_code", "weight", "primary_codes")
 
     assert_rows(
@@ -210,9 +213,8 @@ def test_a_region_inherits_from_the_nearest_area_above_it(build):
 def test_each_rolled_year_builds_on_the_ones_just_made(build, areas):
     shares = [share("C25", 2021, 0.1), share("C25", 2023, 0.3), share("C25", 2024, 0.9), share("C28", 2020, 0.5)]
     second = (0.7 * 0.275 + 0.2 * 0.3) / 0.9
+    rolled = roll_forward(build.frame("weight_shares", shares), areas, 2026)
     assert_rows(
-        roll_forward(build.frame("weight_shares", shares), areas, 2026).filter("weight_type = 'turnover'").select(
-            "year", "weight"
-        ),
+        rolled.where(F.col("weight_type") == "turnover").select("year", "weight"),
         [(2024, 0.275), (2025, second), (2026, 0.7 * second + 0.2 * 0.275 + 0.1 * 0.3)],
     )
