@@ -233,10 +233,25 @@ _YEAR, _NUMBER, _MONTH = "(?:19|20)[0-9]{2}", "[0-9]{1,2}", f"(?:{'|'.join(_MONT
 # A number doesn't go on: not as a word, and not with further dotted digits.
 _START, _END = r"(?<![0-9]\.)", r"(?!\w|\.[0-9])"
 
+# The countries whose IBANs end on a full group of four, by their length. Only that tells them from a word
+# or number that follows, such as "BIC".
+_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_GROUP = "(?: ?[A-Z0-9]{4})"
+_IBANS = [
+    *(f"(?:{countries})[0-9]{{2}}{_GROUP}{{{length // 4 - 1}}}" for length, countries in _IBAN_COUNTRIES.items()),
+    f"[A-Z]{{2}}[0-9]{{2}}{_GROUP}{{2,7}}(?: ?[A-Z0-9]{{1,3}})?",
+]
+
 # Where several formats match at one place, the first listed counts.
 FORMATS = (
     Format("email", r"\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,}", _email),
-    Format("iban", rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?{_END}", _iban),
+    Format("iban", rf"(?=[A-Z]{{2}}[0-9])(?:{'|'.join(_IBANS)}){_END}", _iban),
     Format(
         "card",
         rf"{_START}[0-9]{{4}}(?:[0-9]{{9,15}}|(?:[ -][0-9]{{4}}){{3}}|[ -][0-9]{{6}}[ -][0-9]{{4,5}}){_END}",
@@ -273,15 +288,18 @@ _REWRITTEN = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
 def rewrite(text: str, substitution: Substitution) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with its valid personal data replaced, and the kind, start and end of each in the given text."""
-    spans = []
-
-    def replace(match: re.Match) -> str:
-        pseudonym = _FORMAT_OF[match.lastgroup].replace(match[0], substitution) or match[0]
-        if pseudonym != match[0]:
+    parts, spans = [], []
+    copied = searched = 0
+    while match := _CANDIDATE.search(text, searched):
+        pseudonym = _FORMAT_OF[match.lastgroup].replace(match[0], substitution)
+        if pseudonym in (None, match[0]):
+            # A valid value may begin within an invalid one, as a card number does after a year.
+            searched = match.start() + 1
+        else:
+            parts += [text[copied : match.start()], pseudonym]
             spans.append((match.lastgroup, *match.span()))
-        return pseudonym
-
-    return _CANDIDATE.sub(replace, text), spans
+            copied = searched = match.end()
+    return "".join([*parts, text[copied:]]), spans
 
 
 def pseudonymise(
@@ -294,6 +312,8 @@ def pseudonymise(
     value has the same pseudonym in every document, however it is punctuated, and no other value has that one.
     A card's first digit, country codes, mail domains and letters outside Latin-1 stay. A span has ``kind``,
     ``start`` and ``end``, in code points of the given text. With ``restore``, the same key undoes it all.
+    The exception is a card number right after a code or number with which it happens to pass a check too: that
+    reading comes first, so the card gets another pseudonym there, or is not restored.
 
     A null or empty text stays as it is, and a long one is scanned whole. Each row is rewritten alone, whatever
     its id. Other columns are ignored; no rows give no rows.

@@ -92,3 +92,20 @@ def test_the_job_leaves_no_address_and_can_be_undone(spark, settings):
     values = [(doc_id, value) for doc_id, text in originals for value in re.findall(pattern, text)]
     assert values and not any(value in texts[doc_id] for doc_id, value in values)
     assert_rows(pseudonymise(rewritten, KEY, restore=True).drop("spans"), originals)
+
+
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [
+        ("IBAN ", "AT61 1904 3002 3457 3201", " BIC follows"),
+        ("pay ", "BE68539007547034", " 250 EUR"),
+        ("paid in 2024 ", "4111 1111 1111 1111", "."),
+        ("order XY12 ", "4111 1111 1111 1111", ""),
+    ],
+)
+def test_a_neighbouring_word_or_number_does_not_hide_a_value(before, value, after):
+    pseudonym, _ = rewrite(value, Substitution(KEY))
+    rewritten, spans = rewrite(before + value + after, Substitution(KEY))
+    assert pseudonym != value and rewritten == before + pseudonym + after
+    assert [span[1:] for span in spans] == [(len(before), len(before + value))]
+    assert rewrite(rewritten, Substitution(KEY, -1))[0] == before + value + after
