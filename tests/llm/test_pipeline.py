@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from sectorstats.llm.__main__ import main
 from tests.compare import data_dir
@@ -23,6 +25,38 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == {row[0]: n for row, n in mixed.items()}
 
 
+NO_TEXT, EMPTY, NO_ID, NO_SOURCE = (1, None, "a"), (2, "", "a"), (None, prose(1), "a"), (3, prose(2), None)
+LONG, REPEATED, TIED = (4, prose(3, 20_000), "b"), (5, prose(4), "b"), (6, prose(4), "a")
+ODD_ROWS = [NO_TEXT, EMPTY, NO_ID, NO_SOURCE, LONG, REPEATED, REPEATED, TIED]
+
+
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        (corpus_pipeline.quality_rules, [NO_TEXT, EMPTY]),
+        (corpus_pipeline.exact_dedup, [EMPTY, REPEATED, TIED]),
+        (corpus_pipeline.near_dedup, [REPEATED, TIED]),
+    ],
+)
+def test_a_filtering_stage_takes_odd_rows_that_no_stage_has_cleaned(spark, tmp_path, stage, dropped):
+    kept = stage(spark, frame(spark, ODD_ROWS), str(tmp_path))
+    assert Counter(own_columns(kept, 3)) == Counter(ODD_ROWS) - Counter(dropped)
+
+
+def test_mixing_takes_odd_rows_that_no_stage_has_cleaned(spark, tmp_path):
+    mixed = Counter(own_columns(corpus_pipeline.source_mixing(spark, frame(spark, ODD_ROWS), str(tmp_path)), 3))
+    # The two small sources stop at twice their size, and the large one makes up the rest.
+    assert [mixed[row] for row in (NO_TEXT, EMPTY, NO_ID, TIED, NO_SOURCE)] == [0, 0, 2, 2, 2]
+    assert 1 <= mixed[LONG] <= 2 and 2 <= mixed[REPEATED] <= 4
+
+
+def test_packing_takes_odd_rows_that_no_stage_has_cleaned(spark, tmp_path):
+    pieces = corpus_pipeline.best_fit_packing(spark, frame(spark, ODD_ROWS), str(tmp_path)).collect()
+    assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == Counter(row[0] for row in ODD_ROWS)
+    assert [piece.length for piece in pieces if piece.doc_id in (1, 2)] == [1, 1]
+    assert {piece.length for piece in pieces if piece.piece > 0} == {2048}
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     frame(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
