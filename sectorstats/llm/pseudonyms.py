@@ -254,7 +254,9 @@ FORMATS = (
     Format("iban", rf"(?=[A-Z]{{2}}[0-9])(?:{'|'.join(_IBANS)}){_END}", _iban),
     Format(
         "card",
-        rf"{_START}[0-9]{{4}}(?:[0-9]{{9,15}}|(?:[ -][0-9]{{4}}){{3}}|[ -][0-9]{{6}}[ -][0-9]{{4,5}}){_END}",
+        # A year before four more groups is not the first of them.
+        rf"{_START}(?!{_YEAR}(?:[ -][0-9]{{4}}){{4}}{_END})"
+        rf"[0-9]{{4}}(?:[0-9]{{9,15}}|(?:[ -][0-9]{{4}}){{3}}|[ -][0-9]{{6}}[ -][0-9]{{4,5}}){_END}",
         _card,
     ),
     Format("ssn", rf"[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_END}", _social_security),
@@ -312,8 +314,8 @@ def pseudonymise(
     value has the same pseudonym in every document, however it is punctuated, and no other value has that one.
     A card's first digit, country codes, mail domains and letters outside Latin-1 stay. A span has ``kind``,
     ``start`` and ``end``, in code points of the given text. With ``restore``, the same key undoes it all.
-    The exception is a card number right after a code or number with which it happens to pass a check too: that
-    reading comes first, so the card gets another pseudonym there, or is not restored.
+    The exception is a card number right beside a code or number with which it happens to pass a check too: the
+    leftmost reading counts, so there the card may be replaced only in part, or not be restored.
 
     A null or empty text stays as it is, and a long one is scanned whole. Each row is rewritten alone, whatever
     its id. Other columns are ignored; no rows give no rows.
