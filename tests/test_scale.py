@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from sectorstats.models.withheld import suppressed_cell_estimate
 from sectorstats.operators import joins
 from sectorstats.operators.joins import lookup_join, matching, not_matching
 from sectorstats.operators.slicing import answer_requests
@@ -84,6 +85,13 @@ def test_jobs_give_the_same_rows_when_nothing_can_be_broadcast(spark, no_broadca
     assert_matches_sql(job(spark, data_dir("sf0.001")), statement, data_dir("sf0.001"))
 
 
+def test_salting_the_hot_area_leaves_the_estimates_of_withheld_cells_unchanged(spark, request):
+    with_broadcasts = suppressed_cell_estimate(spark, data_dir("sf0.001")).collect()
+    request.getfixturevalue("no_broadcast")
+    assert with_broadcasts
+    assert_rows(suppressed_cell_estimate(spark, data_dir("sf0.001")), with_broadcasts)
+
+
 def test_weighting_scans_the_cells_twice_and_shuffles_only_horizontal_rows(spark, no_broadcast, plan_of, monkeypatch):
     written, write = [], joins.materialized
     monkeypatch.setattr(joins, "materialized", lambda rows: written.append(plan_of(rows)) or write(rows))
