@@ -316,10 +316,10 @@ def extract_main_text(
     """For each row, without a shuffle: ``page_id``, ``url``, and the page's ``main_text`` as ``text``.
 
     A page that is null, empty or all furniture gives an empty text. A long or broken one is read whole. Of equal
-    density sums the first wins. Ids and URLs pass through, also null or repeated ones. Other columns are
-    ignored; no rows give no rows.
+    density sums the first wins. Ids and URLs pass through, also null or repeated ones. Bytes of a page that aren't
+    UTF-8 become replacement characters. Other columns are ignored; no rows give no rows.
     """
-    html = F.coalesce(html_col, F.lit(""))
+    html = F.make_valid_utf8(F.coalesce(html_col, F.lit("")))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), html.alias("text"))
     return rows.mapInArrow(_extract, rows.schema)
 

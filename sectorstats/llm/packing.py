@@ -241,7 +241,8 @@ def pack_documents(
     ``assemble_sequences`` does, unless the documents arrive in a fixed order, as they do from files.
 
     A null or empty text is ``end_id`` alone. Every row is packed, also a repeated one or one without an id.
-    Equal lengths keep their order. Other columns are ignored; no rows give no rows.
+    Equal lengths keep their order. Bytes that aren't UTF-8 count as replacement characters. Other columns are
+    ignored; no rows give no rows.
     """
     if tokenizer_path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
@@ -250,7 +251,7 @@ def pack_documents(
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
     texts = docs.select(
         F.col(id_col).alias("doc_id"),
-        F.coalesce(text_col, F.lit("")).alias("text"),
+        F.make_valid_utf8(F.coalesce(text_col, F.lit(""))).alias("text"),
         # In a plain projection of a table in memory, Spark would work the number out once for all tasks.
         F.explode(F.array(F.spark_partition_id())).alias("task"),
     )

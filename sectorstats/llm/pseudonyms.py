@@ -318,7 +318,7 @@ def pseudonymise(
     leftmost reading counts, so there the card may be replaced only in part, or not be restored.
 
     A null or empty text stays as it is, and a long one is scanned whole. Each row is rewritten alone, whatever
-    its id. Other columns are ignored; no rows give no rows.
+    its id. Bytes that aren't UTF-8 become replacement characters. Other columns are ignored; no rows give no rows.
     """
     if not key:
         raise ValueError("the key must not be empty")
@@ -329,7 +329,7 @@ def pseudonymise(
         results = [rewrite(text.as_py() or "", substitution) for text in texts]
         return pa.array([(text if spans else None, spans) for text, spans in results], _REWRITTEN)
 
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.make_valid_utf8(F.col(text_col).cast("string")).alias("text"))
     rewritten = texts.withColumn("new", rewrite_all(F.when(F.col("text").rlike(_TELLTALE), F.col("text"))))
     return rewritten.select("doc_id", F.coalesce("new.text", "text").alias("text"), "new.spans")
 

@@ -306,7 +306,8 @@ def write_archive(
 
     A null page has an empty payload, and a long one makes a long frame. Spaces and control characters in
     URLs are percent-encoded; a null URL reads back as null. A row without an id is always a response.
-    Repeated rows give equal records. Other columns are ignored; no rows give an empty archive.
+    Bytes that aren't UTF-8 stay in a payload, and become replacement characters in a URL. Repeated rows give equal
+    records. Other columns are ignored; no rows give an empty archive.
     """
     uri = Folder(pages.sparkSession, f"{path}/bundles").uri()
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
@@ -316,7 +317,8 @@ def write_archive(
         for first in rows:
             yield _write_bundle(itertools.chain([first], rows), uri, bundling, date)
 
-    page = F.struct(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"))
+    url = F.make_valid_utf8(F.col(url_col).cast("string"))
+    page = F.struct(F.col(id_col).cast("long").alias("page_id"), url.alias("url"))
     captures = pages.select(page.alias("page"), F.coalesce(html_col, F.lit("")).cast("binary").alias("payload"))
     index = _with_originals(captures, bundling.min_revisit_bytes).mapInArrow(write_bundles, from_arrow_schema(_INDEX))
     index.write.parquet(f"{path}/index")
