@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sectorstats.skew import salt_hot_keys
 from sectorstats.storage import ensure_checkpoint_dir
 
 # Weights by the name of the source, or a pattern that repeats over the sources in code point order, null last.
@@ -127,7 +128,9 @@ def shard_quotas(spark: SparkSession, targets: Sequence[float], n_blocks: int, b
 
 def _apportion(sizes: DataFrame, weights: Weights, mix: Mix) -> tuple[DataFrame, DataFrame]:
     """A row of ``_SOURCES`` for each source, whose ``budget`` is the words of the blocks it wins, and the quotas."""
-    per_source = sizes.groupBy("key.source").agg(F.sum("size").alias("words"), F.count("*").alias("docs"))
+    per_source = sizes.groupBy("key.source").agg(
+        F.sum(F.col("size") * F.col("copies")).alias("words"), F.sum("copies").alias("docs")
+    )
     totals = per_source.orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1)
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"there are more than {MAX_SOURCES} sources")
@@ -157,21 +160,33 @@ def _apportion(sizes: DataFrame, weights: Weights, mix: Mix) -> tuple[DataFrame,
 
 
 def _lay_end_to_end(sizes: DataFrame, seed: int) -> DataFrame:
-    """Add ``offset``, the words before a document in the seeded order of its source.
+    """A row for each of a document's ``copies``, with ``offset``, the words before it in its source's seeded order.
 
-    The n documents of a source are dealt to √n piles, so neither running sum covers more than about √n rows.
+    The n documents of a source are dealt to √n piles, and c copies of one row are dealt in √c bundles. So neither
+    running sum covers more than about √n rows, and no pile has to spell out all the copies.
     """
-    size = F.col("size")
-    piled = sizes.withColumn("draw", F.xxhash64(F.lit(seed), "key")).withColumn("pile", F.pmod("draw", "n_piles"))
+    size, copies, first_copy = F.col("size"), F.col("copies"), F.col("first_copy")
+    per_bundle, words = F.ceil(F.sqrt(copies)), F.col("bundle_words")
+    piled = (
+        sizes.withColumn("first_copy", F.explode(F.sequence(F.lit(0), copies - 1, per_bundle)))
+        .withColumn("copies", F.least(per_bundle, copies - first_copy))
+        .withColumn("bundle_words", size * copies)
+        .withColumn("draw", F.xxhash64(F.lit(seed), "key", first_copy))
+        .withColumn("pile", F.pmod("draw", "n_piles"))
+    )
     piles_so_far = Window.partitionBy("source_no").orderBy("pile")
     pile_starts = (
         piled.groupBy("source_no", "pile")
-        .agg(F.sum(size).alias("size"))
-        .select("source_no", "pile", (F.sum(size).over(piles_so_far) - size).alias("pile_start"))
+        .agg(F.sum(words).alias("bundle_words"))
+        .select("source_no", "pile", (F.sum(words).over(piles_so_far) - words).alias("pile_start"))
+    )
+    bundles_so_far = Window.partitionBy("source_no", "pile").orderBy("draw", "key", first_copy)
+    return (
+        piled.join(pile_starts, ["source_no", "pile"])
+        .withColumn("bundle_start", F.col("pile_start") + F.sum(words).over(bundles_so_far) - words)
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+        .select(*sizes.drop("copies").columns, (F.col("bundle_start") + F.col("copy") * size).alias("offset"))
     )
-    so_far = Window.partitionBy("source_no", "pile").orderBy("draw", "key").rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.col("pile_start") + F.sum(size).over(so_far) - size
-    return piled.join(pile_starts, ["source_no", "pile"]).withColumn("offset", offset)
 
 
 def _document_key(id_col: str, text_col: str, source_col: str) -> Column:
@@ -201,7 +216,12 @@ def select_blocks(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     n_words = F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(_WORD)).cast("long")
-    sizes = docs.select(_document_key(id_col, text_col, source_col), n_words.alias("size")).checkpoint()
+    sizes = (
+        docs.select(_document_key(id_col, text_col, source_col), n_words.alias("size"))
+        .groupBy("key", "size")
+        .agg(F.count("*").alias("copies"))
+        .checkpoint()
+    )
     sources, quotas = _apportion(sizes, weights, mix)
     of_sources = sizes.join(F.broadcast(sources), F.col("key.source").eqNullSafe(F.col("source")))
     placed = _lay_end_to_end(of_sources, mix.seed).withColumn("row_no", F.monotonically_increasing_id()).checkpoint()
@@ -256,7 +276,9 @@ def mix_documents(
     """
     draws = select_blocks(docs, weights, mix, id_col, text_col, source_col).select("key", "size", F.inline("draws"))
     keyed = docs.select(_document_key(id_col, text_col, source_col), F.struct("*").alias("document"))
-    rows = keyed.dropDuplicates(["key"]).join(draws, "key")
+    # The draws of a row that is repeated very often all have one key.
+    draws, documents = salt_hot_keys(draws.checkpoint(), keyed.dropDuplicates(["key"]), ["key"])
+    rows = documents.join(draws, ["key", "_salt"])
     if mix.cut_documents:
         text, words = F.col("document")[text_col], F.col("words")
         leading_words = F.slice(F.regexp_extract_all(text, F.lit(_SPACE_AND_WORD), 0), 1, words.cast("int"))

@@ -4,6 +4,7 @@ from dataclasses import replace
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from sectorstats.llm import mixing
 from sectorstats.llm.mixing import Mix, capped_shares, mix_documents, sainte_lague, select_blocks, shard_quotas
@@ -116,3 +117,13 @@ def test_too_many_sources_are_refused(spark, monkeypatch):
 def test_the_job_meets_its_targets(spark):
     selection = mixing.source_mixing(spark, data_dir("sf0.01")).collect()
     assert_meets_targets(selection, sample_rows("documents", "doc_id", "text", "source"), Mix.block_words)
+
+
+def test_the_copies_of_a_repeated_row_are_spread_over_the_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    doc_id = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id"))
+    docs = spark.range(8000).select(doc_id.alias("doc_id"), F.lit("a b c d").alias("text"), F.lit("s").alias("source"))
+    mixed = mix_documents(docs, [1]).select("document.doc_id", "epoch", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.epoch for row in mixed) == {0: 8000, 1: 4000}
+    assert 1400 < sum(row.doc_id == -1 and row.epoch == 1 for row in mixed) < 2600
+    assert max(Counter(row.task for row in mixed).values()) < len(mixed) / 3
