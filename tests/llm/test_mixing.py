@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sectorstats.llm import mixing
 from sectorstats.llm.mixing import Mix, capped_shares, mix_documents, sainte_lague, select_blocks, shard_quotas
 from tests.compare import data_dir
-from tests.llm.corpus import frame, own_columns, prose, sample_rows, words_of
+from tests.llm.corpus import frame, own_columns, plan_of, prose, sample_rows, words_of
 
 ROWS = [
     *((n, prose(n, 20 + n % 50), "b") for n in range(100)),
@@ -127,3 +127,10 @@ def test_the_copies_of_a_repeated_row_are_spread_over_the_tasks(spark, settings)
     assert Counter(row.epoch for row in mixed) == {0: 8000, 1: 4000}
     assert 1400 < sum(row.doc_id == -1 and row.epoch == 1 for row in mixed) < 2600
     assert max(Counter(row.task for row in mixed).values()) < len(mixed) / 3
+
+
+def test_the_texts_are_shuffled_once_if_no_row_is_hot(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
+    # The other shuffle is that of the draws.
+    assert plan_of(mix_documents(docs, [1])).count("Exchange") == 2
