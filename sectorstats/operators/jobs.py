@@ -9,45 +9,47 @@ from sectorstats.operators.cube_tables import as_cube_table
 from sectorstats.operators.hierarchy import append_parent, consolidate_parent, roll_up_tree
 from sectorstats.operators.revisions import merge_revisions
 from sectorstats.operators.slicing import answer_requests
-from sectorstats.sources.tables import InputTables
 from sectorstats.storage import output_folder
 
 
-def _filled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = InputTables(spark, data_dir)["observations"]
-    return cells.where(F.col("obs_value").isNotNull()).select(*CELL_KEY, "obs_value")
-
-
 def dimension_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed cells that answer each request, as the service would return them."""
-    tables = InputTables(spark, data_dir)
-    return answer_requests(tables["cube_requests"], tables["observations"])
+    requests = spark.read.parquet(f"{data_dir}/cube_requests.parquet")
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    return answer_requests(requests, cells)
 
 
 def cube_table(spark: SparkSession, data_dir: str, cube: str = "lfsa_egan22d") -> DataFrame:
     """One cube as a table with a column per dimension, for looking at it before defining a dataset."""
-    return as_cube_table(InputTables(spark, data_dir)["observations"], cube)
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    return as_cube_table(cells, cube)
 
 
 def rollup_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cells with a value, and beside them construction as the sum of its divisions."""
-    return append_parent(_filled_cells(spark, data_dir))
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    filled = cells.where(F.col("obs_value").isNotNull()).select(*CELL_KEY, "obs_value")
+    return append_parent(filled)
 
 
 def rollup_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cells with a value, with construction once: from the divisions if the cube has any."""
-    return consolidate_parent(_filled_cells(spark, data_dir))
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    filled = cells.where(F.col("obs_value").isNotNull()).select(*CELL_KEY, "obs_value")
+    return consolidate_parent(filled)
 
 
 def annual_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly means of all monthly and quarterly series."""
-    return annual_means(InputTables(spark, data_dir)["observations"])
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    return annual_means(cells)
 
 
 def sector_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business cubes summed up the whole sector tree, without counting anything twice."""
-    tables = InputTables(spark, data_dir)
-    return roll_up_tree(tables["observations"].where(F.col("cube_code").isin(*BUSINESS_CUBES)), tables["sectors"])
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    sectors = spark.read.parquet(f"{data_dir}/sectors.parquet")
+    return roll_up_tree(cells.where(F.col("cube_code").isin(*BUSINESS_CUBES)), sectors)
 
 
 def revision_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,6 +57,7 @@ def revision_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The table saved earlier stays in force until the new one is complete.
     """
-    tables = InputTables(spark, data_dir)
-    merged = merge_revisions(tables["observations"], tables["cell_revisions"])
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    revisions = spark.read.parquet(f"{data_dir}/cell_revisions.parquet")
+    merged = merge_revisions(cells, revisions)
     return output_folder(spark, output_dir).table("cells", partition_by="cube_code").save(merged)

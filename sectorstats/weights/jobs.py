@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sectorstats.operators.areas import members
 from sectorstats.sources.share_csv import shares_from_folder
-from sectorstats.sources.tables import InputTables
+from sectorstats.sources.tables import read_or_default
 from sectorstats.storage import output_folder
 from sectorstats.weights.apply import weigh_cells
 from sectorstats.weights.edits import upsert
@@ -26,20 +26,27 @@ def weight_matrix_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
     """Build the complete matrix from ``weight_shares``, or from the CSV files in ``csv_folder``, and save it."""
-    tables, output = InputTables(spark, data_dir), output_folder(spark, output_dir)
-    shares = shares_from_folder(csv_folder, output) if csv_folder else tables["weight_shares"]
-    return WeightStore(output).save_built(shares, tables["areas"])
+    output = output_folder(spark, output_dir)
+    if csv_folder:
+        shares = shares_from_folder(csv_folder, output)
+    else:
+        shares = spark.read.parquet(f"{data_dir}/weight_shares.parquet")
+    areas = read_or_default(spark, data_dir, "areas")
+    return WeightStore(output).save_built(shares, areas)
 
 
 def weight_matrix_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the hand-edited ``weight_store`` and save it in place of the matrix saved earlier."""
-    return WeightStore(output_folder(spark, output_dir)).save_refreshed(InputTables(spark, data_dir)["weight_store"])
+    stored = spark.read.parquet(f"{data_dir}/weight_store.parquet")
+    return WeightStore(output_folder(spark, output_dir)).save_refreshed(stored)
 
 
 def weight_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge ``weight_edits`` into ``weight_store`` and save that in place of the matrix saved earlier."""
-    tables = InputTables(spark, data_dir)
-    merged = upsert(as_matrix(tables["weight_store"]), tables["weight_edits"], tables["areas"])
+    stored = spark.read.parquet(f"{data_dir}/weight_store.parquet")
+    edits = spark.read.parquet(f"{data_dir}/weight_edits.parquet")
+    areas = read_or_default(spark, data_dir, "areas")
+    merged = upsert(as_matrix(stored), edits, areas)
     return WeightStore(output_folder(spark, output_dir)).save(merged)
 
 
@@ -50,11 +57,13 @@ def weight_type_replace(
 
     If no matrix is saved yet, ``weight_store`` is saved first.
     """
-    tables, store = InputTables(spark, data_dir), WeightStore(output_folder(spark, output_dir))
+    shares = spark.read.parquet(f"{data_dir}/weight_shares.parquet")
+    areas = read_or_default(spark, data_dir, "areas")
+    store = WeightStore(output_folder(spark, output_dir))
     if not store.exists():
-        store.save(as_matrix(tables["weight_store"]))
+        store.save(as_matrix(spark.read.parquet(f"{data_dir}/weight_store.parquet")))
     kind = resolve_type(weight_type)
-    sums = summed_shares(tables["weight_shares"], [kind]).join(members(tables["areas"]), "geo")
+    sums = summed_shares(shares, [kind]).join(members(areas), "geo")
     table = sums.withColumnsRenamed({"geo": "country_code", "area_name": "country_name", kind: "weight"})
     table = table.fillna({"weight": 0.0})
     return store.replace_type(weight_type, table)
@@ -67,8 +76,9 @@ def weight_type_select(
     names: Sequence[str] = ("employment", "value_added", "Value Added", "Exports", "imports"),
 ) -> DataFrame:
     """Save ``weight_store`` by type and load back the type that each ``requested`` name stands for."""
+    stored = spark.read.parquet(f"{data_dir}/weight_store.parquet")
     store = WeightStore(output_folder(spark, output_dir))
-    store.save(as_matrix(InputTables(spark, data_dir)["weight_store"]))
+    store.save(as_matrix(stored))
     log.info("the saved matrix has the types %s", store.types())
     return reduce(DataFrame.union, (store.load(name).select(F.lit(name).alias("requested"), "*") for name in names))
 
@@ -81,32 +91,38 @@ def weight_template(
     years: Sequence[int] = (2025, 2026),
 ) -> DataFrame:
     """A blank table for the area names in ``weight_store``, saved as a new matrix under ``template``."""
-    tables = InputTables(spark, data_dir)
-    blank = blank_table(as_matrix(tables["weight_store"]), tables["areas"], weight_type, years)
+    stored = spark.read.parquet(f"{data_dir}/weight_store.parquet")
+    areas = read_or_default(spark, data_dir, "areas")
+    blank = blank_table(as_matrix(stored), areas, weight_type, years)
     return WeightStore(output_folder(spark, output_dir).folder("template")).save(blank)
 
 
 def weight_lookup(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The stored weight at the key of each edit, or the reason why there is none. No edit is applied."""
-    tables = InputTables(spark, data_dir)
-    keys = tables["weight_edits"].select("edit_id", "country", "ref_year", "data_type", "nace_code").distinct()
-    found = look_up(keys, as_matrix(tables["weight_store"]), strict)
+    edits = spark.read.parquet(f"{data_dir}/weight_edits.parquet")
+    stored = spark.read.parquet(f"{data_dir}/weight_store.parquet")
+    keys = edits.select("edit_id", "country", "ref_year", "data_type", "nace_code").distinct()
+    found = look_up(keys, as_matrix(stored), strict)
     return found.select("edit_id", "weight_type", "status", "row_no", "weight")
 
 
 def apply_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every yearly observation with its weight and weighted value; these are null off the matrix's grid."""
-    tables = InputTables(spark, data_dir)
-    return weigh_cells(tables["observations"], tables["weight_shares"], tables["areas"])
+    cells = spark.read.parquet(f"{data_dir}/observations.parquet")
+    shares = spark.read.parquet(f"{data_dir}/weight_shares.parquet")
+    areas = read_or_default(spark, data_dir, "areas")
+    return weigh_cells(cells, shares, areas)
 
 
 def weight_inherit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members' turnover weights, missing ones taken from the nearest ancestor area."""
-    tables = InputTables(spark, data_dir)
-    return inherit_from_ancestors(tables["weight_shares"], tables["areas"])
+    shares = spark.read.parquet(f"{data_dir}/weight_shares.parquet")
+    areas = read_or_default(spark, data_dir, "areas")
+    return inherit_from_ancestors(shares, areas)
 
 
 def weight_roll_forward(spark: SparkSession, data_dir: str, last_year: int = 2030) -> DataFrame:
     """The weights extrapolated year by year, from 2024 to ``last_year``."""
-    tables = InputTables(spark, data_dir)
-    return roll_forward(tables["weight_shares"], tables["areas"], last_year)
+    shares = spark.read.parquet(f"{data_dir}/weight_shares.parquet")
+    areas = read_or_default(spark, data_dir, "areas")
+    return roll_forward(shares, areas, last_year)
