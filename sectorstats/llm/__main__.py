@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from sectorstats.llm.divergence import source_divergence
 from sectorstats.llm.exact_dedup import exact_dedup
+from sectorstats.llm.hard_negatives import hard_negatives
 from sectorstats.llm.html_text import html_extraction
 from sectorstats.llm.mixing import source_mixing
 from sectorstats.llm.near_dedup import near_dedup
@@ -14,6 +16,7 @@ from sectorstats.llm.packing import best_fit_packing
 from sectorstats.llm.pseudonyms import personal_data_pseudonyms
 from sectorstats.llm.quality import quality_rules
 from sectorstats.llm.secret_scan import secret_scan
+from sectorstats.llm.suffix_dedup import suffix_array_dedup
 from sectorstats.llm.url_filter import url_filter
 from sectorstats.llm.warc import warc_round_trip
 
@@ -26,10 +29,13 @@ JOBS = {
         quality_rules,
         exact_dedup,
         near_dedup,
+        suffix_array_dedup,
         personal_data_pseudonyms,
         secret_scan,
+        source_divergence,
         source_mixing,
         best_fit_packing,
+        hard_negatives,
     )
 }
 
@@ -40,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         prog="sectorstats.llm", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawTextHelpFormatter
     )
     parser.add_argument("job", metavar="JOB", choices=JOBS)
-    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet or pages.parquet")
+    parser.add_argument("--input", required=True, help="the folder of the tables documents, pages and embeddings")
     parser.add_argument("--output", required=True, help="the folder to write the result to")
     options = parser.parse_args(arguments)
     spark = SparkSession.builder.appName(options.job).config("spark.ui.enabled", "false").getOrCreate()
