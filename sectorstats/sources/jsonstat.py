@@ -1,27 +1,30 @@
-"""Checking and decoding JSON-stat 2.0 cube documents, with built-in functions only.
+"""Checking and decoding JSON-stat 2.0 cube documents of any size, with built-in functions only.
 
 A document numbers all combinations of its dimensions' codes, the last dimension varying fastest,
 and stores a value for some of these numbers. Only the stored numbers are decoded, so the work
 follows the size of the document and not that of the dense cube.
+
+One task checks a document and cuts its values, still as text, into blocks. The blocks of a large document are then
+dealt out, and each is decoded on its own.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorstats.codes import BY_CELL, CELL_KEY
+from sectorstats.functions import json_text
 from sectorstats.session import spread
 from sectorstats.skew import split_by_bloom_filter
 
 _ANSWER = ("response_id", "cube_code", "received_at")
 
-# Fields of another shape become null. An index is a list of codes or an object of positions.
-_DOCUMENT = (
-    "STRUCT<id: ARRAY<STRING>, value: MAP<STRING, VARIANT>, "
-    "dimension: MAP<STRING, STRUCT<category: STRUCT<index: VARIANT, label: MAP<STRING, VARIANT>>>>>"
-)
+# A block is a run of entries such as ,"12":3.5 and holds some 15,000 cells. Each block takes its document's codes
+# along, so it is never shorter than those.
+_BLOCK_CHARS = 2**18
 
-# Spark's parser also refuses JSON for its size, but never below this many bytes.
-_ALWAYS_PARSED_BYTES = 8 * 2**20
+# Quotes within a string are escaped, so these patterns match real keys only.
+_KEY = ',"([0-9]++)":'
+_FILLED_ENTRY = ',"((?:0|[1-9][0-9]*+)":-?[0-9][^,}]*+)'
 
 # So many dimensions of ``dims`` are decoded in compiled code; any further ones take a slower function per cell.
 _COMPILED_AXES = 6
@@ -29,9 +32,13 @@ _COMPILED_AXES = 6
 
 def _codes_in_order(index: Column) -> Column:
     """The codes of a dimension's index; null if it is neither a list nor an object."""
-    entries = F.map_entries(index.try_cast("map<string, double>"))
-    by_position = F.sort_array(F.transform(entries, lambda entry: F.struct(entry["value"], entry["key"].alias("key"))))
-    return F.coalesce(index.try_cast("array<string>"), by_position["key"])
+
+    def with_position(entry: Column) -> Column:
+        position = F.coalesce(json_text.string_in(entry["value"]), entry["value"])
+        return F.struct(position.try_cast("double"), entry["key"].alias("key"))
+
+    by_position = F.sort_array(F.transform(json_text.members(index), with_position))
+    return F.coalesce(json_text.elements(index), by_position["key"])
 
 
 def _combinations(codes: Column) -> Column:
@@ -40,14 +47,36 @@ def _combinations(codes: Column) -> Column:
     return F.aggregate(codes, one, lambda n, dimension: F.coalesce(F.try_multiply(n, F.size(dimension)), largest))
 
 
-def _as_cell(entry: Column) -> Column:
-    """An entry of ``value``, with null for a key that is no plain number and for a value that is no number.
+def _blocks(values: Column, n_chars: Column) -> Column:
+    """The entries of the object ``value`` in blocks of about so many characters, no key in more than one entry.
 
-    Values are cast from their JSON text, as a direct cast would let "7" and true pass for numbers.
+    The text is cut as it is. Only an object that repeats a key or nests others has to be taken apart first.
     """
-    number = entry["key"].try_cast("long")
-    value = F.when(~F.is_variant_null(entry["value"]), F.to_json(entry["value"]).try_cast("double"))
-    return F.struct(F.when(number.cast("string") == entry["key"], number).alias("cell_index"), value.alias("obs_value"))
+
+    def cut(entries: Column) -> Column:
+        return F.regexp_extract_all(entries, F.format_string(r'(?s).{1,%d}+.*?(?=,"|\z)', n_chars), 0)
+
+    def as_entry(member: Column) -> Column:
+        is_cell = member["key"].rlike(r"^[0-9]++\z") & member["value"].rlike("^-?[0-9]")
+        return F.when(is_cell, F.concat(F.lit(',"'), member["key"], F.lit('":'), member["value"]))
+
+    def mended(blocks: Column) -> Column:
+        keys = F.transform(blocks, lambda block: F.regexp_extract_all(block, F.lit(_KEY)).try_cast("array<long>"))
+        is_unique = json_text.once(F.flatten(keys), lambda listed: F.size(F.array_distinct(listed)) == F.size(listed))
+        is_flat = ~F.exists(blocks, lambda block: block.contains("{"))
+        rewritten = F.array_join(F.transform(json_text.members(values), as_entry), "")
+        return F.when(is_flat & is_unique, blocks).otherwise(cut(rewritten))
+
+    return json_text.once(cut(F.overlay(values, F.lit(","), 1)), mended)
+
+
+def _filled_entries(block: Column) -> Column:
+    """The entries whose key is a plain number and whose value is a number."""
+    return F.regexp_extract_all(block, F.lit(_FILLED_ENTRY))
+
+
+def _cell_index(entry: Column) -> Column:
+    return F.substring_index(entry, '"', 1).try_cast("long")
 
 
 def parse_documents(responses: DataFrame) -> DataFrame:
@@ -62,69 +91,65 @@ def parse_documents(responses: DataFrame) -> DataFrame:
 
 
 def parse_answers(answers: DataFrame) -> DataFrame:
-    """Per answer the parts of its document, or the ``fault`` that makes it unusable.
+    """Per answer the parts of its document, or the ``fault`` that makes it unusable. Write this before decoding it.
 
-    Of a key that an object repeats, the last counts; the session is set to parse JSON that way. A document that
-    exceeds the size of a Spark variant has the fault ``too_large``, and has to be fetched in smaller slices.
+    Of a key that an object repeats, the last counts. No fault depends on the size of a document. A single key of more
+    than ``json_text.MAX_KEY_CHARS`` characters can't be parsed, and stops the job with the id of its answer.
     """
-    answers.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body, document, codes, is_usable = F.col("body"), F.col("document"), F.col("codes"), F.col("fault").isNull()
-    has_landed, dimensions = F.col("http_status").eqNullSafe(200), document["dimension"]
-
-    # Spark stops parsing after the first JSON value and ignores the rest. Putting the body in a list
-    # before its own checksum shows whether it was exactly one value.
-    enclosed = F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]"))
-    is_one_value = F.try_variant_get("parsed", "$[1]", "long") == F.xxhash64(body)
-    typed = F.when(is_one_value, F.try_variant_get("parsed", "$[0]", _DOCUMENT))
-    # Counting a list's entries has no limit on their size.
-    is_large_object = (F.octet_length(body) > _ALWAYS_PARSED_BYTES) & body.rlike(r"^\s*[{]")
+    body, document, names, codes = map(F.col, ("body", "document", "names", "codes"))
+    has_landed, is_usable = F.col("http_status").eqNullSafe(200), F.col("fault").isNull()
+
+    def of_category(dimension: Column, field: str) -> Column:
+        return json_text.descend(F.try_element_at("dimensions", dimension), "category", field)
+
+    refusal = F.format_string(f"answer %d has a key of more than {json_text.MAX_KEY_CHARS} characters", "response_id")
     fault = (
         F.when(~has_landed, "http_error")
-        .when(document.isNull() & is_large_object & (F.json_array_length(enclosed) == 2), "too_large")
-        .when(document.isNull(), "not_json")
-        .when(document["id"].isNull(), "bad_id")
-        .when(document["value"].isNull(), "bad_value")
+        .when(document.isNull(), F.when(json_text.has_overlong_key(body), F.raise_error(refusal)).otherwise("not_json"))
+        .when(names.isNull(), "bad_id")
+        .when(~json_text.is_object(document["value"]), "bad_value")
         .when(F.exists(codes, lambda dimension: dimension.isNull()), "bad_dimension")
     )
-
-    indexes = F.transform(document["id"], lambda name: F.try_element_at(dimensions, name)["category"]["index"])
-    cells = F.filter(
-        F.transform(F.map_entries(document["value"]), _as_cell),
-        lambda cell: cell["cell_index"].between(0, F.col("n_combinations") - 1) & cell["obs_value"].isNotNull(),
-    )
-    geo_labels = F.try_element_at(dimensions, F.lit("geo"))["category"]["label"]
-    texts = F.map_filter(geo_labels, lambda geo, label: F.schema_of_variant(label) == "STRING")
-    labels = F.transform_values(texts, lambda geo, label: label.cast("string"))
+    fields = json_text.root_fields(F.when(has_landed, body), ["id", "value", "dimension"])
+    header = json_text.elements(document["id"]), F.map_from_entries(json_text.members(document["dimension"]))
+    all_codes = F.transform(F.transform(names, lambda name: of_category(name, "index")), _codes_in_order)
+    blocks = _blocks(document["value"], F.greatest(F.octet_length(document["dimension"]), F.lit(_BLOCK_CHARS)))
     return (
         spread(answers.select(*_ANSWER, "http_status", "body"), "response_id")
-        .withColumn("parsed", F.when(has_landed, F.try_parse_json(enclosed)))
         # A generator of one row keeps Spark from copying its work into every filter that follows.
-        .withColumn("document", F.explode(F.array(typed)))
-        .withColumn("codes", F.transform(indexes, _codes_in_order))
+        .withColumn("document", F.explode(F.array(fields)))
+        .select("*", F.stack(F.lit(1), *header).alias("names", "dimensions"))
+        .withColumn("codes", all_codes)
         .select("*", F.stack(F.lit(1), fault, _combinations(codes)).alias("fault", "n_combinations"))
         .select(
             *_ANSWER,
             "http_status",
             "fault",
             F.when(~is_usable, body).alias("body"),
-            F.when(is_usable, document["id"]).alias("names"),
+            F.when(is_usable, names).alias("names"),
             F.when(is_usable, codes).alias("codes"),
             F.when(is_usable, F.col("n_combinations")).alias("dense_cells"),
-            F.when(is_usable, cells).alias("cells"),
-            F.when(is_usable & F.array_contains(document["id"], "geo"), labels).alias("labels"),
+            F.when(is_usable & (F.col("n_combinations") > 0), blocks).otherwise(F.array()).alias("blocks"),
+            F.when(is_usable & F.array_contains(names, "geo"), of_category(F.lit("geo"), "label")).alias("labels"),
         )
+        .withColumn("n_blocks", F.size("blocks"))
     )
 
 
 def verdicts(documents: DataFrame) -> DataFrame:
     """Per answer whether it is ok, empty or why it is unusable, and the size of its cube."""
-    return documents.select(
+
+    def add_block(n_cells: Column, block: Column) -> Column:
+        return n_cells + F.size(F.filter(_filled_entries(block), lambda entry: _cell_index(entry) < F.col("dense_cells")))
+
+    filled_cells = F.when(F.col("fault").isNull(), F.aggregate("blocks", F.lit(0).cast("long"), add_block))
+    return documents.withColumn("filled_cells", filled_cells).select(
         "response_id",
         "cube_code",
-        F.coalesce("fault", F.when(F.array_size("cells") == 0, "empty").otherwise("ok")).alias("verdict"),
+        F.coalesce("fault", F.when(F.col("filled_cells") == 0, "empty").otherwise("ok")).alias("verdict"),
         F.array_size("names").alias("n_dimensions"),
         "dense_cells",
-        F.array_size("cells").cast("long").alias("filled_cells"),
+        "filled_cells",
     )
 
 
@@ -136,7 +161,15 @@ def unusable_answers(documents: DataFrame) -> DataFrame:
 
 def area_labels(documents: DataFrame) -> DataFrame:
     """The name that each document gives to each of its areas."""
-    return documents.select(*_ANSWER, F.explode("labels").alias("geo", "geo_label"))
+    listed = documents.select(*_ANSWER, F.inline(json_text.members(F.col("labels"))).alias("geo", "geo_label"))
+    return listed.withColumn("geo_label", json_text.string_in(F.col("geo_label"))).dropna(subset="geo_label")
+
+
+def _dealt_blocks(documents: DataFrame) -> DataFrame:
+    """A row per ``block``. Only the blocks of documents that have several are shuffled."""
+    columns = [*_ANSWER, "names", "codes", "dense_cells", F.posexplode("blocks").alias("block_no", "block")]
+    small, large = (documents.where(test).select(columns) for test in (F.col("n_blocks") == 1, F.col("n_blocks") > 1))
+    return small.union(large.repartition("response_id", "block_no"))
 
 
 def _with_axes(documents: DataFrame) -> DataFrame:
@@ -175,29 +208,32 @@ def _with_axes(documents: DataFrame) -> DataFrame:
 
 def decode_cells(documents: DataFrame) -> DataFrame:
     """One row per stored value, with the columns of a cell and the answer that it came from."""
-    index, n_others = F.col("cell.cell_index"), F.size("other_axes")
+    index, entry, n_others = F.col("cell_index"), F.col("entry"), F.size("other_axes")
 
     def code_on(axis: Column, cell_index: Column = index) -> Column:
         place = F.call_function("div", cell_index, axis["stride"]) % F.array_size(axis["codes"])
         return axis["codes"][place.cast("int")]
 
-    def further_pairs(cell: Column) -> Column:
+    def further_pairs(listed: Column) -> Column:
         further_axes = F.slice("other_axes", _COMPILED_AXES + 1, n_others)
-        return F.array_join(F.transform(further_axes, lambda axis: code_on(axis, cell["cell_index"])), ";")
+        return F.array_join(F.transform(further_axes, lambda axis: code_on(axis, _cell_index(listed))), ";")
 
     own_axes = {"nace_r2": "sector_axis", "geo": "geo_axis", "time_period": "time_axis"}
     first_axes = {f"axis_{place}": F.get("other_axes", place) for place in range(_COMPILED_AXES)}
-    further = F.when(n_others > _COMPILED_AXES, F.transform("cells", further_pairs))
-    # A generator of one row keeps Spark from moving the work on a document's axes to its cells.
-    per_document = F.stack(F.lit(1), *own_axes.values(), *first_axes.values(), further)
+    entries = _filled_entries(F.col("block"))
+    further = F.when(n_others > _COMPILED_AXES, F.transform(entries, further_pairs))
+    # A generator of one row keeps Spark from moving the work on a block's axes to its cells.
+    per_block = F.stack(F.lit(1), entries, *own_axes.values(), *first_axes.values(), further)
     dims = F.concat_ws(";", *(code_on(F.col(axis)) for axis in first_axes), F.get("further", "place"))
     return (
-        _with_axes(documents.where(F.col("fault").isNull()))
-        .select(*_ANSWER, "cells", per_document.alias(*own_axes.values(), *first_axes, "further"))
+        _with_axes(_dealt_blocks(documents))
+        .select(*_ANSWER, "dense_cells", per_block.alias("entries", *own_axes.values(), *first_axes, "further"))
         # The explosion and the projection are compiled into one loop, so no cell gets a copy of the code lists.
-        .select("*", F.posexplode("cells").alias("place", "cell"))
+        .select("*", F.posexplode("entries").alias("place", "entry"))
+        .withColumns({"cell_index": _cell_index(entry), "obs_value": F.substring_index(entry, ":", -1).cast("double")})
+        .where(index < F.col("dense_cells"))
         .withColumns({"dims": dims, **{column: code_on(F.col(axis)) for column, axis in own_axes.items()}})
-        .select("response_id", index, *CELL_KEY, "cell.obs_value", "received_at")
+        .select("response_id", index, *CELL_KEY, "obs_value", "received_at")
     )
 
 

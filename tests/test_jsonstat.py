@@ -2,6 +2,7 @@ import itertools
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from sectorstats.sources import jobs
@@ -13,6 +14,7 @@ from sectorstats.sources.jsonstat import (
     parse_documents,
     verdicts,
 )
+from sectorstats.storage import scratch_table
 from tests.builders import answer, document
 from tests.compare import assert_rows
 
@@ -113,14 +115,73 @@ def test_the_last_of_a_repeated_key_counts(build):
     assert_rows(area_labels(documents).select("geo_label"), [("Österreich",)])
 
 
-def test_a_document_beyond_the_parsers_limits_is_not_called_malformed(build):
-    def with_note(ending):
-        note = F.repeat(F.lit("x"), F.col("attempt") * 21_000_000)
-        body = F.concat(F.lit(f'{SMALL[:-1]}, "note": "'), note, F.lit(ending))
-        return build.frame("cube_responses", [answer(1, None)]).repartition(2).withColumn("body", body)
+def with_body(build, *parts):
+    """An answer whose body is put together on an executor. A number stands for so many letters."""
+    pieces = (F.repeat(F.lit("x"), F.col("attempt") * part) if isinstance(part, int) else F.lit(part) for part in parts)
+    return build.frame("cube_responses", [answer(1, None)]).repartition(1).withColumn("body", F.concat(*pieces))
 
-    faults = [parse_answers(with_note(ending)).select("fault").first().fault for ending in ('"}', '"')]
-    assert faults == ["too_large", "not_json"]
+
+def test_no_verdict_depends_on_the_length_of_a_string(build):
+    whole, cut = (parse_answers(with_body(build, f'{SMALL[:-1]}, "note": "', 21_000_000, end)) for end in ('"}', '"'))
+    assert_rows(verdicts(whole.union(cut)).select("verdict", "filled_cells"), [("ok", 3), ("not_json", None)])
+    assert_rows(decode_cells(whole).select("cell_index", "obs_value"), [(0, 1.0), (2, 0.0), (4, 2.5)])
+
+    before, after = document({"geo": ["AT"]}, {0: 1}, {"AT": "LABEL"}).split("LABEL")
+    labels = area_labels(parse_answers(with_body(build, before, 21_000_000, after)))
+    assert_rows(labels.select(F.length("geo_label")), [(21_000_000,)])
+
+
+def test_a_key_beyond_the_parsers_limit_stops_the_job_and_names_its_answer(build):
+    with pytest.raises(Exception, match="answer 1 has a key of more than 50000 characters"):
+        verdicts(parse_answers(with_body(build, f'{SMALL[:-1]}, "', 60_000, '": 1}'))).collect()
+
+
+def test_a_cube_of_millions_of_cells_is_decoded_by_many_tasks(spark, build):
+    n_cells, geos = 2_000_000, [f"G{number}" for number in range(2000)]
+    body = document({"geo": geos, "partner": geos[:1000]}, {n: n // 1000 for n in range(n_cells)})
+    folder = build.files(cube_responses=[answer(1, body)])
+    with scratch_table(parse_answers(spark.read.parquet(f"{folder}/cube_responses.parquet"))) as documents:
+        assert_rows(verdicts(documents), [(1, "cube", "ok", 2, n_cells, n_cells)])
+        right = decode_cells(documents).where(F.col("geo") == F.concat(F.lit("G"), F.col("obs_value").cast("int")))
+        per_task = [row["count"] for row in right.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == n_cells and max(per_task) < 0.6 * n_cells
+
+
+@pytest.mark.parametrize("block_chars", [1, 2**18])
+def test_awkward_values_decode_as_the_json_module_reads_them(build, monkeypatch, block_chars):
+    # The garbled entries are made up for the test.
+    monkeypatch.setattr("sectorstats.sources.jsonstat._BLOCK_CHARS", block_chars)
+    flat = ["1", "-0.5", "1E2", "2.5e-7", "9" * 25, "null", "false", '"7"', '"a,"', r'",\"3\":4"', r'"\\"', "[1,2]"]
+    nested = ['{"1":2,"5":6}', '[{"0":1,"2":[3]}]', '"{"']
+    keys = [*map(str, range(120)), "007", "a,", r"x\",\"8", r"\u0031\u0032\u0030", ""]
+    chance, bodies, expected = random.Random(8), [], []
+    for number in range(60):
+        chosen = (chance.choices if number % 3 == 0 else chance.sample)(keys, k=100)
+        entries = (f'"{key}" : {chance.choice(flat + nested * (number % 4 == 0))}' for key in chosen)
+        empty = document({"a": list("abcdefghijk"), "b": list("abcdefghijk"[: 9 + number % 3])}, {})
+        bodies.append(empty.replace('"value": {}', f'"value": {{{",".join(entries)}}}'))
+        values = json.loads(bodies[-1])["value"]
+        filled = ((index, values.get(str(index))) for index in range(11 * (9 + number % 3)))
+        expected += [(number, index, float(value)) for index, value in filled if type(value) in (int, float)]
+    documents = parsed(build, *bodies)
+    assert_rows(decode_cells(documents).select("response_id", "cell_index", "obs_value"), expected)
+    assert_rows(verdicts(documents).agg(F.sum("filled_cells")), [(len(expected),)])
+
+
+def test_a_string_that_holds_json_is_no_list_or_object(build):
+    bodies = ['{"id": "[]", "value": {}}', '{"id": [], "value": "{}"}', document({"geo": '["AT"]'}, {0: 1})]
+    bodies += [SMALL.replace('"', "'"), SMALL.replace("2.5", "NaN"), f"{SMALL},{{}}]"]
+    found = verdicts(parsed(build, *bodies)).orderBy("response_id").collect()
+    assert [row.verdict for row in found] == ["bad_id", "bad_value", "bad_dimension", *["not_json"] * 3]
+
+
+def test_repeated_and_stray_members_of_the_dimensions_do_no_harm(spark, build):
+    geo = '{"category": {"index": {"AT": 0, "BE": 1, "AT": 2}, "label": {"AT": "old", "BE": "\'b", "AT": "new"}}}'
+    body = f'{{"id": ["geo"], "dimension": {{"size": [2], "geo": 5, "geo": {geo}}}, "value": {{"1": 7}}}}'
+    documents = parsed(build, body)
+    assert_rows(decode_cells(documents).select("geo", "obs_value"), [("AT", 7.0)])
+    assert_rows(area_labels(documents).select("geo", "geo_label"), [("AT", "new"), ("BE", "'b")])
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
 def test_labels_are_the_text_entries_of_usable_documents(build):
