@@ -49,6 +49,9 @@ CELL_KEY = (*SERIES_KEY, "time_period")
 BY_SERIES = SERIES_KEY[::-1]
 BY_CELL = (*BY_SERIES, "time_period")
 
+# How tables of cells are saved: a dataset reads few cubes, and of those often one sector and few ``dims``.
+CELL_LAYOUT = {"partition_by": "cube_code", "cluster_by": ("nace_r2", "dims", "geo")}
+
 
 class Total(NamedTuple):
     """The code of a dimension's published total and the codes that it covers."""

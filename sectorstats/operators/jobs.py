@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorstats.codes import BUSINESS_CUBES, CELL_KEY
+from sectorstats.codes import BUSINESS_CUBES, CELL_KEY, CELL_LAYOUT
 from sectorstats.operators.annual import annual_means
 from sectorstats.operators.cube_tables import as_cube_table
 from sectorstats.operators.hierarchy import append_parent, consolidate_parent, roll_up_tree
@@ -60,4 +60,4 @@ def revision_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     cells = spark.read.parquet(f"{data_dir}/observations.parquet")
     revisions = spark.read.parquet(f"{data_dir}/cell_revisions.parquet")
     merged = merge_revisions(cells, revisions)
-    return output_folder(spark, output_dir).table("cells", partition_by="cube_code").save(merged)
+    return output_folder(spark, output_dir).table("cells", **CELL_LAYOUT).save(merged)

@@ -1,6 +1,7 @@
 """Joins of rows that have not been aggregated, so that one key may hold a large part of them.
 
-A lookup whose size allows it is broadcast. With any other, the hot keys are salted.
+A lookup whose size allows it is broadcast. With any other, the hot keys are salted, unless it is saved in
+buckets: then it is not shuffled at all, and only the rows of the hot keys are broadcast.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,9 @@ _ALWAYS_SMALL_BYTES = 64 * 1024
 # The limit is meant for compressed files; the plain rows of a lookup may be this many times larger.
 _USUAL_COMPRESSION = 8
 
+# A longer list of values would let a scan skip little anyway.
+_MAX_PUSHED_VALUES = 1000
+
 
 def _sized_up(lookup: DataFrame) -> tuple[DataFrame, bool]:
     """The lookup, and whether it may be broadcast under ``spark.sql.autoBroadcastJoinThreshold``.
@@ -61,6 +65,34 @@ def lookup_join(
     return rows.join(lookup, on, how).drop("_salt")
 
 
+def split_hot_keys(rows: DataFrame, on: Sequence[str], n_buckets: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The keys with over half a bucket's share of the rows, so fewer than twice ``n_buckets``; their rows; the rest."""
+    # Written first, since Spark would fold a constant column out of the join, whose keys then miss the buckets'.
+    rows = materialized(rows)
+    counts = materialized(rows.groupBy(*on).agg(F.count("*").alias("_n_rows")))
+    (n_rows,) = counts.agg(F.sum("_n_rows")).first()
+    hot_keys = counts.where(F.col("_n_rows") > (n_rows or 0) // (2 * n_buckets)).drop("_n_rows")
+    # As structs, keys with nulls are equal too. They find no partner, but may be just as hot.
+    listed, is_listed = F.broadcast(hot_keys.select(F.struct(*on).alias("_key"))), F.struct(*on) == F.col("_key")
+    return hot_keys, rows.join(listed, is_listed, "left_semi"), rows.join(listed, is_listed, "left_anti")
+
+
+def join_buckets(hot_keys: DataFrame, hot: DataFrame, usual: DataFrame, lookup: DataFrame) -> DataFrame:
+    """A left join of the rows from ``split_hot_keys`` to a bucketed lookup with one row per key.
+
+    The usual rows go to their buckets, or stay in place if they are saved in the same ones. The hot rows never move.
+    """
+    on = hot_keys.columns
+    of_hot_keys = F.broadcast(lookup.join(F.broadcast(hot_keys), on, "left_semi"))
+    return usual.join(lookup.hint("merge"), on, "left").union(hot.join(of_hot_keys, on, "left"))
+
+
+def pruned_to(saved: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """A table clustered by this column, ready for a join to the others: if they have few values, only those are read."""
+    values = [value for (value,) in others.select(column).dropna().distinct().take(_MAX_PUSHED_VALUES + 1)]
+    return saved if len(values) > _MAX_PUSHED_VALUES else saved.where(F.col(column).isin(values))
+
+
 def _filter_by(cells: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     cells, others, on = _evened_out(cells, others.select(*on).distinct(), on)
     sides = {name: (F.col(f"cell.{name}"), F.col(f"other.{name}")) for name in on}

@@ -1,12 +1,14 @@
 """A Spark session with settings that suit the jobs, and ways to keep its cores busy."""
 
-from collections.abc import Callable, Mapping
+import time
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.functions import xxhash64
 
 _AT_START = {
@@ -32,6 +34,9 @@ SETTINGS = {
 # From this size per core on, Spark gives every core a task by itself.
 _BYTES_PER_CORE = 4 * 2**20
 
+# Spark reports an observation just after its action, by an event that a very busy driver may drop.
+_OBSERVATION_SECONDS = 10
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The jobs run on any session; ``SETTINGS`` only make them faster.
@@ -46,6 +51,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A block in which these settings hold, unless the user has chosen others. Afterwards the session is as before."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
@@ -61,6 +79,20 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def observed_count(observation: Observation) -> int | None:
+    """The count that a finished action has observed, or None if Spark reports none.
+
+    That happens where the optimizer has found the observed step needless. ``Observation.get`` would then raise.
+    """
+    report, deadline = observation._jo.future(), time.monotonic() + _OBSERVATION_SECONDS
+    while not report.isCompleted():
+        if time.monotonic() > deadline:
+            return None
+        time.sleep(0.002)
+    row = observation._jo.getRow()
+    return row.getLong(0) if row.size() else None
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal a small table out to all cores, by a unique key, before much work is done on each row.
 

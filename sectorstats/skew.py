@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorstats.storage import ensure_checkpoint_dir
+from sectorstats.storage import checkpointed
 
 # Keys are counted in hash slots, so that the counts are few however many keys there are.
 _SLOTS_PER_TASK = 32
@@ -31,8 +31,7 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Co
     Each row is salted with the number of its partition. The groups are aggregated before they are shuffled,
     and their results go back to the rows by key and salt, so a hot group stays as spread out as it came.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.spark_partition_id()).checkpoint()
+    salted = checkpointed(rows.withColumn("_salt", F.spark_partition_id()))
     groups = salted.groupBy(*keys).agg(
         F.collect_set("_salt").alias("_salt"), *(column.alias(name) for name, column in aggregates.items())
     )
@@ -64,14 +63,8 @@ def salt_hot_keys(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tupl
     )
 
 
-def split_by_bloom_filter(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` may be among the listed ones, and the others, without shuffling any row.
-
-    This keeps most of a wide table out of a join that concerns few of its rows. The filter's size is bounded,
-    so the first part also holds unlisted rows: about one in a hundred for ten million listed keys, and nearly
-    all from two hundred million on, where the join then costs what it would have anyway. A null key is unlisted.
-    Both tables must give the key the same type.
-    """
+def _bloom_filter(listed: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The words of a Bloom filter, and the join condition that finds a row's word if its key may be listed."""
     hashed = F.xxhash64(key)
     address = F.shiftrightunsigned(hashed, 64 - _FILTER_ADDRESS_BITS)
     probes = (F.shiftright(hashed, 6 * probe).bitwiseAND(63).cast("int") for probe in range(_FILTER_PROBES))
@@ -80,4 +73,23 @@ def split_by_bloom_filter(rows: DataFrame, listed: DataFrame, key: str) -> tuple
 
     words = F.broadcast(listed.groupBy(address.alias("_address")).agg(F.bit_or(mask).alias("_bits")))
     is_set = F.col(key).isNotNull() & (address == F.col("_address")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return words, is_set
+
+
+def with_bloom_mark(rows: DataFrame, listed: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """Add a column that says which part of ``split_by_bloom_filter`` a row is in. Here nulls are equal."""
+    key = F.xxhash64(*on).alias("_key")
+    marked = rows.select("*", key).join(*_bloom_filter(listed.select(key), "_key"), "left")
+    return marked.withColumn(name, F.col("_bits").isNotNull()).drop("_key", "_address", "_bits")
+
+
+def split_by_bloom_filter(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among the listed ones, and the others, without shuffling any row.
+
+    This keeps most of a wide table out of a join that concerns few of its rows. The filter's size is bounded,
+    so the first part also holds unlisted rows: about one in a hundred for ten million listed keys, and nearly
+    all from two hundred million on, where the join then costs what it would have anyway. A null key is unlisted.
+    Both tables must give the key the same type.
+    """
+    words, is_set = _bloom_filter(listed, key)
     return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")

@@ -9,9 +9,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+# The folder of the innermost ``scratch_scope``, and the checkpoints that have been made in it.
+_SCOPE: ContextVar[tuple[str, list[str]] | None] = ContextVar("scratch_scope", default=None)
 
 
 class Folder:
@@ -25,6 +26,13 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def _remove(self) -> None:
+        self._file_system.delete(self._locate(), True)
+
+    def qualified(self) -> str:
+        """The folder's absolute path with its file system, in the form that Spark takes."""
+        return self._file_system.makeQualified(self._locate()).toString()
+
     def uri(self) -> str:
         """The folder's address with its file system spelled out, for readers other than Spark."""
         return self._file_system.makeQualified(self._locate()).toUri().toASCIIString()
@@ -94,21 +102,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder.path
     finally:
-        folder._file_system.delete(folder._locate(), True)
+        folder._remove()
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """A block whose intermediate tables, also those that helpers write, are removed when it ends."""
     with scratch_folder(spark, "steps") as path:
-        outer = _SCOPE.set(path)
+        checkpoints: list[str] = []
+        outer = _SCOPE.set((path, checkpoints))
         try:
             yield
         finally:
             _SCOPE.reset(outer)
+            for checkpoint in checkpoints:
+                Folder(spark, checkpoint)._remove()
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows.checkpoint()``, whose files go when the innermost ``scratch_scope`` ends. Spark itself leaves them."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    saved = rows.checkpoint()
+    if scope := _SCOPE.get():
+        scope[1].append(saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return saved
 
 
 def step_folder(spark: SparkSession) -> str:
     """An unused path for an intermediate table: in the innermost ``scratch_scope``, else a work folder."""
     scope = _SCOPE.get()
-    return f"{scope}/{uuid.uuid4().hex}" if scope else work_folder(spark, "step")
+    return f"{scope[0]}/{uuid.uuid4().hex}" if scope else work_folder(spark, "step")

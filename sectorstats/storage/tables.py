@@ -9,11 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sectorstats.storage.folders import Folder, scratch_folder, scratch_scope, step_folder, work_folder
-from sectorstats.storage.versions import Versions
+from sectorstats.storage.versions import Versions, version_number
 
 # What Spark calls the folder of a partition whose value is empty.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A reader skips whole pages by their least and greatest values, so those of a clustered table are kept short.
+_ROWS_PER_PAGE = 4096
+
+# Parquet writes a Bloom filter only for a column with too many values for a dictionary, which serves as one otherwise.
+_VALUES_PER_BLOOM_FILTER = 100_000
+
 
 def _partition_value(folder: str) -> str:
     value = unquote(folder.rpartition("=")[2])
@@ -25,6 +31,14 @@ def _folders_of(values: Collection, folders: Sequence[str]) -> list[str]:
     return [folder for folder in folders if _partition_value(folder) in wanted]
 
 
+def _skipping_options(columns: Sequence[str]) -> dict[str, int | bool]:
+    options = {"parquet.page.row.count.limit": _ROWS_PER_PAGE}
+    for column in columns:
+        options[f"parquet.bloom.filter.enabled#{column}"] = True
+        options[f"parquet.bloom.filter.expected.ndv#{column}"] = _VALUES_PER_BLOOM_FILTER
+    return options
+
+
 def _without_globbing(path: str) -> str:
     return re.sub(r"([{}\[\]*?\\])", r"\\\1", path)
 
@@ -34,11 +48,15 @@ class SavedTable:
 
     Each way of writing makes a new version (see ``storage.versions``) and returns the table as read
     back. Folders that a write leaves as they are, are shared with the version before.
+
+    With ``cluster_by``, each file is sorted by those columns, which takes no shuffle. A filter on them then skips
+    the pages and row groups that can't match.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, cluster_by: Sequence[str] = ()):
         self.spark = spark
         self.partition_by = partition_by
+        self.cluster_by = cluster_by
         self._versions = Versions(spark, path)
         self.path = self._versions.path
 
@@ -54,6 +72,11 @@ class SavedTable:
         """The name of the current version, by which other tables can record what they were made from."""
         return (self._versions.current() or {}).get("version")
 
+    def version_no(self) -> int:
+        """A number that grows with every finished save; 0 before the first."""
+        version = self.version()
+        return version_number(version) if version else 0
+
     def folders(self) -> list[str]:
         """The folders under ``path`` that hold the current rows."""
         return (self._versions.current() or {}).get("folders", [])
@@ -93,8 +116,13 @@ class SavedTable:
         return self._write(rows, sorted(set(folders).difference(_folders_of(values, folders))), notes)
 
     def _write(self, rows: DataFrame, kept: Sequence[str], notes: Mapping | None) -> DataFrame:
+        writer = rows.write
+        if self.cluster_by:
+            order = [self.partition_by, *self.cluster_by] if self.partition_by else self.cluster_by
+            writer = rows.sortWithinPartitions(*order).write.options(**_skipping_options(self.cluster_by))
+
         def write(version: str) -> dict:
-            rows.write.parquet(f"{self.path}/{version}", partitionBy=self.partition_by)
+            writer.parquet(f"{self.path}/{version}", partitionBy=self.partition_by)
             written = [version]
             if self.partition_by:
                 names = self._versions.subfolders(version)
@@ -128,8 +156,8 @@ class TableFolder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    def table(self, name: str, partition_by: str | None = None) -> SavedTable:
-        return SavedTable(self.spark, f"{self.path}/{name}", partition_by)
+    def table(self, name: str, partition_by: str | None = None, cluster_by: Sequence[str] = ()) -> SavedTable:
+        return SavedTable(self.spark, f"{self.path}/{name}", partition_by, cluster_by)
 
     def folder(self, name: str) -> "TableFolder":
         return TableFolder(self.spark, f"{self.path}/{name}")

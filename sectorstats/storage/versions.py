@@ -15,16 +15,20 @@ _PREFIX = "table_version="
 _MANIFEST = "_manifest.json"
 
 
+def version_number(version: str) -> int:
+    return int(version.removeprefix(_PREFIX))
+
+
 class Versions(Folder):
     """The numbered folders of one output."""
 
     def _numbers(self) -> list[int]:
         names = (name for name in self.subfolders() if name.startswith(_PREFIX))
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names)
+        return sorted(map(version_number, names))
 
     def before(self, version: str) -> list[str]:
         """The versions older than this one, finished or not."""
-        return [f"{_PREFIX}{number}" for number in self._numbers() if number < int(version.removeprefix(_PREFIX))]
+        return [f"{_PREFIX}{number}" for number in self._numbers() if number < version_number(version)]
 
     def current(self) -> dict | None:
         """The manifest of the latest finished save."""

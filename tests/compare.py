@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def data_dir(scale: str) -> str:
@@ -60,3 +61,19 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
 
     found, wanted = sorted(map(tuple, result.collect()), key=order), sorted(expected, key=order)
     assert found == [tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row) for row in wanted]
+
+
+def executed_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_per_task(result: DataFrame) -> list[int]:
+    return [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def rows_read(result: DataFrame, column: str) -> int:
+    """Compute a result, and count the rows that its scans of this column deliver. Adaptive execution must be off."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (scan for scan in map(leaves.apply, range(leaves.size())) if column in scan.schema().fieldNames())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
