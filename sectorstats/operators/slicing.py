@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property, reduce
+from functools import cache, cached_property, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 from sectorstats.codes import CELL_KEY
 from sectorstats.functions import has_dim, is_year, year_of
 from sectorstats.operators.joins import lookup_join
-from sectorstats.sources.requests import request_filters
-from sectorstats.storage import materialized, result_of
+from sectorstats.skew import split_by_bloom_filter
+from sectorstats.sources.requests import with_slices
+from sectorstats.storage import materialized
+
+# The columns that describe a requested slice.
+SLICE = ("slice_id", "cube_code", "filters")
 
 # Dimensions that have a column of their own; all others are in ``dims``.
-_OWN_COLUMN = {"geo": "geo", "time": "time_period", "nace_r2": "nace_r2"}
+OWN_COLUMN = {"geo": "geo", "time": "time_period", "nace_r2": "nace_r2"}
+
+# A slice is joined on at most so many dimensions, with so many keys for each of its filters. Both change only the plan.
+_KEYED_DIMS = 10
+_KEYS_PER_FILTER = 64
 
 
 @dataclass(frozen=True)
@@ -53,8 +61,8 @@ class Slice:
         for name, codes in self.wanted_codes.items():
             if not codes:
                 parts.append(F.lit(False))
-            elif name in _OWN_COLUMN:
-                parts.append(F.col(_OWN_COLUMN[name]).isin(*codes))
+            elif name in OWN_COLUMN:
+                parts.append(F.col(OWN_COLUMN[name]).isin(*codes))
             else:
                 parts.append(reduce(or_, (has_dim(name, code) for code in codes)))
         return reduce(and_, [*parts, *(further() for further in self.where)])
@@ -65,73 +73,90 @@ def yearly_values(cells: DataFrame, wanted: Slice) -> DataFrame:
     return cells.where(wanted.condition & F.col("obs_value").isNotNull() & is_year()).withColumn("year", year_of())
 
 
-def _wanted_parts(requests: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per request the parts (cube, area and ``dims``) that it wants, with the ``periods`` and ``sectors`` it names.
+def _code_of(dim: Column) -> Column:
+    """A cell's code in the dimension with this name; null if it has none."""
+    pairs, lead = F.concat(F.lit(";"), "dims"), F.concat(F.lit(";"), dim, F.lit("="))
+    listed = F.substring_index(F.call_function("substring_index", pairs, lead, F.lit(-1)), ";", 1)
+    code = F.when(dim.isNull(), F.lit(None))
+    for name, column in OWN_COLUMN.items():
+        code = code.when(dim == name, F.col(column))
+    return code.when(pairs.contains(lead), listed)
 
-    Equal requests are tested as one slice. A slice meets only the parts that have one of its codes for its most
-    selective dimension, so neither an area with many parts nor a request for all areas pairs everything.
-    """
 
-    def codes_of(dim: str) -> Column:
-        return F.filter("filters", lambda wish: wish.dim == dim)["code"]
+def _key_part(code: Column) -> Column:
+    """A code, escaped and closed so that a run of such parts can be read in one way only."""
+    return F.concat(F.replace(code, F.lit(";"), F.lit(";;")), F.lit(";."))
 
-    def as_term(wish: Column) -> Column:
-        pair = F.concat_ws("=", wish.dim, wish.code)
-        return F.when(wish.dim == "geo", F.concat(F.lit(";"), wish.code)).otherwise(pair)
 
-    filters = F.sort_array(F.array_distinct(request_filters()))
-    asked = requests.select("request_id", "cube_code", filters.alias("filters"))
-    asked = materialized(asked.withColumn("slice_id", F.sha2(F.to_json(F.struct("cube_code", "filters")), 256)))
-    slices = asked.drop("request_id").distinct()
+def _with_shapes(slices: DataFrame) -> DataFrame:
+    """Divide each slice's ``filters`` by dimension into those that are ``keyed`` and those that are ``tested``.
 
-    # A part is found by each of its pairs, by its area, and by the empty term, which a slice without filters uses.
-    parts = materialized(cells.select("cube_code", "geo", "dims").distinct())
-    terms = F.array_union(F.split("dims", ";"), F.array(F.concat(F.lit(";"), "geo"), F.lit("")))
-    postings = parts.withColumn("term", F.explode(terms))
+    Every combination of the keyed dimensions' codes becomes a join key. A dimension is keyed as long as that keeps the
+    keys in proportion to the filters: first area, period and sector, then the longer lists before the shorter ones.
+    """
 
-    indexed = F.filter("filters", lambda wish: ~wish.dim.isin("time", "nace_r2"))
-    wishes = slices.withColumn("wish", F.explode_outer(indexed)).select(
-        "slice_id", "cube_code", "wish.dim", as_term(F.col("wish")).alias("term")
-    )
-    most_selective = (
-        lookup_join(wishes, postings.groupBy("cube_code", "term").count(), ["cube_code", "term"], "left")
-        .groupBy("slice_id", "dim")
-        .agg(F.sum(F.coalesce("count", F.lit(0))).alias("n_parts"), F.collect_list("term").alias("terms"))
-        .groupBy("slice_id")
-        .agg(F.min_by("terms", F.struct("n_parts", "dim")).alias("terms"))
-    )
+    def as_wish(dim: Column) -> Column:
+        codes = F.filter("filters", lambda entry: entry["dim"] == dim)["code"]
+        wish = F.struct(dim.alias("dim"), codes.alias("codes"))
+        return F.struct(~dim.isin(*OWN_COLUMN), -F.size(codes), wish.alias("wish"))
 
-    others = F.filter("filters", lambda wish: ~wish.dim.isin(*_OWN_COLUMN))
-    probes = slices.join(most_selective, "slice_id").select(
-        "slice_id",
-        "cube_code",
-        codes_of("geo").alias("geos"),
-        codes_of("time").alias("periods"),
-        codes_of("nace_r2").alias("sectors"),
-        F.transform(others, as_term).alias("pairs"),
-        F.size(F.array_distinct(others["dim"])).alias("n_dims"),
-        F.explode("terms").alias("term"),
-    )
-    # A part has one code per dimension, so it passes when as many of its pairs are wanted as there are dimensions.
-    matches = (
-        lookup_join(postings, probes, ["cube_code", "term"])
-        .where((F.size("geos") == 0) | F.array_contains("geos", F.col("geo")))
-        .where(F.size(F.array_intersect(F.split("dims", ";"), "pairs")) == F.col("n_dims"))
-        .select("slice_id", "cube_code", "geo", "dims", "periods", "sectors")
+    def add_if_affordable(keyed: Column, wish: Column) -> Column:
+        n_keys = F.aggregate(keyed, F.size(wish["codes"]).cast("long"), lambda n, taken: n * F.size(taken["codes"]))
+        is_affordable = (n_keys <= F.size("filters").cast("long") * _KEYS_PER_FILTER) & (F.size(keyed) < _KEYED_DIMS)
+        return F.when(is_affordable, F.array_append(keyed, wish)).otherwise(keyed)
+
+    no_wishes = F.array().cast("array<struct<dim: string, codes: array<string>>>")
+    return (
+        # No cell has a dimension with a separator in its name.
+        slices.where(~F.array_join("filters.dim", "").rlike("[;=]"))
+        .withColumn("wishes", F.sort_array(F.transform(F.array_distinct("filters.dim"), as_wish))["wish"])
+        .withColumn("keyed", F.sort_array(F.aggregate("wishes", no_wishes, add_if_affordable)))
+        .withColumns({"tested": F.array_except("wishes", "keyed"), "shape": F.col("keyed.dim")})
+        .withColumn("shape_id", _key_part(F.hex(F.xxhash64("cube_code", "shape"))))
+        .drop("filters", "wishes")
     )
-    return lookup_join(matches, asked.select("slice_id", "request_id"), ["slice_id"], read_once=True).drop("slice_id")
 
 
-def answer_requests(requests: DataFrame, cells: DataFrame) -> DataFrame:
-    """The cells with a value that each request asks for: any listed code of every named dimension.
+@cache
+def _cell_key() -> Column:
+    """A cell's join key in its ``shape``. One that lacks a dimension has too few parts to equal any slice's."""
+    codes = (_code_of(F.get("shape", place)) for place in range(_KEYED_DIMS))
+    return F.concat_ws("", "shape_id", *map(_key_part, codes))
+
 
-    The filters on ``dims`` and areas are tested once per distinct part of a cube, and the cells are joined once.
+def _join_by_shape(cells: DataFrame, shaped: DataFrame) -> DataFrame:
+    """Each cell with the ``slice_id`` of every slice whose keyed dimensions it passes."""
+
+    def combine(keys: Column, wish: Column) -> Column:
+        return F.flatten(
+            F.transform(keys, lambda key: F.transform(wish["codes"], lambda code: F.concat(key, _key_part(code))))
+        )
+
+    key = F.explode(F.aggregate("keyed", F.array("shape_id"), combine)).alias("_key")
+    keys = materialized(shaped.select("slice_id", "shape_id", "keyed").distinct().select("slice_id", key))
+    shapes = shaped.select("cube_code", "shape", "shape_id").distinct()
+    keyed = lookup_join(cells, shapes, ["cube_code"]).select(*cells.columns, _cell_key().alias("_key"))
+    probably_wanted, _ = split_by_bloom_filter(keyed, keys, "_key")
+    return lookup_join(probably_wanted, keys, ["_key"], read_once=True).drop("_key")
+
+
+def cells_of_slices(cells: DataFrame, slices: DataFrame) -> DataFrame:
+    """Each cell with every row of ``slices`` that selects it: any listed code of every named dimension.
+
+    A row of ``slices`` has ``cube_code``, ``filters`` and ``slice_id`` as ``with_slices`` makes them, and may have
+    further columns. The dimensions that a slice is joined on are its *shape*. A cell gets one key for each shape in use
+    for its cube, so it meets only the slices that name its codes, and a Bloom filter keeps the keys that no slice has
+    out of the shuffle. Rows with equal slices are joined as one, and spelled out last.
     """
-    filled = cells.where(F.col("obs_value").isNotNull())
-    wanted = result_of(cells.sparkSession, lambda: _wanted_parts(requests, filled))
-    return (
-        lookup_join(filled, wanted, ["geo", "dims", "cube_code"])
-        .where((F.size("periods") == 0) | F.array_contains("periods", F.col("time_period")))
-        .where((F.size("sectors") == 0) | F.array_contains("sectors", F.col("nace_r2")))
-        .select("request_id", *CELL_KEY, "obs_value")
-    )
+    shaped = materialized(_with_shapes(slices))
+    further = shaped.drop("cube_code", "keyed", "shape", "shape_id")
+    passes = F.forall("tested", lambda wish: F.array_contains(wish["codes"], _code_of(wish["dim"])))
+    found = lookup_join(_join_by_shape(cells, shaped), further, ["slice_id"], read_once=True)
+    return found.where(passes).drop("tested")
+
+
+def answer_requests(requests: DataFrame, cells: DataFrame) -> DataFrame:
+    """The cells with a value that each request asks for."""
+    slices = with_slices(requests).select("request_id", *SLICE)
+    answered = cells_of_slices(cells.where(F.col("obs_value").isNotNull()).select(*CELL_KEY, "obs_value"), slices)
+    return answered.select("request_id", *CELL_KEY, "obs_value")
