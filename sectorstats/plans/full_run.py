@@ -4,15 +4,21 @@ import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sectorstats.codes import CELL_KEY, CELL_LAYOUT
 from sectorstats.indicators.processors import Processor, built_in_processors, run_processors
+from sectorstats.operators.slicing import SLICE
+from sectorstats.operators.supersede import drop_superseded, reconcile
 from sectorstats.plans.catalog import DATASETS
 from sectorstats.plans.dataset import Dataset
 from sectorstats.plans.publish import DatasetStore, staged_by_cube
 from sectorstats.session import run_together
 from sectorstats.sources import jsonstat
+from sectorstats.sources.ingest import decide_outcomes
+from sectorstats.sources.requests import with_slices
 from sectorstats.sources.tables import InputTables
-from sectorstats.storage import TableFolder, scratch_folder, scratch_table
+from sectorstats.storage import TableFolder, materialized, scratch_folder, scratch_scope
 from sectorstats.weights.blend import Blend
 from sectorstats.weights.lookup import no_weights
 from sectorstats.weights.store import WeightStore
@@ -23,17 +29,51 @@ log = logging.getLogger(__name__)
 DECODED_TABLES = {"cells": "observations", "geo_labels": "geo_labels"}
 
 
+def _placed_cells(documents: DataFrame) -> DataFrame:
+    return jsonstat.decode_cells(documents).dropna(subset=["geo", "time_period"])
+
+
+def _save_decoded(cells: DataFrame, documents: DataFrame, tables: InputTables, output: TableFolder) -> InputTables:
+    saved_cells, labels, _ = run_together(
+        tables.spark,
+        lambda: output.table("cells", **CELL_LAYOUT).save(cells),
+        lambda: output.table("geo_labels").save(jsonstat.newest_labels(jsonstat.area_labels(documents))),
+        lambda: output.table("quarantine").save(jsonstat.unusable_answers(documents)),
+    )
+    return tables.replace(observations=saved_cells, geo_labels=labels)
+
+
 def decode_answers(tables: InputTables, output: TableFolder) -> InputTables:
-    """The inputs with the newest cells and labels of ``cube_responses``, both saved; bad answers are quarantined."""
-    with scratch_table(jsonstat.parse_documents(tables["cube_responses"])) as documents:
-        placed = jsonstat.decode_cells(documents).dropna(subset=["geo", "time_period"])
-        cells, labels, _ = run_together(
-            tables.spark,
-            lambda: output.table("cells", partition_by="cube_code").save(jsonstat.newest_cells(placed)),
-            lambda: output.table("geo_labels").save(jsonstat.newest_labels(jsonstat.area_labels(documents))),
-            lambda: output.table("quarantine").save(jsonstat.unusable_answers(documents)),
-        )
-    return tables.replace(observations=cells, geo_labels=labels)
+    """The inputs with the newest cells and labels of ``cube_responses``, both saved; bad answers are quarantined.
+
+    An answer that a fetch has marked ``is_outdated`` counts only outside the slices that were fetched after it.
+    """
+    answers = tables["cube_responses"]
+    with scratch_scope(tables.spark):
+        documents = materialized(jsonstat.parse_documents(answers))
+        placed = _placed_cells(documents)
+        if "is_outdated" in answers.columns:
+            placed = drop_superseded(placed, answers)
+        return _save_decoded(jsonstat.newest_cells(placed), documents, tables, output)
+
+
+def reconcile_answers(tables: InputTables, output: TableFolder) -> InputTables:
+    """``decode_answers`` for the deciding answers to ``cube_requests``, without the cells that a newer one withdraws.
+
+    The table ``cell_statuses`` says for every cell which answer gave its value, and which decided whether it counts.
+    """
+    requests, responses = tables["cube_requests"], tables["cube_responses"]
+    landed = decide_outcomes(requests, responses).where(F.col("outcome") == "landed")
+    slices = with_slices(requests).select("request_id", *SLICE)
+    with scratch_scope(tables.spark):
+        deciding = materialized(landed.select("request_id", "response_id").join(slices, "request_id"))
+        bodies = responses.dropDuplicates(["response_id"]).join(deciding, "response_id", "left_semi")
+        documents = materialized(jsonstat.parse_answers(bodies))
+        usable = documents.where(F.col("fault").isNull()).select("response_id", "received_at")
+        statuses = reconcile(_placed_cells(documents), usable.join(deciding, "response_id"))
+        current = output.table("cell_statuses").save(statuses).where(F.col("status") == "current")
+        cells = current.select(*CELL_KEY, F.col("held_value").alias("obs_value"))
+        return _save_decoded(cells, documents, tables, output)
 
 
 def settle_weights(
@@ -62,6 +102,7 @@ def full_run(
     output: TableFolder,
     *,
     from_answers: bool = True,
+    withdraw: bool = False,
     force: bool = False,
     extract_only: bool = False,
     edited_matrix: DataFrame | None = None,
@@ -71,18 +112,20 @@ def full_run(
 ) -> list[str]:
     """Publish the datasets that the output lacks, or all with ``force``, and return the names of those reused.
 
-    Cells come from ``cube_responses``, or without ``from_answers`` from ``observations``. Unless
+    Cells come from ``cube_responses``, or without ``from_answers`` from ``observations``. With ``withdraw``, an
+    answer also removes the cells of older ones that its request in ``cube_requests`` selects. Unless
     ``extract_only``, the processors then run over the saved datasets; by default the built-in ones.
     ``blend`` says which year's weights are extrapolated, and how; by default as in the saved matrix.
     A stopped run can simply be started again: finished datasets are left untouched.
     """
     store = DatasetStore(output)
     due = list(datasets) if force else store.missing(datasets)
+    decode = reconcile_answers if withdraw else decode_answers
     if due:
         with scratch_folder(tables.spark, "cells") as scratch:
             by_cube, weights = run_together(
                 tables.spark,
-                lambda: decode_answers(tables, output) if from_answers else staged_by_cube(tables, due, scratch),
+                lambda: decode(tables, output) if from_answers else staged_by_cube(tables, due, scratch),
                 lambda: settle_weights(tables, output, edited_matrix, blend),
             )
             made_from = {name: output.table(name).version() for name in DECODED_TABLES} if from_answers else None

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorstats.operators.reshape import AREA_YEAR, stack_totals
+from sectorstats.operators.slicing import SLICE
+from sectorstats.operators.supersede import contained_slices
 from sectorstats.plans.catalog import DATASETS
 from sectorstats.plans.dataset import Dataset, cubes_of
-from sectorstats.plans.full_run import full_run
+from sectorstats.plans.full_run import full_run, reconcile_answers
 from sectorstats.plans.publish import DatasetStore
 from sectorstats.sources import jsonstat
-from sectorstats.sources.ingest import Service, decide_outcomes, recorded_service
-from sectorstats.sources.requests import slice_filters
+from sectorstats.sources.ingest import Service, decide_outcomes, journal_for, recorded_service
+from sectorstats.sources.requests import with_slices
 from sectorstats.sources.tables import InputTables
 from sectorstats.storage import TableFolder, materialized, output_folder, scratch_scope
 
@@ -41,29 +43,51 @@ class Outcome:
     failed_cubes: list[str]
 
 
+def _mark_answered(requests: DataFrame, held: DataFrame) -> DataFrame:
+    """Add ``has_earlier``: whether a request's own answer is held, or one that other requests got for its slice."""
+    identity = ["slice_id", "request_id"]
+    inherited = held.select(identity).join(requests, identity, "left_anti").select("slice_id").distinct()
+    answered = held.select(identity).union(requests.join(inherited, "slice_id").select(identity)).distinct()
+    marks = answered.withColumn("has_earlier", F.lit(True))
+    return requests.join(marks, identity, "left").fillna({"has_earlier": False})
+
+
+def _left_by_release(held: DataFrame, arrivals: DataFrame, requests: DataFrame) -> DataFrame:
+    """The held answers that stay beside those of a new release.
+
+    An answer goes when its slice is answered anew. If the release no longer asks for its slice, it ``is_outdated``:
+    it goes too if one new slice contains its own, and otherwise still counts for the cells outside the new slices.
+    """
+    stays = held.join(arrivals.select("slice_id").distinct(), "slice_id", "left_anti")
+    retired = materialized(held.select(*SLICE).distinct().join(requests.select("slice_id"), "slice_id", "left_anti"))
+    if retired.isEmpty():
+        return stays
+    return (
+        stays.join(contained_slices(retired, arrivals), "slice_id", "left_anti")
+        .join(retired.select("slice_id", F.lit(True).alias("is_retired")), "slice_id", "left")
+        .withColumn("is_outdated", F.coalesce("is_retired", "is_outdated"))
+        .drop("is_retired")
+    )
+
+
 def fetch_answers(requests: DataFrame, service: Service, output: TableFolder, force: bool = False) -> DataFrame:
-    """Ask for the slices that hold no usable answer, or with ``force`` for all, and return the requests that failed.
+    """Ask the requests that hold no usable answer, or with ``force`` all, and return those that failed.
 
-    There is one request per ``slice_id``; without that column each request is a slice of its own. A usable answer
-    replaces its slice's earlier one. After a failure that one stays, and the request is marked ``has_earlier``.
+    A slice is known by its cube, endpoint and filters, whichever job or command fetched it. With ``force``, a usable
+    answer supersedes the earlier ones. After a failure those stay, and the request is marked ``has_earlier``.
     """
     current = output.table("current_answers", partition_by="cube_code")
     held = current.read() if current.exists() else None
-    if "slice_id" not in requests.columns:
-        requests = requests.withColumn("slice_id", F.col("request_id").cast("string"))
-    if held is None:
-        due = requests.withColumn("has_earlier", F.lit(False))
-    else:
-        marks = held.select("slice_id", F.lit(True).alias("has_earlier"))
-        due = requests.join(marks, "slice_id", "left").fillna({"has_earlier": False})
-        due = due if force else due.where(~F.col("has_earlier"))
+    requests = with_slices(requests)
+    due = requests.withColumn("has_earlier", F.lit(False)) if held is None else _mark_answered(requests, held)
     names_area = F.exists("params", lambda param: (param.dim == "geo") & param.code.isNotNull()).eqNullSafe(True)
 
     with scratch_scope(output.spark):
-        answers = service(due)
-        asked = due.select("request_id", "slice_id", "has_earlier", names_area.alias("names_area"))
+        due = materialized(due if force else due.where(~F.col("has_earlier")))
+        answers = service(due, journal_for(output, "current_answers"))
+        asked = due.select("request_id", "slice_id", "filters", "has_earlier", names_area.alias("names_area"))
         outcomes = materialized(decide_outcomes(due, answers).join(asked, "request_id"))
-        landed = outcomes.where(F.col("outcome") == "landed").select("response_id", "slice_id")
+        landed = outcomes.where(F.col("outcome") == "landed").select("response_id", "slice_id", "filters")
         arrivals = materialized(answers.dropDuplicates(["response_id"]).join(landed, "response_id"))
         faults = jsonstat.parse_answers(arrivals).select("response_id", "fault").where(F.col("fault").isNotNull())
 
@@ -72,9 +96,10 @@ def fetch_answers(requests: DataFrame, service: Service, output: TableFolder, fo
         judged = outcomes.join(faults, "response_id", "left").withColumn("reason", F.coalesce(reason, "fault"))
         failed = output.table("failed_requests").save(judged.dropna(subset="reason").drop("outcome", "fault"))
 
-        usable = arrivals.join(failed, "response_id", "left_anti")
+        stamps = {"fetch_no": F.lit(current.version_no()), "is_outdated": F.lit(False)}
+        usable = arrivals.join(failed, "response_id", "left_anti").withColumns(stamps)
         if force and held is not None:
-            current.save(usable.unionByName(held.join(usable, "slice_id", "left_anti")))
+            current.save(usable.unionByName(_left_by_release(held, usable, due)))
         else:
             current.append(usable)
     return failed
@@ -159,12 +184,11 @@ def fetch_release(
     A slice that holds no answer is asked for by its first request. With ``force`` every slice is asked for
     again, by its last request, and every dataset is replaced. A failed slice is reported and stops nothing.
     """
-    slice_id = F.sha2(F.to_json(F.struct("cube_code", "comext", slice_filters().alias("filters"))), 256)
     request = F.struct("request_id", "cube_code", "comext", "params", "nace_codes")
     chosen = (F.max_by if force else F.min_by)(request, F.struct("requested_at", "request_id"))
-    per_slice = tables["cube_requests"].groupBy(slice_id.alias("slice_id")).agg(chosen.alias("request"))
+    per_slice = with_slices(tables["cube_requests"]).groupBy("slice_id").agg(chosen.alias("request"))
 
-    if n_failed := fetch_answers(per_slice.select("slice_id", "request.*"), service, output, force).count():
+    if n_failed := fetch_answers(per_slice.select("request.*"), service, output, force).count():
         log.warning("%d slices could not be fetched; see %s/failed_requests", n_failed, output.path)
     fetched = tables.replace(cube_responses=output.read("current_answers"))
     full_run(fetched, output, force=force, extract_only=True, datasets=datasets)
@@ -192,3 +216,14 @@ def release_refetch(
     old = old.drop("unit").withColumnsRenamed({"total_weighted": "old_weighted", "total_unweighted": "old_unweighted"})
     new = new.drop("unit").withColumnsRenamed({"total_weighted": "new_weighted", "total_unweighted": "new_unweighted"})
     return old.join(new, key, "full")
+
+
+def slice_supersede(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Reconcile overlapping answers: the newest one whose slice covers a cell replaces or withdraws it.
+
+    Returns every cell that a usable answer holds, as 'current' or 'withdrawn'. Failed, malformed and pending answers
+    withdraw nothing. The current cells replace the output's ``cells``, from which datasets can be published.
+    """
+    output = output_folder(spark, output_dir)
+    reconcile_answers(InputTables(spark, data_dir), output)
+    return output.read("cell_statuses")

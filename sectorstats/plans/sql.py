@@ -18,6 +18,7 @@ from sectorstats.operators.sql import (
     IS_PRODUCTION,
     IS_TURNOVER,
     MEMBERS,
+    REQUESTED_CELLS,
     REVISED_CELLS,
     YEAR,
     YEARLY_VALUE,
@@ -25,7 +26,7 @@ from sectorstats.operators.sql import (
     holds,
     sector_in,
 )
-from sectorstats.sources.sql import ANSWER_VERDICTS, NEWEST_CELLS, NEWEST_LABELS, REQUEST_OUTCOMES
+from sectorstats.sources.sql import ANSWER_VERDICTS, DECODED_CELLS, NEWEST_CELLS, NEWEST_LABELS, REQUEST_OUTCOMES
 from sectorstats.weights.sql import BUILT_MATRIX, SHARE_WEIGHTS
 
 SECTORS = sorted(f"{HORIZONTAL} C31 F M71 N81".lower().split())
@@ -344,6 +345,25 @@ FROM ({_totals_of("FROM ranked WHERE is_first")}) old
 FULL JOIN ({_totals_of("FROM ranked WHERE if(is_replaced, is_last, is_first)")}) new
 USING (dataset, country_code, country_name, year, breakdown_1, breakdown_2)"""
 
+SUPERSEDED_CELLS = f"""
+WITH usable AS MATERIALIZED (
+    SELECT DISTINCT j.request_id, response_id, received_at
+    FROM ({_JUDGED_REQUESTS}) j JOIN cube_responses USING (response_id) WHERE is_usable),
+held AS MATERIALIZED (
+    SELECT {CELL}, obs_value, response_id, received_at FROM ({DECODED_CELLS}) JOIN usable USING (response_id)
+    WHERE geo IS NOT NULL AND time_period IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY {CELL} ORDER BY received_at DESC, response_id DESC, cell_index DESC) = 1),
+selected AS (
+    SELECT {CELL}, obs_value, response_id, received_at
+    FROM (WITH observations AS (FROM held) FROM ({REQUESTED_CELLS})) JOIN usable USING (request_id)),
+decided AS (
+    SELECT {CELL}, obs_value AS held_value, max(response_id) FILTER (holds) AS value_response_id,
+           last(response_id ORDER BY received_at, response_id) AS deciding_response_id
+    FROM (SELECT *, true AS holds FROM held UNION ALL SELECT *, false FROM selected) GROUP BY ALL)
+SELECT {CELL}, if(value_response_id = deciding_response_id, 'current', 'withdrawn') AS status, held_value,
+       value_response_id, deciding_response_id
+FROM decided"""
+
 _CUBES_READ = ", ".join(
     f"({list(_DATASETS).index(name)}, '{name}', '{cube}')"
     for name, where in _SLICES

@@ -1,7 +1,6 @@
 """The part of a live fetch that runs on the executors."""
 
 import http.client
-import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -10,8 +9,6 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 
-from sectorstats.sources.ingest import QUEUED_STATUSES, QUEUED_WORD
-
 # Takes a URL and a timeout in seconds; returns status and body, both None if no answer came.
 Transport = Callable[[str, float], tuple[int | None, str | None]]
 
@@ -19,6 +16,7 @@ ANSWER = pa.schema(
     {
         "request_id": pa.int64(),
         "cube_code": pa.string(),
+        "url": pa.string(),
         "attempt": pa.int32(),
         "http_status": pa.int32(),
         "received_at": pa.timestamp("us"),
@@ -27,6 +25,11 @@ ANSWER = pa.schema(
 )
 
 
+def utc_now() -> datetime:
+    """The time as the tables hold it: in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
     """The default transport. Error statuses are answers too; a timeout or a broken connection is none."""
     try:
@@ -40,29 +43,17 @@ def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
         return None, None
 
 
-def _is_queued(answer: dict) -> bool:
-    return answer["http_status"] in QUEUED_STATUSES and QUEUED_WORD in (answer["body"] or "").upper()
-
-
 @dataclass(frozen=True)
 class Client:
-    """Sends a task's requests one after the other; after a pause, a queued one is sent once more."""
+    """Sends a task's requests one after the other. It never waits or retries, so it holds no executor idle."""
 
     timeout_seconds: float = 180
-    retry_after_seconds: float = 30
     transport: Transport = http_get
 
     def ask_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From batches of ``request_id``, ``cube_code`` and ``url`` to a row of ``ANSWER`` per attempt."""
+        """From batches of ``request_id``, ``cube_code``, ``url`` and ``attempt`` to a row of ``ANSWER`` for each."""
         for batch in batches:
             for request in batch.to_pylist():
-                answers = [self._ask(request, attempt=1)]
-                if _is_queued(answers[0]):
-                    time.sleep(self.retry_after_seconds)
-                    answers.append(self._ask(request, attempt=2))
-                yield pa.RecordBatch.from_pylist(answers, ANSWER)
-
-    def _ask(self, request: dict, attempt: int) -> dict:
-        status, body = self.transport(request["url"], self.timeout_seconds)
-        now = datetime.now(UTC).replace(tzinfo=None)
-        return {**request, "attempt": attempt, "http_status": status, "received_at": now, "body": body}
+                status, body = self.transport(request["url"], self.timeout_seconds)
+                answer = {"http_status": status, "received_at": utc_now(), "body": body}
+                yield pa.RecordBatch.from_pylist([request | answer], ANSWER)

@@ -1,5 +1,7 @@
-"""Asking the live statistics service."""
+"""Asking the live statistics service, in waves that are saved as they finish."""
 
+import math
+import time
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -8,34 +10,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sectorstats.sources import client as client_module
-from sectorstats.sources.client import ANSWER, Client
+from sectorstats.sources.client import ANSWER, Client, utc_now
+from sectorstats.sources.ingest import is_queued
 from sectorstats.sources.requests import query_string
-from sectorstats.storage import materialized
+from sectorstats.storage import SavedTable, scratch_folder
 
 # The client's code travels with its tasks, so the executors don't need the package.
 cloudpickle.register_pickle_by_value(client_module)
 
+# The public endpoints of the European statistics: that of most cubes, and that of the trade cubes.
+STANDARD_URL = "https://ec.europa.eu/eurostat/api/dissemination/statistics/1.0/data"
+COMEXT_URL = "https://ec.europa.eu/eurostat/api/comext/dissemination/statistics/1.0/data"
+
+_ANSWER = from_arrow_schema(ANSWER, prefer_timestamp_ntz=True)
+_REQUEST = ["request_id", "cube_code", "url"]
+
 
 @dataclass(frozen=True)
 class LiveService:
     """A service for ``ingest`` that sends one GET per request to ``<endpoint URL>/<cube>?<query>``.
 
-    ``connections`` is the number of tasks, and so of requests in flight. The answers are saved before
-    anything else reads them, so only a task that is lost midway asks a second time.
+    Requests go out in waves of about ``wave_size``, each sent by ``connections`` tasks and then added to the journal.
+    A lost task or a restart therefore repeats only part of one wave. The queued requests are not retried one by one,
+    but in further waves after a single wait, when the last of them is ``retry_after_seconds`` old.
     """
 
-    standard_url: str
-    comext_url: str
+    standard_url: str = STANDARD_URL
+    comext_url: str = COMEXT_URL
     connections: int = 4
     client: Client = Client()
+    retry_after_seconds: float = 30
+    wave_size: int = 2000
 
-    def __call__(self, requests: DataFrame) -> DataFrame:
+    def __call__(self, requests: DataFrame, journal: SavedTable) -> DataFrame:
         base = F.when(F.col("comext"), self.comext_url.rstrip("/")).otherwise(self.standard_url.rstrip("/"))
         url = F.concat(base, F.lit("/"), F.url_encode("cube_code"), F.lit("?"), query_string(escaped=True))
-        answers = (
-            requests.select("request_id", "cube_code", url.alias("url"))
-            .repartition(self.connections, "request_id")
-            .mapInArrow(self.client.ask_all, from_arrow_schema(ANSWER, prefer_timestamp_ntz=True))
-        )
+        wanted = requests.select("request_id", "cube_code", url.alias("url"))
+        if not journal.exists():
+            journal.save(requests.sparkSession.createDataFrame([], _ANSWER))
+
+        def answers() -> DataFrame:
+            return journal.read().join(wanted, _REQUEST, "left_semi")
+
+        def not_yet_sent(candidates: DataFrame, attempt: int) -> DataFrame:
+            attempts = candidates.withColumn("attempt", F.lit(attempt))
+            return attempts.join(journal.read(), [*_REQUEST, "attempt"], "left_anti")
+
+        self._send(not_yet_sent(wanted, 1), journal)
+        retries = not_yet_sent(answers().where((F.col("attempt") == 1) & is_queued()), 2)
+        self._wait_until_due(retries)
+        self._send(retries, journal)
         response_id = F.xxhash64("request_id", "attempt", "received_at").alias("response_id")
-        return materialized(answers.select(response_id, "*"))
+        return answers().select(response_id, "*").drop("url")
+
+    def _wait_until_due(self, retries: DataFrame) -> None:
+        (last_queued,) = retries.agg(F.max("received_at")).first()
+        if last_queued is not None:
+            # An executor's clock may be ahead of this one.
+            waited = max((utc_now() - last_queued).total_seconds(), 0)
+            time.sleep(max(self.retry_after_seconds - waited, 0))
+
+    def _send(self, attempts: DataFrame, journal: SavedTable) -> None:
+        n_waves = math.ceil(attempts.count() / self.wave_size)
+        if not n_waves:
+            return
+        dealt = attempts.select(*_REQUEST, "attempt", F.pmod(F.xxhash64("request_id"), F.lit(n_waves)).alias("wave"))
+        with scratch_folder(journal.spark, "waves") as scratch:
+            waves = SavedTable(journal.spark, scratch, partition_by="wave")
+            waves.save(dealt.repartition("wave"))
+            for wave in waves.partitions():
+                in_flight = waves.read([wave]).repartition(self.connections, "request_id")
+                journal.append(in_flight.mapInArrow(self.client.ask_all, _ANSWER))

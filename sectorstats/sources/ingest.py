@@ -6,7 +6,7 @@ no other is, and none a third time.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorstats.session import run_together
@@ -17,15 +17,26 @@ from sectorstats.storage import SavedTable, TableFolder
 QUEUED_STATUSES = (400, 413)
 QUEUED_WORD = "ASYNCHRONOUS"
 
-# Takes the open requests and returns their answers, in the columns of ``cube_responses``.
-Service = Callable[[DataFrame], DataFrame]
+# Takes the open requests and returns their answers, in the columns of ``cube_responses``. It may keep what it has
+# received so far in the table that it is given, its journal: a fetch that is stopped and started again gets the same.
+Service = Callable[[DataFrame, SavedTable], DataFrame]
 
 _REQUEST = ("request_id", "cube_code", "endpoint", "query")
 
 
 def recorded_service(responses: DataFrame) -> Service:
     """A service that answers from a table of recorded answers, without any network."""
-    return lambda requests: responses
+    return lambda requests, journal: responses
+
+
+def journal_for(output: TableFolder, table: str) -> SavedTable:
+    """The journal of the fetch that ends by saving the next version of this table."""
+    return output.folder("journals").table(f"{table}_after_{output.table(table).version_no()}")
+
+
+def is_queued() -> Column:
+    """Whether an answer says that its request has been queued."""
+    return F.col("http_status").isin(*QUEUED_STATUSES) & F.upper("body").contains(QUEUED_WORD)
 
 
 def decide_outcomes(requests: DataFrame, answers: DataFrame) -> DataFrame:
@@ -33,10 +44,9 @@ def decide_outcomes(requests: DataFrame, answers: DataFrame) -> DataFrame:
 
     Of several answers to one attempt, that with the lowest id counts.
     """
-    queued = F.col("http_status").isin(*QUEUED_STATUSES) & F.upper("body").contains(QUEUED_WORD)
     attempt, answer, was_queued = F.col("attempt"), F.col("answer"), F.col("first.queued")
     attempts = (
-        answers.withColumn("answer", F.struct("response_id", "http_status", queued.alias("queued")))
+        answers.withColumn("answer", F.struct("response_id", "http_status", is_queued().alias("queued")))
         .groupBy("request_id")
         .agg(F.min(F.when(attempt == 1, answer)).alias("first"), F.min(F.when(attempt == 2, answer)).alias("retry"))
     )
@@ -65,7 +75,7 @@ def ingest(requests: DataFrame, service: Service, output: TableFolder) -> DataFr
     earlier = landed.read() if landed.exists() else None
     still_open = requests if earlier is None else requests.join(earlier, "request_id", "left_anti")
 
-    answers = service(still_open)
+    answers = service(still_open, journal_for(output, "landed"))
     outcomes = output.table("last_outcomes").save(decide_outcomes(still_open, answers))
     bodies = answers.where(F.col("http_status") == 200).select("response_id", "received_at", "body")
     arrivals = outcomes.where(F.col("outcome") == "landed").join(bodies.dropDuplicates(["response_id"]), "response_id")

@@ -1,5 +1,8 @@
 import io
 import urllib.error
+from collections import Counter
+from types import SimpleNamespace
+from urllib.parse import quote
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from sectorstats.sources.fetch import LiveService
 from sectorstats.sources.ingest import decide_outcomes, ingest, landed_answers
 from sectorstats.sources.requests import distinct_slices
 from sectorstats.sources.tables import InputTables
+from sectorstats.storage import SavedTable
 from tests.builders import hour
 from tests.compare import assert_rows, assert_same_table, data_dir
 
@@ -62,7 +66,7 @@ def test_a_restart_asks_only_for_what_has_not_landed(build, output):
     requests, asked = build.frame("cube_requests", [request(1), request(2)]), []
 
     def service(*statuses):
-        def ask(still_open):
+        def ask(still_open, journal):
             asked.append(sorted(row.request_id for row in still_open.collect()))
             rows = [
                 (10 * len(asked) + n, n, "cube", 1, status, hour(0), f"body {n}")
@@ -94,19 +98,18 @@ def test_requests_for_one_slice_differ_only_in_order_and_repeats(build):
     assert_rows(slices, [(2, "geo=AT&nace_r2=F&sex=M", 3), (4, "", 2), (6, "", 1)])
 
 
-def test_the_live_service_escapes_urls_and_retries_queued_requests(build, output):
-    seen = set()
-
+def test_the_live_service_escapes_urls_and_retries_queued_requests(build, output, tmp_path):
     def transport(url, timeout):
-        first_time = url not in seen
-        seen.add(url)
+        seen = tmp_path / quote(url, safe="")
+        first_time = not seen.exists()
+        seen.touch()
         if "/dead?" in url:
             return None, None
         return (413, "Asynchronous") if "/large?" in url and first_time else (200, f"{url} within {timeout}")
 
     requests = [request(1, [("size", "a&b c")], ["F"]), request(2, cube="large", comext=True), request(3, cube="dead")]
-    client = Client(retry_after_seconds=0, transport=transport)
-    service = LiveService("https://a.invalid/data/", "https://b.invalid", client=client)
+    client = Client(transport=transport)
+    service = LiveService("https://a.invalid/data/", "https://b.invalid", client=client, retry_after_seconds=0)
     outcomes = ingest(build.frame("cube_requests", requests), service, output)
     assert_rows(
         outcomes.select("request_id", "attempt", "outcome"), [(1, 1, "landed"), (2, 2, "landed"), (3, 1, "failed")]
@@ -120,6 +123,66 @@ def test_the_live_service_escapes_urls_and_retries_queued_requests(build, output
     )
 
 
+@pytest.fixture
+def waits(monkeypatch):
+    """The seconds of each wait for queued requests, which takes no time."""
+    seconds = []
+    monkeypatch.setattr("sectorstats.sources.fetch.time", SimpleNamespace(sleep=seconds.append))
+    return seconds
+
+
+@pytest.fixture
+def queueing(tmp_path):
+    """A service that queues every other call for a URL, and a function that counts the URLs by their calls."""
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def transport(url, timeout):
+        with open(calls / quote(url, safe=""), "a") as tally:
+            tally.write("|")
+            return (413, "ASYNCHRONOUS") if tally.tell() % 2 else (200, "body")
+
+    service = LiveService("https://a.invalid", connections=2, client=Client(transport=transport), wave_size=40)
+    return service, lambda: Counter(file.stat().st_size for file in calls.iterdir())
+
+
+def hundred_requests(build):
+    return build.frame("cube_requests", [request(number, [("geo", f"G{number}")]) for number in range(100)])
+
+
+def test_a_hundred_queued_requests_cost_one_wait(build, output, waits, queueing):
+    service, calls = queueing
+    outcomes = ingest(hundred_requests(build), service, output)
+    assert_rows(outcomes.groupBy("attempt", "outcome").count(), [(2, "landed", 100)])
+    assert len(waits) == 1 and 0 < waits[0] <= 30 and calls() == {2: 100}
+
+
+@pytest.mark.parametrize("lost_wave", [2, 5], ids=["among the first attempts", "among the retries"])
+def test_a_restart_repeats_only_the_unfinished_waves(build, output, waits, queueing, monkeypatch, lost_wave):
+    service, calls = queueing
+    waves, add = [], SavedTable.append
+
+    def stopping(journal, answers):
+        waves.append(answers)
+        if len(waves) == lost_wave:
+            raise RuntimeError("power cut")
+        return add(journal, answers)
+
+    monkeypatch.setattr(SavedTable, "append", stopping)
+    with pytest.raises(RuntimeError, match="power cut"):
+        ingest(hundred_requests(build), service, output)
+    assert 0 < calls()[1] < 100
+    assert_rows(ingest(hundred_requests(build), service, output).groupBy("outcome").count(), [("landed", 100)])
+    assert calls() == {2: 100}
+
+
+def test_the_next_fetch_does_not_take_failures_from_the_journal_of_the_last(build, output):
+    requests = build.frame("cube_requests", [request(1)])
+    for status, outcome in [(503, "failed"), (200, "landed")]:
+        service = LiveService("https://a.invalid", client=Client(transport=lambda url, timeout: (status, "body")))
+        assert_rows(ingest(requests, service, output).select("outcome"), [(outcome,)])
+
+
 @pytest.mark.parametrize(
     ("error", "expected"),
     [
