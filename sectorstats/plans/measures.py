@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sectorstats.codes import AGGREGATE_GEO
 from sectorstats.functions import is_year, round_half_even, starts_with_year
 from sectorstats.operators.annual import yearly_mean
+from sectorstats.operators.areas import members
 from sectorstats.operators.ratios import percentages_of
 from sectorstats.operators.slicing import Slice, yearly_values
 from sectorstats.sources.tables import InputTables
@@ -67,8 +68,10 @@ class ShareOfAggregate(Measure):
     members_only = True
 
     def apply(self, values: DataFrame, tables: InputTables) -> DataFrame:
-        aggregate = values.where(F.col("geo") == self.aggregate_geo)
-        return percentages_of(values, aggregate, ["year", "nace_code"])
+        is_aggregate = F.col("geo") == self.aggregate_geo
+        # Pairing the aggregate with itself is quadratic in its rows, and is wanted only if it is listed as a member.
+        parts = values.where(~is_aggregate) if members(tables["areas"]).where(is_aggregate).isEmpty() else values
+        return percentages_of(parts, values.where(is_aggregate), ["year", "nace_code"])
 
 
 class ShareOfGdp(Measure):
