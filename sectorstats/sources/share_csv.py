@@ -1,16 +1,16 @@
 """Reading CSV deliveries of weight shares by header name.
 
-Deliveries differ in their column order, while Spark's CSV reader binds all files of a read by position, and
-cannot split a file whose fields may hold line breaks. So the text is cut into records and fields with built-in
-functions, and each file's own header says which field is which.
+Deliveries differ in their column order, while Spark's CSV reader binds all files of a read by position. So the text is
+cut into records and fields with built-in functions, and each file's own header says which field is which.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorstats.operators.joins import lookup_join
 from sectorstats.session import run_together
-from sectorstats.storage import TableFolder, materialized, scratch_scope, scratch_table
+from sectorstats.sources.csv_records import RECORD, fields_of, read_records, unquoted
+from sectorstats.storage import TableFolder, scratch_scope, scratch_table
 
 # The required headers and the columns of ``weight_shares`` that they fill.
 HEADERS = {
@@ -25,11 +25,6 @@ HEADERS = {
 }
 _WEIGHTS = [column for column in HEADERS.values() if column.endswith("_weight")]
 
-# RFC 4180. The quantifiers are possessive, so matching takes linear time and no stack.
-_OPENED = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPENED}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_ENDS_WITHIN_QUOTES = rf'^(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
 _DECIMAL = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 _YEAR = r"^[0-9]{4}\z"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -38,16 +33,6 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _RECORDS_PER_BLOCK = 1000
 
 
-def _fields(record: Column) -> Column:
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ","))
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
-
-
 def _with_layout(files: DataFrame, first_record: Column) -> DataFrame:
     """Add what a file's header says: ``n_fields``, the ``places`` of the required names, and ``missing_columns``."""
     header, required = F.col("header"), F.lit(list(HEADERS))
@@ -56,7 +41,7 @@ def _with_layout(files: DataFrame, first_record: Column) -> DataFrame:
         "places": F.transform(required, lambda name: F.array_position(header, name).cast("int") - 1),
         "missing_columns": F.array_except(required, header),
     }
-    names = F.coalesce(F.transform(_fields(first_record), _unquoted), F.array())
+    names = F.coalesce(F.transform(fields_of(first_record), unquoted), F.array())
     return files.withColumn("header", names).withColumns(layout).drop("header")
 
 
@@ -64,7 +49,7 @@ def split_texts(files: DataFrame) -> DataFrame:
     """The non-empty records of a ``share_files`` table, numbered from 0, each with its file's layout."""
     text = F.col("csv_text")
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+    records = F.array_remove(F.regexp_extract_all(text, F.lit(RECORD), 1), "")
     # Exploding a list of one keeps Spark from splitting the text again in every expression that follows.
     split = files.select("file_id", "file_name", F.explode(F.array(records)).alias("records"))
     return (
@@ -72,65 +57,19 @@ def split_texts(files: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer("records").alias("record_no", "record"))
         .drop("records")
         .repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_BLOCK))
-    )
-
-
-def _follow_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Carry the state "within quotes" through consecutive pieces of a text.
-
-    ``ends_quoted`` comes as two flags: whether a piece ends within quotes if it begins outside them, and if it
-    begins within. It leaves as the same two flags for all the pieces up to this one, and ``begins_quoted`` has them
-    for those before it. A piece either sets the state, keeps it or flips it, so running aggregates are enough.
-    """
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    from_outside, from_within, flipped = F.col("ends_quoted")[0], F.col("ends_quoted")[1], F.col("flipped")
-    last_set = F.last(F.when(from_outside == from_within, from_outside != flipped), ignorenulls=True).over(so_far)
-    return (
-        pieces.withColumn("flipped", F.count_if(from_outside & ~from_within).over(so_far) % 2 == 1)
-        .withColumn("ends_quoted", F.array(*(F.coalesce(last_set, F.lit(state)) != flipped for state in (False, True))))
-        .withColumn("begins_quoted", F.coalesce(F.lag("ends_quoted").over(in_order), F.lit([False, True])))
+        # In a whole text, a quote that nothing closes is simply part of its field.
+        .withColumn("unclosed", F.lit(False))
     )
 
 
 def split_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``split_texts`` for a folder of CSV files, or one file, of any size.
-
-    Spark reads the lines of a file in splits. Each split counts its records twice, for the case that it begins
-    outside quotes and for the case that it begins within them. A row per split then settles which count holds.
-    """
-    line, split = F.col("line"), ["file_id", "file_name", "split"]
-    lines = spark.read.text(folder, lineSep="\n").select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
-    )
-    ends_quoted = F.array(line.rlike(_ENDS_WITHIN_QUOTES), F.concat(F.lit('"'), line).rlike(_ENDS_WITHIN_QUOTES))
-    in_split, is_empty = Window.partitionBy(*split).orderBy("line_id"), line.isin("", "\r")
-    n_begun = F.array(*(F.count_if(~F.col("begins_quoted")[case] & ~is_empty).over(in_split) for case in (0, 1)))
-    lines = _follow_quotes(lines.withColumn("ends_quoted", ends_quoted), in_split).withColumn("n_begun", n_begun)
-    lines = materialized(lines)
-
-    in_file, n_own = Window.partitionBy("file_id").orderBy("split"), F.col("n_begun")[F.col("case")]
-    ends = lines.groupBy(*split).agg(*(F.max_by(name, "line_id").alias(name) for name in ("ends_quoted", "n_begun")))
-    splits = (
-        _follow_quotes(ends, in_file)
-        .withColumn("case", F.col("begins_quoted")[0].cast("int"))
-        .select(*split, "case", (F.sum(n_own).over(in_file) - n_own).alias("n_before"))
-    )
-
-    joined_lines = F.array_join(F.sort_array(F.collect_list(F.struct("split", "line_id", line)))["line"], "\n")
-    records = materialized(
-        lines.join(splits, split)
-        .where(F.col("begins_quoted")[F.col("case")] | ~is_empty)
-        .groupBy("file_id", (F.col("n_before") + n_own - 1).cast("int").alias("record_no"))
-        .agg(F.regexp_replace(joined_lines, r"\r\z", "").alias("record"))
-    )
-    first_records = splits.where(F.col("split") == 0).join(records.where(F.col("record_no") == 0), "file_id", "left")
-    files = _with_layout(first_records.select("file_id", "file_name", "record_no", "record"), F.col("record"))
-    rest = lookup_join(records.where(F.col("record_no") > 0), files.drop("record_no", "record"), ["file_id"])
-    return files.unionByName(rest)
+    """Like ``split_texts`` for a folder of CSV files, or one file, of any size."""
+    records = read_records(spark, folder).withColumn("record_no", F.col("record_no").cast("int"))
+    # A header whose quote is never closed names nothing.
+    headers = records.where(F.col("record_no") == 0).withColumn("record", F.when(~F.col("unclosed"), F.col("record")))
+    files = _with_layout(headers.distinct(), F.col("record"))
+    layouts = files.select("file_id", "n_fields", "places", "missing_columns")
+    return files.unionByName(lookup_join(records.where(F.col("record_no") > 0), layouts, ["file_id"]))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -140,12 +79,13 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
 
     def text_at(place: Column) -> Column:
-        text = _unquoted(F.get("fields", place))
+        text = unquoted(F.get("fields", place))
         return F.when(~text.isin("", "NA", "NaN"), text)
 
     is_refused = F.size("missing_columns") > 0
     reason = (
         F.when(is_refused, "missing_columns")
+        .when(F.col("unclosed"), "unclosed_quote")
         .when(F.size("fields") != F.col("n_fields"), "field_count")
         .when(~F.col("ref_year").rlike(_YEAR), "bad_year")
     )
@@ -153,11 +93,11 @@ def parse_records(records: DataFrame) -> DataFrame:
         reason = reason.when(~F.col(column).rlike(_DECIMAL), f"bad_{column}")
     return (
         records.where(is_refused == (F.coalesce("record_no", F.lit(0)) == 0))
-        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("fields", fields_of(F.col("record")))
         .withColumn("texts", F.transform("places", text_at))
         .withColumns({column: F.col("texts")[index] for index, column in enumerate(HEADERS.values())})
         .withColumn("reason", reason)
-        .drop("fields", "texts", "places", "n_fields")
+        .drop("fields", "texts", "places", "n_fields", "unclosed")
     )
 
 
