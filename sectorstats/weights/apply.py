@@ -21,12 +21,14 @@ _PAIRS_OF_TYPE = {
     "enterprises": ["indic_sb=V11110", "unit=PC_ENT"],
 }
 
+WEIGHTED_CELL = (*SERIES_KEY, "year", "weight_type", "sector_class", "obs_value", "weight", "weighted_value")
+
 
 def _of_type(weights: DataFrame, weight_type: str) -> DataFrame:
     return weights.where(F.col("weight_type") == resolve_type(weight_type)).drop("weight_type")
 
 
-def _weighted_columns(horizontal_weight: Column) -> list[Column]:
+def weighted_columns(horizontal_weight: Column) -> list[Column]:
     """A row's ``sector_class``, ``weight`` and ``weighted_value``. NaN is missing, and weight 0 always gives 0."""
     is_full, is_horizontal = F.col("nace_code").isin(*FULL_WEIGHT_SECTORS), F.col("nace_code").isin(*HORIZONTAL_SECTORS)
     weight = F.when(is_full, 1.0).when(is_horizontal, F.nanvl(horizontal_weight, F.lit(None)))
@@ -44,7 +46,7 @@ def _weigh(long: DataFrame, lookup: DataFrame, on: Sequence[str], weight: Column
     looked_up = lookup_join(long.where(is_horizontal), lookup, on, "left", read_once=True)
     others = long.where(sector.isNull() | ~is_horizontal).withColumn("stored", F.lit(None).cast("double"))
     both = looked_up.select(*long.columns, weight.alias("stored")).union(others)
-    return both.select(*long.columns, *_weighted_columns(F.col("stored")))
+    return both.select(*long.columns, *weighted_columns(F.col("stored")))
 
 
 def weigh_long(long: DataFrame, weights: DataFrame, weight_type: str | None = None, geo: str = "geo") -> DataFrame:
@@ -93,20 +95,22 @@ def weigh_by_shares(
     return _weigh(long, lookup, [geo, "year"], F.when(F.col("is_on_grid"), F.coalesce(*of_type, F.lit(0.0))))
 
 
-def weigh_cells(cells: DataFrame, shares: DataFrame, areas: DataFrame) -> DataFrame:
-    """Weight all yearly cells, each by the type that fits what it measures, else by the zero type."""
+def typed_cells(cells: DataFrame) -> DataFrame:
+    """The yearly cells as long rows, each with the ``weight_type`` that fits what it measures, else the zero type."""
     pairs = F.concat(F.lit(";"), "dims", F.lit(";"))
     fitting = (F.when(pairs.contains(f";{pair};"), kind) for kind, listed in _PAIRS_OF_TYPE.items() for pair in listed)
-    yearly = cells.where(is_year()).select(
+    return cells.where(is_year()).select(
         *SERIES_KEY,
         "obs_value",
         F.col("nace_r2").alias("nace_code"),
         F.col("time_period").try_cast("int").alias("year"),
         F.coalesce(*fitting, F.lit(ZERO_TYPE)).alias("weight_type"),
     )
-    return weigh_by_shares(yearly, shares, areas, list(_PAIRS_OF_TYPE)).select(
-        *SERIES_KEY, "year", "weight_type", "sector_class", "obs_value", "weight", "weighted_value"
-    )
+
+
+def weigh_cells(cells: DataFrame, shares: DataFrame, areas: DataFrame) -> DataFrame:
+    """Weight all ``typed_cells`` with the matrix that these shares would build."""
+    return weigh_by_shares(typed_cells(cells), shares, areas, list(_PAIRS_OF_TYPE)).select(*WEIGHTED_CELL)
 
 
 @cache

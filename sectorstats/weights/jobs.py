@@ -11,7 +11,8 @@ from sectorstats.operators.areas import members
 from sectorstats.sources.share_csv import shares_from_folder
 from sectorstats.sources.tables import read_or_default
 from sectorstats.storage import output_folder
-from sectorstats.weights.apply import weigh_cells
+from sectorstats.weights.apply import WEIGHTED_CELL, typed_cells, weigh_cells
+from sectorstats.weights.colocated import ColocatedRows
 from sectorstats.weights.edits import upsert
 from sectorstats.weights.gaps import inherit_from_ancestors, roll_forward
 from sectorstats.weights.lookup import look_up
@@ -114,6 +115,23 @@ def apply_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weigh_cells(cells, shares, areas)
 
 
+def apply_stored_weights(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False
+) -> DataFrame:
+    """Every yearly observation weighted by the saved, hand-edited matrix; made to be run again after each edit.
+
+    The first run, or one with ``force``, saves the observations in buckets. Later runs join them to the current weights
+    without a shuffle. If no matrix is saved yet, ``weight_store`` is refreshed and saved first.
+    """
+    output = output_folder(spark, output_dir)
+    store, cells = WeightStore(output), ColocatedRows(output)
+    if not store.exists():
+        store.save_refreshed(spark.read.parquet(f"{data_dir}/weight_store.parquet"))
+    if force or not cells.exists():
+        cells.save(typed_cells(spark.read.parquet(f"{data_dir}/observations.parquet")))
+    return cells.weighted().select(*WEIGHTED_CELL)
+
+
 def weight_inherit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members' turnover weights, missing ones taken from the nearest ancestor area."""
     shares = spark.read.parquet(f"{data_dir}/weight_shares.parquet")

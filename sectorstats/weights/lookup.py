@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorstats.codes import CORE_SECTORS, HORIZONTAL_SECTORS
-from sectorstats.operators.joins import lookup_join
+from sectorstats.operators.joins import join_buckets, lookup_join, split_hot_keys
+from sectorstats.storage.buckets import BucketedTable
 from sectorstats.weights.matrix import resolve_type_column, types_of
 
 WEIGHT_KEY = ("geo", "year", "horizontal_code", "weight_type")
@@ -41,15 +42,16 @@ def weights_by_name_or_code(matrix: DataFrame, order: Sequence[str] = ()) -> Dat
     )
 
 
-def look_up(keys: DataFrame, matrix: DataFrame, strict: bool = False) -> DataFrame:
+def look_up(keys: DataFrame, matrix: DataFrame, strict: bool = False, index: BucketedTable | None = None) -> DataFrame:
     """Add ``weight_type``, ``status``, ``row_no`` and ``weight`` to a table of keys.
 
     A key is ``country`` (a name or a code), ``ref_year``, ``data_type`` and ``nace_code``. The status is
     core, by_name or by_code, or the reason for a failure: unknown_sector, unknown_type or missing.
-    In ``strict`` mode a failure stops the job that reads the result.
+    In ``strict`` mode a failure stops the job that reads the result. An ``index`` holds the matrix's
+    ``weights_by_name_or_code`` in buckets of ``WEIGHT_KEY``; with it, only the keys are shuffled.
     """
     typed_keys = keys.withColumn("weight_type", resolve_type_column("data_type"))
-    weights = weights_by_name_or_code(matrix).withColumnsRenamed(
+    weights = (index.read() if index else weights_by_name_or_code(matrix)).withColumnsRenamed(
         {"geo": "country", "year": "ref_year", "horizontal_code": "nace_code"}
     )
     sector, by_code = F.col("nace_code"), F.col("by_code")
@@ -62,7 +64,11 @@ def look_up(keys: DataFrame, matrix: DataFrame, strict: bool = False) -> DataFra
         .otherwise("missing")
     )
     weight = F.when(sector.isin(*CORE_SECTORS), 1.0).otherwise(F.col("weight"))
-    found = lookup_join(typed_keys, weights, ["country", "ref_year", "nace_code", "weight_type"], "left")
+    on = ["country", "ref_year", "nace_code", "weight_type"]
+    if index:
+        found = join_buckets(*split_hot_keys(typed_keys, on, index.n_buckets()), weights)
+    else:
+        found = lookup_join(typed_keys, weights, on, "left")
     found = found.select(*typed_keys.columns, status.alias("status"), "row_no", weight.alias("weight"))
     if not strict:
         return found

@@ -114,7 +114,16 @@ SELECT edit_id, weight_type, CASE
        row_no, if({sector_in("C31 F M71 N81", "nace_code")}, 1, weight) AS weight
 FROM keys LEFT JOIN matches USING (edit_id)"""
 
-WEIGHTED_OBSERVATIONS = f"""
+STORED_WEIGHTS = f"""
+SELECT weight_type, geo, year, horizontal_code,
+       first(weight ORDER BY by_code, country_code NULLS LAST, row_no) AS weight
+FROM (SELECT *, unnest([country_name, country_code]) AS geo, unnest([false, true]) AS by_code FROM ({REFRESHED_MATRIX}))
+WHERE {sector_in(HORIZONTAL, "horizontal_code")}
+GROUP BY ALL"""
+
+
+def _observations_weighted_by(weights: str) -> str:
+    return f"""
 WITH classified AS (
     SELECT cube_code, dims, nace_r2, geo, {YEAR} AS year,
            CASE WHEN {holds("unit=THS_PER")} THEN 'persons_employed' WHEN {holds("indic_sb=V12110")} THEN 'turnover'
@@ -126,8 +135,12 @@ WITH classified AS (
     FROM observations WHERE {IS_YEAR})
 SELECT *, obs_value * weight AS weighted_value
 FROM (SELECT c.*, if(sector_class = 'full', 1, m.weight) AS weight
-      FROM classified c LEFT JOIN ({BUILT_MATRIX}) m
-        ON m.weight_type = c.weight_type AND country_code = geo AND m.year = c.year AND horizontal_code = nace_r2)"""
+      FROM classified c LEFT JOIN ({weights}) m
+        ON m.weight_type = c.weight_type AND m.geo = c.geo AND m.year = c.year AND horizontal_code = nace_r2)"""
+
+
+WEIGHTED_OBSERVATIONS = _observations_weighted_by(f"SELECT *, country_code AS geo FROM ({BUILT_MATRIX})")
+OBSERVATIONS_BY_STORED_WEIGHTS = _observations_weighted_by(STORED_WEIGHTS)
 
 INHERITED_WEIGHTS = f"""
 WITH RECURSIVE chain(geo, source_geo, distance) AS (

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import lit
 
 from sectorstats.operators.headers import without_headers
-from sectorstats.operators.ordering import number_csv_records
+from sectorstats.sources.csv_records import read_table
 from sectorstats.storage import TableFolder
-from sectorstats.storage.csv_export import csv_reader
+from sectorstats.storage.buckets import BucketedTable
 from sectorstats.weights.blend import STANDARD_BLEND, Blend
-from sectorstats.weights.lookup import weights_by_name_or_code
+from sectorstats.weights.lookup import WEIGHT_KEY, look_up, weights_by_name_or_code
 from sectorstats.weights.matrix import as_matrix, build_matrix, refresh_matrix, resolve_type
 
 
@@ -18,7 +18,7 @@ def read_edited_matrix(spark: SparkSession, path: str) -> DataFrame:
     """A matrix from ``*.parquet``, or from CSV files as they were exported; their record order ranks repeated keys."""
     if path.rstrip("/").endswith(".parquet"):
         return as_matrix(spark.read.parquet(path))
-    numbered = without_headers(number_csv_records(csv_reader(spark).option("enforceSchema", False).csv(path)))
+    numbered = without_headers(read_table(spark, path))
     return as_matrix(numbered.drop("row_no").withColumnRenamed("position", "row_no"))
 
 
@@ -31,6 +31,7 @@ class WeightStore:
 
     def __init__(self, output: TableFolder, blend: Blend | None = None):
         self.table = output.table("weight_matrix", partition_by="weight_type")
+        self._index = BucketedTable(output.spark, f"{output.path}/colocated/matrix_index")
         self._given_blend = blend
 
     def _saved_blend(self) -> Blend:
@@ -78,6 +79,14 @@ class WeightStore:
         matrix = self.load() if state == "refreshed" else self.save_refreshed(self.load())
         return weights_by_name_or_code(matrix, order=["country_code"])
 
+    def look_up(self, keys: DataFrame, strict: bool = False) -> DataFrame:
+        """``lookup.look_up`` in the saved matrix. That is shuffled once after each change, and not for each lookup."""
+        made_from = {"matrix": self.table.version()}
+        if self._index.notes() != made_from:
+            n_buckets = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            self._index.save(weights_by_name_or_code(self.load()), WEIGHT_KEY, n_buckets, made_from)
+        return look_up(keys, self.load(), strict, self._index)
+
     def replace_type(self, weight_type: str, table: DataFrame) -> DataFrame:
         """Set one type's table, by name or alias, without rewriting the others; returns the matrix."""
         weight_type = resolve_type(weight_type)

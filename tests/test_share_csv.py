@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from sectorstats.sources.jobs import weight_csv_scan
 from sectorstats.sources.share_csv import HEADERS
 from sectorstats.weights.jobs import weight_matrix_build
+from sectorstats.weights.store import read_edited_matrix
 from tests.builders import AREAS
-from tests.compare import assert_rows, data_dir
+from tests.compare import assert_rows, data_dir, executed_plan
 
 HEADER = ",".join(HEADERS)
 MARK = "\N{BYTE ORDER MARK}"
@@ -93,6 +94,39 @@ def test_a_folder_is_scanned_and_what_is_set_aside_is_saved(spark, output, tmp_p
     assert_rows(output.read("bad_records").select("record_no", "reason"), reasons)
 
 
+def test_the_lines_after_an_unclosed_quote_are_quarantined_one_by_one(spark, output, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "0"})
+    folder, good = tmp_path / "deliveries", "F41,AT,2021,C25,1,2,3,4\n"
+    folder.mkdir()
+    (folder / "open.csv").write_text(f'{HEADER}\nF41,"A\nT",2021,C25,1,2,3,4\nF41,"AT,2021\n{good * 5000}')
+    (folder / "open_header.csv").write_text(f'"{HEADER}\n{good * 3}')
+    (folder / "blank.csv").write_text("\n\r\n")
+    shares = weight_csv_scan(spark, "unused", output.path, csv_folder=str(folder))
+    assert_rows(shares.select("record_no", "geo"), [(1, "A\nT")])
+    bad = output.read("bad_records").groupBy("record_no", "reason").agg(F.count("*"), F.max(F.length("record")))
+    assert_rows(bad, [(2, "unclosed_quote", 5001, len(good) - 1)])
+    assert_rows(output.read("refused_files").select("file_name"), [("blank.csv",), ("open_header.csv",)])
+
+
+def test_an_edited_matrix_is_read_in_splits_and_keeps_its_order(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "10k", "spark.sql.files.openCostInBytes": "0"})
+    header = "weight_type,country_code,country_name,year,horizontal_code,weight,primary_codes\n"
+    records = [f'turnover,G{number},"Two\n""lines"", {number}",2023,C25,,""\n' for number in range(1, 2001)]
+    (tmp_path / "a.csv").write_text(header + "".join(records[:1500]))
+    (tmp_path / "b.csv").write_text(header + "".join(records[1500:]))
+    matrix = read_edited_matrix(spark, str(tmp_path))
+    expected = [(n, "turnover", f"G{n}", f'Two\n"lines", {n}', 2023, "C25", None, "") for n in range(1, 2001)]
+    assert_rows(matrix, expected)
+    assert "FileScan csv" not in executed_plan(matrix)
+
+    (tmp_path / "b.csv").write_text(f"{header}{records[0]}turnover,short\n")
+    with pytest.raises(Exception, match="record 2 of b.csv is malformed"):
+        read_edited_matrix(spark, str(tmp_path / "b.csv")).collect()
+    (tmp_path / "b.csv").write_text(header.upper())
+    with pytest.raises(ValueError, match="the same header"):
+        read_edited_matrix(spark, str(tmp_path))
+
+
 def test_a_matrix_is_built_from_csv_unless_a_column_is_missing(spark, build, tmp_path):
     folder, file = build.files(areas=AREAS), tmp_path / "shares.csv"
     file.write_text(f"{HEADER}\nF41,AT,2021,C25,0.5,,,\n")
