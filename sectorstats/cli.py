@@ -4,11 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from sectorstats.indicators import attribution
 from sectorstats.indicators import jobs as indicator_jobs
+from sectorstats.indicators.processors import run_processors
 from sectorstats.models import clusters, withheld
 from sectorstats.models import jobs as model_jobs
 from sectorstats.operators import jobs as cell_jobs
@@ -18,10 +20,11 @@ from sectorstats.plans.catalog import DATASETS
 from sectorstats.plans.export import export_output
 from sectorstats.plans.fetch_plan import plan_requests
 from sectorstats.plans.full_run import full_run
+from sectorstats.plans.publish import DatasetStore
 from sectorstats.quality import jobs as quality_jobs
 from sectorstats.session import build_session
 from sectorstats.sources import jobs as source_jobs
-from sectorstats.sources.fetch import LiveService
+from sectorstats.sources.fetch import COMEXT_URL, STANDARD_URL, LiveService
 from sectorstats.sources.ingest import recorded_service
 from sectorstats.sources.share_csv import shares_from_folder
 from sectorstats.sources.tables import InputTables
@@ -59,12 +62,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def _failures_of_fetch(options: argparse.Namespace, tables: InputTables, output: TableFolder) -> int:
-    """Ask the service for what the datasets read; without its URL, replay the input's requests and answers."""
-    if options.standard_url is None:
+    """Ask the service for what the datasets read; without a URL, replay the input's answers if it has any."""
+    if options.standard_url is None and "cube_responses" in tables:
         requests, service = tables["cube_requests"], recorded_service(tables["cube_responses"])
     else:
         requests = plan_requests(DATASETS, tables["code_labels"], tables["areas"] if options.per_area else None)
-        service = LiveService(options.standard_url, options.comext_url or options.standard_url, options.connections)
+        comext_url = options.comext_url or options.standard_url or COMEXT_URL
+        service = LiveService(options.standard_url or STANDARD_URL, comext_url, options.connections)
     return releases.fetch_answers(requests, service, output, options.force).count()
 
 
@@ -88,7 +92,7 @@ def _run(options: argparse.Namespace, tables: InputTables, output: TableFolder)
         "datasets": [dataset for dataset in DATASETS if not options.only or dataset.name in options.only],
     }
     if options.action is _run and (options.from_cells or "cube_responses" in tables):
-        full_run(tables, output, from_answers=not options.from_cells, **settings)
+        full_run(tables, output, from_answers=not options.from_cells, withdraw=options.withdraw, **settings)
         return
     outcome = releases.publish_fetched(tables, output, strict=options.strict, **settings)
     if outcome.failed_cubes:
@@ -107,6 +111,12 @@ def _export(options: argparse.Namespace, tables: InputTables, output: TableFolde
         print(f"{name}\t{folder}")
 
 
+def _sql(options: argparse.Namespace, tables: InputTables, output: TableFolder) -> None:
+    if options.query:
+        DatasetStore(output).sql(options.query).show(truncate=False)
+    run_processors({file.stem: file.read_text(encoding="utf-8") for file in options.indicators}, output)
+
+
 def _job(options: argparse.Namespace, tables: InputTables, output: TableFolder) -> None:
     job = JOBS[options.name]
     if "output_dir" in inspect.signature(job).parameters:
@@ -133,11 +143,12 @@ def _parser() -> argparse.ArgumentParser:
     run = command(_run, "publish the datasets that are not saved yet, then the indicators")
     run.add_argument("--force", action="store_true", help="replace the datasets that are already saved")
     run.add_argument("--from-cells", action="store_true", help="read observations instead of decoding answers")
+    run.add_argument("--withdraw", action="store_true", help="drop the cells that a newer answer to their slice lacks")
     release = command(_release, "fetch and run in one go, stopping at a cube that failed")
     release.add_argument("--force", action="store_true", help="fetch everything again and replace the datasets")
 
     for fetching in (fetch, release):
-        fetching.add_argument("--standard-url", help="the JSON-stat data endpoint; default: replay cube_responses")
+        fetching.add_argument("--standard-url", help="default: replay cube_responses, else the public endpoint")
         fetching.add_argument("--comext-url", help="the endpoint for trade cubes")
         fetching.add_argument("--per-area", action="store_true", help="one request per slice and area")
         fetching.add_argument("--connections", type=int, default=LiveService.connections, help="requests in flight")
@@ -153,6 +164,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_export, "write the saved datasets, indicators and weight matrix as CSV", reads_input=False)
 
+    sql = command(_sql, "run Spark SQL in which every saved dataset is a table", reads_input=False)
+    sql.add_argument("query", nargs="?", help="a query whose first rows are shown")
+    sql.add_argument("--indicators", nargs="+", default=[], type=Path, metavar="FILE", help="queries to save by name")
+
     listing = "\n".join(f"  {name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
     job = command(_job, "run a single job", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)
     job.add_argument("name", metavar="NAME", choices=JOBS)

@@ -31,6 +31,15 @@ SCORECARD = (
     (catalog.TRAINING_PARTICIPATION, {"sex": "T", "age": "Y18-74"}),
 )
 
+# An indicator in Spark SQL, where every saved dataset is a table.
+TEMPORARY_SHARE = """
+SELECT country_code, employed.country_name, year, sex,
+       temporary.unweighted_f AS temporary_employees, employed.unweighted_f AS persons,
+       try_divide(temporary.unweighted_f, employed.unweighted_f) * 100 AS temporary_pct
+FROM temporary_employment temporary JOIN employment_by_sex employed USING (country_code, year, sex)
+WHERE employed.unweighted_f IS NOT NULL
+"""
+
 
 # From the saved datasets. A full run computes these too; a job first publishes the datasets that are missing.
 
@@ -63,6 +72,14 @@ def female_employment_share(spark: SparkSession, data_dir: str, output_dir: str
     return output.table("indicators/female_employment_share").save(shares)
 
 
+def temporary_employment_share(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Temporary employees as a percentage of all who work in construction itself, by SQL over two saved datasets."""
+    tables, output = InputTables(spark, data_dir), output_folder(spark, output_dir)
+    store = DatasetStore(output)
+    store.publish(store.missing([catalog.EMPLOYMENT_BY_SEX, catalog.TEMPORARY_EMPLOYMENT]), tables)
+    return output.table("indicators/temporary_employment_share").save(store.sql(TEMPORARY_SHARE))
+
+
 def scorecard(datasets: Mapping[str, DataFrame], areas: DataFrame, code_labels: DataFrame) -> DataFrame:
     """Per dataset and member the latest figure, with its place and the median among all members of that year."""
 

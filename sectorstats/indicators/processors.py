@@ -6,15 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorstats.indicators.jobs import SCORECARD, female_share, scorecard
-from sectorstats.plans.catalog import EMPLOYMENT_BY_SEX
+from sectorstats.indicators.jobs import SCORECARD, TEMPORARY_SHARE, female_share, scorecard
+from sectorstats.plans.catalog import EMPLOYMENT_BY_SEX, TEMPORARY_EMPLOYMENT
 from sectorstats.plans.publish import DatasetStore
 from sectorstats.session import run_together
 from sectorstats.sources.tables import InputTables
 from sectorstats.storage import TableFolder
 
-# Takes all saved datasets by name and returns an indicator.
-Processor = Callable[[Mapping[str, DataFrame]], DataFrame]
+# A function that takes all saved datasets by name and returns an indicator, or a Spark SQL query over them.
+Processor = Callable[[Mapping[str, DataFrame]], DataFrame] | str
 
 
 def built_in_processors(tables: InputTables, saved: Collection[str]) -> dict[str, Processor]:
@@ -24,6 +24,8 @@ def built_in_processors(tables: InputTables, saved: Collection[str]) -> dict[str
         processors["female_employment_share"] = lambda datasets: female_share(
             datasets[EMPLOYMENT_BY_SEX.name], tables["code_labels"]
         )
+    if EMPLOYMENT_BY_SEX.name in saved and TEMPORARY_EMPLOYMENT.name in saved:
+        processors["temporary_employment_share"] = TEMPORARY_SHARE
     if all(dataset.name in saved for dataset, _ in SCORECARD):
         processors["area_scorecard"] = lambda datasets: scorecard(datasets, tables["areas"], tables["code_labels"])
     return processors
@@ -31,10 +33,13 @@ def built_in_processors(tables: InputTables, saved: Collection[str]) -> dict[str
 
 def run_processors(processors: Mapping[str, Processor], output: TableFolder) -> dict[str, DataFrame]:
     """Run the processors side by side and save each result; one that fails doesn't stop the others."""
-    datasets = DatasetStore(output).read_all()
+    store = DatasetStore(output)
+    datasets = store.read_all()
 
     def run(name: str) -> DataFrame:
-        return output.folder("indicators").table(name).save(processors[name](dict(datasets)))
+        processor = processors[name]
+        indicator = store.sql(processor) if isinstance(processor, str) else processor(dict(datasets))
+        return output.folder("indicators").table(name).save(indicator)
 
     return dict(zip(processors, run_together(output.spark, *(partial(run, name) for name in processors))))
 

@@ -169,3 +169,9 @@ SELECT measure, year, nace_r2 AS nace_code, count(*) FILTER (is_country) AS n_co
        max(value) FILTER (geo = 'EU27_2020') AS published, published * implied_weight AS aggregate_weighted
 FROM figures WHERE is_country OR geo = 'EU27_2020'
 GROUP BY measure, year, nace_r2"""
+
+TEMPORARY_EMPLOYEES = f"""
+SELECT country_code, e.country_name, year, sex, t.total_unweighted AS temporary_employees, e.unweighted_f AS persons,
+       temporary_employees / nullif(persons, 0) * 100 AS temporary_pct
+FROM ({datasets.EMPLOYMENT_BY_SEX}) e JOIN ({datasets.TEMPORARY_EMPLOYMENT}) t USING (country_code, year, sex)
+WHERE persons IS NOT NULL"""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sectorstats.codes import CELL_KEY, DIVISIONS, SHARE_TYPES
@@ -31,9 +31,12 @@ from sectorstats.weights.matrix import resolve_type
 from sectorstats.weights.shares import weights_from_shares
 
 
-def _usable_cells(dataset: Dataset, tables: InputTables) -> DataFrame:
-    usable = dataset.cells.condition & F.col("obs_value").isNotNull() & dataset.measure.valid_period()
-    return tables["observations"].where(usable)
+def _usable_cells(dataset: Dataset, tables: InputTables, n_skipped: Observation | None = None) -> DataFrame:
+    cells = tables["observations"].where(dataset.cells.condition & F.col("obs_value").isNotNull())
+    cells = cells.select(*CELL_KEY, "obs_value")
+    if n_skipped is not None:
+        cells = cells.observe(n_skipped, F.count(F.when(~dataset.measure.valid_period(), True)))
+    return cells.where(dataset.measure.valid_period())
 
 
 def _measured(dataset: Dataset, cells: DataFrame, tables: InputTables, keep_unlisted: bool = False) -> DataFrame:
@@ -57,7 +60,7 @@ def _measured(dataset: Dataset, cells: DataFrame, tables: InputTables, keep_unli
 
 def long_rows(dataset: Dataset, tables: InputTables) -> DataFrame:
     """The rows of ``long_table``, unsorted and with equal pairs of a share still counted in ``copies``."""
-    cells = _usable_cells(dataset, tables).select(*CELL_KEY, "obs_value")
+    cells = _usable_cells(dataset, tables)
     listed = dataset.cells.sectors
     if listed is None or not listed.isdisjoint(DIVISIONS):
         cells = append_parent(cells)
@@ -99,13 +102,16 @@ def own_weights(dataset: Dataset, tables: InputTables) -> DataFrame | None:
     return weights_from_shares(tables["weight_shares"], tables["areas"], [kind])
 
 
-def wide_table(dataset: Dataset, tables: InputTables, weights: DataFrame | None = None) -> DataFrame:
+def wide_table(
+    dataset: Dataset, tables: InputTables, weights: DataFrame | None = None, n_skipped: Observation | None = None
+) -> DataFrame:
     """The dataset as it is published, but unsorted. ``weights`` default to those of the shares.
 
     The cells are pivoted first. That one partial aggregation absorbs hot areas and repeated rows,
     and leaves a small fraction of the rows to be joined to names and weights.
+    ``n_skipped`` observes, in the same scan, how many rows are left out for a malformed period.
     """
-    values = _measured(dataset, _usable_cells(dataset, tables), tables)
+    values = _measured(dataset, _usable_cells(dataset, tables, n_skipped), tables)
     sectors = dataset.cells.sectors
     if not dataset.has_fixed_columns:
         found = values.select("geo", "nace_code").distinct()

@@ -3,21 +3,25 @@
 import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sectorstats.codes import CELL_KEY
+from sectorstats.codes import CELL_KEY, CELL_LAYOUT
 from sectorstats.operators.headers import with_headers, without_headers
 from sectorstats.plans.build import skipped_rows, wide_table
 from sectorstats.plans.dataset import Dataset, cubes_of
-from sectorstats.session import run_together
+from sectorstats.session import observed_count, run_together
 from sectorstats.sources.tables import InputTables
 from sectorstats.storage import SavedTable, TableFolder, scratch_scope
 from sectorstats.weights.store import WeightStore
 
 log = logging.getLogger(__name__)
 
+# Per session, the folder of datasets that its views show, and the names of those views.
+_VIEWS: WeakKeyDictionary[SparkSession, tuple[str, set[str]]] = WeakKeyDictionary()
+
 
 class DatasetStore:
     """The folder ``datasets`` of an output, and the table ``skipped_rows`` beside it."""
@@ -43,6 +47,39 @@ class DatasetStore:
     def read_all(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in self.names()}
 
+    def sql(self, query: str) -> DataFrame:
+        """A Spark SQL query in which each saved dataset is a table, as it is saved now. The session stays as it is."""
+        named = [name for name in self.names() if name.lower() in query.lower()]
+        if not named:
+            return self.folder.spark.sql(query)
+        tables = ", ".join(f"`{name}` AS (SELECT * FROM {{table_{number}}})" for number, name in enumerate(named))
+        escaped = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        datasets = {f"table_{number}": self.read(name) for number, name in enumerate(named)}
+        return self.folder.spark.sql(f"WITH {tables} (\n{escaped}\n)", **datasets)
+
+    def create_views(self) -> None:
+        """Make each saved dataset a temporary view of its name, in place of the views of any other output.
+
+        The views follow every save of this session, and a new dataset gets one too. Call this again to take up what
+        another application has saved.
+        """
+        self.drop_views()
+        _VIEWS[self.folder.spark] = (self.folder.path, set())
+        for name in self.names():
+            self._update_view(name)
+
+    def drop_views(self) -> None:
+        """Remove the session's views of datasets, and stop keeping them current."""
+        _, names = _VIEWS.pop(self.folder.spark, (None, ()))
+        for name in names:
+            self.folder.spark.catalog.dropTempView(name)
+
+    def _update_view(self, name: str) -> None:
+        shown, names = _VIEWS.get(self.folder.spark, (None, None))
+        if shown == self.folder.path:
+            self.read(name).createOrReplaceTempView(f"`{name}`")
+            names.add(name)
+
     def skipped_rows(self, name: str) -> DataFrame:
         """The rows with a value that a dataset left out for their malformed period when it was published."""
         return self._skipped.read([name]).drop("dataset")
@@ -55,6 +92,7 @@ class DatasetStore:
         """Save a dataset's rows, sorted by its key, and return them as read back."""
         wide = wide.orderBy(*dataset.key)
         saved = self.folder.table(dataset.name).save(with_headers(wide) if dataset.display_headers else wide, made_from)
+        self._update_view(dataset.name)
         log.info("saved dataset %s in %s", dataset.name, self.folder.path)
         return saved
 
@@ -80,18 +118,31 @@ class DatasetStore:
         if weights is None:
             weights = self._weights.weights()
 
-        def build(dataset: Dataset) -> DataFrame:
-            return self.save(dataset, wide_table(dataset, tables, weights), made_from)
+        # No filter passes an observation, so a measure that picks further areas from the same scan gets none.
+        observations = {dataset.name: Observation() for dataset in datasets if dataset.measure.is_local}
 
-        def report() -> None:
-            self._skipped.replace_partitions(skipped_rows(datasets, tables["observations"]), names)
+        def build(dataset: Dataset) -> DataFrame:
+            return self.save(dataset, wide_table(dataset, tables, weights, observations.get(dataset.name)), made_from)
 
         with scratch_scope(tables.spark):
-            _, *saved = run_together(tables.spark, report, *(partial(build, dataset) for dataset in datasets))
+            try:
+                saved = run_together(tables.spark, *(partial(build, dataset) for dataset in datasets))
+            except Exception:
+                self._list_skipped_rows(datasets, tables, clean=[])
+                raise
+        clean = [name for name, observation in observations.items() if observed_count(observation) == 0]
+        self._list_skipped_rows(datasets, tables, clean)
         if skipping := sorted(set(self._skipped.partitions()) & set(names)):
             log.warning("%s skipped rows with a malformed period; see %s", ", ".join(skipping), self._skipped.path)
         return dict(zip(names, saved))
 
+    def _list_skipped_rows(self, datasets: Sequence[Dataset], tables: InputTables, clean: Sequence[str]) -> None:
+        """Scan the cells once more, for all the datasets that aren't known to be ``clean``; for none, not at all."""
+        doubtful = [dataset for dataset in datasets if dataset.name not in clean]
+        cells = tables["observations"]
+        skipped = skipped_rows(doubtful, cells) if doubtful else skipped_rows(datasets[:1], cells).limit(0)
+        self._skipped.replace_partitions(skipped, [dataset.name for dataset in datasets])
+
 
 def staged_by_cube(tables: InputTables, datasets: Sequence[Dataset], scratch: str) -> InputTables:
     """The inputs with the cubes that these datasets read copied to a scratch table by cube.
@@ -99,5 +150,5 @@ def staged_by_cube(tables: InputTables, datasets: Sequence[Dataset], scratch: st
     The big table is then scanned once instead of once per dataset, each of which reads only its cubes.
     """
     wanted = tables["observations"].where(F.col("obs_value").isNotNull() & F.col("cube_code").isin(cubes_of(datasets)))
-    staged = SavedTable(tables.spark, scratch, partition_by="cube_code").save(wanted.select(*CELL_KEY, "obs_value"))
+    staged = SavedTable(tables.spark, scratch, **CELL_LAYOUT).save(wanted.select(*CELL_KEY, "obs_value"))
     return tables.replace(observations=staged)

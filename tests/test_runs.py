@@ -1,4 +1,5 @@
 import logging
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -16,11 +17,12 @@ from sectorstats.plans.measures import Converted
 from sectorstats.plans.publish import DatasetStore
 from sectorstats.plans.refresh import refresh_dataset
 from sectorstats.sources.tables import InputTables
+from sectorstats.storage import SavedTable
 from sectorstats.weights.blend import Blend
 from sectorstats.weights.matrix import as_matrix
 from sectorstats.weights.store import WeightStore
 from tests.builders import AREAS, answer, document, employed, hour, share
-from tests.compare import assert_matches_sql, assert_rows, assert_same_table, data_dir
+from tests.compare import assert_matches_sql, assert_rows, assert_same_table, data_dir, executed_plan
 
 BY_SEX, BY_AGE = catalog.EMPLOYMENT_BY_SEX, catalog.EMPLOYMENT_BY_AGE_SEX
 
@@ -119,6 +121,58 @@ def test_rows_with_a_malformed_period_are_reported(build, output, caplog):
     assert_rows(store.skipped_rows(BY_AGE.name).select("time_period", "obs_value"), [("2023_FY", 1.0), ("2023 ", 2.0)])
 
 
+def test_clean_cells_are_scanned_once_and_clear_an_earlier_report(build, output, monkeypatch):
+    store, datasets = DatasetStore(output), [BY_SEX, catalog.HOURS_WORKED]
+    store.publish([BY_SEX], build.inputs(observations=[employed("F41", 1, period="2023_FY")]))
+    assert store.skipped_rows(BY_SEX.name).count() == 1
+
+    hours = ("lfsa_ewhun2", "age=Y_GE15;sex=T;unit=HR;worktime=TOTAL;wstatus=EMP", "F", "AT", "2023", 40)
+    folder = build.files(observations=[employed("F41", 1), hours], geo_labels=[], weight_shares=[])
+    scans, write = [], SavedTable._write
+
+    def counting(table, rows, *rest):
+        scans.append(len(re.findall(r"FileScan parquet \[[^]]*time_period", executed_plan(rows))))
+        return write(table, rows, *rest)
+
+    monkeypatch.setattr(SavedTable, "_write", counting)
+    store.publish(datasets, InputTables(output.spark, folder))
+    assert sum(scans) == len(datasets) and store.skipped_rows(BY_SEX.name).isEmpty()
+
+
+def test_an_indicator_in_sql_joins_two_datasets_and_sees_a_republished_one(spark, build, output, tmp_path, capsys):
+    query = """
+        WITH both_totals AS (
+            SELECT by_sex.total_weighted - by_age.total_weighted AS gap, '{braces}' AS note
+            FROM Employment_By_Sex by_sex JOIN employment_by_age_sex by_age USING (country_code, year, sex))
+        SELECT * FROM both_totals;"""
+    options = {"processors": {"gap": query}, "extract_only": False}
+    run(inputs(build), output, [BY_SEX, BY_AGE], **options)
+    assert_rows(output.folder("indicators").read("gap"), [(0.0, "{braces}")])
+    run(inputs(build, thousands=3), output, force=True, **options)
+    assert_rows(output.folder("indicators").read("gap"), [(1000.0, "{braces}")])
+    assert spark.catalog.listTables() == []
+
+    (tmp_path / "from_file.sql").write_text(query)
+    cli.main(["sql", query, "--output", output.path, "--indicators", str(tmp_path / "from_file.sql")])
+    assert "|1000.0|{braces}|" in capsys.readouterr().out
+    assert output.folder("indicators").names() == ["from_file", "gap"]
+
+
+def test_views_follow_the_saves_of_their_own_output(spark, build, output):
+    store = DatasetStore(output)
+    store.publish([BY_SEX], inputs(build))
+    store.create_views()
+    try:
+        assert_rows(spark.sql("SELECT total_weighted FROM employment_by_sex"), [(500.0,)])
+        store.publish([BY_SEX, BY_AGE], inputs(build, thousands=2))
+        DatasetStore(output.folder("other")).publish([BY_SEX], inputs(build, thousands=9))
+        for name in store.names():
+            assert_rows(spark.sql(f"SELECT total_weighted FROM {name}"), [(1000.0,)])
+    finally:
+        store.drop_views()
+    assert spark.catalog.listTables() == []
+
+
 def test_a_saved_dataset_is_sorted_across_its_files(spark, rough_data, output, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     DatasetStore(output).publish([catalog.EDUCATION_LEVEL], InputTables(spark, rough_data))
