@@ -1,15 +1,25 @@
 """The sink of the streams: a saved table to which each micro-batch adds only the rows that it changes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorstats.session import default_settings
 from sectorstats.storage import Folder, TableFolder, scratch_scope
 
 # With more batches than this in the table, the newest are folded into one.
 _MAX_BATCHES = 16
 
+# The state never expires, so it lies on disk and not on the executors' heap, and a batch uploads only its changes.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class ChangeLog:
     """A table partitioned by ``batch_no``.
@@ -17,8 +27,10 @@ class ChangeLog:
     ``fold`` turns the rows of any run of batches into one row per key, as if they had come in one batch.
     """
 
-    def __init__(self, output: TableFolder, name: str, fold: Callable[[DataFrame], DataFrame]):
-        self.saved = output.table(name, partition_by="batch_no")
+    def __init__(
+        self, output: TableFolder, name: str, fold: Callable[[DataFrame], DataFrame], cluster_by: Sequence[str] = ()
+    ):
+        self.saved = output.table(name, "batch_no", cluster_by)
         self._fold = fold
 
     def add(self, changes: DataFrame, batch_no: int) -> None:
@@ -52,7 +64,9 @@ class ChangeLog:
 
         writer = stream.writeStream.outputMode("update").foreachBatch(write)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        writer.option("checkpointLocation", f"{self.saved.path}/_checkpoint").start().awaitTermination()
+        with default_settings(spark, _STATE_ON_DISK):
+            query = writer.option("checkpointLocation", f"{self.saved.path}/_checkpoint").start()
+        query.awaitTermination()
         if not self.saved.exists():
             write(spark.createDataFrame([], stream.schema), -1)
         return self._fold(self.saved.read())

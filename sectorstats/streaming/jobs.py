@@ -4,7 +4,7 @@ Run again with the same ``output_dir``, a job takes only the files that are new.
 into several micro-batches, and an ``interval`` such as "1 minute" keeps the job running.
 
 A batch writes only the rows that it changes. What has to be remembered for that lies in Spark's state store. No row
-may be dropped for being late, so there is no watermark, and a large feed should use the RocksDB state store.
+may be dropped for being late, so there is no watermark, and that store is RocksDB unless the session names another.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sectorstats.codes import BY_CELL, CELL_KEY, DETAILED_SECTORS
 from sectorstats.functions import is_year, year_of
 from sectorstats.indicators.sector_figures import ALL_EMPLOYED, with_weight
-from sectorstats.operators.joins import matching
+from sectorstats.operators.joins import matching, pruned_to
 from sectorstats.operators.ordering import number_rows
 from sectorstats.sources import jsonstat
 from sectorstats.sources.tables import InputTables
@@ -76,7 +76,7 @@ def stream_weighted_employment(
     key = ["geo", "year", "dims"]
 
     # Subtotals of different runs have to rest on the same weights.
-    weights = output.table("employment_weights")
+    weights = output.table("employment_weights", cluster_by=["geo"])
     if not weights.exists():
         weights.save(weights_from_shares(tables["weight_shares"], tables["areas"], ["persons_employed"]))
 
@@ -89,7 +89,7 @@ def stream_weighted_employment(
 
     def weigh(changed: DataFrame, batch_no: int) -> DataFrame:
         changed = materialized(changed)
-        wanted = matching(weights.read(), changed, ["geo", "year"])
+        wanted = matching(pruned_to(weights.read(), changed, "geo"), changed, ["geo", "year"])
         weighted = with_weight(changed.select(*key, F.inline("sectors")), wanted, "persons_employed", may_be_hot=True)
         return weighted.groupBy(*key).agg(
             F.sum(F.col("persons") * F.col("weight")).alias("total_weighted"),
@@ -136,7 +136,7 @@ def stream_weight_history(
         latest = (F.max_by(name, "batch_no").alias(name) for name in ("version", "replaced_by"))
         return versions.groupBy(*edit).agg(*latest)
 
-    history = ChangeLog(output_folder(spark, output_dir), "weight_history", latest_versions)
+    history = ChangeLog(output_folder(spark, output_dir), "weight_history", latest_versions, ["country_code"])
 
     def as_versions(edits: DataFrame) -> DataFrame:
         numbered = number_rows(edits, MATRIX_KEY, ["edited_at", "edit_id"])
@@ -150,7 +150,7 @@ def stream_weight_history(
         edits = resolve_edits(materialized(arrivals), tables["areas"]).select(*edit)
         if batch_no <= 0:
             return as_versions(edits)
-        logged = history.saved.read().where(F.col("batch_no") < batch_no)
+        logged = pruned_to(history.saved.read(), edits, "country_code").where(F.col("batch_no") < batch_no)
         earlier = materialized(latest_versions(matching(logged, edits, MATRIX_KEY)))
         return as_versions(edits.union(earlier.select(*edit))).subtract(earlier)
 

@@ -5,11 +5,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from sectorstats.operators.joins import matching
 from sectorstats.storage import SavedTable
 from sectorstats.streaming import jobs
 from sectorstats.streaming.change_log import ChangeLog
 from tests.builders import AREAS, answer, document, employed, hour, share
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_read
 
 DAY = date(2026, 3, 28)
 
@@ -116,6 +117,32 @@ def test_a_stream_without_any_file_gives_an_empty_table(spark, output, tmp_path)
     assert jobs.stream_release_monitor(spark, str(tmp_path), output.path).isEmpty()
 
 
+@pytest.mark.parametrize("chosen", [None, "HDFSBackedStateStoreProvider"])
+def test_the_state_is_in_rocksdb_unless_the_session_names_another_store(spark, build, output, settings, chosen):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    if chosen:
+        settings({setting: f"org.apache.spark.sql.execution.streaming.state.{chosen}"})
+    before = spark.conf.getAll
+    jobs.stream_release_monitor(spark, build.files(cell_revisions=[revision(1, 1, 0)]), output.path)
+    first_batch = Path(output.path, "release_counts", "_checkpoint", "offsets", "0").read_text()
+    assert (chosen or "RocksDBStateStoreProvider") in first_batch and spark.conf.getAll == before
+
+
+def test_a_small_batch_reads_a_small_part_of_a_long_history(spark, build, output, monkeypatch):
+    folder = build.files(areas=AREAS, weight_edits=[edit_for(number, f"G{number}") for number in range(100_000)])
+    jobs.stream_weight_history(spark, folder, output.path)
+    n_read = []
+
+    def measuring(logged, edits, on):
+        n_read.append(rows_read(logged, "country_code"))
+        return matching(logged, edits, on)
+
+    monkeypatch.setattr(jobs, "matching", measuring)
+    history = jobs.stream_weight_history(spark, build.files(weight_edits=[edit_for(100_000, "G5")]), output.path)
+    assert_rows(history.where(F.col("country_code") == "G5").select("edit_id", "version"), [(5, 1), (100_000, 2)])
+    assert 0 < sum(n_read) <= 8 * 4096
+
+
 def answer_for(number, geo):
     return answer(number, document({"geo": [geo]}, {0: number}))
 
