@@ -5,17 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from sectorstats.codes import AGGREGATE_GEO, CELL_LAYOUT, WIDE_SECTORS
 from sectorstats.models.withheld import suppressed_cell_estimate
 from sectorstats.operators import joins
-from sectorstats.operators.joins import lookup_join, matching, not_matching
+from sectorstats.operators.joins import lookup_join, matching, not_matching, pruned_to
 from sectorstats.operators.slicing import answer_requests
 from sectorstats.plans import catalog
 from sectorstats.plans.build import wide_table
+from sectorstats.plans.measures import ShareOfAggregate
 from sectorstats.sources import jsonstat, share_csv
 from sectorstats.sources.tables import InputTables
+from sectorstats.storage import SavedTable
 from sectorstats.weights.jobs import apply_weights
 from sectorstats.weights.matrix import build_matrix
-from tests.compare import assert_matches_sql, assert_rows, data_dir
+from tests.builders import AREAS
+from tests.compare import assert_matches_sql, assert_rows, data_dir, executed_plan, rows_read
 from tests.test_jobs_against_sql import BATCH_JOBS
 
 
@@ -92,6 +96,14 @@ def test_salting_the_hot_area_leaves_the_estimates_of_withheld_cells_unchanged(s
     assert_rows(suppressed_cell_estimate(spark, data_dir("sf0.001")), with_broadcasts)
 
 
+def test_withheld_cells_are_estimated_in_three_scans(spark, no_broadcast, plan_of, monkeypatch):
+    plans, write, salt = [], SavedTable._write, joins.salt_hot_keys
+    monkeypatch.setattr(SavedTable, "_write", lambda *given: plans.append(executed_plan(given[1])) or write(*given))
+    monkeypatch.setattr(joins, "salt_hot_keys", lambda *given: plans.append(executed_plan(given[0])) or salt(*given))
+    suppressed_cell_estimate(spark, data_dir("sf0.001"))
+    assert "".join(plans).count("observations.parquet") == 3
+
+
 def test_weighting_scans_the_cells_twice_and_shuffles_only_horizontal_rows(spark, no_broadcast, plan_of, monkeypatch):
     written, write = [], joins.materialized
     monkeypatch.setattr(joins, "materialized", lambda rows: written.append(plan_of(rows)) or write(rows))
@@ -158,5 +170,51 @@ def test_no_plan_leaves_the_jvm_or_pairs_all_rows(tables, plan_of):
 
 
 def test_a_document_is_parsed_once_however_the_result_is_filtered(tables, plan_of):
-    cells = jsonstat.decode_cells(jsonstat.parse_documents(tables["cube_responses"]))
-    assert plan_of(cells.where(F.col("geo") == "AT")).count("parseJson") == 1
+    documents = jsonstat.parse_documents(tables["cube_responses"])
+    labels, verdicts = jsonstat.area_labels(documents), jsonstat.verdicts(documents)
+    for result in (labels.where(F.col("geo") == "AT"), verdicts.where(F.col("verdict") == "ok")):
+        assert plan_of(result).count("from_json(ArrayType(StructType(") == 1
+
+
+def test_only_the_blocks_of_large_documents_are_shuffled_and_no_cell_is(tables, plan_of, output):
+    documents = output.table("documents").save(jsonstat.parse_documents(tables["cube_responses"]))
+    plan = plan_of(jsonstat.decode_cells(documents))
+    above_the_shuffle, shuffled = plan.split("Exchange")
+    assert "from_json" not in plan and "posexplode(entries" in above_the_shuffle
+    assert "EqualTo(n_blocks,1)" in above_the_shuffle and "GreaterThan(n_blocks,1)" in shuffled
+
+
+@pytest.mark.parametrize("is_member", [False, True])
+def test_a_hot_aggregate_is_paired_with_itself_only_if_it_is_a_member(spark, build, is_member):
+    geo = F.when(F.col("id") <= 3, "AT").otherwise(AGGREGATE_GEO)
+    fixed = {"year": F.lit(2023), "nace_code": F.lit("F41")}
+    values = spark.range(1, 304).withColumns({"geo": geo, "obs_value": F.col("id").cast("double"), **fixed})
+    tables = build.inputs(areas=[*AREAS, (AGGREGATE_GEO, "All", None, is_member)])
+    assert ShareOfAggregate().apply(values, tables).count() == (303 if is_member else 3) * 300
+
+
+def test_a_dataset_of_one_sector_reads_a_small_part_of_its_saved_cube(spark, build, output, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    number = F.col("id")
+    cells = spark.range(0, 480_000, numPartitions=2).select(
+        F.when(number >= 0, "env_wasgen").alias("cube_code"),
+        F.lit("hazard=HAZ;unit=T;waste=TOTAL").alias("dims"),
+        F.lit(list(WIDE_SECTORS))[(number % 16).cast("int")].alias("nace_r2"),
+        F.concat(F.lit("G"), number % 7).alias("geo"),
+        F.lit("2022").alias("time_period"),
+        F.lit(1.0).alias("obs_value"),
+    )
+    saved = output.table("cells", **CELL_LAYOUT).save(cells)
+    wide = wide_table(catalog.HAZARDOUS_WASTE, build.inputs().replace(observations=saved))
+    assert 30_000 <= rows_read(wide, "nace_r2") < 48_000
+    assert_rows(wide.agg(F.sum("total_unweighted")), [(30_000.0,)])
+
+
+def test_a_few_keys_read_a_small_part_of_a_clustered_table_and_many_read_all(spark, output, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 200_000, numPartitions=1).select(F.md5(F.col("id").cast("string")).alias("geo"))
+    saved = output.table("weights", cluster_by=["geo"]).save(rows)
+    assert 3 <= rows_read(pruned_to(saved, rows.limit(3), "geo"), "geo") < 15_000
+    # Only the Bloom filter knows that this value is absent.
+    assert rows_read(saved.where(F.col("geo") == "7" * 32), "geo") == 0
+    assert pruned_to(saved, rows.limit(5000), "geo").count() == 200_000
