@@ -58,6 +58,7 @@ BATCH_JOBS = [
     (plan_jobs.pivot_paired, plan_sql.LANDED_BESIDE_REVISED),
     (releases.fetch_and_publish, plan_sql.TOTALS_UP_TO_A_FAILED_CUBE),
     (releases.release_refetch, plan_sql.TOTALS_OF_TWO_RELEASES),
+    (releases.slice_supersede, plan_sql.SUPERSEDED_CELLS),
     (source_jobs.request_dedupe, source_sql.DISTINCT_SLICES),
     (source_jobs.cube_ingest, source_sql.REQUEST_OUTCOMES),
     (source_jobs.cube_validate, source_sql.ANSWER_VERDICTS),
@@ -78,9 +79,11 @@ BATCH_JOBS = [
     (weight_jobs.weight_template, weight_sql.BLANK_TABLE),
     (weight_jobs.weight_lookup, weight_sql.LOOKED_UP_WEIGHTS),
     (weight_jobs.apply_weights, weight_sql.WEIGHTED_OBSERVATIONS),
+    (weight_jobs.apply_stored_weights, weight_sql.OBSERVATIONS_BY_STORED_WEIGHTS),
     (weight_jobs.weight_inherit, weight_sql.INHERITED_WEIGHTS),
     (weight_jobs.weight_roll_forward, weight_sql.ROLLED_WEIGHTS),
     (indicator_jobs.female_employment_share, indicator_sql.FEMALE_SHARE),
+    (indicator_jobs.temporary_employment_share, indicator_sql.TEMPORARY_EMPLOYEES),
     (indicator_jobs.area_scorecard, indicator_sql.AREA_SCORECARD),
     (indicator_jobs.employment_growth, indicator_sql.EMPLOYMENT_GROWTH),
     (indicator_jobs.sector_specialisation, indicator_sql.MOST_SPECIALISED),
