@@ -6,21 +6,27 @@ the subtree whose children's densities have the greatest sum. Nothing is shuffle
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from enum import Enum, auto
 from html.parser import HTMLParser
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A subtree beside the best one is a further part of the article from this share of the best density sum on.
-_PART_SHARE = 0.3
+# What a density sum weighs within an element that may be furniture, and within one that declares the article.
+_DOUBTFUL = 0.25
+_DECLARED = 2.0
 
 # HTML's elements by the part that they play here.
 _CONTAINERS = frozenset("article body center div form main section td".split())
+_ARTICLES = frozenset(["article", "main"])
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LISTS = frozenset("dl ol table ul".split())
+_ENTRIES = frozenset("article div li ol ul".split())
 _LINES = frozenset(
     "address blockquote br caption dd details dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend li p"
     " pre summary tbody tfoot th thead tr".split()
@@ -48,11 +54,20 @@ _CLOSES = {
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie"
-    " cookies copyright footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
-    " promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe".split()
+_FURNITURE_WORDS = frozenset(
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies copyright"
+    " footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related share"
+    " sharing sidebar signup social sponsor sponsored subscribe".split()
 )
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
+# These may name readers' comments, or just as well a section of the article.
+_TALK_WORDS = frozenset("conversation discussion feedback reactions responses thread".split())
+# Words after a name that say only what sort of box it is, and words before one that make it a trait of the box.
+_BOX_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container content form icons inner item items left link"
+    " links list panel posts right section slot stories text top unit widget wrap wrapper".split()
+)
+_TRAIT_WORDS = frozenset("cat category has is layout no show tag topic type with without".split())
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -60,6 +75,34 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # The tree of a page
 
 
+class _Mark(Enum):
+    """What a block's tag, role, class or id says of it. A hint is a telling word in a name that means something else."""
+
+    NONE = auto()
+    HINT = auto()
+    TALK = auto()
+    FURNITURE = auto()
+    COMMENTS = auto()
+
+
+def _mark_of(tag: str, attributes: dict[str, str], in_article: bool) -> _Mark:
+    """A name says what a block is by its last word: "site-footer" and "ad-slot" do, "related-work" does not."""
+    words, nouns = set(), {tag}
+    for name in f"{attributes['class']} {attributes['id']}".split():
+        parts = [part for part in map(str.lower, _NAME_PART.findall(name)) if part not in _BOX_WORDS]
+        if _TRAIT_WORDS.isdisjoint(parts[:-1]):
+            words.update(parts)
+            nouns.update(parts[-1:])
+    if not nouns.isdisjoint(_COMMENT_WORDS):
+        return _Mark.COMMENTS
+    is_by_tag = not in_article if "header" in nouns else tag in _FURNITURE
+    if is_by_tag or attributes["role"] in _FURNITURE_ROLES or not nouns.isdisjoint(_FURNITURE_WORDS):
+        return _Mark.FURNITURE
+    if not nouns.isdisjoint(_TALK_WORDS):
+        return _Mark.TALK
+    return _Mark.NONE if words.isdisjoint(_FURNITURE_WORDS) and words.isdisjoint(_COMMENT_WORDS) else _Mark.HINT
+
+
 @dataclass(slots=True, eq=False)
 class _Node:
     """An element, or a text if it has no tag. In the list of a page's nodes, its subtree is ``start:end``."""
@@ -70,7 +113,7 @@ class _Node:
     end: int
     text: str = ""
     in_link: bool = False
-    is_furniture: bool = False
+    mark: _Mark = _Mark.NONE
 
 
 class _TreeBuilder(HTMLParser):
@@ -105,14 +148,6 @@ class _TreeBuilder(HTMLParser):
             if self._depth_of(*closed) > self._depth_of(*shields):
                 self.close_from(self._depth_of(*closed))
 
-    def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        names = {part.lower() for part in _NAME_PART.findall(f"{attributes['class']} {attributes['id']}")}
-        if attributes["role"] in _FURNITURE_ROLES or not names.isdisjoint(_FURNITURE_NAMES):
-            return True
-        if tag == "header" or "header" in names:
-            return not self._depth_of("article", "main")
-        return tag in _FURNITURE
-
     def _add(self, tag: str | None, **facts) -> _Node:
         parent, start = self._open[-1][1], len(self.nodes)
         self.nodes.append(_Node(tag, parent, start, start + 1, **facts))
@@ -127,8 +162,9 @@ class _TreeBuilder(HTMLParser):
         is_unseen = tag in _UNSEEN or "hidden" in attributes or _HIDING_STYLE.search(attributes["style"])
         node = None
         if self._open[-1][1] and not is_unseen:
-            is_link = tag == "a" and "href" in attributes
-            node = self._add(tag, in_link=is_link, is_furniture=self._is_furniture(tag, attributes))
+            node = self._add(tag, in_link=tag == "a" and "href" in attributes)
+            if tag in _FURNITURE or (attrs and tag in _BLOCKS):
+                node.mark = _mark_of(tag, attributes, in_article=self._depth_of(*_ARTICLES) > 0)
         if tag not in _VOID:
             self._depths[tag].append(len(self._open))
             if tag in _BLOCKS:
@@ -172,9 +208,13 @@ class _Tally:
     link_chars: int = 0
     tags: int = 0
     link_tags: int = 0
-    has_headline: bool = False
+    paragraphs: int = 0
+    headings: int = 0
+    opens_with_link: bool = False
     density: float = 0.0
     density_sum: float = 0.0
+    weight: float = 1.0
+    is_declared: bool = False
 
     @property
     def is_mostly_links(self) -> bool:
@@ -188,12 +228,17 @@ def _count(nodes: list[_Node]) -> list[_Tally]:
         if node.tag is None:
             own.chars = len(node.text.strip())
             own.link_chars = own.chars * node.in_link
-        own.has_headline |= node.tag in ("h1", "main")
+            own.opens_with_link = node.in_link
+        if own.chars:
+            own.paragraphs += node.tag == "p"
+            own.headings += node.tag in _HEADINGS
+            above.opens_with_link = own.opens_with_link
         above.chars += own.chars
         above.link_chars += own.link_chars
         above.tags += own.tags + (node.tag is not None)
         above.link_tags += own.link_tags + (node.tag == "a" and node.in_link)
-        above.has_headline |= own.has_headline
+        above.paragraphs += own.paragraphs
+        above.headings += own.headings
     return tallies
 
 
@@ -207,16 +252,20 @@ def _composite_density(own: _Tally, body: _Tally) -> float:
 
 
 class _Page:
-    """The nodes of a page with their densities. What the page itself marks as furniture has none."""
+    """The nodes of a page, each with its density, the sum of its children's, and the weight that its marks leave it."""
 
     def __init__(self, html: str):
         self._nodes = _parse(html)
         self._tallies = _count(self._nodes)
-        self._content = list(self._walk(self._nodes[0], self._is_furniture))
-        for node in self._content:
-            self._of(node).density = _composite_density(self._of(node), self._tallies[0])
-            if node.parent:
-                self._of(node.parent).density_sum += self._of(node).density
+        for own in self._tallies:
+            own.density = _composite_density(own, self._tallies[0])
+        for node in self._nodes[1:]:
+            own, above = self._of(node), self._of(node.parent)
+            if node.tag in _CONTAINERS or node.tag in _LISTS:
+                node.mark = self._mark_by_shape(node)
+            weight = self._weight_of(node)
+            above.density_sum += weight * own.density
+            own.weight, own.is_declared = min(weight, above.weight), above.is_declared or node.tag in _ARTICLES
 
     def _of(self, node: _Node) -> _Tally:
         return self._tallies[node.start]
@@ -232,48 +281,84 @@ class _Page:
                 yield node
                 at += 1
 
-    def _is_furniture(self, node: _Node) -> bool:
-        """Marked as furniture, and not a wrapper of the whole article, such as a form or a "has-sidebar"."""
-        if not node.is_furniture or node.tag not in _CONTAINERS:
-            return node.is_furniture
-        own, body = self._of(node), self._tallies[0]
-        holds_most = 2 * (own.chars - own.link_chars) > body.chars - body.link_chars
-        return not (holds_most and own.has_headline)
-
-    def _parts(self) -> tuple[list[_Node], float]:
-        """The subtrees that make up the article, and the threshold: the least density from the best up to the body."""
-        containers = [node for node in self._content if node.tag in _CONTAINERS]
-        path = [max(containers, key=lambda node: self._of(node).density_sum)]
+    def _children(self, parent: _Node) -> Iterator[_Node]:
+        at = parent.start + 1
+        while at < parent.end:
+            yield self._nodes[at]
+            at = self._nodes[at].end
+
+    def _mark_by_shape(self, box: _Node) -> _Mark:
+        """A section is a heading and its text. Comments are a row of like entries, each opening with its author."""
+        if box.mark not in (_Mark.NONE, _Mark.TALK):
+            return box.mark
+        children = [child for child in self._children(box) if self._of(child).chars]
+        if box.mark is _Mark.TALK:
+            n_entries = sum(self._of(child).paragraphs or 1 for child in children if child.tag in _ENTRIES)
+            return _Mark.HINT if self._of(box).headings and n_entries < 2 else _Mark.COMMENTS
+        signed = Counter(
+            child.tag
+            for child in children
+            if child.tag in _ENTRIES and self._of(child).opens_with_link and self._of(child).paragraphs
+        )
+        return _Mark.HINT if max(signed.values(), default=0) >= max(len(children) - 1, 3) else _Mark.NONE
+
+    def _weight_of(self, node: _Node) -> float:
+        """Furniture that holds several blocks of text may yet be a wrapper of the whole page, as many a form is."""
+        if node.mark is _Mark.NONE:
+            return 1.0
+        may_wrap = node.mark is _Mark.FURNITURE and self._of(node).paragraphs + self._of(node).headings > 1
+        return _DOUBTFUL if may_wrap or node.mark in (_Mark.HINT, _Mark.TALK) else 0.0
+
+    def _score(self, node: _Node) -> float:
+        own = self._of(node)
+        return own.density_sum * own.weight * (_DECLARED if own.is_declared else 1.0)
+
+    def best_path(self) -> list[_Node]:
+        """The container with the greatest weighted density sum, the first of equals, and its ancestors."""
+        path = [max((node for node in self._nodes if node.tag in _CONTAINERS), key=self._score)]
         while path[-1].parent:
             path.append(path[-1].parent)
-        threshold = min(self._of(node).density for node in path)
-        least_sum = _PART_SHARE * self._of(path[0]).density_sum
-        best = next((node for node in path if node.tag == "article"), path[0])
-
-        def is_part(node: _Node) -> bool:
-            if node.start <= best.start < node.end:
-                return node is best
-            is_of_its_kind = node.tag == "article" if best.tag == "article" else node.tag in _CONTAINERS
-            return is_of_its_kind and self._of(node).density_sum >= least_sum
-
-        parts = []
-        for node in self._walk(path[-1], lambda node: self._is_furniture(node) or self._of(node).density < threshold):
-            if is_part(node) and (not parts or parts[-1].end <= node.start):
-                parts.append(node)
-        return parts, threshold
-
-    def _headline_before(self, first: _Node) -> list[_Node]:
-        """The nearest headline, where a page sets it apart from the article's text."""
-        if self._of(first).has_headline or first.tag == "article":
+        return path
+
+    def _whole_article(self, path: list[_Node]) -> _Node:
+        """The best subtree may be one section. The article is the element that declares it, or has text of its own."""
+        if declared := next((node for node in path if node.tag in _ARTICLES), None):
+            return declared
+        for node, parent in pairwise(path):
+            has_own_text = any(child.tag == "p" or child.tag in _HEADINGS for child in self._children(parent))
+            if node.tag != "section" and not (has_own_text and parent.parent):
+                return node
+        return path[-1]
+
+    def _parts(self, path: list[_Node], threshold: float) -> list[_Node]:
+        """The article, and in page order with it the unmarked subtrees beside its path that reach the threshold."""
+        article = self._whole_article(path)
+
+        def is_further_part(node: _Node) -> bool:
+            own = self._of(node)
+            if article.tag in _ARTICLES:
+                is_alike = node.tag == article.tag
+            else:
+                is_alike = node.tag in _BLOCKS and (own.paragraphs or not self._of(article).paragraphs)
+            return is_alike and node.mark is _Mark.NONE and own.density >= threshold
+
+        beside = (
+            child
+            for own, parent in pairwise(path[path.index(article) :])
+            for child in self._children(parent)
+            if child is not own
+        )
+        return sorted([article, *filter(is_further_part, beside)], key=lambda node: node.start)
+
+    def _headline_before(self, first: _Node, is_noise: Callable[[_Node], bool]) -> list[_Node]:
+        """The nearest headline, where a page sets it apart from an article that has none of its own."""
+        blocks = [node.tag for node in self._walk(first, is_noise) if node.tag in _LINES]
+        if "h1" in blocks or (first.tag in _ARTICLES and _HEADINGS.intersection(blocks[:1])):
             return []
-        before = [node for node in self._content if node.tag == "h1" and node.end <= first.start]
+        before = [node for node in self._walk(self._nodes[0], is_noise) if node.tag == "h1" and node.end <= first.start]
         return [node for node in before[-1:] if not self._of(node).is_mostly_links]
 
-    def _blocks(self, part: _Node, threshold: float) -> Iterator[str]:
-        def is_noise(node: _Node) -> bool:
-            own, is_box = self._of(node), node.tag in _CONTAINERS or node.tag in _LISTS
-            return self._is_furniture(node) or (is_box and own.is_mostly_links and own.density < threshold)
-
+    def _blocks(self, part: _Node, is_noise: Callable[[_Node], bool]) -> Iterator[str]:
         shown = set(self._walk(part, is_noise))
         nodes = self._nodes[part.start : part.end]
         breaks = {at for node in nodes if node.tag in _BLOCKS for at in (node.start, node.end)}
@@ -287,8 +372,19 @@ class _Page:
         yield "".join(texts)
 
     def main_text(self) -> str:
-        parts, threshold = self._parts()
-        blocks = (block for part in self._headline_before(parts[0]) + parts for block in self._blocks(part, threshold))
+        path = self.best_path()
+        threshold, on_path = min(self._of(node).density for node in path), set(path)
+
+        def is_noise(node: _Node) -> bool:
+            if node in on_path:
+                return False
+            own, is_box = self._of(node), node.tag in _CONTAINERS or node.tag in _LISTS
+            is_thin_links = is_box and own.is_mostly_links and own.density < threshold
+            return is_thin_links or node.mark in (_Mark.FURNITURE, _Mark.COMMENTS)
+
+        parts = self._parts(path, threshold)
+        parts = self._headline_before(parts[0], is_noise) + parts
+        blocks = (block for part in parts for block in self._blocks(part, is_noise))
         return "\n".join(" ".join(words) for words in map(str.split, blocks) if words)
 
 
@@ -296,10 +392,11 @@ def main_text(html: str) -> str:
     """The article of one page: a line for each block, with references decoded and single spaces.
 
     Every node gets a composite text density, and every container the sum of its children's. The container with
-    the greatest sum is the article, or the ``article`` element around it. The least density on its path to the
-    body is the threshold: further parts are sought only along paths that reach it, and boxes of links that don't
-    are dropped. Density can't tell prose in adverts or comments from an article, so elements whose tag, role,
-    class or id marks them as such take no part.
+    the greatest sum is the article, or a section of it. The least density on its path to the body is the threshold:
+    subtrees beside that path that reach it are further parts, and boxes of links that don't are dropped.
+
+    Density can't tell prose in adverts or comments from an article. So a block whose tag, role, class or id marks it
+    as such weighs less in the sums, and is dropped unless it holds the best subtree. Inline elements are never marked.
     """
     return _Page(html).main_text()
 

@@ -1,16 +1,22 @@
 import html
+import math
+import random
 import re
 
 import pytest
 
+from sectorstats.llm import html_text
 from sectorstats.llm.html_text import extract_main_text, html_extraction, main_text
 from tests.compare import assert_rows, data_dir
 from tests.llm.corpus import PAGES, frame, prose, sample_rows
 
 BLOCKS = ["A headline", prose(1, 60), "Short.", prose(2, 80), prose(3, 40)]
-STORY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+HEADLINE, (LEAD, SHORT, LONG, LAST) = f"<h1>{BLOCKS[0]}</h1>", (f"<p>{block}</p>" for block in BLOCKS[1:])
+TEXT = LEAD + SHORT + LONG + LAST
+STORY = HEADLINE + TEXT
 LINKS = "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(12))
 COMMENTS = "".join(f"<div><a href='/u'>Reader</a><p>{prose(number, 70)}</p></div>" for number in range(10, 16))
+TEASERS = "".join(f"<p><a href='/{number}'>Story {number}</a> and why it matters</p>" for number in range(8))
 
 LAYOUTS = {
     "semantic tags": f"<header>Site</header><nav><ul>{LINKS}</ul></nav><main><article>{STORY}</article></main>"
@@ -22,6 +28,16 @@ LAYOUTS = {
     "furniture inside": f"<article>{STORY}<div class='ad-slot'>{prose(6)}</div><form>Sign up<input></form>"
     f"<ul>{LINKS}</ul><script>write('<p>no</p>')</script><p hidden>no</p><!-- no --></article>",
     "a wrapping form": f"<form><div class='cookieNotice'>{prose(7)}</div><div>{STORY}</div></form>",
+    "a form without a headline": f"<form><ul>{LINKS}</ul><div><h2>{BLOCKS[0]}</h2>{TEXT}</div></form><div>(c) us</div>",
+    "a trait of the wrapper": f"<div class='content has-sidebar'><h2>{BLOCKS[0]}</h2>{TEXT}</div>",
+    "a wrapper named like furniture": f"<div class='left-sidebar'><div id='sidebar'>{prose(8)}</div><div>{STORY}</div>",
+    "a headline before the article": f"{HEADLINE}<article class='post category-social'>{TEXT}</article>",
+    "a telling word in a section's id": f"<article>{HEADLINE}{LEAD}{SHORT}<section id='related-work'>{LONG}</section>{LAST}",
+    "a discussion beside": f"<div>{STORY}</div><div id='discussion'>{COMMENTS}</div>",
+    "a discussion within": f"<main>{STORY}<div id='discussion'><h2>Six replies</h2>{COMMENTS}</div></main>",
+    "unmarked comments": f"<div>{STORY}</div><div>{COMMENTS}</div>",
+    "two parts": f"<div>{HEADLINE}{LEAD}{SHORT}{LONG}</div><div><ul>{LINKS}</ul></div><div>{LAST}</div>",
+    "teasers": f"<div>{TEASERS}</div><div>{STORY}</div><div>{TEASERS}</div>",
 }
 
 
@@ -31,9 +47,67 @@ def test_only_the_article_is_kept(layout):
     assert main_text(page) == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("around", ["main", "article", "div", "body"])
+def test_small_sections_stay_beside_a_long_one(around):
+    long = [prose(number, 90) for number in range(12)]
+    sections = f"<section><p>{'<p>'.join(long)}</section><section id='discussion'><h2>Discussion</h2><p>None.</section>"
+    page = f"<nav><ul>{LINKS}</ul></nav><{around}>{HEADLINE}<p>A lead.</p>{sections}</{around}>"
+    assert main_text(page) == "\n".join([BLOCKS[0], "A lead.", *long, "Discussion", "None."])
+
+
+@pytest.mark.parametrize("constant", [0.0, 1.0])
+@pytest.mark.parametrize("layout", ["teasers", "furniture inside"])
+def test_it_takes_the_densities_to_find_the_article(monkeypatch, layout, constant):
+    monkeypatch.setattr(html_text, "_composite_density", lambda own, body: constant)
+    assert main_text(LAYOUTS[layout]) != "\n".join(BLOCKS)
+
+
+def random_tree(draw, depth):
+    """A text, or a tag and its children. Few lengths and repeated subtrees make for many ties."""
+    if depth == 0 or draw.random() < 0.2:
+        return draw.choice(["a", "b", "blockquote"]), ["x" * draw.choice([1, 8, 60])]
+    return "div", [random_tree(draw, depth - 1) for _ in range(draw.randint(1, 3))] * draw.randint(1, 2)
+
+
+def markup(tree):
+    return tree if isinstance(tree, str) else f"<{tree[0]} href>{''.join(map(markup, tree[1]))}</{tree[0]}>"
+
+
+def subtrees(tree):
+    return [tree] + ([] if isinstance(tree, str) else [below for child in tree[1] for below in subtrees(child)])
+
+
+def plain_density(tree, body):
+    def counts(top):
+        chars = sum(len(node) for node in subtrees(top) if isinstance(node, str))
+        link_chars = sum(len(node[1][0]) for node in subtrees(top) if node[0] == "a")
+        tags = [node[0] for node in subtrees(top)[1:] if not isinstance(node, str)]
+        return chars, link_chars, len(tags) or 1, tags.count("a") or 1
+
+    (chars, link_chars, tags, links), (all_chars, all_link_chars, _, _) = counts(tree), counts(body)
+    load = chars / (chars - link_chars or 1) * (link_chars or 1) + all_link_chars / all_chars * chars
+    return chars / tags * math.log(chars / (link_chars or 1) * tags / links) / math.log(math.log(load + math.e))
+
+
+def test_the_best_subtree_is_that_of_a_plain_recursion_and_the_first_of_equals():
+    draw, n_ties = random.Random(6), 0
+    for _ in range(150):
+        body = ("body", [random_tree(draw, 2) for _ in range(2)] * draw.randint(1, 2))
+        sums = {
+            place: round(sum(plain_density(child, body) for child in node[1]), 6)
+            for place, node in enumerate(subtrees(body))
+            if node[0] in ("body", "div")
+        }
+        best = [place for place, density_sum in sums.items() if density_sum == max(sums.values())]
+        n_ties += len(best) > 1
+        assert html_text._Page(markup(body)).best_path()[0].start == best[0]
+    assert n_ties > 20
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
+        ('<p>Up to <span class="share-price">42 euro</span> <i class="ad">now</i>', "Up to 42 euro now"),
         ("<p> a\n\t<b>b</b>c &amp;lt; &#233;&#x1F600; </p><p></p><p>d<br>e", "a bc &lt; é😀\nd\ne"),
         ("<p>see <a href='/'>this link</a>.<ul><li>one<li>two</ul>", "see this link.\none\ntwo"),
         ("<p><b>open<p>next</b> still</i></div>", "open\nnext still"),
@@ -42,7 +116,7 @@ def test_only_the_article_is_kept(layout):
         ("<div>" * 20_000 + "deep", "deep"),
         ("<nav>menu</nav>", ""),
     ],
-    ids=["spacing", "links and lists", "misnested", "no markup", "malformed", "deep", "all furniture"],
+    ids=["inline", "spacing", "links and lists", "misnested", "no markup", "malformed", "deep", "all furniture"],
 )
 def test_blocks_of_odd_markup(page, text):
     assert main_text(page) == text
