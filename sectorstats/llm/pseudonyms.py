@@ -6,11 +6,13 @@ secret key. So equal values stay linked across documents without any table of va
 """
 
 import hashlib
+import ipaddress
 import math
 import re
 import string
+import unicodedata
 import warnings
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -25,8 +27,9 @@ _TRIAL_KEY = "a public key for trying the job out"
 
 _ROUNDS = 10
 
-_ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
-_ALPHABET_OF = {form: letters for letters in _ALPHABETS for letter in letters for form in (letter, letter.upper())}
+# Unicode lays its scripts out in runs of this many code points. A task remembers the alphabets that it has met.
+_BLOCK = 128
+_ALPHABETS: dict[str, str] = {}
 
 _MONTHS = "January February March April May June July August September October November December".split()
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
@@ -34,6 +37,43 @@ _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 # Country calling codes of one digit, of two, and all others, which have three.
 _CALLING_CODE = re.compile("[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|...")
 
+# The calling codes whose national numbers usually have so many digits. Those of all others usually have nine.
+_CODES_BY_DIGITS = {
+    7: "354 372 423",
+    8: "45 47 53 65 216 356 357 370 371 386 852 853 965 968 973 974",
+    10: "1 7 20 30 39 43 44 49 52 54 55 57 58 63 81 82 90 91 92 98 234 880",
+    11: "86",
+}
+_USUAL_DIGITS = {code: n_digits for n_digits, codes in _CODES_BY_DIGITS.items() for code in codes.split()}
+
+# The countries whose IBANs have so many characters.
+_COUNTRIES_BY_LENGTH = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+_IBAN_LENGTH = {country: length for length, listed in _COUNTRIES_BY_LENGTH.items() for country in listed.split()}
+
+# A group of an IPv6 address without its leading zeros.
+_SIGNIFICANT = re.compile("[^0:][^:]*")
+
+# The leading digits of the cards of the large networks.
+_ISSUER = "(?:4|5[1-5]|2[2-7]|3[04-8]|6011|6[245])"
+
 
 # Keyed permutations
 
@@ -112,20 +152,41 @@ class Substitution:
 # The formats: how each is found, validated, and replaced by another valid value
 
 
+def _sort_of(character: str) -> tuple[str, str, bool]:
+    """A character's category, its script, and whether it has an upper case that leads back to it."""
+    has_upper = character.upper() != character and character.upper().lower() == character
+    return unicodedata.category(character), unicodedata.name(character, "").partition(" ")[0], has_upper
+
+
+def _alphabet_of(character: str) -> str:
+    """The digits or letters of the same sort as this one in its block, such as 0-9, a-z or the Cyrillic small letters."""
+    if character not in _ALPHABETS:
+        first, sort = ord(character) // _BLOCK * _BLOCK, _sort_of(character)
+        alphabet = "".join(other for other in map(chr, range(first, first + _BLOCK)) if _sort_of(other) == sort)
+        _ALPHABETS.update(dict.fromkeys(alphabet, alphabet))
+    return _ALPHABETS[character]
+
+
 def _bare(value: str) -> str:
     """The letters and digits of a value, without its separators."""
-    return "".join(character for character in value if character in _ALPHABET_OF)
+    return "".join(filter(str.isalnum, value))
 
 
 def _laid_out_like(value: str, characters: Iterable[str]) -> str:
     remaining = iter(characters)
-    return "".join(next(remaining) if character in _ALPHABET_OF else character for character in value)
+    return "".join(next(remaining) if character.isalnum() else character for character in value)
+
+
+def _substitute(bare: str, tweak: str, substitution: Substitution, alphabets: Sequence[str] = ()) -> str:
+    """Other characters from each one's alphabet, in the same case. ``alphabets`` may set those of the first ones."""
+    small = [character.lower() if character.lower().upper() == character else character for character in bare]
+    replaced = substitution.symbols(small, [*alphabets, *map(_alphabet_of, small[len(alphabets) :])], tweak)
+    return "".join(new if old == lowered else new.upper() for old, lowered, new in zip(bare, small, replaced))
 
 
-def _substitute(bare: str, tweak: str, substitution: Substitution) -> str:
-    """Other digits for the digits and other letters for the letters, in the same case."""
-    replaced = substitution.symbols(bare.lower(), [_ALPHABET_OF[character] for character in bare], tweak)
-    return "".join(new.upper() if old.isupper() else new for old, new in zip(bare, replaced))
+def _leading_groups(candidate: str) -> Iterator[str]:
+    """The candidate up to the end of its first group of letters and digits, of its second, and so on."""
+    return (candidate[: group.end()] for group in re.finditer(r"\w+", candidate))
 
 
 def luhn_digit(digits: str) -> str:
@@ -149,16 +210,21 @@ def _card(value: str, substitution: Substitution) -> str | None:
     digits = _bare(value)
     if luhn_digit(digits[:-1]) != digits[-1]:
         return None
-    body = digits[0] + _substitute(digits[1:-1], f"card {digits[0]}", substitution)
+    issuer = re.match(f"{_ISSUER}|.", digits)[0]
+    body = issuer + _substitute(digits[len(issuer) : -1], f"card {issuer}", substitution)
     return _laid_out_like(value, body + luhn_digit(body))
 
 
-def _iban(value: str, substitution: Substitution) -> str | None:
-    country, check, account = value[:2], value[2:4], _bare(value[4:])
-    if iban_digits(country, account) != check:
-        return None
-    account = _substitute(account, f"iban {country}", substitution)
-    return _laid_out_like(value, country + iban_digits(country, account) + account)
+def _iban(candidate: str, substitution: Substitution) -> str | None:
+    """Only its country's length tells an account from the words after it. Without one, it must be in capitals."""
+    country, check, length = candidate[:2], candidate[2:4], _IBAN_LENGTH.get(candidate[:2].upper())
+    for value in _leading_groups(candidate):
+        account = _bare(value[4:])
+        has_its_length = len(account) + 4 == length if length else len(account) > 10 and value.isupper()
+        if has_its_length and iban_digits(country, account) == check:
+            account = _substitute(account, f"iban {country.upper()}", substitution)
+            return _laid_out_like(value, country + iban_digits(country, account) + account)
+    return None
 
 
 def _social_security(value: str, substitution: Substitution) -> str | None:
@@ -172,12 +238,49 @@ def _social_security(value: str, substitution: Substitution) -> str | None:
     return _laid_out_like(value, f"{substitution.number(number, 10**9, 'ssn', is_issued):09}")
 
 
-def _phone(value: str, substitution: Substitution) -> str | None:
+def _national_number(value: str, n_leading: int, substitution: Substitution) -> str:
+    """The value with its digits after the leading ones replaced. They begin with 0 only if they did before."""
     digits = _bare(value)
-    if not 8 <= len(digits) <= 15:
+    first = "0" if digits[n_leading] == "0" else string.digits[1:]
+    return _laid_out_like(value, digits[:n_leading] + _substitute(digits[n_leading:], "phone", substitution, [first]))
+
+
+def _american_phone(value: str, substitution: Substitution) -> str:
+    return _national_number(value, len(_bare(value)) - 10, substitution)
+
+
+def _dialled_phone(candidate: str, substitution: Substitution) -> str | None:
+    """A number after a calling code or a trunk 0.
+
+    It ends with the group that brings it to its country's usual length, or with an unbroken subscriber's number, so
+    that a number after it stays apart.
+    """
+    code = _CALLING_CODE.match(_bare(candidate))[0] if candidate.startswith("+") else "0"
+    n_leading, usual = len(code) + ("(0)" in candidate), _USUAL_DIGITS.get(code, 9)
+    value = None
+    for groups in _leading_groups(candidate):
+        n_digits = len(_bare(groups)) - n_leading
+        if (8 if code == "0" else 8 - len(code)) <= n_digits <= usual + (2 if value else 4):
+            value = groups
+            if n_digits >= usual or groups[-6:].isdigit():
+                break
+    return value and _national_number(value, n_leading, substitution)
+
+
+def _ipv6_address(value: str, substitution: Substitution) -> str | None:
+    """Leading zeros stay, so an address gets the same pseudonym however it is abbreviated."""
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
         return None
-    country = _CALLING_CODE.match(digits)[0] if value.startswith("+") else digits[:-10]
-    return _laid_out_like(value, country + _substitute(digits[len(country) :], "phone", substitution))
+    groups = _SIGNIFICANT.findall(value)
+    alphabets = [
+        "abcdef" if character.isalpha() else string.digits if place else string.digits[1:]
+        for group in groups
+        for place, character in enumerate(group)
+    ]
+    replaced = iter(_substitute("".join(groups), "ipv6", substitution, alphabets))
+    return _SIGNIFICANT.sub(lambda group: _laid_out_like(group[0], replaced), value)
 
 
 def _ip_address(value: str, substitution: Substitution) -> str | None:
@@ -221,11 +324,15 @@ def _date(value: str, substitution: Substitution) -> str | None:
 
 @dataclass(frozen=True)
 class Format:
-    """``replace`` gives the pseudonym of a match of the pattern, or None if it is no valid value."""
+    """``replace`` gives the pseudonym of a match of the pattern, or None if it is no valid value.
+
+    A pattern that ``overshoots`` may run on into what follows. The value is then as long as its pseudonym.
+    """
 
     kind: str
     pattern: str
     replace: Callable[[str, Substitution], str | None]
+    overshoots: bool = False
 
 
 _YEAR, _NUMBER, _MONTH = "(?:19|20)[0-9]{2}", "[0-9]{1,2}", f"(?:{'|'.join(_MONTHS)})"
@@ -233,39 +340,25 @@ _YEAR, _NUMBER, _MONTH = "(?:19|20)[0-9]{2}", "[0-9]{1,2}", f"(?:{'|'.join(_MONT
 # A number doesn't go on: not as a word, and not with further dotted digits.
 _START, _END = r"(?<![0-9]\.)", r"(?!\w|\.[0-9])"
 
-# The countries whose IBANs end on a full group of four, by their length. Only that tells them from a word
-# or number that follows, such as "BIC".
-_IBAN_COUNTRIES = {
-    16: "BE",
-    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
-    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
-    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
-    32: "LC",
-}
-_GROUP = "(?: ?[A-Z0-9]{4})"
-_IBANS = [
-    *(f"(?:{countries})[0-9]{{2}}{_GROUP}{{{length // 4 - 1}}}" for length, countries in _IBAN_COUNTRIES.items()),
-    f"[A-Z]{{2}}[0-9]{{2}}{_GROUP}{{2,7}}(?: ?[A-Z0-9]{{1,3}})?",
-]
+# A card's groups are all parted in one way, and are not the end of a longer code.
+_CARD = rf"{_START}(?<![0-9][-/:])[0-9]{{4}}(?:[0-9]{{9,15}}|(?: [0-9]{{4}}){{3}}|(?:-[0-9]{{4}}){{3}}"
+_CARD += rf"|[ -][0-9]{{6}}[ -][0-9]{{4,5}}){_END}"
+_FURTHER_GROUPS = rf"(?:[ ./-][0-9]++){{0,6}}{_END}"
+_HEX = "[0-9A-Fa-f]"
 
-# Where several formats match at one place, the first listed counts.
+# Of valid values that overlap, that of the format listed first counts: the surer a format is, the earlier it stands.
 FORMATS = (
     Format("email", r"\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,}", _email),
-    Format("iban", rf"(?=[A-Z]{{2}}[0-9])(?:{'|'.join(_IBANS)}){_END}", _iban),
-    Format(
-        "card",
-        # A year before four more groups is not the first of them.
-        rf"{_START}(?!{_YEAR}(?:[ -][0-9]{{4}}){{4}}{_END})"
-        rf"[0-9]{{4}}(?:[0-9]{{9,15}}|(?:[ -][0-9]{{4}}){{3}}|[ -][0-9]{{6}}[ -][0-9]{{4,5}}){_END}",
-        _card,
-    ),
-    Format("ssn", rf"[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_END}", _social_security),
+    Format("iban", rf"[A-Za-z]{{2}}[0-9]{{2}}(?: ?[A-Za-z0-9]{{1,4}}+){{3,8}}{_END}", _iban, overshoots=True),
     Format(
         "phone",
-        rf"(?:{_START}(?:\+1[ .-]?|1[.-])?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[.-])[0-9]{{3}}[ .-][0-9]{{4}}"
-        rf"|\+[1-9](?:[ .()-]{{0,2}}[0-9]){{7,14}}){_END}",
-        _phone,
+        rf"\+(?=(?:[ ./()-]*[0-9]){{8}})[1-9][0-9]*+(?:[ .-]?\([0-9]++\)[ .-]?[0-9]++)?{_FURTHER_GROUPS}",
+        _dialled_phone,
+        overshoots=True,
     ),
+    Format("card", f"(?={_ISSUER}){_CARD}", _card),
+    Format("ssn", rf"[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_END}", _social_security),
+    Format("ip", rf"(?=[A-Fa-f:]{{0,38}}[0-9]){_HEX}{{4}}(?:::?{_HEX}{{1,4}}){{1,7}}{_END}", _ipv6_address),
     Format("ip", rf"{_START}(?:[0-9]{{1,3}}\.){{3}}[0-9]{{1,3}}{_END}", _ip_address),
     Format(
         "date",
@@ -273,13 +366,25 @@ FORMATS = (
         rf"|{_NUMBER} {_MONTH} {_YEAR}|{_MONTH} {_NUMBER}, {_YEAR})(?:(?=T[0-9])|{_END})",
         _date,
     ),
+    Format("card", _CARD, _card),
+    Format(
+        "phone",
+        rf"{_START}(?:1[.-])?(?:\([0-9]{{3}}\) ?|[1-9][0-9]{{2}}[ .-])[0-9]{{3}}[ .-][0-9]{{4}}{_END}",
+        _american_phone,
+    ),
+    Format(
+        "phone",
+        rf"{_START}(?:\(0[1-9][0-9]{{0,4}}\) ?|0[1-9][0-9]{{0,4}}[ ./-])[0-9]++{_FURTHER_GROUPS}",
+        _dialled_phone,
+        overshoots=True,
+    ),
 )
 
 
 # Rewriting the documents
 
-_FORMAT_OF = {form.kind: form for form in FORMATS}
-_CANDIDATE = re.compile(r"(?<!\w)(?:" + "|".join(f"(?P<{form.kind}>{form.pattern})" for form in FORMATS) + ")")
+_PATTERNS = [re.compile(form.pattern) for form in FORMATS]
+_CANDIDATE_START = re.compile(rf"(?<!\w)(?={'|'.join(form.pattern for form in FORMATS)})")
 
 # Every format has one of these characters, so other texts needn't leave the JVM.
 _TELLTALE = "[0-9@]"
@@ -288,20 +393,29 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _REWRITTEN = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
 
+def _readings(text: str, substitution: Substitution) -> Iterator[tuple[int, int, int, str]]:
+    """Every valid value in the text, overlapping ones too: its format's rank, its start and end, and its pseudonym."""
+    for start in (candidate.start() for candidate in _CANDIDATE_START.finditer(text)):
+        for rank, (form, pattern) in enumerate(zip(FORMATS, _PATTERNS)):
+            if (match := pattern.match(text, start)) and (pseudonym := form.replace(match[0], substitution)):
+                end = start + len(pseudonym) if form.overshoots else match.end()
+                if pseudonym != text[start:end]:
+                    yield rank, start, end, pseudonym
+
+
 def rewrite(text: str, substitution: Substitution) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with its valid personal data replaced, and the kind, start and end of each in the given text."""
-    parts, spans = [], []
-    copied = searched = 0
-    while match := _CANDIDATE.search(text, searched):
-        pseudonym = _FORMAT_OF[match.lastgroup].replace(match[0], substitution)
-        if pseudonym in (None, match[0]):
-            # A valid value may begin within an invalid one, as a card number does after a year.
-            searched = match.start() + 1
-        else:
-            parts += [text[copied : match.start()], pseudonym]
-            spans.append((match.lastgroup, *match.span()))
-            copied = searched = match.end()
-    return "".join([*parts, text[copied:]]), spans
+    chosen, is_taken = [], bytearray(len(text))
+    for rank, start, end, pseudonym in sorted(_readings(text, substitution)):
+        if not any(is_taken[start:end]):
+            is_taken[start:end] = [True] * (end - start)
+            chosen.append((start, end, FORMATS[rank].kind, pseudonym))
+    chosen.sort()
+    parts, copied = [], 0
+    for start, end, _, pseudonym in chosen:
+        parts += [text[copied:start], pseudonym]
+        copied = end
+    return "".join([*parts, text[copied:]]), [(kind, start, end) for start, end, kind, _ in chosen]
 
 
 def pseudonymise(
@@ -309,13 +423,15 @@ def pseudonymise(
 ) -> DataFrame:
     """For each row, without a shuffle: ``doc_id``, the ``text`` with pseudonyms, and the ``spans`` they replaced.
 
-    Card and bank account numbers, social security and phone numbers, IPv4 addresses, dates from 1900 to 2099
-    and mailbox names are validated and then permuted within their format, with check digits made anew. So a
-    value has the same pseudonym in every document, however it is punctuated, and no other value has that one.
-    A card's first digit, country codes, mail domains and letters outside Latin-1 stay. A span has ``kind``,
-    ``start`` and ``end``, in code points of the given text. With ``restore``, the same key undoes it all.
-    The exception is a card number right beside a code or number with which it happens to pass a check too: the
-    leftmost reading counts, so there the card may be replaced only in part, or not be restored.
+    Card and bank account numbers, social security and phone numbers, IP addresses, dates from 1900 to 2099
+    and mailbox names in any script are validated and then permuted within their format, with check digits made anew.
+    So a value has the same pseudonym in every document, however it is punctuated, and no other value has that one.
+    A card's network, country codes and mail domains stay. A span has ``kind``, ``start`` and ``end``, in code points
+    of the given text. With ``restore``, the same key undoes it all.
+
+    Two cases can't be decided from the text. Five groups of four digits may hold two valid cards, of which the first
+    counts. And a phone number in small groups that is shorter than is usual in its country takes a number after it
+    for its last group. There a value may lose its link, or not be restored.
 
     A null or empty text stays as it is, and a long one is scanned whole. Each row is rewritten alone, whatever
     its id. Bytes that aren't UTF-8 become replacement characters. Other columns are ignored; no rows give no rows.
@@ -337,6 +453,8 @@ def pseudonymise(
 def personal_data_pseudonyms(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each text with pseudonyms for its personal data, under the key in the session's ``KEY_SETTING``."""
     key = spark.conf.get(KEY_SETTING, None)
+    if key is None and output_dir is not None:
+        raise ValueError(f"set {KEY_SETTING}: pseudonyms under the public trial key are not written")
     if key is None:
         warnings.warn(f"{KEY_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2)
         key = _TRIAL_KEY

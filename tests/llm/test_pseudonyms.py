@@ -1,5 +1,9 @@
+import ipaddress
+import itertools
+import random
 import re
-from datetime import date
+import unicodedata
+from datetime import date, datetime
 
 import pytest
 
@@ -12,6 +16,9 @@ from tests.llm.corpus import frame, prose, sample_rows
 KEY = b"a key for the tests"
 VALUES = [
     ("email", "Jo.Müller7@example.org"),
+    ("email", "Иван@example.ru"),
+    ("email", "用户@example.cn"),
+    ("iban", "gb82 west 1234 5698 7654 32"),
     ("iban", "DE89 3704 0044 0532 0130 00"),
     ("card", "4111 1111 1111 1111"),
     ("card", "378282246310005"),
@@ -19,6 +26,12 @@ VALUES = [
     ("ssn", "078-05-1120"),
     ("phone", "+1 (202) 555-0143"),
     ("phone", "+44 20 7946 0018"),
+    ("phone", "+44 (0)20 7946 0018"),
+    ("phone", "+49 30 1234567"),
+    ("phone", "+33 1 23 45 67 89"),
+    ("phone", "202 555 0143"),
+    ("phone", "030 12345678"),
+    ("ip", "2001:db8:85a3::8a2e:370:7334"),
     ("ip", "192.0.2.44"),
     ("date", "1984-02-29"),
     ("date", "31.12.1999"),
@@ -30,7 +43,7 @@ def pseudonym(value, key=KEY):
 
 
 def shape(value):
-    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in value)
+    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in value)
 
 
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
@@ -64,6 +77,9 @@ def test_pseudonyms_are_valid():
 def test_a_value_stays_linked_however_it_is_written():
     assert pseudonym("4111-1111-1111-1111").replace("-", "") == pseudonym("4111111111111111")
     assert re.sub(r"\D", "", pseudonym("+1 (202) 555-0143")) == "1" + pseudonym("202-555-0143").replace("-", "")
+    assert pseudonym("+44 20 7946 0018") == f"+44 {pseudonym('020 7946 0018')[1:]}"
+    assert pseudonym("GB82WEST12345698765432").lower() == pseudonym("gb82west12345698765432")
+    assert len({ipaddress.ip_address(pseudonym(form)) for form in ("2001:db8::a1", "2001:0DB8:0:0:0:0:0:00A1")}) == 1
     day = date.fromisoformat(pseudonym("1999-12-31"))
     assert pseudonym("31.12.1999 or December 31, 1999") == f"{day:%d.%m.%Y} or {day:%B %d, %Y}"
 
@@ -109,3 +125,68 @@ def test_a_neighbouring_word_or_number_does_not_hide_a_value(before, value, afte
     assert pseudonym != value and rewritten == before + pseudonym + after
     assert [span[1:] for span in spans] == [(len(before), len(before + value))]
     assert rewrite(rewritten, Substitution(KEY, -1))[0] == before + value + after
+
+
+def test_letters_stay_in_their_script():
+    mailbox = pseudonym("иван.αβγ@example.ru").partition("@")[0].replace(".", "")
+    assert [unicodedata.name(letter).split()[0] for letter in mailbox] == ["CYRILLIC"] * 4 + ["GREEK"] * 3
+
+
+@pytest.mark.parametrize("kind, value", VALUES)
+def test_a_value_among_random_words_and_numbers_keeps_its_pseudonym_and_its_neighbours(kind, value):
+    draw = random.Random(value)
+
+    def neighbour():
+        return draw.choice(["hours", "EUR", "is", "Tel:", str(draw.randrange(10 ** draw.randint(1, 6)))])
+
+    for _ in range(300):
+        before, after = neighbour() + draw.choice([" ", ". ", "\n"]), draw.choice([" ", ". ", ", "]) + neighbour()
+        is_another_card = kind == "card" and re.match(pseudonyms._ISSUER, before) and is_card((before + value)[:19])
+        assert is_another_card or pseudonym(before + value + after) == before + pseudonym(value) + after
+
+
+def test_few_numbers_before_a_card_make_another_card_with_it():
+    card = "4111 1111 1111 1111"
+    n_lost = sum(not pseudonym(f"{number} {card}").endswith(pseudonym(card)) for number in range(1000, 10_000))
+    assert n_lost / 9000 < 0.035
+
+
+def is_card(text):
+    digits = [int(digit) for digit in reversed(text) if digit.isdigit()]
+    checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+    return shape(text) in ("9999 9999 9999 9999", "9" * 16) and checksum % 10 == 0
+
+
+def plain_kind(text):
+    """The kind of a whole text by the standard library and by arithmetic, without the patterns."""
+    readers = [("ip", ipaddress.ip_address), ("date", lambda day: datetime.strptime(day, "%Y-%m-%d"))]
+    for kind, read in readers:
+        try:
+            return read(text) and kind
+        except ValueError:
+            continue
+    if shape(text) == "AA" + "9" * 20 and int(f"{text[4:]}1314{text[2:4]}") % 97 == 1:
+        return "iban"
+    return "card" if is_card(text) else None
+
+
+def test_the_spans_are_those_of_a_scan_of_all_runs_of_words():
+    draw = random.Random(9)
+    makers = [
+        lambda: " ".join(str(draw.randrange(1000, 10_000)) for _ in range(4)),
+        lambda: str(draw.randrange(10**15, 10**16)),
+        lambda: f"DE{draw.choice([89, 88])}370400440532013000",
+        lambda: ".".join(str(draw.randrange(300)) for _ in range(draw.randint(3, 5))),
+        lambda: "2001:" + draw.choice([":", ""]) + ":".join(f"{draw.randrange(4096):x}" for _ in range(draw.choice([2, 6]))),
+        lambda: f"{draw.randrange(1900, 2100)}-{draw.randrange(15):02}-{draw.randrange(35):02}",
+    ]
+    text = " and ".join(draw.choice(makers)() for _ in range(600))
+    words = [word.span() for word in re.finditer(r"\S+", text)]
+    runs = ((start, end) for (start, _), (_, end) in itertools.combinations_with_replacement(words, 2) if end - start < 50)
+    expected = [(kind, start, end) for start, end in runs if (kind := plain_kind(text[start:end]))]
+    assert len(expected) > 150 and rewrite(text, Substitution(KEY))[1] == expected
+
+
+def test_nothing_is_written_under_the_trial_key(spark, tmp_path):
+    with pytest.raises(ValueError, match=pseudonyms.KEY_SETTING):
+        pseudonyms.personal_data_pseudonyms(spark, data_dir("sf0.001"), str(tmp_path))
