@@ -4,7 +4,8 @@ A *window* is a run of a fixed number of bytes within one text. A window goes if
 
 1. A window's *anchor* is the least hash of the shorter grams in it, so equal windows have equal anchors. Neighbouring
    windows with one anchor make a *passage*. The anchors are counted, and only passages whose anchor recurs are cut out.
-2. The passages of an anchor get a suffix array, in which equal windows are neighbours. All but the earliest go.
+2. An anchor's *home* is one of the pages of text in which it occurs. The passages of a home, which join up to that
+   page and its copies, get a suffix array. There equal windows are neighbours, and all but the earliest go.
 3. An anchor with too many passages for one array is *crowded*. Its equal passages collapse before they are shuffled,
    and the distinct ones take these steps again with whole windows as grams, which splits the crowd and loses no match.
 
@@ -31,10 +32,13 @@ _HALF = np.uint64(32)
 _LOW_HALF = np.uint64(2**32 - 1)
 
 # How much a task works on at once. Suffix sorting takes about 150 bytes of memory for each byte.
-_WINDOWS_PER_HASHING = 2**16
-_BYTES_PER_COUNT = 16 * 2**20
+_WINDOWS_PER_HASHING = 2**14
+_BYTES_PER_COUNT = 8 * 2**20
 _BYTES_PER_SORT = 2**20
 
+# The length of the pages that serve as homes. With ``max_crowd``, it bounds the length of a suffix array.
+_HOME_BYTES = 1024
+
 # A byte's place in the corpus, in the order that says what is earlier. The hash tells the texts of one id apart.
 _PLACE = ("doc_id", "text_hash", "start")
 _PLACE_TYPES = "doc_id long, text_hash long, start long"
@@ -49,8 +53,8 @@ class Repeats:
     """
 
     window: int = 100
-    gram: int = 32
-    max_crowd: int = 8
+    gram: int = 40
+    max_crowd: int = 32
 
     def __post_init__(self):
         if not 0 < self.gram <= self.window or self.max_crowd < 2:
@@ -60,9 +64,15 @@ class Repeats:
 # Step 1: the passages whose anchor recurs
 
 
-def _gram_hashes(text: np.ndarray, gram: int) -> np.ndarray:
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     """A hash of each run of ``gram`` bytes, made from those of runs that are half as long."""
-    hashes, width = text * _MIXER, 1
+    width = 8 if gram >= 8 else 1
+    hashes = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1) * _MIXER
     while width < gram:
         step = min(width, gram - width)
         head = hashes[:-step]
@@ -71,26 +81,40 @@ def _gram_hashes(text: np.ndarray, gram: int) -> np.ndarray:
     return hashes
 
 
-def _passages_of(text: bytes, repeats: Repeats) -> Iterator[tuple[np.ndarray, ...]]:
-    """Stretch by stretch, each passage's anchor, how often the anchor is chosen in it, its start and its end."""
-    reach = repeats.window - repeats.gram + 1
-    for offset in range(0, len(text) - repeats.window + 1, _WINDOWS_PER_HASHING):
-        stretch = np.frombuffer(text, np.uint8)[offset : offset + _WINDOWS_PER_HASHING + repeats.window - 1]
-        hashes = _gram_hashes(stretch, repeats.gram)
+def _anchor_changes(data: np.ndarray, repeats: Repeats) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of these bytes that choose another gram than the window before them, and their anchors."""
+    reach, changes = repeats.window - repeats.gram + 1, []
+    for offset in range(0, len(data) - repeats.window + 1, _WINDOWS_PER_HASHING):
+        hashes = _gram_hashes(data[offset : offset + _WINDOWS_PER_HASHING + repeats.window - 1], repeats.gram)
         least, width = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64), 1
         while width < reach:
             step = min(width, reach - width)
             least = np.minimum(least[:-step], least[step:])
             width += step
-        starts, ends = spans_of_runs(least)
-        anchors = hashes[least[starts] & _LOW_HALF].view(np.int64)
-        # In periodic text one gram is chosen again and again, which must not give a passage each time.
-        first, beyond = spans_of_runs(anchors, starts // repeats.window)
-        yield anchors[first], beyond - first, offset + starts[first], offset + ends[beyond - 1] + repeats.window - 1
+        starts, _ = spans_of_runs(least)
+        chosen = (least[starts] & _LOW_HALF).view(np.int64)
+        changes.append((offset + starts, offset + chosen, hashes[chosen].view(np.int64)))
+    starts, chosen, anchors = map(np.concatenate, zip(*changes))
+    first, _ = spans_of_runs(chosen)
+    return starts[first], anchors[first]
+
+
+def _passages_of(data: np.ndarray, bounds: np.ndarray, repeats: Repeats) -> tuple[np.ndarray, ...]:
+    """Each passage's text, anchor, how often the anchor is chosen in it, and its start and end in that text."""
+    changes, anchors = _anchor_changes(data, repeats)
+    starts = np.insert(changes, np.searchsorted(changes, bounds[:-1]), bounds[:-1])
+    rows = np.searchsorted(bounds, starts, "right") - 1
+    ends = np.minimum(np.append(starts[1:], len(data)) + repeats.window - 1, bounds[rows + 1])
+    rows, starts, ends = np.stack([rows, starts, ends])[:, ends - starts >= repeats.window]
+    anchors = anchors[np.searchsorted(changes, starts, "right") - 1]
+    starts, ends = starts - bounds[rows], ends - bounds[rows]
+    # In periodic text one gram is chosen again and again, which must not give a passage each time.
+    first, beyond = spans_of_runs(anchors, rows, starts // repeats.window)
+    return rows[first], anchors[first], beyond - first, starts[first], ends[beyond - 1]
 
 
 def _recurring_anchors(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Per ``holder`` of texts, its ``anchors`` that occur more than once in all, and those that are ``crowded``.
+    """Per ``holder`` of texts, each of its anchors that is ``recurring``, with its ``home``; null if it is crowded.
 
     Where a batch alone shows an anchor to be crowded, one row carries its count. The others weigh nothing and are
     salted by their holder, so no batch sends more than ``max_crowd`` rows of an anchor to one task.
@@ -98,65 +122,60 @@ def _recurring_anchors(texts: DataFrame, repeats: Repeats) -> DataFrame:
 
     def list_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, _BYTES_PER_COUNT):
-            found = [
-                (np.full(len(anchors), holder), anchors, weights)
-                for holder, text in zip(batch["holder"].to_pylist(), batch["bytes"])
-                for anchors, weights, _, _ in _passages_of(text.as_py(), repeats)
-            ]
-            holders, anchors, weights = map(np.concatenate, zip(*found))
+            rows, anchors, weights, starts, _ = _passages_of(*joined_bytes(batch["bytes"]), repeats)
             _, first, number = np.unique(anchors, return_index=True, return_inverse=True)
             is_crowded = np.bincount(number, weights) > repeats.max_crowd
             weights[is_crowded[number]] = 0
             weights[first[is_crowded]] = repeats.max_crowd + 1
-            yield pa.record_batch({"weight": weights, "holder": holders, "anchor": anchors})
+            columns = [weights, starts // _HOME_BYTES, batch["holder"].take(rows), anchors]
+            yield pa.record_batch(columns, ["weight", "page", "holder", "anchor"])
 
-    anchor, total = F.col("anchor"), F.col("total")
-    same_anchor = Window.partitionBy(F.when(F.col("weight") == 0, F.xxhash64(anchor, "holder")).otherwise(anchor))
-    is_crowded = (F.col("weight") == 0) | (total > repeats.max_crowd)
+    same_anchor, total = Window.partitionBy("anchor", "salt"), F.col("total")
     return (
         texts.select("holder", "bytes")
-        .mapInArrow(list_anchors, "weight long, holder long, anchor long")
-        .withColumn("total", F.sum("weight").over(same_anchor))
-        .where(is_crowded | (total > 1))
+        .mapInArrow(list_anchors, "weight long, page long, holder long, anchor long")
+        .withColumn("salt", F.when(F.col("weight") == 0, F.col("holder")))
+        # The hashes of the pages are made after this shuffle, as they would nearly double it.
+        .repartition("anchor", "salt")
+        .withColumn("page", F.xxhash64("holder", "page"))
+        .withColumns({"total": F.sum("weight").over(same_anchor), "home": F.min("page").over(same_anchor)})
+        .where(total != 1)
+        .withColumn("home", F.when(total.between(2, repeats.max_crowd), F.col("home")))
+        # A task has too few anchors of one holder for a partial aggregation to pay.
+        .repartition("holder")
         .groupBy("holder")
-        .agg(F.collect_set(anchor).alias("anchors"), F.collect_set(F.when(is_crowded, anchor)).alias("crowded"))
+        .agg(F.collect_set(F.struct("anchor", "home")).alias("recurring"))
     )
 
 
 def _recurring_passages(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """The place, ``anchor`` and ``bytes`` of each passage that may repeat, and whether its anchor ``is_crowded``."""
+    """The place, ``bytes`` and ``home`` of each passage that may repeat. Neighbours with one home are joined."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, _BYTES_PER_SORT):
-            found, passages = [], []
-            for row, text in enumerate(batch["bytes"].to_pylist()):
-                recurring, crowded = (batch[name][row].values.to_numpy() for name in ("anchors", "crowded"))
-                anchors, _, starts, ends = map(np.concatenate, zip(*_passages_of(text, repeats)))
-                recurs = np.isin(anchors, recurring)
-                anchors, starts, ends = anchors[recurs], starts[recurs], ends[recurs]
-                found.append((np.full(len(anchors), row), starts, anchors, np.isin(anchors, crowded)))
-                passages += (text[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
-            rows, starts, anchors, is_crowded = map(np.concatenate, zip(*found))
+            data, bounds = joined_bytes(batch["bytes"])
+            rows, anchors, _, starts, ends = _passages_of(data, bounds, repeats)
+            recurring, homes = batch["recurring"].flatten().flatten()
+            listed_at = pc.index_in(anchors, recurring)
+            found, homes = np.flatnonzero(listed_at.is_valid()), homes.take(listed_at.drop_null())
+            kept_apart = np.where(homes.is_null(), found, -1)
+            first, beyond = spans_of_runs(
+                found - np.arange(len(found)), rows[found], homes.fill_null(0).to_numpy(), kept_apart
+            )
+            rows, starts, ends = rows[found[first]], starts[found[first]], ends[found[beyond - 1]]
+            passages = [data[start:end].tobytes() for start, end in zip(bounds[rows] + starts, bounds[rows] + ends)]
             doc_id, text_hash, offset = batch.select(_PLACE).take(rows).columns
-            columns = [doc_id, text_hash, pc.add(offset, starts), anchors, is_crowded, pa.array(passages, pa.binary())]
-            yield pa.record_batch(columns, [*_PLACE, "anchor", "is_crowded", "bytes"])
+            columns = [doc_id, text_hash, pc.add(offset, starts), homes.take(first), pa.array(passages, pa.binary())]
+            yield pa.record_batch(columns, [*_PLACE, "home", "bytes"])
 
     texts = texts.where(F.length("bytes") >= repeats.window)
-    marks = materialized(_recurring_anchors(texts, repeats))
-    probably_marked, _ = split_by_bloom_filter(texts, marks, "holder")
-    marked = probably_marked.join(marks.hint("merge"), "holder")
-    return marked.mapInArrow(cut, f"{_PLACE_TYPES}, anchor long, is_crowded boolean, bytes binary")
+    marked = texts.join(_recurring_anchors(texts, repeats).hint("merge"), "holder")
+    return marked.mapInArrow(cut, f"{_PLACE_TYPES}, home long, bytes binary")
 
 
 # Step 2: suffix arrays
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers of several ranges, one range after the other."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1]) + np.repeat(starts - ends + sizes, sizes)
-
-
 def _lyndon_groups(symbols: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Group the suffixes by their longest Lyndon prefix, and yield each text's groups in descending order.
 
@@ -263,18 +282,19 @@ def _later_windows(crowds: pa.ListArray, window: int) -> pa.RecordBatch:
 
 
 def _sorted_out(passages: DataFrame, window: int) -> DataFrame:
-    """The stretches that the suffix arrays show to be repeats, for passages whose anchors aren't crowded."""
+    """The stretches that the suffix arrays show to be repeats, for passages that have a ``home``."""
 
     def sort_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, _BYTES_PER_SORT):
             yield _later_windows(batch["passages"], window)
 
     passage = F.struct(F.col("doc_id").isNull().alias("has_no_id"), *_PLACE, "bytes")
+    in_order = F.sort_array(F.collect_set(passage))
     return (
-        passages.groupBy("anchor")
-        .agg(F.sort_array(F.array_distinct(F.collect_list(passage))).alias("passages"))
+        passages.groupBy("home")
+        .agg(in_order.alias("passages"), F.sum(F.length("bytes")).alias("n_bytes"))
         # Lists that are sorted in step should be about equally long.
-        .sortWithinPartitions(F.size("passages"))
+        .sortWithinPartitions("n_bytes")
         .select("passages")
         .mapInArrow(sort_out, f"{_PLACE_TYPES}, end long")
     )
@@ -286,19 +306,20 @@ def _sorted_out(passages: DataFrame, window: int) -> DataFrame:
 def _repeated_stretches(texts: DataFrame, repeats: Repeats) -> DataFrame:
     """The place and ``end`` of stretches that together cover exactly the windows that have an earlier equal."""
     passages = materialized(_recurring_passages(texts, repeats))
-    stretches = _sorted_out(passages.where(~F.col("is_crowded")), repeats.window)
-    crowded = passages.where(F.col("is_crowded"))
+    stretches = _sorted_out(passages.where(F.col("home").isNotNull()), repeats.window)
+    crowded = passages.where(F.col("home").isNull())
     if crowded.isEmpty():
         return stretches
 
     # Spark picks the first of equal passages before the shuffle too, so they may be any number.
-    equals = Window.partitionBy("anchor", "bytes").orderBy(*map(F.asc_nulls_last, _PLACE))
+    equals = Window.partitionBy("bytes").orderBy(*map(F.asc_nulls_last, _PLACE))
     firsts = materialized(crowded.withColumn("turn", F.row_number().over(equals)).where(F.col("turn") == 1))
     whole = [*_PLACE, (F.col("start") + F.length("bytes")).alias("end")]
     stretches = stretches.union(crowded.select(whole).subtract(firsts.select(whole).hint("merge")))
     if repeats.gram == repeats.window:
-        # The passages of an anchor now repeat one window, and differ only in their length.
-        return stretches.union(_sorted_out(firsts, repeats.window))
+        # A passage is now one window, or one byte repeated, in which case those with equal windows differ in length.
+        at_home = firsts.withColumn("home", F.substring("bytes", 1, repeats.window))
+        return stretches.union(_sorted_out(at_home, repeats.window))
     variants = firsts.select(*_PLACE, "bytes", F.xxhash64(*_PLACE).alias("holder"))
     return stretches.union(_repeated_stretches(variants, replace(repeats, gram=repeats.window)))
 

@@ -100,9 +100,10 @@ def test_no_suffix_array_gets_more_than_a_small_crowd(spark):
     text = F.concat(F.sha2(F.col("id").cast("string"), 256), F.lit(prose(1, 12)), F.md5(F.col("id").cast("string")))
     places = {name: F.col("id") for name in ("doc_id", "text_hash", "start", "holder")}
     texts = spark.range(0, 300, numPartitions=60).withColumns({**places, "bytes": text.cast("binary")})
-    crowds = module._recurring_passages(texts, Repeats()).groupBy("anchor", "is_crowded").count().collect()
-    assert max(row["count"] for row in crowds) > 100
-    assert all(row.is_crowded == (row["count"] > Repeats().max_crowd) for row in crowds)
+    anchors = module._recurring_anchors(texts, Repeats()).select(F.inline("recurring"))
+    crowds = anchors.groupBy("anchor").agg(F.count("*").alias("size"), F.count_distinct("home").alias("n_homes"))
+    assert crowds.where(F.col("size") > 100).count() > 0
+    assert all(row.n_homes == (row.size <= Repeats().max_crowd) for row in crowds.collect())
 
 
 def test_of_different_texts_with_one_id_one_keeps_their_passage(spark):
