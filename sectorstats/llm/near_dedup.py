@@ -5,13 +5,16 @@
    enough, are candidates. They are not listed in pairs, but get a common *anchor*.
 3. Crowded buckets come from boilerplate and from floods of near copies. Their documents get their anchors from
    their rarest shingles instead, which loses no link and takes no comparisons.
-4. Among the documents of an anchor, links are confirmed on the full sets, in blocks of bounded size.
+4. Among the documents of an anchor, links are confirmed on the full sets, in blocks of bounded size. Where a large
+   anchor proves to be no group of copies, as with pages from one template, its documents are banded and verified
+   again first, by signatures that are the longer the more documents there are.
 5. Alternating large-star and small-star steps contract the links to components.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +23,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sectorstats.llm.batches import joined_bytes
 from sectorstats.skew import salt_hot_keys, split_by_bloom_filter, with_group_aggregates
-from sectorstats.storage import ensure_checkpoint_dir, scratch_folder
+from sectorstats.storage import checkpointed, materialized, scratch_scope
 
 _SHINGLE = np.dtype("<u8")
 _MINIMUM = np.dtype("<u2")
@@ -41,6 +45,10 @@ _COUNTERS = 2**20
 # How many standard errors the agreement of two signatures may fall short of the threshold.
 _STANDARD_ERRORS = 6
 
+# The longer bands of a crowd miss a pair on the threshold this rarely. So many of their minima are compared.
+_CROWD_MISS = 1e-6
+_CROWD_MINIMA = 1024
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -70,11 +78,19 @@ class MinHash:
     def n_hashes(self) -> int:
         return self.bands * self.rows
 
-    @property
-    def min_agreement(self) -> int:
-        """The number of equal minima below which a pair is not worth confirming."""
+    def min_agreement(self, n_minima: int) -> int:
+        """The number of equal ones among so many minima below which a pair is not worth confirming."""
         share = self.percent / 100
-        return math.floor(self.n_hashes * share - _STANDARD_ERRORS * math.sqrt(self.n_hashes * share * (1 - share)))
+        return math.floor(n_minima * share - _STANDARD_ERRORS * math.sqrt(n_minima * share * (1 - share)))
+
+    def for_crowd(self, n_docs: int) -> "MinHash":
+        """Bands so long that of this many documents with a similarity of one half, about one shares each one's bucket.
+
+        The number of bands that this takes grows as ``n_docs ** 0.23`` at 85 percent, and ``n_docs ** 0.32`` at 80.
+        """
+        rows = max(n_docs.bit_length(), self.rows)
+        bands = math.ceil(-math.log(_CROWD_MISS) / (self.percent / 100) ** rows)
+        return replace(self, rows=rows, bands=bands, seed=self.seed + 1)
 
 
 # Step 1: shingles and signatures
@@ -116,8 +132,8 @@ def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
 
 
-def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Per text: ``doc_id``, ``n_shingles``, a 128-bit ``digest`` of the set, and its ``signature``.
+def _signer(minhash: MinHash) -> Callable[[np.ndarray], bytes]:
+    """The function from a set of shingles to its signature.
 
     The hash functions are multiply-add-shift, which is strongly universal for 32-bit keys (Dietzfelbinger, 1996).
     A signature keeps the low 16 bits of each function's minimum.
@@ -134,6 +150,13 @@ def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
             np.minimum(minima, hashes.min(axis=1), out=minima)
         return (minima >> _HALF).astype(_MINIMUM).tobytes()
 
+    return signature
+
+
+def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Per text: ``doc_id``, ``n_shingles``, a 128-bit ``digest`` of the set, and its ``signature``."""
+    signature = _signer(minhash)
+
     def sketch_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = _shingle_sets(batch["text"], minhash.words)
@@ -170,6 +193,14 @@ def _smallest_reachable(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
         labels = lowered
 
 
+def _agreeing(ids: np.ndarray, minima: np.ndarray, minhash: MinHash, is_open: np.ndarray | bool = True) -> tuple:
+    """The places of the documents whose signature agrees with another's, and the smallest id that each so reaches."""
+    agree = np.array([(minima == own).sum(axis=1) for own in minima]) >= minhash.min_agreement(minima.shape[1])
+    anchors = _smallest_reachable(ids, agree & is_open)
+    (places,) = ((anchors[:, None] == anchors).sum(axis=1) > 1).nonzero()
+    return places, anchors[places]
+
+
 def _fill_buckets(signatures: DataFrame, minhash: MinHash) -> tuple[DataFrame, DataFrame]:
     """The distinct lists of ``members`` of the small shared buckets, and each ``doc_id`` that is ``crowded``."""
     width = minhash.rows * _MINIMUM.itemsize
@@ -184,7 +215,7 @@ def _fill_buckets(signatures: DataFrame, minhash: MinHash) -> tuple[DataFrame, D
         .groupBy("bucket")
         .agg(F.sort_array(F.collect_list("doc_id")).alias("members"))
         .where(F.size("members") > 1)
-        .checkpoint()
+        .transform(checkpointed)
     )
     is_crowded = F.size("members") > minhash.max_bucket
     crowded_buckets = buckets.where(is_crowded).select("bucket")
@@ -192,7 +223,7 @@ def _fill_buckets(signatures: DataFrame, minhash: MinHash) -> tuple[DataFrame, D
     entries, crowded_buckets = salt_hot_keys(probably_crowded, crowded_buckets, ["bucket"])
     crowded = entries.join(crowded_buckets, ["bucket", "_salt"], "left_semi").select("doc_id").distinct()
     small_buckets = buckets.where(~is_crowded).select("members").distinct()
-    return small_buckets, crowded.withColumn("crowded", F.lit(True)).checkpoint()
+    return small_buckets, crowded.withColumn("crowded", F.lit(True)).transform(checkpointed)
 
 
 def _anchors_by_signature(buckets: DataFrame, signatures: DataFrame, crowded: DataFrame, minhash: MinHash) -> DataFrame:
@@ -204,10 +235,8 @@ def _anchors_by_signature(buckets: DataFrame, signatures: DataFrame, crowded: Da
     def verify(bucket: pa.Table) -> pa.Table:
         ids, is_crowded = bucket["doc_id"].to_numpy(), bucket["crowded"].to_numpy()
         minima = np.frombuffer(b"".join(bucket["signature"].to_pylist()), _MINIMUM).reshape(len(ids), -1)
-        agree = (minima[:, None] == minima).sum(axis=2) >= minhash.min_agreement
-        anchors = _smallest_reachable(ids, agree & ~(is_crowded[:, None] & is_crowded))
-        has_partner = (anchors[:, None] == anchors).sum(axis=1) > 1
-        return pa.table({"anchor": anchors, "doc_id": ids, "n_shingles": bucket["n_shingles"]}).filter(has_partner)
+        places, anchors = _agreeing(ids, minima, minhash, ~(is_crowded[:, None] & is_crowded))
+        return pa.table({"anchor": anchors, "doc_id": ids[places], "n_shingles": bucket["n_shingles"].take(places)})
 
     marked = signatures.join(crowded, "doc_id", "left").fillna({"crowded": False})
     # A repeated row is listed once per copy on both sides, which would square its copies in the join.
@@ -308,7 +337,7 @@ def _link_within_blocks(places: DataFrame, sets: DataFrame, percent: int) -> Dat
         reaches_hub = (roots[:, None] == roots[ids == block["hub"][0].as_py()]).any(axis=1)
         return pa.table({"anchor": block["anchor"], "doc_id": ids, "other_id": roots, "reaches_hub": reaches_hub})
 
-    places, sets = salt_hot_keys(places.select("doc_id", "anchor", "block", "hub").checkpoint(), sets, ["doc_id"])
+    places, sets = salt_hot_keys(places.select("doc_id", "anchor", "block", "hub").transform(checkpointed), sets, ["doc_id"])
     return (
         places.join(sets, ["doc_id", "_salt"])
         .groupBy("anchor", "block")
@@ -316,12 +345,60 @@ def _link_within_blocks(places: DataFrame, sets: DataFrame, percent: int) -> Dat
     )
 
 
-def _confirmed_links(candidates: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+def _anchors_by_long_bands(sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The anchors that banding and signature verification give these sets, in buckets of any size.
+
+    Only signatures are shuffled, cut to a byte per minimum. A large bucket is verified in pairs of blocks.
+    """
+    signature, width = _signer(minhash), minhash.rows * _MINIMUM.itemsize
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets, short = [], []
+            for found in batch["shingles"]:
+                whole = signature(found.values.to_numpy().view(_SHINGLE))
+                bands = (whole[start : start + width] for start in range(0, len(whole), width))
+                buckets.append(np.fromiter(map(xxhash.xxh3_64_intdigest, bands), _SHINGLE).view(np.int64))
+                short.append(whole[:: _MINIMUM.itemsize][:_CROWD_MINIMA])
+            columns = [batch["doc_id"], batch["shingles"].value_lengths(), short, buckets]
+            yield pa.record_batch(columns, ["doc_id", "n_shingles", "signature", "buckets"])
+
+    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, sizes, signatures = batch["members"].flatten().flatten()
+            ids, minima = ids.to_numpy(), joined_bytes(signatures)[0].reshape(len(ids), -1)
+            found = []
+            for start, end in pairwise(batch["members"].offsets.to_pylist()):
+                places, anchors = _agreeing(ids[start:end], minima[start:end], minhash)
+                found.append((start + places, anchors))
+            places, anchors = map(np.concatenate, zip(*found))
+            yield pa.record_batch({"anchor": anchors, "doc_id": ids[places], "n_shingles": sizes.take(places)})
+
+    sketches = checkpointed(sets.mapInArrow(sketch, "doc_id long, n_shingles int, signature binary, buckets array<long>"))
+    entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
+    n_blocks, own, other = F.ceil(F.col("n_docs") / minhash.block_docs), F.col("own"), F.col("other")
+    return (
+        with_group_aggregates(entries, ["bucket"], n_docs=F.count("*"))
+        .where(F.col("n_docs") > 1)
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), n_blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .where((own != other) | (n_blocks == 1))
+        .join(sketches, "doc_id")
+        .groupBy("bucket", F.least(own, other), F.greatest(own, other))
+        .agg(F.collect_list(F.struct("doc_id", "n_shingles", "signature")).alias("members"))
+        .mapInArrow(verify, "anchor long, doc_id long, n_shingles int")
+        .withColumn("typicality", F.lit(0.0))
+    )
+
+
+def _confirmed_links(candidates: DataFrame, sets: DataFrame, minhash: MinHash, may_band: bool = True) -> DataFrame:
     """Links that connect the same documents as comparing all documents of each anchor with each other would.
 
     Most anchors are one block. A large one is cut into many, which all get its most typical document, the hub.
     The documents that reach the hub are one component and needn't meet each other, so a flood of near copies takes
     linear time. Only the strays that don't are then compared with the rest, in pairs of blocks.
+
+    That would be quadratic for an anchor that is mostly strays. Such documents get new anchors from longer bands.
     """
 
     def blocks_for(among: Column) -> Column:
@@ -335,32 +412,40 @@ def _confirmed_links(candidates: DataFrame, sets: DataFrame, minhash: MinHash) -
     members = (
         with_group_aggregates(once, ["anchor"], hub=hub, n_docs=F.count("*"), n_blocks=blocks_for(F.lit(True)))
         .where(F.col("n_docs") > 1)
-        .checkpoint()
+        .transform(checkpointed)
     )
     beside_hub = (
         members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
         .select("anchor", "block", "hub", F.explode(F.array("doc_id", "hub")).alias("doc_id"))
         .distinct()
     )
-    links = _link_within_blocks(beside_hub, sets, minhash.percent).checkpoint()
+    links = _link_within_blocks(beside_hub, sets, minhash.percent).transform(checkpointed)
 
     is_stray, n_stray, n_core = ~F.col("reaches_hub"), F.col("n_stray"), F.col("n_core")
-    divided = members.where(F.col("n_blocks") > 1).join(links, ["anchor", "doc_id"]).checkpoint()
+    divided = members.where(F.col("n_blocks") > 1).join(links, ["anchor", "doc_id"]).transform(checkpointed)
     if not divided.where(is_stray).count():
         return links.select("doc_id", "other_id")
 
     # The strays' blocks are numbered first. Each meets every other block; a lone one meets an empty block.
     block_counts = {"n_stray": blocks_for(is_stray), "n_core": F.greatest(blocks_for(~is_stray), F.lit(1))}
     draw, own, other = F.xxhash64("doc_id"), F.col("own"), F.col("other")
+    divided = with_group_aggregates(divided, ["anchor"], **block_counts).where(n_stray > 0).transform(checkpointed)
+    is_loose = (n_stray > F.greatest(n_core, F.lit(2))) & F.lit(may_band)
     against_strays = (
-        with_group_aggregates(divided, ["anchor"], **block_counts)
-        .where(n_stray > 0)
+        divided.where(~is_loose)
         .withColumn("own", F.when(is_stray, F.pmod(draw, n_stray)).otherwise(n_stray + F.pmod(draw, n_core)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_stray, n_stray + n_core).otherwise(n_stray) - 1)))
         .where(own != other)
         .withColumn("block", F.greatest(own, other) * n_stray + F.least(own, other))
     )
-    return links.unionByName(_link_within_blocks(against_strays, sets, minhash.percent)).select("doc_id", "other_id")
+    links = links.unionByName(_link_within_blocks(against_strays, sets, minhash.percent)).select("doc_id", "other_id")
+
+    (largest_crowd,) = divided.where(is_loose).agg(F.max("n_docs")).first()
+    if largest_crowd is None:
+        return links
+    in_crowds = sets.join(divided.where(is_loose), "doc_id", "left_semi")
+    verified = _anchors_by_long_bands(in_crowds, minhash.for_crowd(largest_crowd))
+    return links.union(_confirmed_links(verified, sets, minhash, may_band=False))
 
 
 # Step 5: components
@@ -372,7 +457,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is the alternating algorithm of Kiveris et al. (2014). The smallest id of a component has no row of its
     own. No step gathers the neighbours of a node, and the number of edges never grows.
     """
-    ensure_checkpoint_dir(links.sparkSession)
     high, low, node, neighbour, smallest = map(F.col, ("high", "low", "node", "neighbour", "smallest"))
     both_ways = F.array(
         F.struct(high.alias("node"), low.alias("neighbour")), F.struct(low.alias("node"), high.alias("neighbour"))
@@ -380,7 +464,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("doc_id", "other_id").alias("high"), F.least("doc_id", "other_id").alias("low"))
     while True:
         adjacent = edges.where(high != low).distinct().select(F.inline(both_ways))
-        around = with_group_aggregates(adjacent, ["node"], smallest=F.min(neighbour), degree=F.count("*")).checkpoint()
+        around = with_group_aggregates(adjacent, ["node"], smallest=F.min(neighbour), degree=F.count("*")).transform(checkpointed)
         # The graph consists of stars once every node that has a smaller neighbour has no other.
         if not around.where((smallest < node) & (F.col("degree") > 1)).count():
             return around.where(smallest < node).select(node.alias("doc_id"), smallest.alias("component_id"))
@@ -400,29 +484,29 @@ def find_near_copies(
 
     The component is named after the smallest id that a chain of links reaches, and that document stays. Every
     link is confirmed on the full sets, whose shingles are compared by 64-bit hashes. No bucket or group is cut
-    short; a link can only be missed by the signatures, with the small probability that ``MinHash`` states.
+    short; a link can only be missed by the signatures, with the small probability that ``MinHash`` states,
+    and within a crowd that is banded again, with one of 1e-6 more.
 
     A text that is null or without words is linked with nothing, and a long one counts whole. A similarity
     exactly on the threshold links. Rows with the same id are one document with the links of all their texts.
-    A row without an id is linked with nothing, and kept. Other columns are ignored; no rows give no rows.
+    A row without an id is linked with nothing, and kept. Bytes that aren't UTF-8 count as they are. Other columns are
+    ignored; no rows give no rows.
     """
     spark = docs.sparkSession
     doc_id, first_id = F.col("doc_id"), F.col("first_id")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
-    with scratch_folder(spark, "near-dedup") as scratch:
+    with scratch_scope(spark):
         sketches = with_group_aggregates(_sketch(texts, minhash), ["digest"], first_id=F.min(doc_id))
-        sketches.drop("digest").write.parquet(f"{scratch}/sketches")
-        sketches = spark.read.parquet(f"{scratch}/sketches")
+        sketches = materialized(sketches.drop("digest"))
         linkable = sketches.where(F.col("n_shingles") > 0)
         equal_sets = linkable.where(doc_id != first_id).select(doc_id, first_id.alias("other_id"))
         signatures = linkable.where(doc_id == first_id).drop("first_id")
 
         small_buckets, crowded = _fill_buckets(signatures, minhash)
-        verified = _anchors_by_signature(small_buckets, signatures, crowded, minhash).checkpoint()
+        verified = _anchors_by_signature(small_buckets, signatures, crowded, minhash).transform(checkpointed)
         wanted = verified.select(doc_id, F.lit(False).alias("crowded")).union(crowded)
-        _full_sets(texts, wanted, minhash).write.parquet(f"{scratch}/sets")
-        sets = spark.read.parquet(f"{scratch}/sets")
+        sets = materialized(_full_sets(texts, wanted, minhash))
 
         in_crowds = _anchors_by_rare_shingles(sets.where(F.col("crowded")), minhash.percent)
         candidates = in_crowds.unionByName(verified, allowMissingColumns=True)
@@ -435,6 +519,7 @@ def find_near_copies(
                 F.coalesce("component_id", "doc_id").alias("component_id"),
                 F.col("component_id").isNull().alias("kept"),
             )
+            # The result alone outlives the scope.
             .checkpoint()
         )
 
@@ -448,7 +533,7 @@ def drop_near_copies(
         .groupBy("doc_id", "kept")
         .count()
         .where(~F.col("kept") | (F.col("count") > 1))
-        .checkpoint()
+        .transform(checkpointed)
     )
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.struct("*").alias("row"))
     suspects, untouched = split_by_bloom_filter(rows, contested, "doc_id")
