@@ -14,7 +14,7 @@ from sectorstats.llm.mixing import SOURCE_WEIGHTS, mix_documents
 from sectorstats.llm.near_dedup import drop_near_copies
 from sectorstats.llm.packing import pack_documents
 from sectorstats.llm.quality import drop_low_quality
-from sectorstats.storage import work_folder
+from sectorstats.storage import output_folder, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,22 +61,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, write each one's result under its name, and return the last.
+    """Apply the stages to ``documents``, save each one's result as a Parquet table of its name, and return the last.
 
-    Without an ``output_dir``, the results are written under ``spark.checkpoint.dir``.
+    A run on the ``output_dir`` of a stopped one goes on with the first stage that was not saved. Without an
+    ``output_dir``, the results are saved under ``spark.checkpoint.dir``.
     """
-    output_dir = output_dir or work_folder(spark, "corpus")
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    output = output_folder(spark, output_dir)
+    docs, is_resuming = spark.read.parquet(f"{sf_dir}/documents.parquet"), True
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        table = output.table(name)
+        is_resuming = is_resuming and table.exists()
+        with scratch_scope(spark):
+            docs = table.read() if is_resuming else table.save(stage(spark, docs, sf_dir))
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack documents.")
     parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
-    parser.add_argument("--output", required=True, help="a new folder for the result of each stage")
+    parser.add_argument("--output", required=True, help="the folder for the result of each stage")
     options = parser.parse_args()
     session = SparkSession.builder.appName("corpus_pipeline").config("spark.ui.enabled", "false").getOrCreate()
     run(session, options.input, options.output)

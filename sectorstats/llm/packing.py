@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from sectorstats.llm.batches import in_pieces
 from sectorstats.storage import ensure_checkpoint_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -29,6 +30,9 @@ TOKEN_ID = np.dtype("<u4")
 # A sequence's id is its task's number in the high bits and a count in these low ones.
 _COUNT_BITS = 36
 
+# The arrays of a batch's words and tokens take about twenty times the bytes of its texts.
+_TEXT_BYTES_AT_ONCE = 3 * 2**20
+
 _WORDS_PER_RUN = 128
 _IDS = pa.large_list(pa.uint32())
 
@@ -195,7 +199,7 @@ def _pack_partition(
     batches: Iterable[pa.RecordBatch], tokenizer: CachedTokenizer, packing: Packing
 ) -> Iterator[pa.RecordBatch]:
     bins = OpenBins(packing.sequence_length, packing.open_sequences)
-    for batch in batches:
+    for batch in in_pieces(batches, _TEXT_BYTES_AT_ONCE):
         ids, bounds = tokenizer.encode(batch["text"])
         ids = np.insert(ids, bounds[1:], packing.end_id).astype(TOKEN_ID, copy=False)
         document, piece, start, length = _cut(np.diff(bounds) + 1, packing.sequence_length)
@@ -247,8 +251,6 @@ def pack_documents(
     if tokenizer_path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
     definition = Path(tokenizer_path or f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}").read_text(encoding="utf-8")
-    # The arrays of a batch's words and tokens take about twenty times the bytes of its texts.
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
     texts = docs.select(
         F.col(id_col).alias("doc_id"),
         F.make_valid_utf8(F.coalesce(text_col, F.lit(""))).alias("text"),

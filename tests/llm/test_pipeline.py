@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sectorstats.llm.__main__ import main
@@ -8,7 +9,7 @@ from tests.compare import data_dir
 from tests.llm.corpus import frame, own_columns, prose, with_words_changed
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, output):
     clean = [(number, prose(number, 200), ["a", "b", None][number % 3]) for number in range(30)]
     clean += [(None, prose(30), "a"), (31, prose(31, 3000), "a")]
     near = [(40, with_words_changed(prose(1, 200), [50, 150], "new"), "a")]
@@ -16,9 +17,9 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     junk = [(42, None, "a"), (43, "", "a"), (44, "too short", "b"), (45, "buy the thing now " * 50, "b")]
     frame(spark, clean + near + copies + junk).write.parquet(f"{tmp_path}/documents.parquet")
 
-    pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    pieces = corpus_pipeline.run(spark, str(tmp_path), output.path).collect()
     rated, distinct, unlike, mixed = (
-        Counter(own_columns(spark.read.parquet(f"{tmp_path}/out/{name}"), 3)) for name, _ in corpus_pipeline.STAGES[:-1]
+        Counter(own_columns(output.read(name), 3)) for name, _ in corpus_pipeline.STAGES[:-1]
     )
     assert (rated, distinct, unlike) == (Counter(clean + near + copies), Counter(clean + near), Counter(clean))
     assert set(mixed) <= set(clean) and max(mixed.values()) == 2
@@ -57,6 +58,24 @@ def test_packing_takes_odd_rows_that_no_stage_has_cleaned(spark, tmp_path):
     assert {piece.length for piece in pieces if piece.piece > 0} == {2048}
 
 
+def test_a_run_that_stopped_in_its_third_stage_resumes_there(spark, tmp_path, output, monkeypatch):
+    begun = []
+
+    def stage(name):
+        def apply(spark, docs, folder):
+            begun.append(name)
+            return docs.where(F.assert_true(F.col("doc_id") != len(begun), "power cut").isNull())
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, "abcd")))
+    frame(spark, [(3, prose(1))]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="power cut"):
+        corpus_pipeline.run(spark, str(tmp_path), output.path)
+    assert corpus_pipeline.run(spark, str(tmp_path), output.path).count() == 1
+    assert begun == list("abccd")
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     frame(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
