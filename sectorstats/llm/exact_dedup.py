@@ -39,6 +39,7 @@ def find_copies(
 
     A null text is empty, and a long one is compared whole. Repeated rows each count and get equal results.
     A null id stays only if its group has no other. Other columns are ignored; no rows give no rows.
+    Bytes that aren't UTF-8 count as replacement characters.
     """
     contents = docs.select(F.col(id_col).alias("doc_id"), _content(F.col(text_col)).alias("content")).withColumns(
         {"hash": content_hash(F.col("content")), "text_sha256": F.sha2("content", 256)}

@@ -213,6 +213,7 @@ def select_blocks(
 
     A null or empty text has size 0 and is never drawn, and a long one spans many blocks. Null is a source or
     an id like any other. Repeated rows each count as a document. Other columns are ignored; no rows give no rows.
+    Bytes that aren't UTF-8 are part of a word.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     n_words = F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(_WORD)).cast("long")

@@ -142,6 +142,7 @@ def judge_quality(
 
     A null or empty text has all counts 0, and a long one is counted whole. A value on a bound passes. Each
     row is judged alone, also a repeated one or one without an id. Other columns are ignored; no rows give no rows.
+    Bytes that aren't UTF-8 count as replacement characters.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return (

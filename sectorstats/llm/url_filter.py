@@ -177,6 +177,7 @@ def judge_urls(
 
     A URL that is null or has no ``://`` has an empty host and path, and gets the default. Each row is judged
     alone, however long its URL, also a repeated one. Other columns are ignored; no rows give no rows.
+    Bytes that aren't UTF-8 become replacement characters.
     """
     urls = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"))
     return _judge(urls, rules, default, "url").select("row.page_id", "host", "path", "rule", "verdict")

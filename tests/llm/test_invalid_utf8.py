@@ -3,9 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sectorstats.llm.divergence import Audit, audit_sources
+from sectorstats.llm.exact_dedup import find_copies
 from sectorstats.llm.html_text import extract_main_text
+from sectorstats.llm.mixing import SOURCE_WEIGHTS, select_blocks
+from sectorstats.llm.near_dedup import find_near_copies
 from sectorstats.llm.packing import pack_documents
 from sectorstats.llm.pseudonyms import pseudonymise
+from sectorstats.llm.quality import judge_quality
+from sectorstats.llm.secret_scan import scan_secrets
+from sectorstats.llm.suffix_dedup import remove_repeats
+from sectorstats.llm.url_filter import judge_urls
 from sectorstats.llm.warc import read_archive, write_archive
 from tests.compare import assert_rows
 
@@ -39,3 +47,30 @@ def test_an_archive_keeps_the_bytes_of_a_payload(spark, broken, tmp_path):
     write_archive(broken, str(tmp_path), id_col="id", url_col="text", html_col="text")
     (record,) = read_archive(spark, str(tmp_path)).collect()
     assert (bytes(record.payload), record.url) == (BROKEN, MENDED.replace(" ", "%20"))
+
+
+OPERATORS = {
+    "exact dedup": find_copies,
+    "near dedup": find_near_copies,
+    "quality": judge_quality,
+    "secrets": scan_secrets,
+    "mixing": lambda docs: select_blocks(docs, SOURCE_WEIGHTS).select("doc_id", "size", "target"),
+    "divergence": lambda docs: audit_sources(docs, Audit(min_docs=1)),
+    "urls": lambda docs: judge_urls(
+        docs, docs.sparkSession.sql("SELECT 'block' verdict, 'net' host, '/' path"), id_col="doc_id", url_col="text"
+    ),
+}
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_broken_bytes_give_the_result_of_replacement_characters(spark, name):
+    def result(text):
+        rows = [(1, "en", "a", b"http://example.net/" + text + b" token=k3v9x2qA"), (2, "en", "b", b"opened")]
+        docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, text binary").coalesce(1)
+        return sorted(OPERATORS[name](docs.withColumn("text", F.col("text").cast("string"))).collect(), key=str)
+
+    assert result(BROKEN) == result(MENDED.encode())
+
+
+def test_removing_repeats_keeps_broken_bytes(broken):
+    assert bytes(remove_repeats(broken, id_col="id").first().kept) == BROKEN
