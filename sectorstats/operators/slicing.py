@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cache, cached_property, reduce
+from functools import cached_property, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from sectorstats.codes import CELL_KEY
 from sectorstats.functions import has_dim, is_year, year_of
 from sectorstats.operators.joins import lookup_join
-from sectorstats.skew import split_by_bloom_filter
+from sectorstats.session import spread
+from sectorstats.skew import split_by_bloom_filter, with_bloom_mark
 from sectorstats.sources.requests import with_slices
 from sectorstats.storage import materialized
 
@@ -24,6 +25,7 @@ OWN_COLUMN = {"geo": "geo", "time": "time_period", "nace_r2": "nace_r2"}
 # A slice is joined on at most so many dimensions, with so many keys for each of its filters. Both change only the plan.
 _KEYED_DIMS = 10
 _KEYS_PER_FILTER = 64
+_KEY_SEPARATOR = ";."
 
 
 @dataclass(frozen=True)
@@ -73,19 +75,26 @@ def yearly_values(cells: DataFrame, wanted: Slice) -> DataFrame:
     return cells.where(wanted.condition & F.col("obs_value").isNotNull() & is_year()).withColumn("year", year_of())
 
 
-def _code_of(dim: Column) -> Column:
-    """A cell's code in the dimension with this name; null if it has none."""
-    pairs, lead = F.concat(F.lit(";"), "dims"), F.concat(F.lit(";"), dim, F.lit("="))
-    listed = F.substring_index(F.call_function("substring_index", pairs, lead, F.lit(-1)), ";", 1)
-    code = F.when(dim.isNull(), F.lit(None))
-    for name, column in OWN_COLUMN.items():
-        code = code.when(dim == name, F.col(column))
-    return code.when(pairs.contains(lead), listed)
+def _lead_of(dim: Column) -> Column:
+    return F.concat(F.lit(";"), dim, F.lit("="))
 
 
-def _key_part(code: Column) -> Column:
-    """A code, escaped and closed so that a run of such parts can be read in one way only."""
-    return F.concat(F.replace(code, F.lit(";"), F.lit(";;")), F.lit(";."))
+def _code_after(lead: Column, pairs: Column) -> Column:
+    """The code after a lead such as ";sex=" in a cell's ``dims`` with a ";" before them; null if it has none."""
+    rest = F.call_function("substring_index", pairs, lead, F.lit(-1))
+    return F.when(pairs.contains(lead), F.substring_index(rest, ";", 1))
+
+
+def _passes(wish: Column) -> Column:
+    """Whether a cell has one of the ``codes`` of a ``dim``."""
+    own = (F.when(wish["dim"] == name, F.col(column)) for name, column in OWN_COLUMN.items())
+    listed = _code_after(_lead_of(wish["dim"]), F.concat(F.lit(";"), "dims"))
+    return F.array_contains(wish["codes"], F.when(wish["dim"].isin(*OWN_COLUMN), F.coalesce(*own)).otherwise(listed))
+
+
+def _escaped(code: Column) -> Column:
+    """A code as the part of a key, which can then be read in one way only. Those in ``dims`` need no escape."""
+    return F.replace(code, F.lit(";"), F.lit(";;"))
 
 
 def _with_shapes(slices: DataFrame) -> DataFrame:
@@ -97,46 +106,64 @@ def _with_shapes(slices: DataFrame) -> DataFrame:
 
     def as_wish(dim: Column) -> Column:
         codes = F.filter("filters", lambda entry: entry["dim"] == dim)["code"]
-        wish = F.struct(dim.alias("dim"), codes.alias("codes"))
-        return F.struct(~dim.isin(*OWN_COLUMN), -F.size(codes), wish.alias("wish"))
+        in_dims = (~dim.isin(*OWN_COLUMN)).alias("in_dims")
+        wish = F.struct(in_dims, dim.alias("dim"), codes.alias("codes"))
+        return F.struct(in_dims, -F.size(codes), wish.alias("wish"))
 
     def add_if_affordable(keyed: Column, wish: Column) -> Column:
         n_keys = F.aggregate(keyed, F.size(wish["codes"]).cast("long"), lambda n, taken: n * F.size(taken["codes"]))
         is_affordable = (n_keys <= F.size("filters").cast("long") * _KEYS_PER_FILTER) & (F.size(keyed) < _KEYED_DIMS)
         return F.when(is_affordable, F.array_append(keyed, wish)).otherwise(keyed)
 
-    no_wishes = F.array().cast("array<struct<dim: string, codes: array<string>>>")
+    no_wishes = F.array().cast("array<struct<in_dims: boolean, dim: string, codes: array<string>>>")
     return (
         # No cell has a dimension with a separator in its name.
         slices.where(~F.array_join("filters.dim", "").rlike("[;=]"))
         .withColumn("wishes", F.sort_array(F.transform(F.array_distinct("filters.dim"), as_wish))["wish"])
         .withColumn("keyed", F.sort_array(F.aggregate("wishes", no_wishes, add_if_affordable)))
         .withColumns({"tested": F.array_except("wishes", "keyed"), "shape": F.col("keyed.dim")})
-        .withColumn("shape_id", _key_part(F.hex(F.xxhash64("cube_code", "shape"))))
+        .withColumn("shape_id", F.hex(F.xxhash64("cube_code", "shape")))
         .drop("filters", "wishes")
     )
 
 
-@cache
-def _cell_key() -> Column:
-    """A cell's join key in its ``shape``. One that lacks a dimension has too few parts to equal any slice's."""
-    codes = (_code_of(F.get("shape", place)) for place in range(_KEYED_DIMS))
-    return F.concat_ws("", "shape_id", *map(_key_part, codes))
+def _keyed_cells(cells: DataFrame, shaped: DataFrame) -> DataFrame:
+    """Each cell with its ``_key`` in the shapes of its cube and area. One that lacks a part matches no slice's."""
+    shapes = shaped.select(
+        "cube_code",
+        "shape_id",
+        F.transform(F.array_except("shape", F.lit(list(OWN_COLUMN))), _lead_of).alias("leads"),
+        *(F.array_contains("shape", name).alias(f"by_{name}") for name in OWN_COLUMN),
+    )
+    own = (F.when(F.col(f"by_{name}"), _escaped(F.col(column))) for name, column in sorted(OWN_COLUMN.items()))
+    listed = (_code_after(F.get("leads", place), F.col("_pairs")) for place in range(_KEYED_DIMS))
+    keyed_areas = F.flatten(F.filter("keyed", lambda wish: wish["dim"] == "geo")["codes"])
+    areas = shaped.select("shape_id", F.explode_outer(keyed_areas).alias("_area"))
+    in_shapes = lookup_join(cells, shapes.distinct(), ["cube_code"])
+    in_shapes = in_shapes.withColumn("_area", F.when(F.col("by_geo"), F.col("geo")))
+    return (
+        # Most shapes are used for few areas, and testing that costs far less than a key.
+        with_bloom_mark(in_shapes, areas, areas.columns, "_is_asked")
+        .where(F.col("_is_asked"))
+        # Generators of one row keep Spark from computing the pairs for each dimension, and the key for each use.
+        .withColumn("_pairs", F.explode(F.array(F.concat(F.lit(";"), "dims"))))
+        .withColumn("_key", F.concat_ws(_KEY_SEPARATOR, "shape_id", *own, *listed))
+        .select(*cells.columns, F.explode(F.array("_key")).alias("_key"))
+    )
 
 
 def _join_by_shape(cells: DataFrame, shaped: DataFrame) -> DataFrame:
     """Each cell with the ``slice_id`` of every slice whose keyed dimensions it passes."""
 
     def combine(keys: Column, wish: Column) -> Column:
-        return F.flatten(
-            F.transform(keys, lambda key: F.transform(wish["codes"], lambda code: F.concat(key, _key_part(code))))
-        )
+        def extend(key: Column) -> Column:
+            return F.transform(wish["codes"], lambda code: F.concat_ws(_KEY_SEPARATOR, key, _escaped(code)))
+
+        return F.flatten(F.transform(keys, extend))
 
     key = F.explode(F.aggregate("keyed", F.array("shape_id"), combine)).alias("_key")
-    keys = materialized(shaped.select("slice_id", "shape_id", "keyed").distinct().select("slice_id", key))
-    shapes = shaped.select("cube_code", "shape", "shape_id").distinct()
-    keyed = lookup_join(cells, shapes, ["cube_code"]).select(*cells.columns, _cell_key().alias("_key"))
-    probably_wanted, _ = split_by_bloom_filter(keyed, keys, "_key")
+    keys = materialized(shaped.select("slice_id", key).distinct())
+    probably_wanted, _ = split_by_bloom_filter(_keyed_cells(cells, shaped), keys, "_key")
     return lookup_join(probably_wanted, keys, ["_key"], read_once=True).drop("_key")
 
 
@@ -150,13 +177,12 @@ def cells_of_slices(cells: DataFrame, slices: DataFrame) -> DataFrame:
     """
     shaped = materialized(_with_shapes(slices))
     further = shaped.drop("cube_code", "keyed", "shape", "shape_id")
-    passes = F.forall("tested", lambda wish: F.array_contains(wish["codes"], _code_of(wish["dim"])))
     found = lookup_join(_join_by_shape(cells, shaped), further, ["slice_id"], read_once=True)
-    return found.where(passes).drop("tested")
+    return found.where(F.forall("tested", _passes)).drop("tested")
 
 
 def answer_requests(requests: DataFrame, cells: DataFrame) -> DataFrame:
     """The cells with a value that each request asks for."""
-    slices = with_slices(requests).select("request_id", *SLICE)
+    slices = with_slices(spread(requests, "request_id")).select("request_id", *SLICE)
     answered = cells_of_slices(cells.where(F.col("obs_value").isNotNull()).select(*CELL_KEY, "obs_value"), slices)
     return answered.select("request_id", *CELL_KEY, "obs_value")

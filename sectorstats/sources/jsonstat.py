@@ -140,7 +140,8 @@ def verdicts(documents: DataFrame) -> DataFrame:
     """Per answer whether it is ok, empty or why it is unusable, and the size of its cube."""
 
     def add_block(n_cells: Column, block: Column) -> Column:
-        return n_cells + F.size(F.filter(_filled_entries(block), lambda entry: _cell_index(entry) < F.col("dense_cells")))
+        in_range = F.filter(_filled_entries(block), lambda entry: _cell_index(entry) < F.col("dense_cells"))
+        return n_cells + F.size(in_range)
 
     filled_cells = F.when(F.col("fault").isNull(), F.aggregate("blocks", F.lit(0).cast("long"), add_block))
     return documents.withColumn("filled_cells", filled_cells).select(

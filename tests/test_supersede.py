@@ -119,8 +119,8 @@ def test_the_newest_covering_answer_decides_and_a_rerun_leaves_no_withdrawn_cell
 
 
 def test_a_new_release_replaces_the_answers_that_another_job_fetched(spark, build, output):
-    first = {"cube_requests": [request(1, geo=["AT"], unit=["T"])], "cube_responses": [waste(1, 1, AT_2020=20, AT_2022=2)]}
-    folder, datasets = build.files(**first, areas=AREAS), [catalog.HAZARDOUS_WASTE]
+    build.files(cube_requests=[request(1, geo=["AT"], unit=["T"])], cube_responses=[waste(1, 1, AT_2020=20, AT_2022=2)])
+    folder, datasets = build.files(areas=AREAS), [catalog.HAZARDOUS_WASTE]
     fetch_and_publish(spark, folder, output.path, datasets=datasets)
 
     build.files(cube_requests=[request(2, at=1, unit=["T", "T"], geo=["AT"])], cube_responses=[waste(2, 2, AT_2022=3)])
@@ -165,4 +165,4 @@ def test_long_lists_are_not_multiplied_out(build):
     codes = [str(number) for number in range(500)]
     wide = request(1, geo=codes, partner=codes, product=codes, flow=["IN", "OUT"], time=["2020"])
     (shaped,) = slicing._with_shapes(with_slices(build.frame("cube_requests", [wide]))).collect()
-    assert (shaped.shape, [wish.dim for wish in shaped.tested]) == (["flow", "geo", "time"], ["partner", "product"])
+    assert (shaped.shape, [wish.dim for wish in shaped.tested]) == (["geo", "time", "flow"], ["partner", "product"])
