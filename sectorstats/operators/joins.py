@@ -1,10 +1,10 @@
 """Joins of rows that have not been aggregated, so that one key may hold a large part of them.
 
-A lookup whose size allows it is broadcast. With any other, the hot keys are salted, unless it is saved in
-buckets: then it is not shuffled at all, and only the rows of the hot keys are broadcast.
+A lookup whose size allows it is broadcast. With any other, the hot keys are salted. A lookup with one row per key
+is saved in buckets instead, where the rows come to it, and only its rows for the hot keys are broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sectorstats.session import estimated_bytes
 from sectorstats.skew import salt_hot_keys
 from sectorstats.storage import materialized
+from sectorstats.storage.buckets import in_buckets
 
 # Code lists and the like are broadcast even where automatic broadcasts are turned off.
 _ALWAYS_SMALL_BYTES = 64 * 1024
@@ -23,7 +24,7 @@ _USUAL_COMPRESSION = 8
 _MAX_PUSHED_VALUES = 1000
 
 
-def _sized_up(lookup: DataFrame) -> tuple[DataFrame, bool]:
+def _sized_up(lookup: DataFrame, write: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, bool]:
     """The lookup, and whether it may be broadcast under ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark's estimate is that of the compressed files behind a table, whatever is filtered out of them,
@@ -33,7 +34,7 @@ def _sized_up(lookup: DataFrame) -> tuple[DataFrame, bool]:
     limit = max(threshold, _ALWAYS_SMALL_BYTES)
     if estimated_bytes(lookup) <= limit // 3:
         return lookup, True
-    written = materialized(lookup)
+    written = write(lookup)
     if estimated_bytes(written) > limit:
         return written, False
     (plain_bytes,) = written.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()
@@ -47,7 +48,7 @@ def _evened_out(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], read_once: bool = False
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides, broadcast or salted, and the columns to join them on."""
-    lookup, is_small = _sized_up(lookup)
+    lookup, is_small = _sized_up(lookup, materialized)
     if is_small:
         return rows, F.broadcast(lookup), list(on)
     return *salt_hot_keys(materialized(rows) if read_once else rows, lookup, on), [*on, "_salt"]
@@ -87,8 +88,20 @@ def join_buckets(hot_keys: DataFrame, hot: DataFrame, usual: DataFrame, lookup:
     return usual.join(lookup.hint("merge"), on, "left").union(hot.join(of_hot_keys, on, "left"))
 
 
+def keyed_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join to a lookup with one row per key, safe against hot keys among the rows.
+
+    If the lookup has just been aggregated by these keys, that shuffle makes its buckets, and it takes no other.
+    """
+    n_buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lookup, is_small = _sized_up(lookup, lambda large: in_buckets(large, on, n_buckets))
+    if is_small:
+        return rows.join(F.broadcast(lookup), list(on), "left")
+    return join_buckets(*split_hot_keys(rows, on, n_buckets), lookup)
+
+
 def pruned_to(saved: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """A table clustered by this column, ready for a join to the others: if they have few values, only those are read."""
+    """A table clustered by this column, to be joined to the others. If they have few values, only those are read."""
     values = [value for (value,) in others.select(column).dropna().distinct().take(_MAX_PUSHED_VALUES + 1)]
     return saved if len(values) > _MAX_PUSHED_VALUES else saved.where(F.col(column).isin(values))
 

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sectorstats.storage.folders import step_folder
 from sectorstats.storage.versions import Versions
 
 
@@ -63,3 +64,10 @@ class BucketedTable:
             layout = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {manifest['n_buckets']} BUCKETS"
             self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {{path}}", path=location)
             return self.spark.table(name)
+
+
+def in_buckets(rows: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
+    """``materialized`` for rows that are about to be joined on these keys."""
+    table = BucketedTable(rows.sparkSession, step_folder(rows.sparkSession))
+    table.save(rows, keys, n_buckets)
+    return table.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sectorstats.codes import FULL_WEIGHT_SECTORS, HORIZONTAL_SECTORS, SERIES_KEY, ZERO_TYPE
 from sectorstats.functions import is_year
-from sectorstats.operators.joins import lookup_join
+from sectorstats.operators.joins import keyed_join
 from sectorstats.operators.reshape import UNWEIGHTED, WEIGHTED, sector_column
 from sectorstats.weights.blend import STANDARD_BLEND, Blend
 from sectorstats.weights.matrix import resolve_type
@@ -43,7 +43,7 @@ def _weigh(long: DataFrame, lookup: DataFrame, on: Sequence[str], weight: Column
     """Only the rows of horizontal sectors are joined to the lookup; all others pass without a shuffle."""
     sector = F.col("nace_code")
     is_horizontal = sector.isin(*HORIZONTAL_SECTORS)
-    looked_up = lookup_join(long.where(is_horizontal), lookup, on, "left", read_once=True)
+    looked_up = keyed_join(long.where(is_horizontal), lookup, on)
     others = long.where(sector.isNull() | ~is_horizontal).withColumn("stored", F.lit(None).cast("double"))
     both = looked_up.select(*long.columns, weight.alias("stored")).union(others)
     return both.select(*long.columns, *weighted_columns(F.col("stored")))
@@ -53,7 +53,7 @@ def weigh_long(long: DataFrame, weights: DataFrame, weight_type: str | None = No
     """Add ``sector_class``, ``weight`` and ``weighted_value`` to rows of ``year``, ``nace_code`` and ``obs_value``.
 
     Without a ``weight_type``, each row names its own in a column. Every row stays. A horizontal
-    sector without a weight gets null, as does a sector of neither class.
+    sector without a weight gets null, as does a sector of neither class. The weights have one row per key.
     """
     weights = weights.select(
         F.col("geo").alias(geo),

@@ -39,7 +39,7 @@ class ColocatedRows:
         return self._rows.notes() == self._side_versions()
 
     def save(self, long: DataFrame, n_buckets: int | None = None) -> None:
-        """Replace the rows. Only those of horizontal sectors are shuffled; by default into a bucket per shuffle task."""
+        """Replace the rows. Only those of horizontal sectors are shuffled; by default into a bucket per task."""
         spark = long.sparkSession
         n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         long = long.withColumn("year", F.col("year").cast("int"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorstats.codes import CORE_SECTORS, HORIZONTAL_SECTORS
-from sectorstats.operators.joins import join_buckets, lookup_join, split_hot_keys
+from sectorstats.operators.joins import join_buckets, keyed_join, split_hot_keys
 from sectorstats.storage.buckets import BucketedTable
 from sectorstats.weights.matrix import resolve_type_column, types_of
 
@@ -48,7 +48,7 @@ def look_up(keys: DataFrame, matrix: DataFrame, strict: bool = False, index: Buc
     A key is ``country`` (a name or a code), ``ref_year``, ``data_type`` and ``nace_code``. The status is
     core, by_name or by_code, or the reason for a failure: unknown_sector, unknown_type or missing.
     In ``strict`` mode a failure stops the job that reads the result. An ``index`` holds the matrix's
-    ``weights_by_name_or_code`` in buckets of ``WEIGHT_KEY``; with it, only the keys are shuffled.
+    ``weights_by_name_or_code`` in buckets of ``WEIGHT_KEY``; it spares each lookup the matrix's shuffle.
     """
     typed_keys = keys.withColumn("weight_type", resolve_type_column("data_type"))
     weights = (index.read() if index else weights_by_name_or_code(matrix)).withColumnsRenamed(
@@ -68,7 +68,7 @@ def look_up(keys: DataFrame, matrix: DataFrame, strict: bool = False, index: Buc
     if index:
         found = join_buckets(*split_hot_keys(typed_keys, on, index.n_buckets()), weights)
     else:
-        found = lookup_join(typed_keys, weights, on, "left")
+        found = keyed_join(typed_keys, weights, on)
     found = found.select(*typed_keys.columns, status.alias("status"), "row_no", weight.alias("weight"))
     if not strict:
         return found

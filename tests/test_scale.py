@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sectorstats.codes import AGGREGATE_GEO, CELL_LAYOUT, WIDE_SECTORS
 from sectorstats.models.withheld import suppressed_cell_estimate
 from sectorstats.operators import joins
-from sectorstats.operators.joins import lookup_join, matching, not_matching, pruned_to
+from sectorstats.operators.joins import keyed_join, lookup_join, matching, not_matching, pruned_to
 from sectorstats.operators.slicing import answer_requests
 from sectorstats.plans import catalog
 from sectorstats.plans.build import wide_table
@@ -16,10 +16,18 @@ from sectorstats.plans.measures import ShareOfAggregate
 from sectorstats.sources import jsonstat, share_csv
 from sectorstats.sources.tables import InputTables
 from sectorstats.storage import SavedTable
-from sectorstats.weights.jobs import apply_weights
+from sectorstats.weights.jobs import apply_weights, weight_lookup
 from sectorstats.weights.matrix import build_matrix
 from tests.builders import AREAS
-from tests.compare import assert_matches_sql, assert_rows, data_dir, executed_plan, rows_read
+from tests.compare import (
+    assert_matches_sql,
+    assert_rows,
+    assert_same_table,
+    data_dir,
+    executed_plan,
+    rows_per_task,
+    rows_read,
+)
 from tests.test_jobs_against_sql import BATCH_JOBS
 
 
@@ -82,7 +90,16 @@ def test_null_sectors_match_when_they_are_hot(spark, no_broadcast):
 
 @pytest.mark.parametrize(
     "name",
-    ["turnover_share_eu", "standardize_long", "apply_weights", "weight_upsert", "dimension_slice", "revision_merge"],
+    [
+        "turnover_share_eu",
+        "standardize_long",
+        "apply_weights",
+        "weight_lookup",
+        "weight_upsert",
+        "dimension_slice",
+        "revision_merge",
+        "slice_supersede",
+    ],
 )
 def test_jobs_give_the_same_rows_when_nothing_can_be_broadcast(spark, no_broadcast, name):
     job, statement = next(pair for pair in BATCH_JOBS if pair[0].__name__ == name)
@@ -110,9 +127,25 @@ def test_weighting_scans_the_cells_twice_and_shuffles_only_horizontal_rows(spark
     final = plan_of(apply_weights(spark, data_dir("sf0.001")))
     (horizontal,) = [plan for plan in written if "observations.parquet" in plan]
     assert "Exchange" not in horizontal and "In(nace_r2" in horizontal
-    # The union's first branch joins the written rows and the lookup; its last one is the scan of the other rows.
-    assert (final.count("observations.parquet"), final.count("Exchange"), final.count("FileScan")) == (1, 2, 3)
-    assert "Exchange" not in final.split("FileScan")[2] and "observations.parquet" in final.split("FileScan")[3]
+    # The only shuffle is that of the written rows, in the first branch. The last one is the scan of the other rows.
+    first_branch, *_, last_scan = final.split("FileScan")
+    assert final.count("observations.parquet") == last_scan.count("observations.parquet") == 1
+    assert final.count("Exchange hashpartitioning") == first_branch.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("job", [apply_weights, weight_lookup])
+def test_weights_that_are_too_large_to_broadcast_are_joined_in_their_buckets(spark, no_broadcast, plan_of, job):
+    plan = plan_of(job(spark, data_dir("sf0.001")))
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_hot_key_stays_out_of_the_buckets(spark, no_broadcast):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
+    rows = spark.range(0, 60_000, numPartitions=8).select(key.alias("key"), "id")
+    lookup = spark.range(50_000).groupBy(F.col("id").alias("key")).count()
+    joined = keyed_join(rows, lookup, ["key"])
+    assert max(rows_per_task(joined)) < 60_000 / 5
+    assert_same_table(joined.toArrow(), rows.join(lookup, "key", "left").toArrow())
 
 
 def test_requests_for_a_hot_area_meet_only_the_cells_that_they_want(spark, build, no_broadcast):
