@@ -91,7 +91,7 @@ def _run(options: argparse.Namespace, tables: InputTables, output: TableFolder)
         "blend": blend,
         "datasets": [dataset for dataset in DATASETS if not options.only or dataset.name in options.only],
     }
-    if options.action is _run and (options.from_cells or "cube_responses" in tables):
+    if options.action is _run and (options.from_cells or options.withdraw or "cube_responses" in tables):
         full_run(tables, output, from_answers=not options.from_cells, withdraw=options.withdraw, **settings)
         return
     outcome = releases.publish_fetched(tables, output, strict=options.strict, **settings)
@@ -142,8 +142,9 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--force", action="store_true", help="ask again for the slices that have landed")
     run = command(_run, "publish the datasets that are not saved yet, then the indicators")
     run.add_argument("--force", action="store_true", help="replace the datasets that are already saved")
-    run.add_argument("--from-cells", action="store_true", help="read observations instead of decoding answers")
-    run.add_argument("--withdraw", action="store_true", help="drop the cells that a newer answer to their slice lacks")
+    cells = run.add_mutually_exclusive_group()
+    cells.add_argument("--from-cells", action="store_true", help="read observations instead of decoding answers")
+    cells.add_argument("--withdraw", action="store_true", help="drop cells that a newer answer to their slice lacks")
     release = command(_release, "fetch and run in one go, stopping at a cube that failed")
     release.add_argument("--force", action="store_true", help="fetch everything again and replace the datasets")
 
