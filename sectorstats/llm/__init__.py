@@ -1,7 +1,7 @@
 """Preparing text for training language models: extraction, filters, deduplication, mixing and packing.
 
-Each module holds one operator, which works on any DataFrame, and ends with the job that applies it to an input
-folder. A job writes its result under ``output_dir`` if it is given one, and never over an earlier result.
+Each module but ``batches`` holds one operator, which works on any DataFrame, and ends with the job that applies it to
+an input folder. A job writes its result under ``output_dir`` if it is given one, and never over an earlier result.
 Nothing else in the library imports this subpackage.
 """
 

@@ -76,7 +76,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class _Mark(Enum):
-    """What a block's tag, role, class or id says of it. A hint is a telling word in a name that means something else."""
+    """What a block's tag, role, class or id says of it. A hint is a telling word within some other name."""
 
     NONE = auto()
     HINT = auto()

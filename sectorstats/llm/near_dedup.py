@@ -337,7 +337,7 @@ def _link_within_blocks(places: DataFrame, sets: DataFrame, percent: int) -> Dat
         reaches_hub = (roots[:, None] == roots[ids == block["hub"][0].as_py()]).any(axis=1)
         return pa.table({"anchor": block["anchor"], "doc_id": ids, "other_id": roots, "reaches_hub": reaches_hub})
 
-    places, sets = salt_hot_keys(places.select("doc_id", "anchor", "block", "hub").transform(checkpointed), sets, ["doc_id"])
+    places, sets = salt_hot_keys(checkpointed(places.select("doc_id", "anchor", "block", "hub")), sets, ["doc_id"])
     return (
         places.join(sets, ["doc_id", "_salt"])
         .groupBy("anchor", "block")
@@ -374,7 +374,8 @@ def _anchors_by_long_bands(sets: DataFrame, minhash: MinHash) -> DataFrame:
             places, anchors = map(np.concatenate, zip(*found))
             yield pa.record_batch({"anchor": anchors, "doc_id": ids[places], "n_shingles": sizes.take(places)})
 
-    sketches = checkpointed(sets.mapInArrow(sketch, "doc_id long, n_shingles int, signature binary, buckets array<long>"))
+    sketch_types = "doc_id long, n_shingles int, signature binary, buckets array<long>"
+    sketches = checkpointed(sets.mapInArrow(sketch, sketch_types))
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     n_blocks, own, other = F.ceil(F.col("n_docs") / minhash.block_docs), F.col("own"), F.col("other")
     return (
@@ -422,7 +423,7 @@ def _confirmed_links(candidates: DataFrame, sets: DataFrame, minhash: MinHash, m
     links = _link_within_blocks(beside_hub, sets, minhash.percent).transform(checkpointed)
 
     is_stray, n_stray, n_core = ~F.col("reaches_hub"), F.col("n_stray"), F.col("n_core")
-    divided = members.where(F.col("n_blocks") > 1).join(links, ["anchor", "doc_id"]).transform(checkpointed)
+    divided = checkpointed(members.where(F.col("n_blocks") > 1).join(links, ["anchor", "doc_id"]))
     if not divided.where(is_stray).count():
         return links.select("doc_id", "other_id")
 
@@ -464,7 +465,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("doc_id", "other_id").alias("high"), F.least("doc_id", "other_id").alias("low"))
     while True:
         adjacent = edges.where(high != low).distinct().select(F.inline(both_ways))
-        around = with_group_aggregates(adjacent, ["node"], smallest=F.min(neighbour), degree=F.count("*")).transform(checkpointed)
+        around = checkpointed(with_group_aggregates(adjacent, ["node"], smallest=F.min(neighbour), degree=F.count("*")))
         # The graph consists of stars once every node that has a smaller neighbour has no other.
         if not around.where((smallest < node) & (F.col("degree") > 1)).count():
             return around.where(smallest < node).select(node.alias("doc_id"), smallest.alias("component_id"))

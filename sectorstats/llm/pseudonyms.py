@@ -159,7 +159,7 @@ def _sort_of(character: str) -> tuple[str, str, bool]:
 
 
 def _alphabet_of(character: str) -> str:
-    """The digits or letters of the same sort as this one in its block, such as 0-9, a-z or the Cyrillic small letters."""
+    """The characters of this one's sort in its block, such as 0-9, a-z or the Cyrillic small letters."""
     if character not in _ALPHABETS:
         first, sort = ord(character) // _BLOCK * _BLOCK, _sort_of(character)
         alphabet = "".join(other for other in map(chr, range(first, first + _BLOCK)) if _sort_of(other) == sort)

@@ -32,7 +32,7 @@ LAYOUTS = {
     "a trait of the wrapper": f"<div class='content has-sidebar'><h2>{BLOCKS[0]}</h2>{TEXT}</div>",
     "a wrapper named like furniture": f"<div class='left-sidebar'><div id='sidebar'>{prose(8)}</div><div>{STORY}</div>",
     "a headline before the article": f"{HEADLINE}<article class='post category-social'>{TEXT}</article>",
-    "a telling word in a section's id": f"<article>{HEADLINE}{LEAD}{SHORT}<section id='related-work'>{LONG}</section>{LAST}",
+    "a telling word in an id": f"<article>{HEADLINE}{LEAD}{SHORT}<section id='related-work'>{LONG}</section>{LAST}",
     "a discussion beside": f"<div>{STORY}</div><div id='discussion'>{COMMENTS}</div>",
     "a discussion within": f"<main>{STORY}<div id='discussion'><h2>Six replies</h2>{COMMENTS}</div></main>",
     "unmarked comments": f"<div>{STORY}</div><div>{COMMENTS}</div>",

@@ -1,5 +1,4 @@
 import ipaddress
-import itertools
 import random
 import re
 import unicodedata
@@ -177,12 +176,12 @@ def test_the_spans_are_those_of_a_scan_of_all_runs_of_words():
         lambda: str(draw.randrange(10**15, 10**16)),
         lambda: f"DE{draw.choice([89, 88])}370400440532013000",
         lambda: ".".join(str(draw.randrange(300)) for _ in range(draw.randint(3, 5))),
-        lambda: "2001:" + draw.choice([":", ""]) + ":".join(f"{draw.randrange(4096):x}" for _ in range(draw.choice([2, 6]))),
+        lambda: draw.choice(["2001:", "2001::"]) + ":".join(f"{n:x}" for n in draw.sample(range(4096), 6)),
         lambda: f"{draw.randrange(1900, 2100)}-{draw.randrange(15):02}-{draw.randrange(35):02}",
     ]
     text = " and ".join(draw.choice(makers)() for _ in range(600))
     words = [word.span() for word in re.finditer(r"\S+", text)]
-    runs = ((start, end) for (start, _), (_, end) in itertools.combinations_with_replacement(words, 2) if end - start < 50)
+    runs = ((start, end) for at, (start, _) in enumerate(words) for _, end in words[at : at + 8])
     expected = [(kind, start, end) for start, end in runs if (kind := plain_kind(text[start:end]))]
     assert len(expected) > 150 and rewrite(text, Substitution(KEY))[1] == expected
 

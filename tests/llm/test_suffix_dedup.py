@@ -92,8 +92,10 @@ def test_texts_of_few_letters_repeat_in_every_way(spark, repeats):
 
 def test_floods_of_copies_and_common_lines_lose_no_match(spark):
     line, passage = prose(1, 10), prose(2, 40)
-    shapes = [lambda n: passage, lambda n: f"{prose(n, 8)} {line} {prose(n % 7, 8)}", lambda n: f"{n}{passage[n % 50 :]}"]
-    assert_as_brute_force(spark, [(n, shapes[n % 3](n)) for n in range(600)], Repeats())
+    rows = [
+        (n, [passage, f"{prose(n, 8)} {line} {prose(n % 4, 8)}", f"{n}{passage[n % 50 :]}"][n % 3]) for n in range(600)
+    ]
+    assert_as_brute_force(spark, rows, Repeats())
 
 
 def test_no_suffix_array_gets_more_than_a_small_crowd(spark):
