@@ -6,7 +6,7 @@ is saved in buckets instead, where the rows come to it, and only its rows for th
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorstats.session import estimated_bytes
@@ -88,16 +88,18 @@ def join_buckets(hot_keys: DataFrame, hot: DataFrame, usual: DataFrame, lookup:
     return usual.join(lookup.hint("merge"), on, "left").union(hot.join(of_hot_keys, on, "left"))
 
 
-def keyed_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left join to a lookup with one row per key, safe against hot keys among the rows.
+def keyed_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], is_wanted: Column) -> DataFrame:
+    """A left join to a lookup with one row per key, safe against hot keys. Rows that aren't wanted may get nulls.
 
-    If the lookup has just been aggregated by these keys, that shuffle makes its buckets, and it takes no other.
+    Only the wanted rows are ever shuffled. If the lookup has just been aggregated by these keys, that shuffle makes
+    its buckets, and it takes no other.
     """
     n_buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lookup, is_small = _sized_up(lookup, lambda large: in_buckets(large, on, n_buckets))
     if is_small:
         return rows.join(F.broadcast(lookup), list(on), "left")
-    return join_buckets(*split_hot_keys(rows, on, n_buckets), lookup)
+    joined = join_buckets(*split_hot_keys(rows.where(is_wanted), on, n_buckets), lookup)
+    return joined.unionByName(rows.where(~is_wanted.eqNullSafe(True)), allowMissingColumns=True)
 
 
 def pruned_to(saved: DataFrame, others: DataFrame, column: str) -> DataFrame:

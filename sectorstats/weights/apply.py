@@ -40,13 +40,9 @@ def weighted_columns(horizontal_weight: Column) -> list[Column]:
 
 
 def _weigh(long: DataFrame, lookup: DataFrame, on: Sequence[str], weight: Column) -> DataFrame:
-    """Only the rows of horizontal sectors are joined to the lookup; all others pass without a shuffle."""
-    sector = F.col("nace_code")
-    is_horizontal = sector.isin(*HORIZONTAL_SECTORS)
-    looked_up = keyed_join(long.where(is_horizontal), lookup, on)
-    others = long.where(sector.isNull() | ~is_horizontal).withColumn("stored", F.lit(None).cast("double"))
-    both = looked_up.select(*long.columns, weight.alias("stored")).union(others)
-    return both.select(*long.columns, *weighted_columns(F.col("stored")))
+    """Only the rows of horizontal sectors need the lookup; all others pass without a shuffle."""
+    looked_up = keyed_join(long, lookup, on, is_wanted=F.col("nace_code").isin(*HORIZONTAL_SECTORS))
+    return looked_up.select(*long.columns, *weighted_columns(weight))
 
 
 def weigh_long(long: DataFrame, weights: DataFrame, weight_type: str | None = None, geo: str = "geo") -> DataFrame:

@@ -68,7 +68,7 @@ def look_up(keys: DataFrame, matrix: DataFrame, strict: bool = False, index: Buc
     if index:
         found = join_buckets(*split_hot_keys(typed_keys, on, index.n_buckets()), weights)
     else:
-        found = keyed_join(typed_keys, weights, on)
+        found = keyed_join(typed_keys, weights, on, is_wanted=sector.isin(*HORIZONTAL_SECTORS))
     found = found.select(*typed_keys.columns, status.alias("status"), "row_no", weight.alias("weight"))
     if not strict:
         return found

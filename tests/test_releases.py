@@ -53,7 +53,7 @@ def test_a_failed_cube_stops_the_run_until_a_restart_fetches_it(spark, build, ou
     with pytest.raises(SystemExit, match=f"these cubes failed: {ANALYTICS};"):
         cli.main(["release", "--input", folder, "--output", output.path, "--only", "data_analytics"])
 
-    def recovered(due):
+    def recovered(due, journal):
         assert sorted(row.request_id for row in due.collect()) == [2, 4]
         return build.frame("cube_responses", [landed(4, ANALYTICS, "BE", in_2022=2)])
 

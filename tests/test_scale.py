@@ -133,17 +133,22 @@ def test_weighting_scans_the_cells_twice_and_shuffles_only_horizontal_rows(spark
     assert final.count("Exchange hashpartitioning") == first_branch.count("Exchange hashpartitioning") == 1
 
 
+def test_weighting_with_few_weights_scans_the_cells_once(spark, plan_of):
+    assert plan_of(apply_weights(spark, data_dir("sf0.001"))).count("observations.parquet") == 1
+
+
 @pytest.mark.parametrize("job", [apply_weights, weight_lookup])
 def test_weights_that_are_too_large_to_broadcast_are_joined_in_their_buckets(spark, no_broadcast, plan_of, job):
-    plan = plan_of(job(spark, data_dir("sf0.001")))
-    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
+    up_to_the_weights, found, _ = plan_of(job(spark, data_dir("sf0.001"))).partition("Bucketed: true")
+    above_the_rows, *_, above_the_weights, _ = up_to_the_weights.split("FileScan")
+    assert found and "SortMergeJoin" in above_the_rows and "Exchange" not in above_the_weights
 
 
 def test_a_hot_key_stays_out_of_the_buckets(spark, no_broadcast):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
     rows = spark.range(0, 60_000, numPartitions=8).select(key.alias("key"), "id")
     lookup = spark.range(50_000).groupBy(F.col("id").alias("key")).count()
-    joined = keyed_join(rows, lookup, ["key"])
+    joined = keyed_join(rows, lookup, ["key"], is_wanted=F.lit(True))
     assert max(rows_per_task(joined)) < 60_000 / 5
     assert_same_table(joined.toArrow(), rows.join(lookup, "key", "left").toArrow())
 
