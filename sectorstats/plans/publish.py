@@ -117,21 +117,21 @@ class DatasetStore:
             raise ValueError("two datasets have the same name")
         if weights is None:
             weights = self._weights.weights()
-
-        # No filter passes an observation, so a measure that picks further areas from the same scan gets none.
-        observations = {dataset.name: Observation() for dataset in datasets if dataset.measure.is_local}
+        clean = []
 
         def build(dataset: Dataset) -> DataFrame:
-            return self.save(dataset, wide_table(dataset, tables, weights, observations.get(dataset.name)), made_from)
-
-        with scratch_scope(tables.spark):
-            try:
+            # No filter passes an observation, so a measure that picks further areas from the same scan gets none.
+            n_skipped = Observation() if dataset.measure.is_local else None
+            wide = self.save(dataset, wide_table(dataset, tables, weights, n_skipped), made_from)
+            if n_skipped and observed_count(n_skipped) == 0:
+                clean.append(dataset.name)
+            return wide
+
+        try:
+            with scratch_scope(tables.spark):
                 saved = run_together(tables.spark, *(partial(build, dataset) for dataset in datasets))
-            except Exception:
-                self._list_skipped_rows(datasets, tables, clean=[])
-                raise
-        clean = [name for name, observation in observations.items() if observed_count(observation) == 0]
-        self._list_skipped_rows(datasets, tables, clean)
+        finally:
+            self._list_skipped_rows(datasets, tables, clean)
         if skipping := sorted(set(self._skipped.partitions()) & set(names)):
             log.warning("%s skipped rows with a malformed period; see %s", ", ".join(skipping), self._skipped.path)
         return dict(zip(names, saved))
