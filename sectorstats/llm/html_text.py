@@ -55,10 +55,14 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies copyright"
-    " footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related share"
-    " sharing sidebar signup social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs footer masthead modal nav navbar newsletter"
+    " pager pagination popup promo sidebar signup sponsored subscribe".split()
 )
+# These are everyday words too, and count only at the end of a name: in "cookie-notice", but not in "related-work".
+_FURNITURE_NOUNS = frozenset(
+    "advertising consent cookie cookies copyright menu navigation notice related share sharing social sponsor".split()
+)
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
 # These may name readers' comments, or just as well a section of the article.
 _TALK_WORDS = frozenset("conversation discussion feedback reactions responses thread".split())
@@ -68,6 +72,7 @@ _BOX_WORDS = frozenset(
     " links list panel posts right section slot stories text top unit widget wrap wrapper".split()
 )
 _TRAIT_WORDS = frozenset("cat category has is layout no show tag topic type with without".split())
+_LEGAL_NOTICE = re.compile("\N{COPYRIGHT SIGN}|all rights reserved", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -85,22 +90,27 @@ class _Mark(Enum):
     COMMENTS = auto()
 
 
+def _telling_parts(name: str) -> list[str]:
+    """The words of a class name or id that say what its element is."""
+    parts = [part for part in map(str.lower, _NAME_PART.findall(name)) if part not in _BOX_WORDS]
+    return parts if _TRAIT_WORDS.isdisjoint(parts[:-1]) else []
+
+
 def _mark_of(tag: str, attributes: dict[str, str], in_article: bool) -> _Mark:
-    """A name says what a block is by its last word: "site-footer" and "ad-slot" do, "related-work" does not."""
-    words, nouns = set(), {tag}
-    for name in f"{attributes['class']} {attributes['id']}".split():
-        parts = [part for part in map(str.lower, _NAME_PART.findall(name)) if part not in _BOX_WORDS]
-        if _TRAIT_WORDS.isdisjoint(parts[:-1]):
-            words.update(parts)
-            nouns.update(parts[-1:])
-    if not nouns.isdisjoint(_COMMENT_WORDS):
+    """The mark of a block. The id of a heading, a paragraph or a section is mostly made from its own words."""
+    names = attributes["class"].split()
+    if tag not in _LINES and (tag != "section" or len(_telling_parts(attributes["id"])) == 1):
+        names.append(attributes["id"])
+    words = {word for name in names for word in _telling_parts(name)}
+    nouns = {tag, *(word for name in names for word in _telling_parts(name)[-1:])}
+    if nouns & _COMMENT_WORDS:
         return _Mark.COMMENTS
-    is_by_tag = not in_article if "header" in nouns else tag in _FURNITURE
-    if is_by_tag or attributes["role"] in _FURNITURE_ROLES or not nouns.isdisjoint(_FURNITURE_WORDS):
+    is_by_tag = not (in_article or words & _ARTICLE_WORDS) if "header" in nouns else tag in _FURNITURE
+    if is_by_tag or attributes["role"] in _FURNITURE_ROLES or words & _FURNITURE_WORDS or nouns & _FURNITURE_NOUNS:
         return _Mark.FURNITURE
-    if not nouns.isdisjoint(_TALK_WORDS):
-        return _Mark.TALK
-    return _Mark.NONE if words.isdisjoint(_FURNITURE_WORDS) and words.isdisjoint(_COMMENT_WORDS) else _Mark.HINT
+    if nouns & _TALK_WORDS:
+        return _Mark.TALK if in_article or "section" in (tag, *names) else _Mark.COMMENTS
+    return _Mark.HINT if words & _FURNITURE_NOUNS or words & _COMMENT_WORDS else _Mark.NONE
 
 
 @dataclass(slots=True, eq=False)
@@ -163,7 +173,10 @@ class _TreeBuilder(HTMLParser):
         node = None
         if self._open[-1][1] and not is_unseen:
             node = self._add(tag, in_link=tag == "a" and "href" in attributes)
-            if tag in _FURNITURE or (attrs and tag in _BLOCKS):
+            # HTML has an article within an article for what relates to it, such as a reader's comment.
+            if tag == "article" and self._depths["article"]:
+                node.mark = _Mark.FURNITURE
+            elif tag in _FURNITURE or (attrs and tag in _BLOCKS):
                 node.mark = _mark_of(tag, attributes, in_article=self._depth_of(*_ARTICLES) > 0)
         if tag not in _VOID:
             self._depths[tag].append(len(self._open))
@@ -210,6 +223,7 @@ class _Tally:
     link_tags: int = 0
     paragraphs: int = 0
     headings: int = 0
+    line_breaks: int = 0
     opens_with_link: bool = False
     density: float = 0.0
     density_sum: float = 0.0
@@ -239,6 +253,7 @@ def _count(nodes: list[_Node]) -> list[_Tally]:
         above.link_tags += own.link_tags + (node.tag == "a" and node.in_link)
         above.paragraphs += own.paragraphs
         above.headings += own.headings
+        above.line_breaks += own.line_breaks + (node.tag == "br")
     return tallies
 
 
@@ -257,6 +272,7 @@ class _Page:
     def __init__(self, html: str):
         self._nodes = _parse(html)
         self._tallies = _count(self._nodes)
+        self._headline_at = next((node.start for node in self._nodes if node.tag == "h1"), -1)
         for own in self._tallies:
             own.density = _composite_density(own, self._tallies[0])
         for node in self._nodes[1:]:
@@ -281,6 +297,9 @@ class _Page:
                 yield node
                 at += 1
 
+    def _holds_headline(self, node: _Node) -> bool:
+        return node.start <= self._headline_at < node.end
+
     def _children(self, parent: _Node) -> Iterator[_Node]:
         at = parent.start + 1
         while at < parent.end:
@@ -303,11 +322,13 @@ class _Page:
         return _Mark.HINT if max(signed.values(), default=0) >= max(len(children) - 1, 3) else _Mark.NONE
 
     def _weight_of(self, node: _Node) -> float:
-        """Furniture that holds several blocks of text may yet be a wrapper of the whole page, as many a form is."""
-        if node.mark is _Mark.NONE:
-            return 1.0
-        may_wrap = node.mark is _Mark.FURNITURE and self._of(node).paragraphs + self._of(node).headings > 1
-        return _DOUBTFUL if may_wrap or node.mark in (_Mark.HINT, _Mark.TALK) else 0.0
+        """Furniture with several blocks of text may yet wrap the article, as may whatever has its headline."""
+        own = self._of(node)
+        if node.mark is _Mark.FURNITURE:
+            return _DOUBTFUL * (own.paragraphs + own.headings + own.line_breaks > 1)
+        if node.mark is _Mark.COMMENTS:
+            return _DOUBTFUL * self._holds_headline(node)
+        return 1.0 if node.mark is _Mark.NONE else _DOUBTFUL
 
     def _score(self, node: _Node) -> float:
         own = self._of(node)
@@ -337,10 +358,13 @@ class _Page:
         def is_further_part(node: _Node) -> bool:
             own = self._of(node)
             if article.tag in _ARTICLES:
-                is_alike = node.tag == article.tag
+                is_alike = node.tag == article.tag and not own.opens_with_link
             else:
                 is_alike = node.tag in _BLOCKS and (own.paragraphs or not self._of(article).paragraphs)
-            return is_alike and node.mark is _Mark.NONE and own.density >= threshold
+            if not is_alike or node.mark is not _Mark.NONE or own.density < threshold:
+                return False
+            texts = (inner.text for inner in self._nodes[node.start : node.end])
+            return own.paragraphs > 1 or not any(map(_LEGAL_NOTICE.search, texts))
 
         beside = (
             child
@@ -376,7 +400,8 @@ class _Page:
         threshold, on_path = min(self._of(node).density for node in path), set(path)
 
         def is_noise(node: _Node) -> bool:
-            if node in on_path:
+            is_own_header = node.tag == "header" and node.parent is path[0] and len(path) > 1
+            if node in on_path or (is_own_header and self._holds_headline(node)):
                 return False
             own, is_box = self._of(node), node.tag in _CONTAINERS or node.tag in _LISTS
             is_thin_links = is_box and own.is_mostly_links and own.density < threshold

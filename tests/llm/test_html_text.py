@@ -36,6 +36,13 @@ LAYOUTS = {
     "a discussion beside": f"<div>{STORY}</div><div id='discussion'>{COMMENTS}</div>",
     "a discussion within": f"<main>{STORY}<div id='discussion'><h2>Six replies</h2>{COMMENTS}</div></main>",
     "unmarked comments": f"<div>{STORY}</div><div>{COMMENTS}</div>",
+    "inner articles": f"<article>{STORY}<section>{COMMENTS.replace('div>', 'article>')}</section></article>",
+    "an opinion piece": f"<div class='content tone-comment'>{STORY}</div><div id='comments'>{COMMENTS}</div>",
+    "long names of adverts": f"<main>{STORY}<div id='div-gpt-ad-1-0'>{prose(6)}</div><p class='ad-wide'>Buy</main>",
+    "ids from the text": f"<div><h1 id='cookies'>{BLOCKS[0]}</h1><section id='data-sharing'>{TEXT}</section></div>",
+    "the header of an entry": f"<div><div class='entry-header'>{HEADLINE}</div><div class='entry'>{TEXT}</div></div>",
+    "two headers": f"<header>Site</header><div><header>{HEADLINE}</header>{TEXT}</div>",
+    "an unmarked legal notice": f"<ul>{LINKS}</ul><div>{STORY}</div><div><p>&copy; 2020 {prose(7, 12)}</p></div>",
     "two parts": f"<div>{HEADLINE}{LEAD}{SHORT}{LONG}</div><div><ul>{LINKS}</ul></div><div>{LAST}</div>",
     "teasers": f"<div>{TEASERS}</div><div>{STORY}</div><div>{TEASERS}</div>",
 }
