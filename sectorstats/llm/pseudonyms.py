@@ -153,9 +153,9 @@ class Substitution:
 
 
 def _sort_of(character: str) -> tuple[str, str, bool]:
-    """A character's category, its script, and whether it has an upper case that leads back to it."""
-    has_upper = character.upper() != character and character.upper().lower() == character
-    return unicodedata.category(character), unicodedata.name(character, "").partition(" ")[0], has_upper
+    """A character's category, its script, and whether it has another case that leads back to it."""
+    is_cased = character.swapcase() != character and character.swapcase().swapcase() == character
+    return unicodedata.category(character), unicodedata.name(character, "").partition(" ")[0], is_cased
 
 
 def _alphabet_of(character: str) -> str:
@@ -340,10 +340,8 @@ _YEAR, _NUMBER, _MONTH = "(?:19|20)[0-9]{2}", "[0-9]{1,2}", f"(?:{'|'.join(_MONT
 # A number doesn't go on: not as a word, and not with further dotted digits.
 _START, _END = r"(?<![0-9]\.)", r"(?!\w|\.[0-9])"
 
-# A card's groups are all parted in one way, and are not the end of a longer code.
-_CARD = rf"{_START}(?<![0-9][-/:])[0-9]{{4}}(?:[0-9]{{9,15}}|(?: [0-9]{{4}}){{3}}|(?:-[0-9]{{4}}){{3}}"
-_CARD += rf"|[ -][0-9]{{6}}[ -][0-9]{{4,5}}){_END}"
-_FURTHER_GROUPS = rf"(?:[ ./-][0-9]++){{0,6}}{_END}"
+_CARD = rf"{_START}[0-9]{{4}}(?:[0-9]{{9,15}}|(?:[ -][0-9]{{4}}){{3}}|[ -][0-9]{{6}}[ -][0-9]{{4,5}}){_END}"
+_FURTHER_GROUPS = rf"(?:(?:[ ./-]| [/-] )[0-9]++){{0,6}}{_END}"
 _HEX = "[0-9A-Fa-f]"
 
 # Of valid values that overlap, that of the format listed first counts: the surer a format is, the earlier it stands.
@@ -366,7 +364,8 @@ FORMATS = (
         rf"|{_NUMBER} {_MONTH} {_YEAR}|{_MONTH} {_NUMBER}, {_YEAR})(?:(?=T[0-9])|{_END})",
         _date,
     ),
-    Format("card", _CARD, _card),
+    # A card of no known network counts only where it doesn't go on from another number.
+    Format("card", f"(?<![0-9][-/:]){_CARD}", _card),
     Format(
         "phone",
         rf"{_START}(?:1[.-])?(?:\([0-9]{{3}}\) ?|[1-9][0-9]{{2}}[ .-])[0-9]{{3}}[ .-][0-9]{{4}}{_END}",

@@ -16,6 +16,7 @@ KEY = b"a key for the tests"
 VALUES = [
     ("email", "Jo.Müller7@example.org"),
     ("email", "Иван@example.ru"),
+    ("email", "İpek@example.org"),
     ("email", "用户@example.cn"),
     ("iban", "gb82 west 1234 5698 7654 32"),
     ("iban", "DE89 3704 0044 0532 0130 00"),
@@ -27,6 +28,7 @@ VALUES = [
     ("phone", "+44 20 7946 0018"),
     ("phone", "+44 (0)20 7946 0018"),
     ("phone", "+49 30 1234567"),
+    ("phone", "+49 (0) 30 / 1234567"),
     ("phone", "+33 1 23 45 67 89"),
     ("phone", "202 555 0143"),
     ("phone", "030 12345678"),
@@ -115,6 +117,7 @@ def test_the_job_leaves_no_address_and_can_be_undone(spark, settings):
         ("IBAN ", "AT61 1904 3002 3457 3201", " BIC follows"),
         ("pay ", "BE68539007547034", " 250 EUR"),
         ("paid in 2024 ", "4111 1111 1111 1111", "."),
+        ("row 7:", "4111111111111111", ""),
         ("order XY12 ", "4111 1111 1111 1111", ""),
     ],
 )
