@@ -29,6 +29,13 @@ def _content(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), _SPACE_TO_REPLACE, " ").cast("binary")
 
 
+def _split_by_group_size(rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may be in a group of two or more, and those that surely are alone. No text is shuffled."""
+    # The filter goes by a hash of the id, which a null id has too.
+    grouped_ids = groups.where(F.col("group_size") > 1).select(F.xxhash64("doc_id").alias("id_hash"))
+    return split_by_bloom_filter(rows.withColumn("id_hash", F.xxhash64("doc_id")), grouped_ids, "id_hash")
+
+
 def find_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", content_hash: Callable[[Column], Column] = F.md5
 ) -> DataFrame:
@@ -47,9 +54,7 @@ def find_copies(
     group_facts = {"keep_id": F.min("doc_id"), "group_size": F.count("*")}
     groups = with_group_aggregates(contents.drop("content"), ["hash"], **group_facts).checkpoint()
 
-    # The filter goes by a hash of the id, which a null id has too.
-    grouped_ids = groups.where(F.col("group_size") > 1).select(F.xxhash64("doc_id").alias("id_hash"))
-    suspects, _ = split_by_bloom_filter(contents.withColumn("id_hash", F.xxhash64("doc_id")), grouped_ids, "id_hash")
+    suspects, _ = _split_by_group_size(contents, groups)
     variants = suspects.select("hash", "content").distinct()
     collisions = variants.groupBy("hash").count().where(F.col("count") > 1).select("hash").checkpoint()
 
@@ -69,16 +74,20 @@ def drop_copies(
 ) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns unchanged. Of repeated rows, one stays.
 
-    This takes one scan and one shuffle. Rows are sorted by their hash, so bytes are compared only where the
-    hashes are equal. Spark picks the first of each group before the shuffle too, so a task sends on one row
-    per group, however many copies it has read.
+    The groups are formed from the hashes alone, and only the texts in groups of two or more are shuffled to compare
+    their bytes. Spark picks the first of each group before that shuffle too, so a task sends on one row per group,
+    however many copies it has read.
     """
     rows = docs.select(
         F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), _content(F.col(text_col)).alias("content")
     )
-    group = Window.partitionBy(content_hash(F.col("content")), "content")
+    rows = rows.withColumn("hash", content_hash(F.col("content")))
+    groups = with_group_aggregates(rows.select("doc_id", "hash"), ["hash"], group_size=F.count("*"))
+    suspects, alone = _split_by_group_size(rows, groups)
+    group = Window.partitionBy("hash", "content")
     place = F.row_number().over(group.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(F.col("row")[text_col])))
-    return rows.withColumn("place", place).where(F.col("place") == 1).select("row.*")
+    firsts = suspects.withColumn("place", place).where(F.col("place") == 1)
+    return alone.select("row.*").union(firsts.select("row.*"))
 
 
 def exact_dedup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
