@@ -31,7 +31,7 @@ TOKEN_ID = np.dtype("<u4")
 _COUNT_BITS = 36
 
 # The arrays of a batch's words and tokens take about twenty times the bytes of its texts.
-_TEXT_BYTES_AT_ONCE = 3 * 2**20
+_TEXT_BYTES_AT_ONCE = 4 * 2**20
 
 _WORDS_PER_RUN = 128
 _IDS = pa.large_list(pa.uint32())
@@ -129,7 +129,8 @@ class CachedTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the non-null texts in a row, and the ``len(texts) + 1`` bounds between them."""
-        texts = texts.cast(pa.large_string())
+        # A slice is copied, or the arrays below would span all the bytes before it.
+        texts = pa.concat_arrays([texts]).cast(pa.large_string())
         if not self._by_word:
             ids = self._tokenize(texts)
             return ids.values.to_numpy(), ids.offsets.to_numpy()
