@@ -6,14 +6,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorstats.codes import CELL_KEY, CELL_LAYOUT
+from sectorstats.codes import ACROSS_SECTORS, CELL_KEY, CELL_LAYOUT
 from sectorstats.indicators.processors import Processor, built_in_processors, run_processors
 from sectorstats.operators.slicing import SLICE
 from sectorstats.operators.supersede import drop_superseded, reconcile
 from sectorstats.plans.catalog import DATASETS
 from sectorstats.plans.dataset import Dataset
 from sectorstats.plans.publish import DatasetStore, staged_by_cube
-from sectorstats.session import run_together
+from sectorstats.session import dealt_out, run_together
 from sectorstats.sources import jsonstat
 from sectorstats.sources.ingest import decide_outcomes
 from sectorstats.sources.requests import with_slices
@@ -33,6 +33,11 @@ def _placed_cells(documents: DataFrame) -> DataFrame:
     return jsonstat.decode_cells(documents).dropna(subset=["geo", "time_period"])
 
 
+def _by_cell(decoded: DataFrame, documents: DataFrame) -> DataFrame:
+    """The cells of these documents, ready to be grouped. Sectors stay together, as the datasets will pivot them."""
+    return dealt_out(decoded, ACROSS_SECTORS, jsonstat.count_entries(documents))
+
+
 def _save_decoded(cells: DataFrame, documents: DataFrame, tables: InputTables, output: TableFolder) -> InputTables:
     saved_cells, labels, _ = run_together(
         tables.spark,
@@ -54,7 +59,7 @@ def decode_answers(tables: InputTables, output: TableFolder) -> InputTables:
         placed = _placed_cells(documents)
         if "is_outdated" in answers.columns:
             placed = drop_superseded(placed, answers)
-        return _save_decoded(jsonstat.newest_cells(placed), documents, tables, output)
+        return _save_decoded(jsonstat.newest_cells(_by_cell(placed, documents)), documents, tables, output)
 
 
 def reconcile_answers(tables: InputTables, output: TableFolder) -> InputTables:
@@ -70,7 +75,7 @@ def reconcile_answers(tables: InputTables, output: TableFolder) -> InputTables:
         bodies = responses.dropDuplicates(["response_id"]).join(deciding, "response_id", "left_semi")
         documents = materialized(jsonstat.parse_answers(bodies))
         usable = documents.where(F.col("fault").isNull()).select("response_id", "received_at")
-        statuses = reconcile(_placed_cells(documents), usable.join(deciding, "response_id"))
+        statuses = reconcile(_by_cell(_placed_cells(documents), documents), usable.join(deciding, "response_id"))
         current = output.table("cell_statuses").save(statuses).where(F.col("status") == "current")
         cells = current.select(*CELL_KEY, F.col("held_value").alias("obs_value"))
         return _save_decoded(cells, documents, tables, output)

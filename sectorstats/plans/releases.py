@@ -20,6 +20,7 @@ from sectorstats.plans.catalog import DATASETS
 from sectorstats.plans.dataset import Dataset, cubes_of
 from sectorstats.plans.full_run import full_run, reconcile_answers
 from sectorstats.plans.publish import DatasetStore
+from sectorstats.session import dealt_out
 from sectorstats.sources import jsonstat
 from sectorstats.sources.ingest import Service, decide_outcomes, journal_for, recorded_service
 from sectorstats.sources.requests import with_slices
@@ -33,6 +34,9 @@ _TOTALS = (
     " total_weighted double, total_unweighted double, unit string"
 )
 
+# With its lists of filters, a request takes about as much memory as so many cells.
+_CELLS_PER_REQUEST = 20
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -186,7 +190,9 @@ def fetch_release(
     """
     request = F.struct("request_id", "cube_code", "comext", "params", "nace_codes")
     chosen = (F.max_by if force else F.min_by)(request, F.struct("requested_at", "request_id"))
-    per_slice = with_slices(tables["cube_requests"]).groupBy("slice_id").agg(chosen.alias("request"))
+    requests = tables["cube_requests"]
+    by_slice = dealt_out(with_slices(requests), ["slice_id"], requests.count() * _CELLS_PER_REQUEST)
+    per_slice = by_slice.groupBy("slice_id").agg(chosen.alias("request"))
 
     if n_failed := fetch_answers(per_slice.select("request.*"), service, output, force).count():
         log.warning("%d slices could not be fetched; see %s/failed_requests", n_failed, output.path)

@@ -154,6 +154,16 @@ def verdicts(documents: DataFrame) -> DataFrame:
     )
 
 
+def count_entries(documents: DataFrame) -> int:
+    """How many cells the documents hold at most, found without decoding any."""
+
+    def add_block(n_entries: Column, block: Column) -> Column:
+        return n_entries + F.octet_length(block) - F.octet_length(F.replace(block, F.lit(",")))
+
+    (n_entries,) = documents.agg(F.sum(F.aggregate("blocks", F.lit(0).cast("long"), add_block))).first()
+    return n_entries or 0
+
+
 def unusable_answers(documents: DataFrame) -> DataFrame:
     """The failed and malformed answers with their verdict and body, for the quarantine."""
     fault = F.col("fault")
