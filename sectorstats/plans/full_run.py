@@ -13,7 +13,7 @@ from sectorstats.operators.supersede import drop_superseded, reconcile
 from sectorstats.plans.catalog import DATASETS
 from sectorstats.plans.dataset import Dataset
 from sectorstats.plans.publish import DatasetStore, staged_by_cube
-from sectorstats.session import dealt_out, run_together
+from sectorstats.session import by_cube_settings, dealt_out, run_together
 from sectorstats.sources import jsonstat
 from sectorstats.sources.ingest import decide_outcomes
 from sectorstats.sources.requests import with_slices
@@ -127,7 +127,7 @@ def full_run(
     due = list(datasets) if force else store.missing(datasets)
     decode = reconcile_answers if withdraw else decode_answers
     if due:
-        with scratch_folder(tables.spark, "cells") as scratch:
+        with by_cube_settings(tables.spark), scratch_folder(tables.spark, "cells") as scratch:
             by_cube, weights = run_together(
                 tables.spark,
                 lambda: decode(tables, output) if from_answers else staged_by_cube(tables, due, scratch),

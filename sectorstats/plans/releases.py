@@ -20,7 +20,7 @@ from sectorstats.plans.catalog import DATASETS
 from sectorstats.plans.dataset import Dataset, cubes_of
 from sectorstats.plans.full_run import full_run, reconcile_answers
 from sectorstats.plans.publish import DatasetStore
-from sectorstats.session import dealt_out
+from sectorstats.session import by_cube_settings, dealt_out
 from sectorstats.sources import jsonstat
 from sectorstats.sources.ingest import Service, decide_outcomes, journal_for, recorded_service
 from sectorstats.sources.requests import with_slices
@@ -86,7 +86,7 @@ def fetch_answers(requests: DataFrame, service: Service, output: TableFolder, fo
     due = requests.withColumn("has_earlier", F.lit(False)) if held is None else _mark_answered(requests, held)
     names_area = F.exists("params", lambda param: (param.dim == "geo") & param.code.isNotNull()).eqNullSafe(True)
 
-    with scratch_scope(output.spark):
+    with by_cube_settings(output.spark), scratch_scope(output.spark):
         due = materialized(due if force else due.where(~F.col("has_earlier")))
         answers = service(due, journal_for(output, "current_answers"))
         asked = due.select("request_id", "slice_id", "filters", "has_earlier", names_area.alias("names_area"))
