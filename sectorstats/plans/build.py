@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, Observation
@@ -25,6 +25,7 @@ from sectorstats.operators.reshape import (
     stack_datasets,
 )
 from sectorstats.plans.dataset import Dataset, cubes_of
+from sectorstats.session import run_together
 from sectorstats.sources.tables import InputTables
 from sectorstats.weights.apply import weigh_pivot
 from sectorstats.weights.matrix import resolve_type
@@ -58,6 +59,11 @@ def _measured(dataset: Dataset, cells: DataFrame, tables: InputTables, keep_unli
     return values
 
 
+def _own_labels(dataset: Dataset, tables: InputTables) -> DataFrame:
+    """The area names in the dataset's cubes, which can be broadcast long after those of all cubes can't."""
+    return tables["geo_labels"].where(F.col("cube_code").isin(*dataset.cells.cubes))
+
+
 def long_rows(dataset: Dataset, tables: InputTables) -> DataFrame:
     """The rows of ``long_table``, unsorted and with equal pairs of a share still counted in ``copies``."""
     cells = _usable_cells(dataset, tables)
@@ -67,7 +73,7 @@ def long_rows(dataset: Dataset, tables: InputTables) -> DataFrame:
     values = _measured(dataset, cells, tables, keep_unlisted=True)
     if dataset.measure.members_only:
         values = matching(values, members(tables["areas"]), ["geo"])
-    return name_areas(values, tables["geo_labels"]).select(*dataset.key, "nace_code", "obs_value", "copies")
+    return name_areas(values, _own_labels(dataset, tables)).select(*dataset.key, "nace_code", "obs_value", "copies")
 
 
 def long_table(dataset: Dataset, tables: InputTables) -> DataFrame:
@@ -89,7 +95,8 @@ def stacked_long_tables(datasets: Sequence[Dataset], tables: InputTables) -> Dat
     def with_type(dataset: Dataset) -> DataFrame:
         return long_rows(dataset, tables).withColumn("weight_type", F.lit(resolve_type(dataset.weight_type)))
 
-    return stack_datasets({dataset.name: (with_type(dataset), dataset.breakdown_columns) for dataset in datasets})
+    typed = run_together(tables.spark, *(partial(with_type, dataset) for dataset in datasets))
+    return stack_datasets({dataset.name: (rows, dataset.breakdown_columns) for dataset, rows in zip(datasets, typed)})
 
 
 def own_weights(dataset: Dataset, tables: InputTables) -> DataFrame | None:
@@ -122,7 +129,7 @@ def wide_table(
     pivot = pivot_sectors(values, pivot_key, sources, {UNWEIGHTED: F.col("obs_value") * F.col("copies")})
     if dataset.measure.members_only:
         pivot = pivot.join(members(tables["areas"]), "geo", "left_semi")
-    pivot = name_areas(pivot, tables["geo_labels"], may_be_hot=False)
+    pivot = name_areas(pivot, _own_labels(dataset, tables), may_be_hot=False)
     if len(dataset.cells.cubes) > 1 and sources:
         sums = (F.sum(sector_column(UNWEIGHTED, sector)).alias(f"{UNWEIGHTED}_{sector.lower()}") for sector in sources)
         pivot = pivot.groupBy(*dataset.key).agg(*sums)

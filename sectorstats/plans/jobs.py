@@ -30,9 +30,11 @@ from sectorstats.plans.fetch_plan import plan_requests
 from sectorstats.plans.full_run import full_run
 from sectorstats.plans.publish import DatasetStore, staged_by_cube
 from sectorstats.plans.refresh import refresh_dataset, revisions_per_dataset
+from sectorstats.session import tasks_for
 from sectorstats.sources.requests import endpoint, query_string
 from sectorstats.sources.tables import InputTables
-from sectorstats.storage import materialized, output_folder, result_of, scratch_folder
+from sectorstats.storage import materialized, output_folder, result_of
+from sectorstats.storage.folders import step_folder
 from sectorstats.weights.apply import weigh_by_shares, weigh_long
 from sectorstats.weights.shares import weights_from_shares
 
@@ -105,11 +107,12 @@ def weighted_long_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     A row stands for ``copies`` equal ones, which is more than 1 only in the two datasets of shares.
     """
     tables = InputTables(spark, data_dir)
-    with scratch_folder(spark, "cells") as scratch:
-        by_cube = staged_by_cube(tables, catalog.DATASETS, scratch)
-        long = result_of(spark, lambda: stacked_long_tables(catalog.DATASETS, by_cube))
+    # The result reads the staged cells, so the long tables, which are larger, needn't be written.
+    by_cube = staged_by_cube(tables, catalog.DATASETS, step_folder(spark))
+    long = stacked_long_tables(catalog.DATASETS, by_cube)
+    n_tasks = tasks_for(spark, by_cube["observations"].count())
     types = [kind for kind in SHARE_TYPES if any(dataset.weight_type == kind for dataset in catalog.DATASETS)]
-    return weigh_by_shares(long, tables["weight_shares"], tables["areas"], types, geo="country_code")
+    return weigh_by_shares(long, tables["weight_shares"], tables["areas"], types, "country_code", min_buckets=n_tasks)
 
 
 def reshape_to_wide(spark: SparkSession, data_dir: str, dataset: Dataset = catalog.ENTERPRISES_BY_SIZE) -> DataFrame:

@@ -39,9 +39,9 @@ def weighted_columns(horizontal_weight: Column) -> list[Column]:
     ]
 
 
-def _weigh(long: DataFrame, lookup: DataFrame, on: Sequence[str], weight: Column) -> DataFrame:
+def _weigh(long: DataFrame, lookup: DataFrame, on: Sequence[str], weight: Column, min_buckets: int = 1) -> DataFrame:
     """Only the rows of horizontal sectors need the lookup; all others pass without a shuffle."""
-    looked_up = keyed_join(long, lookup, on, is_wanted=F.col("nace_code").isin(*HORIZONTAL_SECTORS))
+    looked_up = keyed_join(long, lookup, on, F.col("nace_code").isin(*HORIZONTAL_SECTORS), min_buckets)
     return looked_up.select(*long.columns, *weighted_columns(weight))
 
 
@@ -70,11 +70,13 @@ def weigh_by_shares(
     types: Sequence[str],
     geo: str = "geo",
     blend: Blend = STANDARD_BLEND,
+    min_buckets: int = 1,
 ) -> DataFrame:
     """``weigh_long`` with the matrix that these shares would build, for rows of the zero type or these ``types``.
 
     The matrix is mostly zeros. So the lookup has one row per member and year of its grid, with a map of the
     weights that are known; what the map lacks counts as 0, and a row off the grid gets null.
+    A lookup that is too large to broadcast is joined in at least ``min_buckets`` tasks.
     """
     entry = F.struct("horizontal_code", F.struct(*types))
     known = blended_shares(shares, types, blend).select("geo", "year", entry.alias("entry"))
@@ -88,7 +90,8 @@ def weigh_by_shares(
     )
     of_sector = F.try_element_at("weights", F.col("nace_code"))
     of_type = (F.when(F.col("weight_type") == kind, of_sector[kind]) for kind in types)
-    return _weigh(long, lookup, [geo, "year"], F.when(F.col("is_on_grid"), F.coalesce(*of_type, F.lit(0.0))))
+    weight = F.when(F.col("is_on_grid"), F.coalesce(*of_type, F.lit(0.0)))
+    return _weigh(long, lookup, [geo, "year"], weight, min_buckets)
 
 
 def typed_cells(cells: DataFrame) -> DataFrame:
