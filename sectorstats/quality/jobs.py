@@ -30,8 +30,9 @@ from sectorstats.indicators.sector_figures import SECTOR_KEY, persons_by_sector,
 from sectorstats.operators.areas import members
 from sectorstats.operators.joins import lookup_join, matching
 from sectorstats.operators.slicing import yearly_values
-from sectorstats.operators.totals import under_totals
+from sectorstats.operators.totals import family_hash, under_totals
 from sectorstats.plans.catalog import TURNOVER_CELLS
+from sectorstats.session import dealt_out
 from sectorstats.sources.tables import read_or_default
 from sectorstats.storage import materialized
 from sectorstats.weights.blend import STANDARD_BLEND, Blend
@@ -95,9 +96,10 @@ def total_member_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(F.col("member_no") == number, value)).alias(name)
         for number, name in enumerate(["published", *parts])
     )
+    additive = cells.where(F.col("cube_code").isin(_ADDITIVE_BY_BREAKDOWN) & value.isNotNull())
     return (
-        under_totals(cells.where(F.col("cube_code").isin(_ADDITIVE_BY_BREAKDOWN) & value.isNotNull()))
-        .groupBy("cube_code", "total_dims", "nace_r2", "geo", "time_period", "dimension", "n_members")
+        under_totals(dealt_out(additive.withColumn("family", family_hash()), ["family"]))
+        .groupBy("family", "cube_code", "total_dims", "nace_r2", "geo", "time_period", "dimension", "n_members")
         .agg(*side_by_side)
         .where(count_true(F.col(part).isNotNull() for part in parts) == F.col("n_members"))
         .withColumns({"dims": F.btrim("total_dims", F.lit(";")), "members_sum": sum_present(parts)})
