@@ -12,7 +12,7 @@ from sectorstats.operators.slicing import SLICE
 from sectorstats.operators.supersede import drop_superseded, reconcile
 from sectorstats.plans.catalog import DATASETS
 from sectorstats.plans.dataset import Dataset
-from sectorstats.plans.publish import DatasetStore, staged_by_cube
+from sectorstats.plans.publish import DatasetStore, staged_by_cube, staged_weights
 from sectorstats.session import by_cube_settings, dealt_out, run_together
 from sectorstats.sources import jsonstat
 from sectorstats.sources.ingest import decide_outcomes
@@ -127,11 +127,11 @@ def full_run(
     due = list(datasets) if force else store.missing(datasets)
     decode = reconcile_answers if withdraw else decode_answers
     if due:
-        with by_cube_settings(tables.spark), scratch_folder(tables.spark, "cells") as scratch:
+        with by_cube_settings(tables.spark), scratch_folder(tables.spark, "staged") as scratch:
             by_cube, weights = run_together(
                 tables.spark,
-                lambda: decode(tables, output) if from_answers else staged_by_cube(tables, due, scratch),
-                lambda: settle_weights(tables, output, edited_matrix, blend),
+                lambda: decode(tables, output) if from_answers else staged_by_cube(tables, due, f"{scratch}/cells"),
+                lambda: staged_weights(settle_weights(tables, output, edited_matrix, blend), due, f"{scratch}/weights"),
             )
             made_from = {name: output.table(name).version() for name in DECODED_TABLES} if from_answers else None
             store.publish(due, by_cube, weights, made_from)

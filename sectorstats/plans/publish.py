@@ -14,7 +14,9 @@ from sectorstats.plans.build import skipped_rows, wide_table
 from sectorstats.plans.dataset import Dataset, cubes_of
 from sectorstats.session import observed_count, run_together
 from sectorstats.sources.tables import InputTables
-from sectorstats.storage import SavedTable, TableFolder, scratch_scope
+from sectorstats.storage import SavedTable, TableFolder, materialized, scratch_scope
+from sectorstats.weights.lookup import WEIGHT_KEY
+from sectorstats.weights.matrix import resolve_type
 from sectorstats.weights.store import WeightStore
 
 log = logging.getLogger(__name__)
@@ -152,3 +154,15 @@ def staged_by_cube(tables: InputTables, datasets: Sequence[Dataset], scratch: st
     wanted = tables["observations"].where(F.col("obs_value").isNotNull() & F.col("cube_code").isin(cubes_of(datasets)))
     staged = SavedTable(tables.spark, scratch, **CELL_LAYOUT).save(wanted.select(*CELL_KEY, "obs_value"))
     return tables.replace(observations=staged)
+
+
+def staged_weights(weights: DataFrame, datasets: Sequence[Dataset], scratch: str) -> DataFrame:
+    """The weights for these datasets. If some share a type, they are found once and copied to a scratch table.
+
+    Zeros are left out of it, since a wide table counts a missing weight as 0.
+    """
+    types = [resolve_type(dataset.weight_type) for dataset in datasets if dataset.needs_weights]
+    if len(set(types)) == len(types):
+        return weights
+    wanted = weights.where(F.col("weight_type").isin(types) & (F.col("weight") != 0))
+    return materialized(wanted.select(*WEIGHT_KEY, "weight"), scratch)
