@@ -21,4 +21,5 @@ def merge_revisions(cells: DataFrame, revisions: DataFrame) -> DataFrame:
     winners = winning_revisions(revisions)
     kept = [column for column in (*CELL_KEY, "obs_value", "revision_id") if column in cells.columns]
     revised = winners.where(F.col("obs_value").isNotNull()).drop("released_at")
-    return not_matching(cells, winners, BY_CELL).select(kept).unionByName(revised, allowMissingColumns=True)
+    unrevised = not_matching(cells.select(kept), revisions, BY_CELL, few_match=True)
+    return unrevised.unionByName(revised, allowMissingColumns=True)
