@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sectorstats.codes import BY_CELL, CELL_KEY
 from sectorstats.operators.joins import lookup_join
 from sectorstats.operators.slicing import OWN_COLUMN, SLICE, cells_of_slices
+from sectorstats.skew import split_by_columns
 from sectorstats.storage import materialized
 
 
@@ -44,21 +45,26 @@ def reconcile(decoded: DataFrame, answers: DataFrame) -> DataFrame:
 
     ``answers`` gives the slice and ``received_at`` of every usable ``response_id``, empty answers included. Of equal
     times the greater id is newer. Only each cell's newest value meets only each slice's newest answer, so a slice that
-    was fetched very often is no hot key.
+    was fetched very often is no hot key. After that meeting, only the withdrawn cells are shuffled.
     """
     age = F.struct("received_at", "response_id")
     newest = F.max(F.struct("received_at", "response_id", "cell_index", "obs_value")).alias("newest")
     held = materialized(decoded.groupBy(*BY_CELL).agg(newest).select(*CELL_KEY, "newest.*"))
-    cell = F.struct(*BY_CELL).alias("cell")
-    withdrawals = (
-        cells_of_slices(held, answers.groupBy(*SLICE).agg(F.max(age).alias("cover")))
-        .where(F.col("cover") > age)
+    # A slice goes by the age of its newest answer, so the join that finds its cells can drop those that aren't older.
+    by_age = F.struct("cover", F.monotonically_increasing_id().alias("number"))
+    slices = answers.groupBy(*SLICE).agg(F.max(age).alias("cover")).withColumn("slice_id", by_age).drop("cover")
+    cell, cover = F.struct(*BY_CELL).alias("cell"), F.col("slice_id.cover")
+    withdrawals = materialized(
+        cells_of_slices(held, slices, where=cover > age)
         .groupBy(cell)
-        .agg(F.max("cover")["response_id"].alias("withdrawn_by"))
+        .agg(F.max(cover)["response_id"].alias("withdrawn_by"))
     )
+    doubtful, current = split_by_columns(held, withdrawals.select("cell.*"), BY_CELL)
     return (
-        held.select("*", cell)
-        .join(withdrawals, "cell", "left")
+        doubtful.select("*", cell)
+        # Left to itself, Spark would broadcast the withdrawals for their small files.
+        .join(withdrawals.hint("merge"), "cell", "left")
+        .unionByName(current, allowMissingColumns=True)
         .select(
             *CELL_KEY,
             F.when(F.col("withdrawn_by").isNull(), "current").otherwise("withdrawn").alias("status"),
