@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorstats.codes import CONSTRUCTION, DIVISIONS
+from sectorstats.codes import ACROSS_SECTORS, CONSTRUCTION, DIVISIONS
 from sectorstats.functions import sum_present
 from sectorstats.operators.joins import lookup_join, not_matching
+from sectorstats.session import dealt_out
 from sectorstats.storage import materialized
 
 # Each pass over a tree joins this often, and so makes the known paths this many times longer, plus one.
@@ -69,11 +70,13 @@ def roll_up_tree(cells: DataFrame, sectors: DataFrame) -> DataFrame:
 
     A source is a sector with rows that has none below it. Every source adds its value to each sector
     on its path, so nothing counts twice. After the first sum a group is no larger than the tree.
+    One shuffle, into tasks of bounded size, serves all steps.
     """
-    group = ["cube_code", "dims", "geo", "time_period"]
+    group = ACROSS_SECTORS
     paths = ancestor_paths(sectors, "nace_code", "parent_code").withColumnRenamed("nace_code", "nace_r2")
     value, is_source = F.col("obs_value"), F.col("is_source")
-    published = cells.where(value.isNotNull()).groupBy(*group, "nace_r2").agg(F.sum(value).alias("obs_value"))
+    filled = dealt_out(cells.where(value.isNotNull()), group)
+    published = filled.groupBy(*group, "nace_r2").agg(F.sum(value).alias("obs_value"))
     replaced = F.flatten(F.collect_list(F.slice("path", 2, F.size("path"))).over(Window.partitionBy(*reversed(group))))
     return (
         lookup_join(published, paths, ["nace_r2"])
