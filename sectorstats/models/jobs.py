@@ -12,6 +12,7 @@ from sectorstats.functions import dim_code_or, is_year, year_of
 from sectorstats.indicators.sector_figures import SECTOR_KEY
 from sectorstats.operators.slicing import yearly_values
 from sectorstats.plans.catalog import EMPLOYMENT_CELLS
+from sectorstats.session import dealt_out
 from sectorstats.sources.tables import read_or_default
 from sectorstats.storage import output_folder
 from sectorstats.weights.shares import member_sums, with_earlier_years
@@ -92,12 +93,13 @@ def employment_raking(spark: SparkSession, data_dir: str) -> DataFrame:
 def nowcast(cells: DataFrame, min_years: int = 4) -> DataFrame:
     """Per series the yearly ``growth_factor`` of its positive values and its estimate for the next year.
 
-    The least-squares line comes from aggregates, so no series is ever held as a whole.
+    The least-squares line comes from aggregates, so no series is ever held as a whole. One shuffle, into
+    tasks of bounded size, serves both the yearly means and the fit.
     """
     slope, constant = F.col("slope"), F.col("constant")
     on_the_line = F.exp(F.col("mean_log") + slope * (F.col("next_year") - F.col("mean_year")))
     return (
-        cells.where((F.col("obs_value") > 0) & is_year())
+        dealt_out(cells.where((F.col("obs_value") > 0) & is_year()), SERIES_KEY)
         .groupBy(*SERIES_KEY, year_of().alias("year"))
         .agg(F.avg("obs_value").alias("value"))
         .groupBy(*SERIES_KEY)
