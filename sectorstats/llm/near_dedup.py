@@ -23,7 +23,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sectorstats.llm.batches import joined_bytes
+from sectorstats.llm.batches import SMALL_BATCHES, joined_bytes
+from sectorstats.session import default_settings
 from sectorstats.skew import salt_hot_keys, split_by_bloom_filter, with_group_aggregates
 from sectorstats.storage import checkpointed, materialized, scratch_scope
 
@@ -35,7 +36,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 
 # How much a task works on at once. The arrays of a text's words take about twenty times its bytes.
-_TEXT_BYTES_AT_ONCE = 4 * 2**20
+_TEXT_BYTES_AT_ONCE = 3 * 2**19
 _SHINGLES_PER_HASHING = 512
 _SHINGLES_PER_PRODUCT = 16_384
 
@@ -162,6 +163,7 @@ def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
             sets = _shingle_sets(batch["text"], minhash.words)
             columns = zip(*((len(found), xxhash.xxh3_128_digest(found), signature(found)) for found in sets))
             yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "n_shingles", "digest", "signature"])
+        pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(sketch_batches, "doc_id long, n_shingles long, digest binary, signature binary")
 
@@ -173,6 +175,7 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFra
         for batch in batches:
             signed = [hashes.view(np.int64) for hashes in _shingle_sets(batch["text"], minhash.words)]
             yield batch.drop_columns("text").append_column("shingles", pa.array(signed, pa.list_(pa.int64())))
+        pa.default_memory_pool().release_unused()
 
     probably_wanted, _ = split_by_bloom_filter(texts, wanted, "doc_id")
     chosen = probably_wanted.join(wanted.groupBy("doc_id").agg(F.max("crowded").alias("crowded")), "doc_id").distinct()
@@ -497,7 +500,7 @@ def find_near_copies(
     doc_id, first_id = F.col("doc_id"), F.col("first_id")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
-    with scratch_scope(spark):
+    with default_settings(spark, SMALL_BATCHES), scratch_scope(spark):
         sketches = with_group_aggregates(_sketch(texts, minhash), ["digest"], first_id=F.min(doc_id))
         sketches = materialized(sketches.drop("digest"))
         linkable = sketches.where(F.col("n_shingles") > 0)

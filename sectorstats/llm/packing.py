@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from sectorstats.llm.batches import in_pieces
+from sectorstats.llm.batches import SMALL_BATCHES, in_pieces
+from sectorstats.session import set_defaults
 from sectorstats.storage import ensure_checkpoint_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -30,9 +31,12 @@ TOKEN_ID = np.dtype("<u4")
 # A sequence's id is its task's number in the high bits and a count in these low ones.
 _COUNT_BITS = 36
 
-# The arrays of a batch's words and tokens take about twenty times the bytes of its texts.
+# The pieces of so much text are placed together, longest first.
 _TEXT_BYTES_AT_ONCE = 4 * 2**20
 
+# Less is tokenized at a time, as the arrays of words and tokens take about twenty times the bytes of the texts.
+_TEXT_BYTES_PER_ENCODING = 2**20
+
 _WORDS_PER_RUN = 128
 _IDS = pa.large_list(pa.uint32())
 
@@ -196,14 +200,23 @@ def _cut(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
     return document, piece, start, end - start
 
 
+def _token_ids(batch: pa.RecordBatch, tokenizer: CachedTokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a batch's documents in a row, each ending in ``end_id``, and how many each document has."""
+    ids, sizes = [], []
+    for part in in_pieces([batch], _TEXT_BYTES_PER_ENCODING):
+        found, bounds = tokenizer.encode(part["text"])
+        ids.append(np.insert(found, bounds[1:], end_id))
+        sizes.append(np.diff(bounds) + 1)
+    return np.concatenate(ids).astype(TOKEN_ID, copy=False), np.concatenate(sizes)
+
+
 def _pack_partition(
     batches: Iterable[pa.RecordBatch], tokenizer: CachedTokenizer, packing: Packing
 ) -> Iterator[pa.RecordBatch]:
     bins = OpenBins(packing.sequence_length, packing.open_sequences)
     for batch in in_pieces(batches, _TEXT_BYTES_AT_ONCE):
-        ids, bounds = tokenizer.encode(batch["text"])
-        ids = np.insert(ids, bounds[1:], packing.end_id).astype(TOKEN_ID, copy=False)
-        document, piece, start, length = _cut(np.diff(bounds) + 1, packing.sequence_length)
+        ids, sizes = _token_ids(batch, tokenizer, packing.end_id)
+        document, piece, start, length = _cut(sizes, packing.sequence_length)
 
         # The long pieces of a batch arrive first, so that its short ones find gaps to fill.
         arrival = np.argsort(-length, kind="stable")
@@ -244,6 +257,8 @@ def pack_documents(
     Each task packs what it reads as it goes, so nothing is shuffled and no sequence spans two tasks. A task
     that is run again replaces all its sequences. Write the pieces before shuffling them, as
     ``assemble_sequences`` does, unless the documents arrive in a fixed order, as they do from files.
+    Unless the session has its own ``spark.sql.execution.arrow.maxBytesPerBatch``, that is set to 4 MB. It stays so,
+    because Spark reads it only when the result is used.
 
     A null or empty text is ``end_id`` alone. Every row is packed, also a repeated one or one without an id.
     Equal lengths keep their order. Bytes that aren't UTF-8 count as replacement characters. Other columns are
@@ -252,6 +267,7 @@ def pack_documents(
     if tokenizer_path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
     definition = Path(tokenizer_path or f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}").read_text(encoding="utf-8")
+    set_defaults(docs.sparkSession, SMALL_BATCHES)
     texts = docs.select(
         F.col(id_col).alias("doc_id"),
         F.make_valid_utf8(F.coalesce(text_col, F.lit(""))).alias("text"),

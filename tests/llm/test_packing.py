@@ -82,6 +82,30 @@ def test_sequences_decode_to_their_documents(spark, tokenizer):
     assert decoded == texts
 
 
+def test_a_large_batch_is_tokenized_in_small_parts(tokenizer, monkeypatch):
+    rows = [(number, prose(number % 7, 2000)) for number in range(300)]
+    batch = pa.record_batch([*zip(*rows), [0] * len(rows)], ["doc_id", "text", "task"])
+    cached, sizes = CachedTokenizer(tokenizer.to_str()), []
+    encode = cached.encode
+    monkeypatch.setattr(cached, "encode", lambda texts: sizes.append(texts.nbytes) or encode(texts))
+    pieces = pa.Table.from_batches(packing._pack_partition([batch], cached, Packing())).to_pylist()
+    assert max(sizes) <= 2**20 < sum(sizes)
+    found = [(p["doc_id"], p["piece"], p["start"], p["length"], zlib.crc32(p["token_ids"])) for p in pieces]
+    assert found == list(expected_pieces(rows, tokenizer, 2048))
+
+
+@pytest.mark.parametrize(("chosen", "most"), [(None, 4 * 2**20), ("1m", 2**20)])
+def test_a_task_gets_its_texts_in_small_batches(spark, settings, chosen, most):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    settings({limit: chosen or "64m"})
+    if chosen is None:
+        spark.conf.unset(limit)
+    docs = spark.range(1200, numPartitions=1).selectExpr("id AS doc_id", "repeat('some word ', 1000) AS text")
+    pack_documents(docs)
+    sizes = docs.mapInArrow(lambda batches: (pa.record_batch({"n": [b.nbytes]}) for b in batches), "n long").collect()
+    assert 0.9 * most < max(size.n for size in sizes) < 1.1 * most
+
+
 def test_no_rows_give_no_rows(spark):
     assert pack_documents(frame(spark, [])).isEmpty()
 
