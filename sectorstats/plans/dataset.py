@@ -6,6 +6,7 @@ from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from sectorstats.codes import CONSTRUCTION, DIVISIONS, HORIZONTAL_SECTORS, ZERO_TYPE
 from sectorstats.functions import dim_code, dim_code_or
@@ -91,7 +92,16 @@ class Dataset:
 def cubes_of(datasets: Iterable[Dataset]) -> list[str]:
     """The cubes that these datasets read.
 
-    A scan for many datasets should filter on these alone: all their conditions in one would be more
-    generated code than the JVM compiles.
+    A scan for many datasets should filter on these or by ``in_sectors_of``: all their conditions in one
+    would be more generated code than the JVM compiles.
     """
     return sorted({cube for dataset in datasets for cells in dataset.slices for cube in cells.cubes})
+
+
+def in_sectors_of(datasets: Sequence[Dataset]) -> Column:
+    """Whether one of these datasets reads a cell's sector of its cube. The test stays short for any number of them."""
+    read = [entry for dataset in datasets for cells in dataset.slices for entry in cells.cubes.items()]
+    whole = sorted({code for code, sectors in read if not sectors})
+    pairs = sorted({f"{code};{sector}" for code, sectors in read for sector in sectors or ()})
+    cube = F.col("cube_code")
+    return cube.isin(cubes_of(datasets)) & (F.concat(cube, F.lit(";"), "nace_r2").isin(pairs) | cube.isin(whole))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sectorstats.codes import CELL_KEY
 from sectorstats.operators.headers import with_headers, without_headers
 from sectorstats.plans.build import skipped_rows, wide_table
-from sectorstats.plans.dataset import Dataset, cubes_of
+from sectorstats.plans.dataset import Dataset, in_sectors_of
 from sectorstats.session import by_cube_settings, observed_count, run_together
 from sectorstats.sources.tables import InputTables
 from sectorstats.storage import SavedTable, TableFolder, materialized, scratch_scope
@@ -147,12 +147,12 @@ class DatasetStore:
 
 
 def staged_by_cube(tables: InputTables, datasets: Sequence[Dataset], scratch: str) -> InputTables:
-    """The inputs with the cubes that these datasets read copied to a scratch table by cube.
+    """The inputs with the cubes and sectors that these datasets read copied to a scratch table by cube.
 
     The big table is then scanned once instead of once per dataset, each of which reads only its cubes.
     The rows stream through unsorted: the copy is read too seldom for a sort to pay.
     """
-    wanted = tables["observations"].where(F.col("obs_value").isNotNull() & F.col("cube_code").isin(cubes_of(datasets)))
+    wanted = tables["observations"].where(F.col("obs_value").isNotNull() & in_sectors_of(datasets))
     with by_cube_settings(tables.spark):
         staged = SavedTable(tables.spark, scratch, partition_by="cube_code").save(wanted.select(*CELL_KEY, "obs_value"))
     return tables.replace(observations=staged)

@@ -6,20 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorstats.codes import DROPPED_TYPES, HORIZONTAL_SECTORS, SHARE_TYPES, TYPE_ALIASES, ZERO_TYPE
-from sectorstats.functions import tidy_codes
+from sectorstats.functions import join_codes, tidy_codes
 from sectorstats.operators.areas import member_codes_by_name, members
 from sectorstats.operators.distinct import distinct_values
 from sectorstats.operators.headers import without_headers
 from sectorstats.session import spread
 from sectorstats.sources.tables import require_columns
 from sectorstats.weights.blend import STANDARD_BLEND, Blend
-from sectorstats.weights.shares import blended_shares, grid_years
+from sectorstats.weights.shares import grid_years, served_shares
 
 # Where a weight belongs within its type's table.
 PLACE = ("country_code", "country_name", "year", "horizontal_code")
 MATRIX_KEY = ("weight_type", "country_code", "year", "horizontal_code")
 MATRIX_COLUMNS = ("row_no", "weight_type", *PLACE, "weight", "primary_codes")
 
+# The types of a matrix that is built from shares.
+BUILT_TYPES = (*SHARE_TYPES, ZERO_TYPE)
+
 _TYPES = {"row_no": "long", "year": "int", "weight": "double"}
 # A row is extrapolated only if it has all of these.
 _NAMES = ["country_code", "country_name", "horizontal_code"]
@@ -61,41 +64,73 @@ def _for_each_year_and_sector(countries: DataFrame, years: Sequence[int]) -> Dat
     return per_year.withColumn("horizontal_code", F.explode(F.lit(list(HORIZONTAL_SECTORS))))
 
 
-def build_matrix(shares: DataFrame, areas: DataFrame, blend: Blend = STANDARD_BLEND) -> DataFrame:
-    """The complete matrix: every type, member, horizontal sector and year, gaps filled with 0.
+def _slot(year: Column, sector_no: Column, lag: int = 0) -> Column:
+    """One number for the year ``lag`` before this one and a horizontal sector's place in their list, from 0."""
+    return (year.cast("long") - lag) * len(HORIZONTAL_SECTORS) + sector_no
 
-    The years are the extrapolated one and all that occur in the shares; shares off this grid are
-    dropped. Each type's rows are sorted by code, year and sector. Only the summed shares and a row per
-    member are shuffled: the grid and the types are spelled out by the task that writes them.
-    """
-    slot = F.struct("year", "horizontal_code")
-    weights = F.struct(*SHARE_TYPES, *(f"{kind}_codes" for kind in SHARE_TYPES))
-    known = blended_shares(shares, SHARE_TYPES, blend, provenance=True)
+
+def _known_by_member(shares: DataFrame, areas: DataFrame, blend: Blend) -> DataFrame:
+    """A row per member, sorted by code, with its ``names`` and a map of the summed shares ``known`` for each slot."""
+    slot = _slot(F.col("year"), F.array_position(F.lit(list(HORIZONTAL_SECTORS)), F.col("horizontal_code")) - 1)
+    sums = F.struct(F.array(*SHARE_TYPES).alias("weights"), "served", join_codes(F.col("served")).alias("codes"))
+    known = served_shares(shares).where(F.col("year") != blend.target_year)
     listed = members(areas).select("geo", F.struct("area_name").alias("member"))
     # Left to itself, Spark would choose the number of tasks by the few rows that are shuffled, not by the grid.
     n_tasks = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    countries = (
-        known.select("geo", F.struct(slot, weights).alias("entry"))
+    return (
+        known.select("geo", F.struct(slot, sums).alias("entry"))
         .unionByName(listed, allowMissingColumns=True)
         .repartitionByRange(n_tasks, "geo")
         # Once summed, an area has one entry per year and sector, however many of the shares are its own.
         .groupBy("geo")
         .agg(F.collect_list("member").alias("members"), F.map_from_entries(F.collect_list("entry")).alias("known"))
-        .select(F.col("geo").alias("country_code"), F.explode("members.area_name").alias("country_name"), "known")
+        .select(F.col("geo").alias("country_code"), F.col("members.area_name").alias("names"), "known")
+        .where(F.size("names") > 0)
+        .sortWithinPartitions("country_code")
     )
-    zero, no_codes = F.lit(0.0), F.lit("")
-    types = [F.lit(ZERO_TYPE), zero, no_codes]
-    for kind in SHARE_TYPES:
-        types += [F.lit(kind), F.coalesce(f"found.{kind}", zero), F.coalesce(f"found.{kind}_codes", no_codes)]
+
+
+def matrix_by_area(shares: DataFrame, areas: DataFrame, blend: Blend = STANDARD_BLEND) -> DataFrame:
+    """The rows of ``build_matrix`` area by area. Those of each type are in order, though the grid is never sorted."""
+    year, type_no, own = F.col("year"), F.col("type_no"), F.col("known_0")
+    is_target, has_shares = year == blend.target_year, F.col("weight_type") != ZERO_TYPE
+    is_read = {0: has_shares & ~is_target} | dict.fromkeys(blend.lags, has_shares & is_target)
+    known = {
+        f"known_{lag}": F.when(wanted, F.try_element_at("known", _slot(year, F.col("sector_no"), lag)))
+        for lag, wanted in is_read.items()
+    }
+    weights = [F.col(f"known_{lag}.weights")[type_no] for lag in blend.lags]
+    served = (F.col(f"known_{lag}.served") for lag in blend.lags)
+    counted = (F.when(weight > 0, codes).otherwise(F.array()) for weight, codes in zip(weights, served))
+    is_blended = F.coalesce(*weights).isNotNull()
     return (
-        _for_each_year_and_sector(countries, grid_years(shares, blend))
-        .withColumn("found", F.try_element_at("known", slot))
-        .select(*PLACE, F.stack(F.lit(len(SHARE_TYPES) + 1), *types).alias("weight_type", "weight", "primary_codes"))
-        .select("weight_type", *PLACE, "weight", "primary_codes")
-        .sortWithinPartitions(*MATRIX_KEY)
+        _known_by_member(shares, areas, blend)
+        .select("*", F.posexplode(F.lit(list(BUILT_TYPES))).alias("type_no", "weight_type"))
+        .withColumn("year", F.explode(F.lit(grid_years(shares, blend)).cast("array<int>")))
+        .select("*", F.posexplode(F.lit(list(HORIZONTAL_SECTORS))).alias("sector_no", "horizontal_code"))
+        .withColumn("country_name", F.explode("names"))
+        .withColumns(known)
+        .withColumn("weight", F.when(is_blended, blend.mean(weights)).otherwise(own["weights"][type_no]))
+        .withColumn("codes", F.when(is_blended, join_codes(F.concat(*counted))).otherwise(own["codes"]))
+        .select(
+            "weight_type",
+            *PLACE,
+            F.coalesce("weight", F.lit(0.0)).alias("weight"),
+            F.coalesce("codes", F.lit("")).alias("primary_codes"),
+        )
     )
 
 
+def build_matrix(shares: DataFrame, areas: DataFrame, blend: Blend = STANDARD_BLEND) -> DataFrame:
+    """The complete matrix: every type, member, horizontal sector and year, gaps filled with 0.
+
+    The years are the extrapolated one and all that occur in the shares; shares off this grid are
+    dropped. Each type's rows are sorted by code, year and sector. Only the summed shares and a row per
+    member are shuffled: the grid, the types and the extrapolated year are spelled out by the task that writes them.
+    """
+    return matrix_by_area(shares, areas, blend).sortWithinPartitions(*MATRIX_KEY)
+
+
 def _extrapolated(history: DataFrame, blend: Blend) -> DataFrame:
     """A row of the target year for each type, code, name and sector of these rows.
 

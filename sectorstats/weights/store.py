@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import lit
 
 from sectorstats.operators.headers import without_headers
+from sectorstats.session import max_open_files, open_files_settings
 from sectorstats.sources.csv_records import read_table
 from sectorstats.storage import TableFolder
 from sectorstats.storage.buckets import BucketedTable
 from sectorstats.weights.blend import STANDARD_BLEND, Blend
 from sectorstats.weights.lookup import WEIGHT_KEY, look_up, weights_by_name_or_code
-from sectorstats.weights.matrix import as_matrix, build_matrix, refresh_matrix, resolve_type
+from sectorstats.weights.matrix import (
+    BUILT_TYPES,
+    as_matrix,
+    build_matrix,
+    matrix_by_area,
+    refresh_matrix,
+    resolve_type,
+)
 
 
 def read_edited_matrix(spark: SparkSession, path: str) -> DataFrame:
@@ -59,7 +67,10 @@ class WeightStore:
 
     def save_built(self, shares: DataFrame, areas: DataFrame) -> DataFrame:
         """``save`` for the matrix that these shares build."""
-        return self.table.save(build_matrix(shares, areas, self.blend), {"state": "built", **asdict(self.blend)})
+        with open_files_settings(self.table.spark):
+            # With fewer open files, Spark would sort by type alone, which may disturb the order within a type.
+            build = matrix_by_area if max_open_files(self.table.spark) > len(BUILT_TYPES) else build_matrix
+            return self.table.save(build(shares, areas, self.blend), {"state": "built", **asdict(self.blend)})
 
     def save_refreshed(self, edited: DataFrame) -> DataFrame:
         """``save`` for an edited matrix, made ready for use."""
